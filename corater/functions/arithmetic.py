@@ -33,3 +33,8 @@ def floor_divide(value: Column, divisor: int) -> Column:
 def hash_bucket(buckets: Column | int, *key: Column | str) -> Column:
     """A number from 0 to `buckets` - 1 that depends on the key alone, so a retried task repeats it."""
     return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+
+def each_number_below(count: Column | int) -> Column:
+    """A generator of one row for each of 0 to `count` - 1."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count).cast("int") - 1))

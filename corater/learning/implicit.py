@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from corater.concurrency import for_each, together
 from corater.functions.vectors import from_vectors, vector_sum
 from corater.operators.linalg import leading_factors
-from corater.operators.partitioning import Side, apply_in_tiles, block_count, lookup_join, task_blocks
+from corater.operators.partitioning import lookup_join
 from corater.operators.ratings import PAIR, USER, item_raters, union_all
 from corater.operators.scoring import rank_items
 from corater.operators.similarity import cosine_model
+from corater.operators.tiles import Side, apply_in_tiles, block_count, task_blocks
 from corater.settings import TILE_ROWS
 from corater.sources.stored import write_table
 from corater.sources.workspace import materialize

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from corater.operators.cooccurrence import ITEM_PAIR, cooccurrence, weighted_cooccurrence
 from corater.operators.linalg import solve
-from corater.operators.partitioning import full_grid, lookup_join
+from corater.operators.partitioning import lookup_join
 from corater.operators.ratings import USER
+from corater.operators.tiles import full_grid
 from corater.sources.workspace import materialize
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.operators.dense import ItemMatrix, small_matrix
-from corater.operators.dense_scoring import ScoreBlock, map_scores
+from corater.operators.dense_scoring import ScoreBlock, cell_schema, map_scores
 from corater.operators.ranking import rank_within
 from corater.operators.ratings import USER
 from corater.operators.scoring import joined_candidates
@@ -47,4 +47,4 @@ def _contenders(ratings: DataFrame, model: ItemMatrix, top_k: int) -> DataFrame:
             row, column = np.nonzero(contends | (stands_for > 0))
             yield block.rows(row, column, stands_for=stands_for[row, column])
 
-    return map_scores(ratings, model, USER, emit, ["stands_for bigint"])
+    return map_scores(ratings, model, USER, emit, cell_schema(ratings, USER, "stands_for bigint"))

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.arithmetic import hash_bucket
 from corater.operators.dense import history_blocks, pack_histories, small_catalog
-from corater.operators.partitioning import TILE, deal, each_number_below, spread
-from corater.operators.ratings import PAIR, USER, history_sizes, tagged_union
+from corater.operators.partitioning import spread
+from corater.operators.ratings import PAIR, USER, tagged_union
+from corater.operators.tiles import group_tiles, tile_cells
 from corater.settings import TILE_ROWS
 from corater.sources.workspace import materialize
 
@@ -67,38 +67,10 @@ def item_pairs(vectors: DataFrame) -> DataFrame:
     side = TILE_ROWS.of(vectors)
     histories = vectors.select("user_id", F.col("prefs.item_id").alias("items")).where(F.size("items") > 0)
     slices = histories.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(side))))
-    firsts = deal(slices).select("user_id", "items", F.explode(F.slice("items", "start", side)).alias("item_a"))
+    firsts = spread(slices).select("user_id", "items", F.explode(F.slice("items", "start", side)).alias("item_a"))
     return firsts.select("user_id", "item_a", F.explode("items").alias("item_b"))
 
 
-def history_tiles(rows: DataFrame, by: Sequence[str], entry: Column) -> DataFrame:
-    """Arrays `left` and `right` of `entry`, such that each ordered pair within a history is in exactly one row.
-
-    A short history is a single tile. A long one is cut into blocks, and each two blocks meet in a tile
-    of their own, so neither a row nor a task ever holds a whole long history.
-    """
-    side = TILE_ROWS.of(rows)
-    long_histories = history_sizes(rows, by).where(F.col("n_items") > side)
-    long_histories = materialize(long_histories.select(*by, F.ceil(F.col("n_items") / side).alias("blocks")), "long")
-    short = rows.join(long_histories, list(by), "left_anti")
-    whole = spread(short, *by).groupBy(*by).agg(F.collect_list(entry).alias("left")).withColumn("right", F.col("left"))
-
-    blocks = (
-        rows.join(long_histories, list(by))
-        .groupBy(*by, "blocks", hash_bucket(F.col("blocks"), entry).alias("block"))
-        .agg(F.collect_list(entry).alias("entries"))
-        .select(*by, "entries", "block", each_number_below(F.col("blocks")).alias("other_block"))
-    )
-    left = spread(blocks.toDF(*by, "left", *TILE), *by, *TILE)
-    right = blocks.toDF(*by, "right", *reversed(TILE))
-    return whole.unionByName(left.join(right.hint("merge"), [*by, *TILE]).drop(*TILE))
-
-
-def tile_cells(tiles: DataFrame) -> DataFrame:
-    """The entries `a` and `b` of each cell of each tile, to be aggregated in the task that makes them."""
-    return tiles.select(F.explode("left").alias("a"), "right").select("a", F.explode("right").alias("b"))
-
-
 def _pair_totals(
     rows: DataFrame, by: Sequence[str], value: Column, weight: Column, anchors: DataFrame | None
 ) -> DataFrame:
@@ -137,7 +109,7 @@ def _sum_in_tiles(
         rows = rows.join(anchors.withColumn("is_anchor", F.lit(True)), "item_id", "left")
         weight = F.when(F.col("is_anchor"), weight)
     entry = F.struct("item_id", value.alias("value"), (value * weight).alias("weighted"))
-    cells = tile_cells(history_tiles(rows, by, entry)).where(F.isnotnull("a.weighted"))
+    cells = tile_cells(group_tiles(rows, by, entry)).where(F.isnotnull("a.weighted"))
     pairs = cells.groupBy(F.col("a.item_id").alias("item_a"), F.col("b.item_id").alias("item_b"))
     return materialize(pairs.agg(F.sum(F.col("a.weighted") * F.col("b.value")).alias("total")), "pair-totals")
 

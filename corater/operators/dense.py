@@ -81,10 +81,12 @@ def is_among(items: np.ndarray) -> Column:
     return F.expr(f"item_id IN ({', '.join(f'{item}L' for item in items)})")
 
 
-def pack_histories(rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
+def pack_histories(rows: DataFrame, by: Sequence[str], value: Column, partitions: int | None = None) -> DataFrame:
     """One row per owner with its `entries`. The caller's catalog check bounds their number."""
     entry = F.struct("item_id", value.cast("double").alias("value"))
-    return rows.groupBy(*by).agg(F.collect_list(entry).alias("entries"))
+    # Partial lists would be no smaller than their rows and would take a second sort, so the rows are shuffled.
+    by_owner = rows.repartition(partitions, *by) if partitions else rows.repartition(*by)
+    return by_owner.groupBy(*by).agg(F.collect_list(entry).alias("entries"))
 
 
 def history_blocks(batches: Iterable[pa.RecordBatch], items: np.ndarray) -> Iterator[HistoryBlock]:

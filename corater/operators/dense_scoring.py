@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from corater.operators.dense import HistoryBlock, ItemMatrix, history_blocks, is_among, pack_histories
-from corater.operators.partitioning import spread
+from corater.operators.partitioning import lookup_join, parallelism
+from corater.operators.ranking import falling_keys
+from corater.sources.workspace import materialize
 
 # A sort key holds the score in its upper half and the column in its lower half.
 _COLUMN_BITS = 0xFFFFFFFF
@@ -27,9 +28,7 @@ class ScoreBlock(NamedTuple):
 
     def sort_keys(self) -> np.ndarray:
         """Integers that rise as the score falls and, among equal scores, as the item id rises."""
-        bits = self.scores.view(np.int32)
-        rising = bits ^ ((bits >> 31) & 0x7FFFFFFF)
-        keys = ((~rising).astype(np.int64) << 32) | np.arange(bits.shape[1])
+        keys = falling_keys(self.scores).astype(np.int64) << 32 | np.arange(self.scores.shape[1])
         return np.where(self.offered, keys, _LAST)
 
     def rows(self, row: np.ndarray, column: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
@@ -54,35 +53,40 @@ def best_per_group(keys: np.ndarray, groups: Iterable[np.ndarray]) -> np.ndarray
     return np.where(best == _LAST, _LAST, (best & ~_COLUMN_BITS) | np.arange(best.shape[1]))
 
 
+def cell_schema(ratings: DataFrame, by: Sequence[str], *more: str) -> str:
+    """The schema of `ScoreBlock.rows`, given the declarations of any further columns."""
+    owner = (f"{name} {data_type}" for name, data_type in ratings.select(*by).dtypes)
+    return ", ".join([*owner, "item_id bigint", "score double", *more])
+
+
 def map_scores(
     ratings: DataFrame,
     model: ItemMatrix,
     by: Sequence[str],
     emit: Callable[[Iterator[ScoreBlock]], Iterator[pa.RecordBatch]],
-    more_columns: Sequence[str] = (),
+    schema: str,
     *,
     blocked: DataFrame | None = None,
     long_output: bool = False,
 ) -> DataFrame:
-    """Score every owner's history and return the rows that `emit` picks from each task's blocks.
+    """Score every owner's history and return the rows that `emit` makes of each task's blocks.
 
-    The ratings are shuffled once, by owner. `more_columns` declares what `emit` adds to the owner's
-    columns, `item_id` and `score`. `long_output` says that it emits far more rows than there are ratings.
+    The ratings are shuffled once, by owner. `long_output` says that `emit` makes far more rows than that.
     """
     known = ratings.where(is_among(model.items))
-    histories = pack_histories(spread(known, *by) if long_output else known, by, F.col("rating"))
+    histories = pack_histories(known, by, F.col("rating"), parallelism(known) if long_output else None)
     if blocked is not None:
         key = [name for name in blocked.columns if name != "item_id"]
-        lists = blocked.where(is_among(model.items)).groupBy(*key).agg(F.collect_set("item_id").alias("blocked"))
-        histories = histories.join(lists, key, "left").select(*by, "entries", "blocked")
+        blocked = materialize(blocked.where(is_among(model.items)), "blocked")
+        lists = blocked.groupBy(*key).agg(F.collect_set("item_id").alias("blocked"))
+        histories = lookup_join(histories, lists, key, by, "left", size_of=blocked).select(*by, "entries", "blocked")
     shared = ratings.sparkSession.sparkContext.broadcast(tuple(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrix = ItemMatrix(*shared.value)
         return emit(_score_block(matrix, block) for block in history_blocks(batches, matrix.items))
 
-    added = StructType.fromDDL(", ".join(["item_id bigint", "score double", *more_columns]))
-    return histories.mapInArrow(score, StructType([*histories.select(*by).schema, *added]))
+    return histories.mapInArrow(score, schema)
 
 
 def _score_block(model: ItemMatrix, block: HistoryBlock) -> ScoreBlock:
@@ -93,9 +97,6 @@ def _score_block(model: ItemMatrix, block: HistoryBlock) -> ScoreBlock:
         for rows, columns, ratings in block.by_length():
             scores[rows] = (ratings[:, None, :] @ model.values[columns])[:, 0]
             offered[rows] = model.stored[columns].any(axis=1)
-    # Ranks are taken from the bits, so zero and NaN each get the one spelling that sorts as it does in Spark.
-    scores += 0
-    scores[np.isnan(scores)] = np.nan
     offered[block.row, block.column] = False
     if "blocked" in owners.column_names:
         blocked = owners["blocked"]

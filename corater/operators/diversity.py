@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.operators.dense import small_matrix
-from corater.operators.dense_scoring import ScoreBlock, best_cells, map_scores
+from corater.operators.dense_scoring import ScoreBlock, best_cells, cell_schema, map_scores
 from corater.operators.ranking import rank_within
 from corater.operators.ratings import PAIR, USER, union_all
 from corater.operators.scoring import joined_candidates, rank_items
@@ -30,7 +30,7 @@ def diversify(ratings: DataFrame, weights: DataFrame, pool_size: int, top_k: int
         for block in blocks:
             yield from _pick_in_block(block, pool_size, top_k)
 
-    return map_scores(ratings, model, USER, emit, ["gain double", "rnk bigint"])
+    return map_scores(ratings, model, USER, emit, cell_schema(ratings, USER, "gain double", "rnk bigint"))
 
 
 def _pick_in_block(block: ScoreBlock, pool_size: int, top_k: int) -> Iterator[pa.RecordBatch]:

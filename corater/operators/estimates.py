@@ -1,7 +1,5 @@
 """Statistics whose cost is bounded by giving up what does not matter: exactness, or the rare pairs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,13 +59,3 @@ def heavy_pairs(ratings: DataFrame, min_share: float) -> DataFrame:
     counts = cooccurrence(ratings.join(heavy_items, "item_id", "left_semi"))
     heavy = counts.where((F.col("item_a") < F.col("item_b")) & (F.col("cnt") >= min_share * total))
     return heavy.withColumn("total", F.lit(total).cast("long"))
-
-
-def score_cutoffs(scores: DataFrame, percents: Sequence[int], rank_error: float) -> DataFrame:
-    """Per item and `pct`, one of its `n_users` scores whose rank is within `rank_error` of that percentile."""
-    cutoffs = F.percentile_approx("score", [percent / 100 for percent in percents], round(1 / rank_error))
-    items = scores.groupBy("item_id").agg(F.count("*").alias("n_users"), cutoffs.alias("cutoff"))
-    labelled = items.withColumn("pct", F.lit(list(percents)))
-    return labelled.select("item_id", "n_users", F.inline(F.arrays_zip("pct", "cutoff"))).select(
-        "item_id", "pct", "n_users", "cutoff"
-    )

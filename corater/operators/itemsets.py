@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from corater.functions.vectors import from_vectors
 from corater.operators.cooccurrence import ITEM_PAIR, cooccurrence
-from corater.operators.partitioning import Side, apply_in_tiles, block_count, task_blocks
 from corater.operators.ratings import PAIR, item_raters, union_all
+from corater.operators.tiles import Side, apply_in_tiles, block_count, task_blocks
 from corater.sources.workspace import materialize
 
 _RATINGS_PER_TILE = 1_000_000

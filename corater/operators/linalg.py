@@ -1,22 +1,23 @@
 """Linear algebra on item-by-item matrices.
 
 Graph and regression jobs first sum the users out, in one pass over the ratings. What is left has the size
-of the item model however many users there are, and is worked on here: in memory while the size check
-of `small_matrix` allows, and by joins beyond it.
+of the item model however many users there are, and is worked on here: as a broadcast while the size
+check of `small_matrix` allows, and by joins beyond it.
 
 A matrix has the columns `item_a`, `item_b`, `weight`. Vectors have `vector_id`, `item_id`, `value`, name
 only items of the matrix, and leave zeros out.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corater.functions.arithmetic import each_number_below
 from corater.functions.vectors import from_vectors, to_vectors
-from corater.operators.dense import small_matrix
-from corater.operators.partitioning import each_number_below
-from corater.settings import MAX_DENSE_ITEMS
+from corater.operators.dense import ItemMatrix, small_matrix
 from corater.sources.workspace import materialize
 
 CELL = ["vector_id", "item_id"]
@@ -35,13 +36,15 @@ def multiply(matrix: DataFrame, vectors: DataFrame) -> DataFrame:
 
 def iterate(matrix: DataFrame, vectors: DataFrame, steps: int) -> DataFrame:
     """Repeat `steps` times: multiply the vectors by the matrix and add their column `restart`."""
-    matrix = materialize(matrix, "matrix")
-    if local := _in_memory(matrix, vectors, "value", "restart"):
-        items, weights, ids, (values, restart) = local
+
+    def take_steps(weights: np.ndarray, values: np.ndarray, restart: np.ndarray) -> np.ndarray:
         for _ in range(steps):
             values = values @ weights + restart
-        return _as_vectors(matrix.sparkSession, ids, items, values)
+        return values
 
+    if dense := small_matrix(matrix):
+        return _map_vectors(dense, vectors, ["value", "restart"], take_steps)
+    matrix = materialize(matrix, "matrix")
     current = vectors = materialize(vectors, "vectors")
     for _ in range(steps):
         terms = multiply(matrix, current).union(vectors.select(*CELL, "restart"))
@@ -51,11 +54,9 @@ def iterate(matrix: DataFrame, vectors: DataFrame, steps: int) -> DataFrame:
 
 def solve(matrix: DataFrame, targets: DataFrame, tolerance: float) -> DataFrame:
     """The vectors that a symmetric, positive definite matrix maps to within a distance `tolerance` of `targets`."""
-    matrix = materialize(matrix, "matrix")
-    if local := _in_memory(matrix, targets, "value"):
-        items, weights, ids, (values,) = local
-        return _as_vectors(matrix.sparkSession, ids, items, np.linalg.solve(weights, values.T).T)
-    return _conjugate_gradients(matrix, targets, tolerance)
+    if dense := small_matrix(matrix):
+        return _map_vectors(dense, targets, ["value"], lambda weights, values: np.linalg.solve(weights, values.T).T)
+    return _conjugate_gradients(materialize(matrix, "matrix"), targets, tolerance)
 
 
 def leading_factors(matrix: DataFrame, rank: int) -> DataFrame:
@@ -64,35 +65,31 @@ def leading_factors(matrix: DataFrame, rank: int) -> DataFrame:
     These are the leading eigenvectors, each scaled by the root of its eigenvalue. The matrix must be
     positive semi-definite, as cosines are.
     """
-    matrix = materialize(matrix.select("item_a", "item_b", "weight"), "matrix")
     dense = small_matrix(matrix)
     if dense is None:
-        return _subspace_iteration(matrix, rank)
+        return _subspace_iteration(materialize(matrix.select("item_a", "item_b", "weight"), "matrix"), rank)
     strengths, directions = _leading_eigenpairs(dense.values, rank)
-    vectors = pa.array((directions * np.sqrt(strengths)).tolist())
+    vectors = to_vectors(directions * np.sqrt(strengths))
     return matrix.sparkSession.createDataFrame(pa.table({"item_id": dense.items, "vector": vectors}))
 
 
-def _in_memory(
-    matrix: DataFrame, vectors: DataFrame, *columns: str
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-    """Items, weights, vector ids and one array of vectors per column; None if either input is too large."""
-    dense = small_matrix(matrix)
-    if dense is None:
-        return None
-    limit = MAX_DENSE_ITEMS.of(vectors)
-    table = vectors.select(*CELL, *columns).limit(limit**2 + 1).toArrow()
-    ids, row = np.unique(table["vector_id"].to_numpy().astype(np.int64), return_inverse=True)
-    if len(ids) > limit:
-        return None
-    arrays = np.zeros((len(columns), len(ids), len(dense.items)))
-    arrays[:, row, np.searchsorted(dense.items, table["item_id"])] = [table[name].to_numpy() for name in columns]
-    return dense.items, dense.values, ids, arrays
-
-
-def _as_vectors(spark: SparkSession, ids: np.ndarray, items: np.ndarray, values: np.ndarray) -> DataFrame:
-    row, column = np.nonzero(values)
-    return spark.createDataFrame(pa.table([ids[row], items[column], values[row, column]], [*CELL, "value"]))
+def _map_vectors(matrix: ItemMatrix, vectors: DataFrame, columns: list[str], work: Callable) -> DataFrame:
+    """The vectors that `work` makes, in each task, of the broadcast matrix and one array of vectors per column."""
+    shared = vectors.sparkSession.sparkContext.broadcast((matrix.items, matrix.values))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, weights = shared.value
+        for batch in batches:
+            item_ids, *fields = batch["entries"].flatten().flatten()
+            arrays = np.zeros((len(fields), len(batch), len(items)))
+            arrays[:, batch["entries"].value_parent_indices(), np.searchsorted(items, item_ids)] = fields
+            values = work(weights, *arrays)
+            row, column = np.nonzero(values)
+            yield pa.record_batch([batch["vector_id"].take(row), items[column], values[row, column]], [*CELL, "value"])
+
+    packed = vectors.groupBy(F.col("vector_id").cast("long").alias("vector_id"))
+    packed = packed.agg(F.collect_list(F.struct("item_id", *columns)).alias("entries"))
+    return materialize(packed.mapInArrow(apply, "vector_id bigint, item_id bigint, value double"), "vectors")
 
 
 def _conjugate_gradients(matrix: DataFrame, targets: DataFrame, tolerance: float) -> DataFrame:

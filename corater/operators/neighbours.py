@@ -2,12 +2,29 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corater.functions.arithmetic import cosine
+from corater.operators.cooccurrence import ITEM_PAIR
+from corater.operators.dense import small_catalog
+from corater.operators.partitioning import lookup_join, salted_join, spread_groups
 from corater.operators.ranking import rank_within
 from corater.operators.ratings import USER
 from corater.operators.similarity import cosine_model
+from corater.operators.stripes import Cells, leading_sums
+from corater.operators.tiles import group_tiles, long_groups
+from corater.settings import TILE_ROWS
+from corater.sources.workspace import materialize
+
+# A history is a giant if it is longer than this many tiles and among the few longest, one per bit of a byte.
+_GIANT_TILES = 4
+_MAX_GIANTS = 7
+
+# Below this many raters, one rater more always changes a cosine by more than its rounding.
+_RESOLVED_RATERS = 1 << 21
 
 
 def strongest_neighbours(weights: DataFrame, top_k: int) -> DataFrame:
@@ -17,5 +34,67 @@ def strongest_neighbours(weights: DataFrame, top_k: int) -> DataFrame:
 
 
 def nearest_items(ratings: DataFrame, top_k: int, by: Sequence[str] = USER) -> DataFrame:
-    """`strongest_neighbours` of the cosine model, with each pair's `cnt`."""
-    return strongest_neighbours(cosine_model(ratings, by), top_k)
+    """Exactly the `strongest_neighbours` of the cosine model, with each pair's `cnt`.
+
+    For a large catalog the model itself is never built. Tasks count pairs and keep only each item's best,
+    and a giant history, such as a wholesaler's, is not paired up at all: each item carries a bit for every
+    giant that holds it, and two items' common bits are added to their count.
+    """
+    if small_catalog(ratings) is not None:
+        return strongest_neighbours(cosine_model(ratings, by), top_k)
+
+    long = long_groups(ratings, by)
+    longest = long.where(F.col("blocks") > _GIANT_TILES).orderBy(F.desc("blocks"), *by).limit(_MAX_GIANTS)
+    longest = longest.select(*by).toArrow()
+    bits = pa.array(1 << np.arange(len(longest)), pa.int8())
+    giants = F.broadcast(ratings.sparkSession.createDataFrame(longest.append_column("giant", bits)))
+
+    marked = ratings.select(*by, "item_id").join(giants, list(by), "left").fillna({"giant": 0})
+    items = marked.groupBy("item_id").agg(F.count("*").alias("n_raters"), F.bit_or("giant").alias("giants"))
+    items = materialize(items, "items")
+    ordinary = lookup_join(marked.where("giant = 0"), items, ["item_id"], by)
+    tiles = group_tiles(ordinary, by, F.struct(*items.columns), long.join(giants, list(by), "left_anti"))
+    shares = _leading_counts(tiles, items, top_k, by)
+    if len(longest):
+        shares = shares.union(_pairs_through_giants(items, top_k))
+
+    counts = shares.groupBy(*ITEM_PAIR).agg(F.sum("cnt").cast("long").alias("cnt"))
+    counts = counts.join(items.toDF("item_b", "n_b", "giants_b"), "item_b")
+    counts = counts.join(items.toDF("item_a", "n_a", "giants_a"), "item_a")
+    count = F.col("cnt") + F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
+    weight = cosine(count, F.col("n_a"), F.col("n_b"))
+    return strongest_neighbours(counts.select(*ITEM_PAIR, count.alias("cnt"), weight.alias("weight")), top_k)
+
+
+def _leading_counts(tiles: DataFrame, items: DataFrame, top_k: int, by: Sequence[str]) -> DataFrame:
+    """What ordinary histories add to the `cnt` of the pairs that can be among an item's `top_k`."""
+
+    def evaluate(cells: Cells) -> tuple[np.ndarray, np.ndarray]:
+        counts = cells.sizes()
+        in_giants = np.bitwise_count(cells.any_value("giants") & cells.any_value("other_giants"))
+        raters = cells.any_value("n_raters").astype(np.float64) * cells.any_value("other_raters")
+        return counts, (counts + in_giants) / np.sqrt(raters)
+
+    others = ["right.item_id AS items", "right.n_raters AS other_raters", "right.giants AS other_giants"]
+    stripes = tiles.selectExpr(*by, "left", *others).select("*", F.inline("left")).drop("left")
+    stripes = spread_groups(stripes, ["item_id"], by, sizes=items.withColumnRenamed("n_raters", "n_rows"))
+    stripes = stripes.withColumnRenamed("item_id", "owner").withColumn("excluded", F.col("owner"))
+    return leading_sums(stripes, top_k, evaluate).toDF(*ITEM_PAIR, "cnt")
+
+
+def _pairs_through_giants(items: DataFrame, top_k: int) -> DataFrame:
+    """With a `cnt` of 0, every pair that can be among an item's `top_k` although only giants hold both.
+
+    Of the items in the same giants, those with the fewest raters have the highest cosine with any other
+    item, and ordinary histories can only raise it. So the first `top_k` + 1 of them beat all the rest.
+    """
+    members = items.where("giants != 0")
+    rarest = rank_within(members, ["giants"], ["n_raters", "item_id"], top_k + 1).drop("rnk")
+    contenders = rarest.union(members.where(F.col("n_raters") >= _RESOLVED_RATERS))
+
+    def per_giant(rows: DataFrame, name: str) -> DataFrame:
+        bits = F.filter(F.sequence(F.lit(0), F.lit(_MAX_GIANTS - 1)), lambda bit: F.getbit("giants", bit) == 1)
+        return rows.select(F.col("item_id").alias(name), F.explode(bits).alias("bit"))
+
+    pairs = salted_join(per_giant(members, "item_a"), per_giant(contenders, "item_b"), ["bit"], ["item_a"])
+    return pairs.select(*ITEM_PAIR, F.lit(0.0).alias("cnt"))

@@ -1,25 +1,17 @@
 """Spreading work evenly when a step multiplies its rows or one key holds a large share of them."""
 
 import math
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.arithmetic import hash_bucket
+from corater.functions.arithmetic import each_number_below, hash_bucket
 from corater.settings import MAX_BROADCAST_ROWS, TILE_ROWS
 
-TILE = ["left_block", "right_block"]
-
-
-class Side(NamedTuple):
-    """One side of a tiling: its rows, cut by the hash of `key` into a number of `blocks`."""
-
-    rows: DataFrame
-    key: str
-    blocks: int
+# A hot key is cut finer than a task's share, because some of its parts will hash to the same task.
+_SALTS_PER_SHARE = 4
 
 
 def parallelism(rows: DataFrame) -> int:
@@ -29,40 +21,49 @@ def parallelism(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
-    """Hash-partition ahead of a step whose output is much larger than its input.
+    """Partition by `key`, or row by row without one, ahead of a step whose output is much larger than its input.
 
     Adaptive execution sizes tasks by their input, and would give such a step too few.
     """
     return rows.repartition(parallelism(rows), *key)
 
 
-def deal(rows: DataFrame) -> DataFrame:
-    """Like `spread`, but row by row, so that even copies of one row are shared among the tasks."""
-    return rows.repartition(parallelism(rows))
-
+def spread_groups(
+    rows: DataFrame, key: Sequence[str], salt_by: Sequence[str], sizes: DataFrame | None = None
+) -> DataFrame:
+    """Like `spread`, but a group too large for one task is split by its `salt_by` columns and marked `is_split`.
 
-def spread_groups(rows: DataFrame, key: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
-    """Like `spread`, but a group too large for one task is split by its `salt_by` columns."""
-    hot = _hot_keys(rows, key)
+    `sizes` spares a pass over `rows`: its column `n_rows` adds up, per key, to about the size of the group.
+    """
+    hot = _hot_keys(rows, key) if sizes is None else _hot_keys(sizes, key, F.col("n_rows"))
     if hot is None:
-        return spread(rows, *key)
-    return spread(_with_salt(rows, hot, key, salt_by), *key, "salt").drop("salt")
+        return spread(rows, *key).withColumn("is_split", F.lit(False))
+    salted = spread(_with_salt(rows, hot, key, salt_by), *key, "salt")
+    return salted.withColumn("is_split", F.col("salts") > 1).drop("salts", "salt")
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a narrow table that is cheap to count is small enough to be sent to every executor."""
+    return lookup.count() <= MAX_BROADCAST_ROWS.of(lookup)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "inner",
+    size_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Join skewed rows with a narrow table that is cheap to count: by broadcast if it is small, else salted."""
-    if fits_broadcast(lookup):
+    """Join skewed rows with a table: by broadcast if that `fits_broadcast`, else by `salted_join`.
+
+    A table of arrays is measured by `size_of`, the narrow table from which it was collected.
+    """
+    if fits_broadcast(lookup if size_of is None else size_of):
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, salt_by, how)
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a narrow table is small enough to be sent to every executor."""
-    return lookup.count() <= MAX_BROADCAST_ROWS.of(lookup)
-
-
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -74,60 +75,19 @@ def salted_join(
     hot = _hot_keys(rows, key)
     if hot is None:
         return spread(rows, *key).join(lookup, list(key), how)
-    copies = _with_salt_count(lookup, hot, key).withColumn("salt", each_number_below(F.col("salts"))).drop("salts")
-    return spread(_with_salt(rows, hot, key, salt_by), *key, "salt").join(copies, [*key, "salt"], how).drop("salt")
-
-
-def each_number_below(count: Column | int) -> Column:
-    """A generator of 0 to `count` - 1."""
-    return F.explode(F.sequence(F.lit(0), F.lit(count).cast("int") - 1))
-
-
-def block_count(n_rows: int, block_rows: int) -> int:
-    """How many blocks of about `block_rows` rows it takes to hold `n_rows`; at least one."""
-    return max(1, math.ceil(n_rows / block_rows))
-
-
-def task_blocks(rows: DataFrame, most_rows: int) -> int:
-    """Into how many blocks of at most about `most_rows` to cut the rows; smaller ones if tasks would be idle."""
-    n_rows = rows.count()
-    return max(block_count(n_rows, most_rows), min(parallelism(rows), block_count(n_rows, most_rows // 100)))
-
-
-def apply_in_tiles(left: Side, right: Side, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Call `work` on every block of `left` with every block of `right`. Nothing is broadcast."""
-    left_tiles, right_tiles = (tiles.groupBy(*TILE) for tiles in _assign_tiles(left, right))
-    return left_tiles.cogroup(right_tiles).applyInArrow(work, schema)
-
-
-def full_grid(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row per row of `left` and row of `right`, for results that are complete matrices by definition.
-
-    The first column of each side identifies its rows. The grid is made tile by tile, so neither side is
-    broadcast and all tasks get the same share.
-    """
-    sides = (Side(rows, rows.columns[0], block_count(rows.count(), TILE_ROWS.of(rows))) for rows in (left, right))
-    left_tiles, right_tiles = _assign_tiles(*sides)
-    return left_tiles.join(right_tiles.hint("merge"), TILE).drop(*TILE)
-
-
-def _assign_tiles(left: Side, right: Side) -> tuple[DataFrame, DataFrame]:
-    """Label and partition both sides by `TILE`, so that each left key meets each right key in exactly one tile."""
-
-    def label(side: Side, own: str, other: str, other_blocks: int) -> DataFrame:
-        blocked = side.rows.withColumn(own, hash_bucket(side.blocks, side.key))
-        return spread(blocked.withColumn(other, each_number_below(other_blocks)), *TILE)
-
-    return label(left, *TILE, right.blocks), label(right, *reversed(TILE), left.blocks)
+    salted = spread(_with_salt(rows, hot, key, salt_by).drop("salts"), *key, "salt")
+    copies = _with_salt_count(lookup, hot, key).withColumn("salt", each_number_below(F.col("salts")))
+    return salted.join(copies, [*key, "salt"], how).drop("salts", "salt")
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """`key_hash` and `salts` of the keys that hold over half a task's fair share, of which there are few."""
+def _hot_keys(rows: DataFrame, key: Sequence[str], n_rows: Column | int = 1) -> DataFrame | None:
+    """`key_hash` and `salts` of the keys that hold over half a task's fair share, of which there can be only few."""
     shares = 2 * parallelism(rows)
-    counts = rows.select(F.xxhash64(*key).alias("key_hash")).rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(shares + 1))
+    keys = rows.select(F.xxhash64(*key).alias("key_hash"), F.lit(n_rows).alias("n_rows"))
+    counts = keys.rollup("key_hash").agg(F.sum("n_rows").alias("n_rows"))
+    largest = dict(counts.orderBy(F.desc("n_rows")).take(shares + 1))
     share = max(largest.pop(None, 0) / shares, TILE_ROWS.of(rows))
-    salts = {key_hash: 4 * math.ceil(count / share) for key_hash, count in largest.items() if count > share}
+    salts = {key_hash: _SALTS_PER_SHARE * math.ceil(n / share) for key_hash, n in largest.items() if n > share}
     if not salts:
         return None
     return rows.sparkSession.createDataFrame(pa.table({"key_hash": list(salts), "salts": list(salts.values())}))
@@ -139,4 +99,4 @@ def _with_salt_count(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> Dat
 
 
 def _with_salt(rows: DataFrame, hot: DataFrame, key: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
-    return _with_salt_count(rows, hot, key).withColumn("salt", hash_bucket(F.col("salts"), *salt_by)).drop("salts")
+    return _with_salt_count(rows, hot, key).withColumn("salt", hash_bucket(F.col("salts"), *salt_by))

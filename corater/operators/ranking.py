@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,3 +38,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         shifts[range_no] = next_number - first_place
         next_number += n_rows
     return placed.select(*rows.columns, (F.col("place") + F.get(F.lit(shifts), "range_no")).alias(name))
+
+
+def falling_keys(scores: np.ndarray) -> np.ndarray:
+    """For ranking inside a task: 32-bit integers that rise as the single-precision scores fall in Spark's order."""
+    with np.errstate(over="ignore"):
+        canonical = scores.astype(np.float32, copy=False) + 0
+    # Adding zero gave -0.0 the bits of 0.0. NaN, the greatest value in Spark, must have its sign bit clear.
+    canonical[np.isnan(canonical)] = np.nan
+    bits = canonical.view(np.int32)
+    return ~(bits ^ ((bits >> 31) & 0x7FFFFFFF))

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from corater.functions.arithmetic import single_precision
 from corater.operators.dense import small_matrix
-from corater.operators.dense_scoring import ScoreBlock, best_cells, map_scores
-from corater.operators.partitioning import fits_broadcast, full_grid, lookup_join, salted_join, spread_groups
+from corater.operators.dense_scoring import ScoreBlock, best_cells, cell_schema, map_scores
+from corater.operators.partitioning import fits_broadcast, lookup_join, salted_join, spread_groups
 from corater.operators.ranking import rank_within
 from corater.operators.ratings import USER, union_all
+from corater.operators.stripes import Cells, leading_sums
+from corater.operators.tiles import full_grid, group_pieces
 
 
 def partial_products(weights: DataFrame, ratings: DataFrame, by: Sequence[str] = USER) -> DataFrame:
@@ -65,6 +67,8 @@ def rank_unseen(
     """
     model = small_matrix(weights, every_item)
     if model is None:
+        if top_k is not None and len(by) == 1 and every_item is None and blocked is None:
+            return rank_items(_unseen_scores(_leading_products(weights, ratings, by, top_k), ratings, by), top_k, by)
         return rank_items(joined_candidates(ratings, weights, by, every_item, blocked), top_k, by)
 
     def emit(blocks: Iterator[ScoreBlock]) -> Iterator[pa.RecordBatch]:
@@ -72,19 +76,31 @@ def rank_unseen(
             row, column, place = best_cells(block.sort_keys(), top_k)
             yield block.rows(row, column, rnk=place + 1)
 
-    return map_scores(ratings, model, by, emit, ["rnk bigint"], blocked=blocked, long_output=top_k is None)
+    schema = cell_schema(ratings, by, "rnk bigint")
+    return map_scores(ratings, model, by, emit, schema, blocked=blocked, long_output=top_k is None)
 
 
-def candidate_scores(ratings: DataFrame, weights: DataFrame) -> DataFrame:
-    """The `score` of every candidate of every user, for callers that have no use for ranks."""
+def rank_of_target(ratings: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per user and `target`, a column of their ratings: their `n_candidates`, and that item's `rnk` among them.
+
+    The rank is null if the item is no candidate. A user without any candidate may have no row.
+    """
+    owner = ["user_id", "target"]
     model = small_matrix(weights)
     if model is None:
-        return joined_candidates(ratings, weights)
+        place = F.max(F.when(F.col("item_id") == F.col("target"), F.col("rnk")))
+        lists = rank_items(joined_candidates(ratings, weights, owner), by=owner)
+        return lists.groupBy(*owner).agg(F.count("*").alias("n_candidates"), place.alias("rnk"))
 
     def emit(blocks: Iterator[ScoreBlock]) -> Iterator[pa.RecordBatch]:
-        return (block.rows(*np.nonzero(block.offered)) for block in blocks)
+        for block in blocks:
+            keys = block.sort_keys()
+            is_target = block.offered & (block.model.items == block.owners["target"].to_numpy()[:, None])
+            places = (keys <= np.take_along_axis(keys, is_target.argmax(axis=1, keepdims=True), axis=1)).sum(axis=1)
+            counted = block.owners.append_column("n_candidates", pa.array(block.offered.sum(axis=1)))
+            yield counted.append_column("rnk", pa.array(places, mask=~is_target.any(axis=1)))
 
-    return map_scores(ratings, model, USER, emit, long_output=True)
+    return map_scores(ratings, model, owner, emit, "user_id bigint, target bigint, n_candidates bigint, rnk bigint")
 
 
 def joined_candidates(
@@ -99,10 +115,8 @@ def joined_candidates(
     if every_item is not None:
         zeros = full_grid(ratings.select(*by).distinct(), every_item.select("item_id").distinct())
         partials = union_all([partials, zeros.withColumn("contribution", F.lit(0.0))])
-    scores = exclude_seen(score_items(partials, by), ratings, by)
-    if blocked is not None:
-        scores = scores.join(blocked, blocked.columns, "left_anti")
-    return scores.select(*by, "item_id", single_precision(F.col("score")).alias("score"))
+    scores = _unseen_scores(partials, ratings, by)
+    return scores if blocked is None else scores.join(blocked, blocked.columns, "left_anti").select(*scores.columns)
 
 
 def source_terms(targets: DataFrame, ratings: DataFrame, weights: DataFrame) -> DataFrame:
@@ -114,3 +128,25 @@ def source_terms(targets: DataFrame, ratings: DataFrame, weights: DataFrame) ->
     weights = weights.where("item_a != item_b").withColumnsRenamed({"item_a": "source_item", "item_b": "item_id"})
     pairs = salted_join(histories, targets, USER, ["source_item"])
     return lookup_join(pairs, weights, ["source_item", "item_id"], USER)
+
+
+def _unseen_scores(partials: DataFrame, ratings: DataFrame, by: Sequence[str]) -> DataFrame:
+    return exclude_seen(score_items(partials, by), ratings, by).withColumn("score", single_precision(F.col("score")))
+
+
+def _leading_products(weights: DataFrame, ratings: DataFrame, by: Sequence[str], top_k: int) -> DataFrame:
+    """Contributions that add up to the right score for every item that can be among an owner's `top_k`."""
+
+    def evaluate(cells: Cells) -> tuple[np.ndarray, np.ndarray]:
+        scores = cells.add_up(cells.per_term("weights") * cells.per_term("rating"))
+        return scores, scores
+
+    rows = group_pieces(weights, ["item_a"], F.struct("item_b", "weight"))
+    rows = rows.select("item_a", "entries.item_b", "entries.weight").toDF("excluded", "items", "weights")
+    rated = ratings.select(*by, "item_id", "rating").toDF("owner", "excluded", "rating")
+    if fits_broadcast(weights):
+        stripes = spread_groups(rated, ["owner"], ["excluded"]).join(F.broadcast(rows), "excluded", "left")
+    else:
+        stripes = salted_join(rated, rows, ["excluded"], ["owner"], "left")
+        stripes = spread_groups(stripes, ["owner"], ["excluded"], sizes=rated.withColumn("n_rows", F.lit(1)))
+    return leading_sums(stripes, top_k, evaluate).toDF(*by, "item_id", "contribution")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.operators.dense import ItemMatrix, is_among, small_matrix
-from corater.operators.dense_scoring import ScoreBlock, best_cells, best_per_group, map_scores
+from corater.operators.dense_scoring import ScoreBlock, best_cells, best_per_group, cell_schema, map_scores
 from corater.operators.ratings import USER
 from corater.operators.scoring import joined_candidates, rank_items
 from corater.settings import MAX_DENSE_ITEMS
@@ -59,4 +59,5 @@ def _shelve_in_blocks(
                     user[entry], column, genre=pa.repeat(genre, len(entry)), shelf=shelf[entry] + 1, rnk=place + 1
                 )
 
-    return map_scores(ratings, model, USER, emit, ["genre string", "shelf bigint", "rnk bigint"])
+    schema = cell_schema(ratings, USER, "genre string", "shelf bigint", "rnk bigint")
+    return map_scores(ratings, model, USER, emit, schema)

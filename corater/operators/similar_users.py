@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.arithmetic import cosine
-from corater.operators.cooccurrence import history_tiles, tile_cells
-from corater.operators.partitioning import block_count, each_number_below, parallelism, salted_join, spread
+from corater.functions.arithmetic import cosine, each_number_below
+from corater.operators.partitioning import parallelism, salted_join, spread
 from corater.operators.ranking import rank_within
 from corater.operators.ratings import PAIR, USER, history_sizes
+from corater.operators.tiles import block_count, group_tiles, tile_cells
 from corater.settings import MAX_DENSE_ITEMS
 from corater.sources.workspace import materialize
 
@@ -81,7 +81,7 @@ def _band_mates(entries: DataFrame) -> DataFrame:
     banded = spread(entries, "user_id").withColumn("band", each_number_below(_BANDS))
     minima = (F.min(F.xxhash64("band", F.lit(seed), "item_id")) for seed in range(_HASHES_PER_BAND))
     buckets = banded.groupBy("user_id", "n_items", "band").agg(F.xxhash64(*minima).alias("bucket"))
-    cells = tile_cells(history_tiles(materialize(buckets, "buckets"), ["bucket"], F.struct("user_id", "n_items")))
+    cells = tile_cells(group_tiles(materialize(buckets, "buckets"), ["bucket"], F.struct("user_id", "n_items")))
     return cells.select("a.*", "b.*").toDF("user_a", "n_a", "user_b", "n_b").where("user_a < user_b")
 
 

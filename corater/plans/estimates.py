@@ -5,14 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.operators.estimates import (
-    heavy_pairs,
-    monthly_rater_sketches,
-    rater_estimates,
-    sampled_cosines,
-    score_cutoffs,
-)
-from corater.operators.scoring import candidate_scores
+from corater.operators.estimates import heavy_pairs, monthly_rater_sketches, rater_estimates, sampled_cosines
+from corater.operators.quantiles import score_cutoffs
 from corater.operators.similar_users import nearest_users, twin_users
 from corater.operators.similarity import cosine_model
 from corater.plans.inputs import dated_events, event_ratings
@@ -41,7 +35,7 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str, min_share: float =
 def approx_score_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of each item's scores over users, to set cut-offs for sending a suggestion."""
     ratings = event_ratings(spark, data_dir)
-    return score_cutoffs(candidate_scores(ratings, cosine_model(ratings)), percents, rank_error=0.001)
+    return score_cutoffs(ratings, cosine_model(ratings), percents)
 
 
 def approx_twin_users(spark: SparkSession, data_dir: str, min_items: int = 10) -> DataFrame:

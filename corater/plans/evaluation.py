@@ -16,7 +16,7 @@ from corater.functions.instants import utc_midnight
 from corater.operators.lists import popular_lists, popularity_ranks
 from corater.operators.neighbours import nearest_items
 from corater.operators.ratings import PAIR, first_ratings, item_raters, tagged_union
-from corater.operators.scoring import rank_unseen
+from corater.operators.scoring import rank_of_target, rank_unseen
 from corater.operators.similarity import cosine_model, count_weights
 from corater.plans.inputs import LIST_LENGTH, TEST_FROM, dated_events, event_ratings
 from corater.sources.workspace import materialize
@@ -131,20 +131,12 @@ def evaluate_last_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave-last-out test: where each user's most recently discovered item ranks when the model cannot see it."""
     pairs = materialize(first_ratings(dated_events(spark, data_dir)), "pairs")
     latest = pairs.groupBy("user_id").agg(
-        F.max(F.struct("first_at", "item_id"))["item_id"].alias("hidden"), F.count("*").alias("n_items")
+        F.max(F.struct("first_at", "item_id"))["item_id"].alias("target"), F.count("*").alias("n_items")
     )
-    known = materialize(pairs.join(latest, "user_id").where("n_items = 1 OR item_id != hidden"), "known")
-    served, owner = known.where("n_items > 1"), ["user_id", "hidden"]
-    places = (
-        rank_unseen(served, cosine_model(known), by=owner)
-        .groupBy(*owner)
-        .agg(
-            F.count("*").alias("n_candidates"),
-            F.max(F.when(F.col("item_id") == F.col("hidden"), F.col("rnk"))).alias("rnk"),
-        )
-    )
-    results = served.select(*owner).distinct().join(places, owner, "left").fillna({"n_candidates": 0})
-    return results.withColumnRenamed("hidden", "item_id")
+    known = materialize(pairs.join(latest, "user_id").where("n_items = 1 OR item_id != target"), "known")
+    served, owner = known.where("n_items > 1"), ["user_id", "target"]
+    results = served.select(*owner).distinct().join(rank_of_target(served, cosine_model(known)), owner, "left")
+    return results.fillna({"n_candidates": 0}).withColumnRenamed("target", "item_id")
 
 
 def item_exposure(spark: SparkSession, data_dir: str, top_k: int = LIST_LENGTH) -> DataFrame:

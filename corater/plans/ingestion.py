@@ -11,7 +11,7 @@ from corater.operators.partitioning import lookup_join
 from corater.sources.archive import restore_catalog
 from corater.sources.stored import LogTable, write_table
 from corater.sources.tables import read_table
-from corater.sources.text import RATING_COLUMNS, parse_catalog, parse_ratings, read_lines
+from corater.sources.text import RATING_COLUMNS, parse_catalog, parse_ratings, read_lines, read_numbered_lines
 from corater.sources.workspace import materialize, scratch_path
 
 logger = logging.getLogger(__name__)
@@ -73,6 +73,17 @@ def load_whole_files(lines: DataFrame, table: LogTable, refusals_path: str) -> D
     return verdicts.join(loaded, "file_name", "left").fillna({"n_loaded": 0})
 
 
+def load_rating_files(
+    spark: SparkSession, ratings_path: str, table_path: str, rejects_path: str, *, strict: bool = False
+) -> None:
+    """Load ratings files into a typed table: line by line, or if `strict`, only the faultless files not yet in it."""
+    lines = read_numbered_lines(spark, ratings_path)
+    if strict:
+        load_whole_files(lines, LogTable(spark, table_path, TYPED_RATINGS), rejects_path)
+    else:
+        load_rating_lines(lines, table_path, rejects_path)
+
+
 def load_catalog(spark: SparkSession, catalog_path: str, table_path: str, quarantine_path: str) -> Ingested:
     """Replace the typed catalog table, one row per listing, and the quarantine of unchanged malformed lines."""
     parsed = parse_catalog(read_lines(spark, catalog_path))

@@ -3,19 +3,20 @@
 from collections.abc import Mapping
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corater.functions.arithmetic import is_finite
 from corater.functions.parsing import parse_integer, parse_number, parsed_once
 from corater.sources.folders import replacing_writer
 from corater.sources.layouts import LAYOUTS, Layout
+from corater.sources.workspace import materialize
 
 OnMalformed = Literal["fail", "drop"]
 
 RATING_COLUMNS = ("user_id", "item_id", "rating")
 
-# Lines of digits take several times longer at the default level and come out barely smaller.
+# Compression is the largest cost of writing lists; the fastest level makes them only a tenth larger.
 _FAST_GZIP: Mapping[str, str] = {"zlib.compress.level": "BEST_SPEED"}
 
 
@@ -24,6 +25,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line string").text(path).select("line")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`file_name`, `line_no` from 1 within the file, and `line`; a large file is still read by many tasks."""
+    origin = ["_metadata.file_name AS file_name", "_metadata.file_block_start AS split"]
+    lines = spark.read.text(path).selectExpr(*origin, "monotonically_increasing_id() AS place", "value AS line")
+    lines = materialize(lines, "lines")
+    splits = lines.groupBy("file_name", "split").agg(F.max("place").alias("last_place"), F.count("*").alias("n_lines"))
+    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = splits.select("file_name", "split", (last_line_no - F.col("last_place")).alias("shift"))
+    return lines.join(shifts, ["file_name", "split"]).selectExpr("file_name", "place + shift AS line_no", "line")
+
+
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """Add `user_id`, `item_id`, `rating` and `reason` to lines of `user,item,rating[,anything]`.
 

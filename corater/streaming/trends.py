@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corater.functions.arithmetic import each_number_below
 from corater.functions.instants import micros, micros_between, utc_day
-from corater.operators.partitioning import each_number_below
 from corater.operators.ratings import dated_ratings
 from corater.sources.stored import LogTable
 from corater.sources.tables import table_schema
