@@ -25,6 +25,11 @@ def cosine(common: Column, size_a: Column, size_b: Column) -> Column:
     return single_precision(common / F.sqrt(size_a.cast("double") * size_b))
 
 
+def clamp(value: Column | str, lowest: float, highest: float) -> Column:
+    """The nearest number within the bounds to a value that is not null."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def floor_divide(value: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact where a division of doubles is not."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.concurrency import for_each
+from corater.functions.arithmetic import clamp
 from corater.functions.vectors import dot, from_vectors, to_vectors, vector_sum
 from corater.learning.regression import fit_biases
 from corater.operators.dense import history_blocks, pack_histories, small_catalog
 from corater.operators.partitioning import lookup_join
-from corater.operators.ratings import PAIR, USER
+from corater.operators.ratings import PAIR, RATING_SCALE, USER
 from corater.sources.stored import write_table
 from corater.sources.workspace import materialize
 
@@ -65,13 +66,13 @@ class RatingModel:
         tables = zip((settings, self.users, self.items), _tables(path), strict=True)
         for_each(spark, lambda table: write_table(*table), tables)
 
-    def predict(self, pairs: DataFrame, lowest: float, highest: float) -> DataFrame:
+    def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `predicted`, kept within the rating scale. An unknown user or item contributes nothing."""
         known = pairs.join(self.users.toDF("user_id", "user_bias", "user_factors"), "user_id", "left")
         known = known.join(self.items.toDF("item_id", "item_bias", "item_factors"), "item_id", "left")
         terms = (F.col("user_bias"), F.col("item_bias"), dot("user_factors", "item_factors", self.rank))
         estimate = self.mean + sum(F.coalesce(term, F.lit(0.0)) for term in terms)
-        return known.select(*pairs.columns, F.least(F.greatest(estimate, F.lit(lowest)), F.lit(highest)).alias("predicted"))
+        return known.select(*pairs.columns, clamp(estimate, *RATING_SCALE).alias("predicted"))
 
 
 def _tables(path: str) -> list[str]:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.concurrency import for_each
-from corater.operators.ratings import PAIR, history_sizes, names_pair
+from corater.functions.arithmetic import clamp
+from corater.operators.ratings import PAIR, RATING_SCALE, history_sizes, names_pair
 from corater.operators.scoring import source_terms
 from corater.operators.similarity import cosine_model
 from corater.sources.stored import write_table
@@ -27,27 +28,28 @@ FEATURES = {
     "closest_item": "max_weight",
 }
 
-# Ratings are held within these bounds, so that one wild value cannot dominate a feature.
-_RATING_BOUNDS = (1.0, 10.0)
-
 
 def impression_features(impressions: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add the `FEATURES`. A user's own rating of the shown title is left out, as it may result from the opening."""
-    lowest, highest = _RATING_BOUNDS
-    ratings = ratings.withColumn("rating", F.least(F.greatest("rating", F.lit(lowest)), F.lit(highest)))
-    mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
-    items = ratings.groupBy("item_id").agg(F.count("*").alias("n_raters"), F.sum(F.col("rating") - mean).alias("excess"))
-    shown = impressions.where(names_pair()).select(*PAIR).distinct()
-    affinities = (
-        source_terms(shown, ratings, materialize(cosine_model(ratings), "weights"))
-        .groupBy(*PAIR)
-        .agg(F.sum(F.col("weight") * F.col("rating")).alias("score"), F.max("weight").alias("max_weight"))
-    )
+    """Add the `FEATURES`. A user's own rating of the shown title is no source, as it may result from the opening."""
+    ratings = ratings.withColumn("rating", clamp("rating", *RATING_SCALE))
+
+    def of_items() -> DataFrame:
+        excess = F.col("rating") - (ratings.agg(F.avg("rating")).first()[0] or 0.0)
+        return ratings.groupBy("item_id").agg(F.count("*").alias("n_raters"), F.sum(excess).alias("excess"))
+
+    def of_users() -> DataFrame:
+        return history_sizes(ratings)
+
+    def of_pairs() -> DataFrame:
+        shown = impressions.where(names_pair()).select(*PAIR).distinct()
+        pairs = source_terms(shown, ratings, materialize(cosine_model(ratings), "weights")).groupBy(*PAIR)
+        return pairs.agg(F.sum(F.col("weight") * F.col("rating")).alias("score"), F.max("weight").alias("max_weight"))
+
     # Stored statistics have known sizes and no partitioning, so Spark is free to broadcast them or split a hot key.
-    statistics = for_each(ratings.sparkSession, lambda rows: materialize(rows, "statistics"), [items, history_sizes(ratings), affinities])
-    described = impressions
-    for rows, key in zip(statistics, ["item_id", "user_id", PAIR], strict=True):
-        described = described.join(rows, key, "left")
+    items, users, pairs = for_each(
+        ratings.sparkSession, lambda statistics: materialize(statistics(), "statistics"), [of_items, of_users, of_pairs]
+    )
+    described = impressions.join(items, "item_id", "left").join(users, "user_id", "left").join(pairs, PAIR, "left")
     features = (f"coalesce({expression}, 0D) AS {name}" for name, expression in FEATURES.items())
     return described.selectExpr(*impressions.columns, *features)
 

@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 from corater.operators.partitioning import lookup_join
 from corater.sources.workspace import materialize
 
-# Arrow batches contracted together; about a million edges at Spark's default batch size.
+# Arrow batches collapsed together; about a million edges at Spark's default batch size.
 _BATCHES_AT_ONCE = 100
 
 
 def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
     """Add to `items` the `component`: the smallest `item_id` reachable over the undirected links `item_a`, `item_b`.
 
-    Tasks first contract the links they hold. Alternating large-star and small-star steps (Kiveris et al.,
+    Tasks first collapse the links they hold. Alternating large-star and small-star steps (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014) then finish the job, and need only about
     logarithmically many passes even for long chains.
     """
     edges = links.select(F.greatest("item_a", "item_b").alias("high"), F.least("item_a", "item_b").alias("low"))
     while True:
-        edges = edges.where("high != low").distinct().mapInArrow(_contract, "high bigint, low bigint")
+        edges = edges.where("high != low").distinct().mapInArrow(_collapse, "high bigint, low bigint")
         edges = materialize(edges, "edges")
         if _are_stars(edges):
             break
@@ -58,7 +58,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("high").agg(F.min("low").alias("smallest")), "smallest")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges by ones from each of their nodes to the smallest node it reaches over them."""
     for chunk in batched(batches, _BATCHES_AT_ONCE):
         nodes, ends = np.unique(pa.Table.from_batches(chunk).columns, return_inverse=True)

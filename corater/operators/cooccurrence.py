@@ -42,7 +42,7 @@ def weighted_cooccurrence(ratings: DataFrame, weight: Column, by: Sequence[str]
 
 def cooccurrence_change(before: DataFrame, after: DataFrame) -> DataFrame:
     """What to add to each `cnt` when some users' histories go from `before` to `after`; no row for no change."""
-    signed = materialize(tagged_union({-1: before.select(*PAIR), 1: after.select(*PAIR)}, "sign"), "histories")
+    signed = tagged_union({-1: before.select(*PAIR), 1: after.select(*PAIR)}, "sign")
     return _as_counts(_pair_totals(signed, ["user_id", "sign"], F.lit(1), F.col("sign"), None)).where("cnt != 0")
 
 

@@ -82,10 +82,13 @@ def is_among(items: np.ndarray) -> Column:
 
 
 def pack_histories(rows: DataFrame, by: Sequence[str], value: Column, partitions: int | None = None) -> DataFrame:
-    """One row per owner with its `entries`. The caller's catalog check bounds their number."""
+    """One row per owner with its `entries`. The caller's catalog check bounds their number.
+
+    Rows are shuffled before they are collected, since partial lists would be no smaller. They go by the
+    first column of `by` alone, so that a preceding join on it makes the shuffle unnecessary.
+    """
     entry = F.struct("item_id", value.cast("double").alias("value"))
-    # Partial lists would be no smaller than their rows and would take a second sort, so the rows are shuffled.
-    by_owner = rows.repartition(partitions, *by) if partitions else rows.repartition(*by)
+    by_owner = rows.repartition(partitions, by[0]) if partitions else rows.repartition(by[0])
     return by_owner.groupBy(*by).agg(F.collect_list(entry).alias("entries"))
 
 

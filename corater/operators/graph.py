@@ -13,8 +13,8 @@ from corater.sources.workspace import materialize
 
 def as_nodes(users: DataFrame, items: DataFrame) -> DataFrame:
     """Rows about users and rows about items in one table, keyed by `kind` and `node_id`."""
-    nodes = {"user": users.withColumnRenamed("user_id", "node_id"), "item": items.withColumnRenamed("item_id", "node_id")}
-    return tagged_union(nodes, "kind")
+    users, items = users.withColumnRenamed("user_id", "node_id"), items.withColumnRenamed("item_id", "node_id")
+    return tagged_union({"user": users, "item": items}, "kind")
 
 
 def graph_components(ratings: DataFrame) -> DataFrame:

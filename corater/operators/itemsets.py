@@ -59,10 +59,8 @@ def _count_raters(ratings: DataFrame, user_blocks: int, sets: DataFrame, size: i
             n_users[start : start + step] = np.bitwise_count(common).sum(axis=1)
         return pa.table({"items": wanted["items"], "n_users": n_users}).filter(n_users > 0)
 
-    set_blocks = block_count(sets.count(), _SETS_PER_TILE)
-    counts = apply_in_tiles(
-        Side(ratings, "user_id", user_blocks), Side(sets, "items", set_blocks), count, "items array<bigint>, n_users bigint"
-    )
+    sides = Side(ratings, "user_id", user_blocks), Side(sets, "items", block_count(sets.count(), _SETS_PER_TILE))
+    counts = apply_in_tiles(*sides, count, "items array<bigint>, n_users bigint")
     return counts.groupBy("items").agg(F.sum("n_users").alias("n_users"))
 
 

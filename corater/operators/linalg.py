@@ -132,15 +132,16 @@ def _subspace_iteration(matrix: DataFrame, rank: int) -> DataFrame:
         squares, rotation = _leading_eigenpairs(_inner_products(images, width), width)
         # Directions beyond the matrix's rank hold nothing but noise, which normalising would blow up.
         scales = np.where(squares > 1e-12 * squares[0], squares, np.inf) ** -0.5
-        basis = _transform(images, rotation * scales).select("item_id", F.posexplode("vector").alias("vector_id", "value"))
+        orthonormal = _transform(images, rotation * scales)
+        basis = orthonormal.select("item_id", F.posexplode("vector").alias("vector_id", "value"))
     return _transform(images, (rotation * np.sqrt(scales))[:, :rank])
 
 
 def _leading_eigenpairs(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The `count` greatest eigenvalues, none below zero, with their eigenvectors; padded with zeros."""
     values, vectors = np.linalg.eigh(symmetric)
-    missing = max(count - len(values), 0)
-    return np.pad(values[::-1][:count].clip(0), (0, missing)), np.pad(vectors[:, ::-1][:, :count], ((0, 0), (0, missing)))
+    padding = (0, max(count - len(values), 0))
+    return np.pad(values[::-1][:count].clip(0), padding), np.pad(vectors[:, ::-1][:, :count], ((0, 0), padding))
 
 
 def _inner_products(rows: DataFrame, width: int) -> np.ndarray:

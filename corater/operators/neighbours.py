@@ -16,7 +16,6 @@ from corater.operators.ratings import USER
 from corater.operators.similarity import cosine_model
 from corater.operators.stripes import Cells, leading_sums
 from corater.operators.tiles import group_tiles, long_groups
-from corater.settings import TILE_ROWS
 from corater.sources.workspace import materialize
 
 # A history is a giant if it is longer than this many tiles and among the few longest, one per bit of a byte.

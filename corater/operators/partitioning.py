@@ -70,14 +70,15 @@ def salted_join(
     """An inner or left join in which each hot key of `rows` is shared among several tasks.
 
     A hot key's rows are split by their `salt_by` columns and its `lookup` rows are copied to every
-    part. Other keys are not copied.
+    part. Other keys are not copied. Neither side is ever broadcast: these joins multiply their rows, and
+    often follow steps whose size the planner underestimates.
     """
     hot = _hot_keys(rows, key)
     if hot is None:
-        return spread(rows, *key).join(lookup, list(key), how)
+        return spread(rows, *key).join(lookup.hint("merge"), list(key), how)
     salted = spread(_with_salt(rows, hot, key, salt_by).drop("salts"), *key, "salt")
     copies = _with_salt_count(lookup, hot, key).withColumn("salt", each_number_below(F.col("salts")))
-    return salted.join(copies, [*key, "salt"], how).drop("salts", "salt")
+    return salted.join(copies.hint("merge"), [*key, "salt"], how).drop("salts", "salt")
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str], n_rows: Column | int = 1) -> DataFrame | None:

@@ -1,8 +1,9 @@
 """From ratings and an item model to scores and ranked lists.
 
 The score of item b for a user is the sum, over the items a they rated, of weight(a, b) times their
-rating of a. Lists usually belong to users, but `by` may name any non-null columns, such as a request id.
-Ratings have one row per owner and item, and weights one row per ordered pair.
+rating of a. Lists usually belong to users, but `by` may name another id, such as that of a request,
+followed by any non-null columns that are to be carried along. Ratings have one row per owner and item,
+and weights one row per ordered pair.
 """
 
 from collections.abc import Iterator, Sequence

@@ -28,7 +28,7 @@ MODEL_DATES = (date(2024, 2, 1), date(2024, 5, 1), date(2024, 8, 1), TEST_FROM)
 
 @dataclass(frozen=True)
 class Holdout:
-    """Ratings split in time. Only the `users` with pairs on both sides can be judged, so only they are `served`."""
+    """Ratings split in time. Only the `users` with pairs on both sides can be tested, so only they are `served`."""
 
     training: DataFrame
     tests: DataFrame
@@ -42,11 +42,11 @@ class Holdout:
         known = F.when(F.col("rated_at") < utc_midnight(day), F.col("rating"))
         pairs = materialize(first_ratings(events.withColumn("rating", known)), "pairs")
         sides = pairs.groupBy("user_id").agg(F.count("*").alias("n"), F.count_if(F.isnull("rating")).alias("n_tests"))
-        users = materialize(sides.where("n_tests BETWEEN 1 AND n - 1").drop("n"), "judged-users")
+        users = materialize(sides.where("n_tests BETWEEN 1 AND n - 1").drop("n"), "tested-users")
         training, tests = pairs.where(F.isnotnull("rating")), pairs.where(F.isnull("rating")).select(*PAIR)
         return cls(training, tests, users, training.join(users, "user_id", "left_semi"), users.count())
 
-    def judge(self, name: str, variants: Sequence[Variant], make_lists: Callable[[Variant], DataFrame]) -> DataFrame:
+    def entries(self, name: str, variants: Sequence[Variant], make_lists: Callable[[Variant], DataFrame]) -> DataFrame:
         """The lists of all variants, labelled in the column `name`, with `hit` true for the test items."""
         lists = for_each(self.tests.sparkSession, make_lists, variants)
         entries = tagged_union({v: rows.select(*PAIR, "rnk") for v, rows in zip(variants, lists, strict=True)}, name)
@@ -69,7 +69,7 @@ def evaluate_weightings(spark: SparkSession, data_dir: str, top_k: int = LIST_LE
         "count": lambda: rank_unseen(holdout.served, count_weights(model), top_k),
         "popularity": lambda: popular_lists(holdout.users, holdout.served, popularity_ranks(holdout.training), top_k),
     }
-    hits = holdout.judge("method", list(methods), lambda method: methods[method]()).where("hit")
+    hits = holdout.entries("method", list(methods), lambda method: methods[method]()).where("hit")
     per_user = hits.groupBy("method", "user_id").agg(
         F.count("*").alias("n_hits"), F.sum(1 / F.log2(F.col("rnk") + 1)).alias("gain")
     )
@@ -94,7 +94,7 @@ def evaluate_neighbour_counts(
     """Hits on later ratings, and catalog coverage, when each item keeps only its `k` nearest neighbours."""
     holdout = Holdout.at(dated_events(spark, data_dir), TEST_FROM)
     model = materialize(nearest_items(holdout.training, max(sizes)), "neighbours")
-    entries = holdout.judge("k", sizes, lambda k: rank_unseen(holdout.served, model.where(F.col("rnk") <= k), top_k))
+    entries = holdout.entries("k", sizes, lambda k: rank_unseen(holdout.served, model.where(model.rnk <= k), top_k))
     totals = entries.groupBy("k").agg(
         F.count_distinct(F.when(F.col("hit"), F.col("user_id"))).alias("n_users_hit"),
         F.count_if("hit").alias("n_hits"),
@@ -114,7 +114,7 @@ def backtest_model_age(
         return rank_unseen(holdout.served, model, top_k)
 
     totals = (
-        holdout.judge("model_date", model_dates, lists_from)
+        holdout.entries("model_date", model_dates, lists_from)
         .groupBy("model_date", "user_id")
         .agg(F.count_if("hit").alias("hits"))
         .groupBy("model_date")

@@ -11,7 +11,7 @@ from corater.operators.ranking import number_rows
 from corater.operators.ratings import PAIR, item_ratings, tagged_union
 from corater.plans.inputs import Loaded
 from corater.sources.archive import archived_lines, restore_ratings, restore_stage
-from corater.sources.folders import subfolders
+from corater.sources.folders import children
 from corater.sources.layouts import (
     COOCCURRENCE,
     ITEM_RATINGS,
@@ -44,7 +44,7 @@ def import_stages(spark: SparkSession, stages_path: str, tables_path: str) -> di
         logger.info("Folder %s has %d malformed lines.", name, n_malformed)
         return Loaded(table, n_malformed)
 
-    names = [name for name in subfolders(spark, stages_path) if name in LAYOUTS]
+    names = [name for name in children(spark, stages_path) if name in LAYOUTS]
     return dict(zip(names, for_each(spark, load, names), strict=True))
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.concurrency import together
+from corater.concurrency import for_each, together
 from corater.functions.instants import utc_midnight
 from corater.operators.changes import VERDICTS, change_verdicts, event_verdicts, is_valid_change, latest_verdicts
 from corater.operators.cooccurrence import ITEM_PAIR, cooccurrence, cooccurrence_change
@@ -41,8 +41,8 @@ class RatingStore:
 
     def catch_up(self, changes: DataFrame) -> list[int]:
         """Merge, in order, the batches of `changes` that are not finished, and return their numbers."""
-        delivered = {row.batch_no for row in changes.select("batch_no").distinct().collect()}
-        pending = sorted(delivered.difference(self.verdicts.commits()))
+        delivered = sorted(row.batch_no for row in changes.select("batch_no").distinct().collect())
+        pending = [batch_no for batch_no in delivered if not self.verdicts.has(batch_no)]
         for batch_no in pending:
             self.merge(batch_no, changes.where(F.col("batch_no") == batch_no))
         return pending
@@ -62,16 +62,20 @@ class CountStore:
     def load_base(self, events: DataFrame) -> None:
         """Start from the rating log, unless that has been done."""
         self.histories.load_base(events)
-        if BASE not in self.counts.commits():
+        if not self.counts.has(BASE):
             self.counts.upsert(BASE, cooccurrence(self.histories.ratings()))
 
     def apply(self, batch_no: int, changes: DataFrame) -> None:
         """Merge a batch, update the pairs it affects and delete those that fall to zero. Replaying it does nothing."""
-        if batch_no in self.counts.commits():
+        if self.counts.has(batch_no):
             return
         self.histories.merge(batch_no, changes)
         users = changes.where(is_valid_change()).select("user_id").distinct()
-        before, after = (self.histories.ratings(number, users) for number in (batch_no, batch_no + 1))
+        before, after = for_each(
+            changes.sparkSession,
+            lambda number: materialize(self.histories.ratings(number, users).select(*PAIR), "histories"),
+            (batch_no, batch_no + 1),
+        )
         change = cooccurrence_change(before, after).withColumnRenamed("cnt", "change")
         count = F.coalesce("cnt", F.lit(0)) + F.col("change")
         updated = change.join(self.counts.read(), ITEM_PAIR, "left")

@@ -14,7 +14,7 @@ from corater.learning.suspects import score_accounts
 from corater.learning.tastes import fit_taste_groups
 from corater.operators.graph import as_nodes
 from corater.operators.linalg import leading_factors
-from corater.operators.ratings import PAIR, dedupe_ratings, item_raters, usable_ratings
+from corater.operators.ratings import PAIR, RATING_SCALE, dedupe_ratings, item_raters, usable_ratings
 from corater.operators.similarity import cosine_model
 from corater.plans.inputs import LIST_LENGTH, TEST_FROM, dated_events, event_ratings
 from corater.sources.layouts import WEIGHTS
@@ -23,9 +23,6 @@ from corater.sources.tables import read_table
 from corater.sources.text import write_stage
 from corater.sources.workspace import materialize, scratch_path
 
-# Ratings outside this scale say that a title was rated, but not how well it was liked.
-RATING_SCALE = (1.0, 10.0)
-
 
 def learn_rating_biases(spark: SparkSession, data_dir: str, penalty: float = 3) -> DataFrame:
     """An offset per user and per item, which separates generous users from good items."""
@@ -38,7 +35,7 @@ def learn_rating_factors(spark: SparkSession, data_dir: str, test_from: date = T
     grades, is_earlier = _latest_grades(spark, data_dir), F.col("rated_at") < utc_midnight(test_from)
     path = scratch_path(spark, "rating-model")
     RatingModel.fit(grades.where(is_earlier)).save(path)
-    return RatingModel.load(spark, path).predict(grades.where(~is_earlier).select(*PAIR, "rating"), *RATING_SCALE)
+    return RatingModel.load(spark, path).predict(grades.where(~is_earlier).select(*PAIR, "rating"))
 
 
 def learn_implicit_lists(

@@ -1,5 +1,10 @@
 """Questions about folders, asked of Hadoop's file system so that any URI Spark can read will do."""
 
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -13,24 +18,50 @@ def replacing_writer(rows: DataFrame) -> DataFrameWriter:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to this folder ran to its end."""
-    file_system, marker = resolve(spark, f"{folder}/{_MARKER}")
+    file_system, marker = _resolve(spark, f"{folder}/{_MARKER}")
     return file_system.exists(marker)
 
 
-def complete_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
-    """The numbers N, ascending, for which `parent/prefix=N` is complete."""
-    file_system, pattern = resolve(spark, f"{parent}/{prefix}=*/{_MARKER}")
-    names = (marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
-    return sorted(int(name.removeprefix(f"{prefix}=")) for name in names)
+def complete_numbers(spark: SparkSession, parent: str, prefix: str, before: int | None = None) -> Iterator[int]:
+    """The numbers N below `before`, highest first, for which `parent/prefix=N` is complete; checked lazily."""
+    names = (name for name in children(spark, parent) if re.fullmatch(rf"{prefix}=-?[0-9]+", name))
+    numbers = sorted((int(name.removeprefix(f"{prefix}=")) for name in names), reverse=True)
+    return (n for n in numbers if (before is None or n < before) and is_complete(spark, f"{parent}/{prefix}={n}"))
+
+
+def children(spark: SparkSession, parent: str) -> list[str]:
+    """The sorted names of what lies directly inside `parent`; none if that does not exist."""
+    file_system, path = _resolve(spark, parent)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and any missing parents."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder."""
+    file_system, path = _resolve(spark, source)
+    if not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
 
 
-def subfolders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders directly inside `parent`, sorted."""
-    file_system, path = resolve(spark, parent)
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder under a new name inside `parent`, and remove that folder when the block ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
 
 
-def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

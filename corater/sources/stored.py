@@ -5,12 +5,13 @@ Superseded folders are never deleted here, since a reader may still be scanning
 """
 
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corater.sources.folders import complete_numbers, replacing_writer
+from corater.sources.folders import complete_numbers, is_complete, replacing_writer
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -18,16 +19,16 @@ Fold = Callable[[DataFrame], DataFrame]
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` and return a scan of it. Until the write succeeds, readers get the old rows."""
     spark = rows.sparkSession
-    version = max(complete_numbers(spark, path, "version"), default=0) + 1
+    version = next(complete_numbers(spark, path, "version"), 0) + 1
     return write_table(rows, f"{path}/version={version}")
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the latest successful `publish`."""
-    versions = complete_numbers(spark, path, "version")
-    if not versions:
+    version = next(complete_numbers(spark, path, "version"), None)
+    if version is None:
         raise FileNotFoundError(f"Nothing has been published at {path}.")
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
+    return spark.read.parquet(f"{path}/version={version}")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -41,34 +42,33 @@ class LogTable:
 
     A commit writes only its own rows, so its cost follows the batch and not the table. `fold` turns the
     rows of several commits, each marked with its `commit_no`, into the table's rows; without it commits
-    simply append. Every `snapshot_every` commits the folded rows are stored, which keeps reads short.
+    simply append. When a read would take over `max_folders` folders, the folded rows are stored as a snapshot.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold | None = None, snapshot_every: int = 24):
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold | None = None, max_folders: int = 24):
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(f"{schema}, commit_no bigint")
         self._fold = fold
-        self._snapshot_every = snapshot_every
+        self._max_folders = max_folders
 
-    def commits(self) -> list[int]:
-        """The numbers of the finished commits, ascending."""
-        return complete_numbers(self.spark, self.path, "commit")
+    def has(self, number: int) -> bool:
+        """Whether the commit of this number has finished."""
+        return is_complete(self.spark, f"{self.path}/commit={number}")
 
-    def next_number(self) -> int:
-        """The number that follows the last finished commit."""
-        return max(self.commits(), default=-1) + 1
+    def next_number(self, default: int = 0) -> int:
+        """The number that follows the last finished commit, or `default` if there is none."""
+        return next(complete_numbers(self.spark, self.path, "commit"), default - 1) + 1
 
     def commit(self, number: int, rows: DataFrame) -> None:
-        """Add the rows under this number, unless that has been done. Numbers must rise."""
-        finished = self.commits()
-        if number in finished:
+        """Add the table's columns of `rows` under this number, unless that has been done. Numbers must rise."""
+        if self.has(number):
             return
-        if finished and number < finished[-1]:
-            raise ValueError(f"Commit {number} cannot follow commit {finished[-1]} of {self.path}.")
+        if number < self.next_number(default=number):
+            raise ValueError(f"Commit {number} cannot follow the higher ones of {self.path}.")
         self._write(rows, "commit", number)
-        if self._fold and (len(finished) + 1) % self._snapshot_every == 0:
-            self._write(self._fold(self._scan(None)), "snapshot", number)
+        if self._fold and len(folders := self._folders()) > self._max_folders:
+            self._write(self._fold(self._scan(folders)), "snapshot", number)
 
     def read(
         self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
@@ -78,21 +78,23 @@ class LogTable:
         `matching` holds values of some key columns and limits the rows to those. `where` reaches the
         Parquet scan. Both apply ahead of the fold, so `where` must pass whatever supersedes a row it passes.
         """
-        rows = self._scan(before)
+        rows = self._scan(self._folders(before))
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         return (self._fold(rows) if self._fold else rows).select(*self._schema.names[:-1])
 
-    def _scan(self, before: int | None) -> DataFrame:
-        def visible(prefix: str) -> list[int]:
-            return [n for n in complete_numbers(self.spark, self.path, prefix) if before is None or n < before]
+    def _folders(self, before: int | None = None) -> list[str]:
+        """The last snapshot, if there is one, and the commits after it."""
+        commits = complete_numbers(self.spark, self.path, "commit", before)
+        snapshot = next(complete_numbers(self.spark, self.path, "snapshot", before), None)
+        if snapshot is None:
+            return [f"{self.path}/commit={number}" for number in commits]
+        later = takewhile(lambda number: number > snapshot, commits)
+        return [f"{self.path}/snapshot={snapshot}", *(f"{self.path}/commit={number}" for number in later)]
 
-        snapshot = max(visible("snapshot"), default=None)
-        folders = [f"{self.path}/commit={n}" for n in visible("commit") if snapshot is None or n > snapshot]
-        if snapshot is not None:
-            folders.append(f"{self.path}/snapshot={snapshot}")
+    def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self._schema).limit(0)
         return self.spark.read.schema(self._schema).parquet(*folders)
@@ -106,8 +108,8 @@ class LogTable:
 class KeyedTable(LogTable):
     """A table with one row per key. A committed row replaces that of its key, or removes it if `deleted`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 24):
-        super().__init__(spark, path, f"{schema}, deleted boolean", self._newest_rows, snapshot_every)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_folders: int = 24):
+        super().__init__(spark, path, f"{schema}, deleted boolean", self._newest_rows, max_folders)
         self._key = key
 
     def upsert(self, number: int, rows: DataFrame) -> None:

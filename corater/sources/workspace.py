@@ -10,15 +10,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corater.sources.folders import resolve
+from corater.sources.folders import temporary_folder
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    parent = _temporary_folder.get() or _shared_folder(spark).rstrip("/")
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -27,15 +26,12 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
     For work that has written all its results by then, such as one batch of a stream that runs for months.
     """
-    own_folder = scratch_path(spark, "temporary")
-    file_system, path = resolve(spark, own_folder)
-    file_system.mkdirs(path)
-    token = _temporary_folder.set(own_folder)
-    try:
-        yield
-    finally:
-        _temporary_folder.reset(token)
-        file_system.delete(path, True)
+    with temporary_folder(spark, _scratch_folder(spark)) as folder:
+        token = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -50,6 +46,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    return _temporary_folder.get() or _shared_folder(spark).rstrip("/")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -4,10 +4,12 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corater.concurrency import for_each
 from corater.functions.arithmetic import hash_bucket
-from corater.sources.folders import resolve, subfolders
+from corater.sources.folders import children, make_folder, move
 from corater.sources.tables import read_table, table_schema
 from corater.sources.workspace import scratch_path, temporary_scratch
 
@@ -41,7 +43,8 @@ class StreamJob(ABC):
     def start(self, *inboxes: str, interval: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
         """Watch folders of Parquet files: every `interval`, or without one until all present files are done."""
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        streams = [reader.schema(table_schema(name)).parquet(inbox) for name, inbox in zip(self.inputs, inboxes, strict=True)]
+        sources = zip(self.inputs, inboxes, strict=True)
+        streams = [reader.schema(table_schema(name)).parquet(inbox) for name, inbox in sources]
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._run_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()
@@ -54,6 +57,17 @@ class StreamJob(ABC):
             self.apply(self.spark.read.schema(batch.schema).parquet(path), batch_id)
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the first batch that holds it.
+
+    `dropDuplicates` would send every copy of a row to the same task. An aggregate merges the copies before
+    the shuffle, and knows a new row by having seen it under one batch's timestamp only.
+    """
+    copies = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    sightings = copies.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return sightings.where("is_new").drop("is_new")
+
+
 def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Run a job over whole stored tables, as in a backfill, and return its result.
 
@@ -61,25 +75,18 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     for each delivery and stops after it, so every delivery but the first resumes from the checkpoint.
     """
     spark = job.spark
-    root = scratch_path(spark, "replay")
-    arrivals: dict[str, list[str]] = {}
-    for name in job.inputs:
+    waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
+
+    def deal_out(name: str) -> None:
         table = read_table(spark, data_dir, name)
         dealt = table.withColumn("delivery", hash_bucket(deliveries, *table.columns))
-        dealt.write.partitionBy("delivery").parquet(f"{root}/waiting/{name}")
-        for delivery in subfolders(spark, f"{root}/waiting/{name}"):
-            arrivals.setdefault(delivery, []).append(name)
-        file_system, inbox = resolve(spark, f"{root}/inbox/{name}")
-        file_system.mkdirs(inbox)
-
-    for delivery, names in sorted(arrivals.items()):
-        for name in names:
-            _move(spark, f"{root}/waiting/{name}/{delivery}", f"{root}/inbox/{name}/{delivery}")
-        job.start(*(f"{root}/inbox/{name}" for name in job.inputs)).awaitTermination()
+        dealt.write.partitionBy("delivery").parquet(f"{waiting}/{name}")
+        make_folder(spark, f"{inbox}/{name}")
+
+    for_each(spark, deal_out, job.inputs)
+    for delivery in (f"delivery={number}" for number in range(deliveries)):
+        for name in job.inputs:
+            if delivery in children(spark, f"{waiting}/{name}"):
+                move(spark, f"{waiting}/{name}/{delivery}", f"{inbox}/{name}/{delivery}")
+        job.start(*(f"{inbox}/{name}" for name in job.inputs)).awaitTermination()
     return job.result()
-
-
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, path = resolve(spark, source)
-    if not file_system.rename(path, resolve(spark, target)[1]):
-        raise OSError(f"Could not move {source} to {target}.")

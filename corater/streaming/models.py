@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corater.concurrency import together
 from corater.operators.cooccurrence import ITEM_PAIR, cooccurrence_change
-from corater.operators.ratings import PAIR, USER, dedupe_ratings, tagged_union, usable_ratings
+from corater.operators.ratings import PAIR, USER, dedupe_ratings, tagged_union, union_all, usable_ratings
 from corater.operators.scoring import rank_unseen
 from corater.operators.similarity import cosine_similarity, item_support
 from corater.plans.inputs import LIST_LENGTH, stored_weights
@@ -30,8 +31,11 @@ class LiveSimilarity(StreamJob):
         known = self.rated.read(before=batch_id, matching=batch.select(*USER).distinct())
         histories = tagged_union({False: known, True: batch}, "is_new").groupBy(*PAIR)
         histories = materialize(histories.agg(F.every("is_new").alias("is_new")), "histories")
-        self.rated.commit(batch_id, histories.where("is_new"))
-        self.counts.commit(batch_id, cooccurrence_change(histories.where("NOT is_new"), histories))
+        together(
+            self.spark,
+            lambda: self.rated.commit(batch_id, histories.where("is_new")),
+            lambda: self.counts.commit(batch_id, cooccurrence_change(histories.where("NOT is_new"), histories)),
+        )
 
     def result(self) -> DataFrame:
         diagonal = self.counts.read(where=F.col("item_a") == F.col("item_b"))
@@ -59,10 +63,11 @@ class LiveLists(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.ratings.commit(batch_id, dedupe_ratings(batch))
         users = batch.select(*USER).distinct()
-        entries = F.sort_array(F.collect_list(F.struct("rnk", "item_id", "score")))
-        lists = rank_unseen(self.ratings.read(matching=users), self.weights, self.top_k)
-        lists = users.join(lists.groupBy(*USER).agg(entries.alias("entries")), "user_id", "left")
-        self.lists.commit(batch_id, lists.withColumn("deleted", F.isnull("entries")))
+        ranked = rank_unseen(self.ratings.read(matching=users), self.weights, self.top_k)
+        # A user with no candidate left still needs a row, to delete their old list.
+        entries = union_all([users, ranked.select(*USER, F.struct("rnk", "item_id", "score").alias("entry"))])
+        lists = entries.groupBy(*USER).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        self.lists.commit(batch_id, lists.withColumn("deleted", F.size("entries") == 0))
 
     def result(self) -> DataFrame:
         return self.lists.read().select("user_id", F.inline("entries")).select(*PAIR, "score", "rnk")

@@ -9,7 +9,7 @@ from corater.functions.instants import micros, micros_between, period_number
 from corater.operators.ratings import PAIR, USER, dated_ratings, tagged_union
 from corater.sources.stored import KeyedTable
 from corater.sources.workspace import scratch_path
-from corater.streaming.job import StreamJob, replay
+from corater.streaming.job import StreamJob, first_deliveries, replay
 
 MAX_PAUSE = timedelta(minutes=30)
 
@@ -28,7 +28,7 @@ class RatingSessions(StreamJob):
         self.sessions = KeyedTable(spark, f"{path}/sessions", schema, ["user_id", "started_at"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return dated_ratings(events).select("event_id", *PAIR, "rated_at").dropDuplicates(["event_id"])
+        return first_deliveries(dated_ratings(events).select("event_id", *PAIR, "rated_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         earliest = batch.agg(F.min(F.unix_micros("rated_at"))).first()[0]

@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corater.concurrency import together
 from corater.functions.arithmetic import each_number_below
 from corater.functions.instants import micros, micros_between, utc_day
 from corater.operators.ratings import dated_ratings
 from corater.sources.stored import LogTable
 from corater.sources.tables import table_schema
 from corater.sources.workspace import scratch_path
-from corater.streaming.job import StreamJob, replay
+from corater.streaming.job import StreamJob, first_deliveries, replay
 
 WINDOW_DAYS = 7
 MAX_DELAY = timedelta(hours=24)
@@ -34,16 +35,20 @@ class ItemTrends(StreamJob):
 
     def prepare(self, events: DataFrame) -> DataFrame:
         is_late = micros_between("rated_at", "received_at") > micros(MAX_DELAY)
-        # Only the side table needs the reviews, so the others stay out of the shuffle.
+        # Only the side table needs the reviews, so the others stay out of the state.
         marked = dated_ratings(events).withColumns({"is_late": is_late, "review": F.when(is_late, F.col("review"))})
-        return marked.dropDuplicates(["event_id"])
+        return first_deliveries(marked)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = batch.where("NOT is_late").groupBy("item_id", utc_day("rated_at").alias("day"))
         days = days.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
         shares = days.withColumn("age", each_number_below(WINDOW_DAYS))
-        self.windows.commit(batch_id, _add_windows(shares.withColumn("window_start", F.date_sub("day", "age"))))
-        self.late.commit(batch_id, batch.where("is_late"))
+        windows = _add_windows(shares.withColumn("window_start", F.date_sub("day", "age")))
+        together(
+            self.spark,
+            lambda: self.windows.commit(batch_id, windows),
+            lambda: self.late.commit(batch_id, batch.where("is_late")),
+        )
 
     def result(self) -> DataFrame:
         return self.windows.read().withColumn("mean_rating", F.col("total") / F.col("n_ratings")).drop("total")

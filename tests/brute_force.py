@@ -288,9 +288,9 @@ def check_learn_open_probability(result, data_dir):
     later = shown[~shown.is_earlier].merge(result)
     assert len(later) == len(result) == (~shown.is_earlier).sum()
     assert result.probability.between(0, 1).all()
-    judged = later[later.opened.notna()]
-    opened, n_training = judged.opened.astype(bool), shown[shown.is_earlier].opened.count()
-    area, by_slot = area_under_curve(judged.probability, opened), area_under_curve(-judged.slot.fillna(1e9), opened)
+    known = later[later.opened.notna()]
+    opened, n_training = known.opened.astype(bool), shown[shown.is_earlier].opened.count()
+    area, by_slot = area_under_curve(known.probability, opened), area_under_curve(-known.slot.fillna(1e9), opened)
     assert n_training < 2000 or area >= 0.6
     assert n_training < 30000 or area > by_slot
     return area

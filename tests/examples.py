@@ -3,6 +3,7 @@
 import gzip
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # User 4 has a tie, item 104 shares no rater, and user 10 sorts differently as text.
@@ -22,11 +23,11 @@ CATALOG = [101, 102, 103, 104]
 
 
 def ratings_frame(spark: SparkSession, ratings=RATINGS) -> DataFrame:
-    return spark.createDataFrame(ratings, "user_id bigint, item_id bigint, rating double")
+    return spark.createDataFrame(pa.table([*map(list, zip(*ratings, strict=True))], ["user_id", "item_id", "rating"]))
 
 
 def catalog_frame(spark: SparkSession, items=CATALOG) -> DataFrame:
-    return spark.createDataFrame([(item,) for item in items], "item_id bigint")
+    return spark.createDataFrame(pa.table({"item_id": pa.array(items, pa.int64())}))
 
 
 def as_lists(recommendations: DataFrame) -> dict[int, list[tuple[int, float]]]:

@@ -29,7 +29,8 @@ GENRES = ["drama", "Drama", "comedy", "", "ｚ", "🌟", None]
 # Fields that come close to being an integer or a number; a few are one.
 _ODD_FIELDS = [
     *("", " ", "x", "NaN", "Infinity", "1e999", "1.5d", "0x10", "８", '"3"', "1 2", "--1", "9223372036854775808"),
-    *("3\r", "3 ", " 3", "﻿3", "3.0", "7.5E-1", "+4", " 007 ", "-0", ".5", "5."),
+    *("3\r", "3\N{LINE SEPARATOR}", "\N{NO-BREAK SPACE}3", "\N{BYTE ORDER MARK}3"),
+    *("3.0", "7.5E-1", "+4", " 007 ", "-0", ".5", "5."),
 ]
 
 # Days on which a job draws a line, and one before the epoch.
@@ -95,7 +96,8 @@ class _Maker(random.Random):
         return line[: self.randrange(len(line))] if self.random() < 0.03 else line
 
     def numbered(self, column, lines):
-        return [{"line_no": 3 * n, column: name, "line": line} for n, (name, line) in enumerate(self.with_copies(lines))]
+        lines = self.with_copies(lines)
+        return [{"line_no": 3 * n, column: name, "line": line} for n, (name, line) in enumerate(lines)]
 
     def rating_events(self):
         rated = [{**self.pair(), "rating": self.rating()} for _ in range(700)]
@@ -114,7 +116,8 @@ class _Maker(random.Random):
         def change():
             return {"removed": self.random() < 0.4, "changed_at": self.instant(), "batch_no": self.choice([-1, 0, 5])}
 
-        return self.with_copies([{"change_id": n, **self.pair(), "rating": self.rating(), **change()} for n in range(300)])
+        changes = [{"change_id": n, **self.pair(), "rating": self.rating(), **change()} for n in range(300)]
+        return self.with_copies(changes)
 
     def impressions(self):
         def showing():

@@ -70,7 +70,8 @@ def test_filters_and_columns_reach_the_scan(spark, data_root, plan_of):
 
 def test_a_hot_key_is_shared_among_tasks(many_tasks):
     skewed = many_tasks.range(30_000).selectExpr("id", "if(id < 10000, 0, id) AS key")
-    joined = salted_join(skewed, many_tasks.range(20_000).selectExpr("id AS key", "1 AS found"), ["key"], ["id"], "left")
+    lookup = many_tasks.range(20_000).selectExpr("id AS key", "1 AS found")
+    joined = salted_join(skewed, lookup, ["key"], ["id"], "left")
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("found").alias("found")).collect()
     assert (sum(task.n for task in tasks), sum(task.found for task in tasks)) == (30_000, 20_000)
     assert max(task.n for task in tasks) < 4000

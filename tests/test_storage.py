@@ -54,7 +54,7 @@ def test_a_commit_takes_effect_once_or_not_at_all(spark, tmp_path):
     assert rows(table.read()) == []
     with pytest.raises(PySparkException):
         table.commit(3, failing(spark.range(5)))
-    assert table.commits() == []
+    assert not table.has(3) and rows(table.read()) == []
     table.commit(3, spark.range(2))
     table.commit(3, spark.range(9))
     with pytest.raises(ValueError, match="cannot follow"):
@@ -63,7 +63,7 @@ def test_a_commit_takes_effect_once_or_not_at_all(spark, tmp_path):
 
 
 def test_snapshots_shorten_reads_without_changing_them(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], max_folders=3)
     commits = [[(1, 1, False), (2, 1, False)], [(1, 2, True)], [(2, None, False)], [(3, 4, False)], [(1, 5, False)]]
     for number, commit in enumerate(commits):
         table.commit(number, spark.createDataFrame(commit, "key int, value int, deleted boolean"))

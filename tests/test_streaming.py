@@ -96,6 +96,7 @@ def test_a_late_impression_takes_over_a_match(spark, tmp_path):
     def showing(impression_id, at):
         return {"impression_id": impression_id, "user_id": 1, "item_id": 1, "shown_at": minute(at)}
 
-    first = {"impressions": [showing(1, -600)], "rating_events": [event(1, at=10), event(2, at=-500), event(3, at=1435)]}
+    events = [event(1, at=10), event(2, at=-500), event(3, at=1435)]
+    first = {"impressions": [showing(1, -600)], "rating_events": events}
     result = run(ImpressionOutcomes(spark, str(tmp_path)), first, {"impressions": [showing(2, -5), showing(3, -700)]})
     assert rows(result, "event_id", "impression_id", "delay_seconds") == [(1, 2, 900), (2, 1, 6000), (3, 2, 86400)]
