@@ -31,7 +31,7 @@ from corater.plans import (
 from corater.session import open_session
 from corater.sources.layouts import WEIGHTS
 from corater.sources.stored import write_table
-from corater.sources.text import read_lines, read_stage
+from corater.sources.text import read_stage
 from corater.sources.workspace import materialize, temporary_scratch
 from corater.streaming import models, outcomes, ratings, sessions, trends
 
@@ -65,8 +65,8 @@ def watch_lists(spark: SparkSession, weights_path: str, path: str, inbox: str, *
 
 def show(spark: SparkSession, folder: str, *, lines: int = 20) -> None:
     """Print some lines of a stage folder, compressed or not."""
-    for row in read_lines(spark, folder).take(lines):
-        print(row.line)
+    for row in spark.read.text(folder).take(lines):
+        print(row.value)
 
 
 COMMANDS: dict[str, Callable] = {

@@ -19,7 +19,7 @@ from corater.settings import TILE_ROWS
 from corater.sources.stored import write_table
 from corater.sources.workspace import materialize
 
-_USERS_PER_TILE = 100_000
+_USERS_PER_TILE = 10_000
 _USERS_AT_ONCE = 1024
 _SCORES = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
 
@@ -64,7 +64,8 @@ class PreferenceModel:
 
         Every block of users meets every block of items in one task, which passes on only its best.
         """
-        users = union_all([self.users, seen.select(*PAIR)])
+        # Spark converts a long run of null arrays to Arrow far more slowly than a run of empty ones.
+        users = union_all([self.users, seen.select(*PAIR, F.array().alias("factors"))])
         item_blocks = block_count(self.items.count(), 16 * TILE_ROWS.of(seen))
         shortlists = apply_in_tiles(
             Side(users, "user_id", task_blocks(self.users, _USERS_PER_TILE)),
@@ -77,7 +78,7 @@ class PreferenceModel:
 
 def _best_in_tile(user_rows: pa.Table, item_rows: pa.Table, top_k: int) -> pa.Table:
     """`user_rows` hold either a user's factors or one item that they have seen."""
-    users = user_rows.filter(user_rows["factors"].is_valid()).sort_by("user_id")
+    users = user_rows.filter(user_rows["item_id"].is_null()).sort_by("user_id")
     if not len(users) or not len(item_rows):
         return _SCORES.empty_table()
     items = item_rows.sort_by("item_id")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.operators.cooccurrence import ITEM_PAIR, cooccurrence, weighted_cooccurrence
+from corater.operators.inversion import invert
 from corater.operators.linalg import solve
 from corater.operators.partitioning import lookup_join
 from corater.operators.ratings import USER
-from corater.operators.tiles import full_grid
 from corater.sources.workspace import materialize
 
 
@@ -38,7 +38,7 @@ def fit_biases(ratings: DataFrame, penalty: float) -> Biases:
     diagonal = items.select("item_id", "item_id", F.col("n_ratings") + penalty)
     terms = weighted_cooccurrence(rated, -shrink, ["user_id", "n_ratings"]).union(diagonal)
     system = terms.groupBy(*ITEM_PAIR).agg(F.sum("weight").alias("weight"))
-    solution = solve(system, items.withColumn("vector_id", F.lit(0)), tolerance=1e-3 * penalty)
+    solution = solve(system, items, tolerance=1e-3 * penalty)
     item_biases = solution.select("item_id", F.col("value").alias("bias"))
     item_biases = materialize(items.drop("value").join(item_biases, "item_id", "left").fillna(0.0), "item-biases")
 
@@ -47,19 +47,14 @@ def fit_biases(ratings: DataFrame, penalty: float) -> Biases:
     return Biases(mean, remaining.agg(n_ratings, user_bias.alias("bias")), item_biases)
 
 
-def fit_item_weights(ratings: DataFrame, penalty: float) -> DataFrame:
+def fit_item_weights(ratings: DataFrame, penalty: float = 100) -> DataFrame:
     """The `weight` of each `item_a` when having rated `item_b` is regressed on having rated the other items.
 
     With P the inverse of the co-occurrence matrix plus `penalty` on its diagonal, the weight is
     -P(a, b) / P(b, b) (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", 2019).
     """
     on_diagonal = F.col("item_a") == F.col("item_b")
-    counts = materialize(cooccurrence(ratings), "counts")
-    system = counts.select(*ITEM_PAIR, (F.col("cnt") + penalty * on_diagonal.cast("double")).alias("weight"))
-    items = counts.where(on_diagonal)
-    identity = items.selectExpr("item_b AS vector_id", "item_a AS item_id", "1D AS value")
-    inverse = solve(system, identity, tolerance=1e-10).toDF("item_b", "item_a", "value")
-    pivots = inverse.where(on_diagonal).select("item_b", F.col("value").alias("pivot"))
-    weights = inverse.join(pivots, "item_b").select(*ITEM_PAIR, (-F.col("value") / F.col("pivot")).alias("weight"))
-    pairs = full_grid(items.select("item_a"), items.select("item_b")).where(~on_diagonal)
-    return pairs.join(weights, ITEM_PAIR, "left").fillna(0.0)
+    inverse = invert(cooccurrence(ratings).withColumn("weight", F.col("cnt") + penalty * on_diagonal.cast("double")))
+    pivots = materialize(inverse.where(on_diagonal).select("item_b", F.col("weight").alias("pivot")), "pivots")
+    pairs = lookup_join(inverse.where(~on_diagonal), pivots, ["item_b"], ["item_a"])
+    return pairs.select(*ITEM_PAIR, (-F.col("weight") / F.col("pivot")).alias("weight"))

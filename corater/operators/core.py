@@ -1,0 +1,53 @@
+"""The k-core of the rating graph: the part in which no user and no item is thin."""
+
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from corater.operators.ratings import PAIR, history_sizes, item_raters
+from corater.sources.workspace import materialize
+
+# An item with less than this many times the raters it needs may be caught in a cascade of removals.
+_FRAIL_MARGIN = 10
+
+# Arrow batches followed together; about a million ratings at Spark's default batch size.
+_BATCHES_AT_ONCE = 100
+
+
+def graph_core(ratings: DataFrame, min_degree: int) -> DataFrame:
+    """The largest set of ratings in which every user and every item has at least `min_degree`.
+
+    A pass over all ratings drops the thin users and finds the thin items. Removing those can set off a
+    long cascade, which tasks follow among the few ratings of frail items, so its depth costs few passes.
+    """
+
+    def doomed_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_AT_ONCE):
+            yield pa.record_batch({"item_id": _follow_cascade(pa.Table.from_batches(chunk), min_degree)})
+
+    while True:
+        solid_users = materialize(history_sizes(ratings).where(F.col("n_items") >= min_degree), "users")
+        core = materialize(ratings.join(solid_users, "user_id"), "core")
+        frail_items = materialize(item_raters(core).where(F.col("n_raters") < _FRAIL_MARGIN * min_degree), "items")
+        if frail_items.where(F.col("n_raters") < min_degree).isEmpty():
+            return core.drop("n_items")
+        frail = core.join(frail_items, "item_id").select(*PAIR, "n_items", "n_raters").repartition("user_id")
+        doomed = materialize(frail.mapInArrow(doomed_items, "item_id bigint"), "doomed")
+        ratings = core.drop("n_items").join(doomed, "item_id", "left_anti")
+
+
+def _follow_cascade(edges: pa.Table, min_degree: int) -> np.ndarray:
+    """The items that must go judging by these edges alone, each of which comes with its ends' full degrees."""
+    user, item = (np.unique(edges[name], return_inverse=True)[1] for name in PAIR)
+    n_items, n_raters = edges["n_items"].to_numpy(), edges["n_raters"].to_numpy()
+    removed = np.zeros(len(edges), dtype=bool)
+    while True:
+        thin_user = n_items - np.bincount(user, removed)[user] < min_degree
+        thin_item = n_raters - np.bincount(item, removed)[item] < min_degree
+        if np.array_equal(removed, thin_user | thin_item):
+            return np.unique(edges["item_id"].filter(thin_item))
+        removed = thin_user | thin_item

@@ -19,13 +19,18 @@ _LAST = np.iinfo(np.int64).max
 
 
 class ScoreBlock(NamedTuple):
-    """The score of every item for some owners. `offered` marks the cells that are candidates."""
+    """The score of every item for some histories. `offered` marks the cells that are candidates."""
 
     model: ItemMatrix
-    owners: pa.RecordBatch
+    histories: HistoryBlock
     scores: np.ndarray
     offered: np.ndarray
 
+    @property
+    def owners(self) -> pa.RecordBatch:
+        """The columns that identify each row's owner."""
+        return self.histories.owners
+
     def sort_keys(self) -> np.ndarray:
         """Integers that rise as the score falls and, among equal scores, as the item id rises."""
         keys = falling_keys(self.scores).astype(np.int64) << 32 | np.arange(self.scores.shape[1])
@@ -79,7 +84,8 @@ def map_scores(
         key = [name for name in blocked.columns if name != "item_id"]
         blocked = materialize(blocked.where(is_among(model.items)), "blocked")
         lists = blocked.groupBy(*key).agg(F.collect_set("item_id").alias("blocked"))
-        histories = lookup_join(histories, lists, key, by, "left", size_of=blocked).select(*by, "entries", "blocked")
+        histories = lookup_join(histories, lists, key, by, "left", size_of=blocked)
+        histories = histories.select(*by, "entries", F.coalesce("blocked", F.array()).alias("blocked"))
     shared = ratings.sparkSession.sparkContext.broadcast(tuple(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +106,6 @@ def _score_block(model: ItemMatrix, block: HistoryBlock) -> ScoreBlock:
     offered[block.row, block.column] = False
     if "blocked" in owners.column_names:
         blocked = owners["blocked"]
-        row = np.repeat(np.arange(len(owners)), blocked.value_lengths().fill_null(0).to_numpy())
-        offered[row, np.searchsorted(model.items, blocked.flatten().to_numpy())] = False
-        owners = owners.drop_columns("blocked")
-    return ScoreBlock(model, owners, scores, offered)
+        offered[blocked.value_parent_indices(), np.searchsorted(model.items, blocked.flatten())] = False
+        block = block._replace(owners=owners.drop_columns("blocked"))
+    return ScoreBlock(model, block, scores, offered)

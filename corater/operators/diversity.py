@@ -11,7 +11,7 @@ from corater.operators.dense import small_matrix
 from corater.operators.dense_scoring import ScoreBlock, best_cells, cell_schema, map_scores
 from corater.operators.ranking import rank_within
 from corater.operators.ratings import PAIR, USER, union_all
-from corater.operators.scoring import joined_candidates, rank_items
+from corater.operators.scoring import rank_unseen
 from corater.sources.workspace import materialize
 
 
@@ -23,8 +23,7 @@ def diversify(ratings: DataFrame, weights: DataFrame, pool_size: int, top_k: int
     model = small_matrix(weights)
     if model is None:
         weights = materialize(weights, "weights")
-        pools = rank_items(joined_candidates(ratings, weights).where("score > 0"), pool_size)
-        return _pick_by_joins(pools, weights, top_k)
+        return _pick_by_joins(rank_unseen(ratings, weights, pool_size).where("score > 0"), weights, top_k)
 
     def emit(blocks: Iterator[ScoreBlock]) -> Iterator[pa.RecordBatch]:
         for block in blocks:

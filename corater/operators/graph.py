@@ -33,17 +33,6 @@ def graph_components(ratings: DataFrame) -> DataFrame:
     return as_nodes(users, items)
 
 
-def graph_core(ratings: DataFrame, min_degree: int) -> DataFrame:
-    """The largest set of ratings in which every user and every item has at least `min_degree`."""
-    while True:
-        solid_users = history_sizes(ratings).where(F.col("n_items") >= min_degree)
-        core = materialize(ratings.join(solid_users, "user_id", "left_semi"), "core")
-        thin_items = materialize(item_raters(core).where(F.col("n_raters") < min_degree), "thin-items")
-        if thin_items.isEmpty():
-            return core
-        ratings = core.join(thin_items, "item_id", "left_anti")
-
-
 def graph_rank(ratings: DataFrame, damping: float, steps: int) -> DataFrame:
     """Each node's PageRank `mass` after an even number of synchronous steps from a uniform start.
 

@@ -11,8 +11,8 @@ from corater.operators.ratings import PAIR, item_raters, union_all
 from corater.operators.tiles import Side, apply_in_tiles, block_count, task_blocks
 from corater.sources.workspace import materialize
 
-_RATINGS_PER_TILE = 1_000_000
-_SETS_PER_TILE = 250_000
+_RATINGS_PER_TILE = 250_000
+_SETS_PER_TILE = 100_000
 _WORDS_AT_ONCE = 1 << 16
 
 

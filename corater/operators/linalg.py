@@ -52,11 +52,14 @@ def iterate(matrix: DataFrame, vectors: DataFrame, steps: int) -> DataFrame:
     return current.select(*CELL, "value")
 
 
-def solve(matrix: DataFrame, targets: DataFrame, tolerance: float) -> DataFrame:
-    """The vectors that a symmetric, positive definite matrix maps to within a distance `tolerance` of `targets`."""
+def solve(matrix: DataFrame, target: DataFrame, tolerance: float) -> DataFrame:
+    """The `item_id`, `value` that a symmetric, positive definite matrix maps to within `tolerance` of `target`."""
+    target = target.select(F.lit(0).alias("vector_id"), "item_id", "value")
     if dense := small_matrix(matrix):
-        return _map_vectors(dense, targets, ["value"], lambda weights, values: np.linalg.solve(weights, values.T).T)
-    return _conjugate_gradients(materialize(matrix, "matrix"), targets, tolerance)
+        solution = _map_vectors(dense, target, ["value"], lambda weights, values: np.linalg.solve(weights, values.T).T)
+    else:
+        solution = _conjugate_gradients(materialize(matrix, "matrix"), target, tolerance)
+    return solution.drop("vector_id")
 
 
 def leading_factors(matrix: DataFrame, rank: int) -> DataFrame:
@@ -92,32 +95,23 @@ def _map_vectors(matrix: ItemMatrix, vectors: DataFrame, columns: list[str], wor
     return materialize(packed.mapInArrow(apply, "vector_id bigint, item_id bigint, value double"), "vectors")
 
 
-def _conjugate_gradients(matrix: DataFrame, targets: DataFrame, tolerance: float) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner, for all targets at once."""
+def _conjugate_gradients(matrix: DataFrame, target: DataFrame, tolerance: float) -> DataFrame:
+    """Conjugate gradients, preconditioned with the matrix's diagonal."""
     diagonal = matrix.where("item_a = item_b").select("item_a", "weight").toDF("item_id", "scale")
-    solution, residual, direction, image, scale = map(F.col, ["solution", "residual", "value", "image", "scale"])
-    state = targets.join(diagonal, "item_id").select(
-        *CELL, F.lit(0.0).alias("solution"), F.col("value").alias("residual"), (F.col("value") / scale).alias("value")
-    )
+    solution, residual, direction, image, scale = map(F.col, ["solution", "residual", "direction", "image", "scale"])
+    state = diagonal.join(target, "item_id", "left").fillna(0).withColumnRenamed("value", "residual")
+    state = state.withColumns({"solution": F.lit(0.0), "direction": residual / scale})
     for _ in range(_MAX_GRADIENT_STEPS):
-        state = materialize(state, "gradients")
-        distances = state.groupBy("vector_id").agg(F.sqrt(F.sum(residual * residual)).alias("distance"))
-        if distances.where(F.col("distance") > tolerance).isEmpty():
+        images = multiply(matrix, state.withColumn("value", direction)).withColumnRenamed("value", "image")
+        state = materialize(state.drop("image").join(images, CELL), "gradients")
+        sums = F.sum(residual**2), F.sum(residual**2 / scale), F.sum(direction * image)
+        squared_distance, energy, curvature = state.agg(*sums).first()
+        if (squared_distance or 0) <= tolerance**2:
             return state.select(*CELL, solution.alias("value"))
-
-        images = multiply(matrix, state).withColumnRenamed("value", "image")
-        state = materialize(images.join(state, CELL, "left").fillna(0.0).join(diagonal, "item_id"), "images")
-        energy = F.sum(residual * residual / scale)
-        stride = F.try_divide(energy, F.sum(direction * image))
-        next_energy = energy - 2 * stride * F.sum(residual * image / scale) + stride**2 * F.sum(image * image / scale)
-        steps = state.groupBy("vector_id").agg(stride.alias("stride"), F.try_divide(next_energy, energy).alias("carry"))
-        next_residual = residual - F.col("stride") * image
-        state = state.join(steps.fillna(0.0), "vector_id").select(
-            *CELL,
-            (solution + F.col("stride") * direction).alias("solution"),
-            next_residual.alias("residual"),
-            (next_residual / scale + F.col("carry") * direction).alias("value"),
-        )
+        stride = energy / curvature
+        state = state.withColumns({"solution": solution + stride * direction, "residual": residual - stride * image})
+        carry = state.agg(F.sum(residual**2 / scale)).first()[0] / energy
+        state = state.withColumn("direction", residual / scale + carry * direction)
     raise RuntimeError(f"No solution within {tolerance} after {_MAX_GRADIENT_STEPS} steps.")
 
 

@@ -1,4 +1,4 @@
-"""Lists for particular occasions: requests, baskets, thin histories, muted genres, explanations."""
+"""Lists for particular occasions: requests, baskets, thin histories, muted genres."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,13 +81,6 @@ def lists_with_fallback(ratings: DataFrame, weights: DataFrame, users: DataFrame
     return tagged_union({"personal": personal, "popular": popular}, "origin").select(*PAIR, "origin", "score", "rnk")
 
 
-def explain_lists(lists: DataFrame, ratings: DataFrame, weights: DataFrame, n_reasons: int) -> DataFrame:
-    """Each listed item with the rated items that contribute most to its score, numbered in `reason_rnk`."""
-    terms = source_terms(lists, ratings, weights.where("weight > 0"))
-    reasons = terms.select(*lists.columns, "source_item", (F.col("weight") * F.col("rating")).alias("contribution"))
-    return rank_within(reasons, PAIR, [F.desc("contribution"), "source_item"], n_reasons, "reason_rnk")
-
-
 def predict_ratings(pairs: DataFrame, ratings: DataFrame, weights: DataFrame) -> DataFrame:
     """For each distinct user and item given, the weighted mean of the user's ratings of `n_sources` similar items."""
     mean = F.sum(F.col("weight") * F.col("rating")) / F.sum("weight")

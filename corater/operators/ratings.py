@@ -1,12 +1,14 @@
 """Cleaning and reshaping ratings."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corater.functions.arithmetic import is_finite
+from corater.functions.arithmetic import floor_divide, is_finite
+from corater.functions.instants import micros, micros_between
 
 USER = ("user_id",)
 PAIR = ["user_id", "item_id"]
@@ -57,16 +59,25 @@ def first_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(*PAIR).agg(F.max("rating").alias("rating"), F.min("rated_at").alias("first_at"))
 
 
+def faded_ratings(ratings: DataFrame, half_life: timedelta) -> DataFrame:
+    """The highest rating per user and item, halved for each whole `half_life` from its last to the user's last."""
+    pairs = ratings.groupBy(*PAIR).agg(F.max("rating").alias("rating"), F.max("rated_at").alias("last_at"))
+    age = micros_between("last_at", F.max("last_at").over(Window.partitionBy("user_id")))
+    return pairs.select(*PAIR, (F.col("rating") * F.pow(0.5, floor_divide(age, micros(half_life)))).alias("rating"))
+
+
 def user_vectors(ratings: DataFrame) -> DataFrame:
     """One row per user whose `prefs` hold all their rows, repeats included, sorted by item and rating.
 
     Repeats cross the shuffle as counts and are spelled out only in the finished row.
     """
+
+    def spell_out(run: Column) -> Column:
+        return F.array_repeat(F.struct(run.item_id.alias("item_id"), run.rating.alias("rating")), run.copies)
+
     runs = ratings.groupBy(*PAIR, "rating").agg(F.count("*").cast("int").alias("copies"))
-    run = F.struct(F.struct("item_id", "rating").alias("entry"), "copies")
-    histories = runs.groupBy("user_id").agg(F.sort_array(F.collect_list(run)).alias("runs"))
-    prefs = F.flatten(F.transform("runs", lambda repeated: F.array_repeat(repeated.entry, repeated.copies)))
-    return histories.select("user_id", prefs.alias("prefs"))
+    history = F.sort_array(F.collect_list(F.struct("item_id", "rating", "copies")))
+    return runs.repartition("user_id").groupBy("user_id").agg(F.flatten(F.transform(history, spell_out)).alias("prefs"))
 
 
 def item_ratings(vectors: DataFrame) -> DataFrame:

@@ -62,9 +62,9 @@ def rank_unseen(
 ) -> DataFrame:
     """Each owner's candidates with `score` and `rnk`. A list's rows come together, in rank order.
 
-    Candidates are the unrated items to which a weight leads from a rated one. The items of `every_item`
-    are candidates even without such a weight, and then score 0. `blocked` holds `item_id` and some of the
-    `by` columns, and withholds those items from the matching owners.
+    Candidates are the unrated items to which a weight leads from a rated one. Given `every_item`, which
+    must include the rated items, all of them are candidates, and score 0 without such a weight. `blocked`
+    holds `item_id` and some of the `by` columns, and withholds those items from the matching owners.
     """
     model = small_matrix(weights, every_item)
     if model is None:

@@ -52,7 +52,7 @@ def twin_users(ratings: DataFrame, min_items: int, min_jaccard: Fraction = Fract
     return _for_all_members(materialize(near.union(equal), "twins"), members.select("representative", "user_id"))
 
 
-def nearest_users(ratings: DataFrame, top_k: int, orderings: int = 8, window: int = 512) -> DataFrame:
+def nearest_users(ratings: DataFrame, top_k: int, orderings: int = 4, window: int = 512) -> DataFrame:
     """Each user's `top_k` most similar users among those found, with their true cosine as `similarity`.
 
     Users are sorted several times by their items in a pseudo-random order, which puts similar histories
@@ -118,7 +118,9 @@ def _sorted_neighbours(entries: DataFrame, top_k: int, orderings: int, window: i
     shuffled_items = F.sort_array(F.transform("items", lambda item: F.hash("ordering", item)))
     keyed = histories.withColumn("ordering", each_number_below(orderings)).withColumn("key", shuffled_items)
     order = ["ordering", "key", "user_id"]
-    runs = keyed.repartitionByRange(parallelism(keyed), *order).sortWithinPartitions(*order).select("user_id", "items")
+    # A partition's end cuts a run short, so few users get few partitions.
+    partitions = min(parallelism(keyed), block_count(orderings * histories.count(), 4 * window))
+    runs = keyed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).select("user_id", "items")
     return runs.mapInArrow(compare, "user_id bigint, neighbour_id bigint, similarity double")
 
 

@@ -13,7 +13,7 @@ from corater.operators.partitioning import parallelism, spread
 from corater.settings import TILE_ROWS
 from corater.sources.workspace import materialize
 
-_TILE = ["left_block", "right_block"]
+_BLOCKS = ["left_block", "right_block"]
 
 
 class Side(NamedTuple):
@@ -32,12 +32,12 @@ def block_count(n_rows: int, block_rows: int) -> int:
 def task_blocks(rows: DataFrame, most_rows: int) -> int:
     """Into how many blocks of at most about `most_rows` to cut the rows; smaller ones if tasks would be idle."""
     n_rows = rows.count()
-    return max(block_count(n_rows, most_rows), min(parallelism(rows), block_count(n_rows, most_rows // 100)))
+    return max(block_count(n_rows, most_rows), min(parallelism(rows), block_count(n_rows, most_rows // 10)))
 
 
 def apply_in_tiles(left: Side, right: Side, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Call `work` on every block of `left` with every block of `right`. Nothing is broadcast."""
-    left_tiles, right_tiles = (tiles.groupBy(*_TILE) for tiles in _assign_tiles(left, right))
+    left_tiles, right_tiles = (tiles.groupBy("tile") for tiles in _assign_tiles(left, right))
     return left_tiles.cogroup(right_tiles).applyInArrow(work, schema)
 
 
@@ -49,7 +49,7 @@ def full_grid(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     sides = (Side(rows, rows.columns[0], block_count(rows.count(), TILE_ROWS.of(rows))) for rows in (left, right))
     left_tiles, right_tiles = _assign_tiles(*sides)
-    return left_tiles.join(right_tiles.hint("merge"), _TILE).drop(*_TILE)
+    return left_tiles.join(right_tiles.hint("merge"), "tile").drop("tile")
 
 
 def long_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -76,8 +76,9 @@ def group_tiles(rows: DataFrame, by: Sequence[str], entry: Column, long: DataFra
     if pieces is None:
         return tiles
     copies = pieces.select(*by, "entries", "block", each_number_below(F.col("blocks")))
-    left, right = spread(copies.toDF(*by, "left", *_TILE), *by, *_TILE), copies.toDF(*by, "right", *reversed(_TILE))
-    return tiles.unionByName(left.join(right.hint("merge"), [*by, *_TILE]).drop(*_TILE))
+    left = spread(copies.toDF(*by, "left", *_BLOCKS), *by, *_BLOCKS)
+    right = copies.toDF(*by, "right", *reversed(_BLOCKS))
+    return tiles.unionByName(left.join(right.hint("merge"), [*by, *_BLOCKS]).drop(*_BLOCKS))
 
 
 def tile_cells(tiles: DataFrame) -> DataFrame:
@@ -97,11 +98,13 @@ def _cut_groups(
     return short.groupBy(*by).agg(entries), spread(blocked, *by, "block").groupBy(*by, "blocks", "block").agg(entries)
 
 
-def _assign_tiles(left: Side, right: Side) -> tuple[DataFrame, DataFrame]:
-    """Label and partition both sides by tile, so that each left key meets each right key in exactly one."""
+def _assign_tiles(left: Side, right: Side) -> list[DataFrame]:
+    """Label both sides with a `tile`, so that each left key meets each right key in exactly one, and deal tiles out."""
 
     def label(side: Side, own: str, other: str, other_blocks: int) -> DataFrame:
-        blocked = side.rows.withColumn(own, hash_bucket(side.blocks, side.key))
-        return spread(blocked.withColumn(other, each_number_below(other_blocks)), *_TILE)
+        copies = side.rows.withColumn(own, hash_bucket(side.blocks, side.key))
+        copies = copies.withColumn(other, each_number_below(other_blocks))
+        numbered = copies.withColumn("tile", F.col(_BLOCKS[0]) * right.blocks + F.col(_BLOCKS[1])).drop(*_BLOCKS)
+        return numbered.repartitionById(min(parallelism(copies), left.blocks * right.blocks), "tile")
 
-    return label(left, *_TILE, right.blocks), label(right, *reversed(_TILE), left.blocks)
+    return [label(left, *_BLOCKS, right.blocks), label(right, *reversed(_BLOCKS), left.blocks)]

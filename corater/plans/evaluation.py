@@ -1,8 +1,8 @@
 """Offline tests of list quality, for choosing a weighting, a model size and a rebuild schedule."""
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from itertools import accumulate
 from typing import TypeVar
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from corater.concurrency import for_each
 from corater.functions.instants import utc_midnight
+from corater.learning.implicit import PreferenceModel
+from corater.learning.regression import fit_item_weights
 from corater.operators.lists import popular_lists, popularity_ranks
 from corater.operators.neighbours import nearest_items
 from corater.operators.ratings import PAIR, first_ratings, item_raters, tagged_union
@@ -59,6 +61,26 @@ class Holdout:
         filled = every.join(totals, name, "left").fillna(0, figures)
         return filled.select(name, F.lit(self.n_users).cast("long").alias("n_users"), *figures)
 
+    def compare(self, methods: Mapping[str, Callable[[], DataFrame]], top_k: int) -> DataFrame:
+        """Per `method` of making lists, its `hit_rate`, `recall` and `ndcg`, averaged over `n_users`."""
+        hits = self.entries("method", list(methods), lambda method: methods[method]()).where("hit")
+        per_user = hits.groupBy("method", "user_id").agg(
+            F.count("*").alias("n_hits"), F.sum(1 / F.log2(F.col("rnk") + 1)).alias("gain")
+        )
+        best_gains = F.lit(list(accumulate(1 / math.log2(place + 1) for place in range(1, top_k + 1))))
+        best_gain = F.element_at(best_gains, F.least("n_tests", F.lit(top_k)).cast("int"))
+        totals = (
+            per_user.join(self.users, "user_id")
+            .groupBy("method")
+            .agg(
+                F.count("*").alias("hit_rate"),
+                F.sum(F.col("n_hits") / F.col("n_tests")).alias("recall"),
+                F.sum(F.col("gain") / best_gain).alias("ndcg"),
+            )
+        )
+        means = {name: F.try_divide(name, "n_users") for name in ("hit_rate", "recall", "ndcg")}
+        return self.report(totals, list(methods)).withColumns(means)
+
 
 def evaluate_weightings(spark: SparkSession, data_dir: str, top_k: int = LIST_LENGTH) -> DataFrame:
     """Hit rate, recall and NDCG on later ratings, for cosine weights, raw counts and plain popularity."""
@@ -69,23 +91,23 @@ def evaluate_weightings(spark: SparkSession, data_dir: str, top_k: int = LIST_LE
         "count": lambda: rank_unseen(holdout.served, count_weights(model), top_k),
         "popularity": lambda: popular_lists(holdout.users, holdout.served, popularity_ranks(holdout.training), top_k),
     }
-    hits = holdout.entries("method", list(methods), lambda method: methods[method]()).where("hit")
-    per_user = hits.groupBy("method", "user_id").agg(
-        F.count("*").alias("n_hits"), F.sum(1 / F.log2(F.col("rnk") + 1)).alias("gain")
-    )
-    best_gains = F.lit(list(accumulate(1 / math.log2(place + 1) for place in range(1, top_k + 1))))
-    best_gain = F.element_at(best_gains, F.least("n_tests", F.lit(top_k)).cast("int"))
-    totals = (
-        per_user.join(holdout.users, "user_id")
-        .groupBy("method")
-        .agg(
-            F.count("*").alias("hit_rate"),
-            F.sum(F.col("n_hits") / F.col("n_tests")).alias("recall"),
-            F.sum(F.col("gain") / best_gain).alias("ndcg"),
-        )
-    )
-    means = {name: F.try_divide(name, "n_users") for name in ("hit_rate", "recall", "ndcg")}
-    return holdout.report(totals, list(methods)).withColumns(means)
+    return holdout.compare(methods, top_k)
+
+
+def evaluate_learned_models(spark: SparkSession, data_dir: str, top_k: int = LIST_LENGTH) -> DataFrame:
+    """The figures of `evaluate_weightings` for the learned models, to tell whether they are worth replacing cosines."""
+    holdout = Holdout.at(dated_events(spark, data_dir), TEST_FROM)
+
+    def by_factors() -> DataFrame:
+        model = PreferenceModel.fit(holdout.training)
+        tested = materialize(model.users.join(holdout.users, "user_id", "left_semi"), "user-factors")
+        return replace(model, users=tested).recommend(holdout.served, top_k)
+
+    methods = {
+        "regression": lambda: rank_unseen(holdout.served, fit_item_weights(holdout.training), top_k),
+        "factors": by_factors,
+    }
+    return holdout.compare(methods, top_k)
 
 
 def evaluate_neighbour_counts(

@@ -70,6 +70,14 @@ dated AS (SELECT DISTINCT * FROM usable WHERE rated_at IS NOT NULL)"""
 
 EVENT_RATINGS = f"{EVENTS}, ratings AS (SELECT user_id, item_id, max(rating) AS rating FROM usable GROUP BY 1, 2)"
 
+SESSION_EVENTS = f"""{EVENTS},
+pauses AS (
+    SELECT *, epoch_us(rated_at) - lag(epoch_us(rated_at)) OVER (PARTITION BY user_id ORDER BY rated_at) AS pause
+    FROM dated),
+session_events AS (
+    SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY user_id ORDER BY rated_at) AS session_no
+    FROM pauses)"""
+
 VALID_CHANGES = """valid_changes AS (
     SELECT * FROM rating_changes WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND (removed OR isfinite(rating)))"""
 

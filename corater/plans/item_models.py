@@ -7,9 +7,11 @@ from corater.operators.cooccurrence import ITEM_PAIR, cooccurrence
 from corater.operators.neighbours import nearest_items
 from corater.operators.ranking import rank_within
 from corater.operators.ratings import first_ratings, item_raters
+from corater.operators.sessions import SESSION, session_items
 from corater.operators.similarity import cosine_model, pearson_correlation, rule_measures
 from corater.plans.inputs import dated_events, event_ratings
 from corater.sources.tables import read_table
+from corater.sources.workspace import materialize
 
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,13 @@ def similar_items(spark: SparkSession, data_dir: str, top_k: int = 20) -> DataFr
     return neighbours.withColumnsRenamed({"item_a": "item_id", "item_b": "neighbour_id"})
 
 
+def session_similar_items(spark: SparkSession, data_dir: str, top_k: int = 20) -> DataFrame:
+    """Like `similar_items`, but counting sittings instead of users: what is rated in one go, not just by one person."""
+    baskets = materialize(session_items(dated_events(spark, data_dir)), "sessions")
+    neighbours = nearest_items(baskets, top_k, by=SESSION)
+    return neighbours.withColumnsRenamed({"item_a": "item_id", "item_b": "neighbour_id"})
+
+
 def pearson_similarity(spark: SparkSession, data_dir: str, min_raters: int = 3) -> DataFrame:
     """A model that heeds rating values: the correlation of two items' ratings among their common raters."""
     return pearson_correlation(event_ratings(spark, data_dir), min_raters)

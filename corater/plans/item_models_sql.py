@@ -1,6 +1,6 @@
 """The item models in plain SQL."""
 
-from corater.plans.inputs_sql import EVENT_RATINGS, EVENTS, cosines, neighbours, statement
+from corater.plans.inputs_sql import EVENT_RATINGS, EVENTS, SESSION_EVENTS, cosines, neighbours, statement
 
 COSINE_SIMILARITY = statement(EVENT_RATINGS, cosines(), "SELECT item_a, item_b, cnt, weight FROM weights")
 
@@ -17,6 +17,14 @@ SIMILAR_ITEMS = statement(
     "SELECT item_a AS item_id, item_b AS neighbour_id, cnt, weight, rnk FROM neighbours",
 )
 
+SESSION_SIMILAR_ITEMS = statement(
+    SESSION_EVENTS,
+    "sittings(user_id, item_id) AS (SELECT DISTINCT [user_id, session_no], item_id FROM session_events)",
+    cosines("sittings"),
+    neighbours("weights", 20),
+    "SELECT item_a AS item_id, item_b AS neighbour_id, cnt, weight, rnk FROM neighbours",
+)
+
 PEARSON_SIMILARITY = statement(
     EVENT_RATINGS,
     """pairs AS (

@@ -1,25 +1,27 @@
 """Lists made from the rating log with the cosine model."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corater.operators.audiences import best_users
 from corater.operators.diversity import diversify
+from corater.operators.explanations import explained_lists
 from corater.operators.lists import (
     answer_requests,
     complete_baskets,
     eligible_lists,
-    explain_lists,
     item_genres,
     lists_with_fallback,
     predict_ratings,
 )
 from corater.operators.neighbours import nearest_items
-from corater.operators.ratings import PAIR, names_pair
+from corater.operators.ratings import PAIR, faded_ratings, names_pair
 from corater.operators.recommender import recommend_tallied
 from corater.operators.scoring import rank_unseen
 from corater.operators.shelves import genre_shelves
 from corater.operators.similarity import cosine_model
-from corater.plans.inputs import LIST_LENGTH, Loaded, event_ratings, load_ratings
+from corater.plans.inputs import LIST_LENGTH, Loaded, dated_events, event_ratings, load_ratings
 from corater.sources.stored import publish
 from corater.sources.tables import RATING_TYPES, conform, read_table
 from corater.sources.workspace import materialize, scratch_path
@@ -57,13 +59,20 @@ def recommend_from_neighbours(
     return rank_unseen(ratings, model, top_k)
 
 
+def recommend_recent_tastes(
+    spark: SparkSession, data_dir: str, half_life_days: int = 90, top_k: int = LIST_LENGTH
+) -> DataFrame:
+    """Lists in which a user's older ratings count for less, so that the list follows a change of taste."""
+    ratings = materialize(faded_ratings(dated_events(spark, data_dir), timedelta(days=half_life_days)), "ratings")
+    return rank_unseen(ratings, cosine_model(ratings), top_k)
+
+
 def explain_recommendations(
     spark: SparkSession, data_dir: str, n_reasons: int = 3, top_k: int = LIST_LENGTH
 ) -> DataFrame:
     """'Because you rated': the rated items that contribute most to each entry of a user's list."""
     ratings = event_ratings(spark, data_dir)
-    weights = materialize(cosine_model(ratings), "weights")
-    return explain_lists(rank_unseen(ratings, weights, top_k), ratings, weights, n_reasons)
+    return explained_lists(ratings, cosine_model(ratings), top_k, n_reasons)
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str, top_k: int = LIST_LENGTH) -> DataFrame:

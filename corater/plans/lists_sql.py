@@ -1,6 +1,6 @@
 """The lists made from the rating log, in plain SQL."""
 
-from corater.plans.inputs_sql import EVENT_RATINGS, cosines, neighbours, ranked, statement
+from corater.plans.inputs_sql import EVENT_RATINGS, EVENTS, cosines, neighbours, ranked, statement
 
 _MODEL = (EVENT_RATINGS, cosines())
 _LISTS = (*_MODEL, ranked())
@@ -24,6 +24,18 @@ NEIGHBOUR_LISTS = statement(
     *_MODEL, neighbours("weights", 20), ranked(weights="neighbours"), "SELECT * FROM lists WHERE rnk <= 10"
 )
 
+RECENT_TASTE_LISTS = statement(
+    EVENTS,
+    """aged AS (
+        SELECT user_id, item_id, max(rating) AS rating,
+               epoch_us(max(max(rated_at)) OVER (PARTITION BY user_id)) - epoch_us(max(rated_at)) AS age
+        FROM dated GROUP BY 1, 2)""",
+    "ratings AS (SELECT user_id, item_id, rating * pow(0.5, age // (90 * 86400000000)) AS rating FROM aged)",
+    cosines(),
+    ranked(),
+    "SELECT * FROM lists WHERE rnk <= 10",
+)
+
 EXPLAINED_LISTS = statement(
     *_LISTS,
     """SELECT l.*, item_a AS source_item, weight * rating AS contribution,

@@ -51,7 +51,7 @@ def learn_implicit_lists(
 
 def learn_item_weights(spark: SparkSession, data_dir: str, penalty: float = 100) -> DataFrame:
     """An item model fitted by regression, written as a weights folder that the scoring stages can read."""
-    weights = materialize(fit_item_weights(event_ratings(spark, data_dir), penalty), "weights")
+    weights = fit_item_weights(event_ratings(spark, data_dir), penalty)
     write_stage(weights, scratch_path(spark, "learnt-weights"), WEIGHTS)
     return weights
 

@@ -4,16 +4,27 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_SUCCESS"
 
+# How the names of data files, and of a committer's own files, begin.
+_OUTPUT_PREFIXES = ("part-", "_", ".part-", "._")
 
-def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its target folder and marks it complete once every task has committed."""
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+def replace_folder(rows: DataFrame, folder: str, file_format: str, **options: str) -> None:
+    """Write rows in place of an earlier output, and mark the folder complete once every task has committed.
+
+    A path that holds anything but such an output is refused, so that a mistyped argument cannot cost data.
+    """
+    foreign = [name for name in children(rows.sparkSession, folder) if not name.startswith(_OUTPUT_PREFIXES)]
+    if foreign:
+        raise FileExistsError(f"Will not replace {folder}: {foreign[0]} is not the output of a job.")
+    marking = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.save(folder, file_format, "overwrite", **marking, **options)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -36,6 +47,12 @@ def children(spark: SparkSession, parent: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def file_size(spark: SparkSession, file: str) -> int:
+    """The length in bytes of a file, given by its URI."""
+    file_system, path = _resolve(spark, unquote(file))
+    return file_system.getFileStatus(path).getLen()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and any missing parents."""
     file_system, path = _resolve(spark, folder)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corater.sources.folders import complete_numbers, is_complete, replacing_writer
+from corater.sources.folders import complete_numbers, is_complete, replace_folder
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -33,7 +33,7 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a plain Parquet folder and return a scan of it."""
-    replacing_writer(rows).parquet(path)
+    replace_folder(rows, path, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -102,7 +102,7 @@ class LogTable:
     def _write(self, rows: DataFrame, prefix: str, number: int) -> None:
         numbered = rows.withColumn("commit_no", F.lit(number))
         typed = numbered.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        replacing_writer(typed).parquet(f"{self.path}/{prefix}={number}")
+        replace_folder(typed, f"{self.path}/{prefix}={number}", "parquet")
 
 
 class KeyedTable(LogTable):

@@ -1,6 +1,6 @@
 """Ratings files, catalog files and stage folders as DataFrames, and back."""
 
-from collections.abc import Mapping
+from itertools import islice
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.arithmetic import is_finite
 from corater.functions.parsing import parse_integer, parse_number, parsed_once
-from corater.sources.folders import replacing_writer
+from corater.sources.folders import file_size, replace_folder
 from corater.sources.layouts import LAYOUTS, Layout
 from corater.sources.workspace import materialize
 
@@ -17,12 +17,22 @@ OnMalformed = Literal["fail", "drop"]
 RATING_COLUMNS = ("user_id", "item_id", "rating")
 
 # Compression is the largest cost of writing lists; the fastest level makes them only a tenth larger.
-_FAST_GZIP: Mapping[str, str] = {"zlib.compress.level": "BEST_SPEED"}
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+
+_LARGE_GZIP_BYTES = 1 << 20
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per `line` of a file or folder; compressed files are recognised by their extension."""
-    return spark.read.schema("line string").text(path).select("line")
+    """One row per `line` of a file or folder; compressed files are recognised by their extension.
+
+    A gzip file cannot be split, but unpacking it is far quicker than parsing it. So if there are too few
+    large ones to keep the cluster busy, their lines are dealt out to all tasks, and lose their order.
+    """
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    n_tasks = spark.sparkContext.defaultParallelism
+    sizes = (file_size(spark, file) for file in lines.inputFiles() if file.endswith(".gz"))
+    large_files = list(islice((size for size in sizes if size > _LARGE_GZIP_BYTES), n_tasks))
+    return lines.repartition(n_tasks) if 0 < len(large_files) < n_tasks / 2 else lines
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -113,8 +123,7 @@ def write_stage(
 
 def write_lines(lines: DataFrame, path: str, compression: str = "gzip", single_file: bool = False) -> None:
     """Replace the folder at `path` with the one string column of `lines`."""
-    writer = replacing_writer(lines.coalesce(1) if single_file else lines)
-    writer.options(**_FAST_GZIP).text(path, compression=compression)
+    replace_folder(lines.coalesce(1) if single_file else lines, path, "text", compression=compression, **_FAST_GZIP)
 
 
 def _layout(layout: Layout | str) -> Layout:

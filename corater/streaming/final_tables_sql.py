@@ -4,6 +4,7 @@ from corater.plans.inputs_sql import (
     EVENT_RATINGS,
     EVENTS,
     FILE_RATINGS,
+    SESSION_EVENTS,
     STORED_WEIGHTS,
     VALID_CHANGES,
     ranked,
@@ -31,16 +32,10 @@ ITEM_TRENDS = statement(
 )
 
 RATING_SESSIONS = statement(
-    EVENTS,
-    """pauses AS (
-        SELECT *, epoch_us(rated_at) - lag(epoch_us(rated_at)) OVER (PARTITION BY user_id ORDER BY rated_at) AS pause
-        FROM dated)""",
-    """numbered AS (
-        SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY user_id ORDER BY rated_at) AS session_no
-        FROM pauses)""",
+    SESSION_EVENTS,
     """SELECT user_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS n_events,
            list_sort(list(DISTINCT item_id)) AS item_ids
-    FROM numbered GROUP BY user_id, session_no""",
+    FROM session_events GROUP BY user_id, session_no""",
 )
 
 IMPRESSION_OUTCOMES = statement(

@@ -1,18 +1,15 @@
-"""Sittings: runs of a user's ratings with no long pause, the short baskets of session-level co-occurrence."""
+"""A table of users' sittings, kept current from the rating log."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.functions.instants import micros, micros_between, period_number
-from corater.operators.ratings import PAIR, USER, dated_ratings, tagged_union
+from corater.functions.instants import micros
+from corater.operators.ratings import PAIR, USER, dated_ratings
+from corater.operators.sessions import MAX_PAUSE, session_changes
 from corater.sources.stored import KeyedTable
 from corater.sources.workspace import scratch_path
 from corater.streaming.job import StreamJob, first_deliveries, replay
 
-MAX_PAUSE = timedelta(minutes=30)
-
 
 class RatingSessions(StreamJob):
     """Keeps a table of sessions in which a late event can extend a session or join two.
@@ -43,39 +40,6 @@ class RatingSessions(StreamJob):
         return self.sessions.read()
 
 
-def session_changes(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """The sessions that new events start or alter and, marked `deleted`, the starts that they absorb.
-
-    Events of one period as long as the longest pause always share a session, so they are merged before
-    anything is sorted. A user's window is then bounded by the calendar, however many events they send.
-    """
-    pieces = events.groupBy("user_id", period_number("rated_at", MAX_PAUSE).alias("period")).agg(
-        F.min("rated_at").alias("started_at"),
-        F.max("rated_at").alias("ended_at"),
-        F.count("*").alias("n_events"),
-        F.collect_set("item_id").alias("item_ids"),
-    )
-    in_time = Window.partitionBy("user_id").orderBy("started_at")
-    ended_before = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    merged = (
-        tagged_union({False: sessions, True: pieces}, "is_new")
-        .withColumn("follows_pause", micros_between(ended_before, "started_at") > micros(MAX_PAUSE))
-        .withColumn("session_no", F.count_if("follows_pause").over(in_time))
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("started_at").alias("start"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("n_events").alias("n_events"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-            F.collect_list(F.when(~F.col("is_new"), F.col("started_at"))).alias("old_starts"),
-            F.some("is_new").alias("is_altered"),
-        )
-    )
-    keys = F.explode(F.array_union(F.array("start"), "old_starts"))
-    changes = merged.where("is_altered").withColumn("started_at", keys)
-    return changes.select(*sessions.columns, (F.col("started_at") != F.col("start")).alias("deleted"))
-
-
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions, open ones included, that result from streaming the whole rating log."""
     return replay(RatingSessions(spark, scratch_path(spark, "sessions")), data_dir)

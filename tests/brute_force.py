@@ -256,6 +256,29 @@ def check_learn_item_weights(result, data_dir):
     np.testing.assert_allclose(gradient[~np.eye(size, dtype=bool)], 0, atol=1e-5)
 
 
+def check_evaluate_learned_models(result, data_dir):
+    matrix = Matrix.of(data_dir, f"SELECT * FROM dated WHERE rated_at < {TEST_FROM}")
+    tests = query(data_dir, f"SELECT user_id, item_id FROM dated GROUP BY 1, 2 HAVING min(rated_at) >= {TEST_FROM}")
+    tests = tests[tests.user_id.isin(matrix.users)].groupby("user_id").item_id.agg(set)
+    inverse = np.linalg.inv(matrix.rated.T @ matrix.rated + 100 * np.eye(len(matrix.items)))
+    strengths, directions = (part[..., -32:] for part in np.linalg.eigh(matrix.cosines()))
+    roots = np.sqrt(matrix.rated.sum(axis=0))
+    models = {
+        "regression": -inverse / inverse.diagonal(),
+        "factors": directions * strengths @ directions.T * roots / roots[:, None],
+    }
+    rated = matrix.rated[matrix.rows(tests.index)]
+    assert sorted(result.method) == sorted(models)
+    for row in result.itertuples():
+        lists = matrix.items[np.argsort(np.where(rated, np.inf, -rated @ models[row.method]), kind="stable")[:, :10]]
+        hits = np.array([len(later.intersection(listed)) for later, listed in zip(tests, lists, strict=True)])
+        assert row.n_users == len(tests)
+        # Items with the same raters tie, and rounding noise decides which of them is listed.
+        expected = (hits > 0).mean(), (hits / tests.map(len)).mean()
+        np.testing.assert_allclose((row.hit_rate, row.recall), expected, atol=0.02)
+    return result.to_dict("records")
+
+
 def check_learn_item_vectors(result, data_dir):
     matrix = Matrix.of(data_dir)
     result = result.sort_values("item_id")

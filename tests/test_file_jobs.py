@@ -35,6 +35,14 @@ def test_main_job_writes_reports_and_replaces_only_its_output(either_spark, tmp_
     assert bystanders.items() <= files_in(tmp_path).items()
 
 
+def test_a_path_that_holds_other_files_is_not_replaced(spark, tmp_path, ratings_path):
+    files = files_in(tmp_path)
+    for output_path in (str(tmp_path), ratings_path):
+        with pytest.raises(FileExistsError, match="ratings.csv"):
+            stages.write_user_vectors(spark, ratings_path, output_path)
+    assert files_in(tmp_path) == files
+
+
 def test_main_job_can_refuse_malformed_lines(spark, tmp_path, ratings_path):
     with pytest.raises(PySparkException, match="Malformed ratings line"):
         batch.write_recommendations(spark, ratings_path, None, str(tmp_path / "out"), on_malformed="fail")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corater
 from corater.operators import neighbours
 from corater.operators.components import connected_components
-from corater.operators.graph import graph_core
+from corater.operators.core import graph_core
 from corater.operators.partitioning import salted_join
 from corater.operators.ranking import number_rows
 from corater.operators.tiles import group_tiles, tile_cells
@@ -120,7 +120,8 @@ def test_components_of_long_chains_spread_over_many_tasks(many_tasks):
     assert dict(rows(connected_components(many_tasks.range(300).toDF("item_id"), links))) == expected
 
 
-def test_the_core_loses_a_chain_one_link_at_a_time(spark):
+@pytest.mark.parametrize(("session", "length"), [("spark", 2000), ("many_tasks", 4)])
+def test_the_core_loses_a_chain_one_link_after_another(request, session, length):
     solid = [(user, item, 1.0) for user in (-1, -2) for item in (-1, 0)]
-    chain = [(link, link + step, 1.0) for link in range(8) for step in (0, 1)]
-    assert rows(graph_core(ratings_frame(spark, solid + chain), 2)) == sorted(solid)
+    chain = [(link, link + step, 1.0) for link in range(length) for step in (0, 1)]
+    assert rows(graph_core(ratings_frame(request.getfixturevalue(session), solid + chain), 2)) == sorted(solid)

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from corater.sources import text
 from corater.sources.layouts import SCORES
@@ -60,6 +61,14 @@ def test_windows_line_ends_are_line_ends(spark, tmp_path):
     assert rows(text.read_ratings(spark, path)) == [(1, 2, 3.0), (4, 5, 6.0)]
 
 
+def test_one_large_gzip_file_is_parsed_by_all_tasks(spark, tmp_path):
+    scores = spark.range(100_000).selectExpr("xxhash64(id) AS user_id", "xxhash64(-id) AS item_id", "1D AS score")
+    text.write_stage(scores, str(tmp_path / "a folder"), SCORES, single_file=True)
+    read = text.read_stage(spark, str(tmp_path / "a folder"), SCORES)
+    shares = [count for _, count in rows(read.groupBy(F.spark_partition_id()).count())]
+    assert len(shares) == spark.sparkContext.defaultParallelism and sum(shares) == 100_000
+
+
 def test_lines_are_numbered_across_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
