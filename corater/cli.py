@@ -9,7 +9,6 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corater.operators.similarity import highest_per_pair
 from corater.plans import (
     audits,
     batch,
@@ -28,11 +27,10 @@ from corater.plans import (
     summaries,
     training,
 )
+from corater.plans.inputs import load_weights_folder
 from corater.session import open_session
-from corater.sources.layouts import WEIGHTS
 from corater.sources.stored import write_table
-from corater.sources.text import read_stage
-from corater.sources.workspace import materialize, temporary_scratch
+from corater.sources.workspace import temporary_scratch
 from corater.streaming import models, outcomes, ratings, sessions, trends
 
 _JOB_MODULES = (
@@ -59,7 +57,7 @@ def watch(
 
 def watch_lists(spark: SparkSession, weights_path: str, path: str, inbox: str, *, interval: str | None = None) -> None:
     """Like `watch`, for the job that refreshes users' lists with a stored weight matrix."""
-    weights = materialize(highest_per_pair(read_stage(spark, weights_path, WEIGHTS, "drop"), "weight"), "weights")
+    weights = load_weights_folder(spark, weights_path)
     models.LiveLists(spark, path, weights).start(inbox, interval=interval).awaitTermination()
 
 

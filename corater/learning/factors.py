@@ -69,7 +69,7 @@ class RatingModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `predicted`, kept within the rating scale. An unknown user or item contributes nothing."""
         known = pairs.join(self.users.toDF("user_id", "user_bias", "user_factors"), "user_id", "left")
-        known = known.join(self.items.toDF("item_id", "item_bias", "item_factors"), "item_id", "left")
+        known = lookup_join(known, self.items.toDF("item_id", "item_bias", "item_factors"), ["item_id"], USER, "left")
         terms = (F.col("user_bias"), F.col("item_bias"), dot("user_factors", "item_factors", self.rank))
         estimate = self.mean + sum(F.coalesce(term, F.lit(0.0)) for term in terms)
         return known.select(*pairs.columns, clamp(estimate, *RATING_SCALE).alias("predicted"))

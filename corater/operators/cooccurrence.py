@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.operators.dense import history_blocks, pack_histories, small_catalog
-from corater.operators.partitioning import spread
+from corater.operators.partitioning import lookup_join, spread
 from corater.operators.ratings import PAIR, USER, tagged_union
 from corater.operators.tiles import group_tiles, tile_cells
 from corater.settings import TILE_ROWS
@@ -27,7 +27,7 @@ def cooccurrence(
     """
     if anchors is not None:
         anchors = anchors.select("item_id").distinct()
-        anchored = ratings.join(anchors, "item_id", "left_semi").select(*by).distinct()
+        anchored = lookup_join(ratings, anchors, ["item_id"], by, "left_semi").select(*by).distinct()
         ratings = materialize(ratings.join(anchored, list(by), "left_semi"), "anchored")
     return _as_counts(_pair_totals(ratings, by, F.col(times) if times else F.lit(1), F.lit(1), anchors))
 
@@ -106,7 +106,7 @@ def _sum_in_tiles(
     rows: DataFrame, by: Sequence[str], value: Column, weight: Column, anchors: DataFrame | None
 ) -> DataFrame:
     if anchors is not None:
-        rows = rows.join(anchors.withColumn("is_anchor", F.lit(True)), "item_id", "left")
+        rows = lookup_join(rows, anchors.withColumn("is_anchor", F.lit(True)), ["item_id"], by, "left")
         weight = F.when(F.col("is_anchor"), weight)
     entry = F.struct("item_id", value.alias("value"), (value * weight).alias("weighted"))
     cells = tile_cells(group_tiles(rows, by, entry)).where(F.isnotnull("a.weighted"))

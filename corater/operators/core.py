@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.operators.ratings import PAIR, history_sizes, item_raters
+from corater.operators.partitioning import lookup_join
+from corater.operators.ratings import PAIR, USER, history_sizes, item_raters
 from corater.sources.workspace import materialize
 
 # An item with less than this many times the raters it needs may be caught in a cascade of removals.
@@ -35,13 +36,13 @@ def graph_core(ratings: DataFrame, min_degree: int) -> DataFrame:
         frail_items = materialize(item_raters(core).where(F.col("n_raters") < _FRAIL_MARGIN * min_degree), "items")
         if frail_items.where(F.col("n_raters") < min_degree).isEmpty():
             return core.drop("n_items")
-        frail = core.join(frail_items, "item_id").select(*PAIR, "n_items", "n_raters").repartition("user_id")
-        doomed = materialize(frail.mapInArrow(doomed_items, "item_id bigint"), "doomed")
-        ratings = core.drop("n_items").join(doomed, "item_id", "left_anti")
+        frail = lookup_join(core, frail_items, ["item_id"], USER).select(*PAIR, "n_items", "n_raters")
+        doomed = materialize(frail.repartition("user_id").mapInArrow(doomed_items, "item_id bigint"), "doomed")
+        ratings = lookup_join(core, doomed, ["item_id"], USER, "left_anti").select(*ratings.columns)
 
 
 def _follow_cascade(edges: pa.Table, min_degree: int) -> np.ndarray:
-    """The items that must go judging by these edges alone, each of which comes with its ends' full degrees."""
+    """The items that must go on the evidence of these edges, each of which comes with its ends' full degrees."""
     user, item = (np.unique(edges[name], return_inverse=True)[1] for name in PAIR)
     n_items, n_raters = edges["n_items"].to_numpy(), edges["n_raters"].to_numpy()
     removed = np.zeros(len(edges), dtype=bool)

@@ -56,6 +56,6 @@ def heavy_pairs(ratings: DataFrame, min_share: float) -> DataFrame:
     total = sizes.agg(F.sum(F.expr("n_items * (n_items - 1) DIV 2"))).first()[0] or 0
     paired = ratings.join(sizes, "user_id", "left_semi")
     heavy_items = materialize(item_raters(paired).where(F.col("n_raters") >= min_share * total), "heavy-items")
-    counts = cooccurrence(ratings.join(heavy_items, "item_id", "left_semi"))
+    counts = cooccurrence(lookup_join(ratings, heavy_items, ["item_id"], USER, "left_semi"))
     heavy = counts.where((F.col("item_a") < F.col("item_b")) & (F.col("cnt") >= min_share * total))
     return heavy.withColumn("total", F.lit(total).cast("long"))

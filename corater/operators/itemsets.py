@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from corater.functions.vectors import from_vectors
 from corater.operators.cooccurrence import ITEM_PAIR, cooccurrence
-from corater.operators.ratings import PAIR, item_raters, union_all
+from corater.operators.partitioning import lookup_join
+from corater.operators.ratings import PAIR, USER, item_raters, union_all
 from corater.operators.tiles import Side, apply_in_tiles, block_count, task_blocks
 from corater.sources.workspace import materialize
 
@@ -24,7 +25,7 @@ def frequent_sets(ratings: DataFrame, min_users: int, max_size: int) -> DataFram
     than short ones.
     """
     frequent_items = materialize(item_raters(ratings).where(F.col("n_raters") >= min_users), "items")
-    ratings = materialize(ratings.join(frequent_items, "item_id", "left_semi").select(*PAIR), "ratings")
+    ratings = materialize(lookup_join(ratings, frequent_items, ["item_id"], USER).select(*PAIR), "ratings")
     user_blocks = task_blocks(ratings, _RATINGS_PER_TILE)
 
     pairs = cooccurrence(ratings).where("item_a < item_b")

@@ -67,7 +67,7 @@ def lookup_join(
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which each hot key of `rows` is shared among several tasks.
+    """An inner, left, semi or anti join in which each hot key of `rows` is shared among several tasks.
 
     A hot key's rows are split by their `salt_by` columns and its `lookup` rows are copied to every
     part. Other keys are not copied. Neither side is ever broadcast: these joins multiply their rows, and

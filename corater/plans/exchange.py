@@ -10,7 +10,7 @@ from corater.concurrency import for_each
 from corater.operators.ranking import number_rows
 from corater.operators.ratings import PAIR, item_ratings, tagged_union
 from corater.plans.inputs import Loaded
-from corater.sources.archive import archived_lines, restore_ratings, restore_stage
+from corater.sources.archive import archived_lines, restore
 from corater.sources.folders import children
 from corater.sources.layouts import (
     COOCCURRENCE,
@@ -70,10 +70,16 @@ def export_stages(folders: Mapping[Layout, DataFrame], output_path: str, *, sing
     return tagged_union(dict(for_each(spark, export, folders)), "folder")
 
 
+def read_tagged(spark: SparkSession, ratings_path: str, scores_path: str) -> DataFrame:
+    """The well-formed lines of a ratings folder and a scores folder, with the `tag` `S` or `W` of their folder."""
+    ratings, scores = read_ratings(spark, ratings_path, "drop"), read_stage(spark, scores_path, SCORES, "drop")
+    return tagged_union({"S": ratings.toDF(*PAIR, "value"), "W": scores.toDF(*PAIR, "value")}, "tag")
+
+
 def load_stage_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """All archived stage folders read back into one long table of typed rows."""
     stages_path = scratch_path(spark, "stages")
-    for_each(spark, lambda layout: restore_stage(spark, data_dir, layout, stages_path), _ARCHIVED)
+    restore(spark, data_dir, *_ARCHIVED, parent=stages_path)
     tables = import_stages(spark, stages_path, scratch_path(spark, "tables"))
     rows = tagged_union({name: _in_common_columns(table.rows) for name, table in tables.items()}, "folder")
     return rows.select("folder", *PAIR, "other_item", "value")
@@ -87,9 +93,7 @@ def export_sorted_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_ratings_and_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed ratings, tagged `S`, and stored scores, tagged `W`, in one long table."""
-    ratings = read_ratings(spark, restore_ratings(spark, data_dir), "drop")
-    scores = read_stage(spark, restore_stage(spark, data_dir, SCORES), SCORES, "drop")
-    return tagged_union({"S": ratings.toDF(*PAIR, "value"), "W": scores.toDF(*PAIR, "value")}, "tag")
+    return read_tagged(spark, *restore(spark, data_dir, "ratings", SCORES))
 
 
 def _in_common_columns(table: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corater.concurrency import for_each, together
 from corater.operators.partitioning import lookup_join
-from corater.sources.archive import restore_catalog
+from corater.sources.archive import restore
 from corater.sources.stored import LogTable, write_table
 from corater.sources.tables import read_table
 from corater.sources.text import RATING_COLUMNS, parse_catalog, parse_ratings, read_lines, read_numbered_lines
@@ -109,4 +109,4 @@ def ingest_ratings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog file as a typed table of item ids, repeated listings included."""
     outputs = scratch_path(spark, "catalog"), scratch_path(spark, "quarantine")
-    return load_catalog(spark, restore_catalog(spark, data_dir), *outputs).accepted
+    return load_catalog(spark, *restore(spark, data_dir, "catalog"), *outputs).accepted

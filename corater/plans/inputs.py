@@ -20,6 +20,7 @@ from corater.sources.text import (
     parse_ratings,
     ratings_of,
     read_lines,
+    read_stage,
 )
 from corater.sources.workspace import materialize
 
@@ -79,5 +80,10 @@ def load_catalog_file(spark: SparkSession, path: str, on_malformed: OnMalformed
     return Loaded(catalog_of(lines, on_malformed), n_skipped)
 
 
+def load_weights_folder(spark: SparkSession, path: str, on_malformed: OnMalformed = "drop") -> DataFrame:
+    """The highest weight of each ordered pair in a weights folder, stored for repeated reading."""
+    return materialize(highest_per_pair(read_stage(spark, path, WEIGHTS, on_malformed), "weight"), "weights")
+
+
 def _report(dataset: str, n_skipped: int) -> None:
     logger.info("Skipped %d malformed or unusable rows of the %s.", n_skipped, dataset)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.operators.neighbours import nearest_items
+from corater.operators.partitioning import lookup_join
 from corater.operators.ratings import PAIR
 from corater.operators.scoring import rank_unseen
 from corater.plans.inputs import LIST_LENGTH
@@ -13,19 +14,20 @@ from corater.sources.workspace import materialize
 
 def parts_bought_together(spark: SparkSession, data_dir: str, top_k: int = LIST_LENGTH) -> DataFrame:
     """Each part's closest companions, by the cosine of the sets of orders that hold them."""
-    order_parts = materialize(_order_lines(spark, data_dir).distinct(), "order-parts")
-    companions = nearest_items(order_parts, top_k, by=["order_id"])
+    companions = nearest_items(_order_parts(spark, data_dir), top_k, by=["order_id"])
     return companions.withColumnsRenamed({"item_a": "part_id", "item_b": "other_part"})
 
 
 def recommend_parts(spark: SparkSession, data_dir: str, n_neighbours: int = 20, top_k: int = LIST_LENGTH) -> DataFrame:
     """For every customer, the best parts not yet bought among the nearest neighbours of those they bought."""
     buyers = read_table(spark, data_dir, "orders").toDF("order_id", "user_id").dropna()
-    bought = materialize(_order_lines(spark, data_dir).join(buyers, "order_id").select(*PAIR).distinct(), "purchases")
+    purchases = lookup_join(_order_parts(spark, data_dir), buyers, ["order_id"], ["item_id"])
+    bought = materialize(purchases.select(*PAIR).distinct(), "purchases")
     model = materialize(nearest_items(bought, n_neighbours), "neighbours")
     lists = rank_unseen(bought.withColumn("rating", F.lit(1.0)), model, top_k)
     return lists.withColumnsRenamed({"user_id": "customer_id", "item_id": "part_id"})
 
 
-def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "lineitem").toDF("order_id", "item_id").dropna()
+def _order_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "lineitem").toDF("order_id", "item_id")
+    return materialize(lines.dropna().distinct(), "order-parts")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corater.operators.scoring import rank_unseen
 from corater.plans.stages import write_cooccurrence, write_cosine_weights, write_item_ratings, write_user_vectors
-from corater.sources.archive import restore_ratings
+from corater.sources.archive import restore
 from corater.sources.folders import is_complete
 from corater.sources.layouts import COOCCURRENCE, ITEM_RATINGS, RECOMMENDATIONS, USER_VECTORS, WEIGHTS
 from corater.sources.text import read_stage, write_stage
@@ -54,7 +54,8 @@ def staged_lists(spark: SparkSession, work_path: str) -> DataFrame:
 
 def recommend_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ranked candidates, from one run that stops once the weights are stored and one that resumes."""
-    ratings_path, work_path = restore_ratings(spark, data_dir), scratch_path(spark, "stages")
+    (ratings_path,) = restore(spark, data_dir, "ratings")
+    work_path = scratch_path(spark, "stages")
     run_stages(spark, ratings_path, work_path, stop_after=WEIGHTS.name)
     run_stages(spark, ratings_path, work_path)
     return staged_lists(spark, work_path)

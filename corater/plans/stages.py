@@ -6,6 +6,7 @@ Every `write_*` function skips malformed lines, replaces its output folder and r
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corater.concurrency import together
 from corater.functions.arithmetic import single_precision
 from corater.operators.cooccurrence import vector_cooccurrence
 from corater.operators.ratings import PAIR, dedupe_ratings, item_ratings, user_vectors
@@ -18,7 +19,8 @@ from corater.operators.similarity import (
     highest_per_pair,
     item_support,
 )
-from corater.sources.archive import restore_catalog, restore_ratings, restore_stage
+from corater.plans.inputs import load_weights_folder
+from corater.sources.archive import restore
 from corater.sources.layouts import COOCCURRENCE, ITEM_RATINGS, PARTIALS, RECOMMENDATIONS, SCORES, USER_VECTORS, WEIGHTS
 from corater.sources.text import order_for_export, read_catalog, read_ratings, read_stage, write_stage
 from corater.sources.workspace import materialize, scratch_path
@@ -41,7 +43,8 @@ def write_cooccurrence(spark: SparkSession, vectors_path: str, output_path: str)
 def write_item_ratings(spark: SparkSession, vectors_path: str, output_path: str) -> DataFrame:
     """Turn stored histories into single ratings, in numeric item order."""
     ratings = materialize(item_ratings(read_stage(spark, vectors_path, USER_VECTORS, "drop")), "item-ratings")
-    write_stage(order_for_export(ratings, ITEM_RATINGS, "user_id", "rating"), output_path, ITEM_RATINGS)
+    # Breaking ties lets a hit title, and even the copies of one rating, span several files.
+    write_stage(order_for_export(ratings, ITEM_RATINGS, "user_id", "_metadata.row_index"), output_path, ITEM_RATINGS)
     return ratings
 
 
@@ -70,8 +73,11 @@ def write_cosine_weights(
 
 def write_partial_products(spark: SparkSession, ratings_path: str, weights_path: str, output_path: str) -> DataFrame:
     """Multiply every stored item rating by every stored weight that leaves its item."""
-    ratings = materialize(dedupe_ratings(read_stage(spark, ratings_path, ITEM_RATINGS, "drop")), "ratings")
-    weights = materialize(highest_per_pair(read_stage(spark, weights_path, WEIGHTS, "drop"), "weight"), "weights")
+    ratings, weights = together(
+        spark,
+        lambda: materialize(dedupe_ratings(read_stage(spark, ratings_path, ITEM_RATINGS, "drop")), "ratings"),
+        lambda: load_weights_folder(spark, weights_path),
+    )
     partials = partial_products(weights, ratings)
     write_stage(partials, output_path, PARTIALS)
     return partials
@@ -96,43 +102,43 @@ def write_ranked_scores(spark: SparkSession, scores_path: str, ratings_path: str
 
 def build_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """First stage: one history per user, with every line of the ratings files as an entry."""
-    vectors = write_user_vectors(spark, restore_ratings(spark, data_dir), scratch_path(spark, "user-vectors"))
+    vectors = write_user_vectors(spark, *restore(spark, data_dir, "ratings"), scratch_path(spark, "user-vectors"))
     return vectors.withColumn("n_entries", F.size("prefs").cast("long"))
 
 
 def count_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second stage: how often two items occur together in the archived histories."""
-    return write_cooccurrence(spark, restore_stage(spark, data_dir, USER_VECTORS), scratch_path(spark, "cooccurrence"))
+    return write_cooccurrence(spark, *restore(spark, data_dir, USER_VECTORS), scratch_path(spark, "cooccurrence"))
 
 
 def transpose_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Third stage: the archived histories as single ratings keyed by item."""
-    return write_item_ratings(spark, restore_stage(spark, data_dir, USER_VECTORS), scratch_path(spark, "item-ratings"))
+    return write_item_ratings(spark, *restore(spark, data_dir, USER_VECTORS), scratch_path(spark, "item-ratings"))
 
 
 def counts_to_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Optional stage: the archived counts as weights."""
-    return write_count_weights(spark, restore_stage(spark, data_dir, COOCCURRENCE), scratch_path(spark, "weights"))
+    return write_count_weights(spark, *restore(spark, data_dir, COOCCURRENCE), scratch_path(spark, "weights"))
 
 
 def normalise_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fourth stage: the archived counts and the catalog as a full cosine matrix."""
-    counts_path, catalog_path = restore_stage(spark, data_dir, COOCCURRENCE), restore_catalog(spark, data_dir)
+    counts_path, catalog_path = restore(spark, data_dir, COOCCURRENCE, "catalog")
     return write_cosine_weights(spark, counts_path, catalog_path, scratch_path(spark, "weights"))
 
 
 def multiply_partial_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifth stage: the archived item ratings times the archived weights."""
-    ratings_path, weights_path = (restore_stage(spark, data_dir, layout) for layout in (ITEM_RATINGS, WEIGHTS))
+    ratings_path, weights_path = restore(spark, data_dir, ITEM_RATINGS, WEIGHTS)
     return write_partial_products(spark, ratings_path, weights_path, scratch_path(spark, "partials"))
 
 
 def sum_partial_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixth stage: the archived partial products added up to scores."""
-    return write_scores(spark, restore_stage(spark, data_dir, PARTIALS), scratch_path(spark, "scores"))
+    return write_scores(spark, *restore(spark, data_dir, PARTIALS), scratch_path(spark, "scores"))
 
 
 def filter_and_rank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last stage: the archived scores of unrated items, ranked for each user."""
-    scores_path, ratings_path = restore_stage(spark, data_dir, SCORES), restore_ratings(spark, data_dir)
+    scores_path, ratings_path = restore(spark, data_dir, SCORES, "ratings")
     return write_ranked_scores(spark, scores_path, ratings_path, scratch_path(spark, "lists"))

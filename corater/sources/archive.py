@@ -3,14 +3,21 @@
 Their lines can be parsed where they lie, or restored as files for the jobs that take paths.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corater.concurrency import for_each
 from corater.sources.layouts import COOCCURRENCE, WEIGHTS, Layout
 from corater.sources.tables import read_table
 from corater.sources.text import catalog_of, ratings_of, write_lines
 from corater.sources.workspace import scratch_path
 
+InputFile = Literal["ratings", "catalog"]
+
+_INPUT_TABLES = {"ratings": "rating_lines", "catalog": "catalog_lines"}
+
 
 def archived_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the archived ratings files, typed."""
@@ -33,24 +40,21 @@ def archived_stage(spark: SparkSession, data_dir: str, layout: Layout) -> DataFr
     return layout.rows(archived_lines(spark, data_dir, layout))
 
 
-def restore_ratings(spark: SparkSession, data_dir: str) -> str:
-    """Restore the ratings as plain text files in scratch space and return their folder."""
-    return _restore(read_table(spark, data_dir, "rating_lines"), scratch_path(spark, "ratings"), "none")
-
+def restore(spark: SparkSession, data_dir: str, *datasets: Layout | InputFile, parent: str | None = None) -> list[str]:
+    """Write datasets out as text, each into a folder of its name, and return the folders.
 
-def restore_catalog(spark: SparkSession, data_dir: str) -> str:
-    """Restore the catalog as plain text in scratch space and return its folder."""
-    return _restore(read_table(spark, data_dir, "catalog_lines"), scratch_path(spark, "catalog"), "none")
-
-
-def restore_stage(spark: SparkSession, data_dir: str, layout: Layout, parent: str | None = None) -> str:
-    """Restore a stage as gzip text in a folder named after its layout, and return that folder."""
-    folder = f"{parent or scratch_path(spark, 'stages')}/{layout.name}"
-    return _restore(archived_lines(spark, data_dir, layout), folder, "gzip")
+    Ratings and the catalog come as plain text and stages as gzip. The default `parent` is new scratch space.
+    """
+    parent = parent or scratch_path(spark, "restored")
+    # A reader would split a row at a line break and skip a leading byte order mark, and so change its meaning.
+    one_line = F.regexp_replace("line", "[\r\n\N{BYTE ORDER MARK}]", "\N{REPLACEMENT CHARACTER}")
 
+    def write(dataset: Layout | InputFile) -> str:
+        if isinstance(dataset, Layout):
+            name, lines, compression = dataset.name, archived_lines(spark, data_dir, dataset), "gzip"
+        else:
+            name, lines, compression = dataset, read_table(spark, data_dir, _INPUT_TABLES[dataset]), "none"
+        write_lines(lines.select(one_line), f"{parent}/{name}", compression)
+        return f"{parent}/{name}"
 
-def _restore(lines: DataFrame, folder: str, compression: str) -> str:
-    # A reader would split a row at a line break and skip a leading byte order mark, and so change its meaning.
-    one_line_each = F.regexp_replace("line", "[\r\n\N{BYTE ORDER MARK}]", "\N{REPLACEMENT CHARACTER}")
-    write_lines(lines.select(one_line_each), folder, compression)
-    return folder
+    return for_each(spark, write, datasets)

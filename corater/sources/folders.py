@@ -18,10 +18,10 @@ _OUTPUT_PREFIXES = ("part-", "_", ".part-", "._")
 def replace_folder(rows: DataFrame, folder: str, file_format: str, **options: str) -> None:
     """Write rows in place of an earlier output, and mark the folder complete once every task has committed.
 
-    A path that holds anything but such an output is refused, so that a mistyped argument cannot cost data.
+    A path that holds other files and was never marked is refused, so that a mistyped argument cannot cost data.
     """
     foreign = [name for name in children(rows.sparkSession, folder) if not name.startswith(_OUTPUT_PREFIXES)]
-    if foreign:
+    if foreign and not is_complete(rows.sparkSession, folder):
         raise FileExistsError(f"Will not replace {folder}: {foreign[0]} is not the output of a job.")
     marking = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     rows.write.save(folder, file_format, "overwrite", **marking, **options)

@@ -14,6 +14,8 @@ from corater.streaming.job import StreamJob, replay
 
 MAX_DELAY = timedelta(hours=24)
 
+_CELL = [*PAIR, "period"]
+
 
 class ImpressionOutcomes(StreamJob):
     """Matches ratings with impressions, and revises a match when a closer impression arrives late.
@@ -41,9 +43,10 @@ class ImpressionOutcomes(StreamJob):
         if first is None:
             return
         self.timeline.commit(batch_id, batch.distinct())
-        nearby = F.col("period").between(first - 1, last + 1)
-        moments = self.timeline.read(matching=batch.select(*PAIR).distinct(), where=nearby).distinct()
-        self.matches.upsert(batch_id, latest_showings(moments).where(F.col("period") >= first))
+        # A new impression can change the matches of its own period and the next; a match looks one period back.
+        affected, needed = (_cells_around(batch, offsets) for offsets in ([0, 1], [-1, 0, 1]))
+        moments = self.timeline.read(matching=needed, where=F.col("period").between(first - 1, last + 1)).distinct()
+        self.matches.upsert(batch_id, latest_showings(moments).join(affected, _CELL, "left_semi"))
 
     def result(self) -> DataFrame:
         return self.matches.read()
@@ -55,17 +58,17 @@ def latest_showings(moments: DataFrame) -> DataFrame:
     That impression is in the rating's own period or is the last of the period before. So periods are
     scanned separately, in time order, and a busy user and item never pair all their rows.
     """
-    cell = [*PAIR, "period"]
-    closing = moments.where("NOT is_rating").groupBy(*cell).agg(F.max(F.struct("at", "is_rating", "id")).alias("last"))
+    shown = moments.where("NOT is_rating")
+    closing = shown.groupBy(*_CELL).agg(F.max(F.struct("at", "is_rating", "id")).alias("last"))
     carried = closing.select(*PAIR, (F.col("period") + 1).alias("period"), "last.*")
-    so_far = Window.partitionBy(*cell).orderBy("at", "is_rating").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_CELL).orderBy("at", "is_rating").rowsBetween(Window.unboundedPreceding, 0)
     showing = F.max(F.when(~F.col("is_rating"), F.struct("at", "id"))).over(so_far)
     delay = micros_between("showing.at", "at")
     matched = moments.unionByName(carried).withColumn("showing", showing)
     return matched.where(F.col("is_rating") & (delay <= micros(MAX_DELAY))).select(
         F.col("id").alias("event_id"),
         F.col("showing.id").alias("impression_id"),
-        *cell,
+        *_CELL,
         floor_divide(delay, micros(timedelta(seconds=1))).alias("delay_seconds"),
     )
 
@@ -73,3 +76,8 @@ def latest_showings(moments: DataFrame) -> DataFrame:
 def stream_impression_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that result from streaming all impressions and the whole rating log."""
     return replay(ImpressionOutcomes(spark, scratch_path(spark, "outcomes")), data_dir)
+
+
+def _cells_around(moments: DataFrame, offsets: list[int]) -> DataFrame:
+    periods = F.array(*(F.col("period") + offset for offset in offsets))
+    return moments.select(*PAIR, F.explode(periods).alias("period")).distinct()
