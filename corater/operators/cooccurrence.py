@@ -17,19 +17,23 @@ from corater.sources.workspace import materialize
 ITEM_PAIR = ["item_a", "item_b"]
 
 
-def cooccurrence(
-    ratings: DataFrame, anchors: DataFrame | None = None, *, by: Sequence[str] = USER, times: str | None = None
-) -> DataFrame:
+def cooccurrence(ratings: DataFrame, anchors: DataFrame | None = None, *, by: Sequence[str] = USER) -> DataFrame:
     """`item_a`, `item_b`, `cnt`: the number of histories holding both; in both orders, diagonal included.
 
-    A history is the rows that agree in `by`, and should have one row per item. Where repeats are meant
-    to multiply, `times` names the column that counts them. `anchors` limits `item_a` to its `item_id`s.
+    A history is the rows that agree in `by`, and should have one row per item: repeats multiply, and are
+    better left to `repeated_cooccurrence`. `anchors` limits `item_a` to its `item_id`s.
     """
     if anchors is not None:
         anchors = anchors.select("item_id").distinct()
         anchored = lookup_join(ratings, anchors, ["item_id"], by, "left_semi").select(*by).distinct()
         ratings = materialize(ratings.join(anchored, list(by), "left_semi"), "anchored")
-    return _as_counts(_pair_totals(ratings, by, F.col(times) if times else F.lit(1), F.lit(1), anchors))
+    return _as_counts(_pair_totals(ratings, by, F.lit(1), F.lit(1), anchors))
+
+
+def repeated_cooccurrence(tallied: DataFrame, by: Sequence[str] = USER) -> DataFrame:
+    """`cooccurrence` of rows that stand for `n_lines` repeats each. As that can pass 64 bits, `cnt` is a double."""
+    totals = _pair_totals(tallied, by, F.col("n_lines").cast("double"), F.lit(1), None)
+    return totals.withColumnRenamed("total", "cnt")
 
 
 def weighted_cooccurrence(ratings: DataFrame, weight: Column, by: Sequence[str] = USER) -> DataFrame:
@@ -53,7 +57,8 @@ def vector_cooccurrence(vectors: DataFrame) -> DataFrame:
     entries = histories.select("history", F.explode("items").alias("item_id"))
     items = small_catalog(entries)
     if items is None:
-        return cooccurrence(entries.groupBy("history", "item_id").count(), by=["history"], times="count")
+        tallied = entries.groupBy("history", "item_id").agg(F.count("*").alias("n_lines"))
+        return _as_counts(repeated_cooccurrence(materialize(tallied, "entries"), ["history"]))
     ones = F.transform("items", lambda item: F.struct(item.alias("item_id"), F.lit(1.0).alias("value")))
     return _as_counts(_sum_in_matrices(histories.select(ones.alias("entries")), F.lit(1), items))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corater.operators.partitioning import lookup_join, salted_join
 from corater.operators.ranking import number_rows, rank_within
-from corater.operators.ratings import PAIR, USER, history_sizes, item_raters, tagged_union
+from corater.operators.ratings import PAIR, USER, history_sizes, item_raters, tagged_union, union_all
 from corater.operators.scoring import rank_unseen, source_terms
 from corater.sources.workspace import materialize
 
@@ -84,6 +84,6 @@ def lists_with_fallback(ratings: DataFrame, weights: DataFrame, users: DataFrame
 def predict_ratings(pairs: DataFrame, ratings: DataFrame, weights: DataFrame) -> DataFrame:
     """For each distinct user and item given, the weighted mean of the user's ratings of `n_sources` similar items."""
     mean = F.sum(F.col("weight") * F.col("rating")) / F.sum("weight")
-    terms = source_terms(pairs, ratings, weights.where("weight > 0"))
-    predictions = terms.groupBy(*PAIR).agg(F.count("*").alias("n_sources"), mean.alias("predicted"))
-    return pairs.join(predictions, PAIR, "left").fillna({"n_sources": 0})
+    terms = source_terms(pairs.distinct(), ratings, weights.where("weight > 0"))
+    # The bare pairs add nothing to the sums, but give a row to those without a source.
+    return union_all([terms, pairs]).groupBy(*PAIR).agg(F.count("weight").alias("n_sources"), mean.alias("predicted"))

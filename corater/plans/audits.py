@@ -65,16 +65,25 @@ def neighbour_overlap(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def audit_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings files reconciled with the catalog: which items are unlisted, unrated or listed repeatedly."""
+    """The ratings files reconciled with the catalog: which items are unlisted, unrated or listed repeatedly.
+
+    Rows: `item_id`, `n_listings`, `n_lines`, `n_raters`, `status`.
+    """
     return catalog_status(tally_ratings(archived_ratings(spark, data_dir)), archived_catalog(spark, data_dir))
 
 
 def validate_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The damage in the archived co-occurrence matrix, to be known before work resumes from it."""
+    """The damage in the archived co-occurrence matrix, to be known before work resumes from it.
+
+    Rows: `item_a`, `item_b`, a `fault` as named in `count_faults`, and the pair's highest `cnt`.
+    """
     return count_faults(archived_stage(spark, data_dir, COOCCURRENCE))
 
 
 def stored_model_drift(spark: SparkSession, data_dir: str, n_neighbours: int = 10) -> DataFrame:
-    """How far each item's neighbours in the archived model are from those of fresh ratings, to time a rebuild."""
+    """How far each item's neighbours in the archived model are from those of fresh ratings, to time a rebuild.
+
+    Rows: `item_id`, `n_stored`, `n_fresh`, `n_common`, and `overlap`, from 0 for none in common to 1 for all.
+    """
     stored = strongest_neighbours(stored_weights(spark, data_dir), n_neighbours)
     return neighbour_overlap(stored, nearest_items(event_ratings(spark, data_dir), n_neighbours))

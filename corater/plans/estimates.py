@@ -15,7 +15,10 @@ from corater.sources.workspace import scratch_path
 
 
 def approx_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's distinct raters per month and overall, estimated from small stored sketches."""
+    """Each item's distinct raters per month and overall, estimated from small stored sketches.
+
+    Rows: `item_id`, `period` as `YYYY-MM` or `all`, and `raters`, with a standard error of about 1%.
+    """
     sketches = publish(monthly_rater_sketches(dated_events(spark, data_dir)), scratch_path(spark, "sketches"))
     return rater_estimates(sketches)
 
@@ -23,26 +26,45 @@ def approx_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similarity(
     spark: SparkSession, data_dir: str, min_weight: float = 0.15, raters_per_item: int = 4096
 ) -> DataFrame:
-    """The strongly similar item pairs, with cosines estimated from a bounded sample of each item's raters."""
+    """The strongly similar item pairs, with cosines estimated from a bounded sample of each item's raters.
+
+    Rows: `item_a` < `item_b`, `weight`. The sample depends on the user ids alone, so a rerun gives the same
+    rows.
+    """
     return sampled_cosines(event_ratings(spark, data_dir), raters_per_item).where(F.col("weight") >= min_weight)
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str, min_share: float = 0.00025) -> DataFrame:
-    """The item pairs rated together most often, found without keeping a count for every pair."""
+    """The item pairs rated together most often, found without keeping a count for every pair.
+
+    Rows: `item_a` < `item_b`, `cnt`, and the `total` over all pairs. The rare pairs are given up; these are
+    exact.
+    """
     return heavy_pairs(event_ratings(spark, data_dir), min_share)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Percentiles of each item's scores over users, to set cut-offs for sending a suggestion."""
+    """Percentiles of each item's scores over users, to set cut-offs for sending a suggestion.
+
+    Rows: `item_id`, `pct`, the exact `n_users` with that candidate, and `cutoff`, within 0.25% of that rank.
+    """
     ratings = event_ratings(spark, data_dir)
     return score_cutoffs(ratings, cosine_model(ratings), percents)
 
 
 def approx_twin_users(spark: SparkSession, data_dir: str, min_items: int = 10) -> DataFrame:
-    """Pairs of accounts that share at least four fifths of their items, and so inflate co-occurrence counts."""
+    """Pairs of accounts that share at least four fifths of their items, and so inflate co-occurrence counts.
+
+    Rows: `user_a` < `user_b`, `n_common`, `jaccard`. No pair is false, and about one in a thousand is missed at
+    worst.
+    """
     return twin_users(event_ratings(spark, data_dir), min_items)
 
 
 def approx_nearest_users(spark: SparkSession, data_dir: str, top_k: int = 10) -> DataFrame:
-    """Like-minded users for everyone, by the cosine of their sets of items."""
+    """Like-minded users for everyone, by the cosine of their sets of items.
+
+    Rows: `user_id`, `rnk`, `neighbour_id`, `similarity`. Similarities are exact, but a closer user may be
+    missed.
+    """
     return nearest_users(event_ratings(spark, data_dir), top_k)

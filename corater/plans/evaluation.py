@@ -83,7 +83,10 @@ class Holdout:
 
 
 def evaluate_weightings(spark: SparkSession, data_dir: str, top_k: int = LIST_LENGTH) -> DataFrame:
-    """Hit rate, recall and NDCG on later ratings, for cosine weights, raw counts and plain popularity."""
+    """Hit rate, recall and NDCG on later ratings, for cosine weights, raw counts and plain popularity.
+
+    Rows: `method`, `n_users`, `hit_rate`, `recall`, `ndcg`. See `Holdout` for the split.
+    """
     holdout = Holdout.at(dated_events(spark, data_dir), TEST_FROM)
     model = materialize(cosine_model(holdout.training), "weights")
     methods = {
@@ -95,7 +98,10 @@ def evaluate_weightings(spark: SparkSession, data_dir: str, top_k: int = LIST_LE
 
 
 def evaluate_learned_models(spark: SparkSession, data_dir: str, top_k: int = LIST_LENGTH) -> DataFrame:
-    """The figures of `evaluate_weightings` for the learned models, to tell whether they are worth replacing cosines."""
+    """The figures of `evaluate_weightings` for the learned models, to tell whether they are worth replacing cosines.
+
+    The methods are `regression`, for `fit_item_weights`, and `factors`, for `PreferenceModel`.
+    """
     holdout = Holdout.at(dated_events(spark, data_dir), TEST_FROM)
 
     def by_factors() -> DataFrame:
@@ -113,7 +119,10 @@ def evaluate_learned_models(spark: SparkSession, data_dir: str, top_k: int = LIS
 def evaluate_neighbour_counts(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = (5, 10, 20, 50), top_k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Hits on later ratings, and catalog coverage, when each item keeps only its `k` nearest neighbours."""
+    """Hits on later ratings, and catalog coverage, when each item keeps only its `k` nearest neighbours.
+
+    Rows: `k`, `n_users`, `n_users_hit`, `n_hits`, and `n_items`, the distinct items in their lists.
+    """
     holdout = Holdout.at(dated_events(spark, data_dir), TEST_FROM)
     model = materialize(nearest_items(holdout.training, max(sizes)), "neighbours")
     entries = holdout.entries("k", sizes, lambda k: rank_unseen(holdout.served, model.where(model.rnk <= k), top_k))
@@ -128,7 +137,10 @@ def evaluate_neighbour_counts(
 def backtest_model_age(
     spark: SparkSession, data_dir: str, model_dates: Sequence[date] = MODEL_DATES, top_k: int = LIST_LENGTH
 ) -> DataFrame:
-    """How models built on different days serve the same users on the same later ratings."""
+    """How models built on different days serve the same users on the same later ratings.
+
+    Rows: `model_date`, `n_users`, `n_served` of them who get a list, `n_users_hit`, `n_hits`.
+    """
     holdout = Holdout.at(dated_events(spark, data_dir), TEST_FROM)
 
     def lists_from(day: date) -> DataFrame:
@@ -150,7 +162,11 @@ def backtest_model_age(
 
 
 def evaluate_last_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leave-last-out test: where each user's most recently discovered item ranks when the model cannot see it."""
+    """Leave-last-out test: where each user's most recently discovered item ranks when the model cannot see it.
+
+    Rows, for users with at least two items: `user_id`, the hidden `item_id`, `n_candidates`, and `rnk`, which
+    is null if the item is not among them.
+    """
     pairs = materialize(first_ratings(dated_events(spark, data_dir)), "pairs")
     latest = pairs.groupBy("user_id").agg(
         F.max(F.struct("first_at", "item_id"))["item_id"].alias("target"), F.count("*").alias("n_items")
@@ -162,7 +178,11 @@ def evaluate_last_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_exposure(spark: SparkSession, data_dir: str, top_k: int = LIST_LENGTH) -> DataFrame:
-    """Catalog coverage and popularity bias: how often and how high each rated item appears in the lists."""
+    """Catalog coverage and popularity bias: how often and how high each rated item appears in the lists.
+
+    Rows: `item_id`, `n_raters`, `n_lists` holding it, `n_first` led by it, `mean_rnk`, and its `share` of all
+    entries.
+    """
     ratings = event_ratings(spark, data_dir)
     listed = (
         rank_unseen(ratings, cosine_model(ratings), top_k)

@@ -77,7 +77,11 @@ def read_tagged(spark: SparkSession, ratings_path: str, scores_path: str) -> Dat
 
 
 def load_stage_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All archived stage folders read back into one long table of typed rows."""
+    """All archived stage folders read back into one long table of typed rows.
+
+    Rows: `folder`, `user_id`, `item_id`, `other_item`, `value`, one per line or history entry. A matrix has no
+    user, and only a matrix has another item.
+    """
     stages_path = scratch_path(spark, "stages")
     restore(spark, data_dir, *_ARCHIVED, parent=stages_path)
     tables = import_stages(spark, stages_path, scratch_path(spark, "tables"))
@@ -86,13 +90,19 @@ def load_stage_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_sorted_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of each archived line in an export that follows the key order its readers expect."""
+    """The place of each archived line in an export that follows the key order its readers expect.
+
+    Partial products have no such order and are left out. Rows: `folder`, `line_no`, `sort_key`, `seq`.
+    """
     folders = {layout: archived_lines(spark, data_dir, layout) for layout in _ARCHIVED if layout is not PARTIALS}
     return export_stages(folders, scratch_path(spark, "export"))
 
 
 def tag_ratings_and_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed ratings, tagged `S`, and stored scores, tagged `W`, in one long table."""
+    """Observed ratings, tagged `S`, and stored scores, tagged `W`, in one long table.
+
+    Rows: `tag`, `user_id`, `item_id`, `value`, one per well-formed line, with nothing matched or merged.
+    """
     return read_tagged(spark, *restore(spark, data_dir, "ratings", SCORES))
 
 

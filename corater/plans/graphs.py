@@ -18,12 +18,18 @@ DAMPING = 0.85
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The islands of users and items between which no recommendation can ever pass."""
+    """The islands of users and items between which no recommendation can ever pass.
+
+    Rows: `kind`, `node_id`, the island's smallest item as `component`, and its `n_users` and `n_items`.
+    """
     return graph_components(event_ratings(spark, data_dir))
 
 
 def item_families(spark: SparkSession, data_dir: str, min_raters: int = 2, min_weight: float = 0.25) -> DataFrame:
-    """Items grouped into families, such as the seasons of a series, by chains of strong similarity."""
+    """Items grouped into families, such as the seasons of a series, by chains of strong similarity.
+
+    Rows: `item_id`, the family's smallest item as `family_id`, `family_size`, and the item's own `n_links`.
+    """
     is_link = (F.col("item_a") != F.col("item_b")) & (F.col("cnt") >= min_raters) & (F.col("weight") >= min_weight)
     model = cosine_model(event_ratings(spark, data_dir))
     # The diagonal stays, so that an item without links has a row.
@@ -35,17 +41,26 @@ def item_families(spark: SparkSession, data_dir: str, min_raters: int = 2, min_w
 
 
 def rating_core(spark: SparkSession, data_dir: str, min_degree: int = 3) -> DataFrame:
-    """The ratings solid enough for similarity: what is left when thin users and thin items are dropped in turn."""
+    """The ratings solid enough for similarity: what is left when thin users and thin items are dropped in turn.
+
+    Rows: `user_id`, `item_id`, `rating`.
+    """
     return graph_core(event_ratings(spark, data_dir), min_degree)
 
 
 def rating_graph_rank(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFrame:
-    """The centrality of items and users, as an alternative to plain popularity."""
+    """The centrality of items and users, as an alternative to plain popularity.
+
+    Rows: `kind`, `node_id`, and the PageRank `mass`, which adds up to 1.
+    """
     return graph_rank(event_ratings(spark, data_dir), DAMPING, steps)
 
 
 def featured_walks(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
-    """The items related to each featured title through chains of raters, also where they share none directly."""
+    """The items related to each featured title through chains of raters, also where they share none directly.
+
+    Rows: `seed_item`, `item_id`, and `mass`, the chance that a random walk restarting at the seed is there.
+    """
     featured = read_table(spark, data_dir, "titles").where("featured")
     return seeded_walks(event_ratings(spark, data_dir), featured, DAMPING, steps)
 
@@ -53,7 +68,10 @@ def featured_walks(spark: SparkSession, data_dir: str, steps: int = 10) -> DataF
 def frequent_item_sets(
     spark: SparkSession, data_dir: str, max_size: int = 4, min_users: int = 5, one_user_in: int = 500
 ) -> DataFrame:
-    """Bundles of items rated together by at least `min_users` users, and by at least one user in `one_user_in`."""
+    """Bundles of items rated together by at least `min_users` users, and by at least one user in `one_user_in`.
+
+    Rows: `item_set`, the ascending ids joined by commas, `n_items`, `n_users`.
+    """
     ratings = event_ratings(spark, data_dir)
     n_users = ratings.select("user_id").distinct().count()
     sets = frequent_sets(ratings, max(min_users, math.ceil(n_users / one_user_in)), max_size)

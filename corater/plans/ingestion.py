@@ -94,19 +94,29 @@ def load_catalog(spark: SparkSession, catalog_path: str, table_path: str, quaran
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of each rating line: its typed values, or the reason why it went into quarantine."""
+    """What became of each rating line: its typed values, or the reason why it went into quarantine.
+
+    Rows: `line_no`, `user_id`, `item_id`, `rating`, `reason`. See `parse_ratings` for the reasons.
+    """
     lines = read_table(spark, data_dir, "rating_lines")
     accepted, rejected = load_rating_lines(lines, scratch_path(spark, "ratings"), scratch_path(spark, "quarantine"))
     return accepted.unionByName(rejected, allowMissingColumns=True).select("line_no", *RATING_COLUMNS, "reason")
 
 
 def ingest_ratings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on each ratings file, from a load that refuses a whole file for a single malformed line."""
+    """A verdict on each ratings file, from a load that refuses a whole file for a single malformed line.
+
+    Rows: `file_name`, `n_lines`, `n_malformed`, `first_bad_line`, `accepted`, and `n_loaded`, counted in the
+    table.
+    """
     table = LogTable(spark, scratch_path(spark, "ratings"), TYPED_RATINGS)
     return load_whole_files(read_table(spark, data_dir, "rating_lines"), table, scratch_path(spark, "refusals"))
 
 
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog file as a typed table of item ids, repeated listings included."""
+    """The catalog file as a typed table of item ids, repeated listings included.
+
+    Malformed lines go unchanged into a quarantine.
+    """
     outputs = scratch_path(spark, "catalog"), scratch_path(spark, "quarantine")
     return load_catalog(spark, *restore(spark, data_dir, "catalog"), *outputs).accepted

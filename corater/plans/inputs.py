@@ -33,7 +33,7 @@ TEST_FROM = date(2024, 11, 1)
 
 
 class Loaded(NamedTuple):
-    """The usable rows of an input, stored for repeated reading, and the number of rows left out."""
+    """The rows that came of an input, and the number of its rows that were left out."""
 
     rows: DataFrame
     n_skipped: int

@@ -15,42 +15,64 @@ from corater.sources.workspace import materialize
 
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sparse item model: count and cosine of every ordered pair of items with a common rater."""
+    """The sparse item model: count and cosine of every ordered pair of items with a common rater.
+
+    Rows: `item_a`, `item_b`, `cnt`, `weight`, the diagonal included.
+    """
     return cosine_model(event_ratings(spark, data_dir))
 
 
 def featured_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What else the raters of each featured title rated, beside how many raters those items have in all."""
+    """What else the raters of each featured title rated, beside how many raters those items have in all.
+
+    Rows: the featured `item_a`, `item_b`, their common raters `cnt`, and `raters_b`.
+    """
     ratings = event_ratings(spark, data_dir)
     counts = cooccurrence(ratings, anchors=read_table(spark, data_dir, "titles").where("featured"))
     return counts.join(item_raters(ratings).toDF("item_b", "raters_b"), "item_b").select(*ITEM_PAIR, "cnt", "raters_b")
 
 
 def similar_items(spark: SparkSession, data_dir: str, top_k: int = 20) -> DataFrame:
-    """Each item's most similar items, for a 'more like this' shelf."""
+    """Each item's most similar items, for a 'more like this' shelf.
+
+    Rows: `item_id`, `neighbour_id`, their common raters `cnt`, the cosine `weight`, `rnk`.
+    """
     neighbours = nearest_items(event_ratings(spark, data_dir), top_k)
     return neighbours.withColumnsRenamed({"item_a": "item_id", "item_b": "neighbour_id"})
 
 
 def session_similar_items(spark: SparkSession, data_dir: str, top_k: int = 20) -> DataFrame:
-    """Like `similar_items`, but counting sittings instead of users: what is rated in one go, not just by one person."""
+    """Like `similar_items`, but counting sittings instead of users: what is rated in one go, not just by one person.
+
+    A sitting ends at a pause of over 30 minutes. Rows: `item_id`, `neighbour_id`, `cnt`, `weight`, `rnk`.
+    """
     baskets = materialize(session_items(dated_events(spark, data_dir)), "sessions")
     neighbours = nearest_items(baskets, top_k, by=SESSION)
     return neighbours.withColumnsRenamed({"item_a": "item_id", "item_b": "neighbour_id"})
 
 
 def pearson_similarity(spark: SparkSession, data_dir: str, min_raters: int = 3) -> DataFrame:
-    """A model that heeds rating values: the correlation of two items' ratings among their common raters."""
+    """A model that heeds rating values: the correlation of two items' ratings among their common raters.
+
+    Rows: `item_a` < `item_b`, `cnt`, `correlation`, which is null if either item's ratings do not vary.
+    """
     return pearson_correlation(event_ratings(spark, data_dir), min_raters)
 
 
 def association_rules(spark: SparkSession, data_dir: str, min_raters: int = 5) -> DataFrame:
-    """Rules 'who rated a also rated b', with the measures that tell a real link from mere popularity."""
+    """Rules 'who rated a also rated b', with the measures that tell a real link from mere popularity.
+
+    Rows: `item_a`, `item_b`, `cnt`; `confidence`, the share of a's raters who rated b; `lift`, that share over
+    b's share of all users; and `jaccard`, the raters of both over the raters of either.
+    """
     return rule_measures(event_ratings(spark, data_dir), min_raters)
 
 
 def next_items(spark: SparkSession, data_dir: str, top_k: int = 5) -> DataFrame:
-    """The items that users most often discover right after each item, and their share of all steps from it."""
+    """The items that users most often discover right after each item, and their share of all steps from it.
+
+    A user discovers an item when they first rate it. Rows: `item_id`, `next_item`, `cnt`, `share`, `rnk`.
+    """
     discovery = Window.partitionBy("user_id").orderBy("first_at", "item_id")
     steps = (
         first_ratings(dated_events(spark, data_dir))

@@ -34,18 +34,30 @@ def publish_top_lists(events: DataFrame, table_path: str, top_k: int = LIST_LENG
 
 
 def recommend_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly job: every user's ten best unrated items, published as a table."""
+    """The nightly job: every user's ten best unrated items, published as a table.
+
+    Only items that share a rater with one of the user's are offered. Rows: `user_id`, `item_id`, `score`,
+    `rnk`.
+    """
     return publish_top_lists(read_table(spark, data_dir, "rating_events"), scratch_path(spark, "top-ten")).rows
 
 
 def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A list of the wanted length for each request, from a model built on all users."""
+    """A list of the wanted length for each request, from a model built on all users.
+
+    A request without a length gets all candidates, and one without a known user gets none. Rows: `request_id`,
+    `user_id`, `item_id`, `score`, `rnk`.
+    """
     ratings = event_ratings(spark, data_dir)
     return answer_requests(read_table(spark, data_dir, "list_requests"), ratings, cosine_model(ratings))
 
 
 def recommend_for_baskets(spark: SparkSession, data_dir: str, top_k: int = LIST_LENGTH) -> DataFrame:
-    """Suggestions for each visit's basket, which need neither an account nor a history."""
+    """Suggestions for each visit's basket, which need neither an account nor a history.
+
+    A score is the sum of the cosines from the basket's distinct items. Rows: `request_id`, `item_id`, `score`,
+    `rnk`.
+    """
     weights = cosine_model(event_ratings(spark, data_dir))
     return complete_baskets(read_table(spark, data_dir, "list_requests"), weights, top_k)
 
@@ -53,7 +65,10 @@ def recommend_for_baskets(spark: SparkSession, data_dir: str, top_k: int = LIST_
 def recommend_from_neighbours(
     spark: SparkSession, data_dir: str, n_neighbours: int = 20, top_k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Lists from a compact, stored model that keeps only each item's nearest neighbours."""
+    """Lists from a compact, stored model that keeps only each item's nearest neighbours.
+
+    Rows: `user_id`, `item_id`, `score`, `rnk`.
+    """
     ratings = event_ratings(spark, data_dir)
     model = publish(nearest_items(ratings, n_neighbours), scratch_path(spark, "neighbours"))
     return rank_unseen(ratings, model, top_k)
@@ -62,7 +77,11 @@ def recommend_from_neighbours(
 def recommend_recent_tastes(
     spark: SparkSession, data_dir: str, half_life_days: int = 90, top_k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Lists in which a user's older ratings count for less, so that the list follows a change of taste."""
+    """Lists in which a user's older ratings count for less, so that the list follows a change of taste.
+
+    Age is counted back from the user's own last rating, so a user who has been away keeps their list. Rows:
+    `user_id`, `item_id`, `score`, `rnk`.
+    """
     ratings = materialize(faded_ratings(dated_events(spark, data_dir), timedelta(days=half_life_days)), "ratings")
     return rank_unseen(ratings, cosine_model(ratings), top_k)
 
@@ -70,45 +89,68 @@ def recommend_recent_tastes(
 def explain_recommendations(
     spark: SparkSession, data_dir: str, n_reasons: int = 3, top_k: int = LIST_LENGTH
 ) -> DataFrame:
-    """'Because you rated': the rated items that contribute most to each entry of a user's list."""
+    """'Because you rated': the rated items that contribute most to each entry of a user's list.
+
+    Rows: `user_id`, `item_id`, `score`, `rnk`, and per reason `source_item`, `contribution`, `reason_rnk`.
+    """
     ratings = event_ratings(spark, data_dir)
     return explained_lists(ratings, cosine_model(ratings), top_k, n_reasons)
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str, top_k: int = LIST_LENGTH) -> DataFrame:
-    """A full list for every member, filled up with popular items when their history is thin or empty."""
+    """A full list for every member, filled up with popular items when their history is thin or empty.
+
+    Rows: `user_id`, `item_id`, `origin`, `score`, `rnk`. The origin is `personal` or, without a score,
+    `popular`.
+    """
     ratings = event_ratings(spark, data_dir)
     return lists_with_fallback(ratings, cosine_model(ratings), read_table(spark, data_dir, "members"), top_k)
 
 
 def recommend_eligible(spark: SparkSession, data_dir: str, top_k: int = LIST_LENGTH) -> DataFrame:
-    """Lists limited to titles that are available and in no genre that the user has muted."""
+    """Lists limited to titles that are available and in no genre that the user has muted.
+
+    An item without a row in `titles` is never offered. Rows: `user_id`, `item_id`, `score`, `rnk`.
+    """
     ratings = event_ratings(spark, data_dir)
     titles, members = read_table(spark, data_dir, "titles"), read_table(spark, data_dir, "members")
     return eligible_lists(ratings, cosine_model(ratings), titles, members, top_k)
 
 
 def recommend_genre_shelves(spark: SparkSession, data_dir: str, n_shelves: int = 3, top_k: int = 5) -> DataFrame:
-    """Each user's home page: their strongest genres, with the best unrated titles in each."""
+    """Each user's home page: their strongest genres, with the best unrated titles in each.
+
+    Rows: `user_id`, `genre`, its place `shelf`, `item_id`, `score`, `rnk`. A title can be on several shelves.
+    """
     ratings = event_ratings(spark, data_dir)
     genres = item_genres(read_table(spark, data_dir, "titles"))
     return genre_shelves(ratings, cosine_model(ratings), genres, n_shelves, top_k)
 
 
 def diversify_lists(spark: SparkSession, data_dir: str, pool_size: int = 30, top_k: int = LIST_LENGTH) -> DataFrame:
-    """Each user's best candidates, re-ranked one pick at a time so that they are not near copies of each other."""
+    """Each user's best candidates, re-ranked one pick at a time so that they are not near copies of each other.
+
+    Rows: `user_id`, `item_id`, `score`, the `gain` that won it the pick, and the pick's number `rnk`.
+    """
     ratings = event_ratings(spark, data_dir)
     return diversify(ratings, cosine_model(ratings), pool_size, top_k)
 
 
 def item_audiences(spark: SparkSession, data_dir: str, top_k: int = 100) -> DataFrame:
-    """For every item, the users to whom a campaign should offer it."""
+    """For every item, the users to whom a campaign should offer it.
+
+    Rows: `item_id`, `user_id`, `score`, `rnk`, and `reach`, the number of all users to whom it could be
+    offered.
+    """
     ratings = event_ratings(spark, data_dir)
     return best_users(ratings, cosine_model(ratings), top_k)
 
 
 def predict_shown_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely rating of each title shown to a user: the similarity-weighted mean of their other ratings."""
+    """The likely rating of each title shown to a user: the similarity-weighted mean of their other ratings.
+
+    Rows: `user_id`, `item_id`, `n_sources`, `predicted`, which is null without a similar rated item.
+    """
     ratings = event_ratings(spark, data_dir)
-    shown = read_table(spark, data_dir, "impressions").where(names_pair()).select(*PAIR).distinct()
+    shown = read_table(spark, data_dir, "impressions").where(names_pair()).select(*PAIR)
     return predict_ratings(shown, ratings, materialize(cosine_model(ratings), "weights"))

@@ -108,7 +108,11 @@ def refresh_lists(table: KeyedTable, lists: DataFrame) -> DataFrame:
 
 
 def merge_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current ratings after all weekly batches of new, edited and withdrawn ratings."""
+    """The current ratings after all weekly batches of new, edited and withdrawn ratings.
+
+    The latest statement about a pair wins, whichever batch brought it. Rows: `user_id`, `item_id`, `rating`,
+    `updated_at`.
+    """
     store = RatingStore(spark, scratch_path(spark, "rating-store"))
     store.load_base(read_table(spark, data_dir, "rating_events"))
     store.catch_up(read_table(spark, data_dir, "rating_changes"))
@@ -116,7 +120,10 @@ def merge_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored co-occurrence counts before and after an update with all rating changes."""
+    """The stored co-occurrence counts before and after an update with all rating changes.
+
+    Rows: `item_a`, `item_b`, `old_cnt`, `new_cnt`, for the pairs that have either count.
+    """
     store = CountStore(spark, scratch_path(spark, "count-store"))
     store.load_base(read_table(spark, data_dir, "rating_events"))
     old = store.counts.read().withColumnRenamed("cnt", "old_cnt")
@@ -127,7 +134,10 @@ def update_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_list_changes(
     spark: SparkSession, data_dir: str, published_on: date = date(2024, 12, 1), top_k: int = LIST_LENGTH
 ) -> DataFrame:
-    """The changes that bring lists published on an earlier day up to date with all ratings."""
+    """The changes that bring lists published on an earlier day up to date with all ratings.
+
+    Rows: `user_id`, `item_id`, `change`, `old_rnk`, `new_rnk`.
+    """
     events = read_table(spark, data_dir, "rating_events")
     earlier = events.where(F.col("received_at") < utc_midnight(published_on))
     table = list_table(spark, scratch_path(spark, "lists"))

@@ -57,7 +57,10 @@ def compare_policies(ratings: DataFrame, catalog: DataFrame, top_k: int) -> Data
 
 
 def compare_legacy_lists(spark: SparkSession, data_dir: str, top_k: int = LIST_LENGTH) -> DataFrame:
-    """The migration report for the ratings and catalog files: per user, how the top ten changes and why."""
+    """The migration report for the ratings and catalog files: per user, how the top ten changes and why.
+
+    Rows: `user_id`, `standard_items`, `legacy_items`, `n_common`, `n_moved`, a shift per fault, and `cause`.
+    """
     return compare_policies(archived_ratings(spark, data_dir), archived_catalog(spark, data_dir), top_k)
 
 

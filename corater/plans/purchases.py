@@ -13,13 +13,20 @@ from corater.sources.workspace import materialize
 
 
 def parts_bought_together(spark: SparkSession, data_dir: str, top_k: int = LIST_LENGTH) -> DataFrame:
-    """Each part's closest companions, by the cosine of the sets of orders that hold them."""
+    """Each part's closest companions, by the cosine of the sets of orders that hold them.
+
+    Rows: `part_id`, `other_part`, their common orders `cnt`, `weight`, `rnk`.
+    """
     companions = nearest_items(_order_parts(spark, data_dir), top_k, by=["order_id"])
     return companions.withColumnsRenamed({"item_a": "part_id", "item_b": "other_part"})
 
 
 def recommend_parts(spark: SparkSession, data_dir: str, n_neighbours: int = 20, top_k: int = LIST_LENGTH) -> DataFrame:
-    """For every customer, the best parts not yet bought among the nearest neighbours of those they bought."""
+    """For every customer, the best parts not yet bought among the nearest neighbours of those they bought.
+
+    Parts are compared by their buyers, and every purchase counts as 1. Rows: `customer_id`, `part_id`, `score`,
+    `rnk`.
+    """
     buyers = read_table(spark, data_dir, "orders").toDF("order_id", "user_id").dropna()
     purchases = lookup_join(_order_parts(spark, data_dir), buyers, ["order_id"], ["item_id"])
     bought = materialize(purchases.select(*PAIR).distinct(), "purchases")

@@ -53,7 +53,10 @@ def staged_lists(spark: SparkSession, work_path: str) -> DataFrame:
 
 
 def recommend_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's ranked candidates, from one run that stops once the weights are stored and one that resumes."""
+    """Every user's ranked candidates, from one run that stops once the weights are stored and one that resumes.
+
+    Rows: `user_id`, `item_id`, `score`, `rnk`, the same as those of a run that was never stopped.
+    """
     (ratings_path,) = restore(spark, data_dir, "ratings")
     work_path = scratch_path(spark, "stages")
     run_stages(spark, ratings_path, work_path, stop_after=WEIGHTS.name)

@@ -101,44 +101,70 @@ def write_ranked_scores(spark: SparkSession, scores_path: str, ratings_path: str
 
 
 def build_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First stage: one history per user, with every line of the ratings files as an entry."""
+    """First stage: one history per user, with every line of the ratings files as an entry.
+
+    Rows: `user_id`, `prefs` sorted by item and rating, and their number `n_entries`.
+    """
     vectors = write_user_vectors(spark, *restore(spark, data_dir, "ratings"), scratch_path(spark, "user-vectors"))
     return vectors.withColumn("n_entries", F.size("prefs").cast("long"))
 
 
 def count_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Second stage: how often two items occur together in the archived histories."""
+    """Second stage: how often two items occur together in the archived histories.
+
+    Each line is a history of its own, and repeated entries multiply. Rows: `item_a`, `item_b`, `cnt`.
+    """
     return write_cooccurrence(spark, *restore(spark, data_dir, USER_VECTORS), scratch_path(spark, "cooccurrence"))
 
 
 def transpose_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Third stage: the archived histories as single ratings keyed by item."""
+    """Third stage: the archived histories as single ratings keyed by item.
+
+    Rows: `item_id`, `user_id`, `rating`, one per entry, with nothing merged.
+    """
     return write_item_ratings(spark, *restore(spark, data_dir, USER_VECTORS), scratch_path(spark, "item-ratings"))
 
 
 def counts_to_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Optional stage: the archived counts as weights."""
+    """Optional stage: the archived counts as weights.
+
+    Rows: `item_a`, `item_b`, `weight`, one per well-formed line, with nothing merged or mirrored.
+    """
     return write_count_weights(spark, *restore(spark, data_dir, COOCCURRENCE), scratch_path(spark, "weights"))
 
 
 def normalise_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fourth stage: the archived counts and the catalog as a full cosine matrix."""
+    """Fourth stage: the archived counts and the catalog as a full cosine matrix.
+
+    A pair counts with its highest positive line. Rows: `item_a`, `item_b`, `weight`, which is 0 if the pair or
+    either item's diagonal has no such line.
+    """
     counts_path, catalog_path = restore(spark, data_dir, COOCCURRENCE, "catalog")
     return write_cosine_weights(spark, counts_path, catalog_path, scratch_path(spark, "weights"))
 
 
 def multiply_partial_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fifth stage: the archived item ratings times the archived weights."""
+    """Fifth stage: the archived item ratings times the archived weights.
+
+    Of repeated ratings and weights the highest counts. Rows: `user_id`, `source_item`, `item_id`,
+    `contribution`.
+    """
     ratings_path, weights_path = restore(spark, data_dir, ITEM_RATINGS, WEIGHTS)
     return write_partial_products(spark, ratings_path, weights_path, scratch_path(spark, "partials"))
 
 
 def sum_partial_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sixth stage: the archived partial products added up to scores."""
+    """Sixth stage: the archived partial products added up to scores.
+
+    Equal lines all count, since two items can contribute the same amount. Rows: `user_id`, `item_id`, `score`.
+    """
     return write_scores(spark, *restore(spark, data_dir, PARTIALS), scratch_path(spark, "scores"))
 
 
 def filter_and_rank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last stage: the archived scores of unrated items, ranked for each user."""
+    """Last stage: the archived scores of unrated items, ranked for each user.
+
+    Of repeated scores the highest counts. Rows: `user_id`, `item_id`, `score`, `rnk`.
+    """
     scores_path, ratings_path = restore(spark, data_dir, SCORES, "ratings")
     return write_ranked_scores(spark, scores_path, ratings_path, scratch_path(spark, "lists"))

@@ -12,19 +12,29 @@ from corater.sources.tables import read_table
 
 
 def highest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings files reduced to the highest rating per user and item, with the number of their lines."""
+    """The ratings files reduced to the highest rating per user and item, with the number of their lines.
+
+    Rows: `user_id`, `item_id`, `rating`, `n_lines`.
+    """
     return tally_ratings(archived_ratings(spark, data_dir))
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's latest verdict on each item, with its review; ties go to the higher rating, then event id."""
+    """Each user's latest verdict on each item, with its review; ties go to the higher rating, then event id.
+
+    An undated event is the oldest. Rows: `user_id`, `item_id`, `rating`, `rated_at`, `event_id`, `review`.
+    """
     events = usable_ratings(read_table(spark, data_dir, "rating_events"))
     verdicts = events.select(*PAIR, "rating", "rated_at", "event_id", "review")
     return dedupe_ratings(verdicts, order_by=["rated_at", "rating", "event_id"])
 
 
 def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items ranked by their number of raters, beside the `diagonal` that repeated lines inflate it to."""
+    """Items ranked by their number of raters, beside the `diagonal` that repeated lines inflate it to.
+
+    Rows: `item_id`, `n_raters`, `diagonal`, `rnk`. The diagonal adds up the square of each user's number of
+    lines.
+    """
     support = (
         tally_ratings(archived_ratings(spark, data_dir))
         .groupBy("item_id")
@@ -34,5 +44,8 @@ def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ordered pairs of entries of each archived history, as input for custom pair statistics."""
+    """All ordered pairs of entries of each archived history, as input for custom pair statistics.
+
+    Rows: `user_id`, `item_a`, `item_b`, an entry with itself included.
+    """
     return cooccurrence.item_pairs(archived_stage(spark, data_dir, USER_VECTORS))

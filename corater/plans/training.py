@@ -25,13 +25,19 @@ from corater.sources.workspace import materialize, scratch_path
 
 
 def learn_rating_biases(spark: SparkSession, data_dir: str, penalty: float = 3) -> DataFrame:
-    """An offset per user and per item, which separates generous users from good items."""
+    """An offset per user and per item, which separates generous users from good items.
+
+    Fitted to each pair's latest rating on the scale. Rows: `kind`, `node_id`, `n_ratings`, `bias`.
+    """
     biases = fit_biases(_latest_grades(spark, data_dir), penalty)
     return as_nodes(biases.users, biases.items)
 
 
 def learn_rating_factors(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
-    """The later ratings beside their prediction by a stored factor model of the earlier ones."""
+    """The later ratings beside their prediction by a stored factor model of the earlier ones.
+
+    Rows: `user_id`, `item_id`, `rating`, `predicted`.
+    """
     grades, is_earlier = _latest_grades(spark, data_dir), F.col("rated_at") < utc_midnight(test_from)
     path = scratch_path(spark, "rating-model")
     RatingModel.fit(grades.where(is_earlier)).save(path)
@@ -41,7 +47,10 @@ def learn_rating_factors(spark: SparkSession, data_dir: str, test_from: date = T
 def learn_implicit_lists(
     spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, top_k: int = LIST_LENGTH
 ) -> DataFrame:
-    """New items for every user, from a stored factor model of who had rated what before `test_from`."""
+    """New items for every user, from a stored factor model of who had rated what before `test_from`.
+
+    Rows: `user_id`, `rnk`, `item_id`, `score`.
+    """
     earlier = dated_events(spark, data_dir).where(F.col("rated_at") < utc_midnight(test_from))
     rated = materialize(earlier.select(*PAIR).distinct(), "ratings")
     path = scratch_path(spark, "preference-model")
@@ -50,27 +59,40 @@ def learn_implicit_lists(
 
 
 def learn_item_weights(spark: SparkSession, data_dir: str, penalty: float = 100) -> DataFrame:
-    """An item model fitted by regression, written as a weights folder that the scoring stages can read."""
+    """An item model fitted by regression, written as a weights folder that the scoring stages can read.
+
+    Rows: `item_a`, `item_b`, `weight`, for all pairs of different items. Weights can be negative and
+    asymmetric.
+    """
     weights = fit_item_weights(event_ratings(spark, data_dir), penalty)
     write_stage(weights, scratch_path(spark, "learnt-weights"), WEIGHTS)
     return weights
 
 
 def learn_item_vectors(spark: SparkSession, data_dir: str, rank: int = 16) -> DataFrame:
-    """A short vector per item, whose dot products stand in for the cosine matrix."""
+    """A short vector per item, whose dot products stand in for the cosine matrix.
+
+    Rows: `item_id`, `n_raters`, `vector`.
+    """
     ratings = event_ratings(spark, data_dir)
     return item_raters(ratings).join(leading_factors(cosine_model(ratings), rank), "item_id")
 
 
 def learn_taste_groups(spark: SparkSession, data_dir: str, n_groups: int = 12) -> DataFrame:
-    """Each user's taste group and their distance from its mean. The groups' mean vectors are stored."""
+    """Each user's taste group and their distance from its mean. The groups' mean vectors are stored.
+
+    Rows: `user_id`, `n_items`, `group_id`, and the squared `distance`.
+    """
     groups = fit_taste_groups(event_ratings(spark, data_dir), n_groups)
     publish(groups.means, scratch_path(spark, "taste-means"))
     return groups.users
 
 
 def learn_open_probability(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
-    """The chance that each later impression is opened, by a stored model of what was known before `test_from`."""
+    """The chance that each later impression is opened, by a stored model of what was known before `test_from`.
+
+    Rows: `impression_id`, its actual `opened`, `probability`.
+    """
     cutoff = utc_midnight(test_from)
     received = usable_ratings(read_table(spark, data_dir, "rating_events")).where(F.col("received_at") < cutoff)
     ratings = materialize(dedupe_ratings(received), "ratings")
@@ -83,7 +105,10 @@ def learn_open_probability(spark: SparkSession, data_dir: str, test_from: date =
 
 
 def learn_suspect_raters(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
-    """How much each account's ratings look planted, so that the suspect ones can be left out of the model."""
+    """How much each account's ratings look planted, so that the suspect ones can be left out of the model.
+
+    Rows: `user_id`, `n_ratings`, `target_item`, the signals of `score_accounts`, `score`, `is_suspect`.
+    """
     members = read_table(spark, data_dir, "members")
     return score_accounts(_latest_grades(spark, data_dir), members, RATING_SCALE[1] - 0.5, threshold)
 

@@ -7,6 +7,7 @@ from corater.plans.inputs_sql import (
     SESSION_EVENTS,
     STORED_WEIGHTS,
     VALID_CHANGES,
+    cosines,
     ranked,
     statement,
 )
@@ -20,6 +21,8 @@ CURRENT_RATINGS = statement(
         AND NOT removed""",
 )
 
+CURRENT_SIMILARITY = statement(EVENT_RATINGS, cosines(), "SELECT item_a, item_b, cnt, weight FROM weights")
+
 CURRENT_LISTS = statement(
     EVENT_RATINGS, STORED_WEIGHTS, ranked(weights="stored_weights"), "SELECT * FROM lists WHERE rnk <= 10"
 )

@@ -74,12 +74,18 @@ class LiveLists(StreamJob):
 
 
 def stream_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts and cosines that result from streaming the whole rating log."""
+    """The counts and cosines that result from streaming the whole rating log.
+
+    Rows: `item_a`, `item_b`, `cnt`, `weight`, equal to those of a batch count.
+    """
     return replay(LiveSimilarity(spark, scratch_path(spark, "similarity")), data_dir)
 
 
 def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-ten lists that result from streaming the whole rating log past the archived weight matrix."""
+    """The top-ten lists that result from streaming the whole rating log past the archived weight matrix.
+
+    Rows: `user_id`, `item_id`, `score`, `rnk`.
+    """
     weights = materialize(stored_weights(spark, data_dir), "weights")
     return replay(LiveLists(spark, scratch_path(spark, "lists"), weights), data_dir)
 

@@ -74,7 +74,10 @@ def latest_showings(moments: DataFrame) -> DataFrame:
 
 
 def stream_impression_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches that result from streaming all impressions and the whole rating log."""
+    """The matches that result from streaming all impressions and the whole rating log.
+
+    Rows: `event_id`, `impression_id`, `user_id`, `item_id`, `delay_seconds`.
+    """
     return replay(ImpressionOutcomes(spark, scratch_path(spark, "outcomes")), data_dir)
 
 

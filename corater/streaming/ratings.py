@@ -60,10 +60,16 @@ class CurrentRatings(StreamJob):
 
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table that results from streaming all rating lines."""
+    """The typed table that results from streaming all rating lines.
+
+    Rows: `line_no`, `file_name`, `user_id`, `item_id`, `rating`, one per well-formed line.
+    """
     return replay(IngestRatings(spark, scratch_path(spark, "ingest")), data_dir)
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings that stand after streaming all rating changes, starting from nothing."""
+    """The ratings that stand after streaming all rating changes, starting from nothing.
+
+    Rows: `user_id`, `item_id`, and the winning change's `rating`, `changed_at`, `change_id`.
+    """
     return replay(CurrentRatings(spark, scratch_path(spark, "current-ratings")), data_dir)

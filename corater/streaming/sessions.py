@@ -21,7 +21,9 @@ class RatingSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = "user_id bigint, started_at timestamp, ended_at timestamp, n_events bigint, item_ids array<bigint>"
+        session = "user_id bigint, started_at timestamp, ended_at timestamp, n_events bigint, item_ids array<bigint>"
+        # Parquet keeps no statistics on timestamps in Spark's default encoding, so the end is also stored as a number.
+        schema = f"{session}, end_micros bigint"
         self.sessions = KeyedTable(spark, f"{path}/sessions", schema, ["user_id", "started_at"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -32,14 +34,18 @@ class RatingSessions(StreamJob):
         if earliest is None:
             return
         # Whatever replaces or deletes a stored session ends no earlier, so old commits can be skipped by this.
-        within_reach = F.col("ended_at") >= F.timestamp_micros(F.lit(earliest - micros(MAX_PAUSE)))
+        within_reach = F.col("end_micros") >= earliest - micros(MAX_PAUSE)
         stored = self.sessions.read(before=batch_id, matching=batch.select(*USER).distinct(), where=within_reach)
-        self.sessions.commit(batch_id, session_changes(stored, batch))
+        changes = session_changes(stored.drop("end_micros"), batch)
+        self.sessions.commit(batch_id, changes.withColumn("end_micros", F.unix_micros("ended_at")))
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("end_micros")
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions, open ones included, that result from streaming the whole rating log."""
+    """The sessions, open ones included, that result from streaming the whole rating log.
+
+    Rows: `user_id`, `started_at`, `ended_at`, `n_events`, and the distinct `item_ids` in ascending order.
+    """
     return replay(RatingSessions(spark, scratch_path(spark, "sessions")), data_dir)

@@ -55,7 +55,10 @@ class ItemTrends(StreamJob):
 
 
 def stream_item_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly figures per item and starting day that result from streaming the whole rating log."""
+    """The weekly figures per item and starting day that result from streaming the whole rating log.
+
+    Rows: `item_id`, `window_start`, `n_ratings`, `mean_rating`.
+    """
     return replay(ItemTrends(spark, scratch_path(spark, "trends")), data_dir)
 
 

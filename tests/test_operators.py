@@ -3,6 +3,7 @@
 import pytest
 
 import corater
+from corater.operators.recommender import recommend_tallied
 from corater.sources.tables import SchemaError
 from tests.comparison import rows
 from tests.examples import CATALOG, RATINGS, as_lists, catalog_frame, ratings_frame
@@ -111,6 +112,11 @@ def test_only_the_legacy_policy_counts_a_repeated_rating(spark):
     assert as_lists(corater.recommend(ratings, policy="legacy"))[1][0] == (103, 4.17261)
 
 
+def test_the_legacy_policy_survives_a_trillion_copies_of_a_line(either_spark):
+    tallied = ratings_frame(either_spark).selectExpr("*", "1000000000000 AS n_lines")
+    assert as_lists(recommend_tallied(tallied, policy="legacy")) == COMPLETE_LISTS
+
+
 @pytest.mark.parametrize("top_k", [None, 4])
 def test_extreme_scores_rank_as_spark_orders_them(either_spark, top_k):
     cells = [(1, 2, 0.0), (1, 3, -0.0), (1, 4, 0.0), (1, 5, 1e30), (1, 6, -1e30), (1, 7, float("nan"))]
