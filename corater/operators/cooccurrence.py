@@ -57,8 +57,8 @@ def vector_cooccurrence(vectors: DataFrame) -> DataFrame:
     entries = histories.select("history", F.explode("items").alias("item_id"))
     items = small_catalog(entries)
     if items is None:
-        tallied = entries.groupBy("history", "item_id").agg(F.count("*").alias("n_lines"))
-        return _as_counts(repeated_cooccurrence(materialize(tallied, "entries"), ["history"]))
+        tallied = materialize(entries.groupBy("history", "item_id").count(), "entries")
+        return _as_counts(_sum_in_tiles(tallied, ["history"], F.col("count"), F.lit(1), None))
     ones = F.transform("items", lambda item: F.struct(item.alias("item_id"), F.lit(1.0).alias("value")))
     return _as_counts(_sum_in_matrices(histories.select(ones.alias("entries")), F.lit(1), items))
 

@@ -105,6 +105,6 @@ def _assign_tiles(left: Side, right: Side) -> list[DataFrame]:
         copies = side.rows.withColumn(own, hash_bucket(side.blocks, side.key))
         copies = copies.withColumn(other, each_number_below(other_blocks))
         numbered = copies.withColumn("tile", F.col(_BLOCKS[0]) * right.blocks + F.col(_BLOCKS[1])).drop(*_BLOCKS)
-        return numbered.repartitionById(min(parallelism(copies), left.blocks * right.blocks), "tile")
+        return numbered.repartitionById(parallelism(copies), "tile")
 
     return [label(left, *_BLOCKS, right.blocks), label(right, *reversed(_BLOCKS), left.blocks)]

@@ -61,9 +61,13 @@ class CountStore:
 
     def load_base(self, events: DataFrame) -> None:
         """Start from the rating log, unless that has been done."""
-        self.histories.load_base(events)
-        if not self.counts.has(BASE):
-            self.counts.upsert(BASE, cooccurrence(self.histories.ratings()))
+
+        def count() -> None:
+            if not self.counts.has(BASE):
+                rated = materialize(event_verdicts(events).select(*PAIR).distinct(), "ratings")
+                self.counts.upsert(BASE, cooccurrence(rated))
+
+        together(events.sparkSession, lambda: self.histories.load_base(events), count)
 
     def apply(self, batch_no: int, changes: DataFrame) -> None:
         """Merge a batch, update the pairs it affects and delete those that fall to zero. Replaying it does nothing."""

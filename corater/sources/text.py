@@ -3,7 +3,7 @@
 from itertools import islice
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corater.functions.arithmetic import is_finite
@@ -16,7 +16,7 @@ OnMalformed = Literal["fail", "drop"]
 
 RATING_COLUMNS = ("user_id", "item_id", "rating")
 
-# Compression is the largest cost of writing lists; the fastest level makes them only a tenth larger.
+# The fastest level takes a fifth off the time to write lists, and makes them a tenth larger.
 _FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 _LARGE_GZIP_BYTES = 1 << 20
@@ -111,14 +111,28 @@ def order_for_export(rows: DataFrame, layout: Layout | str, *tie_breakers: str)
 
 
 def write_stage(
-    rows: DataFrame, path: str, layout: Layout | str, compression: str = "gzip", single_file: bool = False
+    rows: DataFrame,
+    path: str,
+    layout: Layout | str,
+    compression: str = "gzip",
+    single_file: bool = False,
+    verify: bool = False,
 ) -> None:
     """Replace the folder at `path` with the rows as lines, in the order in which they come.
 
     `single_file` serves readers that take only one file. It makes one task write everything, so it is
-    for small results only.
+    for small results only. `verify` reads the folder back, and fails unless it holds exactly these lines;
+    since every layout spells its values without loss, they then parse to the same rows.
     """
-    write_lines(rows.select(_layout(layout).line()), path, compression, single_file)
+    lines = rows.select(_layout(layout).line().alias("line"))
+    if not verify:
+        write_lines(lines, path, compression, single_file)
+        return
+    fingerprint = F.count("*").alias("n_lines"), F.bit_xor(F.xxhash64("line")).alias("digest")
+    written = Observation()
+    write_lines(lines.observe(written, *fingerprint), path, compression, single_file)
+    if read_lines(rows.sparkSession, path).agg(*fingerprint).first().asDict() != written.get:
+        raise RuntimeError(f"The files in {path} do not read back as the lines that were written.")
 
 
 def write_lines(lines: DataFrame, path: str, compression: str = "gzip", single_file: bool = False) -> None:

@@ -9,7 +9,7 @@ from corater.functions.arithmetic import floor_divide
 from corater.functions.instants import micros, micros_between, period_number
 from corater.operators.ratings import PAIR, dated_ratings, names_pair, tagged_union
 from corater.sources.stored import KeyedTable, LogTable
-from corater.sources.workspace import scratch_path
+from corater.sources.workspace import materialize, scratch_path
 from corater.streaming.job import StreamJob, replay
 
 MAX_DELAY = timedelta(hours=24)
@@ -43,10 +43,12 @@ class ImpressionOutcomes(StreamJob):
         if first is None:
             return
         self.timeline.commit(batch_id, batch.distinct())
-        # A new impression can change the matches of its own period and the next; a match looks one period back.
-        affected, needed = (_cells_around(batch, offsets) for offsets in ([0, 1], [-1, 0, 1]))
-        moments = self.timeline.read(matching=needed, where=F.col("period").between(first - 1, last + 1)).distinct()
-        self.matches.upsert(batch_id, latest_showings(moments).join(affected, _CELL, "left_semi"))
+        # A new rating needs its own period and the one before; a new impression affects its own and the next.
+        # An older rating that comes without its period before gets its right match again, or keeps it.
+        neighbour = F.col("period") + F.when(F.col("is_rating"), -1).otherwise(1)
+        cells = batch.select(*PAIR, F.explode(F.array("period", neighbour)).alias("period")).distinct()
+        moments = self.timeline.read(matching=cells, where=F.col("period").between(first - 1, last + 1))
+        self.matches.upsert(batch_id, latest_showings(materialize(moments, "moments")).distinct())
 
     def result(self) -> DataFrame:
         return self.matches.read()
@@ -79,8 +81,3 @@ def stream_impression_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows: `event_id`, `impression_id`, `user_id`, `item_id`, `delay_seconds`.
     """
     return replay(ImpressionOutcomes(spark, scratch_path(spark, "outcomes")), data_dir)
-
-
-def _cells_around(moments: DataFrame, offsets: list[int]) -> DataFrame:
-    periods = F.array(*(F.col("period") + offset for offset in offsets))
-    return moments.select(*PAIR, F.explode(periods).alias("period")).distinct()

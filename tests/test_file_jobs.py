@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from corater.plans import batch, exchange, ingestion, restart, stages
 from corater.sources.layouts import ITEM_RATINGS, SCORES
 from corater.sources.stored import LogTable
-from corater.sources.text import read_numbered_lines
+from corater.sources.text import read_numbered_lines, read_stage
 from tests.comparison import rows
 from tests.examples import CATALOG, RATING_LINES, files_in, lines_in, write_file
 
@@ -31,6 +31,7 @@ def test_main_job_writes_reports_and_replaces_only_its_output(either_spark, tmp_
     users = list(dict.fromkeys(user for user, _ in written))
     ranked = sorted(run.lists.collect(), key=lambda row: (users.index(row.user_id), row.rnk))
     assert written == [(row.user_id, row.item_id) for row in ranked] and len(written) == 11
+    assert rows(read_stage(either_spark, str(tmp_path / "out"), "recommendations")) == rows(run.lists.drop("rnk"))
     assert all(file.suffix == ".gz" for file in (tmp_path / "out").glob("part-*"))
     assert bystanders.items() <= files_in(tmp_path).items()
 

@@ -95,6 +95,19 @@ def test_files_in_name_order_hold_the_total_order(spark, tmp_path, single_file,
     assert len(list(tmp_path.glob("part-*.gz"))) == n_files
 
 
+def test_verification_notices_a_changed_folder(spark, tmp_path, monkeypatch):
+    write_lines = text.write_lines
+
+    def write_and_tamper(*arguments):
+        write_lines(*arguments)
+        write_file(tmp_path / "part-99999", ["1\t1,1.0"])
+
+    monkeypatch.setattr(text, "write_lines", write_and_tamper)
+    scores = spark.range(3).selectExpr("id AS user_id", "5 AS item_id", "1.5D AS score")
+    with pytest.raises(RuntimeError, match="do not read back"):
+        text.write_stage(scores, str(tmp_path), SCORES, verify=True)
+
+
 def test_unknown_options_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown layout"):
         text.read_stage(spark, str(tmp_path), "ranks")
