@@ -69,7 +69,8 @@ class RatingModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `predicted`, kept within the rating scale. An unknown user or item contributes nothing."""
         known = pairs.join(self.users.toDF("user_id", "user_bias", "user_factors"), "user_id", "left")
-        known = lookup_join(known, self.items.toDF("item_id", "item_bias", "item_factors"), ["item_id"], USER, "left")
+        items = self.items.toDF("item_id", "item_bias", "item_factors")
+        known = lookup_join(known, items, ["item_id"], USER, "left", size_of=items.select(F.explode("item_factors")))
         terms = (F.col("user_bias"), F.col("item_bias"), dot("user_factors", "item_factors", self.rank))
         estimate = self.mean + sum(F.coalesce(term, F.lit(0.0)) for term in terms)
         return known.select(*pairs.columns, clamp(estimate, *RATING_SCALE).alias("predicted"))
@@ -95,7 +96,7 @@ def _alternate_by_joins(
         return to_vectors(_ridge(from_vectors(equations, rank + 1).reshape(-1, rank, rank + 1), penalty))
 
     def refit(own: str, other: str, other_factors: DataFrame) -> DataFrame:
-        terms = lookup_join(errors, other_factors, [other], [own])
+        terms = lookup_join(errors, other_factors, [other], [own], size_of=other_factors.select(F.explode("factors")))
         terms = terms.withColumn("extended", F.array_append("factors", F.col("error")))
         equations = F.concat(*(vector_sum("extended", rank + 1, f"extended[{i}]") for i in range(rank)))
         return materialize(terms.groupBy(own).agg(solved(equations).alias("factors")), "factors")

@@ -40,7 +40,8 @@ class PreferenceModel:
         """
         items = leading_factors(cosine_model(ratings), rank).join(item_raters(ratings), "item_id")
         items = materialize(items, "item-vectors")
-        histories = lookup_join(ratings, items, ["item_id"], USER).groupBy("user_id")
+        numbers = items.select(F.explode("vector"))
+        histories = lookup_join(ratings, items, ["item_id"], USER, size_of=numbers).groupBy("user_id")
         return cls(
             histories.agg(vector_sum("vector", rank, "1 / sqrt(n_raters)").alias("factors")),
             items.select("item_id", F.transform("vector", lambda x: x * F.sqrt("n_raters")).alias("factors")),

@@ -57,7 +57,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join skewed rows with a table: by broadcast if that `fits_broadcast`, else by `salted_join`.
 
-    A table of arrays is measured by `size_of`, the narrow table from which it was collected.
+    A table of arrays is measured by `size_of`, which has a row for each of their elements.
     """
     if fits_broadcast(lookup if size_of is None else size_of):
         return rows.join(F.broadcast(lookup), list(key), how)

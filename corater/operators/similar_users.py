@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.arithmetic import cosine, each_number_below
-from corater.operators.partitioning import parallelism, salted_join, spread
+from corater.operators.partitioning import lookup_join, parallelism, salted_join, spread
 from corater.operators.ranking import rank_within
 from corater.operators.ratings import PAIR, USER, history_sizes
 from corater.operators.tiles import block_count, group_tiles, tile_cells
@@ -20,14 +20,15 @@ from corater.sources.workspace import materialize
 USER_PAIR = ["user_a", "user_b"]
 
 # With these, two histories of Jaccard similarity 0.8 share a band with a probability of 99.9%; at 0.4, of 2.6%.
+_MIN_JACCARD = Fraction(4, 5)
 _BANDS = 40
 _HASHES_PER_BAND = 8
 
 _ITEMS_AT_ONCE = 4096
 
 
-def twin_users(ratings: DataFrame, min_items: int, min_jaccard: Fraction = Fraction(4, 5)) -> DataFrame:
-    """Pairs `user_a` < `user_b` with nearly equal histories, with their exact `n_common` and `jaccard`.
+def twin_users(ratings: DataFrame, min_items: int) -> DataFrame:
+    """Pairs `user_a` < `user_b` who share four fifths of their items, with their exact `n_common` and `jaccard`.
 
     Equal histories are represented by one of their users, so a crowd of copies is searched once.
     Representatives that agree in a band of MinHash values are then checked exactly.
@@ -40,7 +41,7 @@ def twin_users(ratings: DataFrame, min_items: int, min_jaccard: Fraction = Fract
     entries = materialize(ratings.select(*PAIR).join(distinct.select("user_id", "n_items"), "user_id"), "entries")
 
     def reaches_bar(part: str, whole: str) -> str:
-        return f"{min_jaccard.denominator} * {part} >= {min_jaccard.numerator} * ({whole})"
+        return f"{_MIN_JACCARD.denominator} * {part} >= {_MIN_JACCARD.numerator} * ({whole})"
 
     candidates = _band_mates(entries).where(reaches_bar("least(n_a, n_b)", "greatest(n_a, n_b)")).distinct()
     near = _with_common_items(materialize(candidates, "candidates"), entries)
@@ -48,8 +49,9 @@ def twin_users(ratings: DataFrame, min_items: int, min_jaccard: Fraction = Fract
         *USER_PAIR, "n_common", "n_common / (n_a + n_b - n_common) AS jaccard"
     )
     equal = distinct.where("copies > 1").select("user_id", "user_id", "n_items", F.lit(1.0))
-    members = users.join(distinct.select("digest", F.col("user_id").alias("representative")), "digest")
-    return _for_all_members(materialize(near.union(equal), "twins"), members.select("representative", "user_id"))
+    representatives = distinct.select("digest", F.col("user_id").alias("representative"))
+    members = lookup_join(users, representatives, ["digest"], USER).select("representative", "user_id")
+    return _for_all_members(near.union(equal), materialize(members, "members"))
 
 
 def nearest_users(ratings: DataFrame, top_k: int, orderings: int = 4, window: int = 512) -> DataFrame:
@@ -95,7 +97,7 @@ def _with_common_items(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def _for_all_members(twins: DataFrame, members: DataFrame) -> DataFrame:
     """Turn pairs of representatives into the pairs of users that they stand for."""
-    firsts = twins.join(members.toDF("user_a", "first"), "user_a")
+    firsts = salted_join(members.toDF("user_a", "first"), twins, ["user_a"], ["first"])
     both = salted_join(members.toDF("user_b", "second"), firsts, ["user_b"], ["second"])
     return both.where("user_a != user_b OR first < second").selectExpr(
         "least(first, second) AS user_a", "greatest(first, second) AS user_b", "n_common", "jaccard"

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.operators.components import connected_components
-from corater.operators.core import graph_core
 from corater.operators.graph import graph_components, graph_rank, seeded_walks
 from corater.operators.itemsets import frequent_sets
+from corater.operators.k_core import graph_core
 from corater.operators.similarity import cosine_model
 from corater.plans.inputs import event_ratings
 from corater.sources.tables import read_table

@@ -1,4 +1,4 @@
-"""Questions about folders, asked of Hadoop's file system so that any URI Spark can read will do."""
+"""The few operations on folders that jobs need, through Hadoop's file system so that any URI Spark can read will do."""
 
 import re
 import uuid
@@ -20,8 +20,9 @@ def replace_folder(rows: DataFrame, folder: str, file_format: str, **options: st
 
     A path that holds other files and was never marked is refused, so that a mistyped argument cannot cost data.
     """
-    foreign = [name for name in children(rows.sparkSession, folder) if not name.startswith(_OUTPUT_PREFIXES)]
-    if foreign and not is_complete(rows.sparkSession, folder):
+    spark = rows.sparkSession
+    unmarked = [] if is_complete(spark, folder) else children(spark, folder)
+    if foreign := [name for name in unmarked if not name.startswith(_OUTPUT_PREFIXES)]:
         raise FileExistsError(f"Will not replace {folder}: {foreign[0]} is not the output of a job.")
     marking = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     rows.write.save(folder, file_format, "overwrite", **marking, **options)

@@ -1,6 +1,5 @@
 """Ratings files, catalog files and stage folders as DataFrames, and back."""
 
-from itertools import islice
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -19,6 +18,7 @@ RATING_COLUMNS = ("user_id", "item_id", "rating")
 # The fastest level takes a fifth off the time to write lists, and makes them a tenth larger.
 _FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
+_FEW_FILES = 64
 _LARGE_GZIP_BYTES = 1 << 20
 
 
@@ -30,9 +30,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.text(path).select(F.col("value").alias("line"))
     n_tasks = spark.sparkContext.defaultParallelism
-    sizes = (file_size(spark, file) for file in lines.inputFiles() if file.endswith(".gz"))
-    large_files = list(islice((size for size in sizes if size > _LARGE_GZIP_BYTES), n_tasks))
-    return lines.repartition(n_tasks) if 0 < len(large_files) < n_tasks / 2 else lines
+    packed = [file for file in lines.inputFiles() if file.endswith(".gz")]
+    if len(packed) > _FEW_FILES:
+        return lines
+    n_large = sum(file_size(spark, file) > _LARGE_GZIP_BYTES for file in packed)
+    return lines.repartition(n_tasks) if 0 < n_large < n_tasks / 2 else lines
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -18,7 +18,8 @@ class StreamJob(ABC):
     """A streaming query with its checkpoint and its output tables, all under one `path`.
 
     Spark repeats an unfinished batch under the same id, and the tables commit each id once. A job can
-    therefore be stopped or killed at any moment without losing or doubling anything.
+    therefore be stopped or killed at any moment without losing or doubling anything. The checkpoint and
+    the tables belong together: to start afresh, take a new path.
     """
 
     # The tables whose rows arrive, in the order in which `start` takes their folders.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corater
 from corater.operators import neighbours
 from corater.operators.components import connected_components
-from corater.operators.core import graph_core
+from corater.operators.k_core import graph_core
 from corater.operators.partitioning import salted_join
 from corater.operators.ranking import number_rows
 from corater.operators.tiles import group_tiles, tile_cells
