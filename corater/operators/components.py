@@ -1,6 +1,6 @@
 """Connected components of a graph of items."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -15,20 +15,20 @@ from corater.sources.workspace import materialize
 _BATCHES_AT_ONCE = 100
 
 
-def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
+def connected_components(items: DataFrame, links: DataFrame, join: Callable = lookup_join) -> DataFrame:
     """Add to `items` the `component`: the smallest `item_id` reachable over the undirected links `item_a`, `item_b`.
 
-    Tasks first collapse the links they hold. Alternating large-star and small-star steps (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014) then finish the job, and need only about
-    logarithmically many passes even for long chains.
+    Tasks first collapse the links they hold. Alternating large-star and small-star steps (Kiveris et al., 2014)
+    then finish the job, and need only about logarithmically many passes even for long chains. They look nodes
+    up with `join`; under `salted_join` nothing is ever broadcast.
     """
     edges = links.select(F.greatest("item_a", "item_b").alias("high"), F.least("item_a", "item_b").alias("low"))
     while True:
-        edges = edges.where("high != low").distinct().mapInArrow(_collapse, "high bigint, low bigint")
+        edges = edges.where("high != low").distinct().mapInArrow(collapse_edges, "high bigint, low bigint")
         edges = materialize(edges, "edges")
         if _are_stars(edges):
             break
-        edges = _small_star(materialize(_large_star(edges), "edges"))
+        edges = _small_star(materialize(_large_star(edges, join), "edges"), join)
     labelled = items.join(edges.toDF("item_id", "component"), "item_id", "left")
     return labelled.withColumn("component", F.coalesce("component", "item_id"))
 
@@ -40,17 +40,17 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("points = 1 AND degree > 1").isEmpty()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Callable) -> DataFrame:
     """Point each node's larger neighbours at the smallest node in its neighbourhood."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    moved = lookup_join(edges, smallest, ["low"], ["high"], "left")
+    moved = join(edges, smallest, ["low"], ["high"], "left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Callable) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     smallest = _smallest_neighbours(edges)
-    moved = lookup_join(edges, smallest, ["high"], ["low"]).select("low", "smallest")
+    moved = join(edges, smallest, ["high"], ["low"]).select("low", "smallest")
     return moved.union(smallest).toDF("high", "low")
 
 
@@ -58,7 +58,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("high").agg(F.min("low").alias("smallest")), "smallest")
 
 
-def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges by ones from each of their nodes to the smallest node it reaches over them."""
     for chunk in batched(batches, _BATCHES_AT_ONCE):
         nodes, ends = np.unique(pa.Table.from_batches(chunk).columns, return_inverse=True)

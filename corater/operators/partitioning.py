@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +90,8 @@ def _hot_keys(rows: DataFrame, key: Sequence[str], n_rows: Column | int = 1) ->
     salts = {key_hash: _SALTS_PER_SHARE * math.ceil(n / share) for key_hash, n in largest.items() if n > share}
     if not salts:
         return None
-    return rows.sparkSession.createDataFrame(pa.table({"key_hash": list(salts), "salts": list(salts.values())}))
+    values = ", ".join(f"({key_hash}L, {n}L)" for key_hash, n in salts.items())
+    return rows.sparkSession.sql(f"VALUES {values} AS hot(key_hash, salts)")
 
 
 def _with_salt_count(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Sparse matrix products of which only each row's best cells are wanted, for catalogs of any size.
 
 A stripe is a short array of `items` that all get a term from one `owner`, as in the "stripes" pattern of
-Lin and Dyer, "Data-Intensive Text Processing with MapReduce". Spark sorts the stripes by owner; each
-task adds up the terms of a batch and discards the cells that can no longer be among the best.
+Lin and Dyer (2010). Spark sorts the stripes by owner; each task adds up the terms of a batch and
+discards the cells that can no longer be among the best.
 """
 
 from collections.abc import Callable, Iterator

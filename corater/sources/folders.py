@@ -24,8 +24,11 @@ def replace_folder(rows: DataFrame, folder: str, file_format: str, **options: st
     unmarked = [] if is_complete(spark, folder) else children(spark, folder)
     if foreign := [name for name in unmarked if not name.startswith(_OUTPUT_PREFIXES)]:
         raise FileExistsError(f"Will not replace {folder}: {foreign[0]} is not the output of a job.")
-    marking = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    rows.write.save(folder, file_format, "overwrite", **marking, **options)
+    rows.write.save(folder, file_format, "overwrite", **options)
+    # A committer can be configured to leave no marker.
+    if not is_complete(spark, folder):
+        file_system, marker = _resolve(spark, f"{folder}/{_MARKER}")
+        file_system.create(marker).close()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
