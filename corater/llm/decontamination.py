@@ -64,8 +64,8 @@ def find_leaks(
     within the edits. The benchmark is indexed in blocks of about `block_bytes`, and the corpus is read once per
     block without being shuffled.
 
-    Null and empty texts match nothing on either side. Repeated rows of either table count once, a null id is an id
-    like any other, and other columns are ignored.
+    Null and empty texts match nothing on either side. A repeated item counts once and a repeated document each time.
+    A null id is an id like any other, and other columns are ignored.
     """
     leaks = _leaks(docs, benchmark, rule, block_bytes)
     return leaks.select("key.doc_id", "item_id", "n_passages", "coverage", "edits", "start", "end")

@@ -64,9 +64,9 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 100, max_group: int = 40
     A character that a span covers in part goes whole. A null text becomes empty; all other columns are unchanged.
     """
     found = _with_spans(docs, min_bytes, max_group)
-    found = found.where(~F.exists("spans", lambda span: span["end"] - span["start"] == F.octet_length("text")))
     text = let(F.col("text").cast("binary"), lambda data: let(_whole_characters(data), partial(_outside, data)))
-    return found.select(*((text if name == "text" else F.col("rest")[name]).alias(name) for name in docs.columns))
+    remains = F.explode(F.filter(F.array(text), lambda left: (left != "") | (F.size("spans") == 0)))
+    return found.select(*((remains if name == "text" else F.col("rest")[name]).alias(name) for name in docs.columns))
 
 
 def _with_spans(docs: DataFrame, min_bytes: int, max_group: int) -> DataFrame:
