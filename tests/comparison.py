@@ -1,5 +1,7 @@
 """Comparing a DataFrame with what DuckDB computes from the same tables."""
 
+from collections.abc import Iterable
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -8,11 +10,11 @@ from pyspark.sql import DataFrame
 from corater.sources.tables import TABLE_COLUMNS
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLE_COLUMNS) -> pa.Table:
     """The result of DuckDB's SQL over the tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_COLUMNS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql))
 
