@@ -42,10 +42,10 @@ _STEP_EXAMPLES = 8
 class Ftrl:
     """The per-coordinate learning rate `alpha / (beta + sqrt(n))`, the elastic-net penalties and the passes."""
 
-    alpha: float = 2.0
-    beta: float = 0.1
-    l1: float = 0.02
-    l2: float = 0.01
+    alpha: float = 1.0
+    beta: float = 1.0
+    l1: float = 0.1
+    l2: float = 1.0
     passes: int = 3
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -69,7 +69,9 @@ class LanguageClassifier:
         return np.stack([np.bincount(text, row, len(strings)) for row in terms], axis=1) / self.temperature
 
 
-def train_language_classifier(docs: DataFrame, *, max_examples: int = 16_000, ftrl: Ftrl = Ftrl()) -> LanguageClassifier:
+def train_language_classifier(
+    docs: DataFrame, *, max_examples: int = 16_000, ftrl: Ftrl = Ftrl()
+) -> LanguageClassifier:
     """Learn `lang` from `text`. Rows without a language or without a letter are ignored.
 
     Document frequencies are counted over all other rows. Weights and temperature are fitted on at most `max_examples`
@@ -82,16 +84,17 @@ def train_language_classifier(docs: DataFrame, *, max_examples: int = 16_000, ft
     sizes = dict(sorted(known.groupBy("lang").count().take(_MAX_LANGUAGES + 1)))
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"At most {_MAX_LANGUAGES} languages can be learned.")
-    if not sizes:
-        return LanguageClassifier([], np.ones(_FEATURES), np.zeros((_FEATURES, 0)))
     labelled = labelled.where(F.col("text").rlike(_LETTER))
-    idf = _inverse_document_frequencies(labelled.select("text"))
+    crowding = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")] if sizes else 1
+    sample = store(sample_texts(labelled, known, max_examples, crowding), "examples")
+    if not (languages := sorted(row.lang for row in sample.select("lang").distinct().collect())):
+        return LanguageClassifier([], np.ones(_FEATURES), np.zeros((_FEATURES, 0)))
 
-    numbered = known.select("doc_id", (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).alias("label"))
-    sample = sample_texts(labelled, numbered, max_examples, F.lit(list(sizes.values()))[F.col("label")])
-    sample = store(sample.select(F.xxhash64("doc_id", "label").alias("draw"), "label", "text"), "examples")
+    idf = _inverse_document_frequencies(labelled.select("text"))
+    label = F.array_position(F.lit(languages), F.col("lang")) - 1
+    sample = sample.select(F.xxhash64("doc_id", "lang").alias("draw"), label.alias("label"), "text")
     held_back = hash_bucket(_CALIBRATION_FOLDS, "text") == 0
-    classifier = LanguageClassifier(list(sizes), idf, _fit(sample.where(~held_back), idf, len(sizes), ftrl))
+    classifier = LanguageClassifier(languages, idf, _fit(sample.where(~held_back), idf, len(languages), ftrl))
     return replace(classifier, temperature=_temperature(sample.where(held_back), classifier))
 
 
@@ -186,8 +189,11 @@ def _ftrl_pass(examples: pa.Table, state: np.ndarray, idf: np.ndarray, ftrl: Ftr
 
 def _temperature(examples: DataFrame, classifier: LanguageClassifier) -> float:
     """The temperature of least log loss. Targets are softened as by Platt, so flawless examples leave some doubt."""
-    scored = map_texts(examples, lambda strings: {"logits": to_vectors(classifier.logits(strings))}, "logits array<double>")
-    scored, n_languages = scored.toArrow(), len(classifier.languages)
+
+    def score(strings: pa.Array) -> dict:
+        return {"logits": to_vectors(classifier.logits(strings))}
+
+    scored, n_languages = map_texts(examples, score, "logits array<double>").toArrow(), len(classifier.languages)
     if not len(scored):
         return 1.0
     logits = from_vectors(scored["logits"].combine_chunks(), n_languages)
