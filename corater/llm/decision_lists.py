@@ -113,8 +113,9 @@ def _candidate_conditions(examples: DataFrame, statistics: Sequence[str]) -> Dat
         *(F.sum(name).over(upward).alias(f"{name}_below") for name in "pn"),
         *(F.sum(name).over(whole).alias(f"{name}_all") for name in "pn"),
     )
-    sides = "stack(2, false, p_below, n_below, true, p_all - p_below, n_all - n_below) AS (above, n_positive, n_covered)"
-    conditions = cuts.where("threshold IS NOT NULL").selectExpr("*", sides).where("n_positive > 0")
+    sides = F.expr("stack(2, false, p_below, n_below, true, p_all - p_below, n_all - n_below)")
+    conditions = cuts.select("*", sides.alias("above", "n_positive", "n_covered"))
+    conditions = conditions.where("threshold IS NOT NULL AND n_positive > 0")
     return conditions.withColumn("gain", F.expr("n_positive * log2(try_divide(n_positive * n_all, n_covered * p_all))"))
 
 

@@ -121,7 +121,7 @@ def _with_parents(numbered: DataFrame) -> DataFrame:
     votes = found.groupBy("message_id", "quoted", "level").agg(F.sum("length").alias("length"))
     best = votes.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "length", "quoted", "level")).alias("best"))
 
-    before = numbered.select((F.col("message_id") + 1).alias("message_id"), "message.conv_id", as_parent.alias("before"))
+    before = numbered.select(F.expr("message_id + 1 AS message_id"), "message.conv_id", as_parent.alias("before"))
     linked = numbered.drop("passages").join(best, "message_id", "left").join(before, "message_id", "left")
     previous = F.when(F.col("conv_id").eqNullSafe(F.col("message.conv_id")), F.col("before"))
     linked = linked.withColumn("parent", F.coalesce("best.quoted", previous))

@@ -133,5 +133,6 @@ def _longest_fit(site_rules: Sequence[SiteRule]) -> Column:
 
     dotted_host, cases = F.concat(F.lit("."), "host"), F.when(F.lit(False), outcome("", ""))
     for verdict, host, path in sorted(site_rules, key=lambda rule: -len(rule.host + rule.path)):
-        cases = cases.when(dotted_host.endswith(f".{host}") & F.col("path").startswith(path), outcome(host + path, verdict))
+        fits = dotted_host.endswith(f".{host}") & F.col("path").startswith(path)
+        cases = cases.when(fits, outcome(host + path, verdict))
     return cases
