@@ -1,9 +1,9 @@
 """The suffix array of a collection of strings, built one column of symbols at a time.
 
 This is the construction of Bauer, Cox and Rosone (2011), with common prefixes as in Cox, Garofalo, Rosone and
-Sciortino (2016). Round `j` inserts every string's suffix of length `j` into the collection's Burrows-Wheeler
-transform. Memory holds the strings, one entry for each and one block of rows; the rows lie in files, which a round
-reads and writes once from front to back.
+Sciortino (2016). Each round extends every string's latest suffix by one symbol and inserts it into the collection's
+Burrows-Wheeler transform. While it runs, memory holds the strings, one entry for each and one block of rows; the rows
+lie in files, which a round reads and writes once from front to back.
 """
 
 import os
@@ -28,33 +28,53 @@ class Rows(NamedTuple):
     symbol: np.ndarray
     # The length of the prefix that it shares with the suffix in the row above.
     common: np.ndarray
-    # Where it starts in the marked text.
-    start: np.ndarray
 
 
-def sorted_suffixes(marked: np.ndarray, block_rows: int = _BLOCK_ROWS) -> Rows:
+def sorted_suffixes(marked: np.ndarray, block_rows: int = _BLOCK_ROWS) -> tuple[np.ndarray, np.ndarray]:
     """Sort all suffixes, the empty ones too, of the strings in `marked`, each of which follows an `END_MARK`.
 
-    Equal suffixes keep the order of their strings.
+    Returns where each suffix starts, and the length of the prefix that it shares with the one before. Of equal
+    suffixes, that of the longer string comes first, then that of the earlier.
     """
     marks = np.flatnonzero(marked == END_MARK)
-    start = np.append(marks[1:], len(marked)).astype(np.uint32)
-    above = below = np.zeros(len(marks), np.min_scalar_type(int((start - marks).max())))
-    row = np.arange(len(marks))
-    types = (marked.dtype, above.dtype, start.dtype)
+    ends = np.append(marks[1:], len(marked))
+    longest_first = np.argsort(marks - ends, kind="stable")
+    ends, sizes = ends[longest_first], (ends - marks)[longest_first]
+    rows = _transform(marked, ends, sizes, block_rows)
+    return _suffix_starts(rows.symbol, ends), rows.common
+
+
+def _transform(marked: np.ndarray, ends: np.ndarray, sizes: np.ndarray, block_rows: int) -> Rows:
+    """Shorter strings join in later rounds, so that all finish together and no round carries finished strings."""
+    types = (marked.dtype, np.min_scalar_type(int(sizes[0])))
+    (rank, start), (above, below), n_joined = np.empty((2, 0), np.int64), np.empty((2, 0), types[1]), 0
     with ExitStack() as stack:
         old, new = ([stack.enter_context(_spill_file()) for _ in types] for _ in range(2))
-        while len(row):
-            inserted = Rows(marked[start - 1], above, start)
+        for remaining in range(sizes[0], 0, -1):
+            # Empty suffixes are the first rows, and share nothing with their neighbours.
+            joining = np.arange(n_joined, n_joined := np.count_nonzero(sizes >= remaining))
+            row, start = np.append(joining, n_joined + rank), np.append(ends[joining], start)
+            above, below = (np.append(np.zeros_like(joining, types[1]), shared) for shared in (above, below))
+            inserted = Rows(marked[start - 1], above)
             blocks = _written(_merged(_read(old, types, block_rows), inserted, row, below), new)
-            goes_on = inserted.symbol != END_MARK
-            row, above, below = _step_back(blocks, row[goes_on], inserted.symbol[goes_on], above.dtype)
-            order = np.argsort(row)
-            row, above, below, start = len(marks) + row[order], above[order], below[order], start[goes_on][order] - 1
-            old, new = new, old
+            rank, above, below = _step_back(blocks, row, inserted.symbol, types[1])
+            order = np.argsort(inserted.symbol, kind="stable")
+            rank, above, below, start, old, new = rank[order], above[order], below[order], start[order] - 1, new, old
         return next(_read(old, types, len(marked)))
 
 
+def _suffix_starts(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Walk all strings back from their ends: the k-th row with a symbol extends to the k-th that starts with it."""
+    extended, starts = np.empty((2, len(symbols)), np.int64)
+    extended[np.argsort(symbols, kind="stable")] = len(ends) + np.arange(len(symbols))
+    row, start = np.arange(len(ends)), ends
+    while len(row):
+        starts[row] = start
+        goes_on = symbols[row] != END_MARK
+        row, start = extended[row[goes_on]], start[goes_on] - 1
+    return starts
+
+
 def _merged(blocks: Iterable[Rows], inserted: Rows, row: np.ndarray, below: np.ndarray) -> Iterator[Rows]:
     """The old rows with new ones at the places `row`, which share `below` symbols with the rows under them."""
     n_old_above = row - np.arange(len(row))
@@ -83,39 +103,37 @@ def _step_back(blocks: Iterable[Rows], row: np.ndarray, symbol: np.ndarray, comm
     symbol, which carries the least common prefix of the rows that it stands for.
     """
     rank, (above, below) = np.zeros(len(row), np.int64), np.zeros((2, len(row)), common_type)
-    symbols, common, entries = np.empty(0, np.uint8), np.empty(0, common_type), np.empty(0, np.int32)
-    passed, base = np.zeros(256, np.int64), 0
+    symbols, common = np.empty(0, np.uint8), np.empty(0, common_type)
+    (at, entry), passed, base = np.empty((2, 0), np.int64), np.zeros(256, np.int64), 0
     for block in blocks:
-        first, end = np.searchsorted(row, [base, base + len(block.symbol)])
-        fresh = np.full(len(block.symbol), -1, np.int32)
-        fresh[row[first:end] - base] = np.arange(first, end)
-        symbols, entries = np.concatenate([symbols, block.symbol]), np.concatenate([entries, fresh])
+        fresh = np.arange(*np.searchsorted(row, [base, base + len(block.symbol)]))
+        at, entry = np.append(at, row[fresh] - base + len(symbols)), np.append(entry, fresh)
+        symbols = np.append(symbols, block.symbol)
         common = np.concatenate([common, block.common, np.zeros(1, common_type)])
         order = np.argsort(symbols, kind="stable")
         piles = np.append(np.searchsorted(symbols, _BYTES, sorter=order), len(order))
 
-        place = np.flatnonzero((entries >= 0).take(order))
-        place = place[np.argsort(-order[place])]
-        at = order[place]
-        pile, entry = symbols[at].astype(np.intp), entries[at]
+        is_asked, place, pile = np.zeros(len(symbols), dtype=bool), np.empty_like(at), symbols[at]
+        is_asked[at] = True
+        place[np.argsort(pile, kind="stable")] = np.flatnonzero(is_asked.take(order))
         rank[entry] = passed[pile] + place - piles[pile]
         has = place > piles[pile]
         above[entry[has]] = 1 + _least_between(common, order[place[has] - 1], at[has])
-        has = place + 1 < piles[pile + 1]
+        has = place + 1 < piles[1:][pile]
         below[entry[has]] = 1 + _least_between(common, at[has], order[place[has] + 1])
 
         sizes = np.diff(piles)
         last = np.sort(order[piles[1:][sizes > 0] - 1])
-        common = np.minimum.reduceat(common[:-1], np.append(0, last[:-1] + 1))
-        symbols, entries = symbols[last], entries[last]
+        symbols, common = symbols[last], np.minimum.reduceat(common[:-1], np.append(0, last[:-1] + 1))
+        at, entry = np.searchsorted(last, at[~has]), entry[~has]
         passed, base = passed + np.maximum(sizes - 1, 0), base + len(block.symbol)
     passed[symbols] += 1
     return (np.cumsum(passed) - passed)[symbol] + rank, above, below
 
 
 def _least_between(common: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """The prefix that pairs of rows share. In falling order of rows, nothing between the pairs is scanned."""
-    return np.minimum.reduceat(common, np.column_stack([upper, lower]).ravel() + 1)[::2]
+    """The prefix that rising pairs of rows share. Taken from the last, nothing between the pairs is scanned."""
+    return np.minimum.reduceat(common, np.column_stack([upper, lower])[::-1].ravel() + 1)[::2][::-1]
 
 
 def _read(files: list[BinaryIO], types: tuple[np.dtype, ...], n_rows: int) -> Iterator[Rows]:

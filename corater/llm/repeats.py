@@ -4,13 +4,14 @@ A *window* is the string of `min_bytes` bytes at some place of a text. No task c
 they are dealt out by *anchor*: the window's stretch of about a third its length with the smallest hash. Equal windows
 have equal anchors, and consecutive windows mostly share one; those travel together as a *segment*.
 
-1. Anchors alone are shuffled. One that occurs once rules out a repeat, and its text never moves.
-2. The other segments are cut from their texts, and copies of a segment are reduced to the earliest.
-3. Segments are grouped by anchor, and crowded groups are divided by the bytes around it.
-4. Tasks build the suffix array of a few thousand segments at a time. Suffixes that share `min_bytes` are adjacent
-   there, and the earliest of them is a first occurrence. All other windows of step 2 are repeats.
-
-Hashes only decide where a segment goes. Whether two windows are equal is decided on their bytes.
+1. Later copies of a whole text are set aside; all their windows are repeats.
+2. Anchors alone are shuffled. One that occurs once rules out a repeat, and its bytes are never sorted.
+3. The other segments are cut from their texts, and copies of a segment are reduced to the earliest.
+4. Segments are grouped by anchor, and crowded groups are divided by the bytes around it.
+5. Tasks build the suffix array of a few thousand segments at a time. Suffixes that share a window are adjacent
+   there, and the earliest of them is a first occurrence. All other windows of step 3 are repeats.
+
+Whole texts are compared by SHA-256. Other hashes only decide where a segment goes, never whether it repeats.
 """
 
 import math
@@ -19,22 +20,43 @@ from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.llm.bwt import END_MARK, sorted_suffixes
 from corater.llm.corpus import text_slices, whole_text
 from corater.llm.frames import let, store
-from corater.llm.ragged import byte_view, list_array, owner_at, owners, portions, run_offsets, struct_array
-from corater.operators.partitioning import lookup_join, spread
+from corater.llm.ragged import (
+    binary_array,
+    byte_view,
+    list_array,
+    offsets_of,
+    owner_at,
+    owners,
+    portions,
+    ranges,
+    run_offsets,
+    struct_array,
+)
+from corater.operators.partitioning import lookup_join, parallelism, salted_join, spread
 
 # Texts are ordered and joined by these two columns.
 _KEY = ["doc", "version"]
 _RUN = "doc bigint, version int, start int, n_windows int"
 
-_ANCHOR_SLICE_BYTES = 1 << 24
-_HASHED_AT_ONCE = 1 << 15
+# A run of windows on its way to the others with its anchor. There is one for about every 35 bytes of text, so they
+# are shuffled in parcels of these records rather than as rows.
+_RUN_FIELDS = [("doc", "<i8"), ("version", "<i4"), ("start", "<i4"), ("n_windows", "<i4"), ("anchor_at", "<i4")]
+_ROUTED_RUN = np.dtype([*_RUN_FIELDS, ("is_shared", "?"), ("route", "<u8")])
+
+# Opens the short name that stands for an anchor in a suffix array. It is no byte of UTF-8.
+_NAME_MARK = 0xFE
+_NAME_BYTES = 3
+
+_ANCHOR_SLICE_BYTES = 1 << 23
+_HASHED_AT_ONCE = 1 << 14
 _PLACE_MASK = np.uint64((1 << 20) - 1)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEGMENTS_AT_ONCE = 4096
@@ -42,7 +64,7 @@ _RUNS_AT_ONCE = 1 << 18
 
 
 def find_repeats(docs: DataFrame, *, min_bytes: int = 100, max_group: int = 4096) -> DataFrame:
-    """Find the bytes covered by a string of `min_bytes` that also starts earlier: at a smaller `doc_id`, or in its text.
+    """Find the bytes under a string of `min_bytes` that also starts earlier: at a smaller `doc_id`, or in its text.
 
     Returns `doc_id`, `n_bytes`, `spans` (the maximal covered runs, as `start` and `end` in UTF-8 bytes) and `kept`,
     the remaining bytes. Occurrences may overlap but never cross texts. At most `max_group` different segments with
@@ -80,57 +102,74 @@ def _with_spans(docs: DataFrame, min_bytes: int, max_group: int) -> DataFrame:
         F.struct("*").dropFields("text").alias("rest"),
     )
     keyed, anchor_bytes = rows.drop("rest"), 1 << (max(min_bytes // 3, 1).bit_length() - 1)
-    suspects = store(_runs_with_shared_anchors(keyed, min_bytes, anchor_bytes), "suspects")
+    digests = keyed.selectExpr(*_KEY, "bigint(octet_length(text)) AS n_bytes", "unhex(sha2(text, 256)) AS digest")
+    digests = store(digests.where(F.col("n_bytes") >= min_bytes), "digests")
+    copies = store(_later_copies(digests), "copies")
+    originals = lookup_join(keyed, copies, _KEY, _KEY, "left_anti")
+    n_buckets = max((digests.agg(F.sum("n_bytes")).first()[0] or 0) // _ANCHOR_SLICE_BYTES, parallelism(docs))
+    suspects = store(_runs_with_shared_anchors(originals, min_bytes, anchor_bytes, n_buckets), "suspects")
+
     cut = keyed.join(suspects.hint("shuffle_hash"), _KEY)
     segments = cut.mapInArrow(partial(_cut_segments, min_bytes=min_bytes), f"{_RUN}, anchor_at int, segment binary")
     grouped = reduce(DataFrame.unionByName, _bounded_groups(segments, min_bytes, anchor_bytes, max_group))
     firsts = spread(grouped, "group").sortWithinPartitions("group")
-    firsts = firsts.mapInArrow(partial(_first_occurrences, min_bytes=min_bytes), _RUN)
+    firsts = firsts.mapInArrow(partial(_first_occurrences, min_bytes=min_bytes, anchor_bytes=anchor_bytes), _RUN)
     firsts = firsts.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "n_windows")).alias("firsts"))
     schema = "doc bigint, version int, spans array<struct<start: bigint, end: bigint>>"
     spans = suspects.join(firsts, _KEY, "left").mapInArrow(partial(_covered_spans, min_bytes=min_bytes), schema)
-    found = rows.join(store(spans, "spans").hint("shuffle_hash"), _KEY, "left")
+    found = rows.join(store(spans, "spans").union(copies).hint("shuffle_hash"), _KEY, "left")
     return found.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _runs_with_shared_anchors(keyed: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
+def _later_copies(digests: DataFrame) -> DataFrame:
+    """The texts that equal an earlier one, each with the single span that covers it."""
+    firsts = digests.groupBy("digest").agg(F.min(F.struct(*_KEY)).alias("first"))
+    later = salted_join(digests, firsts, ["digest"], _KEY).where(F.struct(*_KEY) != F.col("first"))
+    return later.selectExpr(*_KEY, "array(named_struct('start', 0L, 'end', n_bytes)) AS spans").distinct()
+
+
+def _runs_with_shared_anchors(keyed: DataFrame, min_bytes: int, anchor_bytes: int, n_buckets: int) -> DataFrame:
     """For each text, the `runs` of windows whose anchor occurs elsewhere too."""
-    find = partial(_anchor_runs, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
-    runs = keyed.mapInArrow(find, f"{_RUN}, anchor_at int, route bigint, is_shared boolean")
-    runs = runs.withColumn("n_met", F.count("*").over(Window.partitionBy("route"))).where("is_shared OR n_met > 1")
-    return runs.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "n_windows", "anchor_at")).alias("runs"))
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _ANCHOR_SLICE_BYTES):
+            runs = _routed_runs(batch, min_bytes, anchor_bytes)
+            keys = np.sort((runs["route"] >> 8) % n_buckets << 32 | np.arange(len(runs), dtype=np.uint64))
+            bucket, order = (keys >> 32).astype(np.int32), keys.astype(np.uint32)
+            offsets = run_offsets(bucket)
+            parcels = binary_array(runs.take(order).view(np.uint8), offsets * runs.itemsize)
+            yield pa.record_batch({"bucket": bucket[offsets[:-1]], "parcel": parcels})
+
+    def meet(parcels: pa.Table) -> pa.Table:
+        runs = byte_view(parcels["parcel"].combine_chunks())[0].view(_ROUTED_RUN)
+        shared = runs[runs["is_shared"] | pd.Index(runs["route"]).duplicated(keep=False)]
+        return pa.table({name: shared[name].copy() for name, _ in _RUN_FIELDS})
+
+    sent = keyed.mapInArrow(send, "bucket int, parcel binary").repartitionById(parallelism(keyed), "bucket")
+    met = sent.groupBy("bucket").applyInArrow(meet, f"{_RUN}, anchor_at int").repartition(*_KEY)
+    return met.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "n_windows", "anchor_at")).alias("runs"))
 
-def _anchor_runs(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+
+def _routed_runs(batch: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> np.ndarray:
     """The runs of windows that share an anchor, with the `route` on which they meet the anchor's other runs.
 
     Of the runs with one anchor in a batch, which are known to be shared, only one takes the anchor's route. The
     rest are scattered, so that a passage that is in every text makes no hot key.
     """
-    for batch in text_slices(batches, _ANCHOR_SLICE_BYTES):
-        data, offsets = byte_view(batch["text"])
-        bases = range(0, len(data) - min_bytes + 1, _HASHED_AT_ONCE)
-        if not bases:
-            continue
-        parts = [_runs_from(base, data, offsets, min_bytes, anchor_bytes) for base in bases]
-        start, n_windows, anchor_at, route = map(np.concatenate, zip(*parts))
-        _, first, which, copies = np.unique(route, return_index=True, return_inverse=True, return_counts=True)
-        scatter = np.arange(len(route), dtype=np.uint64) + route.sum()
-        scatter[first] = 0
-        text = owner_at(offsets, start)
-        numbers = {"start": start - offsets[text], "n_windows": n_windows, "anchor_at": anchor_at}
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(text) for name in _KEY},
-                **{name: column.astype(np.int32) for name, column in numbers.items()},
-                "route": (route + scatter).view(np.int64),
-                "is_shared": copies[which] > 1,
-            }
-        )
+    data, offsets = byte_view(batch["text"])
+    if not (bases := range(0, len(data) - min_bytes + 1, _HASHED_AT_ONCE)):
+        return np.empty(0, _ROUTED_RUN)
+    parts = [_runs_from(base, data, offsets, min_bytes, anchor_bytes) for base in bases]
+    start, n_windows, anchor_at, anchor = map(np.concatenate, zip(*parts))
+    is_later, is_shared = (pd.Index(anchor).duplicated(keep) for keep in ("first", False))
+    route = anchor + is_later * (np.arange(len(anchor), dtype=np.uint64) * _MULTIPLIER + anchor.sum())
+    text = owner_at(offsets, start)
+    keys = [batch[name].to_numpy()[text] for name in _KEY]
+    return np.rec.fromarrays([*keys, start - offsets[text], n_windows, anchor_at, is_shared, route], _ROUTED_RUN)
 
 
 def _runs_from(base: int, data: np.ndarray, offsets: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple:
-    """Start, number of windows, offset of the anchor and its hash, for the runs that start in a stretch of the texts."""
+    """Start, number of windows, offset of the anchor and its hash, for the runs that start in a stretch of text."""
     # One window before the stretch tells whether a run starts with it, and those after it let its last run end.
     low = max(base - 1, 0)
     hashes = data[low : base + _HASHED_AT_ONCE + 2 * min_bytes].astype(np.uint64)
@@ -206,20 +245,16 @@ def _distinct_segments(segments: DataFrame, min_bytes: int, width: int) -> DataF
     return pieces.groupBy(*content).agg(F.min("place").alias("place")).select(*content, "place.*")
 
 
-def _first_occurrences(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _first_occurrences(rows: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
     """The runs of windows that occur nowhere earlier, given segments sorted by group."""
-    waiting = []
-    for batch in _whole_groups(batches):
+    for batch in _whole_groups(rows):
         sizes = np.diff(run_offsets(batch["group"].to_numpy()))
         # The windows of one segment hold their anchor at different offsets, so no two of them are equal.
         alone = np.repeat(sizes == 1, sizes)
         yield batch.select([*_KEY, "start", "n_windows"]).filter(alone)
-        waiting.append(batch.filter(~alone))
-        if sum(map(len, waiting)) >= _SEGMENTS_AT_ONCE:
-            yield _earliest_windows(pa.concat_batches(waiting), min_bytes)
-            waiting = []
-    if sum(map(len, waiting)):
-        yield _earliest_windows(pa.concat_batches(waiting), min_bytes)
+        others, offsets = batch.filter(~alone), offsets_of(sizes[sizes > 1])
+        for groups in portions(np.diff(offsets), _SEGMENTS_AT_ONCE):
+            yield _earliest_windows(others[offsets[groups.start] : offsets[groups.stop]], min_bytes, anchor_bytes)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,14 +268,13 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from held
 
 
-def _earliest_windows(segments: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
-    data, offsets = byte_view(segments["segment"])
-    marked, marks = np.insert(data, offsets[:-1], END_MARK), offsets + np.arange(len(offsets))
-    suffixes = sorted_suffixes(marked)
-    string = np.cumsum(suffixes.common < min_bytes)
-    segment = owners(np.diff(marks))[suffixes.start - 1]
-    is_window = suffixes.start + min_bytes <= marks[segment + 1]
-    at, segment, equal = suffixes.start[is_window], segment[is_window], run_offsets(string[is_window])
+def _earliest_windows(segments: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
+    marked, window_bytes = _with_named_anchors(segments, anchor_bytes), min_bytes - anchor_bytes + _NAME_BYTES
+    marks = np.append(np.flatnonzero(marked == END_MARK), len(marked))
+    start, common = sorted_suffixes(marked)
+    segment = owners(np.diff(marks))[start - 1]
+    is_window = start + window_bytes <= marks[segment + 1]
+    at, segment, equal = start[is_window], segment[is_window], run_offsets(np.cumsum(common < window_bytes)[is_window])
 
     keys = np.column_stack([segments[name].to_numpy() for name in _KEY])
     text_rank, to_text = np.unique(keys, axis=0, return_inverse=True)[1], segments["start"].to_numpy() - marks[:-1] - 1
@@ -254,6 +288,21 @@ def _earliest_windows(segments: pa.RecordBatch, min_bytes: int) -> pa.RecordBatc
     return pa.record_batch({name: segments[name].take(segment) for name in _KEY} | numbers)
 
 
+def _with_named_anchors(segments: pa.RecordBatch, anchor_bytes: int) -> np.ndarray:
+    """The segments behind end marks, with each distinct anchor replaced by a short name.
+
+    Every window holds its whole anchor, so the same windows are equal. Sorting costs the square of a string's length.
+    """
+    data, offsets = byte_view(segments["segment"])
+    marked = np.insert(data, offsets[:-1], END_MARK)
+    number = np.arange(len(segments))
+    anchor = offsets[:-1] + number + 1 + segments["anchor_at"].to_numpy()
+    inside = ranges(anchor, np.full_like(anchor, anchor_bytes))
+    name = np.unique(marked[inside].view(f"V{anchor_bytes}"), return_inverse=True)[1]
+    spelled = np.column_stack([np.full_like(name, _NAME_MARK), *np.unravel_index(name, (_NAME_MARK, _NAME_MARK))])
+    return np.insert(np.delete(marked, inside), np.repeat(anchor - number * anchor_bytes, _NAME_BYTES), spelled.ravel())
+
+
 def _covered_spans(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """The bytes under the windows that lie in a text's `runs` but not in its `firsts`, for texts that have any."""
     for whole in batches:
