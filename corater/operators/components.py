@@ -1,7 +1,6 @@
 """Connected components of a graph of items."""
 
 from collections.abc import Callable, Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -9,26 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.operators.partitioning import lookup_join
+from corater.operators.tiles import block_count
 from corater.sources.workspace import materialize
 
-# Arrow batches collapsed together; about a million edges at Spark's default batch size.
-_BATCHES_AT_ONCE = 100
+# A task collapses about this many edges together.
+_EDGES_AT_ONCE = 1_000_000
 
 
 def connected_components(items: DataFrame, links: DataFrame, join: Callable = lookup_join) -> DataFrame:
     """Add to `items` the `component`: the smallest `item_id` reachable over the undirected links `item_a`, `item_b`.
 
-    Tasks first collapse the links they hold. Alternating large-star and small-star steps (Kiveris et al., 2014)
-    then finish the job, and need only about logarithmically many passes even for long chains. They look nodes
-    up with `join`; under `salted_join` nothing is ever broadcast.
+    Tasks first collapse the links, a million at a time. Alternating large-star and small-star steps (Kiveris et al.,
+    2014) then join what different tasks found, and need only about logarithmically many passes even for long chains.
+    They look nodes up with `join`; under `salted_join` nothing is ever broadcast.
     """
     edges = links.select(F.greatest("item_a", "item_b").alias("high"), F.least("item_a", "item_b").alias("low"))
     while True:
-        edges = edges.where("high != low").distinct().mapInArrow(collapse_edges, "high bigint, low bigint")
-        edges = materialize(edges, "edges")
-        if _are_stars(edges):
+        edges = materialize(edges.where("high != low"), "edges")
+        n_tasks = block_count(edges.count(), _EDGES_AT_ONCE)
+        edges = materialize(edges.coalesce(n_tasks).mapInArrow(collapse_edges, "high bigint, low bigint"), "edges")
+        if n_tasks == 1 or _are_stars(edges):
             break
-        edges = _small_star(materialize(_large_star(edges, join), "edges"), join)
+        edges = _small_star(materialize(_large_star(edges, join), "edges"), join).distinct()
     labelled = items.join(edges.toDF("item_id", "component"), "item_id", "left")
     return labelled.withColumn("component", F.coalesce("component", "item_id"))
 
@@ -60,7 +61,11 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 def collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges by ones from each of their nodes to the smallest node it reaches over them."""
-    for chunk in batched(batches, _BATCHES_AT_ONCE):
+    for first in batches:
+        chunk, n_edges = [first], len(first)
+        while n_edges < _EDGES_AT_ONCE and (batch := next(batches, None)) is not None:
+            chunk.append(batch)
+            n_edges += len(batch)
         nodes, ends = np.unique(pa.Table.from_batches(chunk).columns, return_inverse=True)
         root = np.arange(len(nodes))
         while not np.array_equal(*(roots := root[ends])):
