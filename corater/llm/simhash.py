@@ -66,13 +66,12 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, shard_size: int) -
     shards = _shards(distinct, max_distance, shard_size)
     schema = "bucket bigint, shard int, n_shards bigint, members array<bigint>, parents array<int>"
     trees = store(shards.mapInArrow(_grow_trees, schema), "trees")
-    shared = trees.where("shard < n_shards - 1").drop("n_shards")
-    visitors = trees.where("shard > 0").select(
-        "bucket", each_number_below(F.col("shard")).alias("shard"), F.col("members").alias("queries")
-    )
-    nodes = shared.select(F.explode("members"))
-    visits = lookup_join(spread(visitors, "shard", "queries"), shared, ["bucket", "shard"], ["queries"], size_of=nodes)
-    searches = visits.select("members", "parents", "queries").union(trees.select("members", "parents", "members"))
+    searches = trees.select("members", "parents", F.col("members").alias("queries"))
+    if not (shared := trees.where("shard < n_shards - 1").drop("n_shards")).isEmpty():
+        visitors = trees.where("shard > 0").select("bucket", each_number_below(F.col("shard")), "members")
+        visitors, nodes = spread(visitors.toDF("bucket", "shard", "queries")), shared.select(F.explode("members"))
+        visits = lookup_join(visitors, shared, ["bucket", "shard"], ["queries"], size_of=nodes)
+        searches = searches.union(visits.select(*searches.columns))
     links = searches.mapInArrow(lambda rows: collapse_edges(_near_pairs(rows, max_distance)), "high bigint, low bigint")
     return links.toDF("item_a", "item_b")
 
