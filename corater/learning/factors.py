@@ -46,11 +46,10 @@ class RatingModel:
         error = F.col("rating") - biases.mean - F.col("bias") - F.col("item_bias")
         errors = known.select(*PAIR, error.alias("error"))
 
-        catalog = small_catalog(items)
-        if catalog is None:
-            user_factors, item_factors = _alternate_by_joins(errors, items, rank, sweeps, factor_penalty)
-        else:
-            user_factors, item_factors = _alternate_in_blocks(errors, catalog, rank, sweeps, factor_penalty)
+        start = F.array(*(_START_SCALE * F.xxhash64("item_id", F.lit(i)) / 2.0**63 for i in range(rank)))
+        alternate = _alternate_by_joins if small_catalog(items) is None else _alternate_in_blocks
+        first_factors = items.select("item_id", start.alias("factors"))
+        user_factors, item_factors = alternate(errors, first_factors, rank, sweeps, factor_penalty)
         return cls(biases.mean, rank, users.join(user_factors, "user_id"), items.join(item_factors, "item_id"))
 
     @classmethod
@@ -87,7 +86,7 @@ def _ridge(equations: np.ndarray, penalty: float) -> np.ndarray:
 
 
 def _alternate_by_joins(
-    errors: DataFrame, items: DataFrame, rank: int, sweeps: int, penalty: float
+    errors: DataFrame, item_factors: DataFrame, rank: int, sweeps: int, penalty: float
 ) -> tuple[DataFrame, DataFrame]:
     errors = materialize(errors, "errors")
 
@@ -101,19 +100,18 @@ def _alternate_by_joins(
         equations = F.concat(*(vector_sum("extended", rank + 1, f"extended[{i}]") for i in range(rank)))
         return materialize(terms.groupBy(own).agg(solved(equations).alias("factors")), "factors")
 
-    start = F.array(*(_START_SCALE * F.xxhash64("item_id", F.lit(i)) / 2.0**63 for i in range(rank)))
-    item_factors = items.select("item_id", start.alias("factors"))
     for _ in range(sweeps):
         item_factors = refit("item_id", "user_id", refit("user_id", "item_id", item_factors))
     return refit("user_id", "item_id", item_factors), item_factors
 
 
 def _alternate_in_blocks(
-    errors: DataFrame, items: np.ndarray, rank: int, sweeps: int, penalty: float
+    errors: DataFrame, first_factors: DataFrame, rank: int, sweeps: int, penalty: float
 ) -> tuple[DataFrame, DataFrame]:
     """With all item factors at hand, a task fits its users and sums the items' equations in the same pass."""
     histories = materialize(pack_histories(errors, USER, F.col("error")), "histories")
-    item_factors = np.random.default_rng(0).uniform(-_START_SCALE, _START_SCALE, (len(items), rank))
+    start = first_factors.toArrow().sort_by("item_id")
+    items, item_factors = start["item_id"].to_numpy(), from_vectors(start["factors"].combine_chunks(), rank)
 
     def fitted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for block in history_blocks(batches, items):

@@ -1,19 +1,23 @@
-"""Taste groups: k-means over users, each a vector of unit length with equal entries at the items they rated."""
+"""Taste groups: k-means over users, each a vector of unit length with equal entries at the items they rated.
+
+Vectors and means are rows keyed by item, so every item is a dimension of its own and no history is ever one row.
+"""
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.arithmetic import hash_bucket
+from corater.functions.vectors import vector_sum
 from corater.operators.partitioning import lookup_join
-from corater.operators.ratings import USER
+from corater.operators.ratings import PAIR, USER, history_sizes
 from corater.sources.workspace import materialize
 
-# Items are hashed to this many dimensions, which bounds the rows and the centres whatever the catalog.
-_DIMENSIONS = 1 << 14
+_MEMBER = ["user_id", "n_items"]
+
+# While groups are chosen, entries and means are whole multiples of one over this. Sums of integers do not depend
+# on their order, so neither do the groups, and equal vectors always share one.
+_RESOLUTION = 1 << 24
 
 
 class TasteGroups(NamedTuple):
@@ -23,17 +27,18 @@ class TasteGroups(NamedTuple):
     means: DataFrame
 
 
-def fit_taste_groups(ratings: DataFrame, n_groups: int, max_iterations: int = 15) -> TasteGroups:
-    """Cluster the hashed vectors, then take means and distances exactly, over the items themselves."""
-    members = materialize(_cluster(ratings, n_groups, max_iterations), "members")
-    entries = ratings.join(members, "user_id").withColumn("entry", 1 / F.sqrt("n_items"))
-    totals = entries.groupBy("group_id", "item_id").agg(F.sum("entry").alias("total"))
-    means = totals.join(members.groupBy("group_id").agg(F.count("*").alias("n_users")), "group_id")
-    means = materialize(means.selectExpr("group_id", "item_id", "total / n_users AS mean"), "means")
+def fit_taste_groups(ratings: DataFrame, n_groups: int, iterations: int = 6) -> TasteGroups:
+    """Run Lloyd's algorithm from groups formed around the most rated items."""
+    entries = materialize(ratings.select(*PAIR).join(history_sizes(ratings), "user_id"), "entries")
+    entries = entries.withColumn("entry", 1 / F.sqrt("n_items"))
+    members = materialize(_first_groups(entries, n_groups), "members")
+    for _ in range(iterations):
+        members = materialize(_nearest_groups(entries, members, n_groups), "members")
 
+    means = materialize(_group_means(entries, members, F.col("entry")), "means")
     lengths = means.groupBy("group_id").agg(F.sum(F.col("mean") ** 2).alias("squared_length"))
     users = (
-        lookup_join(entries, means, ["group_id", "item_id"], USER)
+        lookup_join(entries.join(members, _MEMBER), means, ["group_id", "item_id"], USER)
         .groupBy(*members.columns)
         .agg(F.sum(F.col("entry") * F.col("mean")).alias("overlap"))
         .join(F.broadcast(lengths), "group_id")
@@ -42,15 +47,28 @@ def fit_taste_groups(ratings: DataFrame, n_groups: int, max_iterations: int = 15
     return TasteGroups(users.select(*members.columns, distance.alias("distance")), means)
 
 
-def _cluster(ratings: DataFrame, n_groups: int, max_iterations: int) -> DataFrame:
-    histories = ratings.groupBy("user_id").agg(
-        F.count("*").alias("n_items"), F.collect_set(hash_bucket(_DIMENSIONS, "item_id")).alias("terms")
-    )
-    indicators = HashingTF(numFeatures=_DIMENSIONS, binary=True, inputCol="terms", outputCol="indicators")
-    unit_length = Normalizer(inputCol="indicators", outputCol="features")
-    vectors = unit_length.transform(indicators.transform(histories)).select("user_id", "n_items", "features")
-    vectors = materialize(vectors, "vectors")
-    if vectors.isEmpty():
-        return vectors.select("user_id", "n_items", F.lit(0).alias("group_id"))
-    model = KMeans(k=n_groups, maxIter=max_iterations, seed=0, predictionCol="group_id").fit(vectors)
-    return model.transform(vectors).drop("features")
+def _first_groups(entries: DataFrame, n_groups: int) -> DataFrame:
+    """Each user goes with the rarest that they rated of the most rated items, or without one into group 0."""
+    leading = entries.groupBy("item_id").count().orderBy(F.desc("count"), "item_id").take(n_groups - 1)
+    place = F.array_position(F.lit([row.item_id for row in leading]).cast("array<bigint>"), F.col("item_id"))
+    return entries.groupBy(*_MEMBER).agg(F.max(place).cast("int").alias("group_id"))
+
+
+def _group_means(entries: DataFrame, members: DataFrame, entry: Column) -> DataFrame:
+    totals = entries.join(members, _MEMBER).groupBy("group_id", "item_id").agg(F.sum(entry).alias("total"))
+    sized = totals.join(F.broadcast(members.groupBy("group_id").count()), "group_id")
+    return sized.selectExpr("group_id", "item_id", "total / count AS mean")
+
+
+def _nearest_groups(entries: DataFrame, members: DataFrame, n_groups: int) -> DataFrame:
+    """Move each user to the group with the nearest mean; ties go to the lower number."""
+    means = _group_means(entries, members, (F.col("entry") * _RESOLUTION).cast("long"))
+    by_group = ", ".join(f"max(if(group_id = {group}, bigint(mean), 0))" for group in range(n_groups))
+    centres = materialize(means.groupBy("item_id").agg(F.expr(f"array({by_group})").alias("centre")), "centres")
+    lengths = centres.agg(*(F.expr(f"sum(centre[{group}] * centre[{group}])") for group in range(n_groups))).first()
+    terms = lookup_join(entries, centres, ["item_id"], USER, size_of=centres.select(F.explode("centre")))
+    overlaps = terms.groupBy(*_MEMBER).agg(vector_sum("centre", n_groups).alias("overlap"))
+    scale = 2 * _RESOLUTION / F.sqrt("n_items")
+    distances = F.array(*((length or 0) - scale * F.col("overlap")[group] for group, length in enumerate(lengths)))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return overlaps.select(*_MEMBER, nearest.cast("int").alias("group_id"))

@@ -17,7 +17,7 @@ from corater.sources.workspace import materialize
 
 def best_users(ratings: DataFrame, weights: DataFrame, top_k: int) -> DataFrame:
     """For each item, the `top_k` users who score it highest, and in `reach` how many have it as a candidate."""
-    model = small_matrix(weights)
+    model = small_matrix(weights, ratings)
     if model is None:
         contenders = joined_candidates(ratings, weights).withColumn("stands_for", F.lit(1))
     else:

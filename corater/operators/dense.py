@@ -53,15 +53,16 @@ def small_catalog(rows: DataFrame) -> np.ndarray | None:
     return np.sort(items.to_numpy()) if 0 < len(items) <= limit else None
 
 
-def small_matrix(cells: DataFrame, every_item: DataFrame | None = None) -> ItemMatrix | None:
+def small_matrix(cells: DataFrame, wanted: DataFrame, complete: bool = False) -> ItemMatrix | None:
     """The cells `item_a`, `item_b`, `weight` as a dense matrix; None if they span no items, or too many.
 
-    The items of `every_item` get complete columns, with explicit zeros in place of missing cells.
+    `wanted` has the `item_id`s that the matrix is needed for. If those are too many already, no cell is even
+    computed. `complete` gives each of them a whole column, with explicit zeros in place of missing cells.
     """
-    limit = MAX_DENSE_ITEMS.of(cells)
-    completed = np.empty(0, dtype=np.int64) if every_item is None else small_catalog(every_item)
-    if completed is None:
+    limit, catalog = MAX_DENSE_ITEMS.of(cells), small_catalog(wanted)
+    if catalog is None:
         return None
+    completed = catalog if complete else catalog[:0]
     table = cells.select("item_a", "item_b", "weight").limit(limit**2 + 1).toArrow()
     item_a, item_b, weight = (column.to_numpy() for column in table.columns)
     items = np.unique(np.concatenate([item_a, item_b, completed]))

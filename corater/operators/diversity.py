@@ -20,7 +20,7 @@ def diversify(ratings: DataFrame, weights: DataFrame, pool_size: int, top_k: int
 
     Each pick has the highest `gain`: its score times one minus its greatest weight from an earlier pick.
     """
-    model = small_matrix(weights)
+    model = small_matrix(weights, ratings)
     if model is None:
         weights = materialize(weights, "weights")
         return _pick_by_joins(rank_unseen(ratings, weights, pool_size).where("score > 0"), weights, top_k)

@@ -1,13 +1,13 @@
 """Statistics whose cost is bounded by giving up what does not matter: exactness, or the rare pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corater.functions.arithmetic import each_number_below
 from corater.functions.instants import utc_day
 from corater.operators.cooccurrence import ITEM_PAIR, cooccurrence
-from corater.operators.partitioning import lookup_join
-from corater.operators.ratings import PAIR, USER, history_sizes, item_raters
-from corater.operators.similarity import with_supports
+from corater.operators.partitioning import lookup_join, spread
+from corater.operators.ratings import USER, history_sizes, item_raters
 from corater.sources.workspace import materialize
 
 # A sketch keeps the 2 ** 13 smallest user hashes: at most 64 KiB, for a standard error of 1.1%.
@@ -29,20 +29,39 @@ def rater_estimates(sketches: DataFrame) -> DataFrame:
     return sketches.unionByName(overall).select("item_id", "period", F.theta_sketch_estimate("sketch").alias("raters"))
 
 
-def sampled_cosines(ratings: DataFrame, raters_per_item: int) -> DataFrame:
-    """An estimated cosine `weight` for pairs `item_a` < `item_b`, from about `raters_per_item` raters of each item.
+def sketched_cosines(ratings: DataFrame, sketch_bits: int = _SKETCH_BITS, n_hashes: int = 96) -> DataFrame:
+    """An estimated cosine `weight` for the pairs `item_a` < `item_b` that look similar, without pairing any history.
 
-    Every user draws one number between 0 and 1, and stays in the items whose sampling rate is above it.
-    Two items' samples therefore overlap in their common raters at the lower of their rates. Items with few
-    raters are kept whole, and the work stops growing with the number of users.
+    Each item gets two signatures of a fixed size. Items are compared if they agree in one of `n_hashes` MinHash
+    values, which at a cosine of 0.25 fails for one pair in fifty at the very worst. Their common raters are then
+    estimated from sketches of all their raters, which keep the `2 ** sketch_bits` smallest hashes.
     """
-    support = materialize(item_raters(ratings), "support")
-    draw = F.xxhash64("user_id") / 2.0**64 + 0.5
-    sample = lookup_join(ratings, support, ["item_id"], USER).where(draw * F.col("n_raters") <= raters_per_item)
-    counts = with_supports(cooccurrence(materialize(sample.select(*PAIR), "sample")).where("item_a < item_b"), support)
-    rate = F.least(F.lit(1.0), raters_per_item / F.greatest("n_a", "n_b"))
-    common = F.least(F.col("cnt") / rate, "n_a", "n_b")
-    return counts.select(*ITEM_PAIR, (common / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("weight"))
+    sketch = F.theta_sketch_agg("user_id", sketch_bits).alias("sketch")
+    items = materialize(ratings.groupBy("item_id").agg(F.count("*").alias("n_raters"), sketch), "sketches")
+    buckets = materialize(_min_hashes(ratings, n_hashes), "buckets")
+    pairs = spread(cooccurrence(buckets, by=["bucket"]).where("item_a < item_b"), *ITEM_PAIR)
+    hashes = items.select(each_number_below(F.length("sketch") / 8))
+    for own, other in ("ab", "ba"):
+        side = items.toDF(f"item_{own}", f"n_{own}", f"sketch_{own}")
+        pairs = lookup_join(pairs, side, [f"item_{own}"], [f"item_{other}"], size_of=hashes)
+    common = F.least(F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")), "n_a", "n_b")
+    return pairs.select(*ITEM_PAIR, (common / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("weight"))
+
+
+def _min_hashes(ratings: DataFrame, n_hashes: int) -> DataFrame:
+    """Each item's MinHash values as `bucket`s.
+
+    A history of the whole catalog would bring all items into one bucket. So the raters with the longest histories
+    do not take part as long as they are under 2% of an item's, too few to make it similar to any other.
+    """
+    sized = ratings.join(history_sizes(ratings), "user_id")
+    minima = F.expr(f"array({', '.join(f'min(xxhash64({seed}, user_id))' for seed in range(n_hashes))})")
+    classes = sized.groupBy("item_id", F.floor(F.log2("n_items")).alias("length_class"))
+    classes = classes.agg(F.count("*").alias("n"), minima.alias("minima"))
+    item = Window.partitionBy("item_id")
+    share = F.sum("n").over(item.orderBy(F.desc("length_class"))) / F.sum("n").over(item)
+    telling = classes.withColumn("share", share).where("share >= 0.02").select("item_id", F.posexplode("minima"))
+    return telling.groupBy("item_id", "pos").agg(F.min("col").alias("bucket"))
 
 
 def heavy_pairs(ratings: DataFrame, min_share: float) -> DataFrame:

@@ -20,7 +20,7 @@ def explained_lists(ratings: DataFrame, weights: DataFrame, top_k: int, n_reason
 
     A reason is a rated item with a positive weight to the entry. `reason_rnk` numbers them; ties go to the lower id.
     """
-    model = small_matrix(weights)
+    model = small_matrix(weights, ratings)
     if model is None:
         return _explain_by_joins(ratings, materialize(weights, "weights"), top_k, n_reasons)
 

@@ -15,15 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.arithmetic import each_number_below
-from corater.functions.vectors import from_vectors, to_vectors
+from corater.functions.vectors import from_vectors, to_vectors, vector_sum
 from corater.operators.dense import ItemMatrix, small_matrix
+from corater.operators.partitioning import lookup_join
 from corater.sources.workspace import materialize
 
 CELL = ["vector_id", "item_id"]
 
 _MAX_GRADIENT_STEPS = 1000
-_SUBSPACE_STEPS = 8
 _SPARE_DIRECTIONS = 8
 
 
@@ -42,9 +41,9 @@ def iterate(matrix: DataFrame, vectors: DataFrame, steps: int) -> DataFrame:
             values = values @ weights + restart
         return values
 
-    if dense := small_matrix(matrix):
+    matrix, dense = _stored(matrix)
+    if dense:
         return _map_vectors(dense, vectors, ["value", "restart"], take_steps)
-    matrix = materialize(matrix, "matrix")
     current = vectors = materialize(vectors, "vectors")
     for _ in range(steps):
         terms = multiply(matrix, current).union(vectors.select(*CELL, "restart"))
@@ -55,27 +54,35 @@ def iterate(matrix: DataFrame, vectors: DataFrame, steps: int) -> DataFrame:
 def solve(matrix: DataFrame, target: DataFrame, tolerance: float) -> DataFrame:
     """The `item_id`, `value` that a symmetric, positive definite matrix maps to within `tolerance` of `target`."""
     target = target.select(F.lit(0).alias("vector_id"), "item_id", "value")
-    if dense := small_matrix(matrix):
+    matrix, dense = _stored(matrix)
+    if dense:
         solution = _map_vectors(dense, target, ["value"], lambda weights, values: np.linalg.solve(weights, values.T).T)
     else:
-        solution = _conjugate_gradients(materialize(matrix, "matrix"), target, tolerance)
+        solution = _conjugate_gradients(matrix, target, tolerance)
     return solution.drop("vector_id")
 
 
-def leading_factors(matrix: DataFrame, rank: int) -> DataFrame:
+def leading_factors(matrix: DataFrame, rank: int, tolerance: float = 1e-6, max_steps: int = 300) -> DataFrame:
     """Per `item_id`, a `vector` of `rank` numbers such that dot products come closest to a symmetric matrix.
 
-    These are the leading eigenvectors, each scaled by the root of its eigenvalue. The matrix must be
-    positive semi-definite, as cosines are.
+    These are the leading eigenvectors, each scaled by the root of its eigenvalue. The matrix must be positive
+    semi-definite, as cosines are. At any size, no eigenpair's residual exceeds `tolerance` times the greatest
+    eigenvalue; if `max_steps` do not achieve that, this fails.
     """
-    dense = small_matrix(matrix)
+    matrix, dense = _stored(matrix)
     if dense is None:
-        return _subspace_iteration(materialize(matrix.select("item_a", "item_b", "weight"), "matrix"), rank)
+        return _locally_optimal_iteration(matrix, rank, tolerance, max_steps)
     strengths, directions = _leading_eigenpairs(dense.values, rank)
     vectors = to_vectors(directions * np.sqrt(strengths))
     return matrix.sparkSession.createDataFrame(pa.table({"item_id": dense.items, "vector": vectors}))
 
 
+def _stored(matrix: DataFrame) -> tuple[DataFrame, ItemMatrix | None]:
+    """The matrix as a stored table and, if it is small, in memory too."""
+    matrix = materialize(matrix.select("item_a", "item_b", "weight"), "matrix")
+    return matrix, small_matrix(matrix, matrix.withColumnRenamed("item_a", "item_id"))
+
+
 def _map_vectors(matrix: ItemMatrix, vectors: DataFrame, columns: list[str], work: Callable) -> DataFrame:
     """The vectors that `work` makes, in each task, of the broadcast matrix and one array of vectors per column."""
     shared = vectors.sparkSession.sparkContext.broadcast((matrix.items, matrix.values))
@@ -115,20 +122,46 @@ def _conjugate_gradients(matrix: DataFrame, target: DataFrame, tolerance: float)
     raise RuntimeError(f"No solution within {tolerance} after {_MAX_GRADIENT_STEPS} steps.")
 
 
-def _subspace_iteration(matrix: DataFrame, rank: int) -> DataFrame:
-    """Multiply a few more than `rank` pseudo-random vectors again and again, keeping them orthonormal."""
+def _locally_optimal_iteration(matrix: DataFrame, rank: int, tolerance: float, max_steps: int) -> DataFrame:
+    """Knyazev's LOBPCG: take the best vectors in the span of the last ones, their last change and their residuals.
+
+    An item's `vector` holds its entries of that basis and then of the basis times the matrix. Only their inner
+    products, a square of a few times `rank`, leave the cluster.
+    """
     width = rank + _SPARE_DIRECTIONS
-    items = matrix.select(F.col("item_a").alias("item_id")).distinct()
-    basis = items.withColumn("vector_id", each_number_below(width)).withColumn("value", F.xxhash64(*CELL) / 2.0**63)
-    for _ in range(_SUBSPACE_STEPS):
-        entries = F.sort_array(F.collect_list(F.struct("vector_id", "value")))
-        images = materialize(multiply(matrix, basis).groupBy("item_id").agg(entries["value"].alias("vector")), "images")
-        squares, rotation = _leading_eigenpairs(_inner_products(images, width), width)
-        # Directions beyond the matrix's rank hold nothing but noise, which normalising would blow up.
-        scales = np.where(squares > 1e-12 * squares[0], squares, np.inf) ** -0.5
-        orthonormal = _transform(images, rotation * scales)
-        basis = orthonormal.select("item_id", F.posexplode("vector").alias("vector_id", "value"))
-    return _transform(images, (rotation * np.sqrt(scales))[:, :rank])
+    start = F.expr(f"transform(sequence(1, {width}), seed -> xxhash64(seed, item_a) / power(2, 63))")
+    rows = matrix.select("item_a").distinct().select(F.col("item_a").alias("item_id"), start.alias("vector"))
+    n_carried = 0
+    for _ in range(max_steps):
+        rows, size = _with_images(matrix, materialize(rows, "basis"), n_carried, width), n_carried + width
+        products = _inner_products(rows, 2 * size)
+        values, best = _ritz_pairs(products[:size, :size], products[:size, size:], width)
+        residuals = np.vstack([-best * values, best])
+        if (residuals * (products @ residuals)).sum(axis=0)[:rank].max() <= (tolerance * values[0]) ** 2:
+            return _transform(rows, np.vstack([best * np.sqrt(values), np.zeros_like(best)])[:, :rank])
+        change = best * (np.arange(size) >= width)[:, None]
+        carried, nothing = np.hstack([best, change]), np.zeros((size, 2 * width))
+        rows = _transform(rows, np.hstack([np.vstack([carried, nothing]), residuals, np.vstack([nothing, carried])]))
+        n_carried = 2 * width
+    raise RuntimeError(f"No eigenvectors within {tolerance} after {max_steps} steps.")
+
+
+def _with_images(matrix: DataFrame, rows: DataFrame, start: int, width: int) -> DataFrame:
+    """Append to each `vector` the product of the matrix with the `width` columns from `start`."""
+    fresh = rows.select(F.col("item_id").alias("item_a"), F.slice("vector", start + 1, width).alias("fresh"))
+    terms = lookup_join(matrix, fresh, ["item_a"], ["item_b"], size_of=fresh.select(F.explode("fresh")))
+    images = terms.groupBy(F.col("item_b").alias("item_id")).agg(vector_sum("fresh", width, "weight").alias("image"))
+    return materialize(rows.join(images, "item_id").selectExpr("item_id", "concat(vector, image) AS vector"), "images")
+
+
+def _ritz_pairs(overlaps: np.ndarray, projected: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best estimates of eigenpairs within a basis that need not be orthonormal, in terms of that basis."""
+    lengths = np.where(overlaps.diagonal() > 0, overlaps.diagonal(), np.inf) ** 0.5
+    squares, rotation = _leading_eigenpairs(overlaps / np.outer(lengths, lengths), len(overlaps))
+    # Directions that the basis barely spans hold nothing but noise, which normalising would blow up.
+    orthonormal = rotation / lengths[:, None] / np.where(squares > 1e-9, squares, np.inf) ** 0.5
+    values, vectors = _leading_eigenpairs(orthonormal.T @ projected @ orthonormal, count)
+    return values, orthonormal @ vectors
 
 
 def _leading_eigenpairs(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,12 +172,15 @@ def _leading_eigenpairs(symmetric: np.ndarray, count: int) -> tuple[np.ndarray,
 
 
 def _inner_products(rows: DataFrame, width: int) -> np.ndarray:
-    firsts = rows.select(F.posexplode("vector").alias("i", "x"), "vector")
-    sums = firsts.groupBy("i").agg(*(F.sum(F.col("x") * F.col("vector")[j]) for j in range(width)))
-    products = np.zeros((width, width))
-    for i, *row in sums.collect():
-        products[i] = row
-    return products
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in batches:
+            vectors = from_vectors(batch["vector"], width)
+            products += vectors.T @ vectors
+        yield pa.record_batch({"cell": np.flatnonzero(products), "value": products[products != 0]})
+
+    sums = rows.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), width**2).reshape(width, width)
 
 
 def _transform(rows: DataFrame, mapping: np.ndarray) -> DataFrame:

@@ -20,7 +20,7 @@ def answer_requests(requests: DataFrame, ratings: DataFrame, weights: DataFrame)
     requests = requests.select("request_id", "user_id", F.coalesce("top_k", F.lit(_UNLIMITED)).alias("length"))
     requests = requests.where(F.isnotnull("user_id") & (F.col("length") > 0))
     depths = requests.groupBy("user_id").agg(F.max("length").alias("depth"))
-    lists = rank_unseen(ratings.join(depths, "user_id"), weights, by=["user_id", "depth"]).where("rnk <= depth")
+    lists = rank_unseen(ratings.join(depths, "user_id"), weights, by=["user_id", "depth"], depth="depth")
     answers = salted_join(requests, lists, USER, ["request_id"]).where("rnk <= length")
     return answers.select("request_id", *PAIR, "score", "rnk")
 

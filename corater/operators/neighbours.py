@@ -1,26 +1,34 @@
 """Each item's nearest neighbours by cosine."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.arithmetic import cosine
+from corater.functions.arithmetic import cosine, hash_bucket
+from corater.functions.vectors import from_vectors
 from corater.operators.cooccurrence import ITEM_PAIR
 from corater.operators.dense import small_catalog
-from corater.operators.partitioning import lookup_join, salted_join, spread_groups
+from corater.operators.partitioning import lookup_join, parallelism, salted_join
 from corater.operators.ranking import rank_within
-from corater.operators.ratings import USER
+from corater.operators.ratings import USER, history_sizes
 from corater.operators.similarity import cosine_model
-from corater.operators.stripes import Cells, leading_sums
-from corater.operators.tiles import group_tiles, long_groups
+from corater.operators.stripes import among_best
+from corater.operators.tiles import Side, apply_in_tiles, block_count, group_tiles
+from corater.settings import TILE_ROWS
 from corater.sources.workspace import materialize
 
-# A history is a giant if it is longer than this many tiles and among the few longest, one per bit of a byte.
+# A history is a giant if it is longer than this many tiles and has at least this share of the pairs of all shorter
+# ones. A bit on every item then costs less than its pairs would. Bits are spent on the longest first.
 _GIANT_TILES = 4
-_MAX_GIANTS = 7
+_GIANT_SHARE = 1 / 1024
+_MAX_GIANT_BITS = 4096
+
+# A task counts about this many pairs at a time.
+_BLOCK_TERMS = 1 << 22
 
 # Below this many raters, one rater more always changes a cosine by more than its rounding.
 _RESOLVED_RATERS = 1 << 21
@@ -42,58 +50,117 @@ def nearest_items(ratings: DataFrame, top_k: int, by: Sequence[str] = USER) -> D
     if small_catalog(ratings) is not None:
         return strongest_neighbours(cosine_model(ratings, by), top_k)
 
-    long = long_groups(ratings, by)
-    longest = long.where(F.col("blocks") > _GIANT_TILES).orderBy(F.desc("blocks"), *by).limit(_MAX_GIANTS)
-    longest = longest.select(*by).toArrow()
-    bits = pa.array(1 << np.arange(len(longest)), pa.int8())
-    giants = F.broadcast(ratings.sparkSession.createDataFrame(longest.append_column("giant", bits)))
-
-    marked = ratings.select(*by, "item_id").join(giants, list(by), "left").fillna({"giant": 0})
-    items = marked.groupBy("item_id").agg(F.count("*").alias("n_raters"), F.bit_or("giant").alias("giants"))
-    items = materialize(items, "items")
-    ordinary = lookup_join(marked.where("giant = 0"), items, ["item_id"], by)
-    tiles = group_tiles(ordinary, by, F.struct(*items.columns), long.join(giants, list(by), "left_anti"))
-    shares = _leading_counts(tiles, items, top_k, by)
-    if len(longest):
-        shares = shares.union(_pairs_through_giants(items, top_k))
-
-    counts = shares.groupBy(*ITEM_PAIR).agg(F.sum("cnt").cast("long").alias("cnt"))
-    counts = counts.join(items.toDF("item_b", "n_b", "giants_b"), "item_b")
-    counts = counts.join(items.toDF("item_a", "n_a", "giants_a"), "item_a")
-    count = F.col("cnt") + F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
-    weight = cosine(count, F.col("n_a"), F.col("n_b"))
+    sizes, side = materialize(history_sizes(ratings, by), "sizes"), TILE_ROWS.of(ratings)
+    longest, n_terms = _giant_histories(sizes, by, _GIANT_TILES * side)
+    words = [f"giants_{word}" for word in range(math.ceil(len(longest) / 64))]
+    giants = F.broadcast(ratings.sparkSession.createDataFrame(longest))
+
+    marked = ratings.select(*by, "item_id").join(giants, list(by), "left")
+    masks = (F.expr(f"bit_or(if(giant DIV 64 = {n}, 1L << giant, 0)) AS {word}") for n, word in enumerate(words))
+    items = materialize(marked.groupBy("item_id").agg(F.count("*").alias("n_raters"), *masks), "items")
+    ordinary = lookup_join(marked.where("giant IS NULL"), items, ["item_id"], by, size_of=_per_word(items, words))
+    long = sizes.where(F.col("n_items") > side).join(giants, list(by), "left_anti")
+    long = long.select(*by, F.ceil(F.col("n_items") / side).alias("blocks"))
+    shares = _leading_counts(group_tiles(ordinary, by, F.struct(*items.columns), long), by, n_terms, top_k)
+    if words:
+        shares = shares.union(_pairs_through_giants(items, top_k, words))
+
+    facts = items.select("item_id", F.struct("n_raters", *words))
+    counts = shares.groupBy(*ITEM_PAIR).agg(F.sum("cnt").alias("cnt"))
+    counts = counts.join(facts.toDF("item_b", "b"), "item_b").join(facts.toDF("item_a", "a"), "item_a")
+    count = F.expr(" + ".join(["cnt", *(f"bit_count(a.{word} & b.{word})" for word in words)]))
+    weight = cosine(count, F.col("a.n_raters"), F.col("b.n_raters"))
     return strongest_neighbours(counts.select(*ITEM_PAIR, count.alias("cnt"), weight.alias("weight")), top_k)
 
 
-def _leading_counts(tiles: DataFrame, items: DataFrame, top_k: int, by: Sequence[str]) -> DataFrame:
-    """What ordinary histories add to the `cnt` of the pairs that can be among an item's `top_k`."""
+def _per_word(items: DataFrame, words: list[str]) -> DataFrame:
+    return items.select(F.explode(F.array("n_raters", *words))) if words else items
 
-    def evaluate(cells: Cells) -> tuple[np.ndarray, np.ndarray]:
-        counts = cells.sizes()
-        in_giants = np.bitwise_count(cells.any_value("giants") & cells.any_value("other_giants"))
-        raters = cells.any_value("n_raters").astype(np.float64) * cells.any_value("other_raters")
-        return counts, (counts + in_giants) / np.sqrt(raters)
 
-    others = ["right.item_id AS items", "right.n_raters AS other_raters", "right.giants AS other_giants"]
-    stripes = tiles.selectExpr(*by, "left", *others).select("*", F.inline("left")).drop("left")
-    stripes = spread_groups(stripes, ["item_id"], by, sizes=items.withColumnRenamed("n_raters", "n_rows"))
-    stripes = stripes.withColumnRenamed("item_id", "owner").withColumn("excluded", F.col("owner"))
-    return leading_sums(stripes, top_k, evaluate).toDF(*ITEM_PAIR, "cnt")
+def _giant_histories(sizes: DataFrame, by: Sequence[str], min_items: int) -> tuple[pa.Table, float]:
+    """The giant histories, each with the number of its bit as `giant`, and the number of pairs in all others."""
+    pairs, is_long = F.pow("n_items", 2), F.col("n_items") > min_items
+    in_all, in_short = (total or 0 for total in sizes.agg(F.sum(pairs), F.sum(F.when(~is_long, pairs))).first())
+    giants = sizes.where(is_long & (pairs >= _GIANT_SHARE * in_short)).orderBy(F.desc("n_items"), *by)
+    giants = giants.limit(_MAX_GIANT_BITS).toArrow()
+    numbered = giants.select(by).append_column("giant", pa.array(range(len(giants)), pa.int32()))
+    return numbered, in_all - sum(size**2 for size in giants["n_items"].to_pylist())
 
 
-def _pairs_through_giants(items: DataFrame, top_k: int) -> DataFrame:
-    """With a `cnt` of 0, every pair that can be among an item's `top_k` although only giants hold both.
+def _leading_counts(tiles: DataFrame, by: Sequence[str], n_terms: float, top_k: int) -> DataFrame:
+    """What ordinary histories add to the `cnt` of the pairs that can be among an item's `top_k`.
 
-    Of the items in the same giants, those with the fewest raters have the highest cosine with any other
-    item, and ordinary histories can only raise it. So the first `top_k` + 1 of them beat all the rest.
+    Items are dealt into blocks, and a tile travels once to each block that owns some of its items. An item with
+    more raters than one block should take is split among several by history.
     """
-    members = items.where("giants != 0")
-    rarest = rank_within(members, ["giants"], ["n_raters", "item_id"], top_k + 1).drop("rnk")
-    contenders = rarest.union(members.where(F.col("n_raters") >= _RESOLVED_RATERS))
-
-    def per_giant(rows: DataFrame, name: str) -> DataFrame:
-        bits = F.filter(F.sequence(F.lit(0), F.lit(_MAX_GIANTS - 1)), lambda bit: F.getbit("giants", bit) == 1)
-        return rows.select(F.col("item_id").alias(name), F.explode(bits).alias("bit"))
+    n_tasks, most_raters = parallelism(tiles), _BLOCK_TERMS // TILE_ROWS.of(tiles)
+    n_blocks = n_tasks * block_count(n_terms, n_tasks * _BLOCK_TERMS)
+
+    def block_of(item: Column) -> Column:
+        return hash_bucket(n_blocks, item.item_id, hash_bucket(F.ceil(item.n_raters / most_raters), *by))
+
+    routed = tiles.withColumn("blocks", F.transform("left", block_of))
+    routed = routed.withColumn("block", F.explode_outer(F.array_distinct("blocks")))
+    parcels = routed.selectExpr("block", "filter(left, (item, place) -> blocks[place] = block) AS left", "right")
+    blocks = parcels.repartitionById(n_tasks, "block").groupBy("block")
+    schema = "item_a bigint, item_b bigint, cnt bigint"
+    return blocks.applyInArrow(lambda block: _count_block(block, top_k, most_raters), schema)
+
+
+def _count_block(tiles: pa.Table, top_k: int, most_raters: int) -> pa.Table:
+    left, right = (tiles[side].combine_chunks() for side in ("left", "right"))
+    entries = pa.concat_arrays([right.flatten(), left.flatten()])
+    item = entries.field("item_id").dictionary_encode().indices.to_numpy()
+    entry_of_item = np.zeros(item.max() + 1, np.int64)
+    entry_of_item[item] = np.arange(len(item))
+    ids, raters, *masks = (field.to_numpy() for field in entries.take(entry_of_item).flatten())
+
+    others = pa.ListArray.from_arrays(np.append(0, np.cumsum(right.value_lengths())), item)
+    others = others.take(left.value_parent_indices())
+    owners = item[len(item) - len(others) :].astype(np.int64)
+    terms = np.repeat(owners << 32, others.value_lengths()) | others.flatten().to_numpy()
+    cells, counts = np.unique(terms, return_counts=True)
+    a, b = cells >> 32, cells.astype(np.int32)
+    common = counts + sum(np.bitwise_count((mask[a] & mask[b]).view(np.uint64)).astype(np.int64) for mask in masks)
+    cosines = common / np.sqrt(raters[a].astype(np.float64) * raters[b])
+    kept = (a != b) & ((raters[a] > most_raters) | among_best(a, cosines, a != b, top_k))
+    return pa.table({"item_a": ids[a[kept]], "item_b": ids[b[kept]], "cnt": counts[kept]})
+
+
+def _pairs_through_giants(items: DataFrame, top_k: int, words: list[str]) -> DataFrame:
+    """With a `cnt` of 0, every pair that can be among an item's `top_k` although only giants hold both.
 
-    pairs = salted_join(per_giant(members, "item_a"), per_giant(contenders, "item_b"), ["bit"], ["item_a"])
-    return pairs.select(*ITEM_PAIR, F.lit(0.0).alias("cnt"))
+    Of the items in the same giants, those with the fewest raters have the highest cosine with any other item, and
+    ordinary histories can only raise it. So the first `top_k` + 1 of them beat all the rest. Each set of giants
+    then picks its best among these contenders once, for all its items.
+    """
+    members = items.where(" OR ".join(f"{word} != 0" for word in words))
+    members = members.select("item_id", "n_raters", F.array(*words).alias("mask"))
+    rarest = rank_within(members, ["mask"], ["n_raters", "item_id"], top_k + 1).drop("rnk")
+    contenders = rarest.union(members.where(F.col("n_raters") >= _RESOLVED_RATERS)).distinct()
+    contenders = materialize(contenders, "contenders")
+    masks = materialize(contenders.select("mask").distinct(), "masks")
+    side = math.isqrt(_BLOCK_TERMS)
+    close = apply_in_tiles(
+        Side(masks, "mask", block_count(masks.count(), side)),
+        Side(contenders, "item_id", block_count(contenders.count(), side)),
+        lambda some_masks, some_contenders: _closest_contenders(some_masks, some_contenders, top_k, len(words)),
+        "mask array<bigint>, item_b bigint, n_raters bigint, common bigint",
+    )
+    best = rank_within(close, ["mask", "common", "n_raters"], ["item_b"], top_k + 1).select("mask", "item_b")
+    pairs = salted_join(members.withColumnRenamed("item_id", "item_a"), best, ["mask"], ["item_a"])
+    return pairs.select(*ITEM_PAIR, F.lit(0).alias("cnt"))
+
+
+def _closest_contenders(masks: pa.Table, contenders: pa.Table, top_k: int, n_words: int) -> pa.Table:
+    """For each mask, the best `top_k` + 1 contenders and any that rounding could tie with them."""
+    own, other = (from_vectors(side["mask"].combine_chunks(), n_words).view(np.uint64) for side in (masks, contenders))
+    common = np.zeros((len(own), len(other)), np.int64)
+    for word in range(n_words):
+        common += np.bitwise_count(own[:, word, None] & other[:, word])
+    ids, raters = contenders["item_id"].to_numpy(), contenders["n_raters"].to_numpy()
+    closeness = common / np.sqrt(raters)
+    bars = np.sort(closeness, axis=1)[:, -top_k - 1 :][:, :1]
+    row, column = np.nonzero((common > 0) & (closeness >= bars * (1 - 1 / _RESOLVED_RATERS)))
+    found = {"item_b": ids[column], "n_raters": raters[column], "common": common[row, column]}
+    return pa.table({"mask": masks["mask"].take(row), **found})

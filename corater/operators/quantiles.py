@@ -1,76 +1,19 @@
 """Percentiles of each item's scores over all users who have it as a candidate."""
 
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.arithmetic import hash_bucket
-from corater.functions.vectors import from_vectors, to_vectors
-from corater.operators.dense import ItemMatrix, small_matrix
-from corater.operators.dense_scoring import ScoreBlock, map_scores
-from corater.operators.ratings import USER
-from corater.operators.scoring import joined_candidates
-from corater.operators.tiles import block_count
-from corater.settings import TILE_ROWS
-from corater.sources.workspace import materialize
+from corater.operators.scoring import candidate_scores
 
-# A summary holds the middle score of each of this many equal slices. Making or merging summaries shifts a
-# rank by at most half a slice, so even a trillion users stay within 0.25% of the true percentile.
-_SLICES = 1000
-_BLOCKS_PER_SUMMARY = 8
-_SUMMARY = "item_id bigint, n_users bigint, points array<float>"
+# A cutoff's rank is off by at most one part in this many.
+_ACCURACY = 2000
 
 
 def score_cutoffs(ratings: DataFrame, weights: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per item and `pct`, a `cutoff`: one of the item's `n_users` scores that lies close to that percentile."""
-    model = small_matrix(weights)
-    if model is None:
-        cutoffs = F.percentile_approx("score", [percent / 100 for percent in percents], _SLICES)
-        items = joined_candidates(ratings, weights).groupBy("item_id").agg(F.count("*"), cutoffs)
-    else:
-        points = (F.col("points")[min(percent * _SLICES // 100, _SLICES - 1)] for percent in percents)
-        items = _summarise(ratings, model).select("item_id", "n_users", F.array(*points).cast("array<double>"))
+    cutoffs = F.percentile_approx("score", [percent / 100 for percent in percents], _ACCURACY)
+    items = candidate_scores(ratings, weights).groupBy("item_id").agg(F.count("*"), cutoffs)
     rows = items.toDF("item_id", "n_users", "cutoffs").select("*", F.posexplode("cutoffs").alias("place", "cutoff"))
     return rows.select("item_id", F.get(F.lit(list(percents)), "place").alias("pct"), "n_users", "cutoff")
-
-
-def _summarise(ratings: DataFrame, model: ItemMatrix) -> DataFrame:
-    """One summary per item. Scores never leave the task that computes them, and merging goes by bounded groups."""
-    summaries = map_scores(ratings, model, USER, _summarise_blocks, _SUMMARY)
-    summaries = materialize(summaries.withColumn("part", F.monotonically_increasing_id()), "summaries")
-    n_parts = block_count(summaries.count(), len(model.items))
-    while True:
-        n_parts = block_count(n_parts, 4 * TILE_ROWS.of(ratings))
-        groups = summaries.withColumn("part", hash_bucket(n_parts, "part")).groupBy("item_id", "part")
-        summaries = groups.applyInArrow(_merge, f"{_SUMMARY}, part int")
-        if n_parts == 1:
-            return summaries
-
-
-def _summarise_blocks(blocks: Iterator[ScoreBlock]) -> Iterator[pa.RecordBatch]:
-    for some in batched(blocks, _BLOCKS_PER_SUMMARY):
-        n_users = sum(block.offered.sum(axis=0) for block in some)
-        offered = np.flatnonzero(n_users)
-        scores = np.vstack([np.where(block.offered, block.scores, np.nan) for block in some]).T[offered]
-        points = np.take_along_axis(np.sort(scores), _middles(n_users[offered, None]).astype(np.int64), axis=1)
-        yield pa.record_batch(
-            {"item_id": some[0].model.items[offered], "n_users": n_users[offered], "points": to_vectors(points)}
-        )
-
-
-def _merge(summaries: pa.Table) -> pa.Table:
-    n_users = summaries["n_users"].to_numpy()
-    points = from_vectors(summaries["points"].combine_chunks(), _SLICES).ravel()
-    order = np.argsort(points)
-    users_so_far = np.cumsum(n_users[order // _SLICES]) / _SLICES
-    merged = points[order[np.searchsorted(users_so_far, _middles(n_users.sum()))]]
-    keys = {name: summaries[name][:1] for name in ("item_id", "part")}
-    return pa.table({**keys, "n_users": [n_users.sum()], "points": to_vectors(merged[None])})
-
-
-def _middles(n_users: np.ndarray) -> np.ndarray:
-    return (np.arange(_SLICES) + 0.5) * n_users / _SLICES

@@ -19,7 +19,7 @@ from corater.operators.dense_scoring import ScoreBlock, best_cells, cell_schema,
 from corater.operators.partitioning import fits_broadcast, lookup_join, salted_join, spread_groups
 from corater.operators.ranking import rank_within
 from corater.operators.ratings import USER, union_all
-from corater.operators.stripes import Cells, leading_sums
+from corater.operators.stripes import leading_sums
 from corater.operators.tiles import full_grid, group_pieces
 
 
@@ -59,35 +59,53 @@ def rank_unseen(
     by: Sequence[str] = USER,
     every_item: DataFrame | None = None,
     blocked: DataFrame | None = None,
+    depth: str | None = None,
 ) -> DataFrame:
     """Each owner's candidates with `score` and `rnk`. A list's rows come together, in rank order.
 
     Candidates are the unrated items to which a weight leads from a rated one. Given `every_item`, which
     must include the rated items, all of them are candidates, and score 0 without such a weight. `blocked`
     holds `item_id` and some of the `by` columns, and withholds those items from the matching owners.
+    `depth` names one of the `by` columns that limits the length of each owner's list.
     """
-    model = small_matrix(weights, every_item)
+    model = small_matrix(weights, ratings) if every_item is None else small_matrix(weights, every_item, complete=True)
     if model is None:
         if top_k is not None and len(by) == 1 and every_item is None and blocked is None:
-            return rank_items(_unseen_scores(_leading_products(weights, ratings, by, top_k), ratings, by), top_k, by)
-        return rank_items(joined_candidates(ratings, weights, by, every_item, blocked), top_k, by)
+            scores = _unseen_scores(_leading_products(weights, ratings, by, top_k), ratings, by)
+        else:
+            scores = joined_candidates(ratings, weights, by, every_item, blocked)
+        lists = rank_items(scores, top_k, by)
+        return lists.where(F.col("rnk") <= F.col(depth)) if depth else lists
 
     def emit(blocks: Iterator[ScoreBlock]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
             row, column, place = best_cells(block.sort_keys(), top_k)
-            yield block.rows(row, column, rnk=place + 1)
+            wanted = place < block.owners[depth].to_numpy()[row] if depth else slice(None)
+            yield block.rows(row[wanted], column[wanted], rnk=place[wanted] + 1)
 
     schema = cell_schema(ratings, by, "rnk bigint")
     return map_scores(ratings, model, by, emit, schema, blocked=blocked, long_output=top_k is None)
 
 
+def candidate_scores(ratings: DataFrame, weights: DataFrame) -> DataFrame:
+    """The users' candidates of `rank_unseen` with their `score`, for callers that need no ranks."""
+    model = small_matrix(weights, ratings)
+    if model is None:
+        return joined_candidates(ratings, weights)
+
+    def emit(blocks: Iterator[ScoreBlock]) -> Iterator[pa.RecordBatch]:
+        return (block.rows(*np.nonzero(block.offered)) for block in blocks)
+
+    return map_scores(ratings, model, USER, emit, cell_schema(ratings, USER), long_output=True)
+
+
 def rank_of_target(ratings: DataFrame, weights: DataFrame) -> DataFrame:
     """Per user and `target`, a column of their ratings: their `n_candidates`, and that item's `rnk` among them.
 
     The rank is null if the item is no candidate. A user without any candidate may have no row.
     """
     owner = ["user_id", "target"]
-    model = small_matrix(weights)
+    model = small_matrix(weights, ratings)
     if model is None:
         place = F.max(F.when(F.col("item_id") == F.col("target"), F.col("rnk")))
         lists = rank_items(joined_candidates(ratings, weights, owner), by=owner)
@@ -137,11 +155,6 @@ def _unseen_scores(partials: DataFrame, ratings: DataFrame, by: Sequence[str]) -
 
 def _leading_products(weights: DataFrame, ratings: DataFrame, by: Sequence[str], top_k: int) -> DataFrame:
     """Contributions that add up to the right score for every item that can be among an owner's `top_k`."""
-
-    def evaluate(cells: Cells) -> tuple[np.ndarray, np.ndarray]:
-        scores = cells.add_up(cells.per_term("weights") * cells.per_term("rating"))
-        return scores, scores
-
     rows = group_pieces(weights, ["item_a"], F.struct("item_b", "weight"))
     rows = rows.select("item_a", "entries.item_b", "entries.weight").toDF("excluded", "items", "weights")
     rated = ratings.select(*by, "item_id", "rating").toDF("owner", "excluded", "rating")
@@ -150,4 +163,4 @@ def _leading_products(weights: DataFrame, ratings: DataFrame, by: Sequence[str],
     else:
         stripes = salted_join(rated, rows, ["excluded"], ["owner"], "left")
         stripes = spread_groups(stripes, ["owner"], ["excluded"], sizes=rated.withColumn("n_rows", F.lit(1)))
-    return leading_sums(stripes, top_k, evaluate).toDF(*by, "item_id", "contribution")
+    return leading_sums(stripes, top_k).toDF(*by, "item_id", "contribution")

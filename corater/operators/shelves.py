@@ -19,7 +19,7 @@ def genre_shelves(ratings: DataFrame, weights: DataFrame, genres: DataFrame, n_s
 
     `genres` has one row per `item_id` and `genre`. Genres that tie come in byte order.
     """
-    model = small_matrix(weights)
+    model = small_matrix(weights, ratings)
     columns = _columns_by_genre(genres, model) if model else None
     if columns:
         shelves = _shelve_in_blocks(ratings, model, columns, n_shelves, top_k)

@@ -1,29 +1,29 @@
 """Finding users with similar histories without comparing all pairs, which a single hit title would link."""
 
-from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corater.functions.arithmetic import cosine, each_number_below
-from corater.operators.partitioning import lookup_join, parallelism, salted_join, spread
-from corater.operators.ranking import rank_within
-from corater.operators.ratings import PAIR, USER, history_sizes
+from corater.functions.arithmetic import cosine, each_number_below, hash_bucket
+from corater.operators.partitioning import lookup_join, salted_join, spread
+from corater.operators.ranking import falling_keys, number_rows, rank_within
+from corater.operators.ratings import PAIR, USER
 from corater.operators.tiles import block_count, group_tiles, tile_cells
-from corater.settings import MAX_DENSE_ITEMS
+from corater.settings import TILE_ROWS
 from corater.sources.workspace import materialize
 
 USER_PAIR = ["user_a", "user_b"]
+_RUN_PAIR = ["run", *USER_PAIR, "n_a", "n_b"]
 
 # With these, two histories of Jaccard similarity 0.8 share a band with a probability of 99.9%; at 0.4, of 2.6%.
 _MIN_JACCARD = Fraction(4, 5)
 _BANDS = 40
 _HASHES_PER_BAND = 8
 
+_HASHES_PER_ORDERING = 12
 _ITEMS_AT_ONCE = 4096
 
 
@@ -57,14 +57,17 @@ def twin_users(ratings: DataFrame, min_items: int) -> DataFrame:
 def nearest_users(ratings: DataFrame, top_k: int, orderings: int = 4, window: int = 512) -> DataFrame:
     """Each user's `top_k` most similar users among those found, with their true cosine as `similarity`.
 
-    Users are sorted several times by their items in a pseudo-random order, which puts similar histories
-    close together, and are compared within runs of about `window`. A user left short, or with a history too
-    long to hold in a row, also gets the raters with the shortest histories of each of their items. That
-    gives everyone `top_k` neighbours, or all there are.
+    Every user gets MinHash signatures of a fixed size, and each sort by one of them puts similar histories close
+    together. Users are compared exactly within runs of about `window`, cut by their place in the sort, so the
+    result depends on the ratings alone. A user left short also gets the raters with the shortest histories of
+    each of their items. That gives everyone `top_k` neighbours, or all there are.
     """
-    sizes = materialize(history_sizes(ratings), "sizes")
-    entries = ratings.select(*PAIR).join(sizes, "user_id")
-    found = materialize(_best(_sorted_neighbours(entries, top_k, orderings, window), top_k), "neighbours")
+    minima = [F.expr(f"min(hash({seed}, item_id))") for seed in range(orderings * _HASHES_PER_ORDERING)]
+    signatures = F.array(*(F.array(*minima[ordering::orderings]) for ordering in range(orderings)))
+    users = ratings.groupBy("user_id").agg(F.count("*").alias("n_items"), signatures.alias("signatures"))
+    users = materialize(users, "signatures")
+    entries = ratings.select(*PAIR).join(users.drop("signatures"), "user_id")
+    found = materialize(_best(_run_mates(ratings, users, top_k, window), top_k), "neighbours")
 
     served = found.where(F.col("rnk") == top_k).select("user_id")
     wanting = entries.join(served, "user_id", "left_anti").toDF("user_a", "item_id", "n_a")
@@ -73,9 +76,7 @@ def nearest_users(ratings: DataFrame, top_k: int, orderings: int = 4, window: in
     shortest = rank_within(entries, ["item_id"], ["n_items", "user_id"], top_k + 1).drop("rnk")
     offers = salted_join(wanting, shortest.toDF("user_b", "item_id", "n_b"), ["item_id"], ["user_a"])
     offers = materialize(offers.where("user_a != user_b").drop("item_id").distinct(), "offers")
-    similarity = cosine(F.col("n_common"), F.col("n_a"), F.col("n_b"))
-    extra = _with_common_items(offers, ratings).select(*USER_PAIR, similarity)
-    return _best(found.drop("rnk").union(extra), top_k)
+    return _best(found.drop("rnk").union(_similarities(_with_common_items(offers, ratings))), top_k)
 
 
 def _band_mates(entries: DataFrame) -> DataFrame:
@@ -109,31 +110,35 @@ def _best(neighbours: DataFrame, top_k: int) -> DataFrame:
     return ranked.select("user_id", "rnk", "neighbour_id", "similarity")
 
 
-def _sorted_neighbours(entries: DataFrame, top_k: int, orderings: int, window: int) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in pairwise(np.linspace(0, len(batch), block_count(len(batch), window) + 1, dtype=int)):
-                yield _closest_in_run(batch.slice(start, stop - start), top_k)
-
-    holdable = entries.where(F.col("n_items") <= MAX_DENSE_ITEMS.of(entries))
-    histories = materialize(holdable.groupBy("user_id").agg(F.collect_list("item_id").alias("items")), "histories")
-    shuffled_items = F.sort_array(F.transform("items", lambda item: F.hash("ordering", item)))
-    keyed = histories.withColumn("ordering", each_number_below(orderings)).withColumn("key", shuffled_items)
-    order = ["ordering", "key", "user_id"]
-    # A partition's end cuts a run short, so few users get few partitions.
-    partitions = min(parallelism(keyed), block_count(orderings * histories.count(), 4 * window))
-    runs = keyed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).select("user_id", "items")
-    return runs.mapInArrow(compare, "user_id bigint, neighbour_id bigint, similarity double")
+def _similarities(pairs: DataFrame) -> DataFrame:
+    similarity = cosine(F.col("n_common"), F.col("n_a"), F.col("n_b"))
+    return pairs.select(*USER_PAIR, similarity).toDF("user_id", "neighbour_id", "similarity")
 
 
-def _closest_in_run(run: pa.RecordBatch, top_k: int) -> pa.RecordBatch:
-    users, first = np.unique(run["user_id"], return_index=True)
-    histories = run["items"].take(first)
-    sizes = histories.value_lengths().to_numpy()
-    row = np.repeat(np.arange(len(users)), sizes)
-    items, column = np.unique(histories.flatten(), return_inverse=True)
+def _run_mates(ratings: DataFrame, users: DataFrame, top_k: int, window: int) -> DataFrame:
+    """For each run that a user is in, at least their `top_k` closest others in it.
 
-    common = np.zeros((len(users), len(users)), dtype=np.float32)
+    A run with very long histories is counted in `slices` of the items, so no task holds such a history whole.
+    """
+    n_users = max(users.count(), 1)
+    keyed = users.select("user_id", "n_items", F.posexplode("signatures").alias("ordering", "signature"))
+    placed = number_rows(keyed, ["ordering", "signature", "user_id"], "seq")
+    run = F.expr(f"(seq - 1) * {block_count(n_users, window)} DIV {n_users}")
+    members = placed.select("user_id", "n_items", run.alias("run"))
+    slices = F.ceil(F.sum("n_items").over(Window.partitionBy("run")) / (window * TILE_ROWS.of(users)))
+    entries = salted_join(ratings.select(*PAIR), members.withColumn("slices", slices), USER, ["item_id"])
+    tiles = spread(entries.withColumn("slice", hash_bucket(F.col("slices"), "item_id")), "run", "slice")
+    schema = ", ".join(f"{name} bigint" for name in (*_RUN_PAIR, "n_common"))
+    counts = tiles.groupBy("run", "slice").applyInArrow(lambda tile: _common_in_run(tile, top_k), schema)
+    return _similarities(counts.groupBy(*_RUN_PAIR).agg(F.sum("n_common").alias("n_common")))
+
+
+def _common_in_run(tile: pa.Table, top_k: int) -> pa.Table:
+    users, first, row = np.unique(tile["user_id"], return_index=True, return_inverse=True)
+    items, column = np.unique(tile["item_id"], return_inverse=True)
+    sizes = tile["n_items"].to_numpy()[first]
+
+    common = np.zeros((len(users), len(users)))
     for start in range(0, len(items), _ITEMS_AT_ONCE):
         rated = np.zeros((len(users), min(_ITEMS_AT_ONCE, len(items) - start)), dtype=np.float32)
         within = (column >= start) & (column < start + _ITEMS_AT_ONCE)
@@ -141,9 +146,9 @@ def _closest_in_run(run: pa.RecordBatch, top_k: int) -> pa.RecordBatch:
         common += rated @ rated.T
     np.fill_diagonal(common, 0)
 
-    width = min(top_k, len(users))
-    best = np.argpartition(common / -np.sqrt(sizes, dtype=np.float32), width - 1, axis=1)[:, :width]
-    a, place = np.nonzero(np.take_along_axis(common, best, axis=1))
-    b = best[a, place]
-    similarity = (common[a, b] / np.sqrt(sizes[a].astype(np.float64) * sizes[b])).astype(np.float32)
-    return pa.record_batch({"user_id": users[a], "neighbour_id": users[b], "similarity": similarity.astype(np.float64)})
+    if tile["slices"][0].as_py() == 1 and top_k < len(users):
+        keys = falling_keys(common / np.sqrt(np.outer(sizes, sizes))).astype(np.int64) << 32 | np.arange(len(users))
+        common[keys >= np.partition(keys, top_k, axis=1)[:, top_k, None]] = 0
+    a, b = np.nonzero(common)
+    columns = [np.full(len(a), tile["run"][0].as_py()), users[a], users[b], sizes[a], sizes[b]]
+    return pa.table([*columns, common[a, b].astype(np.int64)], [*_RUN_PAIR, "n_common"])

@@ -5,8 +5,7 @@ Lin and Dyer (2010). Spark sorts the stripes by owner; each task adds up the ter
 discards the cells that can no longer be among the best.
 """
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,51 +14,21 @@ from pyspark.sql import DataFrame
 from corater.operators.ranking import falling_keys
 
 
-class Cells(NamedTuple):
-    """The distinct owners and items of a batch. Terms are numbered as in the flattened arrays of its stripes."""
-
-    stripes: pa.RecordBatch
-    stripe_of_term: np.ndarray
-    terms_by_cell: np.ndarray
-    starts: np.ndarray
-
-    def per_term(self, column: str) -> np.ndarray:
-        """A column of the stripes, be it an array or a single value, with one element per term."""
-        values = self.stripes[column]
-        return values.flatten().to_numpy() if pa.types.is_list(values.type) else values.to_numpy()[self.stripe_of_term]
-
-    def any_value(self, column: str) -> np.ndarray:
-        """Per cell, a column on which all its terms agree."""
-        return self.per_term(column)[self.terms_by_cell[self.starts]]
-
-    def add_up(self, values: np.ndarray) -> np.ndarray:
-        """Per cell, the sum of its terms' values."""
-        return np.add.reduceat(values[self.terms_by_cell], self.starts)
-
-    def sizes(self) -> np.ndarray:
-        """Per cell, the number of its terms."""
-        return np.diff(self.starts, append=len(self.terms_by_cell))
-
-
-def leading_sums(
-    stripes: DataFrame, top_k: int, evaluate: Callable[[Cells], tuple[np.ndarray, np.ndarray]]
-) -> DataFrame:
+def leading_sums(stripes: DataFrame, top_k: int) -> DataFrame:
     """`owner`, `item_id`, `total`: rows that add up exactly for every cell that can be in its owner's `top_k`.
 
-    `stripes` come from `spread_groups` by `owner`; each also names one item `excluded` for that owner.
-    `evaluate` gives each cell its total and the score by which it ranks. An owner whose stripes may go on in
-    another batch keeps all its cells, so the caller must still add up, exclude and rank.
+    `stripes` come from `spread_groups` by `owner`. A stripe's terms are its `weights` times its `rating`, and it
+    names one item `excluded` for that owner. An owner whose stripes may go on in another batch keeps all its cells,
+    so the caller must still add up, exclude and rank.
     """
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_leading_cells(batch, top_k, evaluate) for batch in batches if len(batch["items"].flatten()))
+        return (_leading_cells(batch, top_k) for batch in batches if len(batch["items"].flatten()))
 
     return stripes.sortWithinPartitions("owner").mapInArrow(combine, "owner bigint, item_id bigint, total double")
 
 
-def _leading_cells(
-    stripes: pa.RecordBatch, top_k: int, evaluate: Callable[[Cells], tuple[np.ndarray, np.ndarray]]
-) -> pa.RecordBatch:
+def _leading_cells(stripes: pa.RecordBatch, top_k: int) -> pa.RecordBatch:
     owners, first_stripes, owner_of_stripe = np.unique(stripes["owner"], return_index=True, return_inverse=True)
     unfinished = stripes["is_split"].to_numpy(zero_copy_only=False)[first_stripes]
     unfinished[[0, -1]] = True
@@ -71,14 +40,15 @@ def _leading_cells(
     order = np.argsort(cell_of_term)
     starts = np.flatnonzero(np.diff(cell_of_term[order], prepend=-1))
     cells = cell_of_term[order[starts]]
-    totals, scores = evaluate(Cells(stripes, stripe_of_term, order, starts))
+    terms = stripes["weights"].flatten().to_numpy() * stripes["rating"].to_numpy()[stripe_of_term]
+    totals = np.add.reduceat(terms[order], starts)
 
     excluded = owner_of_stripe << 32 | excluded_item
     found_at = np.searchsorted(cells, excluded).clip(max=len(cells) - 1)
     allowed = np.ones(len(cells), dtype=bool)
     allowed[found_at[cells[found_at] == excluded]] = False
     owner = cells >> 32
-    kept = np.flatnonzero(allowed & (unfinished[owner] | _among_best(owner, scores, allowed, top_k)))
+    kept = np.flatnonzero(allowed & (unfinished[owner] | among_best(owner, totals, allowed, top_k)))
     return pa.record_batch(
         {
             "owner": owners[owner[kept]],
@@ -88,7 +58,7 @@ def _leading_cells(
     )
 
 
-def _among_best(owner: np.ndarray, scores: np.ndarray, allowed: np.ndarray, top_k: int) -> np.ndarray:
+def among_best(owner: np.ndarray, scores: np.ndarray, allowed: np.ndarray, top_k: int) -> np.ndarray:
     """Whether a cell scores at least as high as its owner's `top_k`-th allowed one. Cells come sorted by owner."""
     keys = (owner << 32) + np.where(allowed, falling_keys(scores), np.iinfo(np.int32).max)
     sizes = np.bincount(owner)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.operators.estimates import heavy_pairs, monthly_rater_sketches, rater_estimates, sampled_cosines
+from corater.operators.estimates import heavy_pairs, monthly_rater_sketches, rater_estimates, sketched_cosines
 from corater.operators.quantiles import score_cutoffs
 from corater.operators.similar_users import nearest_users, twin_users
 from corater.operators.similarity import cosine_model
@@ -23,15 +23,13 @@ def approx_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return rater_estimates(sketches)
 
 
-def approx_similarity(
-    spark: SparkSession, data_dir: str, min_weight: float = 0.15, raters_per_item: int = 4096
-) -> DataFrame:
-    """The strongly similar item pairs, with cosines estimated from a bounded sample of each item's raters.
+def approx_similarity(spark: SparkSession, data_dir: str, min_weight: float = 0.15) -> DataFrame:
+    """The strongly similar item pairs, with cosines estimated from small signatures of each item's raters.
 
-    Rows: `item_a` < `item_b`, `weight`. The sample depends on the user ids alone, so a rerun gives the same
+    Rows: `item_a` < `item_b`, `weight`. The signatures depend on the user ids alone, so a rerun gives the same
     rows.
     """
-    return sampled_cosines(event_ratings(spark, data_dir), raters_per_item).where(F.col("weight") >= min_weight)
+    return sketched_cosines(event_ratings(spark, data_dir)).where(F.col("weight") >= min_weight)
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str, min_share: float = 0.00025) -> DataFrame:
@@ -46,7 +44,7 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str, min_share: float =
 def approx_score_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of each item's scores over users, to set cut-offs for sending a suggestion.
 
-    Rows: `item_id`, `pct`, the exact `n_users` with that candidate, and `cutoff`, within 0.25% of that rank.
+    Rows: `item_id`, `pct`, the exact `n_users` with that candidate, and `cutoff`, within 0.05% of that rank.
     """
     ratings = event_ratings(spark, data_dir)
     return score_cutoffs(ratings, cosine_model(ratings), percents)

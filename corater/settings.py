@@ -1,4 +1,7 @@
-"""Size limits at which operators change strategy. Each is a Spark session setting; none changes a result."""
+"""Size limits at which operators change their plan, each a Spark session setting.
+
+None changes which rows are used. Iterative solvers agree with the direct ones to the tolerance that they check.
+"""
 
 from dataclasses import dataclass
 

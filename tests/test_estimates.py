@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from corater.operators.audiences import best_users
-from corater.operators.estimates import heavy_pairs, monthly_rater_sketches, rater_estimates, sampled_cosines
+from corater.operators.estimates import heavy_pairs, monthly_rater_sketches, rater_estimates, sketched_cosines
 from corater.operators.quantiles import score_cutoffs
 from corater.operators.similar_users import nearest_users, twin_users
 from corater.settings import TILE_ROWS
@@ -47,13 +47,21 @@ def test_sketches_stay_small_and_merge_across_months(spark):
     assert estimates == pytest.approx(dict.fromkeys(["2024-01", "2024-02", "all"], 100_000), rel=0.05)
 
 
-def test_cosines_from_a_sample_of_raters(spark, rated):
+def test_cosines_from_signatures_of_raters(spark, rated):
     true = cosines(rated.T)
-    estimates = {(a, b): weight for a, b, weight in rows(sampled_cosines(frame_of(spark, rated), 1000))}
+    estimates = {(a, b): weight for a, b, weight in rows(sketched_cosines(frame_of(spark, rated), 11))}
     strong = {(a, b): true[a, b] for a, b in np.argwhere(np.triu(true, 1) >= 0.25)}
     assert {pair: estimates[pair] for pair in strong} == pytest.approx(strong, rel=0.2)
 
 
+def test_a_history_of_the_whole_catalog_is_not_paired_up(spark):
+    # Items 2k and 2k + 1 share 150 raters. One more user holds all 2,500 items, which makes three million pairs.
+    couples = spark.range(2500 * 150).selectExpr("id DIV 300 * 150 + id % 150 AS user_id", "id DIV 150 AS item_id")
+    compared = sketched_cosines(couples.union(spark.range(2500).selectExpr("-1L", "id"))).toPandas()
+    assert len(compared) < 30_000
+    assert sorted(compared[compared.weight > 0.15].values.tolist()) == [[k, k + 1, 1.0] for k in range(0, 2500, 2)]
+
+
 def test_heavy_pairs_survive_the_pruning_of_items(spark, rated):
     counts = np.triu(rated.T @ rated, 1)
     assert rated.sum(axis=0).min() < 0.03 * counts.sum()
@@ -61,7 +69,7 @@ def test_heavy_pairs_survive_the_pruning_of_items(spark, rated):
     assert rows(heavy_pairs(frame_of(spark, rated), 0.03)) == expected != []
 
 
-def test_cutoffs_after_several_levels_of_merging(small_batches):
+def test_cutoffs_of_more_scores_than_a_summary_holds(small_batches):
     ratings = small_batches.range(1, 50_001).selectExpr("id AS user_id", "1L AS item_id", "double(id) AS rating")
     cutoffs = rows(score_cutoffs(ratings, one_weight(small_batches), [0, 50, 99, 100]))
     assert [row[:3] for row in cutoffs] == [(2, pct, 50_000) for pct in (0, 50, 99, 100)]
@@ -85,3 +93,10 @@ def test_everyone_gets_all_the_neighbours_there_are(either_spark):
     found = nearest_users(ratings_frame(either_spark, ratings), 5, orderings=1, window=3)
     assert dict(rows(found.groupBy("user_id").count())) == {**dict.fromkeys(range(20), 5), 20: 1}
     assert rows(found.where("user_id = 20")) == [(20, 1, 0, float(np.float32(0.5**0.5)))]
+
+
+def test_two_users_with_the_same_long_history_find_each_other(either_spark):
+    twins = [(user, item, 1.0) for user in (-1, 5000) for item in range(3000)]
+    others = [(user, item, 1.0) for user in range(1500) for item in (0, user % 50)]
+    found = nearest_users(ratings_frame(either_spark, twins + others), 3)
+    assert rows(found.where("user_id IN (-1, 5000) AND rnk = 1")) == [(-1, 1, 5000, 1.0), (5000, 1, -1, 1.0)]
