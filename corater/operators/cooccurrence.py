@@ -66,14 +66,15 @@ def vector_cooccurrence(vectors: DataFrame) -> DataFrame:
 def item_pairs(vectors: DataFrame) -> DataFrame:
     """`user_id`, `item_a`, `item_b` for all h * h ordered pairs of each user vector's h entries.
 
-    A long vector is dealt out in slices, so that many tasks share its pairs. The models never call this:
-    it exists for statistics that need the pairs themselves.
+    A long vector is cut into slices, and each two slices meet in a tile, so that many tasks share its pairs and
+    none is sent the whole vector. The models never call this: it exists for statistics that need the pairs.
     """
     side = TILE_ROWS.of(vectors)
     histories = vectors.select("user_id", F.col("prefs.item_id").alias("items")).where(F.size("items") > 0)
-    slices = histories.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(side))))
-    firsts = spread(slices).select("user_id", "items", F.explode(F.slice("items", "start", side)).alias("item_a"))
-    return firsts.select("user_id", "item_a", F.explode("items").alias("item_b"))
+    slices = F.explode(F.expr(f"transform(sequence(1, size(items), {side}), start -> slice(items, start, {side}))"))
+    tiles = histories.withColumn("left", slices).withColumn("right", slices).drop("items")
+    firsts = spread(tiles).select("user_id", F.explode("left").alias("item_a"), "right")
+    return firsts.select("user_id", "item_a", F.explode("right").alias("item_b"))
 
 
 def _pair_totals(

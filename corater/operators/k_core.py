@@ -1,44 +1,70 @@
 """The k-core of the rating graph: the part in which no user and no item is thin."""
 
-from collections.abc import Iterator
-from itertools import batched
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corater.functions.arithmetic import hash_bucket
+from corater.operators.components import connected_components
 from corater.operators.partitioning import lookup_join
 from corater.operators.ratings import PAIR, USER, history_sizes, item_raters
+from corater.operators.tiles import block_count
 from corater.sources.workspace import materialize
 
 # An item with less than this many times the raters it needs may be caught in a cascade of removals.
 _FRAIL_MARGIN = 10
 
-# Arrow batches followed together; about a million ratings at Spark's default batch size.
-_BATCHES_AT_ONCE = 100
+_EDGES_AT_ONCE = 1_000_000
 
 
 def graph_core(ratings: DataFrame, min_degree: int) -> DataFrame:
     """The largest set of ratings in which every user and every item has at least `min_degree`.
 
-    A pass over all ratings drops the thin users and finds the thin items. Removing those can set off a
-    long cascade, which tasks follow among the few ratings of frail items, so its depth costs few passes.
+    Removing thin items can set off a long cascade. It is followed among the ratings of frail items alone, and all
+    ratings are only filtered by its outcome, never rewritten. Should it bring down a sturdier item, the search
+    widens tenfold, so there are only logarithmically many such passes. `ratings` should be stored.
     """
-
-    def doomed_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, _BATCHES_AT_ONCE):
-            yield pa.record_batch({"item_id": _follow_cascade(pa.Table.from_batches(chunk), min_degree)})
-
+    standing, frail_below = ratings, _FRAIL_MARGIN * min_degree
     while True:
-        solid_users = materialize(history_sizes(ratings).where(F.col("n_items") >= min_degree), "users")
-        core = materialize(ratings.join(solid_users, "user_id"), "core")
-        frail_items = materialize(item_raters(core).where(F.col("n_raters") < _FRAIL_MARGIN * min_degree), "items")
+        solid_users = materialize(history_sizes(standing).where(F.col("n_items") >= min_degree), "users")
+        core = standing.join(solid_users, "user_id")
+        frail_items = materialize(item_raters(core).where(F.col("n_raters") < frail_below), "items")
         if frail_items.where(F.col("n_raters") < min_degree).isEmpty():
             return core.drop("n_items")
-        frail = lookup_join(core, frail_items, ["item_id"], USER).select(*PAIR, "n_items", "n_raters")
-        doomed = materialize(frail.repartition("user_id").mapInArrow(doomed_items, "item_id bigint"), "doomed")
-        ratings = lookup_join(core, doomed, ["item_id"], USER, "left_anti").select(*ratings.columns)
+        frail = lookup_join(core, frail_items, ["item_id"], USER, "left_semi").select(*PAIR, "n_items")
+        doomed = materialize(frail_items.join(_surviving_items(frail, min_degree), "item_id", "left_anti"), "doomed")
+        standing = lookup_join(standing, doomed, ["item_id"], USER, "left_anti").select(*ratings.columns)
+        frail_below *= _FRAIL_MARGIN
+
+
+def _surviving_items(edges: DataFrame, min_degree: int) -> DataFrame:
+    """The items that outlast the cascade among `edges`: all their ratings, each with its user's full `n_items`."""
+
+    def doomed_items(group: pa.Table) -> pa.Table:
+        return pa.table({"item_id": _follow_cascade(group, min_degree)})
+
+    while True:
+        edges = materialize(edges, "frail-edges")
+        items = materialize(item_raters(edges), "items")
+        if items.where(F.col("n_raters") < min_degree).isEmpty():
+            return items
+        doomed = _connected_groups(edges, items).groupBy("group").applyInArrow(doomed_items, "item_id bigint")
+        doomed = materialize(doomed, "doomed")
+        losses = history_sizes(lookup_join(edges, doomed, ["item_id"], USER, "left_semi")).toDF("user_id", "n_lost")
+        edges = lookup_join(edges, doomed, ["item_id"], USER, "left_anti").join(losses, "user_id", "left")
+        edges = edges.selectExpr(*PAIR, "n_items - coalesce(n_lost, 0) AS n_items").where(f"n_items >= {min_degree}")
+
+
+def _connected_groups(edges: DataFrame, items: DataFrame) -> DataFrame:
+    """The edges with `n_raters` and a `group` of bounded size, which keeps connected ones together where they fit."""
+    hubs = edges.groupBy("user_id").agg(F.min("item_id").alias("item_a"))
+    links = edges.join(hubs, "user_id").withColumnRenamed("item_id", "item_b")
+    items = materialize(connected_components(items, links), "items")
+    parts = items.groupBy("component").agg(F.ceil(F.sum("n_raters") / _EDGES_AT_ONCE).alias("parts"))
+    placed = lookup_join(edges, materialize(items.join(parts, "component"), "items"), ["item_id"], USER)
+    n_groups = block_count(edges.count(), _EDGES_AT_ONCE)
+    return placed.withColumn("group", hash_bucket(n_groups, "component", hash_bucket(F.col("parts"), "user_id")))
 
 
 def _follow_cascade(edges: pa.Table, min_degree: int) -> np.ndarray:

@@ -16,6 +16,9 @@ PAIR = ["user_id", "item_id"]
 # Ratings outside this scale say that a title was rated, but not how well it was liked.
 RATING_SCALE = (1.0, 10.0)
 
+# A user vector of this many entries is a row of 320 MB.
+MAX_VECTOR_ENTRIES = 10_000_000
+
 
 def names_pair() -> Column:
     """Whether a row has both a user and an item."""
@@ -66,18 +69,23 @@ def faded_ratings(ratings: DataFrame, half_life: timedelta) -> DataFrame:
     return pairs.select(*PAIR, (F.col("rating") * F.pow(0.5, floor_divide(age, micros(half_life)))).alias("rating"))
 
 
-def user_vectors(ratings: DataFrame) -> DataFrame:
+def user_vectors(ratings: DataFrame, max_entries: int = MAX_VECTOR_ENTRIES) -> DataFrame:
     """One row per user whose `prefs` hold all their rows, repeats included, sorted by item and rating.
 
-    Repeats cross the shuffle as counts and are spelled out only in the finished row.
+    Repeats cross the shuffle as counts and are spelled out only in the finished row. No history is cut short: one
+    of over `max_entries` fails the job with the user's id, before it can exhaust an executor's memory.
     """
 
     def spell_out(run: Column) -> Column:
-        return F.array_repeat(F.struct(run.item_id.alias("item_id"), run.rating.alias("rating")), run.copies)
+        entry = F.struct(run.item_id.alias("item_id"), run.rating.alias("rating"))
+        return F.array_repeat(entry, run.copies.cast("int"))
 
-    runs = ratings.groupBy(*PAIR, "rating").agg(F.count("*").cast("int").alias("copies"))
+    runs = ratings.groupBy(*PAIR, "rating").agg(F.count("*").alias("copies"))
     history = F.sort_array(F.collect_list(F.struct("item_id", "rating", "copies")))
-    return runs.repartition("user_id").groupBy("user_id").agg(F.flatten(F.transform(history, spell_out)).alias("prefs"))
+    complaint = F.format_string("The %d ratings of user %d do not fit one user vector.", F.sum("copies"), "user_id")
+    prefs = F.when(F.sum("copies") > max_entries, F.raise_error(complaint))
+    prefs = prefs.otherwise(F.flatten(F.transform(history, spell_out)))
+    return runs.repartition("user_id").groupBy("user_id").agg(prefs.alias("prefs"))
 
 
 def item_ratings(vectors: DataFrame) -> DataFrame:

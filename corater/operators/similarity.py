@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corater.functions.arithmetic import cosine, single_precision
 from corater.operators.cooccurrence import ITEM_PAIR, cooccurrence
 from corater.operators.ratings import USER, item_raters, union_all
-from corater.operators.tiles import full_grid, group_tiles, tile_cells
+from corater.operators.tiles import full_grid, group_tiles, upper_cells
 from corater.sources.workspace import materialize
 
 Policy = Literal["standard", "legacy"]
@@ -81,11 +81,11 @@ def pearson_correlation(ratings: DataFrame, min_raters: int) -> DataFrame:
 
     The correlation is null if either item's ratings are all equal among those users.
     """
-    cells = tile_cells(group_tiles(ratings, USER, F.struct("item_id", "rating")))
+    cells = upper_cells(group_tiles(ratings, USER, F.struct("item_id", "rating")))
     samples = cells.select("a.item_id", "b.item_id", "a.rating", "b.rating").toDF(*ITEM_PAIR, "x", "y")
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     ratio = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    pairs = samples.where("item_a < item_b").groupBy(*ITEM_PAIR)
+    pairs = samples.groupBy(*ITEM_PAIR)
     pairs = pairs.agg(F.count("*").alias("cnt"), F.when(both_vary, ratio).alias("r")).where(F.col("cnt") >= min_raters)
     correlation = F.when(F.abs("r") < _NOISE, 0.0).when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r"))
     return pairs.select(*ITEM_PAIR, "cnt", correlation.alias("correlation"))

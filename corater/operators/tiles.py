@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.arithmetic import each_number_below, hash_bucket
-from corater.operators.partitioning import parallelism, spread
+from corater.operators.partitioning import fits_broadcast, parallelism, spread
 from corater.settings import TILE_ROWS
 from corater.sources.workspace import materialize
 
@@ -44,9 +44,11 @@ def apply_in_tiles(left: Side, right: Side, work: Callable[[pa.Table, pa.Table],
 def full_grid(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row per row of `left` and row of `right`, for results that are complete matrices by definition.
 
-    The first column of each side identifies its rows. The grid is made tile by tile, so neither side is
-    broadcast and all tasks get the same share.
+    The first column of each side identifies its rows. `right` is broadcast if it is counted as small. Otherwise
+    the grid is made tile by tile, so that all tasks get the same share.
     """
+    if fits_broadcast(right):
+        return spread(left, left.columns[0]).crossJoin(F.broadcast(right))
     sides = (Side(rows, rows.columns[0], block_count(rows.count(), TILE_ROWS.of(rows))) for rows in (left, right))
     left_tiles, right_tiles = _assign_tiles(*sides)
     return left_tiles.join(right_tiles.hint("merge"), "tile").drop("tile")
@@ -86,6 +88,17 @@ def tile_cells(tiles: DataFrame) -> DataFrame:
     return tiles.select(F.explode("left").alias("a"), "right").select("a", F.explode("right").alias("b"))
 
 
+def upper_cells(tiles: DataFrame) -> DataFrame:
+    """The `tile_cells` in which `a` sorts before `b`, without making the others. A group's entries must differ.
+
+    A tile on the diagonal gives one triangle. Of two mirrored tiles, one gives all its cells, each put in order.
+    """
+    halves = tiles.where("left <= right").selectExpr("sort_array(left) AS left", "sort_array(right) AS right")
+    firsts = halves.selectExpr("left[0] = right[0] AS on_diagonal", "right", "posexplode(left) AS (place, x)")
+    cells = firsts.selectExpr("x", "explode(slice(right, if(on_diagonal, place + 2, 1), size(right))) AS y")
+    return cells.selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
+
+
 def _cut_groups(
     rows: DataFrame, by: Sequence[str], entry: Column, long: DataFrame
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -5,19 +5,20 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corater
-from corater.operators import neighbours
-from corater.operators.components import connected_components
-from corater.operators.k_core import graph_core
+from corater.operators import components, k_core, neighbours
+from corater.operators.dense import small_matrix
 from corater.operators.partitioning import salted_join
 from corater.operators.ranking import number_rows
-from corater.operators.tiles import group_tiles, tile_cells
+from corater.operators.tiles import group_tiles, tile_cells, upper_cells
 from corater.plans.summaries import latest_ratings
 from corater.settings import MAX_DENSE_ITEMS
 from corater.sources.archive import archived_stage
 from corater.sources.layouts import SCORES
+from corater.sources.workspace import materialize
 from tests.brute_force import cosines
 from tests.comparison import rows
 from tests.examples import ratings_frame
@@ -32,15 +33,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture
-def many_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 def test_a_small_catalog_is_scored_with_one_shuffle(spark, plan_of):
     plan = plan_of(corater.recommend(ratings_frame(spark), include_zero=True))
     assert len(re.findall(r"\) Exchange", plan)) == 1
@@ -83,8 +75,10 @@ def test_a_long_group_is_cut_into_small_tiles(spark):
     assert tuple(tile_cells(tiles).agg(F.count("*"), F.count_if(F.expr("a = b"))).first()) == (1990**2 + 10**2, 2000)
 
 
-@pytest.mark.parametrize("n_giants", [0, 1, 9])
-def test_nearest_items_are_exact_despite_giant_histories(large_scale_spark, n_giants):
+@pytest.mark.parametrize("n_giants", [0, 1, 12, 70])
+def test_nearest_items_are_exact_despite_giant_histories(large_scale_spark, n_giants, monkeypatch):
+    # Blocks this small split the item that everybody rated.
+    monkeypatch.setattr(neighbours, "_BLOCK_TERMS", 900)
     draw = random.Random(n_giants)
     histories = [draw.sample(range(120), draw.randint(40, 100)) for _ in range(n_giants)]
     histories += [{0, item, *draw.sample(range(120), draw.randint(0, 7))} for item in [*range(120)] * 2]
@@ -106,22 +100,77 @@ def test_a_giant_history_is_not_paired_up(spark):
     assert rows(found) == [(0, 69_999), (1, 69_999), (2, 2)]
 
 
+def test_twelve_overlapping_giants_are_not_paired_up(spark):
+    # Giant g holds the items with bit g set, which makes ten billion pairs. Ids 4,096 apart have the same raters.
+    giants = spark.range(60_000).selectExpr("explode(sequence(0L, 11L)) AS user_id", "id AS item_id")
+    found = neighbours.nearest_items(giants.where("getbit(item_id, user_id) = 1"), 2)
+    assert rows(found.groupBy("weight", F.expr("(item_a - item_b) % 4096")).count()) == [(1.0, 0, 2 * (60_000 - 15))]
+
+
+def test_one_triangle_of_a_long_group_is_made(spark):
+    tiles = group_tiles(spark.range(1000).selectExpr("id", "if(id < 990, 0, 1) AS owner"), ["owner"], F.col("id"))
+    counts = upper_cells(tiles).agg(F.count("*"), F.count_distinct("a", "b"), F.count_if(F.expr("a < b"))).first()
+    assert set(counts) == {990 * 989 // 2 + 10 * 9 // 2}
+
+
+def test_the_pairs_of_a_long_line_are_shared_among_tasks(many_tasks, plan_of):
+    line = many_tasks.sql("SELECT 1L AS user_id, transform(sequence(1L, 3000L), item_id -> struct(item_id)) AS prefs")
+    pairs = corater.item_pairs(line.withColumn("prefs", F.col("prefs").cast("array<struct<item_id: bigint>>")))
+    tasks = rows(pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.expr("item_a * item_b"))))
+    assert sum(total for *_, total in tasks) == (3000 * 3001 // 2) ** 2 and max(n for _, n, _ in tasks) < 700_000
+    assert "items" not in re.search(r"\) Exchange\nInput .*", plan_of(pairs))[0]
+
+
+def test_a_history_too_long_for_one_row_is_named(spark):
+    hot = spark.range(100_000).selectExpr("if(id < 30000, 7, id) AS user_id", "id % 3 AS item_id", "1D AS rating")
+    assert corater.user_vectors(hot, 30_000).agg(F.max(F.size("prefs"))).first()[0] == 30_000
+    with pytest.raises(PySparkException, match="30000 ratings of user 7 do not fit"):
+        corater.user_vectors(hot, 29_999).collect()
+
+
+def test_lists_are_cut_to_their_depth_inside_the_task(spark, plan_of):
+    ratings = ratings_frame(spark).withColumn("depth", F.lit(1))
+    lists = corater.rank_unseen(ratings, corater.cosine_model(ratings), by=["user_id", "depth"], depth="depth")
+    assert re.match(r".*\n.*\n\+- MapInArrow", plan_of(lists))
+    assert rows(lists, "user_id", "item_id") == [(1, 103), (3, 102), (4, 102)]
+
+
+def test_the_cells_of_a_large_catalog_are_never_collected(large_scale_spark):
+    failing = large_scale_spark.sql("SELECT 1L AS item_a, 1L AS item_b, double(raise_error('computed')) AS weight")
+    assert small_matrix(failing, ratings_frame(large_scale_spark)) is None
+
+
 def test_rows_are_numbered_across_many_tasks(many_tasks):
     numbered = number_rows(many_tasks.range(1000), [F.desc("id")], "place")
     assert rows(numbered) == [(n, 1000 - n) for n in range(1000)]
 
 
-def test_components_of_long_chains_spread_over_many_tasks(many_tasks):
+def test_components_of_long_chains_spread_over_many_tasks(many_tasks, monkeypatch):
+    monkeypatch.setattr(components, "_EDGES_AT_ONCE", 40)
     nodes = random.Random(0).sample(range(300), 299)
     chains = [nodes[:200], nodes[200:]]
     links = [link for chain in chains for link in zip(chain, chain[1:], strict=False)]
     links = many_tasks.createDataFrame(links, "item_a bigint, item_b bigint")
     expected = {node: node for node in range(300)} | {node: min(chain) for chain in chains for node in chain}
-    assert dict(rows(connected_components(many_tasks.range(300).toDF("item_id"), links))) == expected
+    assert dict(rows(components.connected_components(many_tasks.range(300).toDF("item_id"), links))) == expected
 
 
-@pytest.mark.parametrize(("session", "length"), [("spark", 2000), ("many_tasks", 4)])
-def test_the_core_loses_a_chain_one_link_after_another(request, session, length):
+@pytest.mark.parametrize(
+    ("session", "length", "edges_at_once"), [("spark", 2000, 10**6), ("many_tasks", 200, 10**6), ("spark", 4, 6)]
+)
+def test_the_core_loses_a_chain_without_rewriting_the_ratings(request, monkeypatch, session, length, edges_at_once):
+    stored = []
+    monkeypatch.setattr(k_core, "_EDGES_AT_ONCE", edges_at_once)
+    monkeypatch.setattr(k_core, "materialize", lambda *table: stored.append(table) or materialize(*table))
     solid = [(user, item, 1.0) for user in (-1, -2) for item in (-1, 0)]
     chain = [(link, link + step, 1.0) for link in range(length) for step in (0, 1)]
-    assert rows(graph_core(ratings_frame(request.getfixturevalue(session), solid + chain), 2)) == sorted(solid)
+    assert rows(k_core.graph_core(ratings_frame(request.getfixturevalue(session), solid + chain), 2)) == sorted(solid)
+    labels = [label for _, label in stored]
+    assert not any("rating" in frame.columns for frame, _ in stored) and labels.count("users") == 2
+    assert labels.count("frail-edges") == 2 or edges_at_once < len(chain)
+
+
+def test_a_cascade_can_bring_down_a_much_rated_item(spark):
+    solid = [(user, item, 1.0) for user in (-1, -2) for item in (-1, -2)]
+    propped = [(user, item, 1.0) for user in range(1, 30) for item in (0, user)] + [(-1, 0, 1.0)]
+    assert rows(k_core.graph_core(ratings_frame(spark, solid + propped), 2)) == sorted(solid)
