@@ -79,10 +79,12 @@ COMMANDS: dict[str, Callable] = {
     "cosine-weights": stages.write_cosine_weights,
     "partials": stages.write_partial_products,
     "sum": stages.write_scores,
+    "model-scores": stages.write_model_scores,
     "rank": stages.write_ranked_scores,
     "load-ratings": ingestion.load_rating_files,
     "load-catalog": ingestion.load_catalog,
     "load-stages": exchange.import_stages,
+    "sort-stages": exchange.sort_stages,
     "watch": watch,
     "watch-lists": watch_lists,
     "show": show,

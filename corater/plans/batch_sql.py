@@ -49,3 +49,23 @@ CANDIDATES_BY_STORED_MODEL = statement(
 SIMILARITY_MATRIX = statement(FILE_RATINGS, LISTINGS, _FULL_MATRIX, "SELECT * FROM matrix")
 
 LEGACY_SIMILARITY_MATRIX = statement(FILE_RATINGS, LISTINGS, _LEGACY_MATRIX, "SELECT * FROM matrix")
+
+STAGE_FOLDER_INDEX = statement(
+    FILE_RATINGS,
+    LISTINGS,
+    _LEGACY_MATRIX,
+    f"""scores AS (
+        SELECT user_id, item_b AS item_id, {single("sum(weight * rating)")} AS score
+        FROM ratings JOIN matrix ON item_a = ratings.item_id GROUP BY 1, 2),
+    lines(folder, lead_id, numeric_key, text_key, size) AS (
+        SELECT 'user_vectors', user_id, user_id, '', sum(abs(rating)) FROM accepted GROUP BY user_id
+        UNION ALL SELECT 'item_ratings', item_id, item_id, '', abs(rating) FROM accepted
+        UNION ALL SELECT 'cooccurrence', item_a, 0, item_a || ':' || item_b, cnt FROM counts
+        UNION ALL SELECT 'weights', item_a, 0, item_a || ':' || item_b, weight FROM matrix
+        UNION ALL SELECT 'scores', user_id, 0, user_id || ',' || item_id, abs(score) FROM scores
+        UNION ALL SELECT 'recommendations', user_id, 0, CAST(user_id AS VARCHAR), abs(score)
+                  FROM scores ANTI JOIN ratings USING (user_id, item_id))""",
+    """SELECT folder, lead_id, min(place) AS first_line, count(*) AS n_lines, sum(size) AS total
+    FROM (SELECT *, rank() OVER (PARTITION BY folder ORDER BY numeric_key, text_key) AS place FROM lines)
+    GROUP BY 1, 2""",
+)

@@ -23,7 +23,15 @@ from corater.sources.layouts import (
     Layout,
 )
 from corater.sources.stored import write_table
-from corater.sources.text import read_lines, read_ratings, read_stage, write_lines
+from corater.sources.text import (
+    order_for_export,
+    read_lines,
+    read_numbered_lines,
+    read_ratings,
+    read_stage,
+    write_lines,
+    write_stage,
+)
 from corater.sources.workspace import materialize, scratch_path
 
 logger = logging.getLogger(__name__)
@@ -70,6 +78,37 @@ def export_stages(folders: Mapping[Layout, DataFrame], output_path: str, *, sing
     return tagged_union(dict(for_each(spark, export, folders)), "folder")
 
 
+def sort_stages(spark: SparkSession, stages_path: str, output_path: str, *, single_file: bool = False) -> None:
+    """Copy the well-formed lines of each subfolder that is named after a layout to `output_path`, in key order."""
+
+    def sort(name: str) -> None:
+        rows = LAYOUTS[name].rows(read_numbered_lines(spark, f"{stages_path}/{name}"), "file_name", "line_no")
+        in_order = order_for_export(rows, name, "file_name", "line_no")
+        write_stage(in_order, f"{output_path}/{name}", name, single_file=single_file)
+
+    for_each(spark, sort, [name for name in children(spark, stages_path) if name in LAYOUTS])
+
+
+def index_stage(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """For each `lead_id` that opens lines of a gzip folder: its `first_line`, its `n_lines` and their absolute `total`.
+
+    Lines count from 1 through the files in name order. Only the summary is shuffled.
+    """
+    # A gzip file is read by one task from its start, so the places of its lines are consecutive.
+    origin = ["_metadata.file_name", "monotonically_increasing_id() AS place"]
+    rows = layout.parse(spark.read.text(path).selectExpr(*origin, "value AS line"))
+    lead, *_, value = layout.columns
+    size = "aggregate(prefs, 0D, (sum, entry) -> sum + abs(entry.rating))" if value == "prefs" else f"abs({value})"
+    parts = rows.groupBy("file_name", F.col(lead).alias("lead_id")).agg(
+        F.min("place").alias("place"), F.count("*").alias("n_lines"), F.expr(f"sum(double({size}))").alias("total")
+    )
+    parts = materialize(parts, "index")
+    files = parts.groupBy("file_name").agg(F.min("place").alias("start"), F.sum("n_lines").alias("size"))
+    shifts = files.selectExpr("file_name", "sum(size) OVER (ORDER BY file_name) - size - start + 1 AS shift")
+    totals = (F.sum(name).alias(name) for name in ("n_lines", "total"))
+    return parts.join(shifts, "file_name").groupBy("lead_id").agg(F.expr("min(place + shift) AS first_line"), *totals)
+
+
 def read_tagged(spark: SparkSession, ratings_path: str, scores_path: str) -> DataFrame:
     """The well-formed lines of a ratings folder and a scores folder, with the `tag` `S` or `W` of their folder."""
     ratings, scores = read_ratings(spark, ratings_path, "drop"), read_stage(spark, scores_path, SCORES, "drop")

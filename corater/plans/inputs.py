@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corater.operators.ratings import dated_ratings, dedupe_ratings, is_usable, tally_ratings, usable_ratings
 from corater.operators.similarity import highest_per_pair
 from corater.sources.archive import archived_stage
-from corater.sources.layouts import WEIGHTS
+from corater.sources.layouts import ITEM_RATINGS, WEIGHTS
 from corater.sources.tables import read_table
 from corater.sources.text import (
     RATING_COLUMNS,
@@ -80,6 +80,11 @@ def load_catalog_file(spark: SparkSession, path: str, on_malformed: OnMalformed
     return Loaded(catalog_of(lines, on_malformed), n_skipped)
 
 
+def load_item_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """The highest rating of each user and item in a folder of item ratings, stored for repeated reading."""
+    return materialize(dedupe_ratings(read_stage(spark, path, ITEM_RATINGS, "drop")), "ratings")
+
+
 def load_weights_folder(spark: SparkSession, path: str, on_malformed: OnMalformed = "drop") -> DataFrame:
     """The highest weight of each ordered pair in a weights folder, stored for repeated reading."""
     return materialize(highest_per_pair(read_stage(spark, path, WEIGHTS, on_malformed), "weight"), "weights")

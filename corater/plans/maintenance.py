@@ -6,51 +6,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.concurrency import for_each, together
+from corater.functions.arithmetic import content_digest
 from corater.functions.instants import utc_midnight
 from corater.operators.changes import VERDICTS, change_verdicts, event_verdicts, is_valid_change, latest_verdicts
 from corater.operators.cooccurrence import ITEM_PAIR, cooccurrence, cooccurrence_change
+from corater.operators.partitioning import lookup_join
 from corater.operators.ratings import PAIR
 from corater.operators.recommender import recommend
 from corater.plans.inputs import LIST_LENGTH
 from corater.sources.stored import KeyedTable, LogTable
-from corater.sources.tables import read_table, table_schema
+from corater.sources.tables import TABLE_COLUMNS, read_table, table_schema
 from corater.sources.workspace import materialize, scratch_path
 
-# The commit that holds a table's starting rows. It precedes every 32-bit batch number.
-BASE = -(2**32)
+# The commit that holds a table's starting rows. Later ones are numbered in the order of their arrival.
+BASE = 0
+
+# What tells one delivery of changes from another.
+_DELIVERY = "batch_no int, n_changes bigint, digest array<bigint>"
 
 
 class RatingStore:
     """Each user's current rating of each item, kept by merging batches of changes.
 
-    Removals stay in the table with their time, so that a late and older change cannot undo them.
+    Removals stay in the table with their time, so that a late and older change cannot undo them. Batches may
+    therefore come in any order and in several parts; a replay is recognised by its content.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.verdicts = LogTable(spark, f"{path}/verdicts", VERDICTS, latest_verdicts)
-        self.quarantine = LogTable(spark, f"{path}/quarantine", table_schema("rating_changes"))
+        self.quarantine = LogTable(spark, f"{path}/quarantine", table_schema("rating_changes"), _each_change_once)
+        self.deliveries = LogTable(spark, f"{path}/deliveries", _DELIVERY)
 
     def load_base(self, events: DataFrame) -> None:
         """Start from the rating log, unless that has been done."""
         self.verdicts.commit(BASE, latest_verdicts(event_verdicts(events)))
 
-    def merge(self, batch_no: int, changes: DataFrame) -> None:
-        """Merge one batch and quarantine its invalid changes. Replaying a batch does nothing."""
-        self.quarantine.commit(batch_no, changes.where(~is_valid_change()))
-        self.verdicts.commit(batch_no, latest_verdicts(change_verdicts(changes)))
-
-    def catch_up(self, changes: DataFrame) -> list[int]:
-        """Merge, in order, the batches of `changes` that are not finished, and return their numbers."""
-        delivered = sorted(row.batch_no for row in changes.select("batch_no").distinct().collect())
-        pending = [batch_no for batch_no in delivered if not self.verdicts.has(batch_no)]
-        for batch_no in pending:
-            self.merge(batch_no, changes.where(F.col("batch_no") == batch_no))
-        return pending
+    def merge(self, changes: DataFrame) -> None:
+        """Merge all of `changes` in one commit, and quarantine the invalid ones. A replay does nothing."""
+        if not (pending := self._pending(changes)).isEmpty():
+            self._commit(changes, pending)
+
+    def catch_up(self, changes: DataFrame) -> int:
+        """Like `merge`, but batch by batch in order, so that a stop costs only one. Returns how many were new."""
+        pending = self._pending(changes)
+        # Stored in order, a batch can be read without scanning the others.
+        waiting = lookup_join(changes, pending, ["batch_no"], ["change_id"], "left_semi")
+        waiting = materialize(waiting.sortWithinPartitions("batch_no"), "changes")
+        for delivery in pending.orderBy("batch_no").toLocalIterator():
+            in_batch = F.col("batch_no") == delivery.batch_no
+            self._commit(waiting.where(in_batch), pending.where(in_batch))
+        return pending.count()
 
     def ratings(self, before: int | None = None, users: DataFrame | None = None) -> DataFrame:
-        """`user_id`, `item_id`, `rating`, `updated_at`; optionally as of before a batch, or of some users only."""
+        """`user_id`, `item_id`, `rating`, `updated_at`; optionally as of before a commit, or of some users only."""
         return self.verdicts.read(before, users).where(~F.col("removed")).select(*PAIR, "rating", "updated_at")
 
+    def _pending(self, changes: DataFrame) -> DataFrame:
+        """The deliveries among `changes` that have not been merged to the end."""
+        digest = content_digest(*TABLE_COLUMNS["rating_changes"])
+        delivered = changes.groupBy("batch_no").agg(F.count("*").alias("n_changes"), digest.alias("digest"))
+        return materialize(delivered.join(self.deliveries.read(), delivered.columns, "left_anti"), "deliveries")
+
+    def _commit(self, changes: DataFrame, deliveries: DataFrame) -> None:
+        """The deliveries are recorded last. After a stop the other rows come again, and fold into themselves."""
+        parts = {
+            self.quarantine: changes.where(~is_valid_change()),
+            self.verdicts: latest_verdicts(change_verdicts(changes)),
+        }
+        for_each(changes.sparkSession, lambda table: table.commit(table.next_number(BASE + 1), parts[table]), parts)
+        self.deliveries.commit(self.deliveries.next_number(), deliveries)
+
+
+def _each_change_once(changes: DataFrame) -> DataFrame:
+    return changes.drop("commit_no").distinct()
+
 
 class CountStore:
     """Co-occurrence counts that follow a `RatingStore` without recounting the users whom a batch leaves alone."""
@@ -69,21 +98,26 @@ class CountStore:
 
         together(events.sparkSession, lambda: self.histories.load_base(events), count)
 
-    def apply(self, batch_no: int, changes: DataFrame) -> None:
-        """Merge a batch, update the pairs it affects and delete those that fall to zero. Replaying it does nothing."""
-        if self.counts.has(batch_no):
+    def apply(self, changes: DataFrame) -> None:
+        """Merge changes, update the pairs they affect and delete those that fall to zero. A replay does nothing.
+
+        A commit of counts bears the number of the last commit of ratings that it includes, so after a stop between
+        the two, the next call makes up for it.
+        """
+        self.histories.merge(changes)
+        start, end = self.counts.next_number(), self.histories.verdicts.next_number()
+        if start >= end:
             return
-        self.histories.merge(batch_no, changes)
-        users = changes.where(is_valid_change()).select("user_id").distinct()
+        users = self.histories.verdicts.added_since(start).select("user_id").distinct()
         before, after = for_each(
             changes.sparkSession,
             lambda number: materialize(self.histories.ratings(number, users).select(*PAIR), "histories"),
-            (batch_no, batch_no + 1),
+            (start, end),
         )
         change = cooccurrence_change(before, after).withColumnRenamed("cnt", "change")
         count = F.coalesce("cnt", F.lit(0)) + F.col("change")
         updated = change.join(self.counts.read(), ITEM_PAIR, "left")
-        self.counts.commit(batch_no, updated.withColumns({"cnt": count, "deleted": count == 0}))
+        self.counts.commit(end - 1, updated.withColumns({"cnt": count, "deleted": count == 0}))
 
 
 def list_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -131,7 +165,7 @@ def update_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     store = CountStore(spark, scratch_path(spark, "count-store"))
     store.load_base(read_table(spark, data_dir, "rating_events"))
     old = store.counts.read().withColumnRenamed("cnt", "old_cnt")
-    store.apply(1, read_table(spark, data_dir, "rating_changes"))
+    store.apply(read_table(spark, data_dir, "rating_changes"))
     return old.join(store.counts.read().withColumnRenamed("cnt", "new_cnt"), ITEM_PAIR, "full").fillna(0)
 
 

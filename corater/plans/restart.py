@@ -5,53 +5,78 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corater.concurrency import for_each, together
+from corater.operators.ratings import tagged_union
 from corater.operators.scoring import rank_unseen
-from corater.plans.stages import write_cooccurrence, write_cosine_weights, write_item_ratings, write_user_vectors
+from corater.operators.similarity import Policy
+from corater.plans.exchange import index_stage
+from corater.plans.inputs import load_item_ratings, load_weights_folder
+from corater.plans.stages import (
+    write_cooccurrence,
+    write_cosine_weights,
+    write_item_ratings,
+    write_model_scores,
+    write_user_vectors,
+)
 from corater.sources.archive import restore
 from corater.sources.folders import is_complete
-from corater.sources.layouts import COOCCURRENCE, ITEM_RATINGS, RECOMMENDATIONS, USER_VECTORS, WEIGHTS
-from corater.sources.text import read_stage, write_stage
+from corater.sources.layouts import COOCCURRENCE, ITEM_RATINGS, LAYOUTS, RECOMMENDATIONS, SCORES, USER_VECTORS, WEIGHTS
+from corater.sources.text import read_lists, write_lists
 from corater.sources.workspace import scratch_path
 
 logger = logging.getLogger(__name__)
 
-STAGES = tuple(layout.name for layout in (USER_VECTORS, COOCCURRENCE, ITEM_RATINGS, WEIGHTS, RECOMMENDATIONS))
+STAGES = tuple(layout.name for layout in (USER_VECTORS, COOCCURRENCE, ITEM_RATINGS, WEIGHTS, SCORES, RECOMMENDATIONS))
 
 
-def run_stages(spark: SparkSession, ratings_path: str, work_path: str, *, stop_after: str | None = None) -> list[str]:
+def run_stages(
+    spark: SparkSession,
+    ratings_path: str,
+    work_path: str,
+    *,
+    catalog_path: str | None = None,
+    policy: Policy = "standard",
+    ordered: bool = False,
+    keep_scores: bool = False,
+    stop_after: str | None = None,
+) -> list[str]:
     """Compute the stages that `work_path` still lacks, one subfolder each, and return their names.
 
+    With a catalog the lists are complete; without one they hold only items that share a rater with the user's.
+    `ordered` writes every stage in key order. The scores of all items, rated ones too, are stored if `keep_scores`.
+
     A finished stage is read, never recomputed; a half-written one is replaced, never read. An error in
-    a stage ends the run. A work folder belongs to one input: take a new one for new ratings.
+    a stage ends the run. A work folder belongs to one input and one set of options: take a new one for others.
     """
-    if stop_after not in (None, *STAGES):
-        raise ValueError(f"Unknown stage {stop_after!r}; choose from {', '.join(STAGES)}.")
-    vectors, counts, ratings, weights, lists = (f"{work_path}/{stage}" for stage in STAGES)
-    steps: list[Callable[[], object]] = [
-        lambda: write_user_vectors(spark, ratings_path, vectors, dedupe=True),
-        lambda: write_cooccurrence(spark, vectors, counts),
-        lambda: write_item_ratings(spark, vectors, ratings),
-        lambda: write_cosine_weights(spark, counts, None, weights),
-        lambda: write_stage(staged_lists(spark, work_path), lists, RECOMMENDATIONS),
-    ]
+    stages = [stage for stage in STAGES if keep_scores or stage != SCORES.name]
+    if stop_after not in (None, *stages):
+        raise ValueError(f"Unknown stage {stop_after!r}; choose from {', '.join(stages)}.")
+    vectors, counts, ratings, weights, scores, lists = (f"{work_path}/{stage}" for stage in STAGES)
+
+    def rank() -> None:
+        inputs = together(spark, lambda: load_item_ratings(spark, ratings), lambda: load_weights_folder(spark, weights))
+        write_lists(rank_unseen(*inputs), lists, ordered=ordered)
+
+    steps: dict[str, Callable[[], object]] = {
+        vectors: lambda: write_user_vectors(spark, ratings_path, vectors, dedupe=policy == "standard"),
+        counts: lambda: write_cooccurrence(spark, vectors, counts, ordered=ordered),
+        ratings: lambda: write_item_ratings(spark, vectors, ratings),
+        weights: lambda: write_cosine_weights(spark, counts, catalog_path, weights, policy=policy, ordered=ordered),
+        scores: lambda: write_model_scores(spark, ratings, weights, scores, ordered=ordered),
+        lists: rank,
+    }
     computed = []
-    for stage, step in zip(STAGES, steps, strict=True):
-        if is_complete(spark, f"{work_path}/{stage}"):
+    for stage in stages:
+        if is_complete(spark, folder := f"{work_path}/{stage}"):
             logger.info("Stage %s is already finished.", stage)
         else:
-            step()
+            steps[folder]()
             computed.append(stage)
         if stage == stop_after:
             break
     return computed
 
 
-def staged_lists(spark: SparkSession, work_path: str) -> DataFrame:
-    """The ranked candidates that follow from the item ratings and weights stored in `work_path`."""
-    ratings, weights = (read_stage(spark, f"{work_path}/{layout.name}", layout) for layout in (ITEM_RATINGS, WEIGHTS))
-    return rank_unseen(ratings, weights)
-
-
 def recommend_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ranked candidates, from one run that stops once the weights are stored and one that resumes.
 
@@ -61,4 +86,19 @@ def recommend_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     work_path = scratch_path(spark, "stages")
     run_stages(spark, ratings_path, work_path, stop_after=WEIGHTS.name)
     run_stages(spark, ratings_path, work_path)
-    return staged_lists(spark, work_path)
+    return read_lists(spark, f"{work_path}/{RECOMMENDATIONS.name}")
+
+
+def build_stage_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An index of all six stage folders of a legacy run in key order, stopped after the weights and resumed.
+
+    Rows: `folder`, the `lead_id` that opens some of its lines, the first one's place `first_line`, their number
+    `n_lines`, and the `total` of their absolute values.
+    """
+    ratings_path, catalog_path = restore(spark, data_dir, "ratings", "catalog")
+    work_path = scratch_path(spark, "stages")
+    options = {"catalog_path": catalog_path, "policy": "legacy", "ordered": True, "keep_scores": True}
+    run_stages(spark, ratings_path, work_path, **options, stop_after=WEIGHTS.name)
+    run_stages(spark, ratings_path, work_path, **options)
+    indexes = for_each(spark, lambda stage: index_stage(spark, f"{work_path}/{stage}", LAYOUTS[stage]), STAGES)
+    return tagged_union(dict(zip(STAGES, indexes, strict=True)), "folder")

@@ -1,6 +1,7 @@
 """The main job's stages as jobs of their own, each from text folders to a text folder.
 
-Every `write_*` function skips malformed lines, replaces its output folder and returns the rows it wrote.
+Every `write_*` function skips malformed lines, replaces its output folder and returns the rows it wrote. Those
+that do not always write in the order of their layout's key do so if `ordered`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,18 @@ from corater.operators.similarity import (
     highest_per_pair,
     item_support,
 )
-from corater.plans.inputs import load_weights_folder
+from corater.plans.inputs import load_item_ratings, load_weights_folder
 from corater.sources.archive import restore
-from corater.sources.layouts import COOCCURRENCE, ITEM_RATINGS, PARTIALS, RECOMMENDATIONS, SCORES, USER_VECTORS, WEIGHTS
+from corater.sources.layouts import (
+    COOCCURRENCE,
+    ITEM_RATINGS,
+    PARTIALS,
+    RECOMMENDATIONS,
+    SCORES,
+    USER_VECTORS,
+    WEIGHTS,
+    Layout,
+)
 from corater.sources.text import order_for_export, read_catalog, read_ratings, read_stage, write_stage
 from corater.sources.workspace import materialize, scratch_path
 
@@ -34,9 +44,10 @@ def write_user_vectors(spark: SparkSession, ratings_path: str, output_path: str,
     return vectors
 
 
-def write_cooccurrence(spark: SparkSession, vectors_path: str, output_path: str) -> DataFrame:
+def write_cooccurrence(spark: SparkSession, vectors_path: str, output_path: str, *, ordered: bool = False) -> DataFrame:
     """Count item pairs in stored histories."""
-    write_stage(vector_cooccurrence(read_stage(spark, vectors_path, USER_VECTORS, "drop")), output_path, COOCCURRENCE)
+    counts = vector_cooccurrence(read_stage(spark, vectors_path, USER_VECTORS, "drop"))
+    _write(counts, output_path, COOCCURRENCE, ordered)
     return read_stage(spark, output_path, COOCCURRENCE)
 
 
@@ -48,15 +59,21 @@ def write_item_ratings(spark: SparkSession, vectors_path: str, output_path: str)
     return ratings
 
 
-def write_count_weights(spark: SparkSession, counts_path: str, output_path: str) -> DataFrame:
+def write_count_weights(spark: SparkSession, counts_path: str, output_path: str, *, ordered: bool = False) -> DataFrame:
     """Republish stored counts, line for line and uncompressed, as an unnormalised weight matrix."""
     counts = read_stage(spark, counts_path, COOCCURRENCE, "drop")
-    write_stage(counts, output_path, COOCCURRENCE, compression="none")
+    _write(counts, output_path, COOCCURRENCE, ordered, compression="none")
     return count_weights(counts)
 
 
 def write_cosine_weights(
-    spark: SparkSession, counts_path: str, catalog_path: str | None, output_path: str, *, policy: Policy = "standard"
+    spark: SparkSession,
+    counts_path: str,
+    catalog_path: str | None,
+    output_path: str,
+    *,
+    policy: Policy = "standard",
+    ordered: bool = False,
 ) -> DataFrame:
     """Normalise stored counts: into the full matrix given a catalog, else into weights for the counted pairs."""
     counts = highest_per_pair(read_stage(spark, counts_path, COOCCURRENCE, "drop").where("cnt > 0"), "cnt")
@@ -67,29 +84,35 @@ def write_cosine_weights(
         weights = cosine_similarity(counts, item_support(counts))
     else:
         raise ValueError("Only the standard policy can do without a catalog.")
-    write_stage(weights, output_path, WEIGHTS)
+    _write(weights, output_path, WEIGHTS, ordered)
     return read_stage(spark, output_path, WEIGHTS)
 
 
-def write_partial_products(spark: SparkSession, ratings_path: str, weights_path: str, output_path: str) -> DataFrame:
+def write_partial_products(
+    spark: SparkSession, ratings_path: str, weights_path: str, output_path: str, *, ordered: bool = False
+) -> DataFrame:
     """Multiply every stored item rating by every stored weight that leaves its item."""
-    ratings, weights = together(
-        spark,
-        lambda: materialize(dedupe_ratings(read_stage(spark, ratings_path, ITEM_RATINGS, "drop")), "ratings"),
-        lambda: load_weights_folder(spark, weights_path),
-    )
-    partials = partial_products(weights, ratings)
-    write_stage(partials, output_path, PARTIALS)
+    partials = _products(spark, ratings_path, weights_path)
+    _write(partials, output_path, PARTIALS, ordered)
     return partials
 
 
-def write_scores(spark: SparkSession, partials_path: str, output_path: str) -> DataFrame:
+def write_scores(spark: SparkSession, partials_path: str, output_path: str, *, ordered: bool = False) -> DataFrame:
     """Add stored partial products up to one score per user and item."""
     scores = materialize(score_items(read_stage(spark, partials_path, PARTIALS, "drop")), "scores")
-    write_stage(scores, output_path, SCORES)
+    write_stage(order_for_export(scores, SCORES) if ordered else scores, output_path, SCORES)
     return scores
 
 
+def write_model_scores(
+    spark: SparkSession, ratings_path: str, weights_path: str, output_path: str, *, ordered: bool = False
+) -> DataFrame:
+    """Score stored item ratings with stored weights in one step, so that the partial products are never stored."""
+    scores = score_items(_products(spark, ratings_path, weights_path))
+    _write(scores.withColumn("score", single_precision(F.col("score"))), output_path, SCORES, ordered)
+    return read_stage(spark, output_path, SCORES)
+
+
 def write_ranked_scores(spark: SparkSession, scores_path: str, ratings_path: str, output_path: str) -> DataFrame:
     """Drop rated items from stored scores and rank the rest; users follow in byte order of their id text."""
     scores = read_stage(spark, scores_path, SCORES, "drop")
@@ -168,3 +191,16 @@ def filter_and_rank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scores_path, ratings_path = restore(spark, data_dir, SCORES, "ratings")
     return write_ranked_scores(spark, scores_path, ratings_path, scratch_path(spark, "lists"))
+
+
+def _products(spark: SparkSession, ratings_path: str, weights_path: str) -> DataFrame:
+    ratings, weights = together(
+        spark, lambda: load_item_ratings(spark, ratings_path), lambda: load_weights_folder(spark, weights_path)
+    )
+    return partial_products(weights, ratings)
+
+
+def _write(rows: DataFrame, path: str, layout: Layout, ordered: bool, compression: str = "gzip") -> None:
+    """A range sort reads its input twice, so rows to be ordered are stored first."""
+    arranged = order_for_export(materialize(rows, layout.name), layout) if ordered else rows
+    write_stage(arranged, path, layout, compression)

@@ -37,11 +37,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
-def complete_numbers(spark: SparkSession, parent: str, prefix: str, before: int | None = None) -> Iterator[int]:
-    """The numbers N below `before`, highest first, for which `parent/prefix=N` is complete; checked lazily."""
+def complete_numbers(spark: SparkSession, parent: str, prefix: str) -> Iterator[int]:
+    """The numbers N, highest first, for which `parent/prefix=N` is complete; checked lazily."""
     names = (name for name in children(spark, parent) if re.fullmatch(rf"{prefix}=-?[0-9]+", name))
     numbers = sorted((int(name.removeprefix(f"{prefix}=")) for name in names), reverse=True)
-    return (n for n in numbers if (before is None or n < before) and is_complete(spark, f"{parent}/{prefix}={n}"))
+    return (n for n in numbers if is_complete(spark, f"{parent}/{prefix}={n}"))
 
 
 def children(spark: SparkSession, parent: str) -> list[str]:

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ class Layout(ABC):
     def line(self) -> Column:
         """The text of a typed row."""
 
+    @abstractmethod
+    def values(self) -> list[Column]:
+        """A row's columns in the types and the precision that its line keeps."""
+
     def key_text(self) -> Column:
         """A row's sort key as it is spelled."""
         return F.col(self.columns[0]).cast("string")
@@ -57,6 +62,9 @@ class _Histories(Layout):
         entries = F.transform("prefs", lambda entry: F.concat_ws(":", entry.item_id, entry.rating))
         return F.concat_ws("\t", "user_id", F.array_join(entries, ","))
 
+    def values(self) -> list[Column]:
+        return [F.col("user_id").cast("long"), F.col("prefs").cast("array<struct<item_id: bigint, rating: double>>")]
+
 
 @dataclass(frozen=True)
 class _Cells(Layout):
@@ -65,6 +73,9 @@ class _Cells(Layout):
     separators: tuple[str, str]
     value_type: str
 
+    # Whether a value can be the outcome of an overflow, which is then spelled out rather than lost.
+    may_overflow: ClassVar[bool] = False
+
     def parse(self, lines: DataFrame) -> DataFrame:
         first, second, value = self.columns
         before, after = self.separators
@@ -74,11 +85,12 @@ class _Cells(Layout):
             second: F.substring_index(F.substring_index("line", after, 1), before, -1).try_cast("long"),
             value: F.substring_index("line", after, -1).try_cast("long" if is_count else "double"),
         }
-        fits = matches(F.col("line"), f"{INTEGER}{before}{INTEGER}{after}{INTEGER if is_count else NUMBER}")
+        spelling = INTEGER if is_count else f"(?:{NUMBER}|-?Infinity|NaN)" if self.may_overflow else NUMBER
+        fits = matches(F.col("line"), f"{INTEGER}{before}{INTEGER}{after}{spelling}")
         in_range = F.isnotnull(first) & F.isnotnull(second) & F.isnotnull(value)
-        parsed = lines.select("*", parsed_once(well_formed=fits, **fields)).withColumn(
-            "well_formed", F.col("well_formed") & in_range & is_finite(F.col(value).cast("double"))
-        )
+        in_range &= is_finite(F.col(value).cast("double")) | self.may_overflow
+        parsed = lines.select("*", parsed_once(well_formed=fits, **fields))
+        parsed = parsed.withColumn("well_formed", F.col("well_formed") & in_range)
         return parsed.withColumn(value, single_precision(F.col(value))) if self.value_type == "float" else parsed
 
     def line(self) -> Column:
@@ -86,6 +98,9 @@ class _Cells(Layout):
         before, after = self.separators
         return F.concat_ws(after, F.concat_ws(before, first, second), self._spell(F.col(value)))
 
+    def values(self) -> list[Column]:
+        return [F.col(name).cast(kind) for name, kind in zip(self.columns, ("long", "long", self.value_type))]
+
     def _spell(self, value: Column) -> Column:
         return value.cast(self.value_type).cast("string")
 
@@ -113,6 +128,8 @@ class _Weights(_PairKeyedCells):
 class _Lists(_Cells):
     """Users in byte order of their id text; the order of a user's lines is the rank."""
 
+    may_overflow = True
+
     def order(self) -> list[Column]:
         return [self.key_text(), F.desc("score"), F.col("item_id")]
 

@@ -4,14 +4,15 @@ Every write goes to a numbered folder of its own, and readers see only the folde
 Superseded folders are never deleted here, since a reader may still be scanning them.
 """
 
+import re
 from collections.abc import Callable, Sequence
-from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corater.sources.folders import complete_numbers, is_complete, replace_folder
+from corater.sources.folders import children, complete_numbers, is_complete, replace_folder
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -37,20 +38,39 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class _Run(NamedTuple):
+    """The `folder` that holds the commits from `first` to `last`."""
+
+    first: int
+    last: int
+    folder: str
+
+
 class LogTable:
     """A table that changes by numbered commits, each of which takes effect once or not at all.
 
-    A commit writes only its own rows, so its cost follows the batch and not the table. `fold` turns the
-    rows of several commits, each marked with its `commit_no`, into the table's rows; without it commits
-    simply append. When a read would take over `max_folders` folders, the folded rows are stored as a snapshot.
+    A commit writes only its own rows, so its cost follows the batch and not the table. `fold` turns the rows of
+    several commits, each marked with its `commit_no`, into rows that stand for them; without it commits simply
+    append. When a read would take over `max_folders` folders, the newest are merged into one, along with any older
+    one that spans no more commits than they do. A row is thus rewritten only logarithmically often. Files are
+    sorted by `sort_by`, which lets filters on that column skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold | None = None, max_folders: int = 24):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        fold: Fold | None = None,
+        max_folders: int = 16,
+        sort_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
+        self.max_folders = max_folders
         self._schema = StructType.fromDDL(f"{schema}, commit_no bigint")
-        self._fold = fold
-        self._max_folders = max_folders
+        self._fold = fold or (lambda rows: rows)
+        self._sort_by = sort_by
 
     def has(self, number: int) -> bool:
         """Whether the commit of this number has finished."""
@@ -66,9 +86,20 @@ class LogTable:
             return
         if number < self.next_number(default=number):
             raise ValueError(f"Commit {number} cannot follow the higher ones of {self.path}.")
-        self._write(rows, "commit", number)
-        if self._fold and len(folders := self._folders()) > self._max_folders:
-            self._write(self._fold(self._scan(folders)), "snapshot", number)
+        self._write(rows, f"commit={number}", number)
+        if len(runs := self._runs()) > self.max_folders:
+            newest = runs[:2]
+            for run in runs[2:]:
+                if run.last - run.first > number - newest[-1].first:
+                    break
+                newest.append(run)
+            # Without rebalancing, many small files would stay many.
+            merged = self._fold(self._scan(newest)).hint("rebalance", *filter(None, [self._sort_by]))
+            self._write(merged, f"commits={newest[-1].first}..{number}", number)
+
+    def added_since(self, number: int) -> DataFrame:
+        """The rows that the commits from this number on brought, not folded with earlier ones."""
+        return self._scan(self._runs(since=number)).drop("commit_no")
 
     def read(
         self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
@@ -78,38 +109,42 @@ class LogTable:
         `matching` holds values of some key columns and limits the rows to those. `where` reaches the
         Parquet scan. Both apply ahead of the fold, so `where` must pass whatever supersedes a row it passes.
         """
-        rows = self._scan(self._folders(before))
+        rows = self._scan(self._runs(before))
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return (self._fold(rows) if self._fold else rows).select(*self._schema.names[:-1])
-
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The last snapshot, if there is one, and the commits after it."""
-        commits = complete_numbers(self.spark, self.path, "commit", before)
-        snapshot = next(complete_numbers(self.spark, self.path, "snapshot", before), None)
-        if snapshot is None:
-            return [f"{self.path}/commit={number}" for number in commits]
-        later = takewhile(lambda number: number > snapshot, commits)
-        return [f"{self.path}/snapshot={snapshot}", *(f"{self.path}/commit={number}" for number in later)]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+        return self._fold(rows).select(*self._schema.names[:-1])
+
+    def _runs(self, before: int | None = None, since: int | None = None) -> list[_Run]:
+        """The fewest complete folders that hold each commit between the bounds once, newest first."""
+        names = (re.fullmatch(r"commits?=(-?\d+)(?:\.\.(-?\d+))?", name) for name in children(self.spark, self.path))
+        runs = [_Run(int(name[1]), int(name[2] or name[1]), f"{self.path}/{name[0]}") for name in names if name]
+        chosen = []
+        for run in sorted(runs, key=lambda run: (-run.last, run.first)):
+            fits = (before is None or run.last < before) and (since is None or run.first >= since)
+            if fits and is_complete(self.spark, run.folder):
+                chosen.append(run)
+                before = run.first
+        return chosen
+
+    def _scan(self, runs: list[_Run]) -> DataFrame:
+        if not runs:
             return self.spark.createDataFrame([], self._schema).limit(0)
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        return self.spark.read.schema(self._schema).parquet(*(run.folder for run in runs))
 
-    def _write(self, rows: DataFrame, prefix: str, number: int) -> None:
+    def _write(self, rows: DataFrame, name: str, number: int) -> None:
         numbered = rows.withColumn("commit_no", F.lit(number))
         typed = numbered.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        replace_folder(typed, f"{self.path}/{prefix}={number}", "parquet")
+        arranged = typed.sortWithinPartitions(self._sort_by) if self._sort_by else typed
+        replace_folder(arranged, f"{self.path}/{name}", "parquet")
 
 
 class KeyedTable(LogTable):
     """A table with one row per key. A committed row replaces that of its key, or removes it if `deleted`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_folders: int = 24):
-        super().__init__(spark, path, f"{schema}, deleted boolean", self._newest_rows, max_folders)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], **options: int | str):
+        super().__init__(spark, path, f"{schema}, deleted boolean", self._newest_rows, **options)
         self._key = key
 
     def upsert(self, number: int, rows: DataFrame) -> None:
@@ -119,9 +154,8 @@ class KeyedTable(LogTable):
     def read(
         self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
     ) -> DataFrame:
-        return super().read(before, matching, where).drop("deleted")
+        return super().read(before, matching, where).where(~F.col("deleted")).drop("deleted")
 
     def _newest_rows(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self._key, "commit_no")]
-        newest = rows.groupBy(*self._key).agg(*(F.max_by(name, "commit_no").alias(name) for name in values))
-        return newest.where(~F.col("deleted"))
+        return rows.groupBy(*self._key).agg(*(F.max_by(name, "commit_no").alias(name) for name in values))

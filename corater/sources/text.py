@@ -1,14 +1,17 @@
 """Ratings files, catalog files and stage folders as DataFrames, and back."""
 
+from collections.abc import Iterator
 from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corater.functions.arithmetic import is_finite
+from corater.functions.arithmetic import content_digest, is_finite
 from corater.functions.parsing import parse_integer, parse_number, parsed_once
 from corater.sources.folders import file_size, replace_folder
-from corater.sources.layouts import LAYOUTS, Layout
+from corater.sources.layouts import LAYOUTS, RECOMMENDATIONS, Layout
 from corater.sources.workspace import materialize
 
 OnMalformed = Literal["fail", "drop"]
@@ -16,7 +19,8 @@ OnMalformed = Literal["fail", "drop"]
 RATING_COLUMNS = ("user_id", "item_id", "rating")
 
 # The fastest level takes a fifth off the time to write lists, and makes them a tenth larger.
-_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+# A task's lines stay in one file, whatever the session says, so that no list is cut in two.
+_WRITE_OPTIONS = {"zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "0"}
 
 _FEW_FILES = 64
 _LARGE_GZIP_BYTES = 1 << 20
@@ -38,8 +42,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name`, `line_no` from 1 within the file, and `line`; a large file is still read by many tasks."""
-    origin = ["_metadata.file_name AS file_name", "_metadata.file_block_start AS split"]
+    """`file_name` as a full URI, `line_no` from 1 within the file, and `line`; a large file is read by many tasks."""
+    origin = ["_metadata.file_path AS file_name", "_metadata.file_block_start AS split"]
     lines = spark.read.text(path).selectExpr(*origin, "monotonically_increasing_id() AS place", "value AS line")
     lines = materialize(lines, "lines")
     splits = lines.groupBy("file_name", "split").agg(F.max("place").alias("last_place"), F.count("*").alias("n_lines"))
@@ -123,23 +127,60 @@ def write_stage(
     """Replace the folder at `path` with the rows as lines, in the order in which they come.
 
     `single_file` serves readers that take only one file. It makes one task write everything, so it is
-    for small results only. `verify` reads the folder back, and fails unless it holds exactly these lines;
-    since every layout spells its values without loss, they then parse to the same rows.
+    for small results only. `verify` reads the folder back, and fails unless it parses to exactly these rows.
     """
-    lines = rows.select(_layout(layout).line().alias("line"))
+    layout = _layout(layout)
     if not verify:
-        write_lines(lines, path, compression, single_file)
+        write_lines(rows.select(layout.line()), path, compression, single_file)
         return
-    fingerprint = F.count("*").alias("n_lines"), F.bit_xor(F.xxhash64("line")).alias("digest")
     written = Observation()
-    write_lines(lines.observe(written, *fingerprint), path, compression, single_file)
-    if read_lines(rows.sparkSession, path).agg(*fingerprint).first().asDict() != written.get:
-        raise RuntimeError(f"The files in {path} do not read back as the lines that were written.")
+    hashed = rows.withColumn("row_hash", F.xxhash64(*layout.values()))
+    observed = hashed.observe(written, content_digest("row_hash").alias("digest"))
+    write_lines(observed.select(layout.line()), path, compression, single_file)
+    read_back = layout.parse(read_lines(rows.sparkSession, path))
+    found = read_back.agg(content_digest(F.when(F.col("well_formed"), F.xxhash64(*layout.values())))).first()[0]
+    if found != list(written.get["digest"]):
+        raise RuntimeError(f"The files in {path} do not read back as the rows that were written.")
+
+
+def write_lists(
+    lists: DataFrame, path: str, *, ordered: bool = False, single_file: bool = False, verify: bool = False
+) -> DataFrame:
+    """Write the lists of `rank_unseen`, and return their rows from storage so that nothing is scored twice.
+
+    `ordered` and `single_file` sort the users, which takes a stored copy. Otherwise the text is the only copy.
+    """
+    if ordered or single_file:
+        lists = materialize(lists, "lists")
+        write_stage(order_for_export(lists, RECOMMENDATIONS), path, RECOMMENDATIONS, "gzip", single_file, verify)
+        return lists
+    # Lines do not spell the rank. If nothing used it, the optimizer would drop the sort behind it.
+    write_stage(lists.where("rnk > 0"), path, RECOMMENDATIONS, verify=verify)
+    return read_lists(lists.sparkSession, path)
+
+
+def read_lists(spark: SparkSession, path: str) -> DataFrame:
+    """The lists that `write_lists` wrote without sorting the users, with their `rnk`. Nothing is shuffled.
+
+    Such a list lies in one gzip file, which one task reads from its start, so the order of its lines is the rank.
+    """
+    stored = RECOMMENDATIONS.parse(spark.read.text(path).toDF("line")).select(*RECOMMENDATIONS.columns)
+    return stored.mapInArrow(_number_lines, "user_id bigint, item_id bigint, score double, rnk bigint")
 
 
 def write_lines(lines: DataFrame, path: str, compression: str = "gzip", single_file: bool = False) -> None:
     """Replace the folder at `path` with the one string column of `lines`."""
-    replace_folder(lines.coalesce(1) if single_file else lines, path, "text", compression=compression, **_FAST_GZIP)
+    replace_folder(lines.coalesce(1) if single_file else lines, path, "text", compression=compression, **_WRITE_OPTIONS)
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last_user, last_rank = 0, 0
+    for batch in batches:
+        users, place = batch["user_id"].to_numpy(), np.arange(len(batch))
+        list_start = np.maximum.accumulate(np.where(users != np.append(last_user, users[:-1]), place, -last_rank))
+        ranks = place - list_start + 1
+        last_user, last_rank = users[-1], ranks[-1]
+        yield batch.append_column("rnk", pa.array(ranks))
 
 
 def _layout(layout: Layout | str) -> Layout:

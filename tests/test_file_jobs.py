@@ -1,8 +1,13 @@
 """What the jobs that take paths write, replace, report and leave alone. The corrupted lines are made up."""
 
+import math
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
+from corater.operators import scoring
 from corater.plans import batch, exchange, ingestion, restart, stages
 from corater.sources.layouts import ITEM_RATINGS, SCORES
 from corater.sources.stored import LogTable
@@ -36,6 +41,20 @@ def test_main_job_writes_reports_and_replaces_only_its_output(either_spark, tmp_
     assert bystanders.items() <= files_in(tmp_path).items()
 
 
+def test_an_overflowed_score_reads_back(spark, tmp_path):
+    ratings_path, output_path = write_file(tmp_path / "ratings", ["1,1,1e39", "2,1,5", "2,2,4"]), str(tmp_path / "out")
+    run = batch.write_recommendations(spark, ratings_path, None, output_path, verify=True)
+    assert rows(read_stage(spark, output_path, "recommendations")) == rows(run.lists.drop("rnk")) == [(1, 2, math.inf)]
+
+
+@pytest.mark.parametrize("ordered", [False, True])
+def test_main_job_scores_each_user_once(spark, tmp_path, ratings_path, monkeypatch, ordered):
+    n_scored, best_cells = spark.sparkContext.accumulator(0), scoring.best_cells
+    monkeypatch.setattr(scoring, "best_cells", lambda keys, top_k: n_scored.add(len(keys)) or best_cells(keys, top_k))
+    run = batch.write_recommendations(spark, ratings_path, None, str(tmp_path / "out"), ordered=ordered, verify=True)
+    assert len(run.lists.collect()) == 11 and n_scored.value == 5
+
+
 def test_a_path_that_holds_other_files_is_not_replaced(spark, tmp_path, ratings_path):
     files = files_in(tmp_path)
     for output_path in (str(tmp_path), ratings_path):
@@ -73,9 +92,10 @@ def test_stages_chain_through_their_text_folders(spark, tmp_path, ratings_path):
     assert [line for line in lines["lists"] if not line.endswith(",0.0")] == CANDIDATE_LINES
 
 
-@pytest.mark.parametrize("n_finished", range(1, len(restart.STAGES)))
+@pytest.mark.parametrize("n_finished", range(1, 5))
 def test_a_restart_keeps_finished_stages_and_redoes_a_half_written_one(spark, tmp_path, ratings_path, n_finished):
-    work, finished, rest = tmp_path / "work", restart.STAGES[:n_finished], restart.STAGES[n_finished:]
+    names = [stage for stage in restart.STAGES if stage != "scores"]
+    work, finished, rest = tmp_path / "work", names[:n_finished], names[n_finished:]
     assert restart.run_stages(spark, ratings_path, str(work), stop_after=finished[-1]) == list(finished)
     untouched = files_in(tmp_path)
     write_file(work / rest[0] / "part-00000", ["101:104\t9", "104\t1:9.0"])
@@ -86,8 +106,41 @@ def test_a_restart_keeps_finished_stages_and_redoes_a_half_written_one(spark, tm
     assert restart.run_stages(spark, ratings_path, str(work)) == []
 
 
+@pytest.mark.parametrize("policy", ["legacy", "standard"])
+def test_a_restarted_run_with_a_catalog_equals_the_unstaged_job(spark, tmp_path, policy):
+    ratings = write_file(tmp_path / "ratings.csv", [*RATING_LINES, "1,101,1.0", "2,10,3"])
+    catalog, work = write_file(tmp_path / "catalog.csv", [101, 102, 102, 104, 105, 10]), str(tmp_path / "work")
+    options = {"policy": policy, "ordered": True}
+    for stop_after in ("cooccurrence", None):
+        restart.run_stages(spark, ratings, work, catalog_path=catalog, stop_after=stop_after, **options)
+    batch.write_recommendations(spark, ratings, catalog, str(tmp_path / "out"), **options)
+    assert lines_in(tmp_path / "work" / "recommendations") == lines_in(tmp_path / "out") != []
+
+
+def test_every_stage_can_write_in_key_order(many_tasks, tmp_path):
+    vectors = write_file(tmp_path / "vectors" / "part-0", [f"{user}\t1:1,10:2,2:3,{user}:4" for user in (1, 10, 2, 21)])
+    names = ("counts", "raw", "weights", "partials", "scores")
+    counts, raw, weights, partials, scores = (str(tmp_path / name) for name in names)
+    stages.write_item_ratings(many_tasks, vectors, str(tmp_path / "by_item"))
+    stages.write_cooccurrence(many_tasks, vectors, counts, ordered=True)
+    stages.write_count_weights(many_tasks, counts, raw, ordered=True)
+    stages.write_cosine_weights(many_tasks, counts, None, weights, ordered=True)
+    stages.write_partial_products(many_tasks, str(tmp_path / "by_item"), weights, partials, ordered=True)
+    stages.write_scores(many_tasks, partials, scores, ordered=True)
+    for name in names:
+        separator = "," if name in ("partials", "scores") else ":"
+        keys = [separator.join(re.split("[\t:,]", line)[:2]) for line in lines_in(tmp_path / name)]
+        assert keys == sorted(keys) and len(set(keys)) == 16
+
+
+def test_stage_folders_are_sorted_by_command(spark, tmp_path):
+    write_file(tmp_path / "in" / "cooccurrence" / "part-0", ["1:5\t2", "cut", "010:5\t1", "1:5\t1"])
+    exchange.sort_stages(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert lines_in(tmp_path / "out" / "cooccurrence") == ["10:5\t1", "1:5\t2", "1:5\t1"]
+
+
 def test_a_failed_stage_ends_the_run(spark, tmp_path, ratings_path, monkeypatch):
-    def fail(*arguments):
+    def fail(*arguments, **options):
         raise OSError("disk full")
 
     monkeypatch.setattr(restart, "write_cooccurrence", fail)
@@ -101,7 +154,7 @@ def test_a_reload_replaces_table_and_quarantine(spark, tmp_path, ratings_path):
     for _ in range(2):
         ingestion.load_rating_files(spark, ratings_path, table, quarantine)
     assert spark.read.parquet(table).count() == len(RATING_LINES)
-    rejected = [(1, "ratings.csv", "user,item,rating", "user"), (2, "ratings.csv", "", "short")]
+    rejected = [(1, f"file:{ratings_path}", "user,item,rating", "user"), (2, f"file:{ratings_path}", "", "short")]
     assert rows(spark.read.parquet(quarantine)) == rejected
 
 
@@ -110,16 +163,24 @@ def test_a_strict_load_takes_each_faultless_file_once(spark, tmp_path):
 
     def load():
         lines = read_numbered_lines(spark, str(tmp_path / "in"))
-        return rows(ingestion.load_whole_files(lines, table, str(tmp_path / "refused")), "file_name", "n_loaded")
+        verdicts = ingestion.load_whole_files(lines, table, str(tmp_path / "refused"))
+        return [(Path(file).name, n_loaded) for file, n_loaded in rows(verdicts, "file_name", "n_loaded")]
 
     write_file(tmp_path / "in" / "good", ["1,1,1", "1,1,1"])
     write_file(tmp_path / "in" / "mixed", ["2,2,2", "2,x,2", "2"])
     assert load() == load() == [("good", 2), ("mixed", 0)]
-    assert rows(spark.read.parquet(str(tmp_path / "refused"))) == [(2, "mixed", "2,x,2", "item")]
+    assert rows(spark.read.parquet(str(tmp_path / "refused"))) == [(2, f"file:{tmp_path}/in/mixed", "2,x,2", "item")]
     write_file(tmp_path / "in" / "mixed", ["2,2,2"])
     assert load() == [("good", 2), ("mixed", 1)]
 
 
+def test_a_strict_load_tells_equal_names_in_two_folders_apart(spark, tmp_path):
+    table, files = str(tmp_path / "table"), [write_file(tmp_path / n / "ratings.csv", [f"{n},1,1"]) for n in "12"]
+    for file in files * 2:
+        ingestion.load_rating_files(spark, file, table, str(tmp_path / "refused"), strict=True)
+    assert rows(LogTable(spark, table, ingestion.TYPED_RATINGS).read(), "user_id") == [(1,), (2,)]
+
+
 def test_malformed_listings_are_set_aside_unchanged(spark, tmp_path):
     path = write_file(tmp_path / "catalog.csv", [" id ,title", "05,a", "5", "6\tb"])
     loaded = ingestion.load_catalog(spark, path, str(tmp_path / "table"), str(tmp_path / "quarantine"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from corater.plans import maintenance
 from corater.plans.lists import publish_top_lists
 from corater.sources import workspace
+from corater.sources.folders import is_complete, replace_folder
 from corater.sources.stored import KeyedTable, LogTable, publish, read_published
 from corater.sources.tables import SchemaError, table_schema
 from tests.comparison import rows
@@ -62,14 +63,50 @@ def test_a_commit_takes_effect_once_or_not_at_all(spark, tmp_path):
     assert rows(table.read()) == [(0,), (1,)]
 
 
-def test_snapshots_shorten_reads_without_changing_them(spark, tmp_path):
+def test_merged_commits_shorten_reads_without_changing_them(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], max_folders=3)
     commits = [[(1, 1, False), (2, 1, False)], [(1, 2, True)], [(2, None, False)], [(3, 4, False)], [(1, 5, False)]]
     for number, commit in enumerate(commits):
         table.commit(number, spark.createDataFrame(commit, "key int, value int, deleted boolean"))
     assert rows(table.read()) == [(1, 5), (2, None), (3, 4)]
     assert rows(table.read(before=2)) == [(2, 1)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot=3", "commit=4"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"commits=0..3", "commit=4"}
+
+
+def test_an_appended_table_stays_in_few_folders_without_much_rewriting(spark, tmp_path):
+    table = LogTable(spark, str(tmp_path), "id bigint", max_folders=4)
+    for number in range(24):
+        table.commit(number, spark.range(number, number + 1, numPartitions=1))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    assert rows(table.read()) == [(number,) for number in range(24)]
+    assert rows(table.added_since(21)) == [(21,), (22,), (23,)]
+    assert spark.read.parquet(*map(str, tmp_path.glob("commits=*"))).count() <= 3 * 24
+
+
+def test_batches_may_come_in_parts_and_out_of_order(spark, tmp_path):
+    changes = changes_frame(
+        spark, (1, 20, 1, 101, 1.0), (2, 21, 1, 102, None), (2, 21, 1, 103, 2.0), (2, 9, 1, None, 2.0)
+    )
+    store = maintenance.RatingStore(spark, str(tmp_path))
+    store.load_base(events_frame(spark))
+    for delivered in ("change_id IN (1, 3)", "change_id = 2", "batch_no = 1", "batch_no = 2"):
+        assert store.catch_up(changes.where(delivered)) == 1
+    assert rows(store.ratings().where("user_id = 1"), "item_id", "rating") == [(101, 1.0), (103, 2.0)]
+    assert rows(store.quarantine.read(), "change_id") == [(3,)]
+
+
+def test_counts_make_up_for_a_stop_after_the_ratings_were_merged(spark, tmp_path):
+    store = maintenance.CountStore(spark, str(tmp_path))
+    store.load_base(events_frame(spark))
+    store.histories.merge(changes_frame(spark, (2, 20, 10, 104, None)))
+    store.apply(changes_frame(spark, (1, 20, 11, 105, 1.0)))
+    assert rows(store.counts.read().where("item_a > 103")) == [(105, 105, 1)]
+
+
+def test_a_folder_is_marked_complete_even_if_the_committer_left_no_mark(spark, tmp_path):
+    unmarked = SimpleNamespace(sparkSession=spark, write=SimpleNamespace(save=lambda *arguments: None))
+    replace_folder(unmarked, str(tmp_path), "parquet")
+    assert is_complete(spark, str(tmp_path))
 
 
 def test_merging_resumes_at_the_first_unfinished_batch(spark, tmp_path):
@@ -78,13 +115,13 @@ def test_merging_resumes_at_the_first_unfinished_batch(spark, tmp_path):
     )
     store = maintenance.RatingStore(spark, str(tmp_path))
     store.load_base(events_frame(spark))
-    store.merge(1, changes.where("batch_no = 1"))
+    store.merge(changes.where("batch_no = 1"))
 
     resumed = maintenance.RatingStore(spark, str(tmp_path))
-    assert resumed.catch_up(changes) == [2, 3]
+    assert resumed.catch_up(changes) == 2
     files = files_in(tmp_path)
-    resumed.merge(2, changes.where("batch_no = 2"))
-    assert resumed.catch_up(changes) == [] and files_in(tmp_path) == files
+    resumed.merge(changes.where("batch_no = 2"))
+    assert resumed.catch_up(changes) == 0 and files_in(tmp_path) == files
     assert rows(resumed.ratings().where("user_id = 1"), "item_id", "rating") == [(102, 7.0)]
     assert rows(resumed.quarantine.read(), "change_id") == [(1,)]
 
@@ -94,8 +131,8 @@ def test_a_count_update_writes_only_the_affected_pairs(spark, tmp_path):
     store.load_base(events_frame(spark))
     before = set(rows(store.counts.read()))
     changes = changes_frame(spark, (1, 20, 10, 104, None), (1, 20, 10, 101, 1.0), (1, 20, 1, 102, 9.0))
-    for number in (1, 1, 2):
-        store.apply(number, changes)
+    for delivered in (changes, changes, changes.union(changes)):
+        store.apply(delivered)
         assert set(rows(store.counts.read())) ^ before == {(104, 104, 1), (101, 101, 4), (101, 101, 5)}
     assert [spark.read.parquet(f"{tmp_path}/counts/commit={number}").count() for number in (1, 2)] == [2, 0]
 

@@ -74,7 +74,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
     for name in "ab":
         write_file(tmp_path / name, range(1, 301))
-    expected = [(name, number, str(number)) for name in "ab" for number in range(1, 301)]
+    expected = [(f"file:{tmp_path}/{name}", number, str(number)) for name in "ab" for number in range(1, 301)]
     assert rows(text.read_numbered_lines(session, str(tmp_path))) == expected
 
 
