@@ -21,12 +21,13 @@ def session_items(events: DataFrame) -> DataFrame:
 def session_changes(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """The stored `sessions` that new events start or alter and, marked `deleted`, the starts that those absorb."""
     spans = _number_sessions(tagged_union({False: sessions, True: _spans(events)}, "is_new"))
-    merged = spans.groupBy(*SESSION).agg(
+    entries = spans.select("*", F.posexplode("item_ids").alias("place", "item_id"))
+    merged = entries.groupBy(*SESSION).agg(
         F.min("started_at").alias("start"),
         F.max("ended_at").alias("ended_at"),
-        F.sum("n_events").alias("n_events"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-        F.collect_list(F.when(~F.col("is_new"), F.col("started_at"))).alias("old_starts"),
+        F.sum(F.when(F.col("place") == 0, F.col("n_events"))).alias("n_events"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.collect_set(F.when(~F.col("is_new"), F.col("started_at"))).alias("old_starts"),
         F.some("is_new").alias("is_altered"),
     )
     keys = F.explode(F.array_union(F.array("start"), "old_starts"))

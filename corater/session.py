@@ -3,24 +3,13 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Defaults that suit these jobs. Whatever `spark-submit` or `spark-defaults.conf` sets takes precedence.
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streams keep state for every key they have seen, which must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_TIME_ZONE = "spark.sql.session.timeZone"
 
 
 def open_session(name: str) -> SparkSession:
-    """The active session, or a new one with the defaults filled in."""
+    """The active session, or a new one: in UTC, unless `spark-submit` or `spark-defaults.conf` says otherwise."""
     if active := SparkSession.getActiveSession():
         return active
     spark = SparkSession.builder.appName(f"corater {name}").config("spark.ui.enabled", "false").getOrCreate()
-    configured = SparkConf()
-    for key, value in _DEFAULTS.items():
-        if not configured.contains(key):
-            spark.conf.set(key, value)
+    spark.conf.set(_TIME_ZONE, SparkConf().get(_TIME_ZONE, "UTC"))
     return spark

@@ -1,9 +1,15 @@
 """What all streaming jobs share: the file source, exactly-once output and the replay of stored tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +19,16 @@ from corater.sources.folders import children, make_folder, move
 from corater.sources.tables import read_table, table_schema
 from corater.sources.workspace import scratch_path, temporary_scratch
 
+# Streams keep state for every key they have seen, which must be able to outgrow the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_MAX_RANGES = 64
+
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its output tables, all under one `path`.
@@ -42,7 +58,12 @@ class StreamJob(ABC):
         """The job's output as of the last finished batch."""
 
     def start(self, *inboxes: str, interval: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
-        """Watch folders of Parquet files: every `interval`, or without one until all present files are done."""
+        """Watch folders of Parquet files: every `interval`, or without one until all present files are done.
+
+        A session that names no state store is set to RocksDB.
+        """
+        for key, value in _STATE_DEFAULTS.items():
+            self.spark.conf.set(key, self.spark.conf.get(key, value))
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         sources = zip(self.inputs, inboxes, strict=True)
         streams = [reader.schema(table_schema(name)).parquet(inbox) for name, inbox in sources]
@@ -58,15 +79,32 @@ class StreamJob(ABC):
             self.apply(self.spark.read.schema(batch.schema).parquet(path), batch_id)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the first batch that holds it.
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per `key`, in the first batch that holds it. The state keeps nothing but the keys.
+
+    `dropDuplicates` alone would send every copy of a row to the same task, so copies are thinned out beforehand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(key)).append_column("place", pa.array(np.arange(len(batch))))
+            yield batch.take(places.group_by(key).aggregate([("place", "min")])["place_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
+def touches(periods: DataFrame, first: str, last: str) -> Column | None:
+    """A filter that passes the rows whose columns `first` to `last` span one of the numbers in `periods`, if any.
 
-    `dropDuplicates` would send every copy of a row to the same task. An aggregate merges the copies before
-    the shuffle, and knows a new row by having seen it under one batch's timestamp only.
+    It is a few ranges, parted at the widest gaps, so it reaches the Parquet scan and one late event adds only its
+    own surroundings to what is read. The numbers count stretches of time, so the calendar bounds them.
     """
-    copies = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    sightings = copies.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return sightings.where("is_new").drop("is_new")
+    numbers = sorted(number for (number,) in periods.distinct().collect())
+    if not numbers:
+        return None
+    gaps = sorted((gap for gap in pairwise(numbers) if gap[1] - gap[0] > 1), key=lambda gap: gap[0] - gap[1])
+    edges = sorted([numbers[0], *(edge for gap in gaps[: _MAX_RANGES - 1] for edge in gap), numbers[-1]])
+    return reduce(or_, ((F.col(last) >= low) & (F.col(first) <= high) for low, high in zip(edges[::2], edges[1::2])))
 
 
 def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:

@@ -3,39 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.concurrency import together
 from corater.operators.cooccurrence import ITEM_PAIR, cooccurrence_change
-from corater.operators.ratings import PAIR, USER, dedupe_ratings, tagged_union, union_all, usable_ratings
+from corater.operators.ratings import PAIR, USER, dedupe_ratings, union_all, usable_ratings
 from corater.operators.scoring import rank_unseen
 from corater.operators.similarity import cosine_similarity, item_support
 from corater.plans.inputs import LIST_LENGTH, stored_weights
 from corater.sources.stored import KeyedTable, LogTable
 from corater.sources.workspace import materialize, scratch_path
-from corater.streaming.job import StreamJob, replay
+from corater.streaming.job import StreamJob, first_deliveries, replay
 
 
 class LiveSimilarity(StreamJob):
-    """Keeps co-occurrence counts current by adding only the pairs that each batch's new ratings form."""
+    """Keeps co-occurrence counts current by adding only the pairs that each batch's new ratings form.
+
+    The state store holds each user's items with the time of the batch that brought them, and hands a batch the
+    histories of its own users. No stored table is read.
+    """
 
     inputs = ("rating_events",)
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.rated = LogTable(spark, f"{path}/rated", "user_id bigint, item_id bigint")
         self.counts = LogTable(spark, f"{path}/counts", "item_a bigint, item_b bigint, cnt bigint", _add_counts)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return usable_ratings(events).select(*PAIR)
+        pairs = first_deliveries(usable_ratings(events).select(*PAIR), PAIR).withColumn("since", F.current_timestamp())
+        histories = pairs.groupBy(*USER).agg(F.collect_list(F.struct("item_id", "since")).alias("entries"))
+        entries = histories.select(*USER, F.inline("entries"))
+        return entries.select(*PAIR, (F.col("since") == F.current_timestamp()).alias("is_new"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.rated.read(before=batch_id, matching=batch.select(*USER).distinct())
-        histories = tagged_union({False: known, True: batch}, "is_new").groupBy(*PAIR)
-        histories = materialize(histories.agg(F.every("is_new").alias("is_new")), "histories")
-        together(
-            self.spark,
-            lambda: self.rated.commit(batch_id, histories.where("is_new")),
-            lambda: self.counts.commit(batch_id, cooccurrence_change(histories.where("NOT is_new"), histories)),
-        )
+        self.counts.commit(batch_id, cooccurrence_change(batch.where("NOT is_new"), batch))
 
     def result(self) -> DataFrame:
         diagonal = self.counts.read(where=F.col("item_a") == F.col("item_b"))
@@ -43,7 +41,10 @@ class LiveSimilarity(StreamJob):
 
 
 class LiveLists(StreamJob):
-    """Replaces a user's stored list whenever they rate something, scoring with a fixed weight matrix."""
+    """Replaces a user's stored list whenever they rate something, scoring with a fixed weight matrix.
+
+    The state store holds each user's distinct ratings, and hands a batch the histories of its own users.
+    """
 
     inputs = ("rating_events",)
 
@@ -51,19 +52,16 @@ class LiveLists(StreamJob):
         super().__init__(spark, path)
         self.weights = weights
         self.top_k = top_k
-        self.ratings = LogTable(
-            spark, f"{path}/ratings", "user_id bigint, item_id bigint, rating double", dedupe_ratings
-        )
         schema = "user_id bigint, entries array<struct<rnk: bigint, item_id: bigint, score: double>>"
         self.lists = KeyedTable(spark, f"{path}/lists", schema, USER)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return usable_ratings(events).select(*PAIR, "rating")
+        entries = F.collect_set(F.struct("item_id", "rating")).alias("entries")
+        return usable_ratings(events).groupBy(*USER).agg(entries).select(*USER, F.inline("entries"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.ratings.commit(batch_id, dedupe_ratings(batch))
         users = batch.select(*USER).distinct()
-        ranked = rank_unseen(self.ratings.read(matching=users), self.weights, self.top_k)
+        ranked = rank_unseen(dedupe_ratings(batch), self.weights, self.top_k)
         # A user with no candidate left still needs a row, to delete their old list.
         entries = union_all([users, ranked.select(*USER, F.struct("rnk", "item_id", "score").alias("entry"))])
         lists = entries.groupBy(*USER).agg(F.sort_array(F.collect_list("entry")).alias("entries"))

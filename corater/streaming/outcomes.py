@@ -10,7 +10,7 @@ from corater.functions.instants import micros, micros_between, period_number
 from corater.operators.ratings import PAIR, dated_ratings, names_pair, tagged_union
 from corater.sources.stored import KeyedTable, LogTable
 from corater.sources.workspace import materialize, scratch_path
-from corater.streaming.job import StreamJob, replay
+from corater.streaming.job import StreamJob, replay, touches
 
 MAX_DELAY = timedelta(hours=24)
 
@@ -29,7 +29,7 @@ class ImpressionOutcomes(StreamJob):
         super().__init__(spark, path)
         moments = "user_id bigint, item_id bigint, period bigint, at timestamp, is_rating boolean, id bigint"
         matches = "event_id bigint, impression_id bigint, user_id bigint, item_id bigint, delay_seconds bigint"
-        self.timeline = LogTable(spark, f"{path}/timeline", moments)
+        self.timeline = LogTable(spark, f"{path}/timeline", moments, sort_by="period")
         self.matches = KeyedTable(spark, f"{path}/matches", matches, ["event_id"])
 
     def prepare(self, impressions: DataFrame, events: DataFrame) -> DataFrame:
@@ -39,15 +39,14 @@ class ImpressionOutcomes(StreamJob):
         return moments.withColumn("period", period_number("at", MAX_DELAY))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.agg(F.min("period"), F.max("period")).first()
-        if first is None:
-            return
-        self.timeline.commit(batch_id, batch.distinct())
         # A new rating needs its own period and the one before; a new impression affects its own and the next.
         # An older rating that comes without its period before gets its right match again, or keeps it.
         neighbour = F.col("period") + F.when(F.col("is_rating"), -1).otherwise(1)
         cells = batch.select(*PAIR, F.explode(F.array("period", neighbour)).alias("period")).distinct()
-        moments = self.timeline.read(matching=cells, where=F.col("period").between(first - 1, last + 1))
+        if (in_periods := touches(cells.select("period"), "period", "period")) is None:
+            return
+        self.timeline.commit(batch_id, batch.distinct())
+        moments = self.timeline.read(matching=cells, where=in_periods)
         self.matches.upsert(batch_id, latest_showings(materialize(moments, "moments")).distinct())
 
     def result(self) -> DataFrame:

@@ -1,14 +1,18 @@
 """A table of users' sittings, kept current from the rating log."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.functions.instants import micros
+from corater.functions.instants import period_number
 from corater.operators.ratings import PAIR, USER, dated_ratings
 from corater.operators.sessions import MAX_PAUSE, session_changes
 from corater.sources.stored import KeyedTable
 from corater.sources.workspace import scratch_path
-from corater.streaming.job import StreamJob, first_deliveries, replay
+from corater.streaming.job import StreamJob, first_deliveries, replay, touches
+
+_DAY = timedelta(days=1)
 
 
 class RatingSessions(StreamJob):
@@ -22,25 +26,24 @@ class RatingSessions(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         session = "user_id bigint, started_at timestamp, ended_at timestamp, n_events bigint, item_ids array<bigint>"
-        # Parquet keeps no statistics on timestamps in Spark's default encoding, so the end is also stored as a number.
-        schema = f"{session}, end_micros bigint"
-        self.sessions = KeyedTable(spark, f"{path}/sessions", schema, ["user_id", "started_at"])
+        # Parquet keeps no statistics on timestamps in Spark's default encoding, so the days are also stored as numbers.
+        schema = f"{session}, first_day bigint, last_day bigint"
+        self.sessions = KeyedTable(spark, f"{path}/sessions", schema, ["user_id", "started_at"], sort_by="first_day")
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return first_deliveries(dated_ratings(events).select("event_id", *PAIR, "rated_at"))
+        return first_deliveries(dated_ratings(events).select("event_id", *PAIR, "rated_at"), ["event_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.agg(F.min(F.unix_micros("rated_at"))).first()[0]
-        if earliest is None:
+        reach = batch.select(F.explode(F.array(batch.rated_at - MAX_PAUSE, batch.rated_at + MAX_PAUSE)).alias("at"))
+        # Whatever replaces or deletes a stored session spans at least its days, so it passes this filter too.
+        if (within_reach := touches(reach.select(period_number("at", _DAY)), "first_day", "last_day")) is None:
             return
-        # Whatever replaces or deletes a stored session ends no earlier, so old commits can be skipped by this.
-        within_reach = F.col("end_micros") >= earliest - micros(MAX_PAUSE)
+        days = {"first_day": period_number("started_at", _DAY), "last_day": period_number("ended_at", _DAY)}
         stored = self.sessions.read(before=batch_id, matching=batch.select(*USER).distinct(), where=within_reach)
-        changes = session_changes(stored.drop("end_micros"), batch)
-        self.sessions.commit(batch_id, changes.withColumn("end_micros", F.unix_micros("ended_at")))
+        self.sessions.commit(batch_id, session_changes(stored.drop(*days), batch).withColumns(days))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("end_micros")
+        return self.sessions.read().drop("first_day", "last_day")
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,9 @@ class ItemTrends(StreamJob):
 
     def prepare(self, events: DataFrame) -> DataFrame:
         is_late = micros_between("rated_at", "received_at") > micros(MAX_DELAY)
-        # Only the side table needs the reviews, so the others stay out of the state.
+        # Only the side table needs the reviews, so the others are not shuffled.
         marked = dated_ratings(events).withColumns({"is_late": is_late, "review": F.when(is_late, F.col("review"))})
-        return first_deliveries(marked)
+        return first_deliveries(marked, ["event_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = batch.where("NOT is_late").groupBy("item_id", utc_day("rated_at").alias("day"))

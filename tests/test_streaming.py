@@ -1,5 +1,6 @@
 """The streaming jobs under late and repeated rows, with a crash between a batch's output and its checkpoint."""
 
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -7,6 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from corater.sources.stored import LogTable
 from corater.streaming.models import LiveLists, LiveSimilarity
 from corater.streaming.outcomes import ImpressionOutcomes
 from corater.streaming.ratings import CurrentRatings, IngestRatings
@@ -100,3 +102,41 @@ def test_a_late_impression_takes_over_a_match(spark, tmp_path):
     first = {"impressions": [showing(1, -600)], "rating_events": events}
     result = run(ImpressionOutcomes(spark, str(tmp_path)), first, {"impressions": [showing(2, -5), showing(3, -700)]})
     assert rows(result, "event_id", "impression_id", "delay_seconds") == [(1, 2, 900), (2, 1, 6000), (3, 2, 86400)]
+
+
+@pytest.mark.parametrize("kind", [LiveSimilarity, LiveLists, RatingSessions, ImpressionOutcomes])
+def test_a_batch_reads_no_more_as_history_grows(spark, tmp_path, monkeypatch, kind):
+    session, batches = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("parquet.page.row.count.limit", "100")
+    weights = session.createDataFrame([(1, 2, 0.5)], "item_a bigint, item_b bigint, weight double")
+    job = kind(session, str(tmp_path), *[weights] * (kind is LiveLists))
+    read, apply = LogTable.read, job.apply
+    for table in vars(job).values():
+        if isinstance(table, LogTable):
+            table.max_folders = 3
+
+    def measured_read(table, before=None, matching=None, where=None):
+        scan = table._scan(runs := table._runs(before)).where(where)
+        scan.collect()
+        metrics = scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+        batches[-1].update(rows=metrics.apply("numOutputRows").value(), folders=len(runs))
+        return read(table, before, matching, where)
+
+    def measured_apply(batch, batch_id):
+        batches.append(Counter(rows=batch.count()))
+        apply(batch, batch_id)
+
+    # Each week brings 100 new users, and one event that belongs to the very first day.
+    for week in range(10):
+        events = [event(n, user=n, at=week * 7 * 1440) for n in range(100 * week + 1, 100 * week + 101)]
+        write_rows(tmp_path / "rating_events", "rating_events", [*events, event(-week, item=week)], f"week-{week}")
+    write_rows(tmp_path / "impressions", "impressions", [])
+    monkeypatch.setattr(LogTable, "read", measured_read)
+    monkeypatch.setattr(job, "apply", measured_apply)
+    query = job.start(*(str(tmp_path / name) for name in job.inputs), files_per_batch=1)
+    query.awaitTermination()
+    assert len(batches) == 10
+    # A batch reads its own rows and at most two pages of each folder, where the history comes to over 1,000 rows.
+    assert max(batch["rows"] for batch in batches) <= 700 and max(batch["folders"] for batch in batches) <= 3
+    assert all("rocksdb" in str(state.customMetrics) for state in query.lastProgress.stateOperators)
