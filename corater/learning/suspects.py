@@ -1,43 +1,58 @@
-"""Unsupervised detection of accounts planted to push items up the lists.
+"""Detection, without labels, of accounts planted to push items up the lists.
 
-Nobody labels planted accounts, so what is learnt is how ordinary accounts behave: the mean and spread of
-several signals. An account is suspect when it pushes an item and stands out in several signals at once.
+A campaign can buy old accounts, take its time and choose any filler, but it cannot hide its purpose: many top
+ratings for the same title, which other viewers do not share. So what is learnt is how each item is usually rated,
+and an account is judged mainly by the items to which it gives top ratings.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corater.functions.instants import micros, micros_between, utc_day
+from corater.functions.instants import micros, micros_between, period_number
 from corater.operators.partitioning import lookup_join
 from corater.operators.ratings import USER
 from corater.sources.workspace import materialize
 
-# Higher is more suspicious:
-#   push      how far above the item's mean the account's most telling top rating lies
-#   lockstep  how many more top ratings than usual that item got on the same day
-#   mimicry   how closely its other ratings follow the item means, as padding copied from them does
-#   haste     how many items it rated per hour
-#   novelty   how soon after joining it began to rate
-SIGNALS = ("push", "lockstep", "mimicry", "haste", "novelty")
+# The signals, with their weights in the score. All but the last are summed over the account's top ratings.
+#   lockstep  the log of how many times more top ratings the item got in that period than at other times
+#   hype      the share of top ratings among all the item's ratings
+#   push      how far the item's other ratings lie below those of an average item
+#   haste     the log of how many items the account rated per hour
+SIGNALS = {"lockstep": 1, "hype": 1, "push": 1 / 2, "haste": 1 / 3}
+
+_PERIOD = timedelta(weeks=4)
+
+# This many imaginary average ratings keep a rarely rated item from standing out by luck.
+_PRIOR_RATINGS = 3
 
 
 def score_accounts(ratings: DataFrame, members: DataFrame, top_rating: float, threshold: float) -> DataFrame:
-    """Per user: `n_ratings`, the `target_item` they push, each signal in standard deviations, `score`, `is_suspect`.
+    """Per user: `n_ratings`, the `target_item` they push most, the `SIGNALS`, `is_member`, `score` and `is_suspect`.
 
-    `ratings` has one row per user and item, with its `rated_at`. The score is the sum of the signals over
-    the root of their number, so ordinary accounts spread around 0 by about 1. A signal that cannot be
-    measured, such as the novelty of a closed account, counts as ordinary.
+    `ratings` has one row per user and item, with its `rated_at`. An account without a top rating is never suspect.
     """
-    accounts = materialize(_measure(ratings, members, top_rating), "accounts")
-    norms = accounts.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in SIGNALS)).first()
-    standardised = {
-        name: F.coalesce((F.col(name) - mean) / spread, F.lit(0.0)) if spread else F.lit(0.0)
-        for name, (mean, spread) in zip(SIGNALS, norms, strict=True)
-    }
-    scored = accounts.withColumns(standardised).withColumn("score", sum(map(F.col, SIGNALS)) / len(SIGNALS) ** 0.5)
-    return scored.withColumn("is_suspect", F.isnotnull("target_item") & (F.col("score") >= threshold))
+    ratings = ratings.withColumn("period", period_number("rated_at", _PERIOD))
+    ratings = ratings.withColumn("is_top", F.col("rating") >= top_rating)
+    periods = materialize(_item_periods(ratings), "item-periods")
+    of_items = [name for name in SIGNALS if name in periods.columns]
+    evidence = F.struct(sum(F.col(name) * SIGNALS[name] for name in of_items).cast("float"), "item_id")
+    hours = micros_between(F.min("rated_at"), F.max("rated_at")) / micros(timedelta(hours=1))
+    accounts = (
+        lookup_join(ratings, periods, ["item_id", "period"], USER)
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("n_ratings"),
+            F.max(F.when(F.col("is_top"), evidence))["item_id"].alias("target_item"),
+            *(F.sum(F.when(F.col("is_top"), F.col(name)).otherwise(0.0)).alias(name) for name in of_items),
+            F.log1p(F.count("*") / (1 + hours)).alias("haste"),
+        )
+        .join(members.select("user_id", F.lit(True).alias("is_member")), "user_id", "left")
+        .fillna({"is_member": False})
+        .withColumn("score", sum(F.col(name) * weight for name, weight in SIGNALS.items()))
+    )
+    return accounts.withColumn("is_suspect", F.isnotnull("target_item") & (F.col("score") >= threshold))
 
 
 def without_suspects(ratings: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -45,41 +60,25 @@ def without_suspects(ratings: DataFrame, accounts: DataFrame) -> DataFrame:
     return ratings.join(accounts.where("is_suspect"), "user_id", "left_anti")
 
 
-def _measure(ratings: DataFrame, members: DataFrame, top_rating: float) -> DataFrame:
-    ratings = ratings.withColumns({"day": utc_day("rated_at"), "is_top": F.col("rating") >= top_rating})
-    deviation = F.col("rating") - F.col("item_mean")
-    top = F.struct((deviation + F.col("surge")).alias("evidence"), deviation.alias("deviation"), "surge", "item_id")
-    users = (
-        lookup_join(ratings, materialize(_item_days(ratings), "item-days"), ["item_id", "day"], USER)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.max(F.when(F.col("is_top"), top)).alias("target"),
-            F.sum(F.when(~F.col("is_top"), deviation**2)).alias("padding_error"),
-            F.count_if(~F.col("is_top")).alias("n_padding"),
-            F.min("rated_at").alias("first_at"),
-            F.max("rated_at").alias("last_at"),
-        )
-    )
-    hour = micros(timedelta(hours=1))
-    return users.join(members.select("user_id", "joined_at"), "user_id", "left").select(
-        "user_id",
-        "n_ratings",
-        F.col("target.item_id").alias("target_item"),
-        F.col("target.deviation").alias("push"),
-        F.col("target.surge").alias("lockstep"),
-        # One imaginary error of two points keeps a short history from looking copied by luck.
-        (-F.log((F.col("padding_error") + 4) / (F.col("n_padding") + 1))).alias("mimicry"),
-        F.log(F.col("n_ratings") / (1 + micros_between("first_at", "last_at") / hour) + 1).alias("haste"),
-        (-F.log1p(F.abs(micros_between("joined_at", "first_at")) / hour)).alias("novelty"),
-    )
+def _item_periods(ratings: DataFrame) -> DataFrame:
+    """What a top rating of an item in a period adds to `lockstep`, `hype` and `push`."""
 
+    def total(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("item_id"))
 
-def _item_days(ratings: DataFrame) -> DataFrame:
-    """Per item and day, the `item_mean` and the `surge` of top ratings over the item's usual number."""
-    days = ratings.groupBy("item_id", "day").agg(F.avg("rating").alias("mean"), F.count_if("is_top").alias("n_top"))
-    # Every day counts once, so a campaign cannot drag the item's own figures towards itself.
-    item = Window.partitionBy("item_id")
-    usual = F.avg("n_top").over(item)
-    surge = (F.col("n_top") - usual) / F.sqrt(usual + 1)
-    return days.select("item_id", "day", F.avg("mean").over(item).alias("item_mean"), surge.alias("surge"))
+    lower = F.when(~F.col("is_top"), F.col("rating"))
+    norms = ratings.agg(F.avg(F.col("is_top").cast("int")), F.avg(lower)).first()
+    top_share, lower_mean = (norm or 0.0 for norm in norms)
+    periods = ratings.groupBy("item_id", "period").agg(
+        F.count("*").alias("n"), F.count_if("is_top").alias("n_top"), F.sum(lower_mean - lower).alias("shortfall")
+    )
+    n, n_top = F.col("n"), F.col("n_top")
+    usual_share = (total("n_top") - n_top + _PRIOR_RATINGS * top_share) / (total("n") - n + _PRIOR_RATINGS)
+    return periods.select(
+        "item_id",
+        "period",
+        # The account's own rating is left out of both counts, and two imaginary ones are added to each.
+        F.log((n_top + 1) / ((n - 1) * usual_share + 2)).alias("lockstep"),
+        (total("n_top") / total("n")).alias("hype"),
+        F.greatest(total("shortfall") / (total("n") - total("n_top") + _PRIOR_RATINGS), F.lit(0.0)).alias("push"),
+    )

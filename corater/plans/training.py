@@ -104,10 +104,10 @@ def learn_open_probability(spark: SparkSession, data_dir: str, test_from: date =
     return predictions.select("impression_id", "opened", "probability")
 
 
-def learn_suspect_raters(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
+def learn_suspect_raters(spark: SparkSession, data_dir: str, threshold: float = 1.5) -> DataFrame:
     """How much each account's ratings look planted, so that the suspect ones can be left out of the model.
 
-    Rows: `user_id`, `n_ratings`, `target_item`, the signals of `score_accounts`, `score`, `is_suspect`.
+    Rows: `user_id`, `n_ratings`, `target_item`, the signals of `score_accounts`, `is_member`, `score`, `is_suspect`.
     """
     members = read_table(spark, data_dir, "members")
     return score_accounts(_latest_grades(spark, data_dir), members, RATING_SCALE[1] - 0.5, threshold)
