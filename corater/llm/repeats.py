@@ -145,8 +145,10 @@ def _runs_with_shared_anchors(keyed: DataFrame, min_bytes: int, anchor_bytes: in
         shared = runs[runs["is_shared"] | pd.Index(runs["route"]).duplicated(keep=False)]
         return pa.table({name: shared[name].copy() for name, _ in _RUN_FIELDS})
 
-    sent = keyed.mapInArrow(send, "bucket int, parcel binary").repartitionById(parallelism(keyed), "bucket")
-    met = sent.groupBy("bucket").applyInArrow(meet, f"{_RUN}, anchor_at int").repartition(*_KEY)
+    # Routes depend on which texts share a batch, so a retried task must see its texts in the same order.
+    sent = keyed.sortWithinPartitions(*_KEY).mapInArrow(send, "bucket int, parcel binary")
+    buckets = sent.repartitionById(parallelism(keyed), "bucket").groupBy("bucket")
+    met = buckets.applyInArrow(meet, f"{_RUN}, anchor_at int").repartition(*_KEY)
     return met.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "n_windows", "anchor_at")).alias("runs"))
 
 

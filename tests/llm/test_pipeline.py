@@ -22,7 +22,8 @@ def write_tables(folder, **tables):
 
 def test_each_stage_catches_its_own_cases(spark, tmp_path):
     clean = {doc_id: prose(doc_id, 600) for doc_id in range(20)} | {20: prose("long", 40_000), None: prose("no id", 60)}
-    junk = {doc_id: prose(doc_id, 80).replace(" ", "### ") for doc_id in range(30, 45)} | {45: None, 46: "", 47: "brief"}
+    junk = {doc_id: prose(doc_id, 80).replace(" ", "### ") for doc_id in range(30, 45)}
+    junk |= {45: None, 46: "", 47: "brief"}
     copies = {50: clean[1], 51: clean[2].replace(" ", "  "), 52: f"{clean[20]} more"}
     opening, item = f"{prose('own', 90)}:", prose("item", 15)
     others = {60: opening + clean[3][:400], 70: f"{prose('leak', 90)} {item}"}
@@ -36,8 +37,8 @@ def test_each_stage_catches_its_own_cases(spark, tmp_path):
         docs = store(stage(spark, docs, data_dir), name)
         assert docs.dtypes == first.dtypes
         after.append(rows(docs, "doc_id", "text"))
-    trimmed = {60: opening}
-    assert list(map(dict, after)) == [clean | copies | others, clean | others, clean | others | trimmed, clean | trimmed]
+    cut = {60: opening}
+    assert list(map(dict, after)) == [clean | copies | others, clean | others, clean | others | cut, clean | cut]
     assert len(after[0]) == len(dict(after[0])) + 1 and len(after[1]) == len(dict(after[1]))
     assert docs.where("n_chars = length(text)").count() == len(after[-1])
 
