@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from corater.concurrency import for_each
 from corater.functions.arithmetic import clamp
-from corater.operators.ratings import PAIR, RATING_SCALE, history_sizes, names_pair
+from corater.operators.partitioning import lookup_join
+from corater.operators.ratings import PAIR, RATING_SCALE, USER, history_sizes, names_pair
 from corater.operators.scoring import source_terms
 from corater.operators.similarity import cosine_model
 from corater.sources.stored import write_table
@@ -45,11 +46,12 @@ def impression_features(impressions: DataFrame, ratings: DataFrame) -> DataFrame
         pairs = source_terms(shown, ratings, materialize(cosine_model(ratings), "weights")).groupBy(*PAIR)
         return pairs.agg(F.sum(F.col("weight") * F.col("rating")).alias("score"), F.max("weight").alias("max_weight"))
 
-    # Stored statistics have known sizes and no partitioning, so Spark is free to broadcast them or split a hot key.
     items, users, pairs = for_each(
         ratings.sparkSession, lambda statistics: materialize(statistics(), "statistics"), [of_items, of_users, of_pairs]
     )
-    described = impressions.join(items, "item_id", "left").join(users, "user_id", "left").join(pairs, PAIR, "left")
+    described = impressions
+    for statistics, key in ((items, ["item_id"]), (users, USER), (pairs, PAIR)):
+        described = lookup_join(described, statistics, key, ["impression_id"], "left")
     features = (f"coalesce({expression}, 0D) AS {name}" for name, expression in FEATURES.items())
     return described.selectExpr(*impressions.columns, *features)
 
