@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
+from corater.llm.corpus import SPACE
 from corater.llm.ragged import binary_array, byte_view, offsets_of, ranges
 
 # Larger slices than usual, because each one is looked up together with all the chunks known so far.
@@ -16,7 +17,8 @@ CHUNKED_SLICE_BYTES = 1 << 22
 _MAX_KNOWN_BYTES = 1 << 23
 
 _SPACES = b" \t\n\v\f\r"
-_MARKS = b".,;:!?"
+# The ASCII punctuation that cannot follow a letter inside a special string.
+_MARKS = b"!\"#$%&'()*+,-.:;<=?@[\\^`{}~"
 _LETTERS = bytes(byte for byte in range(128) if chr(byte).isalpha())
 
 # The bytes with which a white-space character can begin in UTF-8.
@@ -84,11 +86,15 @@ class ChunkEncoder:
         return numbered.indices.to_numpy()[n_known:], np.searchsorted(cuts, offsets)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Cut around each text, before the last white space ahead of a word, and between a letter and a mark."""
+        """Cut around each text, before the last white space ahead of a word, and between a letter and a mark.
+
+        Only a plain space joins the word that follows, so a line break or tab is cut off on both sides.
+        """
         cut = np.zeros(len(data) + 1, dtype=bool)
         if self._can_cut and len(data):
             cut[:-2] = _among(data[:-1], _SPACES) & ~_among(data[1:], self._openers)
             cut[offsets - 1] = False
+            cut[1:] |= cut[:-1] & (data != SPACE)
             cut[1:-1] |= _among(data[:-1], _LETTERS) & _among(data[1:], _MARKS)
         cut[offsets] = True
         return np.flatnonzero(cut)

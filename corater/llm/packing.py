@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import cached_property, partial
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -133,10 +134,11 @@ class _WordTokenizer:
         self._plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
 
     def __call__(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        tokenize, ids, ends = self._tokenizer.model.tokenize, [], []
+        is_plain, tokenize, id_of = self._plain_word.fullmatch, self._tokenizer.model.tokenize, attrgetter("id")
+        ids, ends = [], []
         for chunk in chunks:
-            if self._plain_word.fullmatch(chunk):
-                ids += [token.id for token in tokenize(chunk.translate(self._spelling))]
+            if is_plain(chunk):
+                ids += map(id_of, tokenize(chunk.translate(self._spelling)))
             else:
                 ids += self._tokenizer.encode(chunk, add_special_tokens=False).ids
             ends.append(len(ids))
