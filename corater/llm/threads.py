@@ -76,7 +76,7 @@ def _message_key() -> Column:
 
 
 def _passages(text: Column) -> Column:
-    """Quote `level`, `hash` and `length` of a text's distinct lines and sentences, reduced to letters and digits.
+    """Quote `level`, `hash` and `length` of a text's lines and sentences, reduced to letters and digits.
 
     Sentences are taken from paragraphs, so they survive being wrapped anew by whoever quotes them.
     """
@@ -106,7 +106,7 @@ def _passages(text: Column) -> Column:
 
         return let(F.filter(F.sequence(F.lit(0), F.size(lines)), is_edge), each)
 
-    return F.array_distinct(F.flatten(let(F.transform(F.split(F.lower(text), "\n"), parse), paragraphs)))
+    return F.flatten(let(F.transform(F.split(F.lower(text), "\n"), parse), paragraphs))
 
 
 def _with_parents(numbered: DataFrame) -> DataFrame:
