@@ -43,12 +43,3 @@ def hash_bucket(buckets: Column | int, *key: Column | str) -> Column:
 def each_number_below(count: Column | int) -> Column:
     """A generator of one row for each of 0 to `count` - 1."""
     return F.explode(F.sequence(F.lit(0), F.lit(count).cast("int") - 1))
-
-
-def content_digest(*columns: Column | str) -> Column:
-    """An aggregate that tells collections of rows apart whatever their order, and counts repeated rows.
-
-    It adds up the four quarters of each row's hash separately, which cannot overflow.
-    """
-    quarters = (F.shiftright(F.xxhash64(*columns), shift).bitwiseAND(0xFFFF) for shift in range(0, 64, 16))
-    return F.array(*map(F.sum, quarters))

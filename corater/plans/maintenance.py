@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.concurrency import for_each, together
-from corater.functions.arithmetic import content_digest
 from corater.functions.instants import utc_midnight
 from corater.operators.changes import VERDICTS, change_verdicts, event_verdicts, is_valid_change, latest_verdicts
 from corater.operators.cooccurrence import ITEM_PAIR, cooccurrence, cooccurrence_change
@@ -22,7 +21,7 @@ from corater.sources.workspace import materialize, scratch_path
 BASE = 0
 
 # What tells one delivery of changes from another.
-_DELIVERY = "batch_no int, n_changes bigint, digest array<bigint>"
+_DELIVERY = "batch_no int, n_changes bigint, digest decimal(38, 0)"
 
 
 class RatingStore:
@@ -63,7 +62,7 @@ class RatingStore:
 
     def _pending(self, changes: DataFrame) -> DataFrame:
         """The deliveries among `changes` that have not been merged to the end."""
-        digest = content_digest(*TABLE_COLUMNS["rating_changes"])
+        digest = F.sum(F.xxhash64(*TABLE_COLUMNS["rating_changes"]).cast("decimal(38, 0)"))
         delivered = changes.groupBy("batch_no").agg(F.count("*").alias("n_changes"), digest.alias("digest"))
         return materialize(delivered.join(self.deliveries.read(), delivered.columns, "left_anti"), "deliveries")
 

@@ -65,7 +65,7 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     misfits = [
         f"{name} should be {wanted} but is {found.get(name, 'missing')}"
         for name, wanted in columns.items()
-        if found.get(name) not in (wanted, *_WIDENS_FROM.get(wanted, ()))
+        if found.get(name) not in (wanted, "void", *_WIDENS_FROM.get(wanted, ()))
     ]
     if misfits:
         raise SchemaError("; ".join(misfits))

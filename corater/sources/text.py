@@ -5,10 +5,11 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corater.functions.arithmetic import content_digest, is_finite
+from corater.functions.arithmetic import is_finite
 from corater.functions.parsing import parse_integer, parse_number, parsed_once
 from corater.sources.folders import file_size, replace_folder
 from corater.sources.layouts import LAYOUTS, RECOMMENDATIONS, Layout
@@ -19,8 +20,11 @@ OnMalformed = Literal["fail", "drop"]
 RATING_COLUMNS = ("user_id", "item_id", "rating")
 
 # The fastest level takes a fifth off the time to write lists, and makes them a tenth larger.
-# A task's lines stay in one file, whatever the session says, so that no list is cut in two.
-_WRITE_OPTIONS = {"zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "0"}
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+
+# Unlike the text writer, the CSV writer buffers ahead of the compressor, which saves a third of the time. No layout
+# holds its separator. A task's lines stay in one file, whatever the session says, so that no list is cut in two.
+_AS_LINES = {"sep": "|", "lineSep": "\n", "maxRecordsPerFile": "0", **_FAST_GZIP}
 
 _FEW_FILES = 64
 _LARGE_GZIP_BYTES = 1 << 20
@@ -129,18 +133,16 @@ def write_stage(
     `single_file` serves readers that take only one file. It makes one task write everything, so it is
     for small results only. `verify` reads the folder back, and fails unless it parses to exactly these rows.
     """
-    layout = _layout(layout)
-    if not verify:
-        write_lines(rows.select(layout.line()), path, compression, single_file)
-        return
-    written = Observation()
-    hashed = rows.withColumn("row_hash", F.xxhash64(*layout.values()))
-    observed = hashed.observe(written, content_digest("row_hash").alias("digest"))
-    write_lines(observed.select(layout.line()), path, compression, single_file)
-    read_back = layout.parse(read_lines(rows.sparkSession, path))
-    found = read_back.agg(content_digest(F.when(F.col("well_formed"), F.xxhash64(*layout.values())))).first()[0]
-    if found != list(written.get["digest"]):
-        raise RuntimeError(f"The files in {path} do not read back as the rows that were written.")
+    layout, spark, written = _layout(layout), rows.sparkSession, Observation()
+    row_hash = F.hash(*layout.values())
+    if verify:
+        rows = rows.withColumn("row_hash", row_hash).observe(written, F.sum("row_hash").alias("digest"))
+    lines = rows.select(layout.line())
+    replace_folder(lines.coalesce(1) if single_file else lines, path, "csv", compression=compression, **_AS_LINES)
+    if verify:
+        read_back = read_lists(spark, path) if layout is RECOMMENDATIONS else read_stage(spark, path, layout, "drop")
+        if read_back.agg(F.sum(row_hash)).first()[0] != written.get["digest"]:
+            raise RuntimeError(f"The files in {path} do not read back as the rows that were written.")
 
 
 def write_lists(
@@ -164,23 +166,26 @@ def read_lists(spark: SparkSession, path: str) -> DataFrame:
 
     Such a list lies in one gzip file, which one task reads from its start, so the order of its lines is the rank.
     """
-    stored = RECOMMENDATIONS.parse(spark.read.text(path).toDF("line")).select(*RECOMMENDATIONS.columns)
-    return stored.mapInArrow(_number_lines, "user_id bigint, item_id bigint, score double, rnk bigint")
+    return spark.read.text(path).mapInArrow(_list_entries, "user_id bigint, item_id bigint, score double, rnk bigint")
 
 
 def write_lines(lines: DataFrame, path: str, compression: str = "gzip", single_file: bool = False) -> None:
     """Replace the folder at `path` with the one string column of `lines`."""
-    replace_folder(lines.coalesce(1) if single_file else lines, path, "text", compression=compression, **_WRITE_OPTIONS)
+    replace_folder(lines.coalesce(1) if single_file else lines, path, "text", compression=compression, **_FAST_GZIP)
 
 
-def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines that this module wrote need no pattern check, which would treble the cost. One that fails a cast fails."""
     last_user, last_rank = 0, 0
     for batch in batches:
-        users, place = batch["user_id"].to_numpy(), np.arange(len(batch))
+        halves = pc.split_pattern(batch["value"], "\t", max_splits=1)
+        entries = pc.split_pattern(pc.list_element(halves, 1), ",", max_splits=1)
+        users, items = (pc.list_element(fields, 0).cast("int64").to_numpy() for fields in (halves, entries))
+        scores, place = pc.list_element(entries, 1).cast("float32").cast("float64"), np.arange(len(batch))
         list_start = np.maximum.accumulate(np.where(users != np.append(last_user, users[:-1]), place, -last_rank))
         ranks = place - list_start + 1
         last_user, last_rank = users[-1], ranks[-1]
-        yield batch.append_column("rnk", pa.array(ranks))
+        yield pa.record_batch({"user_id": users, "item_id": items, "score": scores, "rnk": ranks})
 
 
 def _layout(layout: Layout | str) -> Layout:

@@ -95,15 +95,22 @@ def test_files_in_name_order_hold_the_total_order(spark, tmp_path, single_file,
     assert len(list(tmp_path.glob("part-*.gz"))) == n_files
 
 
-def test_verification_notices_a_changed_folder(spark, tmp_path, monkeypatch):
-    write_lines = text.write_lines
+@pytest.mark.parametrize("layout", [SCORES, "recommendations"])
+def test_verification_notices_a_line_added_twice(spark, tmp_path, monkeypatch, layout):
+    replace_folder = text.replace_folder
 
-    def write_and_tamper(*arguments):
-        write_lines(*arguments)
-        write_file(tmp_path / "part-99999", ["1\t1,1.0"])
+    def write_and_tamper(*arguments, **options):
+        replace_folder(*arguments, **options)
+        write_file(tmp_path / "part-99999", ["1\t1,1.0"] * 2)
 
-    monkeypatch.setattr(text, "write_lines", write_and_tamper)
+    monkeypatch.setattr(text, "replace_folder", write_and_tamper)
     scores = spark.range(3).selectExpr("id AS user_id", "5 AS item_id", "1.5D AS score")
+    with pytest.raises(RuntimeError, match="do not read back"):
+        text.write_stage(scores, str(tmp_path), layout, verify=True)
+
+
+def test_verification_notices_a_value_that_the_layout_cannot_read(spark, tmp_path):
+    scores = spark.sql("SELECT 1L AS user_id, 5L AS item_id, double('Infinity') AS score")
     with pytest.raises(RuntimeError, match="do not read back"):
         text.write_stage(scores, str(tmp_path), SCORES, verify=True)
 
