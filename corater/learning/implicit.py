@@ -11,6 +11,7 @@ from corater.concurrency import for_each, together
 from corater.functions.vectors import from_vectors, vector_sum
 from corater.operators.linalg import leading_factors
 from corater.operators.partitioning import lookup_join
+from corater.operators.ranking import falling_keys
 from corater.operators.ratings import PAIR, USER, item_raters, union_all
 from corater.operators.scoring import rank_items
 from corater.operators.similarity import cosine_model
@@ -63,7 +64,8 @@ class PreferenceModel:
     def recommend(self, seen: DataFrame, top_k: int) -> DataFrame:
         """Each user's `top_k` most preferred items outside `seen`, with `score` and `rnk`.
 
-        Every block of users meets every block of items in one task, which passes on only its best.
+        Every block of users meets every block of items in one task, which passes on only its best. Scores are
+        rounded to 32-bit floats, so items with the same raters tie exactly and go by their id.
         """
         # Spark converts a long run of null arrays to Arrow far more slowly than a run of empty ones.
         users = union_all([self.users, seen.select(*PAIR, F.array().alias("factors"))])
@@ -94,10 +96,11 @@ def _best_in_tile(user_rows: pa.Table, item_rows: pa.Table, top_k: int) -> pa.Ta
     width = min(top_k, len(items))
     shortlists = []
     for start in range(0, len(users), _USERS_AT_ONCE):
-        scores = user_factors[start : start + _USERS_AT_ONCE] @ item_factors.T
+        scores = (user_factors[start : start + _USERS_AT_ONCE] @ item_factors.T).astype(np.float32)
         here = seen_row // _USERS_AT_ONCE == start // _USERS_AT_ONCE
         scores[seen_row[here] - start, seen_column[here]] = -np.inf
-        best = np.argpartition(scores, -width, axis=1)[:, -width:]
+        keys = falling_keys(scores).astype(np.int64) << 32 | np.arange(len(items))
+        best = np.partition(keys, width - 1, axis=1)[:, :width].astype(np.int32)
         row, place = np.nonzero(np.take_along_axis(scores, best, axis=1) > -np.inf)
         column = best[row, place]
         shortlists.append(pa.table([user_ids[start + row], item_ids[column], scores[row, column]], schema=_SCORES))

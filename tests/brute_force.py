@@ -270,10 +270,10 @@ def check_evaluate_learned_models(result, data_dir):
     rated = matrix.rated[matrix.rows(tests.index)]
     assert sorted(result.method) == sorted(models)
     for row in result.itertuples():
-        lists = matrix.items[np.argsort(np.where(rated, np.inf, -rated @ models[row.method]), kind="stable")[:, :10]]
+        scores = (rated @ models[row.method]).astype(np.float32)
+        lists = matrix.items[np.argsort(np.where(rated, np.inf, -scores), kind="stable")[:, :10]]
         hits = np.array([len(later.intersection(listed)) for later, listed in zip(tests, lists, strict=True)])
         assert row.n_users == len(tests)
-        # Items with the same raters tie, and rounding noise decides which of them is listed.
         expected = (hits > 0).mean(), (hits / tests.map(len)).mean()
         np.testing.assert_allclose((row.hit_rate, row.recall), expected, atol=0.02)
     return result.to_dict("records")
