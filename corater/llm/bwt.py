@@ -1,9 +1,9 @@
 """The suffix array of a collection of strings, built one column of symbols at a time.
 
 This is the construction of Bauer, Cox and Rosone (2011), with common prefixes as in Cox, Garofalo, Rosone and
-Sciortino (2016). Each round extends every string's latest suffix by one symbol and inserts it into the collection's
+Sciortino (2016). Each pass extends every string's latest suffix by one symbol and inserts it into the collection's
 Burrows-Wheeler transform. While it runs, memory holds the strings, one entry for each and one block of rows; the rows
-lie in files, which a round reads and writes once from front to back.
+lie in files, which a pass reads and writes once from front to back.
 """
 
 import os
@@ -45,7 +45,7 @@ def sorted_suffixes(marked: np.ndarray, block_rows: int = _BLOCK_ROWS) -> tuple[
 
 
 def _transform(marked: np.ndarray, ends: np.ndarray, sizes: np.ndarray, block_rows: int) -> Rows:
-    """Shorter strings join in later rounds, so that all finish together and no round carries finished strings."""
+    """Shorter strings join in later passes, so that all finish together and no pass carries finished strings."""
     types = (marked.dtype, np.min_scalar_type(int(sizes[0])))
     (rank, start), (above, below), n_joined = np.empty((2, 0), np.int64), np.empty((2, 0), types[1]), 0
     with ExitStack() as stack:

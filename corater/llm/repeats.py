@@ -101,24 +101,31 @@ def _with_spans(docs: DataFrame, min_bytes: int, max_group: int) -> DataFrame:
         whole_text().alias("text"),
         F.struct("*").dropFields("text").alias("rest"),
     )
-    keyed, anchor_bytes = rows.drop("rest"), 1 << (max(min_bytes // 3, 1).bit_length() - 1)
+    keyed = rows.drop("rest")
     digests = keyed.selectExpr(*_KEY, "bigint(octet_length(text)) AS n_bytes", "unhex(sha2(text, 256)) AS digest")
     digests = store(digests.where(F.col("n_bytes") >= min_bytes), "digests")
     copies = store(_later_copies(digests), "copies")
-    originals = lookup_join(keyed, copies, _KEY, _KEY, "left_anti")
+
+    anchor_bytes = 1 << (max(min_bytes // 3, 1).bit_length() - 1)
     n_buckets = max((digests.agg(F.sum("n_bytes")).first()[0] or 0) // _ANCHOR_SLICE_BYTES, parallelism(docs))
+    originals = lookup_join(keyed, copies, _KEY, _KEY, "left_anti")
     suspects = store(_runs_with_shared_anchors(originals, min_bytes, anchor_bytes, n_buckets), "suspects")
 
-    cut = keyed.join(suspects.hint("shuffle_hash"), _KEY)
-    segments = cut.mapInArrow(partial(_cut_segments, min_bytes=min_bytes), f"{_RUN}, anchor_at int, segment binary")
+    spans = store(_spans_among(suspects, keyed, min_bytes, anchor_bytes, max_group), "spans")
+    found = rows.join(spans.union(copies).hint("shuffle_hash"), _KEY, "left")
+    return found.withColumn("spans", F.coalesce("spans", F.array()))
+
+
+def _spans_among(suspects: DataFrame, keyed: DataFrame, min_bytes: int, anchor_bytes: int, max_group: int) -> DataFrame:
+    """The `spans` under those windows of the suspect runs that the suffix arrays do not find to be first."""
+    cut = partial(_cut_segments, min_bytes=min_bytes)
+    segments = keyed.join(suspects.hint("shuffle_hash"), _KEY).mapInArrow(cut, f"{_RUN}, anchor_at int, segment binary")
     grouped = reduce(DataFrame.unionByName, _bounded_groups(segments, min_bytes, anchor_bytes, max_group))
-    firsts = spread(grouped, "group").sortWithinPartitions("group")
-    firsts = firsts.mapInArrow(partial(_first_occurrences, min_bytes=min_bytes, anchor_bytes=anchor_bytes), _RUN)
+    find_firsts = partial(_first_occurrences, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
+    firsts = spread(grouped, "group").sortWithinPartitions("group").mapInArrow(find_firsts, _RUN)
     firsts = firsts.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "n_windows")).alias("firsts"))
     schema = "doc bigint, version int, spans array<struct<start: bigint, end: bigint>>"
-    spans = suspects.join(firsts, _KEY, "left").mapInArrow(partial(_covered_spans, min_bytes=min_bytes), schema)
-    found = rows.join(store(spans, "spans").union(copies).hint("shuffle_hash"), _KEY, "left")
-    return found.withColumn("spans", F.coalesce("spans", F.array()))
+    return suspects.join(firsts, _KEY, "left").mapInArrow(partial(_covered_spans, min_bytes=min_bytes), schema)
 
 
 def _later_copies(digests: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ class RankMerger:
     def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each surviving symbol at the place of its first byte, and -1 elsewhere.
 
-        In a round, every sequence merges all occurrences of its own lowest-ranked pair. Sequences without a
+        In one step, every sequence merges all occurrences of its own lowest-ranked pair. Sequences without a
         ranked pair leave the arrays, so a long one does not keep the others in play.
         """
         result = np.full(len(symbols), -1)
