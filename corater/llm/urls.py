@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.llm.frames import store
-from corater.operators.partitioning import lookup_join, parallelism
+from corater.operators.partitioning import lookup_join, parallelism, spread
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _RULE_COLUMNS = "tokens array<string>, support bigint, confidence double"
@@ -80,7 +80,7 @@ def mine_block_rules(
     tokens = F.transform(F.sort_array("items"), lambda item: F.substring_index(item, " ", -1))
     proposals = store(itemsets.select(tokens.alias("tokens")), "proposals")
 
-    counted = _matches(baskets, proposals).groupBy("tokens").agg(*evidence)
+    counted = _matches(spread(baskets, "url"), proposals).groupBy("tokens").agg(*evidence)
     confident = store(counted.where(F.col("confidence") >= min_confidence), "confident")
     narrower = _matches(confident.select(F.col("tokens").alias("basket")), confident).where("basket != tokens")
     return store(confident.join(narrower.select(F.col("basket").alias("tokens")), "tokens", "left_anti"), "rules")
