@@ -5,7 +5,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +28,9 @@ _AS_LINES = {"sep": "|", "lineSep": "\n", "maxRecordsPerFile": "0", **_FAST_GZIP
 
 _FEW_FILES = 64
 _LARGE_GZIP_BYTES = 1 << 20
+_WHOLE_FILE_BYTES = 1 << 23
+
+_LIST_ENTRY = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float32()})
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -165,8 +168,12 @@ def read_lists(spark: SparkSession, path: str) -> DataFrame:
     """The lists that `write_lists` wrote without sorting the users, with their `rnk`. Nothing is shuffled.
 
     Such a list lies in one gzip file, which one task reads from its start, so the order of its lines is the rank.
+    A few small files are handed to the parser whole, which is much quicker than line by line.
     """
-    return spark.read.text(path).mapInArrow(_list_entries, "user_id bigint, item_id bigint, score double, rnk bigint")
+    files = spark.read.text(path).inputFiles()
+    are_small = len(files) <= _FEW_FILES and all(file_size(spark, file) <= _WHOLE_FILE_BYTES for file in files)
+    texts = spark.read.text(path, wholetext=are_small)
+    return texts.mapInArrow(_list_entries, "user_id bigint, item_id bigint, score double, rnk bigint")
 
 
 def write_lines(lines: DataFrame, path: str, compression: str = "gzip", single_file: bool = False) -> None:
@@ -175,17 +182,18 @@ def write_lines(lines: DataFrame, path: str, compression: str = "gzip", single_f
 
 
 def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines that this module wrote need no pattern check, which would treble the cost. One that fails a cast fails."""
+    """Parse and rank texts of one or more lines. They were written here, so a failing cast is check enough."""
+    reading = csv.ReadOptions(column_names=_LIST_ENTRY.names, use_threads=False)
+    converting = csv.ConvertOptions(column_types=_LIST_ENTRY, null_values=[])
     last_user, last_rank = 0, 0
-    for batch in batches:
-        halves = pc.split_pattern(batch["value"], "\t", max_splits=1)
-        entries = pc.split_pattern(pc.list_element(halves, 1), ",", max_splits=1)
-        users, items = (pc.list_element(fields, 0).cast("int64").to_numpy() for fields in (halves, entries))
-        scores, place = pc.list_element(entries, 1).cast("float32").cast("float64"), np.arange(len(batch))
-        list_start = np.maximum.accumulate(np.where(users != np.append(last_user, users[:-1]), place, -last_rank))
-        ranks = place - list_start + 1
-        last_user, last_rank = users[-1], ranks[-1]
-        yield pa.record_batch({"user_id": users, "item_id": items, "score": scores, "rnk": ranks})
+    for text in filter(None, ("\n".join(batch["value"].to_numpy(zero_copy_only=False)).strip() for batch in batches)):
+        lines = pa.BufferReader(text.encode().replace(b"\t", b","))
+        for entries in csv.read_csv(lines, reading, convert_options=converting).to_batches():
+            (users, items, scores), place = (column.to_numpy() for column in entries.columns), np.arange(len(entries))
+            list_start = np.maximum.accumulate(np.where(users != np.append(last_user, users[:-1]), place, -last_rank))
+            ranks = place - list_start + 1
+            last_user, last_rank = users[-1], ranks[-1]
+            yield pa.record_batch({"user_id": users, "item_id": items, "score": scores.astype(float), "rnk": ranks})
 
 
 def _layout(layout: Layout | str) -> Layout:

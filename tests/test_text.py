@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from corater import rank_items
 from corater.sources import text
 from corater.sources.layouts import SCORES
 from tests.comparison import rows
@@ -115,6 +116,14 @@ def test_verification_notices_a_value_that_the_layout_cannot_read(spark, tmp_pat
         text.write_stage(scores, str(tmp_path), SCORES, verify=True)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_lists_read_back_with_their_ranks(large_scale_spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(text, "_WHOLE_FILE_BYTES", whole_file_bytes)
+    score = "double(float(CASE id WHEN 0 THEN 1e39 WHEN 1 THEN -1e39 ELSE power(id % 7 - 3, 21) / 3e5 END)) AS score"
+    lists = rank_items(large_scale_spark.range(1000).selectExpr("id DIV 150 AS user_id", "id AS item_id", score))
+    assert rows(text.write_lists(lists, str(tmp_path), verify=True)) == rows(lists)
+
+
 def test_unknown_options_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown layout"):
         text.read_stage(spark, str(tmp_path), "ranks")
