@@ -32,9 +32,8 @@ class ScoreBlock(NamedTuple):
         return self.histories.owners
 
     def sort_keys(self) -> np.ndarray:
-        """Integers that rise as the score falls and, among equal scores, as the item id rises."""
-        keys = falling_keys(self.scores).astype(np.int64) << 32 | np.arange(self.scores.shape[1])
-        return np.where(self.offered, keys, _LAST)
+        """The `sort_keys` of all cells."""
+        return sort_keys(self.scores, self.offered)
 
     def rows(self, row: np.ndarray, column: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
         """The given cells as rows: the owner's columns, `item_id`, `score` and any others."""
@@ -43,6 +42,12 @@ class ScoreBlock(NamedTuple):
         return pa.record_batch({**columns, "item_id": self.model.items[column], "score": scores, **more})
 
 
+def sort_keys(scores: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """Integers that rise as the score falls and, among equal scores, with the column. Cells not offered come last."""
+    keys = falling_keys(scores).astype(np.int64) << 32 | np.arange(scores.shape[1])
+    return np.where(offered, keys, _LAST)
+
+
 def best_cells(keys: np.ndarray, top_k: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and place from 0 of each row's best candidates, in that order, given (some columns of) sort keys."""
     if top_k is not None and top_k < keys.shape[1]:

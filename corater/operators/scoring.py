@@ -18,9 +18,10 @@ from corater.operators.dense import small_matrix
 from corater.operators.dense_scoring import ScoreBlock, best_cells, cell_schema, map_scores
 from corater.operators.partitioning import fits_broadcast, lookup_join, salted_join, spread_groups
 from corater.operators.ranking import rank_within
-from corater.operators.ratings import USER, union_all
+from corater.operators.ratings import USER
 from corater.operators.stripes import leading_sums
-from corater.operators.tiles import full_grid, group_pieces
+from corater.operators.tiled_scoring import complete_scores
+from corater.operators.tiles import group_pieces
 
 
 def partial_products(weights: DataFrame, ratings: DataFrame, by: Sequence[str] = USER) -> DataFrame:
@@ -70,10 +71,14 @@ def rank_unseen(
     """
     model = small_matrix(weights, ratings) if every_item is None else small_matrix(weights, every_item, complete=True)
     if model is None:
-        if top_k is not None and len(by) == 1 and every_item is None and blocked is None:
+        if every_item is not None:
+            scores = complete_scores(ratings, weights, every_item, by, top_k if blocked is None else None)
+        elif top_k is not None and len(by) == 1 and blocked is None:
             scores = _unseen_scores(_leading_products(weights, ratings, by, top_k), ratings, by)
         else:
-            scores = joined_candidates(ratings, weights, by, every_item, blocked)
+            scores = joined_candidates(ratings, weights, by)
+        if blocked is not None:
+            scores = scores.join(blocked, blocked.columns, "left_anti").select(*scores.columns)
         lists = rank_items(scores, top_k, by)
         return lists.where(F.col("rnk") <= F.col(depth)) if depth else lists
 
@@ -122,20 +127,9 @@ def rank_of_target(ratings: DataFrame, weights: DataFrame) -> DataFrame:
     return map_scores(ratings, model, owner, emit, "user_id bigint, target bigint, n_candidates bigint, rnk bigint")
 
 
-def joined_candidates(
-    ratings: DataFrame,
-    weights: DataFrame,
-    by: Sequence[str] = USER,
-    every_item: DataFrame | None = None,
-    blocked: DataFrame | None = None,
-) -> DataFrame:
-    """The scored candidates of `rank_unseen` by joins alone, for a model of any size."""
-    partials = partial_products(weights, ratings, by)
-    if every_item is not None:
-        zeros = full_grid(ratings.select(*by).distinct(), every_item.select("item_id").distinct())
-        partials = union_all([partials, zeros.withColumn("contribution", F.lit(0.0))])
-    scores = _unseen_scores(partials, ratings, by)
-    return scores if blocked is None else scores.join(blocked, blocked.columns, "left_anti").select(*scores.columns)
+def joined_candidates(ratings: DataFrame, weights: DataFrame, by: Sequence[str] = USER) -> DataFrame:
+    """The unrated items to which a weight leads, scored by joins alone, for a model of any size."""
+    return _unseen_scores(partial_products(weights, ratings, by), ratings, by)
 
 
 def source_terms(targets: DataFrame, ratings: DataFrame, weights: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Cutting work that is quadratic by nature into tiles of bounded size, which Spark shares out evenly."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,6 +41,24 @@ def apply_in_tiles(left: Side, right: Side, work: Callable[[pa.Table, pa.Table],
     return left_tiles.cogroup(right_tiles).applyInArrow(work, schema)
 
 
+def stream_tiles(
+    left: Side, right: Side, work: Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Like `apply_in_tiles`, for `work` that yields more rows than a task could hold. It never gets an empty block."""
+    left_columns, right_columns = left.rows.columns, right.rows.columns
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        left_block = tile.select(left_columns).filter(tile["is_left"].is_valid())
+        right_block = tile.select(right_columns).filter(tile["is_left"].is_null())
+        if len(left_block) and len(right_block):
+            yield from work(left_block, right_block)
+
+    left_tiles, right_tiles = _label_tiles(left, right)
+    tiles = left_tiles.withColumn("is_left", F.lit(True)).unionByName(right_tiles, allowMissingColumns=True)
+    return tiles.repartitionById(parallelism(tiles), "tile").groupBy("tile").applyInArrow(apply, schema)
+
+
 def full_grid(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row per row of `left` and row of `right`, for results that are complete matrices by definition.
 
@@ -112,12 +130,16 @@ def _cut_groups(
 
 
 def _assign_tiles(left: Side, right: Side) -> list[DataFrame]:
-    """Label both sides with a `tile`, so that each left key meets each right key in exactly one, and deal tiles out."""
+    """Both sides with their `tile`, dealt out to the tasks in turn."""
+    return [tiles.repartitionById(parallelism(tiles), "tile") for tiles in _label_tiles(left, right)]
+
+
+def _label_tiles(left: Side, right: Side) -> list[DataFrame]:
+    """Label copies of both sides with a `tile`, so that each left key meets each right key in exactly one."""
 
     def label(side: Side, own: str, other: str, other_blocks: int) -> DataFrame:
         copies = side.rows.withColumn(own, hash_bucket(side.blocks, side.key))
         copies = copies.withColumn(other, each_number_below(other_blocks))
-        numbered = copies.withColumn("tile", F.col(_BLOCKS[0]) * right.blocks + F.col(_BLOCKS[1])).drop(*_BLOCKS)
-        return numbered.repartitionById(parallelism(copies), "tile")
+        return copies.withColumn("tile", F.col(_BLOCKS[0]) * right.blocks + F.col(_BLOCKS[1])).drop(*_BLOCKS)
 
     return [label(left, *_BLOCKS, right.blocks), label(right, *reversed(_BLOCKS), left.blocks)]
