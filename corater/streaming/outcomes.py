@@ -47,7 +47,7 @@ class ImpressionOutcomes(StreamJob):
             return
         self.timeline.commit(batch_id, batch.distinct())
         moments = self.timeline.read(matching=cells, where=in_periods)
-        self.matches.upsert(batch_id, latest_showings(materialize(moments, "moments")).distinct())
+        self.matches.upsert(batch_id, latest_showings(moments).distinct())
 
     def result(self) -> DataFrame:
         return self.matches.read()
@@ -56,13 +56,17 @@ class ImpressionOutcomes(StreamJob):
 def latest_showings(moments: DataFrame) -> DataFrame:
     """For each rating of a timeline, the latest impression of its user and item within `MAX_DELAY` before it.
 
-    That impression is in the rating's own period or is the last of the period before. So periods are
-    scanned separately, in time order, and a busy user and item never pair all their rows.
+    The timeline is sorted into ranges of equal size, and each range is told the last impression before it. So even
+    one user and item in one instant are shared among tasks, and only one row per range meets the others.
     """
-    shown = moments.where("NOT is_rating")
-    closing = shown.groupBy(*_CELL).agg(F.max(F.struct("at", "is_rating", "id")).alias("last"))
-    carried = closing.select(*PAIR, (F.col("period") + 1).alias("period"), "last.*")
-    so_far = Window.partitionBy(*_CELL).orderBy("at", "is_rating").rowsBetween(Window.unboundedPreceding, 0)
+    ranged = moments.repartitionByRange(*PAIR, "at", "is_rating", "id").withColumn("range_no", F.spark_partition_id())
+    # Storing the ranges pins their sampled bounds against retries.
+    moments = materialize(ranged, "moments")
+    shown = F.when(~F.col("is_rating"), F.struct(*_CELL, "at", "is_rating", "id"))
+    closing = moments.groupBy("range_no").agg(F.max(shown).alias("last"))
+    earlier_ranges = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    carried = closing.withColumn("last", F.max("last").over(earlier_ranges)).dropna().select("range_no", "last.*")
+    so_far = Window.partitionBy(*PAIR, "range_no").orderBy("at", "is_rating").rowsBetween(Window.unboundedPreceding, 0)
     showing = F.max(F.when(~F.col("is_rating"), F.struct("at", "id"))).over(so_far)
     delay = micros_between("showing.at", "at")
     matched = moments.unionByName(carried).withColumn("showing", showing)
