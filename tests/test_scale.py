@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corater
-from corater.operators import components, k_core, neighbours
+from corater.operators import components, k_core, neighbours, tiled_scoring
 from corater.operators.dense import small_matrix
 from corater.operators.partitioning import salted_join
 from corater.operators.ranking import number_rows
@@ -19,6 +19,7 @@ from corater.settings import MAX_DENSE_ITEMS
 from corater.sources.archive import archived_stage
 from corater.sources.layouts import SCORES
 from corater.sources.workspace import materialize
+from corater.streaming.outcomes import latest_showings
 from tests.brute_force import cosines
 from tests.comparison import rows
 from tests.examples import ratings_frame
@@ -53,6 +54,45 @@ def test_a_large_catalog_needs_no_broadcast_and_no_cross_join(large_scale_spark,
     assert ("WindowGroupLimit" in plan) == ("top_k" in options)
 
 
+def test_complete_lists_of_a_large_catalog_need_no_aggregate_and_no_join(large_scale_spark, plan_of):
+    plan = plan_of(corater.recommend(ratings_frame(large_scale_spark), include_zero=True))
+    assert len(re.findall(r"\) Exchange", plan)) == 2 and not re.search("Aggregate|Join", plan)
+
+
+@pytest.mark.parametrize(("top_k", "withheld"), [(None, None), (3, None), (3, 0)])
+def test_tiles_add_up_to_complete_lists(large_scale_spark, monkeypatch, top_k, withheld):
+    monkeypatch.setattr(tiled_scoring, "_SQUARES_PER_BLOCK", 4)
+    monkeypatch.setattr(tiled_scoring, "_CELLS_AT_ONCE", 16)
+    session, draw = large_scale_spark, np.random.default_rng(0)
+    # User 0 rated nearly everything. Items from 30 are not listed, so only a weight makes them candidates.
+    rated, stored, listed = draw.random((40, 36)) < 0.1, draw.random((36, 36)) < 0.15, np.arange(36) < 30
+    rated[0, 1:] = True
+    rated &= listed
+    values, weights = draw.integers(-2, 6, rated.shape) * rated, draw.integers(-4, 5, stored.shape) / 4 * stored
+    scores, offered = values @ weights, (listed | rated @ stored) & ~rated & (np.arange(36) != withheld)
+    expected = []
+    for user in np.flatnonzero(rated.any(axis=1)):
+        best = [item for item in np.argsort(-scores[user], kind="stable") if offered[user, item]][:top_k]
+        expected += [(user, place + 1, item, scores[user, item]) for place, item in enumerate(best)]
+
+    ratings = ratings_frame(session, [(u, i, float(values[u, i])) for u, i in np.argwhere(rated).tolist()])
+    cells = [(a, b, float(weights[a, b])) for a, b in np.argwhere(stored).tolist()]
+    model = session.createDataFrame(cells, "item_a bigint, item_b bigint, weight double")
+    items = session.range(30).toDF("item_id")
+    blocked = None if withheld is None else items.where(items.item_id == withheld)
+    lists = corater.rank_unseen(ratings, model, top_k, every_item=items, blocked=blocked)
+    assert rows(lists, "user_id", "rnk", "item_id", "score") == expected
+
+
+def test_the_ratings_of_one_user_item_and_instant_are_shared_among_tasks(many_tasks):
+    # Impressions 0 to 9 and ratings 10 to 19,999 are all of user 0. Later users were shown nothing.
+    pair = ["if(id < 20000, 0, id) AS user_id", "1L AS item_id"]
+    when = ["0L AS period", "timestamp_seconds(least(id, 9)) AS at"]
+    matches = latest_showings(many_tasks.range(30_000).selectExpr(*pair, *when, "id >= 10 AS is_rating", "id"))
+    assert rows(matches.groupBy("impression_id", "delay_seconds").count()) == [(9, 0, 19_990)]
+    assert max(n for _, n in rows(matches.groupBy(F.spark_partition_id()).count())) < 8000
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_root, plan_of):
     data_dir = str(data_root / "sf0.001")
     assert re.search(r"PushedFilters: .*EqualTo\(folder,scores\)", plan_of(archived_stage(spark, data_dir, SCORES)))
