@@ -6,18 +6,27 @@ pointer doubling, so one conversation may hold any share of the rows.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corater.functions.parsing import parsed_once
 from corater.llm.corpus import whole_text
-from corater.llm.frames import let, store, with_running_total
+from corater.llm.frames import let, store, store_numbered
 from corater.operators.partitioning import salted_join
+from corater.operators.ranking import number_rows
 
 _QUOTE_MARKS = r"^[ \t>]*"
 # A line such as "On Monday, Kim wrote:" directly above a quotation.
 _ATTRIBUTION = r"(?md)^.*wrote:[ \t]*\r?\n(?=\s*>)"
 _QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
-_SENTENCE_GAP = r"(?<=[.!?])\s"
+_SENTENCE_END = r"[.!?](?!\S)"
+# Stands for the end of a sentence in normalised text.
+_STOP = "\f"
+# Naming a-z first spares most characters the lookup of their category.
+_NO_LETTER_OR_DIGIT = rf"[^a-z{_STOP}\p{{L}}\p{{N}}]"
+
+# Among this many consecutive messages, a run of direct replies is followed in a single step.
+_RUN_MESSAGES = 4096
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
@@ -35,16 +44,19 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     A null text is empty and a null role is kept. Null turns come last, messages with the same turn are ordered by a
     hash, and a null `conv_id` is one conversation. Repeated rows count once, and other columns are ignored.
     """
-    keyed = messages.select(_message_key().alias("message"), "role", whole_text().alias("text"))
-    unattributed = F.regexp_replace("text", _ATTRIBUTION, "")
-    parsed = keyed.select("message", _passages(unattributed).alias("passages")).dropDuplicates(["message"])
-    numbered = with_running_total(store(parsed, "passages"), ["message"], F.lit(1), "message_id")
-    parents = store(_with_parents(numbered), "parents")
-    threaded = parents.join(_branch_positions(parents), "message_id")
-    own_text = F.btrim(F.regexp_replace(unattributed, _QUOTED_LINE, ""), F.lit(" \t\r\n"))
-    bodies = keyed.withColumn("text", own_text).dropDuplicates(["message"])
+    unattributed = parsed_once(text=F.regexp_replace(whole_text(), _ATTRIBUTION, ""))
+    keyed = messages.select(_message_key().alias("message"), "role", unattributed)
+    own_text = F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit(" \t\r\n"))
+    parsed = store_numbered(keyed.withColumns({"passages": _passages(F.col("text")), "text": own_text}), "messages")
+    distinct = parsed.groupBy("message").agg(F.min("row_id").alias("row_id"))
+    numbered = number_rows(distinct, ["message"], "message_id").withColumn("message_id", F.col("message_id") - 1)
+    # The narrow sides are hashed, so passages and texts stream through their shuffles without being sorted.
+    passages = store(parsed.select("row_id", "passages").join(numbered.hint("shuffle_hash"), "row_id"), "passages")
+    parents = store(_with_parents(numbered, _quoted_messages(passages)), "parents")
+    placed = parents.join(_branches(parents), "message_id")
+    threaded = parsed.select("row_id", "role", "text").join(placed.hint("shuffle_hash"), "row_id")
     links = ["message_id", "parent_id", "parent_turn", "quote_level", "branch_id", "position"]
-    return bodies.join(threaded, "message").select("message.conv_id", "message.turn", "role", "text", *links)
+    return threaded.select("message.conv_id", "message.turn", "role", "text", *links)
 
 
 def format_chats(threaded: DataFrame, *, max_messages: int = 256) -> DataFrame:
@@ -82,12 +94,15 @@ def _passages(text: Column) -> Column:
     """
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.btrim(line, F.lit(" \t\r>")).alias("body"))
+        level = F.length(F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", ""))
+        # Spaces are most of what goes, and are far cheaper to remove without a pattern.
+        unspaced = F.replace(F.regexp_replace(line, _SENTENCE_END, _STOP), F.lit(" "))
+        body, is_blank = F.regexp_replace(unspaced, _NO_LETTER_OR_DIGIT, ""), F.btrim(line, F.lit(" \t\r>")) == ""
+        return F.struct(level.alias("level"), is_blank.alias("is_blank"), body.alias("body"))
 
     def describe(level: Column, bodies: Column) -> Column:
-        units = F.concat(bodies, F.split(F.array_join(bodies, " "), _SENTENCE_GAP))
-        plain = F.transform(F.array_distinct(units), lambda unit: F.regexp_replace(unit, r"[^\p{L}\p{N}]+", ""))
+        lines = F.transform(bodies, lambda body: F.replace(body, F.lit(_STOP)))
+        plain = F.array_union(lines, F.split(F.array_join(bodies, ""), _STOP))
         return F.transform(
             F.array_remove(plain, ""),
             lambda unit: F.struct(level.alias("level"), F.xxhash64(unit).alias("hash"), F.length(unit).alias("length")),
@@ -96,7 +111,7 @@ def _passages(text: Column) -> Column:
     def paragraphs(lines: Column) -> Column:
         def is_edge(place: Column) -> Column:
             line, above = F.get(lines, place), F.get(lines, place - 1)
-            return ~line["level"].eqNullSafe(above["level"]) | (line["body"] == "")
+            return ~line["level"].eqNullSafe(above["level"]) | line["is_blank"]
 
         def between(start: Column, end: Column) -> Column:
             return let(F.slice(lines, start + 1, end - start), lambda run: describe(run[0]["level"], run["body"]))
@@ -109,38 +124,48 @@ def _passages(text: Column) -> Column:
     return F.flatten(let(F.transform(F.split(F.lower(text), "\n"), parse), paragraphs))
 
 
-def _with_parents(numbered: DataFrame) -> DataFrame:
-    """`message`, `message_id`, `parent_id`, `parent_turn` and `quote_level`."""
-    as_parent = F.struct(F.col("message_id").alias("parent_id"), F.col("message.turn").alias("parent_turn"))
-    passages = numbered.select("message", "message_id", F.inline("passages"))
-    passages = passages.withColumn("passage", F.struct("message.conv_id", "hash"))
+def _quoted_messages(numbered: DataFrame) -> DataFrame:
+    """For each `message_id` that quotes earlier messages, the one of them that it `quoted` most, and the `level`."""
+    conversation = F.xxhash64("message.conv_id").alias("conversation")
+    passages = numbered.select(conversation, "message_id", "message.turn", F.inline("passages"))
+    key = ["conversation", "hash"]
     # With one original per passage, a phrase that everybody says and quotes does not pair everybody up.
-    originals = passages.where("level = 0").groupBy("passage").agg(F.min(as_parent).alias("quoted"))
-    quotes = passages.where("level > 0").select("passage", "message_id", "level", "length")
-    found = salted_join(quotes, originals, ["passage"], ["message_id"]).where("quoted.parent_id < message_id")
-    votes = found.groupBy("message_id", "quoted", "level").agg(F.sum("length").alias("length"))
-    best = votes.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "length", "quoted", "level")).alias("best"))
+    first = F.min("message_id").alias("parent_id"), F.min_by("turn", "message_id").alias("parent_turn")
+    originals = passages.where("level = 0").groupBy(*key).agg(*first)
+    quotes = passages.where("level > 0").drop("turn")
+    found = salted_join(quotes, originals, key, ["message_id"]).where("parent_id < message_id")
+    votes = found.groupBy("message_id", "parent_id", "parent_turn", "level").agg(F.sum("length").alias("length"))
+    vote = F.struct(-F.col("level"), "length", F.struct("parent_id", "parent_turn").alias("quoted"), "level")
+    return votes.groupBy("message_id").agg(F.max(vote).alias("best")).select("message_id", "best.quoted", "best.level")
 
+
+def _with_parents(numbered: DataFrame, quoted: DataFrame) -> DataFrame:
+    """Add `parent_id`, `parent_turn` and `quote_level`: of the quoted message, or else of the one before."""
+    as_parent = F.struct(F.col("message_id").alias("parent_id"), F.col("message.turn").alias("parent_turn"))
     before = numbered.select(F.expr("message_id + 1 AS message_id"), "message.conv_id", as_parent.alias("before"))
-    linked = numbered.drop("passages").join(best, "message_id", "left").join(before, "message_id", "left")
+    linked = numbered.join(quoted, "message_id", "left").join(before, "message_id", "left")
     previous = F.when(F.col("conv_id").eqNullSafe(F.col("message.conv_id")), F.col("before"))
-    linked = linked.withColumn("parent", F.coalesce("best.quoted", previous))
-    return linked.select("message", "message_id", "parent.*", F.col("best.level").alias("quote_level"))
+    linked = linked.withColumn("parent", F.coalesce("quoted", previous))
+    return linked.select(*numbered.columns, "parent.*", F.col("level").alias("quote_level"))
 
 
-def _branch_positions(parents: DataFrame) -> DataFrame:
+def _branches(parents: DataFrame) -> DataFrame:
     """`message_id`, `branch_id` and `position`.
 
-    A message that has not reached the start of its branch points `position` messages back, and doubles that in each
-    pass. Branches are chains, so no two messages point at the same one.
+    A message first jumps over the run of direct replies that leads to it. If it has not `arrived` at the start of its
+    branch, it then points `position` messages back, and takes over its target's pointer in each pass. Branches are
+    chains, so only the messages of one run point at the same one.
     """
     heirs = parents.dropna(subset="parent_id").groupBy("parent_id").agg(F.min("message_id").alias("message_id"))
-    pointers = parents.select("message_id").join(heirs, "message_id", "left")
+    opens_run = F.expr(f"NOT parent_id <=> message_id - 1 OR message_id % {_RUN_MESSAGES} = 0")
+    so_far = Window.partitionBy(F.expr(f"message_id div {_RUN_MESSAGES}")).orderBy("message_id")
+    opener = F.max(F.when(opens_run, F.struct("message_id", "parent_id"))).over(so_far)
+    pointers = parents.select("message_id").join(heirs, "message_id", "left").withColumn("opener", opener)
     pointers = pointers.selectExpr(
         "message_id",
-        "coalesce(parent_id, message_id) AS branch_id",
-        "if(parent_id IS NULL, 0L, 1L) AS position",
-        "parent_id IS NULL AS arrived",
+        "coalesce(opener.parent_id, opener.message_id) AS branch_id",
+        "message_id - opener.message_id + if(opener.parent_id IS NULL, 0, 1) AS position",
+        "opener.parent_id IS NULL AS arrived",
     )
     settled = []
     while True:

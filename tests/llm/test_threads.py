@@ -3,7 +3,9 @@
 import random
 import textwrap
 
-from corater.llm import format_chats, jobs, thread_messages
+import pytest
+
+from corater.llm import format_chats, jobs, thread_messages, threads
 from corater.llm.corpus import read_corpus_table
 from tests.comparison import rows
 from tests.llm.corpora import prose, runs_python, with_clashes
@@ -56,6 +58,12 @@ def test_which_quotation_names_the_parent(spark):
     assert rows(found.where("turn IN (3, 5)"), "text") == [("1 > 0",), ("Inline.\r\nThe longer wins.",)]
 
 
+def test_passages_end_with_sentences_in_any_script(spark):
+    texts = ["See one.test. ПРИВЕТ, мир! Bye", "Hello.", "> See other.test.\nNo.", "> привет\n> мир!\nYes."]
+    found = threaded(spark, conversation(*texts)).where("turn > 1")
+    assert rows(found, "turn", "parent_turn", "quote_level") == [(2, 1, None), (3, 0, 1)]
+
+
 def test_nulls_ties_repeats_and_long_texts(spark):
     long_text = "\n".join(f"{prose(line, 6)}." for line in range(20_000))
     messages = [(None, None, "user", "last"), (None, 3, None, None), (None, 3, None, None), (None, 5, "user", "")]
@@ -68,7 +76,9 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert {text for (text,) in rows(found, "text")} == {"", "last", "tie a", "tie b", long_text, "x"}
 
 
-def test_a_long_conversation_comes_in_parts(large_scale_spark):
+@pytest.mark.parametrize("run_messages", [7, 4096])
+def test_a_long_conversation_comes_in_parts(large_scale_spark, monkeypatch, run_messages):
+    monkeypatch.setattr(threads, "_RUN_MESSAGES", run_messages)
     chats = format_chats(threaded(large_scale_spark, conversation(*["Same again."] * 100)), max_messages=40)
     parts = [(0, None, list(range(40))), (1, 39, list(range(40, 80))), (2, 79, list(range(80, 100)))]
     assert rows(chats, "part", "parent_turn", "turns") == parts
