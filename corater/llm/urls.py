@@ -3,7 +3,8 @@
 Everything here is a DataFrame operation; no Python runs in tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
@@ -17,6 +18,9 @@ from corater.operators.partitioning import lookup_join, parallelism, spread
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _RULE_COLUMNS = "tokens array<string>, support bigint, confidence double"
 
+# FP-growth lists all subsets of a recurring basket, so with longer ones the same rules are found level by level.
+_FP_GROWTH_TOKENS = 12
+
 
 class SiteRule(NamedTuple):
     """A verdict for a host and its subdomains, on the paths that start with `path`."""
@@ -48,14 +52,12 @@ def mine_block_rules(
     min_support: float = 0.002,
     min_count: int = 5,
     min_confidence: float = 0.9,
-    max_tokens: int = 8,
 ) -> DataFrame:
     """Combinations of `tokens` that predict `blocked` from `url`, with their `support` and `confidence`.
 
-    FP-growth proposes the combinations that at least `min_support` of the blocked URLs hold, and at least `min_count`.
-    It sees of each URL the `max_tokens` most telling tokens, because a long URL that recurs has exponentially many
-    frequent subsets. Each proposal is then counted against all tokens of all labelled URLs. It stays if its
-    Laplace-corrected confidence reaches `min_confidence` and no subset of it does.
+    A rule is a combination that at least `min_support` of the blocked URLs hold, and at least `min_count`, whose
+    Laplace-corrected confidence reaches `min_confidence` while that of no subset does. Every rule is found, however
+    long the URLs. A token that is confident alone is part of no other rule, so only the weak ones are combined.
 
     A URL counts once however often it recurs, and is blocked if any of its labels says so. Rows with a null are
     ignored. Without blocked URLs there are no rules.
@@ -67,23 +69,18 @@ def mine_block_rules(
     if n_blocked < least:
         return baskets.select(F.lit(None).cast(f"struct<{_RULE_COLUMNS}>").alias("rule")).select("rule.*").limit(0)
 
-    evidence = [F.count_if("blocked").alias("support"), _confidence().alias("confidence")]
     entries = baskets.select("url", "blocked", F.explode("basket").alias("token"))
-    frequent = store(entries.groupBy("token").agg(*evidence).where(F.col("support") >= least), "tokens")
-    known = lookup_join(entries.where("blocked"), frequent, ["token"], ["url"])
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
-    transactions = known.groupBy("url").agg(F.slice(ranked, 1, max_tokens).alias("best"))
-    # An item starts with its token's support, so that sorting a combination puts its rarest token first.
-    items = F.transform("best", lambda entry: F.format_string("%019d %s", entry["support"], entry["token"]))
-    miner = FPGrowth(itemsCol="items", minSupport=least / n_blocked * (1 - 1e-12), numPartitions=parallelism(baskets))
-    itemsets = miner.fit(store(transactions.select(items.alias("items")), "transactions")).freqItemsets
-    tokens = F.transform(F.sort_array("items"), lambda item: F.substring_index(item, " ", -1))
-    proposals = store(itemsets.select(tokens.alias("tokens")), "proposals")
-
-    counted = _matches(spread(baskets, "url"), proposals).groupBy("tokens").agg(*evidence)
-    confident = store(counted.where(F.col("confidence") >= min_confidence), "confident")
-    narrower = _matches(confident.select(F.col("tokens").alias("basket")), confident).where("basket != tokens")
-    return store(confident.join(narrower.select(F.col("basket").alias("tokens")), "tokens", "left_anti"), "rules")
+    frequent = store(entries.groupBy("token").agg(*_evidence()).where(F.col("support") >= least), "tokens")
+    is_confident = F.col("confidence") >= min_confidence
+    singles = frequent.where(is_confident).select(F.array("token").alias("tokens"), "support", "confidence")
+    weak = frequent.where(~is_confident)
+    transactions = store(_transactions(entries.where("blocked"), weak), "transactions")
+    if transactions.where(F.size("items") > _FP_GROWTH_TOKENS).isEmpty():
+        combined = [_rules_by_fp_growth(transactions, baskets, least, min_confidence)]
+    else:
+        allowed = _transactions(entries.where("NOT blocked"), weak)
+        combined = _rules_by_level(transactions.union(allowed), least, min_confidence)
+    return store(reduce(DataFrame.union, combined, singles), "rules")
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], block_rules: DataFrame) -> DataFrame:
@@ -113,8 +110,58 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], block_rules: Da
     )
 
 
-def _confidence() -> Column:
-    return (F.count_if("blocked") + 1) / (F.count("*") + 2)
+def _evidence(n_urls: Column | int = 1) -> list[Column]:
+    support = F.sum(F.col("blocked").cast("bigint") * n_urls)
+    return [support.alias("support"), ((support + 1) / (F.sum(F.lit(n_urls)) + 2)).alias("confidence")]
+
+
+def _transactions(entries: DataFrame, tokens: DataFrame) -> DataFrame:
+    """`blocked` and the `items` of each URL that holds any of the `tokens`."""
+    # An item starts with its token's support, so that sorting a combination puts its rarest token first.
+    items = F.sort_array(F.collect_list(F.format_string("%019d %s", "support", "token")))
+    known = lookup_join(entries, tokens, ["token"], ["url"])
+    return known.groupBy("url", "blocked").agg(items.alias("items")).drop("url")
+
+
+def _item_tokens(items: str) -> Column:
+    return F.transform(F.sort_array(items), lambda item: F.substring_index(item, " ", -1)).alias("tokens")
+
+
+def _rules_by_fp_growth(transactions: DataFrame, baskets: DataFrame, least: float, min_confidence: float) -> DataFrame:
+    """Propose the frequent combinations of blocked URLs, count them in all, and keep the smallest confident ones."""
+    share = least / max(transactions.count(), least) * (1 - 1e-12)
+    miner = FPGrowth(itemsCol="items", minSupport=share, numPartitions=parallelism(baskets))
+    proposals = store(miner.fit(transactions).freqItemsets.select(_item_tokens("items")), "proposals")
+    counted = _matches(spread(baskets, "url"), proposals).groupBy("tokens").agg(*_evidence())
+    confident = store(counted.where(F.col("confidence") >= min_confidence), "confident")
+    narrower = _matches(confident.select(F.col("tokens").alias("basket")), confident).where("basket != tokens")
+    return confident.join(narrower.select(F.col("basket").alias("tokens")), "tokens", "left_anti")
+
+
+def _rules_by_level(transactions: DataFrame, least: float, min_confidence: float) -> Iterator[DataFrame]:
+    """The rules of two tokens, then of three, and so on, growing only what can still become part of a rule.
+
+    That is a frequent combination that is not yet confident, and in which every token keeps out some allowed URL.
+    Without a token that keeps none out, any larger combination would be at least as confident.
+    """
+    alike = transactions.groupBy(F.col("items").alias("basket"), "blocked").agg(F.count("*").alias("n_urls"))
+    baskets = spread(store(alike, "baskets"), "basket")
+    n_allowed = F.sum(F.when(F.col("blocked"), 0).otherwise(F.col("n_urls"))).alias("n_allowed")
+    entries = baskets.withColumn("item", F.explode("basket"))
+    growing = store(entries.groupBy(F.array("item").alias("tokens")).agg(n_allowed), "combinations")
+    later_items = F.filter("basket", lambda item: item > F.element_at("tokens", -1))
+    subsets = F.transform("tokens", lambda item: F.array_remove("tokens", item))
+    is_confident = F.col("confidence") >= min_confidence
+    while not growing.isEmpty():
+        grown = _matches(baskets, growing).withColumn("item", F.explode(later_items))
+        grown = grown.withColumn("tokens", F.array_append("tokens", F.col("item")))
+        counted = grown.groupBy("tokens").agg(*_evidence(F.col("n_urls")), n_allowed).where(F.col("support") >= least)
+        smaller = growing.selectExpr("tokens AS subset", "n_allowed AS n_allowed_without")
+        compared = counted.withColumn("subset", F.explode(subsets)).join(smaller, "subset")
+        needed = compared.where("n_allowed < n_allowed_without").groupBy(*counted.columns).count()
+        level = store(needed.where(F.col("count") == F.size("tokens")), "combinations")
+        yield level.where(is_confident).select(_item_tokens("tokens"), "support", "confidence")
+        growing = level.where(~is_confident).select("tokens", "n_allowed")
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from corater.llm import jobs, jobs_sql, judge_urls, mine_block_rules
 from corater.llm.corpus import CORPUS_COLUMNS
 from tests.comparison import assert_same_rows, rows, run_sql
@@ -70,7 +72,38 @@ def test_mined_rules_decide_where_no_site_rule_does(either_spark):
 def test_a_long_recurring_url_does_not_explode(spark):
     long_path = prose(0, 60).replace(" ", "/")
     rules = mined(spark, [(f"http://a.net/{long_path * (n % 2)}/{n}", n % 2 == 1) for n in range(40)])
-    assert [len(rule.tokens) for rule in rules.collect()] == [1] * 8
+    assert [len(rule.tokens) for rule in rules.collect()] == [1] * len(set(long_path.split("/")))
+
+
+@pytest.mark.parametrize("letters", ["abcdefghijkl", "abcdefghijklmnop"])
+def test_no_rule_is_lost_in_urls_of_many_tokens(either_spark, letters):
+    draw = random.Random(0)
+    baskets = [set(draw.sample(letters, len(letters) - 3)) for _ in range(60)]
+    baskets += [set(draw.sample(letters, 3)) for _ in range(60)]
+    cases = [(basket, set("ab") <= basket or set("cde") <= basket) for basket in baskets]
+    cases += [({"z", *letters}, True)] * 20
+    confident = {}
+    for size in range(1, len(letters) + 2):
+        for tokens in map(frozenset, combinations(f"{letters}z", size)):
+            verdicts = [verdict for basket, verdict in cases if tokens <= basket]
+            support, confidence = sum(verdicts), (sum(verdicts) + 1) / (len(verdicts) + 2)
+            if support >= 20 and confidence >= 0.9 and not any(other < tokens for other in confident):
+                confident[tokens] = (support, confidence)
+
+    labelled = [(f":///{'/'.join(sorted(basket))}/{n}", verdict) for n, (basket, verdict) in enumerate(cases)]
+    rules = mined(either_spark, labelled, min_count=20).collect()
+    assert {frozenset(token[-1] for token in rule.tokens): rule[1:] for rule in rules} == confident
+    assert len(rules) == len(confident) and {frozenset("z"), frozenset("ab")} <= confident.keys()
+
+
+def test_a_long_template_of_weak_tokens_gives_all_its_pairs(spark):
+    words = sorted(set(prose(0, 40).split()))
+    blocked = [(f":///{'/'.join(words)}/{n}", True) for n in range(10)]
+    rules = mined(spark, [*blocked, *((f":///{word}", False) for word in words)])
+    expected = [[f"path:{word}" for word in pair] for pair in combinations(words, 2)]
+    assert sorted(rule.tokens for rule in rules.collect()) == expected
+    given = [(1, f":///{words[0]}/{words[1]}"), (2, f":///{words[0]}")]
+    assert rows(judge_urls(pages(spark, given), [], rules), "page_id", "verdict") == [(1, "block"), (2, "allow")]
 
 
 def test_an_empty_table_has_no_verdicts(spark):
