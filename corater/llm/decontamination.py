@@ -31,7 +31,7 @@ _BANDS_AT_ONCE = 4096
 class MatchRule:
     """What counts as a leak. Lengths are in characters after folding case, punctuation and spacing."""
 
-    # Longer items are matched in passages of this length that overlap by half, which also finds partial leaks.
+    # Longer items are matched in windows of this length at every offset, which also finds partial leaks.
     passage_chars: int = 80
     # Shorter items, such as "yes", would be found in any text and are not looked for.
     min_chars: int = 32
@@ -57,12 +57,13 @@ class MatchRule:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), *, block_bytes: int = 1 << 20
 ) -> DataFrame:
-    """One row per document and benchmark item of which the document holds a passage, within the edit budget.
+    """One row per document and benchmark item of which the document holds any window, within the edit budget.
 
+    An item is divided into passages that overlap by half, and each window counts for the passage nearest to it.
     `n_passages` counts the item's passages found and `coverage` is their share. `edits` is the distance of the best.
-    `start` and `end` enclose the first best match of each, in characters of the original text; `start` is exact to
-    within the edits. The benchmark is indexed in blocks of about `block_bytes`, and the corpus is read once per
-    block without being shuffled.
+    `start` and `end` enclose the best match of each, in characters of the original text; `start` is exact to
+    within the edits. Ties go to the nearest window, then to the first match. The benchmark is indexed in blocks of
+    about `block_bytes`, and the corpus is read once per block without being shuffled.
 
     Null and empty texts match nothing on either side. A repeated item counts once and a repeated document each time.
     A null id is an id like any other, and other columns are ignored.
@@ -97,7 +98,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_bytes:
 
 
 class _PassageIndex:
-    """The passages of a block of benchmark items, and where each q-gram occurs in them."""
+    """The passages of a block of benchmark items, and where each q-gram occurs in the span of their windows."""
 
     def __init__(self, items: pa.Table, rule: MatchRule):
         self.rule, self.item_ids = rule, items["item_id"].combine_chunks()
@@ -108,32 +109,35 @@ class _PassageIndex:
         self.n_passages = np.where(end - begin < rule.min_chars, 0, 1 + (excess + stride - 1) // stride)
         self.item = owners(self.n_passages)
         self.lengths = (end - begin - excess)[self.item]
-        start = begin[self.item] + np.minimum(ranges(np.zeros_like(begin), self.n_passages) * stride, excess[self.item])
-        self._passages = symbols[start + np.arange(rule.passage_chars)[:, None]]
+        number = ranges(np.zeros_like(begin), self.n_passages)
+        previous, offset, following = (np.clip((number + n) * stride, 0, excess[self.item]) for n in (-1, 0, 1))
+        # The windows of a passage begin `_lead` characters before it, and the last lies `_slack` after the first.
+        self._lead = (offset - previous) // 2
+        self._slack = self._lead + np.maximum(following - offset - 1, 0) // 2
+        self._symbols, self._starts = symbols, begin[self.item] + offset - self._lead
 
         # Q-grams that share a slot add false hits, which weaken the filter a little but lose nothing.
-        n_grams = self.lengths - rule.q + 1
+        n_grams = self.lengths + self._slack - rule.q + 1
         self._slot_bits = int(n_grams.sum()).bit_length() + 2
-        slots = self._slots(symbols)[ranges(start, n_grams)]
+        slots = self._slots(symbols)[ranges(self._starts, n_grams)]
         self._slot_sizes = np.bincount(slots, minlength=1 << self._slot_bits).astype(np.int32)
         self._slot_starts = offsets_of(self._slot_sizes).astype(np.int32)
         # Adding a hit's place in the text to its entry gives the passage, with the diagonal in the lower half.
-        self._entries = ((owners(n_grams) << 32) - ranges(np.zeros_like(start), n_grams))[np.argsort(slots)]
+        self._entries = ((owners(n_grams) << 32) - ranges(np.zeros_like(n_grams), n_grams))[np.argsort(slots)]
         # Bands are two steps wide and start at every step, so any `k + 1` adjacent diagonals lie inside one.
         self._step_bits = max(rule.max_edits(rule.passage_chars) - 1, 0).bit_length()
-        self.margin = rule.passage_chars + (4 << self._step_bits)
+        self.margin = rule.passage_chars + stride + (4 << self._step_bits)
 
-    def matches(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Passage, edits and end of the best match in each band, for texts that lie between `margin` zeros."""
+    def matches(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Passage, edits, shift from the passage and end of matching windows, for texts between `margin` zeros."""
         slots = self._slots(text)
         places = np.flatnonzero((self._slot_sizes.take(slots) > 0) & (text[: len(slots)] > 0))
         slots = slots[places]
         for part in portions(self._slot_sizes[slots], _HITS_AT_ONCE):
             part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self.margin))
-            passage, diagonal = self._promising_bands(places[part], slots[part])
-            for first in range(0, len(passage), _BANDS_AT_ONCE):
-                bands = slice(first, first + _BANDS_AT_ONCE)
-                yield self._align(text, passage[bands], diagonal[bands])
+            passage, diagonal = self._holding_cores(text, *self._promising_bands(places[part], slots[part]))
+            for bands in portions(self._slack[passage] + 1, _BANDS_AT_ONCE):
+                yield self._best_windows(text, passage[bands], diagonal[bands])
 
     def _slots(self, symbols: np.ndarray) -> np.ndarray:
         hashes = np.zeros(len(symbols) - self.rule.q + 1, np.uint32)
@@ -143,7 +147,7 @@ class _PassageIndex:
         return hashes >> (32 - self._slot_bits)
 
     def _promising_bands(self, places: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Passage and first diagonal of the bands in which the passage shares enough q-grams with the text."""
+        """Passage and first diagonal of the bands in which its span shares enough q-grams with the text."""
         sizes = self._slot_sizes[slots]
         hits = self._entries[ranges(self._slot_starts[slots], sizes)] + np.repeat(places, sizes)
         steps, shared = np.unique(hits >> self._step_bits, return_counts=True)
@@ -152,23 +156,42 @@ class _PassageIndex:
         promising = shared >= self.rule.min_shared(self.lengths)[passage]
         return passage[promising], diagonal[promising]
 
-    def _align(self, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple:
-        """Edit distances of whole passages to any stretch of text, one row of the matrix at a time for all bands."""
+    def _holding_cores(self, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple:
+        """The bands that hold the part common to all windows of their passage. In the others no window can match."""
+        holds = np.zeros(len(passage), bool)
+        for first in range(0, len(passage), _BANDS_AT_ONCE):
+            bands = slice(first, first + _BANDS_AT_ONCE)
+            starts, lengths, slack = (values[passage[bands]] for values in (self._starts, self.lengths, self._slack))
+            edits, _ = self._align(text, starts + slack, lengths - slack, diagonal[bands] + slack)
+            holds[bands] = edits <= self.rule.max_edits(lengths)
+        return passage[holds], diagonal[holds]
+
+    def _best_windows(self, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple:
+        """Align every window of each band's passage, and keep the best if it is within the budget."""
+        n_windows = self._slack[passage] + 1
+        band, offset = owners(n_windows), ranges(np.zeros_like(passage), n_windows)
+        passage = passage[band]
+        edits, end = self._align(text, self._starts[passage] + offset, self.lengths[passage], diagonal[band] + offset)
+        shift = np.abs(offset - self._lead[passage])
+        best = np.lexsort([end, shift, edits, band])[offsets_of(n_windows)[:-1]]
+        found = best[edits[best] <= self.rule.max_edits(self.lengths[passage[best]])]
+        return passage[found], edits[found], shift[found], end[found]
+
+    def _align(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, diagonal: np.ndarray) -> tuple:
+        """Edits and end of the text nearest to each piece of an item, one row of the matrix at a time for all."""
         # An alignment may stray by its edits from the diagonals on which it shares q-grams.
         step = 1 << self._step_bits
-        diagonal, width, lengths = diagonal - step, 4 * step, self.lengths[passage]
-        window = text.take(diagonal + np.arange(self.rule.passage_chars + width)[:, None], mode="clip")
-        costs, final = np.zeros((2, width, len(passage)), np.int16)
-        for row, wanted in enumerate(self._passages[:, passage]):
+        diagonal, width, height = diagonal - step, 4 * step, lengths.max()
+        window = text.take(diagonal + np.arange(height + width)[:, None], mode="clip")
+        costs, final = np.zeros((2, width, len(starts)), np.int16)
+        for row, wanted in enumerate(self._symbols[starts + np.arange(height)[:, None]]):
             deleted = costs[1:] + 1
             costs += window[row : row + width] != wanted
             np.minimum(costs[:-1], deleted, out=costs[:-1])
             for inserted in (1 << bit for bit in range(self._step_bits + 1)):
                 np.minimum(costs[inserted:], costs[:-inserted] + inserted, out=costs[inserted:])
             final[:, lengths == row + 1] = costs[:, lengths == row + 1]
-        edits, end = final.min(axis=0).astype(np.int64), diagonal + final.argmin(axis=0) + lengths
-        found = edits <= self.rule.max_edits(lengths)
-        return passage[found], edits[found], end[found]
+        return final.min(axis=0).astype(np.int64), diagonal + final.argmin(axis=0) + lengths
 
 
 def _scan(batches: Iterator[pa.RecordBatch], index: _PassageIndex) -> Iterator[pa.RecordBatch]:
@@ -179,9 +202,9 @@ def _scan(batches: Iterator[pa.RecordBatch], index: _PassageIndex) -> Iterator[p
         text[ranges(begins[:-1], np.diff(offsets))] = symbols
         if not (found := [matches for matches in index.matches(text) if len(matches[0])]):
             continue
-        passage, edits, end = map(np.concatenate, zip(*found))
+        passage, edits, shift, end = map(np.concatenate, zip(*found))
         doc = owner_at(begins, end)
-        order = np.lexsort([end, edits, passage, doc])
+        order = np.lexsort([end, shift, edits, passage, doc])
         best = order[run_offsets(doc[order], passage[order])[:-1]]
         doc, passage, edits, end = doc[best], passage[best], edits[best], end[best]
         last = np.minimum(end - begins[doc] + offsets[doc], offsets[doc + 1]) - 1

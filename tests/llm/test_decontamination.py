@@ -74,6 +74,25 @@ def test_reformatted_and_partial_leaks_are_located(spark):
     assert partial[:3] == (2, 9, 2) and partial.start == 0
 
 
+def test_an_excerpt_is_found_wherever_it_starts(spark):
+    item = prose("item", 60).replace(" ", "")[:215]
+    excerpts = [item[start : start + length] for length in (71, 72, 90) for start in range(len(item) - length + 1)]
+    leaks = find_leaks(documents(spark, enumerate(excerpts)), benchmark(spark, [(1, item)]))
+    expected = [(n, max(80 - len(excerpt), 0)) for n, excerpt in enumerate(excerpts) if len(excerpt) >= 72]
+    assert rows(leaks, "doc_id", "edits") == expected
+
+
+def test_edited_excerpts_match_as_their_nearest_window_does(spark):
+    # The excerpts are made up and corrupted for the test.
+    draw, item = random.Random(0), prose("item", 60, "abcé").replace(" ", "")[:175]
+    texts = [corrupted(draw, item[start : start + 84], draw.randint(6, 13)) for start in range(92)]
+    nearest = [min(least_edits(item[start : start + 80], text) for start in range(96)) for text in texts]
+    expected = [(n, edits) for n, edits in enumerate(nearest) if edits <= 8]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, item)]))
+    assert rows(leaks, "doc_id", "edits") == expected
+    assert 20 < len(expected) < len(texts)
+
+
 def test_odd_rows_on_both_sides(either_spark):
     item = prose("item", 12)
     items = benchmark(either_spark, [(None, item), (None, item), (1, None), (2, ""), (3, "a"), (4, "?" * 99)])
