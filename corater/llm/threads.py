@@ -25,6 +25,9 @@ _STOP = "\f"
 # Naming a-z first spares most characters the lookup of their category.
 _NO_LETTER_OR_DIGIT = rf"[^a-z{_STOP}\p{{L}}\p{{N}}]"
 
+_PASSAGE = ("conversation", "hash")
+_CANDIDATE = ("message_id", "level", "parent_id", "parent_turn")
+
 # Among this many consecutive messages, a run of direct replies is followed in a single step.
 _RUN_MESSAGES = 4096
 
@@ -33,9 +36,10 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     """Link each message of `conv_id`, `turn`, `role`, `text` to the one it answers, and take the quotations out.
 
     Lines that start with `>` are quoted, one level deeper for each mark. Their sentences and lines are normalised,
-    hashed and joined to the earlier message of the same conversation that first said them. The parent is the message
-    quoted at the shallowest `quote_level`, then at the greatest length, then the latest. A message that quotes
-    nothing known answers the one before it, and has a null `quote_level`.
+    hashed and joined to the earlier messages of the same conversation that said them. The parent is the message that
+    holds the greatest length of what is quoted at the shallowest `quote_level`. Ties go to a message that was first
+    to say some of it, then to the latest. A message that quotes nothing known answers the one before it, and has a
+    null `quote_level`.
 
     `message_id` numbers all messages by conversation and turn; `parent_id` and `parent_turn` are null for the first of
     a conversation. A message's first reply continues its branch, and each later one opens a new branch. `branch_id` is
@@ -128,15 +132,52 @@ def _quoted_messages(numbered: DataFrame) -> DataFrame:
     """For each `message_id` that quotes earlier messages, the one of them that it `quoted` most, and the `level`."""
     conversation = F.xxhash64("message.conv_id").alias("conversation")
     passages = numbered.select(conversation, "message_id", "message.turn", F.inline("passages"))
-    key = ["conversation", "hash"]
-    # With one original per passage, a phrase that everybody says and quotes does not pair everybody up.
-    first = F.min("message_id").alias("parent_id"), F.min_by("turn", "message_id").alias("parent_turn")
-    originals = passages.where("level = 0").groupBy(*key).agg(*first)
+    said = passages.where("level = 0").selectExpr(*_PASSAGE, "message_id AS parent_id", "turn AS parent_turn")
+    first = F.min("parent_id").alias("parent_id"), F.min_by("parent_turn", "parent_id").alias("parent_turn")
+    originals = said.groupBy(*_PASSAGE).agg(*first, F.count("*").alias("n_said"))
     quotes = passages.where("level > 0").drop("turn")
-    found = salted_join(quotes, originals, key, ["message_id"]).where("parent_id < message_id")
-    votes = found.groupBy("message_id", "parent_id", "parent_turn", "level").agg(F.sum("length").alias("length"))
-    vote = F.struct(-F.col("level"), "length", F.struct("parent_id", "parent_turn").alias("quoted"), "level")
-    return votes.groupBy("message_id").agg(F.max(vote).alias("best")).select("message_id", "best.quoted", "best.level")
+    found = salted_join(quotes, originals, _PASSAGE, ["message_id"]).where("parent_id < message_id")
+    is_repeated = F.col("n_said") > 1
+    votes = found.groupBy(*_CANDIDATE).agg(
+        F.sum(F.when(is_repeated, 0).otherwise(F.col("length"))).alias("length"),
+        F.collect_list(F.when(is_repeated, F.struct(*_PASSAGE, "n_said", "length"))).alias("repeated"),
+    )
+    votes = votes.withColumn("shallowest", F.min("level").over(Window.partitionBy("message_id")))
+    votes = store(votes.where("level = shallowest"), "votes")
+    scores = votes.select(*_CANDIDATE, "length", F.lit(True).alias("is_original"))
+    repeated = votes.select("message_id", "level", F.inline("repeated"))
+    if not repeated.isEmpty():
+        scores = _credit_repeated(scores, repeated, said)
+    vote = F.struct("length", "is_original", F.struct("parent_id", "parent_turn").alias("quoted"), "level")
+    return scores.groupBy("message_id").agg(F.max(vote).alias("best")).select("message_id", "best.quoted", "best.level")
+
+
+def _credit_repeated(originals: DataFrame, repeated: DataFrame, said: DataFrame) -> DataFrame:
+    """Credit the `originals` with the `repeated` passages they hold, and add every message that may hold more.
+
+    Such a rival must hold a passage that, together with all commoner ones of the quotation, outweighs the best
+    original. Only those are joined to everybody who said them, so a common signature does not pair everybody up.
+    """
+    repeated = repeated.groupBy("message_id", "level", *_PASSAGE, "n_said").agg(F.sum("length").alias("length"))
+    repeated = store(repeated, "repeated")
+    sayers = salted_join(said, repeated.select(*_PASSAGE).distinct(), _PASSAGE, ["parent_id"], "left_semi")
+    sayers = store(sayers.distinct(), "sayers")
+
+    def credited(candidates: DataFrame) -> DataFrame:
+        wanted = candidates.drop("length").join(repeated, ["message_id", "level"])
+        held = wanted.join(sayers, [*_PASSAGE, "parent_id"], "left_semi").select(*candidates.columns)
+        return candidates.union(held).groupBy(*_CANDIDATE, "is_original").agg(F.sum("length").alias("length"))
+
+    scores = store(credited(originals), "scores")
+    to_beat = scores.groupBy("message_id").agg(F.max("length").alias("to_beat"))
+    commonest_first = Window.partitionBy("message_id").orderBy(F.desc("n_said"), "hash")
+    reaching = repeated.join(to_beat, "message_id").withColumn("reach", F.sum("length").over(commonest_first))
+    telling = store(reaching.where("reach > to_beat"), "telling")
+    if telling.isEmpty():
+        return scores
+    rivals = salted_join(telling, sayers, _PASSAGE, ["message_id"]).where("parent_id < message_id")
+    rivals = rivals.selectExpr(*_CANDIDATE, "0L AS length", "false AS is_original").distinct()
+    return scores.union(credited(rivals))
 
 
 def _with_parents(numbered: DataFrame, quoted: DataFrame) -> DataFrame:

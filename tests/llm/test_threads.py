@@ -58,6 +58,26 @@ def test_which_quotation_names_the_parent(spark):
     assert rows(found.where("turn IN (3, 5)"), "text") == [("1 > 0",), ("Inline.\r\nThe longer wins.",)]
 
 
+def test_a_shared_signature_counts_for_every_message_that_has_it(spark):
+    signed = [f"{body}\nKind regards from all of us at the help desk." for body in ("One.", "Two.", "Three.")]
+    replies = [f"{textwrap.indent(text, '> ')}\nNoted." for text in signed]
+    found = threaded(spark, conversation(*signed, *replies)).where("turn > 2")
+    assert rows(found, "turn", "parent_turn") == [(3, 0), (4, 1), (5, 2)]
+
+
+def test_the_parent_holds_most_of_a_quotation_of_common_sentences(either_spark):
+    draw, sentences = random.Random(0), [prose(n, 3).replace(" ", "") for n in range(12)]
+    own, quoted = ([draw.sample(sentences, 3) for _ in range(50)] for _ in range(2))
+
+    def parent(turn):
+        held = [set(said) & set(quoted[turn]) for said in own[:turn]]
+        return max((sum(map(len, part)), bool(part.difference(*held[:n])), n) for n, part in enumerate(held))[-1]
+
+    texts = [".\n".join([*(f"> {line}" for line in quotation), *said]) for quotation, said in zip(quoted, own)]
+    found = threaded(either_spark, conversation(*texts)).where("turn > 0")
+    assert rows(found, "turn", "parent_turn") == [(turn, parent(turn)) for turn in range(1, 50)]
+
+
 def test_passages_end_with_sentences_in_any_script(spark):
     texts = ["See one.test. ПРИВЕТ, мир! Bye", "Hello.", "> See other.test.\nNo.", "> привет\n> мир!\nYes."]
     found = threaded(spark, conversation(*texts)).where("turn > 1")
