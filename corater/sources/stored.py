@@ -4,9 +4,9 @@ Every write goes to a numbered folder of its own, and readers see only the folde
 Superseded folders are never deleted here, since a reader may still be scanning them.
 """
 
+import math
 import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,22 +38,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-class _Run(NamedTuple):
-    """The `folder` that holds the commits from `first` to `last`."""
-
-    first: int
-    last: int
-    folder: str
-
-
 class LogTable:
     """A table that changes by numbered commits, each of which takes effect once or not at all.
 
     A commit writes only its own rows, so its cost follows the batch and not the table. `fold` turns the rows of
     several commits, each marked with its `commit_no`, into rows that stand for them; without it commits simply
-    append. When a read would take over `max_folders` folders, the newest are merged into one, along with any older
-    one that spans no more commits than they do. A row is thus rewritten only logarithmically often. Files are
-    sorted by `sort_by`, which lets filters on that column skip most of them.
+    append. When a read would take over `max_folders` folders, the whole table is folded into a snapshot, so a read
+    is one snapshot and the commits after it. Files are sorted by `sort_by`, which lets filters on that column skip
+    most of them.
     """
 
     def __init__(
@@ -88,18 +80,13 @@ class LogTable:
             raise ValueError(f"Commit {number} cannot follow the higher ones of {self.path}.")
         self._write(rows, f"commit={number}", number)
         if len(runs := self._runs()) > self.max_folders:
-            newest = runs[:2]
-            for run in runs[2:]:
-                if run.last - run.first > number - newest[-1].first:
-                    break
-                newest.append(run)
             # Without rebalancing, many small files would stay many.
-            merged = self._fold(self._scan(newest)).hint("rebalance", *filter(None, [self._sort_by]))
-            self._write(merged, f"commits={newest[-1].first}..{number}", number)
+            snapshot = self._fold(self._scan(runs)).hint("rebalance", *filter(None, [self._sort_by]))
+            self._write(snapshot, f"commits={self._first_number()}..{number}", number)
 
     def added_since(self, number: int) -> DataFrame:
         """The rows that the commits from this number on brought, not folded with earlier ones."""
-        return self._scan(self._runs(since=number)).drop("commit_no")
+        return self._scan(self._commits(number, math.inf)).drop("commit_no")
 
     def read(
         self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
@@ -116,22 +103,29 @@ class LogTable:
             rows = rows.join(matching, matching.columns, "left_semi")
         return self._fold(rows).select(*self._schema.names[:-1])
 
-    def _runs(self, before: int | None = None, since: int | None = None) -> list[_Run]:
-        """The fewest complete folders that hold each commit between the bounds once, newest first."""
-        names = (re.fullmatch(r"commits?=(-?\d+)(?:\.\.(-?\d+))?", name) for name in children(self.spark, self.path))
-        runs = [_Run(int(name[1]), int(name[2] or name[1]), f"{self.path}/{name[0]}") for name in names if name]
-        chosen = []
-        for run in sorted(runs, key=lambda run: (-run.last, run.first)):
-            fits = (before is None or run.last < before) and (since is None or run.first >= since)
-            if fits and is_complete(self.spark, run.folder):
-                chosen.append(run)
-                before = run.first
-        return chosen
-
-    def _scan(self, runs: list[_Run]) -> DataFrame:
+    def _runs(self, before: int | None = None) -> list[str]:
+        """The folders of the last complete snapshot below `before` and of the commits in between."""
+        before, prefix = math.inf if before is None else before, f"commits={self._first_number()}.."
+        for last in self._numbers(re.escape(prefix) + r"(-?\d+)"):
+            if last < before and is_complete(self.spark, snapshot := f"{self.path}/{prefix}{last}"):
+                return [*self._commits(last + 1, before), snapshot]
+        return self._commits(-math.inf, before)
+
+    def _commits(self, since: float, before: float) -> list[str]:
+        numbers = (number for number in self._numbers(r"commit=(-?\d+)") if since <= number < before)
+        return [f"{self.path}/commit={number}" for number in numbers if self.has(number)]
+
+    def _first_number(self) -> int:
+        return min(self._numbers(r"commits?=(-?\d+)(?:\.\.-?\d+)?"), default=0)
+
+    def _numbers(self, pattern: str) -> list[int]:
+        names = (re.fullmatch(pattern, name) for name in children(self.spark, self.path))
+        return sorted((int(name[1]) for name in names if name), reverse=True)
+
+    def _scan(self, runs: list[str]) -> DataFrame:
         if not runs:
             return self.spark.createDataFrame([], self._schema).limit(0)
-        return self.spark.read.schema(self._schema).parquet(*(run.folder for run in runs))
+        return self.spark.read.schema(self._schema).parquet(*runs)
 
     def _write(self, rows: DataFrame, name: str, number: int) -> None:
         numbered = rows.withColumn("commit_no", F.lit(number))

@@ -83,6 +83,21 @@ def test_an_appended_table_stays_in_few_folders_without_much_rewriting(spark, tm
     assert spark.read.parquet(*map(str, tmp_path.glob("commits=*"))).count() <= 3 * 24
 
 
+def test_a_read_is_one_snapshot_and_the_commits_after_it(spark, tmp_path):
+    def folders(frame):
+        return {Path(file).parent.name for file in frame.inputFiles()}
+
+    table = LogTable(spark, str(tmp_path), "id bigint", max_folders=3)
+    for number in range(-1, 7):
+        table.commit(number, spark.range(number, number + 1, numPartitions=1))
+    (tmp_path / "commits=-1..6").mkdir()
+    assert folders(table.read()) == {"commits=-1..5", "commit=6"}
+    assert folders(table.read(before=5)) == {"commits=-1..2", "commit=3", "commit=4"}
+    for before in range(-1, 8):
+        assert rows(table.read(before=before)) == [(number,) for number in range(-1, before)]
+    assert folders(table.added_since(-1)) == {f"commit={number}" for number in range(-1, 7)}
+
+
 def test_batches_may_come_in_parts_and_out_of_order(spark, tmp_path):
     changes = changes_frame(
         spark, (1, 20, 1, 101, 1.0), (2, 21, 1, 102, None), (2, 21, 1, 103, 2.0), (2, 9, 1, None, 2.0)
