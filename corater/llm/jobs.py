@@ -1,15 +1,21 @@
 """Each corpus operator as a job over a folder of tables, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.llm.chunks import read_tokenizer
 from corater.llm.corpus import read_corpus_table
 from corater.llm.decontamination import find_leaks
+from corater.llm.digests import EMPTY_SHA256, joined_sha256
+from corater.llm.frames import store
+from corater.llm.identifiers import KINDS
 from corater.llm.language import identify_languages, train_language_classifier
 from corater.llm.licenses import scan_licenses
 from corater.llm.packing import pack_documents
+from corater.llm.personal_data import find_personal_data
+from corater.llm.prefix_trie import build_prefix_trie
 from corater.llm.quality import judge_quality, learn_quality_rules
+from corater.llm.repair import repair_conversations, repaired_messages, summarise_repairs
 from corater.llm.repeats import find_repeats
 from corater.llm.simhash import near_duplicates
 from corater.llm.threads import format_chats, thread_messages
@@ -111,3 +117,37 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations as chats in reply order, without quotations."""
     return format_chats(thread_messages(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of proven identifiers and a digest of their places, and all its `spans` as text."""
+
+    def spelled(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    proven = F.filter("spans", lambda span: span.is_proven)
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id", *map(count, KINDS), F.sha2(spelled(proven), 256).alias("base_sha256"), spelled("spans").alias("spans")
+    )
+
+
+def prefix_report(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of the ids of those that end there."""
+    nodes, ends, _ = build_prefix_trie(messages, conversations)
+    node, ids = ["conv_id", "depth"], F.array_join(F.col("members").cast("array<string>"), ",")
+    digests = joined_sha256(ends, node, [F.col("members")[0]], ids, ",")
+    report = nodes.join(digests, node, "left").withColumn("ends_sha256", F.coalesce("sha256", F.lit(EMPTY_SHA256)))
+    return report.drop("turn_id", "sha256")
+
+
+def repair_report(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """For each `conv_id` in `conversations`, its faults and edits, and a digest of its repaired `role:text` lines."""
+    edits = store(repair_conversations(messages), "edits")
+    line = F.concat_ws(":", "role", "text")
+    digests = joined_sha256(repaired_messages(edits), ["conv_id"], ["piece", "step"], line, "\n")
+    report = conversations.select("conv_id").distinct().join(summarise_repairs(edits), "conv_id", "left")
+    report = report.join(digests.withColumnRenamed("sha256", "repaired_sha256"), "conv_id", "left")
+    return report.fillna({"audit": "", "repaired_sha256": EMPTY_SHA256}).fillna(0, report.columns[1:])

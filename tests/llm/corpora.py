@@ -1,5 +1,6 @@
 """Small made-up corpora."""
 
+import hashlib
 import random
 import re
 from string import ascii_lowercase
@@ -26,7 +27,7 @@ ODD_TEXTS = [
 # Names that operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = (
     "key row rest doc version copy row_id spans fingerprint n_words n_bytes kept rule score label position ids host"
-    " basket page message passages a.b"
+    " basket page message passages piece digest fault mentions value a.b"
 ).split()
 
 
@@ -61,3 +62,17 @@ def prose(seed: object, n_words: int, letters: str = ascii_lowercase) -> str:
 def runs_python(frame: DataFrame) -> bool:
     """Whether the frame's plan has a step that runs Python in tasks."""
     return bool(re.search("Python|Pandas|Arrow", frame._jdf.queryExecution().executedPlan().toString()))
+
+
+def conversations(spark: SparkSession, rows) -> DataFrame:
+    """Rows of `conv_id`, `turn`, `role` and `text`, with extra columns under all the clashing names."""
+    return with_clashes(spark.createDataFrame(list(rows), "conv_id bigint, turn bigint, role string, text string"))
+
+
+def as_messages(chats: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The rows of conversations that are given as lists of role and text."""
+    return [(conv_id, turn, *said) for conv_id, chat in chats.items() for turn, said in enumerate(chat)]
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
