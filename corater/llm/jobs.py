@@ -20,7 +20,7 @@ from corater.llm.repeats import find_repeats
 from corater.llm.simhash import near_duplicates
 from corater.llm.threads import format_chats, thread_messages
 from corater.llm.token_counts import count_tokens
-from corater.llm.urls import SiteRule, judge_urls, mine_block_rules, url_parts, url_tokens
+from corater.llm.urls import SiteRule, judge_urls, mine_block_rules, url_parts
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -34,9 +34,6 @@ SITE_RULES = (
     SiteRule("block", "com", "/de/"),
 )
 
-# Words that label a host as unwanted whatever its pages hold.
-UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
-
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
@@ -55,19 +52,18 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str, reports: DataFrame | None = None) -> DataFrame:
     """Allow or block for each page: by the site rules, else by rules mined from the labelled pages.
 
     A page's path ends in the id of the document that it shows. It is labelled as blocked if that document is toxic
-    or of low quality, or if its host holds an unwanted word, and as allowed if the document has other labels.
+    or of low quality, and as allowed if it has other labels. `reports` adds labels as `url` and `blocked`.
     """
     pages = read_corpus_table(spark, data_dir, "pages")
     doc_id = F.regexp_extract(url_parts(F.col("url"))[1], r"/([0-9]+)[^0-9]*$", 1).try_cast("bigint")
-    labels = read_corpus_table(spark, data_dir, "labels")
-    judged = pages.withColumn("doc_id", doc_id).join(labels, "doc_id")
-    unwanted = F.arrays_overlap(url_tokens(F.col("url")), F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS]))
+    judged = pages.withColumn("doc_id", doc_id).join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
     labelled = judged.selectExpr("url", "toxic = 1 OR quality = 0 AS blocked")
-    labelled = labelled.union(pages.where(unwanted).selectExpr("url", "true"))
+    if reports is not None:
+        labelled = labelled.union(reports.select(*labelled.columns))
     return judge_urls(pages, SITE_RULES, mine_block_rules(labelled))
 
 

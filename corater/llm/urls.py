@@ -18,8 +18,8 @@ from corater.operators.partitioning import lookup_join, parallelism, spread
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _RULE_COLUMNS = "tokens array<string>, support bigint, confidence double"
 
-# FP-growth lists all subsets of a recurring basket, so with longer ones the same rules are found level by level.
-_FP_GROWTH_TOKENS = 12
+# The bits of `monotonically_increasing_id` that count a task's rows.
+_ROW_IN_TASK = (1 << 33) - 1
 
 
 class SiteRule(NamedTuple):
@@ -52,12 +52,16 @@ def mine_block_rules(
     min_support: float = 0.002,
     min_count: int = 5,
     min_confidence: float = 0.9,
+    max_itemsets: int = 10_000_000,
 ) -> DataFrame:
     """Combinations of `tokens` that predict `blocked` from `url`, with their `support` and `confidence`.
 
     A rule is a combination that at least `min_support` of the blocked URLs hold, and at least `min_count`, whose
     Laplace-corrected confidence reaches `min_confidence` while that of no subset does. Every rule is found, however
-    long the URLs. A token that is confident alone is part of no other rule, so only the weak ones are combined.
+    long the URLs. A token that is confident alone is part of no other rule. All other rules lie inside the itemsets
+    that FP-growth mines from the blocked URLs, in which tokens that always occur together are one item. Many tokens
+    that are frequent in nearly all their combinations make exponentially many itemsets. No rule is dropped for that:
+    the job fails once a task has listed `max_itemsets`.
 
     A URL counts once however often it recurs, and is blocked if any of its labels says so. Rows with a null are
     ignored. Without blocked URLs there are no rules.
@@ -70,17 +74,15 @@ def mine_block_rules(
         return baskets.select(F.lit(None).cast(f"struct<{_RULE_COLUMNS}>").alias("rule")).select("rule.*").limit(0)
 
     entries = baskets.select("url", "blocked", F.explode("basket").alias("token"))
-    frequent = store(entries.groupBy("token").agg(*_evidence()).where(F.col("support") >= least), "tokens")
-    is_confident = F.col("confidence") >= min_confidence
-    singles = frequent.where(is_confident).select(F.array("token").alias("tokens"), "support", "confidence")
-    weak = frequent.where(~is_confident)
-    transactions = store(_transactions(entries.where("blocked"), weak), "transactions")
-    if transactions.where(F.size("items") > _FP_GROWTH_TOKENS).isEmpty():
-        combined = [_rules_by_fp_growth(transactions, baskets, least, min_confidence)]
-    else:
-        allowed = _transactions(entries.where("NOT blocked"), weak)
-        combined = _rules_by_level(transactions.union(allowed), least, min_confidence)
-    return store(reduce(DataFrame.union, combined, singles), "rules")
+    tokens = _frequent_tokens(entries, least)
+    is_confident = _confidence() >= min_confidence
+    rules = [tokens.where(is_confident).withColumn("tokens", F.array("token"))]
+    if not (weak := tokens.where(~is_confident)).isEmpty():
+        held = lookup_join(entries, weak, ["token"], ["url"])
+        itemsets = _frequent_itemsets(held.where("blocked"), least, max_itemsets)
+        rules += _rules_within(itemsets, weak, held.where("NOT blocked"), is_confident)
+    described = (found.select("tokens", "support", _confidence().alias("confidence")) for found in rules)
+    return store(reduce(DataFrame.union, described), "rules")
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], block_rules: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], block_rules: Da
     Of equally long site rules the first listed wins.
 
     A null URL, or one without `://`, has an empty host and path and is allowed. Every row gives one row, also if it
-    is repeated or has no id, and other columns are ignored.
+    is repeated or has no id, so an empty table gives none. A long URL is read whole, and other columns are ignored.
     """
     rows = pages.select(F.struct("page_id", "url").alias("page"))
     matches = _matches(rows.withColumn("basket", url_tokens(F.col("page.url"))), block_rules)
@@ -110,58 +112,68 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], block_rules: Da
     )
 
 
-def _evidence(n_urls: Column | int = 1) -> list[Column]:
-    support = F.sum(F.col("blocked").cast("bigint") * n_urls)
-    return [support.alias("support"), ((support + 1) / (F.sum(F.lit(n_urls)) + 2)).alias("confidence")]
+def _confidence() -> Column:
+    return (F.col("support") + 1) / (F.col("support") + F.col("n_allowed") + 2)
 
 
-def _transactions(entries: DataFrame, tokens: DataFrame) -> DataFrame:
-    """`blocked` and the `items` of each URL that holds any of the `tokens`."""
-    # An item starts with its token's support, so that sorting a combination puts its rarest token first.
-    items = F.sort_array(F.collect_list(F.format_string("%019d %s", "support", "token")))
-    known = lookup_join(entries, tokens, ["token"], ["url"])
-    return known.groupBy("url", "blocked").agg(items.alias("items")).drop("url")
+def _frequent_tokens(entries: DataFrame, least: float) -> DataFrame:
+    """Each frequent `token` with its `support`, its `n_allowed` URLs, its `item` and a `label` that sorts it.
 
-
-def _item_tokens(items: str) -> Column:
-    return F.transform(F.sort_array(items), lambda item: F.substring_index(item, " ", -1)).alias("tokens")
+    An item stands for the set of blocked URLs that hold a token: their number, and 128 bits of their hashes.
+    """
+    marks = (F.bit_xor(F.when(F.col("blocked"), F.xxhash64(F.lit(seed), "url"))) for seed in range(2))
+    counted = entries.groupBy("token").agg(
+        F.count_if("blocked").alias("support"),
+        F.count_if(~F.col("blocked")).alias("n_allowed"),
+        F.format_string("%019d-%x-%x", F.count_if("blocked"), *marks).alias("item"),
+    )
+    # Sorting labels puts the rarest token first, and keeps the tokens of an item together.
+    labelled = counted.withColumn("label", F.concat_ws(" ", "item", "token"))
+    return store(labelled.where(F.col("support") >= least), "tokens")
 
 
-def _rules_by_fp_growth(transactions: DataFrame, baskets: DataFrame, least: float, min_confidence: float) -> DataFrame:
-    """Propose the frequent combinations of blocked URLs, count them in all, and keep the smallest confident ones."""
+def _frequent_itemsets(entries: DataFrame, least: float, max_itemsets: int) -> DataFrame:
+    """By FP-growth, the sorted sets of `items` that at least so many URLs hold, with that `support`."""
+    transactions = store(entries.groupBy("url").agg(F.collect_set("item").alias("items")).drop("url"), "transactions")
     share = least / max(transactions.count(), least) * (1 - 1e-12)
-    miner = FPGrowth(itemsCol="items", minSupport=share, numPartitions=parallelism(baskets))
-    proposals = store(miner.fit(transactions).freqItemsets.select(_item_tokens("items")), "proposals")
-    counted = _matches(spread(baskets, "url"), proposals).groupBy("tokens").agg(*_evidence())
-    confident = store(counted.where(F.col("confidence") >= min_confidence), "confident")
-    narrower = _matches(confident.select(F.col("tokens").alias("basket")), confident).where("basket != tokens")
-    return confident.join(narrower.select(F.col("basket").alias("tokens")), "tokens", "left_anti")
+    mined = FPGrowth(minSupport=share, numPartitions=parallelism(entries)).fit(transactions).freqItemsets
+    is_too_many = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) >= max_itemsets
+    complaint = F.raise_error(f"A task found over {max_itemsets} frequent itemsets; raise min_support or max_itemsets.")
+    support = F.when(is_too_many, complaint).otherwise(F.col("freq"))
+    return store(mined.select(F.sort_array("items").alias("items"), support.alias("support")), "itemsets")
 
 
-def _rules_by_level(transactions: DataFrame, least: float, min_confidence: float) -> Iterator[DataFrame]:
-    """The rules of two tokens, then of three, and so on, growing only what can still become part of a rule.
+def _rules_within(
+    itemsets: DataFrame, weak: DataFrame, allowed: DataFrame, is_confident: Column
+) -> Iterator[DataFrame]:
+    """The smallest confident combinations of the itemsets' tokens, shortest first.
 
-    That is a frequent combination that is not yet confident, and in which every token keeps out some allowed URL.
-    Without a token that keeps none out, any larger combination would be at least as confident.
+    The itemsets propose every combination and give its support, so only the allowed URLs are counted. A combination
+    is extended while it is not confident and each of its tokens keeps out some allowed URL. Without a token that keeps
+    none out, any larger combination would be at least as confident.
     """
-    alike = transactions.groupBy(F.col("items").alias("basket"), "blocked").agg(F.count("*").alias("n_urls"))
-    baskets = spread(store(alike, "baskets"), "basket")
-    n_allowed = F.sum(F.when(F.col("blocked"), 0).otherwise(F.col("n_urls"))).alias("n_allowed")
-    entries = baskets.withColumn("item", F.explode("basket"))
-    growing = store(entries.groupBy(F.array("item").alias("tokens")).agg(n_allowed), "combinations")
-    later_items = F.filter("basket", lambda item: item > F.element_at("tokens", -1))
-    subsets = F.transform("tokens", lambda item: F.array_remove("tokens", item))
-    is_confident = F.col("confidence") >= min_confidence
+    closing = itemsets.withColumn("item", F.element_at("items", -1))
+    closing = lookup_join(closing, weak.select("item", "label"), ["item"], ["items"])
+    # A further token belongs to the last item of a combination, or adds the last item of a larger itemset.
+    before = F.explode(F.array("items", F.array_remove("items", F.col("item")))).alias("items")
+    steps = store(closing.select(before, "label", F.col("items").alias("reached"), "support"), "steps")
+    baskets = allowed.groupBy("url").agg(F.sort_array(F.collect_list("label")).alias("basket"))
+    baskets = spread(store(baskets.groupBy("basket").count(), "baskets"), "basket")
+    subsets = F.transform("tokens", lambda label: F.array_remove("tokens", label))
+    unlabelled = F.transform("tokens", lambda label: F.substring_index(label, " ", -1))
+
+    growing = weak.select(F.array("label").alias("tokens"), F.array("item").alias("items"), "n_allowed")
     while not growing.isEmpty():
-        grown = _matches(baskets, growing).withColumn("item", F.explode(later_items))
-        grown = grown.withColumn("tokens", F.array_append("tokens", F.col("item")))
-        counted = grown.groupBy("tokens").agg(*_evidence(F.col("n_urls")), n_allowed).where(F.col("support") >= least)
+        longer = growing.join(steps, "items").where(F.col("label") > F.element_at("tokens", -1))
+        longer = store(longer.selectExpr("array_append(tokens, label) AS tokens", "reached AS items", "support"), "new")
+        counts = _matches(baskets, longer.select("tokens")).groupBy("tokens").agg(F.sum("count").alias("n_allowed"))
+        counted = longer.join(counts, "tokens", "left").fillna({"n_allowed": 0})
         smaller = growing.selectExpr("tokens AS subset", "n_allowed AS n_allowed_without")
         compared = counted.withColumn("subset", F.explode(subsets)).join(smaller, "subset")
         needed = compared.where("n_allowed < n_allowed_without").groupBy(*counted.columns).count()
         level = store(needed.where(F.col("count") == F.size("tokens")), "combinations")
-        yield level.where(is_confident).select(_item_tokens("tokens"), "support", "confidence")
-        growing = level.where(~is_confident).select("tokens", "n_allowed")
+        yield level.where(is_confident).withColumn("tokens", unlabelled)
+        growing = level.where(~is_confident).select(*growing.columns)
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.errors import PySparkException
 
-from corater.llm import jobs, jobs_sql, judge_urls, mine_block_rules
+from corater.llm import SiteRule, jobs, jobs_sql, judge_urls, mine_block_rules, urls
 from corater.llm.corpus import CORPUS_COLUMNS
 from tests.comparison import assert_same_rows, rows, run_sql
 from tests.llm.corpora import prose, runs_python, with_clashes
@@ -106,6 +107,29 @@ def test_a_long_template_of_weak_tokens_gives_all_its_pairs(spark):
     assert rows(judge_urls(pages(spark, given), [], rules), "page_id", "verdict") == [(1, "block"), (2, "allow")]
 
 
+def test_every_combination_comes_from_the_mined_itemsets(spark, monkeypatch):
+    itemsets = urls._frequent_itemsets
+    monkeypatch.setattr(urls, "_frequent_itemsets", lambda *arguments: itemsets(*arguments).where("size(items) = 1"))
+    paths = {"a/b": True, "a/c": True, "x/y": True, **dict.fromkeys("abcxy", False)}
+    rules = mined(spark, [(f":///{path}/{n}", paths[path]) for path in paths for n in range(10)])
+    assert rows(rules, "tokens") == [(["path:x", "path:y"],)]
+
+
+def test_exponentially_many_itemsets_fail_the_job(spark):
+    blocked = [(f":///{'/'.join(tokens)}/{n}", True) for tokens in combinations("abcdefghijkl", 11) for n in range(5)]
+    with pytest.raises(PySparkException, match="over 500 frequent itemsets"):
+        mined(spark, [*blocked, *((f"{url}/0", False) for url, _ in blocked)], max_itemsets=500)
+
+
+def test_ties_between_rules(spark):
+    given = [(["path:a"], 9, 0.9), (["path:b"], 9, 0.9), (["path:c"], 8, 0.9), (["path:d"], 1, 0.95)]
+    rules = spark.createDataFrame(given, "tokens array<string>, support bigint, confidence double")
+    sites = [SiteRule("allow", "net", "/a/"), SiteRule("block", "x.net", "/")]
+    judged = judge_urls(pages(spark, enumerate([":///a/b/c", ":///a/c", "://x.net/a/d"])), sites, rules)
+    expected = [(0, "path:b", None), (1, "path:a", None), (2, "path:d", "net/a/")]
+    assert rows(judged, "page_id", "mined_rule", "rule") == expected
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert rows(judge_urls(pages(spark, []), [], mined(spark, []))) == []
 
@@ -114,5 +138,5 @@ def test_the_given_pages(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     verdicts, expected = jobs.url_verdicts(spark, data_dir), run_sql(jobs_sql.URL_SITE_RULES, data_dir, CORPUS_COLUMNS)
     assert_same_rows(verdicts.select(*expected.column_names).toArrow(), expected)
-    blocked = rows(verdicts.where("rule IS NULL AND verdict = 'block'"), "host")
-    assert blocked and all(any(word in host for word in jobs.UNWANTED_HOST_WORDS) for (host,) in blocked)
+    # The labels of these pages do not depend on their URLs, so any mined rule would be a false one.
+    assert verdicts.where("mined_rule IS NOT NULL").isEmpty()
