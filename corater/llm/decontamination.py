@@ -8,11 +8,14 @@ and loses no match. The bands that remain are aligned.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import lru_cache, reduce
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,16 @@ from corater.operators.partitioning import lookup_join
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 4096
+_BROADCAST_BYTES = 1 << 26
+
+# Where blocks take turns, each is indexed once for this many characters of the corpus.
+_CHARS_PER_TURN = 1 << 24
+
+_LEAK = {
+    **dict.fromkeys(["item_id", "n_passages"], "bigint"),
+    "coverage": "double",
+    **dict.fromkeys(["edits", "start", "end", "item_chars"], "bigint"),
+}
 
 
 @dataclass(frozen=True)
@@ -33,25 +46,30 @@ class MatchRule:
 
     # Longer items are matched in windows of this length at every offset, which also finds partial leaks.
     passage_chars: int = 80
-    # Shorter items, such as "yes", would be found in any text and are not looked for.
-    min_chars: int = 32
+    # Raise this to ignore items such as "yes", which many clean texts hold.
+    min_chars: int = 1
     # A passage may differ from the text by one edit for each this many characters.
     chars_per_edit: int = 10
-    # The length of a q-gram. It changes the cost, not the result.
+    # The greatest length of a q-gram. It changes the cost, not the result.
     q: int = 8
 
     def __post_init__(self):
-        lengths = np.arange(self.min_chars, self.passage_chars + 1)
-        if self.q < 1 or not len(lengths) or self.min_shared(lengths).min() < 1:
-            raise ValueError("Some matches would share no q-gram with their passage; lower q or allow fewer edits.")
+        if self.q < 1 or self.chars_per_edit < 2:
+            raise ValueError("Some matches would share no q-gram with their passage; raise q or allow fewer edits.")
+        if min(self.min_chars, self.passage_chars) < 1:
+            raise ValueError("A passage needs at least one character.")
 
     def max_edits(self, length: np.ndarray | int) -> np.ndarray | int:
         """The edit budget of a passage."""
         return length // self.chars_per_edit
 
+    def gram_chars(self, length: np.ndarray) -> np.ndarray:
+        """The q for a passage: the greatest at which the edits within the budget cannot spoil all its q-grams."""
+        return np.minimum(self.q, length // (self.max_edits(length) + 1))
+
     def min_shared(self, length: np.ndarray) -> np.ndarray:
         """How many of a passage's q-grams survive any edits within the budget."""
-        return length - self.q + 1 - self.max_edits(length) * self.q
+        return length + 1 - (self.max_edits(length) + 1) * self.gram_chars(length)
 
 
 def find_leaks(
@@ -62,14 +80,17 @@ def find_leaks(
     An item is divided into passages that overlap by half, and each window counts for the passage nearest to it.
     `n_passages` counts the item's passages found and `coverage` is their share. `edits` is the distance of the best.
     `start` and `end` enclose the best match of each, in characters of the original text; `start` is exact to
-    within the edits. Ties go to the nearest window, then to the first match. The benchmark is indexed in blocks of
-    about `block_bytes`, and the corpus is read once per block without being shuffled.
+    within the edits. Ties go to the nearest window, then to the first match. Items of every length are looked for,
+    and `item_chars` is the folded length by which a caller can tell trivial ones.
 
-    Null and empty texts match nothing on either side. A repeated item counts once and a repeated document each time.
-    A null id is an id like any other, and other columns are ignored.
+    The corpus is read once and not shuffled. The benchmark is measured and broadcast, and tasks index it in blocks of
+    about `block_bytes`, one at a time. Only a benchmark of over 64 MiB takes a further pass, for each such part.
+
+    A text that is null or has no letter or digit matches nothing on either side, and a long one is searched whole.
+    A repeated item counts once and a repeated document each time. A null id is an id like any other, and other columns
+    are ignored. If either table is empty, so is the result.
     """
-    leaks = _leaks(docs, benchmark, rule, block_bytes)
-    return leaks.select("key.doc_id", "item_id", "n_passages", "coverage", "edits", "start", "end")
+    return _leaks(docs, benchmark, rule, block_bytes).select("key.doc_id", *_LEAK)
 
 
 def drop_contaminated(
@@ -85,28 +106,48 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_bytes:
     keyed = docs.select(document_key().alias("key"), whole_text().alias("text"))
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1) / block_bytes)
-    schema = (
-        f"key {keyed.schema['key'].dataType.simpleString()}, item_id bigint, n_passages bigint, coverage double,"
-        " edits bigint, start bigint, end bigint"
-    )
+    schema = ", ".join(f"{name} {kind}" for name, kind in [keyed.dtypes[0], *_LEAK.items()])
+
+    def leaks_of(numbers: tuple[int, ...]) -> DataFrame:
+        dealt = items.withColumn("block", hash_bucket(n_blocks, "item_id", "text"))
+        part = dealt.where(F.col("block").between(numbers[0], numbers[-1])).distinct().toArrow()
+        blocks = docs.sparkSession.sparkContext.broadcast([part.filter(pc.field("block") == n) for n in numbers])
+        try:
+            return store(keyed.mapInArrow(lambda batches: _scan(batches, blocks.value, rule), schema), "leaks")
+        finally:
+            blocks.unpersist()
+
+    return reduce(DataFrame.union, map(leaks_of, batched(range(n_blocks), max(_BROADCAST_BYTES // block_bytes, 1))))
+
+
+def _indexes(items: pa.Table, rule: MatchRule) -> list["_PassageIndex"]:
+    """An index of a block of items for each length of q-gram that they need."""
+    symbols, offsets, _ = fold(items["text"].combine_chunks())
+    symbols = np.append(symbols, np.zeros(rule.passage_chars, symbols.dtype))
+    begin, end = offsets[:-1] + (symbols[offsets[:-1]] == SPACE), offsets[1:] - (symbols[offsets[1:] - 1] == SPACE)
+    gram_chars = rule.gram_chars(np.clip(end - begin, 0, rule.passage_chars)) * (end - begin >= rule.min_chars)
+    groups = ((q, gram_chars == q) for q in np.unique(gram_chars).tolist() if q)
+    ids = items["item_id"].combine_chunks()
+    return [_PassageIndex(ids.filter(rows), symbols, begin[rows], end[rows], replace(rule, q=q)) for q, rows in groups]
 
-    def leaks_of(block: int) -> DataFrame:
-        index = _PassageIndex(items.where(hash_bucket(n_blocks, "item_id", "text") == block).distinct().toArrow(), rule)
-        return store(keyed.mapInArrow(partial(_scan, index=index), schema), "leaks")
 
-    return reduce(DataFrame.union, map(leaks_of, range(n_blocks)))
+def _step_bits(rule: MatchRule) -> int:
+    """Bands are two steps wide and start at every step, so any `k + 1` adjacent diagonals lie inside one."""
+    return max(rule.max_edits(rule.passage_chars) - 1, 0).bit_length()
+
+
+def _margin(rule: MatchRule) -> int:
+    """A distance that no band of any passage's windows spans."""
+    return rule.passage_chars + (rule.passage_chars + 1) // 2 + (4 << _step_bits(rule))
 
 
 class _PassageIndex:
-    """The passages of a block of benchmark items, and where each q-gram occurs in the span of their windows."""
+    """The passages of some benchmark items, and where each q-gram occurs in the span of their windows."""
 
-    def __init__(self, items: pa.Table, rule: MatchRule):
-        self.rule, self.item_ids = rule, items["item_id"].combine_chunks()
-        symbols, offsets, _ = fold(items["text"].combine_chunks())
-        symbols = np.append(symbols, np.zeros(rule.passage_chars, symbols.dtype))
-        begin, end = offsets[:-1] + (symbols[offsets[:-1]] == SPACE), offsets[1:] - (symbols[offsets[1:] - 1] == SPACE)
+    def __init__(self, item_ids: pa.Array, symbols: np.ndarray, begin: np.ndarray, end: np.ndarray, rule: MatchRule):
+        self.rule, self.item_ids, self.item_chars = rule, item_ids, end - begin
         excess, stride = np.maximum(end - begin - rule.passage_chars, 0), (rule.passage_chars + 1) // 2
-        self.n_passages = np.where(end - begin < rule.min_chars, 0, 1 + (excess + stride - 1) // stride)
+        self.n_passages = 1 + (excess + stride - 1) // stride
         self.item = owners(self.n_passages)
         self.lengths = (end - begin - excess)[self.item]
         number = ranges(np.zeros_like(begin), self.n_passages)
@@ -124,17 +165,15 @@ class _PassageIndex:
         self._slot_starts = offsets_of(self._slot_sizes).astype(np.int32)
         # Adding a hit's place in the text to its entry gives the passage, with the diagonal in the lower half.
         self._entries = ((owners(n_grams) << 32) - ranges(np.zeros_like(n_grams), n_grams))[np.argsort(slots)]
-        # Bands are two steps wide and start at every step, so any `k + 1` adjacent diagonals lie inside one.
-        self._step_bits = max(rule.max_edits(rule.passage_chars) - 1, 0).bit_length()
-        self.margin = rule.passage_chars + stride + (4 << self._step_bits)
+        self._step_bits, self._min_shared = _step_bits(rule), rule.min_shared(self.lengths)
 
     def matches(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Passage, edits, shift from the passage and end of matching windows, for texts between `margin` zeros."""
+        """Passage, edits, shift from the passage and end of matching windows, for texts between margins of zeros."""
         slots = self._slots(text)
         places = np.flatnonzero((self._slot_sizes.take(slots) > 0) & (text[: len(slots)] > 0))
         slots = slots[places]
         for part in portions(self._slot_sizes[slots], _HITS_AT_ONCE):
-            part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self.margin))
+            part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + _margin(self.rule)))
             passage, diagonal = self._holding_cores(text, *self._promising_bands(places[part], slots[part]))
             for bands in portions(self._slack[passage] + 1, _BANDS_AT_ONCE):
                 yield self._best_windows(text, passage[bands], diagonal[bands])
@@ -153,7 +192,7 @@ class _PassageIndex:
         steps, shared = np.unique(hits >> self._step_bits, return_counts=True)
         shared[:-1] += shared[1:] * (np.diff(steps) == 1)
         passage, diagonal = np.divmod(steps << self._step_bits, 1 << 32)
-        promising = shared >= self.rule.min_shared(self.lengths)[passage]
+        promising = shared >= self._min_shared[passage]
         return passage[promising], diagonal[promising]
 
     def _holding_cores(self, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple:
@@ -194,32 +233,63 @@ class _PassageIndex:
         return final.min(axis=0).astype(np.int64), diagonal + final.argmin(axis=0) + lengths
 
 
-def _scan(batches: Iterator[pa.RecordBatch], index: _PassageIndex) -> Iterator[pa.RecordBatch]:
+class _Texts(NamedTuple):
+    """A slice of documents, folded and laid out from their `begins` between margins of zeros."""
+
+    keys: pa.Array
+    symbols: np.ndarray
+    begins: np.ndarray
+    offsets: np.ndarray
+    origins: np.ndarray
+
+
+def _scan(batches: Iterator[pa.RecordBatch], blocks: list[pa.Table], rule: MatchRule) -> Iterator[pa.RecordBatch]:
+    """Fold each text once and probe it with every block. Only one block's indexes are kept."""
+    indexes = lru_cache(maxsize=1)(lambda number: _indexes(blocks[number], rule))
+    for stretch in _stretches(batches, _margin(rule), _CHARS_PER_TURN if len(blocks) > 1 else 0):
+        for number in range(len(blocks)):
+            for index in indexes(number):
+                for texts in stretch:
+                    if found := [matches for matches in index.matches(texts.symbols) if len(matches[0])]:
+                        yield _describe(texts, index, *map(np.concatenate, zip(*found)))
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], margin: int, n_chars: int) -> Iterator[list[_Texts]]:
+    stretch = []
     for batch in text_slices(batches):
-        symbols, offsets, origins = fold(batch["text"])
-        begins = offsets + index.margin * np.arange(1, len(offsets) + 1)
-        text = np.zeros(begins[-1], symbols.dtype)
-        text[ranges(begins[:-1], np.diff(offsets))] = symbols
-        if not (found := [matches for matches in index.matches(text) if len(matches[0])]):
-            continue
-        passage, edits, shift, end = map(np.concatenate, zip(*found))
-        doc = owner_at(begins, end)
-        order = np.lexsort([end, shift, edits, passage, doc])
-        best = order[run_offsets(doc[order], passage[order])[:-1]]
-        doc, passage, edits, end = doc[best], passage[best], edits[best], end[best]
-        last = np.minimum(end - begins[doc] + offsets[doc], offsets[doc + 1]) - 1
-        first = np.maximum(last + 1 - index.lengths[passage], offsets[doc])
-        groups = run_offsets(doc, index.item[passage])
-        heads, n_found = groups[:-1], np.diff(groups)
-        item, zero = index.item[passage[heads]], origins[offsets[doc[heads]]]
-        yield pa.record_batch(
-            {
-                "key": batch["key"].take(doc[heads]),
-                "item_id": index.item_ids.take(item),
-                "n_passages": n_found,
-                "coverage": n_found / index.n_passages[item],
-                "edits": np.minimum.reduceat(edits, heads),
-                "start": origins[np.minimum.reduceat(first, heads)] - zero,
-                "end": origins[np.maximum.reduceat(last, heads)] + 1 - zero,
-            }
-        )
+        folded, offsets, origins = fold(batch["text"])
+        begins = offsets + margin * np.arange(1, len(offsets) + 1)
+        symbols = np.zeros(begins[-1], folded.dtype)
+        symbols[ranges(begins[:-1], np.diff(offsets))] = folded
+        stretch.append(_Texts(batch["key"], symbols, begins, offsets, origins.astype(np.int32)))
+        if sum(len(texts.symbols) for texts in stretch) > n_chars:
+            yield stretch
+            stretch.clear()
+    if stretch:
+        yield stretch
+
+
+def _describe(texts: _Texts, index: _PassageIndex, *matches: np.ndarray) -> pa.RecordBatch:
+    """A row for each document and item, from the best match of each passage."""
+    (keys, _, begins, offsets, origins), (passage, edits, shift, end) = texts, matches
+    doc = owner_at(begins, end)
+    order = np.lexsort([end, shift, edits, passage, doc])
+    best = order[run_offsets(doc[order], passage[order])[:-1]]
+    doc, passage, edits, end = doc[best], passage[best], edits[best], end[best]
+    last = np.minimum(end - begins[doc] + offsets[doc], offsets[doc + 1]) - 1
+    first = np.maximum(last + 1 - index.lengths[passage], offsets[doc])
+    groups = run_offsets(doc, index.item[passage])
+    heads, n_found = groups[:-1], np.diff(groups)
+    item, zero = index.item[passage[heads]], origins[offsets[doc[heads]]].astype(np.int64)
+    return pa.record_batch(
+        {
+            "key": keys.take(doc[heads]),
+            "item_id": index.item_ids.take(item),
+            "n_passages": n_found,
+            "coverage": n_found / index.n_passages[item],
+            "edits": np.minimum.reduceat(edits, heads),
+            "start": origins[np.minimum.reduceat(first, heads)] - zero,
+            "end": origins[np.maximum.reduceat(last, heads)] + 1 - zero,
+            "item_chars": index.item_chars[item],
+        }
+    )

@@ -10,6 +10,7 @@ import pytest
 
 from corater.llm import MatchRule, decontamination, drop_contaminated, find_leaks, jobs
 from tests.comparison import rows
+from tests.examples import counted
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, surviving
 
 
@@ -42,7 +43,7 @@ def edited_copies(rule):
     def letters(least, most):
         return "".join(draw.choices("abcé", k=draw.randint(least, most)))
 
-    items = [*(letters(rule.min_chars, rule.passage_chars) for _ in range(7)), "a" * rule.passage_chars]
+    items = [*(letters(32, rule.passage_chars) for _ in range(7)), "a" * rule.passage_chars]
     copies = [corrupted(draw, item, rule.max_edits(len(item)) + draw.randint(-1, 2)) for item in items * 25]
     texts = [letters(0, 30 * (n % 2)) + copy + letters(0, 30 * (n % 3)) for n, copy in enumerate(copies)]
     pairs = [(d, i, least_edits(item, text)) for d, text in enumerate(texts) for i, item in enumerate(items)]
@@ -60,17 +61,47 @@ def test_exactly_the_texts_within_the_budget_are_found(spark, rule):
 def test_counting_hits_in_small_portions_loses_nothing(monkeypatch):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 300)
     items, texts, expected = edited_copies(MatchRule())
-    index = decontamination._PassageIndex(pa.table({"item_id": range(len(items)), "text": items}), MatchRule())
-    (found,) = decontamination._scan([pa.record_batch({"key": range(len(texts)), "text": texts})], index)
+    blocks = [pa.table({"item_id": range(len(items)), "text": items})]
+    (found,) = decontamination._scan([pa.record_batch({"key": range(len(texts)), "text": texts})], blocks, MatchRule())
     assert list(zip(*found.select(["key", "item_id", "edits"]).to_pydict().values())) == expected
 
 
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(chars_per_edit=4, q=10)])
+def test_items_of_every_short_length_are_found_within_their_budget(spark, rule):
+    draw = random.Random(0)
+    items = ["".join(draw.choices("abcd日本", k=length)) for length in range(1, 34)]
+    copies = [corrupted(draw, item, draw.randint(0, rule.max_edits(len(item)) + 1)) for item in items * 4]
+    texts = [f"{'ab' * (n % 3)}{copy}{'c' * (n % 2)}" for n, copy in enumerate(copies)]
+    pairs = [(d, i, least_edits(item, text), len(item)) for d, text in enumerate(texts) for i, item in enumerate(items)]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), rule)
+    expected = [pair for pair in pairs if pair[2] <= rule.max_edits(pair[3])]
+    assert rows(leaks, "doc_id", "item_id", "edits", "item_chars") == expected
+
+
+def test_short_questions_are_found_at_their_first_best_match(spark):
+    items = ["What is the capital of France?", "日本の首都はどこですか？", "abcdefghij"]
+    texts = [f"Quiz: {item} Again: {item}" for item in items] + ["abcdeXghij abcdefghij"]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    expected = [(0, 0, 6, 35), (1, 1, 6, 17), (2, 2, 6, 16), (3, 2, 11, 21)]
+    assert rows(leaks, "doc_id", "item_id", "start", "end") == expected
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "n_scans"), [(1 << 26, 1), (3000, 2)])
+def test_all_blocks_of_a_broadcast_share_one_scan(spark, monkeypatch, broadcast_bytes, n_scans):
+    monkeypatch.setattr(decontamination, "_BROADCAST_BYTES", broadcast_bytes)
+    items = [(number, prose(number, 30).replace(" ", "")[:44]) for number in range(20)]
+    docs = counted(documents(spark, items).select("doc_id", "text"), n_read := spark.sparkContext.accumulator(0))
+    leaks = find_leaks(docs, benchmark(spark, items), block_bytes=1000)
+    assert rows(leaks, "doc_id", "item_id") == [(number, number) for number in range(20)]
+    assert n_read.value == 20 * n_scans
+
+
 def test_reformatted_and_partial_leaks_are_located(spark):
     item, filler = prose("item", 80)[:320].strip(), prose("filler", 60_000)
     shouted = item.upper().replace(" ", ",\n  ")
     docs = documents(spark, [(1, f"🌟 {filler} {shouted} end"), (2, f"{item[:125]} {filler[:500]}")])
     whole, partial = sorted(find_leaks(docs, benchmark(spark, [(9, f" ({item}.) ")])).collect())
-    assert whole == (1, 9, 7, 1.0, 0, len(filler) + 3, len(filler) + 3 + len(shouted))
+    assert whole == (1, 9, 7, 1.0, 0, len(filler) + 3, len(filler) + 3 + len(shouted), len(item))
     assert partial[:3] == (2, 9, 2) and partial.start == 0
 
 
@@ -99,8 +130,10 @@ def test_odd_rows_on_both_sides(either_spark):
     halves = [(20, item[: len(item) // 2]), (21, item[len(item) // 2 :])]
     clean = [*enumerate(ODD_TEXTS), *halves, (30, "clean"), (30, "clean"), (None, "clean")]
     docs = documents(either_spark, [*clean, (30, item), (30, item), (None, item)])
-    assert rows(find_leaks(docs, items), "doc_id", "item_id") == [(None, None), (30, None), (30, None)]
-    assert surviving(drop_contaminated(docs, items)) == in_order(clean)
+    leaks = find_leaks(docs, items)
+    assert rows(leaks.where("item_chars > 1"), "doc_id", "item_id") == [(None, None), (30, None), (30, None)]
+    assert rows(leaks.where("item_id = 3"), "doc_id") == rows(docs.where("lower(text) LIKE '%a%'"), "doc_id")
+    assert surviving(drop_contaminated(docs, items, MatchRule(min_chars=2))) == in_order(clean)
 
 
 def test_empty_tables(spark):
@@ -111,7 +144,7 @@ def test_empty_tables(spark):
 
 def test_a_rule_that_the_filter_cannot_keep_is_refused():
     with pytest.raises(ValueError, match="no q-gram"):
-        MatchRule(q=10)
+        MatchRule(chars_per_edit=1)
 
 
 def test_the_given_documents(spark, data_dir, given_texts):
