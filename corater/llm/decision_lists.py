@@ -3,6 +3,7 @@
 All counting is done by Spark aggregations; the caller's process only picks the next condition.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -44,6 +45,10 @@ class Rule:
         """Whether all conditions hold."""
         return reduce(and_, (condition.holds() for condition in self.conditions), F.lit(True))
 
+    def simplified(self) -> "Rule":
+        """Without the conditions that a later one on the same side of the same statistic has tightened."""
+        return Rule(tuple({(part.statistic, part.above): part for part in self.conditions}.values()))
+
     def __str__(self) -> str:
         return " AND ".join(map(str, self.conditions))
 
@@ -56,36 +61,37 @@ def first_match(rules: Sequence[Rule]) -> Column:
     return cases
 
 
-def learn_decision_list(
-    examples: DataFrame,
-    statistics: Sequence[str],
-    *,
-    min_precision: float = 0.8,
-    max_rules: int = 16,
-    max_conditions: int = 3,
-) -> list[Rule]:
+def learn_decision_list(examples: DataFrame, statistics: Sequence[str], *, min_precision: float = 0.8) -> list[Rule]:
     """Ordered rules that cover the examples whose boolean `positive` is true, over numeric columns without nulls.
 
-    Each rule is grown on two thirds of the examples that no earlier rule covers, and pruned on the rest. Learning
-    ends with the first rule whose Laplace-corrected precision is below `min_precision`. Without examples of both
-    kinds the list is empty. `examples` are read many times, so they should be stored.
+    Each rule is grown on two thirds of the examples that no earlier rule covers, and pruned on the rest. It is kept if
+    its Laplace-corrected precision reaches `min_precision`, and not by chance: it is mostly right on the held-back
+    third, or it saves more bits in describing the labels than it takes to describe. A weak rule is discarded, and its
+    positive examples are set aside so that the next attempt looks elsewhere. Only the data limit the number of rules
+    and conditions: learning ends when no positive example is left, or when each fold in turn gives a weak rule.
+
+    Without examples of both kinds the list is empty. `examples` are read many times, so they should be stored.
     """
     rules: list[Rule] = []
-    while len(rules) < max_rules:
-        held_back = hash_bucket(_FOLDS, F.lit(len(rules)), *statistics) == 0
-        grown = _grow(examples.where(~held_back), statistics, max_conditions)
-        rule, precision = _prune(grown, examples, held_back)
-        if precision < min_precision:
-            break
-        rules.append(rule)
-        examples = examples.where(~rule.covers())
+    fold, n_weak = 0, 0
+    while n_weak < _FOLDS and not examples.where("positive").isEmpty():
+        held_back = hash_bucket(_FOLDS, *statistics) == fold
+        grown = _grow(examples.where(~held_back), statistics)
+        fold, n_weak = (fold + 1) % _FOLDS, n_weak + 1
+        if not grown.conditions:
+            continue
+        if rule := _sound_beginning(grown, examples, held_back, len(statistics), min_precision):
+            rules.append(rule)
+            examples, n_weak = examples.where(~rule.covers()), 0
+        else:
+            examples = examples.where(~(grown.simplified().covers() & F.col("positive")))
     return rules
 
 
-def _grow(examples: DataFrame, statistics: Sequence[str], max_conditions: int) -> Rule:
-    """Add the condition of greatest gain until the rule covers only positive examples."""
+def _grow(examples: DataFrame, statistics: Sequence[str]) -> Rule:
+    """Add the condition of greatest gain until the rule covers only positive examples, or nothing gains."""
     rule = Rule()
-    while len(rule.conditions) < max_conditions:
+    while True:
         candidates = _candidate_conditions(examples.where(rule.covers()), statistics).where("gain > 1e-9")
         best = candidates.orderBy(F.desc(F.round("gain", 9)), F.desc("margin"), "statistic", "threshold").first()
         if best is None:
@@ -119,18 +125,28 @@ def _candidate_conditions(examples: DataFrame, statistics: Sequence[str]) -> Dat
     return conditions.withColumn("gain", F.expr("n_positive * log2(try_divide(n_positive * n_all, n_covered * p_all))"))
 
 
-def _prune(rule: Rule, examples: DataFrame, held_back: Column) -> tuple[Rule, float]:
-    """The shortest beginning of the rule that is most precise on the held-back examples, and its precision on all."""
-    if not rule.conditions:
-        return rule, -1.0
+def _sound_beginning(
+    grown: Rule, examples: DataFrame, held_back: Column, n_statistics: int, min_precision: float
+) -> Rule | None:
+    """Of the rule's beginnings that are not weak, the shortest that is most precise on the held-back examples."""
+    outcomes = F.array(*(condition.holds() for condition in grown.conditions), F.lit(False))
+    depth = (F.array_position(outcomes, False) - 1).alias("depth")
+    cells = examples.groupBy(depth, held_back.alias("held_back"), "positive").agg(F.count("*").alias("n")).collect()
+
+    def covered(length: int, held_back_only: bool = False) -> tuple[int, int]:
+        inside = [cell for cell in cells if cell.depth >= length and cell.held_back >= held_back_only]
+        return sum(cell.n * cell.positive for cell in inside), sum(cell.n for cell in inside)
+
+    def is_sound(length: int) -> bool:
+        precision, n_conditions = _precision(*covered(length)), len(beginnings[length].conditions)
+        # A condition is one side of one statistic at the value of one example.
+        bits_spent = n_conditions * math.log2(2 * n_statistics * covered(0)[1])
+        bits_saved = covered(length)[0] * math.log2(precision / _precision(*covered(0)))
+        return precision >= min_precision and (bits_saved > bits_spent or _precision(*covered(length, True)) > 0.5)
+
+    beginnings = {n: Rule(grown.conditions[:n]).simplified() for n in range(1, len(grown.conditions) + 1)}
+    return beginnings.get(max(filter(is_sound, beginnings), key=lambda n: _precision(*covered(n, True)), default=0))
 
-    def precision(covered: Column) -> Column:
-        return (F.count_if(covered & F.col("positive")) + 1) / (F.count_if(covered) + 2)
 
-    beginnings = [Rule(rule.conditions[: length + 1]) for length in range(len(rule.conditions))]
-    on_held_back, on_all = examples.agg(
-        F.array(*(precision(beginning.covers() & held_back) for beginning in beginnings)),
-        F.array(*(precision(beginning.covers()) for beginning in beginnings)),
-    ).first()
-    best = on_held_back.index(max(on_held_back))
-    return beginnings[best], on_all[best]
+def _precision(n_positive: int, n_covered: int) -> float:
+    return (n_positive + 1) / (n_covered + 2)

@@ -54,7 +54,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     one of the other texts, and `kept` is true if nothing does.
 
     A null or empty text has counts of zero and fails. Every row gives one row, also if it is repeated or has no id,
-    and other columns are ignored.
+    so an empty table gives none. A long text costs a sort of its words. Other columns are ignored.
     """
     return _judged(docs, F.col("doc_id"), rules).select("doc_id", *_REPORTED, "base_failed", "kept", "rule")
 

@@ -1,12 +1,15 @@
 """Counts against plain loops and SQL, and learned rules on documents that they have not seen."""
 
+import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
+from corater.functions.arithmetic import hash_bucket
 from corater.llm import filter_quality, jobs, jobs_sql, judge_quality, learn_quality_rules
 from corater.llm.corpus import CORPUS_COLUMNS, read_corpus_table
 from corater.llm.decision_lists import Condition, Rule, first_match, learn_decision_list
@@ -68,6 +71,67 @@ def test_covering_recovers_a_conjunction_despite_wrong_labels(spark):
     assert len(rules) <= 4 and any({"y", "z"} <= {part.statistic for part in rule.conditions} for rule in rules)
 
 
+def plain_decision_list(examples, statistics):
+    """Sequential covering in plain loops, over rows that also have their `fold`."""
+
+    def covered(conditions, some):
+        return [row for row in some if all((row[c.statistic] > c.threshold) == c.above for c in conditions)]
+
+    def n_positive(some):
+        return sum(row.positive for row in some)
+
+    def precision(some):
+        return (n_positive(some) + 1) / (len(some) + 2)
+
+    def choices(some):
+        for name in statistics:
+            values = sorted({row[name] for row in some})
+            for low, high in pairwise(values):
+                for condition in (Condition(name, above, low + (high - low) / 2) for above in (False, True)):
+                    if p := n_positive(part := covered([condition], some)):
+                        gain = round(p * math.log2(p * len(some) / (len(part) * n_positive(some))), 9)
+                        yield (-gain, (low - high) / (values[-1] - values[0]), name, low, condition.above), condition
+
+    def is_sound(conditions):
+        inside, n_sides = covered(conditions, examples), len({(part.statistic, part.above) for part in conditions})
+        saved = n_positive(inside) * math.log2(precision(inside) / precision(examples))
+        pays = saved > n_sides * math.log2(2 * len(statistics) * len(examples))
+        return precision(inside) >= 0.8 and (pays or precision(covered(conditions, pruning)) > 0.5)
+
+    rules, fold, n_weak = [], 0, 0
+    while n_weak < 3 and n_positive(examples):
+        growing, pruning = ([row for row in examples if (row.fold == fold) == held] for held in (False, True))
+        grown, fold, n_weak = [], (fold + 1) % 3, n_weak + 1
+        while (best := min(choices(covered(grown, growing)), default=None)) and best[0][0] < 0:
+            grown.append(best[1])
+        if not grown:
+            continue
+        if sound := [grown[: n + 1] for n in range(len(grown)) if is_sound(grown[: n + 1])]:
+            kept = max(sound, key=lambda part: precision(covered(part, pruning)))
+            rules.append(Rule(tuple(kept)).simplified())
+            examples, n_weak = [row for row in examples if not covered(kept, [row])], 0
+        else:
+            examples = [row for row in examples if not (row.positive and covered(grown, [row]))]
+    return rules
+
+
+def test_the_rules_are_those_of_plain_loops(spark):
+    draw = random.Random(1)
+    points = [(draw.randrange(12) / 4, draw.randrange(12) / 4) for _ in range(400)]
+    noisy = [(x, y, (x > 2.2 or (x < 1 < y < 2) or x + y < 0.8) != (draw.random() < 0.03)) for x, y in points]
+    examples = spark.createDataFrame(noisy, "x double, y double, positive boolean").coalesce(1).cache()
+    expected = plain_decision_list(examples.withColumn("fold", hash_bucket(3, "x", "y")).collect(), "xy")
+    assert learn_decision_list(examples, ["x", "y"]) == expected and len(expected) >= 2
+
+
+def test_twenty_separate_kinds_of_junk_are_all_learned(spark):
+    draw = random.Random(0)
+    points = [(band + draw.random() / 2, draw.random(), band % 2 == 1) for band in range(40) for _ in range(30)]
+    examples = spark.createDataFrame(points, "x double, y double, positive boolean").coalesce(1).cache()
+    rejected = examples.where(first_match(learn_decision_list(examples, ["x", "y"])).isNotNull())
+    assert rejected.where("positive").count() >= 0.95 * 600 and rejected.where("NOT positive").count() <= 0.03 * 600
+
+
 def test_odd_labels_do_not_disturb_learning(spark):
     docs = [(n, prose(n, 60).replace(" ", " | " if n % 2 else " ")) for n in range(40)]
     odd = [(None, 0), (0, None), (2, 0), (3, 0), (99, 0), (50, 0)]
