@@ -7,7 +7,7 @@ states are averaged after each pass. A temperature, fitted on examples held back
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from corater.functions.vectors import from_vectors, to_vectors
 from corater.llm.corpus import fold, map_texts, text_slices, texts, whole_text
 from corater.llm.frames import sample_texts, store
 from corater.llm.ragged import owners, run_offsets
-from corater.operators.partitioning import spread
+from corater.operators.partitioning import lookup_join, spread
 
 UNDETERMINED = "und"
 
@@ -30,9 +30,6 @@ _FEATURE_BITS = 17
 _FEATURES = 1 << _FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-# This bounds the weights, which every task holds, at 128 MiB.
-_MAX_LANGUAGES = 256
-
 _CALIBRATION_FOLDS = 10
 _SHARD_EXAMPLES = 2000
 _STEP_EXAMPLES = 8
@@ -55,46 +52,65 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class LanguageClassifier:
-    """The inverse document frequency of each hashed n-gram, and its weight for each language."""
+    """The inverse document frequency of each hashed n-gram, and a row of weights for each of the `features`."""
 
     languages: list[str]
     idf: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
 
+    def inputs(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, row of weights and TF-IDF value of those n-grams in a slice of texts that have weights."""
+        text, feature, value = _tf_idf(strings, self.idf)
+        has_weights = (row := self._rows[feature]) >= 0
+        return text[has_weights], row[has_weights], value[has_weights]
+
     def logits(self, strings: pa.Array) -> np.ndarray:
         """A row for each text of a slice and a column for each language."""
-        text, feature, value = _tf_idf(strings, self.idf)
-        terms = self.weights[feature].T * value
-        return np.stack([np.bincount(text, row, len(strings)) for row in terms], axis=1) / self.temperature
+        text, row, value = self.inputs(strings)
+        sums = [np.bincount(text, weights[row] * value, len(strings)) for weights in self.weights.T]
+        return np.stack(sums, axis=1) / self.temperature
+
+    @cached_property
+    def _rows(self) -> np.ndarray:
+        rows = np.full(_FEATURES, -1)
+        rows[self.features] = np.arange(len(self.features))
+        return rows
 
 
 def train_language_classifier(
-    docs: DataFrame, *, max_examples: int = 16_000, ftrl: Ftrl = Ftrl()
+    docs: DataFrame, *, max_examples: int = 16_000, max_weights: int = 1 << 25, ftrl: Ftrl = Ftrl()
 ) -> LanguageClassifier:
     """Learn `lang` from `text`. Rows without a language or without a letter are ignored.
 
     Document frequencies are counted over all other rows. Weights and temperature are fitted on at most `max_examples`
     documents, drawn evenly from the languages by a hash of `doc_id`. A repeated id is drawn once, and an id that is
     null or has several languages never.
+
+    There may be any number of languages. Each has a weight for every hashed n-gram of the examples, of which there
+    are at most 131,072. Tasks hold all weights, so training fails with a `ValueError` if they would be more than
+    `max_weights`. The default is 128 MiB of them, which is always enough for 256 languages.
     """
     labelled = docs.select("doc_id", "lang", whole_text().alias("text")).where("lang IS NOT NULL")
     known = labelled.groupBy("doc_id").agg(F.min("lang").alias("lang"), F.max("lang").alias("other"))
     known = known.where("lang = other AND doc_id IS NOT NULL").drop("other")
-    sizes = dict(sorted(known.groupBy("lang").count().take(_MAX_LANGUAGES + 1)))
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"At most {_MAX_LANGUAGES} languages can be learned.")
+    known = lookup_join(known, store(known.groupBy("lang").count(), "languages"), ["lang"], ["doc_id"])
     labelled = labelled.where(F.col("text").rlike(_LETTER))
-    crowding = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")] if sizes else 1
-    sample = store(sample_texts(labelled, known, max_examples, crowding), "examples")
+    sample = store(sample_texts(labelled, known, max_examples, F.col("count")), "examples")
     if not (languages := sorted(row.lang for row in sample.select("lang").distinct().collect())):
-        return LanguageClassifier([], np.ones(_FEATURES), np.zeros((_FEATURES, 0)))
+        return LanguageClassifier([], np.ones(_FEATURES), np.zeros(0, np.int64), np.zeros((0, 0)))
+    features = np.flatnonzero(_document_frequencies(sample.select("text"))[0])
+    if len(features) * len(languages) > max_weights:
+        raise ValueError(f"{len(languages)} languages with {len(features)} n-grams need over {max_weights} weights.")
 
-    idf = _inverse_document_frequencies(labelled.select("text"))
+    frequencies, n_texts = _document_frequencies(labelled.select("text"))
+    idf = 1 + np.log((1 + n_texts) / (1 + frequencies))
     label = F.array_position(F.lit(languages), F.col("lang")) - 1
     sample = sample.select(F.xxhash64("doc_id", "lang").alias("draw"), label.alias("label"), "text")
     held_back = hash_bucket(_CALIBRATION_FOLDS, "text") == 0
-    classifier = LanguageClassifier(languages, idf, _fit(sample.where(~held_back), idf, len(languages), ftrl))
+    untrained = LanguageClassifier(languages, idf, features, np.zeros((0, len(languages)), np.float32))
+    classifier = replace(untrained, weights=_fit(sample.where(~held_back), untrained, ftrl))
     return replace(classifier, temperature=_temperature(sample.where(held_back), classifier))
 
 
@@ -103,7 +119,8 @@ def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataF
 
     Only the text is an input, and nothing is shuffled. A text that is null or has no letter is `und` with a score of
     0, as is every text if no language was learned. Ties go to the first language in alphabetical order. Every row
-    gives one row, also if it is repeated or has no id, and other columns are ignored.
+    gives one row, also if it is repeated or has no id, so an empty table gives none. All n-grams of a long text count.
+    Other columns are ignored.
     """
     return map_texts(texts(docs), partial(_predict, classifier=classifier), "lang_pred string, score double")
 
@@ -139,7 +156,9 @@ def _tf_idf(strings: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return text, feature, value / np.sqrt(np.bincount(text, value * value))[text]
 
 
-def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
+def _document_frequencies(rows: DataFrame) -> tuple[np.ndarray, float]:
+    """The number of texts that hold each hashed n-gram, and the number of all texts."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The entry after the last feature counts the texts.
         totals = np.zeros(_FEATURES + 1, np.int64)
@@ -151,16 +170,16 @@ def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
     counted = rows.mapInArrow(count, "feature bigint, n_texts bigint").groupBy("feature").sum("n_texts").toArrow()
     frequencies = np.zeros(_FEATURES + 1)
     frequencies[counted[0].to_numpy()] = counted[1].to_numpy()
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
+    return frequencies[:-1], frequencies[-1]
 
 
-def _fit(examples: DataFrame, idf: np.ndarray, n_languages: int, ftrl: Ftrl) -> np.ndarray:
+def _fit(examples: DataFrame, model: LanguageClassifier, ftrl: Ftrl) -> np.ndarray:
     n_shards = max(math.ceil(examples.count() / _SHARD_EXAMPLES), 1)
     shards = spread(examples.withColumn("shard", F.pmod("draw", F.lit(n_shards))), "shard").groupBy("shard")
-    state = np.zeros((2, _FEATURES, n_languages), np.float32)
+    state = np.zeros((2, len(model.features), len(model.languages)), np.float32)
 
     def descend(shard: pa.Table) -> pa.Table:
-        change = (_ftrl_pass(shard.sort_by("draw"), state.copy(), idf, ftrl) - state).ravel()
+        change = (_ftrl_pass(shard.sort_by("draw"), state.copy(), model, ftrl) - state).ravel()
         return pa.table({"cell": np.flatnonzero(change), "change": change[change != 0]})
 
     for _ in range(ftrl.passes):
@@ -169,12 +188,12 @@ def _fit(examples: DataFrame, idf: np.ndarray, n_languages: int, ftrl: Ftrl) ->
     return ftrl.weights(*state)
 
 
-def _ftrl_pass(examples: pa.Table, state: np.ndarray, idf: np.ndarray, ftrl: Ftrl) -> np.ndarray:
+def _ftrl_pass(examples: pa.Table, state: np.ndarray, model: LanguageClassifier, ftrl: Ftrl) -> np.ndarray:
     """Update `state` with each small batch of examples in turn. A step touches only the features that occur in it."""
     z, n = state
     for step in examples.combine_chunks().to_batches(_STEP_EXAMPLES):
-        text, feature, value = _tf_idf(step["text"], idf)
-        active, column = np.unique(feature, return_inverse=True)
+        text, row, value = model.inputs(step["text"])
+        active, column = np.unique(row, return_inverse=True)
         inputs = np.zeros((len(step), len(active)), np.float32)
         inputs[text, column] = value
         weights = ftrl.weights(z[active], n[active])

@@ -1,7 +1,11 @@
 """Held-out accuracy and calibration, on made-up languages and on the given documents."""
 
+import math
 import random
 import zlib
+from collections import Counter, defaultdict
+from dataclasses import replace
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -66,6 +70,80 @@ def test_the_l1_penalty_makes_the_model_sparse(spark):
     assert 0 < np.count_nonzero(sparse) < np.count_nonzero(dense) / 3
 
 
+def plain_training(examples, languages, ftrl):
+    """The IDF of each n-gram, the weights and the temperature in plain loops, from rows with `draw` and `held_back`."""
+
+    def counted_grams(text):
+        counts = Counter()
+        for gram in (text[start : start + size] for size in (1, 2, 3) for start in range(len(text) - size + 1)):
+            hashed = 0
+            for letter in gram:
+                hashed = (hashed + ord(letter)) * 0x9E3779B1 % 2**32
+            counts[hashed >> 15] += 1
+        return counts
+
+    def vector(text):
+        values = {gram: (1 + math.log(count)) * idf[gram] for gram, count in counted_grams(text).items()}
+        return {gram: value / math.hypot(*values.values()) for gram, value in values.items()}
+
+    def weight(cell):
+        shrunk = math.copysign(max(abs(z[cell]) - ftrl.l1, 0), -z[cell])
+        return shrunk / ((ftrl.beta + math.sqrt(n[cell])) / ftrl.alpha + ftrl.l2)
+
+    def logits(text):
+        return {lang: sum(value * weight((gram, lang)) for gram, value in vector(text).items()) for lang in languages}
+
+    def chances(scores, temperature=1.0):
+        powers = {lang: math.exp(score / temperature) for lang, score in scores.items()}
+        return [(lang, power / sum(powers.values())) for lang, power in powers.items()]
+
+    frequencies = Counter(gram for row in examples for gram in counted_grams(row.text))
+    idf = {gram: 1 + math.log((1 + len(examples)) / (1 + count)) for gram, count in frequencies.items()}
+    z, n = defaultdict(float), defaultdict(float)
+    training = sorted((row for row in examples if not row.held_back), key=lambda row: row.draw)
+    for step in [*batched(training, 8)] * ftrl.passes:
+        gradient = defaultdict(float)
+        for row in step:
+            for lang, chance in chances(logits(row.text)):
+                for gram, value in vector(row.text).items():
+                    gradient[gram, lang] += value * (chance - (lang == row.lang))
+        for cell, slope in gradient.items():
+            z[cell] += slope - (math.sqrt(n[cell] + slope**2) - math.sqrt(n[cell])) / ftrl.alpha * weight(cell)
+            n[cell] += slope**2
+    held_back = [(row.lang, logits(row.text)) for row in examples if row.held_back]
+
+    def loss(temperature):
+        outcomes = ((lang == truth, p) for truth, scores in held_back for lang, p in chances(scores, temperature))
+        return -sum((len(held_back) * is_true + 1) * math.log(p) for is_true, p in outcomes)
+
+    weights = [[weight((gram, lang)) for lang in languages] for gram in sorted(idf)]
+    return idf, weights, min((2 ** (step / 16) for step in range(-96, 97)), key=loss)
+
+
+def test_training_equals_plain_loops(spark):
+    docs, ftrl = labelled(spark, corpus(0, 60)), Ftrl(alpha=0.7, beta=0.9, l1=0.05, l2=0.6, passes=2)
+    drawn = docs.selectExpr("*", "xxhash64(doc_id, lang) AS draw", "pmod(xxhash64(text), 10) = 0 AS held_back")
+    idf, weights, temperature = plain_training(drawn.collect(), list(ALPHABETS), ftrl)
+    trained = train_language_classifier(docs, ftrl=ftrl)
+    assert dict(zip(trained.features.tolist(), trained.idf[trained.features])) == pytest.approx(idf)
+    np.testing.assert_allclose(trained.weights, weights, atol=1e-5)
+    assert trained.temperature == pytest.approx(temperature) and temperature != 1
+
+
+def test_a_tie_goes_to_the_first_language(spark, classifier):
+    undecided = replace(classifier, weights=classifier.weights * 0)
+    assert rows(identify_languages(documents(spark, [(1, "αβγ")]), undecided)) == [(1, "aa", pytest.approx(1 / 3))]
+
+
+def test_three_hundred_languages_are_learned_unless_the_weights_do_not_fit(spark):
+    given = [(n, prose(n, 12, chr(0x4E00 + n % 300) + chr(0x5E00 + n % 300)), f"l{n % 300}") for n in range(1800)]
+    docs = labelled(spark, given[300:])
+    predicted = identify_languages(labelled(spark, given[:300]), train_language_classifier(docs, ftrl=Ftrl(passes=1)))
+    assert rows(predicted, "doc_id", "lang_pred") == [(n, lang) for n, _, lang in given[:300]]
+    with pytest.raises(ValueError, match="300 languages"):
+        train_language_classifier(docs, max_weights=100_000)
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     for given in ([], [(1, "abc", None)], [(1, None, "aa"), (2, "123", "bb")]):
         untrained = train_language_classifier(labelled(spark, given))
