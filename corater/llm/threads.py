@@ -9,25 +9,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corater.functions.parsing import parsed_once
 from corater.llm.corpus import whole_text
-from corater.llm.frames import let, store, store_numbered
-from corater.operators.partitioning import salted_join
+from corater.llm.frames import store, store_numbered
+from corater.llm.quotations import split_segments, without_quotations
+from corater.llm.quote_sources import trace_quotations
+from corater.operators.partitioning import lookup_join
 from corater.operators.ranking import number_rows
 
-_QUOTE_MARKS = r"^[ \t>]*"
-# A line such as "On Monday, Kim wrote:" directly above a quotation.
-_ATTRIBUTION = r"(?md)^.*wrote:[ \t]*\r?\n(?=\s*>)"
-_QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
-_SENTENCE_END = r"[.!?](?!\S)"
-# Stands for the end of a sentence in normalised text.
-_STOP = "\f"
-# Naming a-z first spares most characters the lookup of their category.
-_NO_LETTER_OR_DIGIT = rf"[^a-z{_STOP}\p{{L}}\p{{N}}]"
-
-_PASSAGE = ("conversation", "hash")
-_CANDIDATE = ("message_id", "level", "parent_id", "parent_turn")
-
 # Among this many consecutive messages, a run of direct replies is followed in a single step.
 _RUN_MESSAGES = 4096
 
@@ -35,30 +23,34 @@ _RUN_MESSAGES = 4096
 def thread_messages(messages: DataFrame) -> DataFrame:
     """Link each message of `conv_id`, `turn`, `role`, `text` to the one it answers, and take the quotations out.
 
-    Lines that start with `>` are quoted, one level deeper for each mark. Their sentences and lines are normalised,
-    hashed and joined to the earlier messages of the same conversation that said them. The parent is the message that
-    holds the greatest length of what is quoted at the shallowest `quote_level`. Ties go to a message that was first
-    to say some of it, then to the latest. A message that quotes nothing known answers the one before it, and has a
-    null `quote_level`.
+    Lines that start with `>` outside a code fence are quoted, one level deeper for each mark. Their sentences and
+    lines, or failing that their word shingles, are normalised, hashed and joined to the earlier messages of the same
+    conversation that said them. The parent is the message that holds the greatest length of what is quoted at the
+    shallowest `quote_level`. Ties go to a message that was first to say some of it, then to the latest. A message that
+    quotes nothing known answers the one before it, and has a null `quote_level`.
+
+    A run of quoted lines is taken out, along with a line above it that ends in `wrote:`, only if some of it was said
+    before. Any other quotation is the only copy of its text, and stays.
 
     `message_id` numbers all messages by conversation and turn; `parent_id` and `parent_turn` are null for the first of
     a conversation. A message's first reply continues its branch, and each later one opens a new branch. `branch_id` is
     the message that opens it and `position` counts from there, so in that order every reply follows its parent.
 
     A null text is empty and a null role is kept. Null turns come last, messages with the same turn are ordered by a
-    hash, and a null `conv_id` is one conversation. Repeated rows count once, and other columns are ignored.
+    hash, and a null `conv_id` is one conversation. Repeated rows count once, and other columns are ignored. A long
+    text is parsed whole, in linear time. An empty table gives an empty table.
     """
-    unattributed = parsed_once(text=F.regexp_replace(whole_text(), _ATTRIBUTION, ""))
-    keyed = messages.select(_message_key().alias("message"), "role", unattributed)
-    own_text = F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit(" \t\r\n"))
-    parsed = store_numbered(keyed.withColumns({"passages": _passages(F.col("text")), "text": own_text}), "messages")
+    segments = split_segments(whole_text()).alias("segments")
+    parsed = store_numbered(messages.select(_message_key().alias("message"), "role", segments), "messages")
     distinct = parsed.groupBy("message").agg(F.min("row_id").alias("row_id"))
     numbered = number_rows(distinct, ["message"], "message_id").withColumn("message_id", F.col("message_id") - 1)
-    # The narrow sides are hashed, so passages and texts stream through their shuffles without being sorted.
-    passages = store(parsed.select("row_id", "passages").join(numbered.hint("shuffle_hash"), "row_id"), "passages")
-    parents = store(_with_parents(numbered, _quoted_messages(passages)), "parents")
+    quoted, untraced = trace_quotations(parsed, numbered)
+    parents = store(_with_parents(numbered, quoted), "parents")
     placed = parents.join(_branches(parents), "message_id")
-    threaded = parsed.select("row_id", "role", "text").join(placed.hint("shuffle_hash"), "row_id")
+    own = lookup_join(parsed, untraced, ["row_id"], ["row_id"], "left", size_of=untraced.select(F.explode("untraced")))
+    own = own.select("row_id", "role", without_quotations(F.col("segments"), F.col("untraced")).alias("text"))
+    # The narrow side is hashed, so texts stream through their shuffle without being sorted.
+    threaded = own.join(placed.hint("shuffle_hash"), "row_id")
     links = ["message_id", "parent_id", "parent_turn", "quote_level", "branch_id", "position"]
     return threaded.select("message.conv_id", "message.turn", "role", "text", *links)
 
@@ -91,95 +83,6 @@ def _message_key() -> Column:
     return F.struct("conv_id", F.col("turn").isNull().alias("lacks_turn"), "turn", content.alias("content"))
 
 
-def _passages(text: Column) -> Column:
-    """Quote `level`, `hash` and `length` of a text's lines and sentences, reduced to letters and digits.
-
-    Sentences are taken from paragraphs, so they survive being wrapped anew by whoever quotes them.
-    """
-
-    def parse(line: Column) -> Column:
-        level = F.length(F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", ""))
-        # Spaces are most of what goes, and are far cheaper to remove without a pattern.
-        unspaced = F.replace(F.regexp_replace(line, _SENTENCE_END, _STOP), F.lit(" "))
-        body, is_blank = F.regexp_replace(unspaced, _NO_LETTER_OR_DIGIT, ""), F.btrim(line, F.lit(" \t\r>")) == ""
-        return F.struct(level.alias("level"), is_blank.alias("is_blank"), body.alias("body"))
-
-    def describe(level: Column, bodies: Column) -> Column:
-        lines = F.transform(bodies, lambda body: F.replace(body, F.lit(_STOP)))
-        plain = F.array_union(lines, F.split(F.array_join(bodies, ""), _STOP))
-        return F.transform(
-            F.array_remove(plain, ""),
-            lambda unit: F.struct(level.alias("level"), F.xxhash64(unit).alias("hash"), F.length(unit).alias("length")),
-        )
-
-    def paragraphs(lines: Column) -> Column:
-        def is_edge(place: Column) -> Column:
-            line, above = F.get(lines, place), F.get(lines, place - 1)
-            return ~line["level"].eqNullSafe(above["level"]) | line["is_blank"]
-
-        def between(start: Column, end: Column) -> Column:
-            return let(F.slice(lines, start + 1, end - start), lambda run: describe(run[0]["level"], run["body"]))
-
-        def each(edges: Column) -> Column:
-            return F.zip_with(F.slice(edges, 1, F.size(edges) - 1), F.slice(edges, 2, F.size(edges) - 1), between)
-
-        return let(F.filter(F.sequence(F.lit(0), F.size(lines)), is_edge), each)
-
-    return F.flatten(let(F.transform(F.split(F.lower(text), "\n"), parse), paragraphs))
-
-
-def _quoted_messages(numbered: DataFrame) -> DataFrame:
-    """For each `message_id` that quotes earlier messages, the one of them that it `quoted` most, and the `level`."""
-    conversation = F.xxhash64("message.conv_id").alias("conversation")
-    passages = numbered.select(conversation, "message_id", "message.turn", F.inline("passages"))
-    said = passages.where("level = 0").selectExpr(*_PASSAGE, "message_id AS parent_id", "turn AS parent_turn")
-    first = F.min("parent_id").alias("parent_id"), F.min_by("parent_turn", "parent_id").alias("parent_turn")
-    originals = said.groupBy(*_PASSAGE).agg(*first, F.count("*").alias("n_said"))
-    quotes = passages.where("level > 0").drop("turn")
-    found = salted_join(quotes, originals, _PASSAGE, ["message_id"]).where("parent_id < message_id")
-    is_repeated = F.col("n_said") > 1
-    votes = found.groupBy(*_CANDIDATE).agg(
-        F.sum(F.when(is_repeated, 0).otherwise(F.col("length"))).alias("length"),
-        F.collect_list(F.when(is_repeated, F.struct(*_PASSAGE, "n_said", "length"))).alias("repeated"),
-    )
-    votes = votes.withColumn("shallowest", F.min("level").over(Window.partitionBy("message_id")))
-    votes = store(votes.where("level = shallowest"), "votes")
-    scores = votes.select(*_CANDIDATE, "length", F.lit(True).alias("is_original"))
-    repeated = votes.select("message_id", "level", F.inline("repeated"))
-    if not repeated.isEmpty():
-        scores = _credit_repeated(scores, repeated, said)
-    vote = F.struct("length", "is_original", F.struct("parent_id", "parent_turn").alias("quoted"), "level")
-    return scores.groupBy("message_id").agg(F.max(vote).alias("best")).select("message_id", "best.quoted", "best.level")
-
-
-def _credit_repeated(originals: DataFrame, repeated: DataFrame, said: DataFrame) -> DataFrame:
-    """Credit the `originals` with the `repeated` passages they hold, and add every message that may hold more.
-
-    Such a rival must hold a passage that, together with all commoner ones of the quotation, outweighs the best
-    original. Only those are joined to everybody who said them, so a common signature does not pair everybody up.
-    """
-    repeated = repeated.groupBy("message_id", "level", *_PASSAGE, "n_said").agg(F.sum("length").alias("length"))
-    repeated = store(repeated, "repeated")
-    sayers = salted_join(said, repeated.select(*_PASSAGE).distinct(), _PASSAGE, ["parent_id"], "left_semi")
-    sayers = store(sayers.distinct(), "sayers")
-
-    def credited(candidates: DataFrame) -> DataFrame:
-        wanted = candidates.drop("length").join(repeated, ["message_id", "level"])
-        held = wanted.join(sayers, [*_PASSAGE, "parent_id"], "left_semi").select(*candidates.columns)
-        return candidates.union(held).groupBy(*_CANDIDATE, "is_original").agg(F.sum("length").alias("length"))
-
-    scores = store(credited(originals), "scores")
-    to_beat = scores.groupBy("message_id").agg(F.max("length").alias("to_beat"))
-    commonest_first = Window.partitionBy("message_id").orderBy(F.desc("n_said"), "hash")
-    reaching = repeated.join(to_beat, "message_id").withColumn("reach", F.sum("length").over(commonest_first))
-    telling = store(reaching.where("reach > to_beat"), "telling")
-    if telling.isEmpty():
-        return scores
-    rivals = salted_join(telling, sayers, _PASSAGE, ["message_id"]).where("parent_id < message_id")
-    rivals = rivals.selectExpr(*_CANDIDATE, "0L AS length", "false AS is_original").distinct()
-    return scores.union(credited(rivals))
-
-
 def _with_parents(numbered: DataFrame, quoted: DataFrame) -> DataFrame:
     """Add `parent_id`, `parent_turn` and `quote_level`: of the quoted message, or else of the one before."""
     as_parent = F.struct(F.col("message_id").alias("parent_id"), F.col("message.turn").alias("parent_turn"))

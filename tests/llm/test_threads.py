@@ -5,7 +5,7 @@ import textwrap
 
 import pytest
 
-from corater.llm import format_chats, jobs, thread_messages, threads
+from corater.llm import format_chats, jobs, quote_sources, thread_messages, threads
 from corater.llm.corpus import read_corpus_table
 from tests.comparison import rows
 from tests.llm.corpora import prose, runs_python, with_clashes
@@ -55,7 +55,51 @@ def test_which_quotation_names_the_parent(spark):
     found = threaded(spark, [*messages, (0, 0, "user", "Said elsewhere.")]).where("conv_id = 1")
     links = [(0, None, None), (1, 0, None), (2, 1, 1), (3, 0, 1), (4, 0, 2), (5, 4, None), (6, 5, None)]
     assert rows(found, "turn", "parent_turn", "quote_level") == links
-    assert rows(found.where("turn IN (3, 5)"), "text") == [("1 > 0",), ("Inline.\r\nThe longer wins.",)]
+    assert rows(found.where("turn IN (3, 5)"), "text") == [(messages[5][-1],), ("Inline.\r\nThe longer wins.",)]
+
+
+def test_own_text_is_never_taken_for_a_quotation(spark):
+    own = [
+        "1 + 1\nWhat does that give?",
+        "Try it:\n```python\n>>> 1 + 1\n2\n```\n~~~\n> What does that give?\n~~~",
+        "Here is the script I wrote:\n> ./count --all\nRun it.",
+        "````\n```\n> Run it.",
+    ]
+    reply = f"Kim wrote:\n\n> What does that give?\n{own[2]}\nLee wrote:\n> Try it:"
+    found = threaded(spark, conversation(*own, reply))
+    expected = [*((turn, None, text) for turn, text in enumerate(own)), (4, 1, own[2])]
+    assert rows(found, "turn", "quote_level", "text") == expected
+
+
+def test_trimmed_quotations_and_chinese_sentences_find_their_message(either_spark):
+    texts = [
+        "We should move the launch to Friday because the build is still red.",
+        "今天天气很好。我们去公园散步吧！你觉得怎么样？",
+        "Something else.",
+        "> ... because the build\n> is still\nIt is green now.",
+        "> 我们去公园散步吧！\n好的。",
+        "> 天气很好\n是的。",
+        "> > Something else.\n> is green now\nGood.",
+        "> Somebody once said that the build is never done.",
+    ]
+    found = threaded(either_spark, conversation(*texts)).where("turn > 2")
+    links = [(3, 0, 1, "It is green now."), (4, 1, 1, "好的。"), (5, 1, 1, "是的。"), (6, 3, 1, "Good.")]
+    assert rows(found, "turn", "parent_turn", "quote_level", "text") == [*links, (7, 6, None, texts[7])]
+
+
+def test_twice_the_messages_of_common_phrases_make_at_most_twice_the_candidates(spark, monkeypatch):
+    draw, phrases, n_rows, join = random.Random(0), [prose(n, 3) for n in range(6)], [], quote_sources.salted_join
+
+    def counted_join(*arguments):
+        n_rows[-1] += (joined := join(*arguments)).count()
+        return joined
+
+    monkeypatch.setattr(quote_sources, "salted_join", counted_join)
+    texts = ["> {}.\n> {}.\n{}.\n{}.".format(*draw.sample(phrases, 4)) for _ in range(200)]
+    for n_rounds in (1, 2):
+        n_rows.append(0)
+        threaded(spark, conversation(*phrases, *texts * n_rounds))
+    assert n_rows[1] <= 2 * n_rows[0] < 20 * 400
 
 
 def test_a_shared_signature_counts_for_every_message_that_has_it(spark):
@@ -65,7 +109,8 @@ def test_a_shared_signature_counts_for_every_message_that_has_it(spark):
     assert rows(found, "turn", "parent_turn") == [(3, 0), (4, 1), (5, 2)]
 
 
-def test_the_parent_holds_most_of_a_quotation_of_common_sentences(either_spark):
+def test_the_parent_holds_most_of_a_quotation_of_common_sentences(either_spark, monkeypatch):
+    monkeypatch.setattr(quote_sources, "_STRETCH_MESSAGES", 7)
     draw, sentences = random.Random(0), [prose(n, 3).replace(" ", "") for n in range(12)]
     own, quoted = ([draw.sample(sentences, 3) for _ in range(50)] for _ in range(2))
 
