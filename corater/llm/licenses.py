@@ -77,7 +77,7 @@ def scan_licenses(
     containment: 1 for a phrase, 0 if nothing is found.
 
     A null or empty text has no words and empty labels. Every row gives one row, also if it is repeated or has no id,
-    and other columns are ignored.
+    so an empty table gives none. Every block of a long text is scanned. Other columns are ignored.
     """
     words = {wording: _WORD.findall(wording.encode().lower()) for wording in (*phrases, *templates)}
     if not 0 < threshold <= 1 or block_words < 2 or not all(words.values()):

@@ -72,7 +72,7 @@ def find_repeats(docs: DataFrame, *, min_bytes: int = 100, max_group: int = 4096
 
     A null text is empty, and texts shorter than `min_bytes` keep everything. A null id comes after all others.
     Rows equal in id and text are one document and each get its result; different texts under one id are ordered by
-    a hash. Other columns are ignored.
+    a hash. A long text is searched whole. Other columns are ignored, and an empty table gives an empty table.
     """
     found = _with_spans(docs, min_bytes, max_group)
     kept = let(F.col("text").cast("binary"), lambda data: _outside(data, F.col("spans")))

@@ -36,8 +36,8 @@ def near_duplicates(
     `shard_size` fingerprints at most; the result does not depend on that.
 
     A text with too few words is one shingle. A null or blank one has fingerprint zero and links like any other.
-    Every row gives one row, also if repeated. A null id never names a component, unless it has no other. Other
-    columns are ignored.
+    Every row gives one row, also if repeated. A null id never names a component, unless it has no other. All
+    shingles of a long text count. Other columns are ignored, and an empty table gives an empty table.
     """
     prints, components = _components(docs, shingle_words, max_distance, seed, shard_size)
     labelled = salted_join(prints, components, ["fingerprint"], ["key"])

@@ -21,7 +21,8 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     Counts equal those of the `tokenizers` library without added special tokens; a special string inside a text
     is one token. A null or empty text has no tokens. Every row gives one row, also if it is repeated or has no
-    id, and other columns are ignored.
+    id, so an empty table gives none. A long text is counted whole; a long run of letters without a space is slow,
+    since it takes a round for each distinct merge. Other columns are ignored.
     """
     _require_byte_level_bpe(json.loads(tokenizer_json))
     sized = texts(docs).withColumn("n_bytes", F.octet_length("text").cast("bigint"))

@@ -1,8 +1,9 @@
 """Packed pieces put together again give the tokenizer's ids, and the curve keeps similar documents together."""
 
 import json
+import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, product
 
 import numpy as np
@@ -54,6 +55,22 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
     assert set(np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1)) == {1}
 
 
+def test_documents_follow_the_curve_through_their_projected_counts(spark, tokenizer_json):
+    texts = {number: prose(number % 70, 20) for number in range(100)}
+    draw, n_ids = np.random.default_rng(0), max(Tokenizer.from_str(tokenizer_json).get_vocab().values()) + 1
+    slots, projection = draw.integers(512, size=n_ids, dtype=np.int16), draw.standard_normal((512, 4))
+
+    def curve_key(ids):
+        counts = Counter(slots[token] for token in ids)
+        point = sum(math.sqrt(count / len(ids)) * projection[slot] for slot, count in counts.items())
+        return hilbert_keys(np.array([[int(32767 / (1 + math.exp(-value))) for value in point]]), 15)[0]
+
+    keys = {doc_id: curve_key(ids[:-1]) for doc_id, ids in library_ids(tokenizer_json, texts).items()}
+    pieces = pack_documents(documents(spark, texts.items()), tokenizer_json, length=100).where("start = 0")
+    packed = [doc_id for *_, doc_id in rows(pieces, "sequence_id", "offset", "doc_id")]
+    assert packed == sorted(texts, key=lambda doc_id: (keys[doc_id], doc_id))
+
+
 @pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, jobs.COUNTING_TOKENIZER])
 def test_odd_and_long_texts_come_back_whole(spark, name):
     texts = dict(enumerate([*ODD_TEXTS, prose(0, 60_000), "same", "same"])) | {None: "no id"}
