@@ -42,10 +42,10 @@ class LogTable:
     """A table that changes by numbered commits, each of which takes effect once or not at all.
 
     A commit writes only its own rows, so its cost follows the batch and not the table. `fold` turns the rows of
-    several commits, each marked with its `commit_no`, into rows that stand for them; without it commits simply
-    append. When a read would take over `max_folders` folders, the whole table is folded into a snapshot, so a read
-    is one snapshot and the commits after it. Files are sorted by `sort_by`, which lets filters on that column skip
-    most of them.
+    several commits, each marked with its `commit_no`, into rows that stand for them. When a read would take over
+    `max_folders` folders, the table is folded into a snapshot, so a read is one snapshot and the commits after it.
+    Without a `fold`, commits simply append and no row is ever written again. Files are sorted by `sort_by`, which
+    lets filters on that column skip most of them.
     """
 
     def __init__(
@@ -61,7 +61,7 @@ class LogTable:
         self.path = path
         self.max_folders = max_folders
         self._schema = StructType.fromDDL(f"{schema}, commit_no bigint")
-        self._fold = fold or (lambda rows: rows)
+        self._fold = fold
         self._sort_by = sort_by
 
     def has(self, number: int) -> bool:
@@ -79,7 +79,7 @@ class LogTable:
         if number < self.next_number(default=number):
             raise ValueError(f"Commit {number} cannot follow the higher ones of {self.path}.")
         self._write(rows, f"commit={number}", number)
-        if len(runs := self._runs()) > self.max_folders:
+        if self._fold and len(runs := self._runs()) > self.max_folders:
             # Without rebalancing, many small files would stay many.
             snapshot = self._fold(self._scan(runs)).hint("rebalance", *filter(None, [self._sort_by]))
             self._write(snapshot, f"commits={self._first_number()}..{number}", number)
@@ -101,7 +101,7 @@ class LogTable:
             rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return self._fold(rows).select(*self._schema.names[:-1])
+        return (self._fold(rows) if self._fold else rows).select(*self._schema.names[:-1])
 
     def _runs(self, before: int | None = None) -> list[str]:
         """The folders of the last complete snapshot below `before` and of the commits in between."""

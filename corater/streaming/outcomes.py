@@ -2,34 +2,38 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corater.functions.arithmetic import floor_divide
 from corater.functions.instants import micros, micros_between, period_number
 from corater.operators.ratings import PAIR, dated_ratings, names_pair, tagged_union
-from corater.sources.stored import KeyedTable, LogTable
+from corater.sources.folders import children
+from corater.sources.stored import KeyedTable
 from corater.sources.workspace import materialize, scratch_path
 from corater.streaming.job import StreamJob, replay, touches
 
 MAX_DELAY = timedelta(hours=24)
 
 _CELL = [*PAIR, "period"]
+_MOMENT = "user_id bigint, item_id bigint, period bigint, at timestamp, is_rating boolean, id bigint"
+_STRETCH_PERIODS = 14
 
 
 class ImpressionOutcomes(StreamJob):
     """Matches ratings with impressions, and revises a match when a closer impression arrives late.
 
-    Both streams go into one `timeline`, whose rows carry the number of their `period` of `MAX_DELAY`.
+    Both streams go into one timeline, whose rows carry the number of their `period` of `MAX_DELAY`. It is plain
+    Parquet with a folder for each stretch of periods, and is only appended to. Copies of a row change no match, so a
+    batch that is repeated after a stop may append its rows again.
     """
 
     inputs = ("impressions", "rating_events")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        moments = "user_id bigint, item_id bigint, period bigint, at timestamp, is_rating boolean, id bigint"
         matches = "event_id bigint, impression_id bigint, user_id bigint, item_id bigint, delay_seconds bigint"
-        self.timeline = LogTable(spark, f"{path}/timeline", moments, sort_by="period")
+        self.timeline_path = f"{path}/timeline"
         self.matches = KeyedTable(spark, f"{path}/matches", matches, ["event_id"])
 
     def prepare(self, impressions: DataFrame, events: DataFrame) -> DataFrame:
@@ -43,12 +47,20 @@ class ImpressionOutcomes(StreamJob):
         # An older rating that comes without its period before gets its right match again, or keeps it.
         neighbour = F.col("period") + F.when(F.col("is_rating"), -1).otherwise(1)
         cells = batch.select(*PAIR, F.explode(F.array("period", neighbour)).alias("period")).distinct()
-        if (in_periods := touches(cells.select("period"), "period", "period")) is None:
+        if batch.isEmpty() or self.matches.has(batch_id):
             return
-        self.timeline.commit(batch_id, batch.distinct())
-        moments = self.timeline.read(matching=cells, where=in_periods)
+        added = batch.distinct().select("*", _stretch()).hint("rebalance", "stretch")
+        added.sortWithinPartitions("stretch", "period").write.parquet(self.timeline_path, "append", "stretch")
+        moments = self.timeline(cells.select("period")).join(cells, _CELL, "left_semi")
         self.matches.upsert(batch_id, latest_showings(moments).distinct())
 
+    def timeline(self, periods: DataFrame) -> DataFrame:
+        """The rows around one or more `period`s. The folders of other stretches are not even listed."""
+        wanted = {f"stretch={number}" for (number,) in periods.select(_stretch()).distinct().collect()}
+        names = wanted.intersection(children(self.spark, self.timeline_path))
+        rows = self.spark.read.schema(_MOMENT).parquet(*(f"{self.timeline_path}/{name}" for name in names))
+        return rows.where(touches(periods, "period", "period"))
+
     def result(self) -> DataFrame:
         return self.matches.read()
 
@@ -84,3 +96,7 @@ def stream_impression_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows: `event_id`, `impression_id`, `user_id`, `item_id`, `delay_seconds`.
     """
     return replay(ImpressionOutcomes(spark, scratch_path(spark, "outcomes")), data_dir)
+
+
+def _stretch() -> Column:
+    return floor_divide(F.col("period"), _STRETCH_PERIODS).alias("stretch")

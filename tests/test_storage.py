@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -33,6 +34,10 @@ def changes_frame(spark, *changes):
     return spark.createDataFrame(typed, table_schema("rating_changes"))
 
 
+def each_once(frame):
+    return frame.drop("commit_no").distinct()
+
+
 def failing(frame):
     return frame.where(F.raise_error("lost the cluster").cast("boolean"))
 
@@ -73,8 +78,16 @@ def test_merged_commits_shorten_reads_without_changing_them(spark, tmp_path):
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"commits=0..3", "commit=4"}
 
 
-def test_an_appended_table_stays_in_few_folders_without_much_rewriting(spark, tmp_path):
+def test_an_appended_table_writes_each_row_once(spark, tmp_path):
     table = LogTable(spark, str(tmp_path), "id bigint", max_folders=4)
+    for number in range(100):
+        table.commit(number, spark.range(number, number + 1, numPartitions=1))
+    assert rows(table.read()) == [(number,) for number in range(100)]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 100
+
+
+def test_a_folding_table_stays_in_few_folders_without_much_rewriting(spark, tmp_path):
+    table = LogTable(spark, str(tmp_path), "id bigint", each_once, max_folders=4)
     for number in range(24):
         table.commit(number, spark.range(number, number + 1, numPartitions=1))
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
@@ -87,7 +100,7 @@ def test_a_read_is_one_snapshot_and_the_commits_after_it(spark, tmp_path):
     def folders(frame):
         return {Path(file).parent.name for file in frame.inputFiles()}
 
-    table = LogTable(spark, str(tmp_path), "id bigint", max_folders=3)
+    table = LogTable(spark, str(tmp_path), "id bigint", each_once, max_folders=3)
     for number in range(-1, 7):
         table.commit(number, spark.range(number, number + 1, numPartitions=1))
     (tmp_path / "commits=-1..6").mkdir()

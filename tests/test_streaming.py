@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -111,16 +112,20 @@ def test_a_batch_reads_no_more_as_history_grows(spark, tmp_path, monkeypatch, ki
     session.conf.set("parquet.page.row.count.limit", "100")
     weights = session.createDataFrame([(1, 2, 0.5)], "item_a bigint, item_b bigint, weight double")
     job = kind(session, str(tmp_path), *[weights] * (kind is LiveLists))
-    read, apply = LogTable.read, job.apply
+    read, timeline, apply = LogTable.read, ImpressionOutcomes.timeline, job.apply
     for table in vars(job).values():
         if isinstance(table, LogTable):
             table.max_folders = 3
 
-    def measured_read(table, before=None, matching=None, where=None):
-        scan = table._scan(runs := table._runs(before)).where(where)
+    def measured(scan):
         scan.collect()
         metrics = scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
-        batches[-1].update(rows=metrics.apply("numOutputRows").value(), folders=len(runs))
+        folders = {file.rpartition("/")[0] for file in scan.inputFiles()}
+        batches[-1].update(rows=metrics.apply("numOutputRows").value(), folders=len(folders))
+        return scan
+
+    def measured_read(table, before=None, matching=None, where=None):
+        measured(table._scan(table._runs(before)).where(where))
         return read(table, before, matching, where)
 
     def measured_apply(batch, batch_id):
@@ -133,10 +138,12 @@ def test_a_batch_reads_no_more_as_history_grows(spark, tmp_path, monkeypatch, ki
         write_rows(tmp_path / "rating_events", "rating_events", [*events, event(-week, item=week)], f"week-{week}")
     write_rows(tmp_path / "impressions", "impressions", [])
     monkeypatch.setattr(LogTable, "read", measured_read)
+    monkeypatch.setattr(ImpressionOutcomes, "timeline", lambda *arguments: measured(timeline(*arguments)))
     monkeypatch.setattr(job, "apply", measured_apply)
     query = job.start(*(str(tmp_path / name) for name in job.inputs), files_per_batch=1)
     query.awaitTermination()
     assert len(batches) == 10
     # A batch reads its own rows and at most two pages of each folder, where the history comes to over 1,000 rows.
     assert max(batch["rows"] for batch in batches) <= 700 and max(batch["folders"] for batch in batches) <= 3
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("timeline/*/*.parquet")) <= 10 * 101
     assert all("rocksdb" in str(state.customMetrics) for state in query.lastProgress.stateOperators)
