@@ -30,6 +30,15 @@ def cooccurrence(ratings: DataFrame, anchors: DataFrame | None = None, *, by: Se
     return _as_counts(_pair_totals(ratings, by, F.lit(1), F.lit(1), anchors))
 
 
+def cooccurrence_matrix(ratings: DataFrame, items: np.ndarray) -> np.ndarray:
+    """`cooccurrence` as a square matrix over a `small_catalog` that includes all rated items."""
+    cells = _sum_in_matrices(pack_histories(ratings, USER, F.lit(1)), F.lit(1), items).toArrow()
+    item_a, item_b, total = (column.to_numpy() for column in cells.columns)
+    counts = np.zeros((len(items), len(items)))
+    counts[np.searchsorted(items, item_a), np.searchsorted(items, item_b)] = total
+    return counts
+
+
 def repeated_cooccurrence(tallied: DataFrame, by: Sequence[str] = USER) -> DataFrame:
     """`cooccurrence` of rows that stand for `n_lines` repeats each. As that can pass 64 bits, `cnt` is a double."""
     totals = _pair_totals(tallied, by, F.col("n_lines").cast("double"), F.lit(1), None)

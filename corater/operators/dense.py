@@ -49,8 +49,15 @@ class HistoryBlock(NamedTuple):
 def small_catalog(rows: DataFrame) -> np.ndarray | None:
     """The distinct `item_id`s in ascending order; None if there are none, or too many for a dense matrix."""
     limit = MAX_DENSE_ITEMS.of(rows)
-    items = rows.select("item_id").distinct().limit(limit + 1).toArrow()["item_id"]
-    return np.sort(items.to_numpy()) if 0 < len(items) <= limit else None
+    items = sorted(item for (item,) in rows.select("item_id").distinct().take(limit + 1))
+    return np.array(items, np.int64) if 0 < len(items) <= limit else None
+
+
+def cosine_matrix(items: np.ndarray, counts: np.ndarray) -> ItemMatrix:
+    """The cosines, in single precision, of a co-occurrence matrix whose diagonal holds each item's raters."""
+    raters = np.maximum(counts.diagonal(), 1)
+    cosines = (counts / np.sqrt(np.outer(raters, raters))).astype(np.float32)
+    return ItemMatrix(items, cosines.astype(np.float64), counts > 0)
 
 
 def small_matrix(cells: DataFrame, wanted: DataFrame, complete: bool = False) -> ItemMatrix | None:

@@ -77,6 +77,7 @@ def map_scores(
     schema: str,
     *,
     blocked: DataFrame | None = None,
+    keep_rated: bool = False,
     long_output: bool = False,
 ) -> DataFrame:
     """Score every owner's history and return the rows that `emit` makes of each task's blocks.
@@ -95,12 +96,13 @@ def map_scores(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrix = ItemMatrix(*shared.value)
-        return emit(_score_block(matrix, block) for block in history_blocks(batches, matrix.items))
+        return emit(score_block(matrix, block, keep_rated) for block in history_blocks(batches, matrix.items))
 
     return histories.mapInArrow(score, schema)
 
 
-def _score_block(model: ItemMatrix, block: HistoryBlock) -> ScoreBlock:
+def score_block(model: ItemMatrix, block: HistoryBlock, keep_rated: bool = False) -> ScoreBlock:
+    """Score some histories. An owner's `blocked` items are not offered, nor the rated ones unless `keep_rated`."""
     owners = block.owners
     scores = np.zeros((len(owners), len(model.items)), dtype=np.float32)
     offered = np.zeros(scores.shape, dtype=bool)
@@ -108,7 +110,7 @@ def _score_block(model: ItemMatrix, block: HistoryBlock) -> ScoreBlock:
         for rows, columns, ratings in block.by_length():
             scores[rows] = (ratings[:, None, :] @ model.values[columns])[:, 0]
             offered[rows] = model.stored[columns].any(axis=1)
-    offered[block.row, block.column] = False
+    offered[block.row, block.column] &= keep_rated
     if "blocked" in owners.column_names:
         blocked = owners["blocked"]
         offered[blocked.value_parent_indices(), np.searchsorted(model.items, blocked.flatten())] = False

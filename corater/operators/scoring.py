@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.arithmetic import single_precision
-from corater.operators.dense import small_matrix
+from corater.operators.dense import ItemMatrix, small_matrix
 from corater.operators.dense_scoring import ScoreBlock, best_cells, cell_schema, map_scores
 from corater.operators.partitioning import fits_broadcast, lookup_join, salted_join, spread_groups
 from corater.operators.ranking import rank_within
@@ -22,6 +22,7 @@ from corater.operators.ratings import USER
 from corater.operators.stripes import leading_sums
 from corater.operators.tiled_scoring import complete_scores
 from corater.operators.tiles import group_pieces
+from corater.sources.lists import BatchStep
 
 
 def partial_products(weights: DataFrame, ratings: DataFrame, by: Sequence[str] = USER) -> DataFrame:
@@ -61,26 +62,43 @@ def rank_unseen(
     every_item: DataFrame | None = None,
     blocked: DataFrame | None = None,
     depth: str | None = None,
+    finish: BatchStep | None = None,
 ) -> DataFrame:
     """Each owner's candidates with `score` and `rnk`. A list's rows come together, in rank order.
 
     Candidates are the unrated items to which a weight leads from a rated one. Given `every_item`, which
     must include the rated items, all of them are candidates, and score 0 without such a weight. `blocked`
     holds `item_id` and some of the `by` columns, and withholds those items from the matching owners.
-    `depth` names one of the `by` columns that limits the length of each owner's list.
+    `depth` names one of the `by` columns that limits the length of each owner's list. `finish` turns each task's lists
+    into what is returned instead.
     """
     model = small_matrix(weights, ratings) if every_item is None else small_matrix(weights, every_item, complete=True)
-    if model is None:
-        if every_item is not None:
-            scores = complete_scores(ratings, weights, every_item, by, top_k if blocked is None else None)
-        elif top_k is not None and len(by) == 1 and blocked is None:
-            scores = _unseen_scores(_leading_products(weights, ratings, by, top_k), ratings, by)
-        else:
-            scores = joined_candidates(ratings, weights, by)
-        if blocked is not None:
-            scores = scores.join(blocked, blocked.columns, "left_anti").select(*scores.columns)
-        lists = rank_items(scores, top_k, by)
-        return lists.where(F.col("rnk") <= F.col(depth)) if depth else lists
+    if model is not None:
+        return rank_by_matrix(ratings, model, top_k, by=by, blocked=blocked, depth=depth, finish=finish)
+    if every_item is not None:
+        scores = complete_scores(ratings, weights, every_item, by, top_k if blocked is None else None)
+    elif top_k is not None and len(by) == 1 and blocked is None:
+        scores = _unseen_scores(_leading_products(weights, ratings, by, top_k), ratings, by)
+    else:
+        scores = joined_candidates(ratings, weights, by)
+    if blocked is not None:
+        scores = scores.join(blocked, blocked.columns, "left_anti").select(*scores.columns)
+    lists = rank_items(scores, top_k, by)
+    lists = lists.where(F.col("rnk") <= F.col(depth)) if depth else lists
+    return lists.mapInArrow(*finish) if finish else lists
+
+
+def rank_by_matrix(
+    ratings: DataFrame,
+    model: ItemMatrix,
+    top_k: int | None = None,
+    *,
+    by: Sequence[str] = USER,
+    blocked: DataFrame | None = None,
+    depth: str | None = None,
+    finish: BatchStep | None = None,
+) -> DataFrame:
+    """`rank_unseen` with the model of a small catalog, which is broadcast."""
 
     def emit(blocks: Iterator[ScoreBlock]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
@@ -88,20 +106,26 @@ def rank_unseen(
             wanted = place < block.owners[depth].to_numpy()[row] if depth else slice(None)
             yield block.rows(row[wanted], column[wanted], rnk=place[wanted] + 1)
 
-    schema = cell_schema(ratings, by, "rnk bigint")
-    return map_scores(ratings, model, by, emit, schema, blocked=blocked, long_output=top_k is None)
+    apply, schema = finish or BatchStep(iter, cell_schema(ratings, by, "rnk bigint"))
+    return map_scores(
+        ratings, model, by, lambda blocks: apply(emit(blocks)), schema, blocked=blocked, long_output=top_k is None
+    )
+
 
+def candidate_scores(ratings: DataFrame, weights: DataFrame, *, keep_rated: bool = False) -> DataFrame:
+    """The users' candidates of `rank_unseen` with their `score`, for callers that need no ranks.
 
-def candidate_scores(ratings: DataFrame, weights: DataFrame) -> DataFrame:
-    """The users' candidates of `rank_unseen` with their `score`, for callers that need no ranks."""
+    `keep_rated` also scores a user's own items, where a weight leads to them.
+    """
     model = small_matrix(weights, ratings)
     if model is None:
-        return joined_candidates(ratings, weights)
+        scores = score_items(partial_products(weights, ratings)).withColumn("score", single_precision(F.col("score")))
+        return scores if keep_rated else exclude_seen(scores, ratings)
 
     def emit(blocks: Iterator[ScoreBlock]) -> Iterator[pa.RecordBatch]:
         return (block.rows(*np.nonzero(block.offered)) for block in blocks)
 
-    return map_scores(ratings, model, USER, emit, cell_schema(ratings, USER), long_output=True)
+    return map_scores(ratings, model, USER, emit, cell_schema(ratings, USER), keep_rated=keep_rated, long_output=True)
 
 
 def rank_of_target(ratings: DataFrame, weights: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corater.concurrency import together
 from corater.operators.ratings import dated_ratings, dedupe_ratings, is_usable, tally_ratings, usable_ratings
 from corater.operators.similarity import highest_per_pair
 from corater.sources.archive import archived_stage
@@ -90,5 +91,12 @@ def load_weights_folder(spark: SparkSession, path: str, on_malformed: OnMalforme
     return materialize(highest_per_pair(read_stage(spark, path, WEIGHTS, on_malformed), "weight"), "weights")
 
 
+def load_scoring_inputs(spark: SparkSession, ratings_path: str, weights_path: str) -> list[DataFrame]:
+    """`load_item_ratings` and `load_weights_folder`, side by side."""
+    return together(
+        spark, lambda: load_item_ratings(spark, ratings_path), lambda: load_weights_folder(spark, weights_path)
+    )
+
+
 def _report(dataset: str, n_skipped: int) -> None:
     logger.info("Skipped %d malformed or unusable rows of the %s.", n_skipped, dataset)

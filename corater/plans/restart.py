@@ -2,15 +2,16 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corater.concurrency import for_each, together
+from corater.concurrency import for_each
 from corater.operators.ratings import tagged_union
-from corater.operators.scoring import rank_unseen
+from corater.operators.scoring import exclude_seen, rank_items, rank_unseen
 from corater.operators.similarity import Policy
 from corater.plans.exchange import index_stage
-from corater.plans.inputs import load_item_ratings, load_weights_folder
+from corater.plans.inputs import load_item_ratings, load_scoring_inputs
 from corater.plans.stages import (
     write_cooccurrence,
     write_cosine_weights,
@@ -20,8 +21,18 @@ from corater.plans.stages import (
 )
 from corater.sources.archive import restore
 from corater.sources.folders import is_complete
-from corater.sources.layouts import COOCCURRENCE, ITEM_RATINGS, LAYOUTS, RECOMMENDATIONS, SCORES, USER_VECTORS, WEIGHTS
-from corater.sources.text import read_lists, write_lists
+from corater.sources.layouts import (
+    COOCCURRENCE,
+    ITEM_RATINGS,
+    LAYOUTS,
+    MODEL_SCORES,
+    RECOMMENDATIONS,
+    SCORES,
+    USER_VECTORS,
+    WEIGHTS,
+)
+from corater.sources.lists import read_lists, write_lists
+from corater.sources.text import read_stage
 from corater.sources.workspace import scratch_path
 
 logger = logging.getLogger(__name__)
@@ -43,7 +54,8 @@ def run_stages(
     """Compute the stages that `work_path` still lacks, one subfolder each, and return their names.
 
     With a catalog the lists are complete; without one they hold only items that share a rater with the user's.
-    `ordered` writes every stage in key order. The scores of all items, rated ones too, are stored if `keep_scores`.
+    `ordered` writes every stage in key order. With `keep_scores`, the scores of all items, rated ones too, are a stage
+    of their own and the lists are ranked from it. Either way, ratings and weights are multiplied once.
 
     A finished stage is read, never recomputed; a half-written one is replaced, never read. An error in
     a stage ends the run. A work folder belongs to one input and one set of options: take a new one for others.
@@ -54,8 +66,11 @@ def run_stages(
     vectors, counts, ratings, weights, scores, lists = (f"{work_path}/{stage}" for stage in STAGES)
 
     def rank() -> None:
-        inputs = together(spark, lambda: load_item_ratings(spark, ratings), lambda: load_weights_folder(spark, weights))
-        write_lists(rank_unseen(*inputs), lists, ordered=ordered)
+        if keep_scores:
+            unseen = exclude_seen(read_stage(spark, scores, MODEL_SCORES), load_item_ratings(spark, ratings))
+            write_lists(rank_items(unseen), lists, ordered=ordered)
+        else:
+            write_lists(partial(rank_unseen, *load_scoring_inputs(spark, ratings, weights)), lists, ordered=ordered)
 
     steps: dict[str, Callable[[], object]] = {
         vectors: lambda: write_user_vectors(spark, ratings_path, vectors, dedupe=policy == "standard"),

@@ -11,7 +11,7 @@ from corater.concurrency import together
 from corater.functions.arithmetic import single_precision
 from corater.operators.cooccurrence import vector_cooccurrence
 from corater.operators.ratings import PAIR, dedupe_ratings, item_ratings, user_vectors
-from corater.operators.scoring import exclude_seen, partial_products, rank_items, score_items
+from corater.operators.scoring import candidate_scores, exclude_seen, partial_products, rank_items, score_items
 from corater.operators.similarity import (
     Policy,
     cosine_similarity,
@@ -20,11 +20,12 @@ from corater.operators.similarity import (
     highest_per_pair,
     item_support,
 )
-from corater.plans.inputs import load_item_ratings, load_weights_folder
+from corater.plans.inputs import load_scoring_inputs
 from corater.sources.archive import restore
 from corater.sources.layouts import (
     COOCCURRENCE,
     ITEM_RATINGS,
+    MODEL_SCORES,
     PARTIALS,
     RECOMMENDATIONS,
     SCORES,
@@ -91,9 +92,13 @@ def write_cosine_weights(
 def write_partial_products(
     spark: SparkSession, ratings_path: str, weights_path: str, output_path: str, *, ordered: bool = False
 ) -> DataFrame:
-    """Multiply every stored item rating by every stored weight that leaves its item."""
-    partials = _products(spark, ratings_path, weights_path)
-    _write(partials, output_path, PARTIALS, ordered)
+    """Multiply every stored item rating by every stored weight that leaves its item.
+
+    A line does not name its `source_item`, so the join runs once into a table that serves both text and result.
+    """
+    ratings, weights = load_scoring_inputs(spark, ratings_path, weights_path)
+    partials = materialize(partial_products(weights, ratings), "partials")
+    write_stage(order_for_export(partials, PARTIALS) if ordered else partials, output_path, PARTIALS)
     return partials
 
 
@@ -108,9 +113,9 @@ def write_model_scores(
     spark: SparkSession, ratings_path: str, weights_path: str, output_path: str, *, ordered: bool = False
 ) -> DataFrame:
     """Score stored item ratings with stored weights in one step, so that the partial products are never stored."""
-    scores = score_items(_products(spark, ratings_path, weights_path))
-    _write(scores.withColumn("score", single_precision(F.col("score"))), output_path, SCORES, ordered)
-    return read_stage(spark, output_path, SCORES)
+    scores = candidate_scores(*load_scoring_inputs(spark, ratings_path, weights_path), keep_rated=True)
+    _write(scores, output_path, MODEL_SCORES, ordered)
+    return read_stage(spark, output_path, MODEL_SCORES)
 
 
 def write_ranked_scores(spark: SparkSession, scores_path: str, ratings_path: str, output_path: str) -> DataFrame:
@@ -193,13 +198,6 @@ def filter_and_rank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_ranked_scores(spark, scores_path, ratings_path, scratch_path(spark, "lists"))
 
 
-def _products(spark: SparkSession, ratings_path: str, weights_path: str) -> DataFrame:
-    ratings, weights = together(
-        spark, lambda: load_item_ratings(spark, ratings_path), lambda: load_weights_folder(spark, weights_path)
-    )
-    return partial_products(weights, ratings)
-
-
 def _write(rows: DataFrame, path: str, layout: Layout, ordered: bool, compression: str = "gzip") -> None:
     """A range sort reads its input twice, so rows to be ordered are stored first."""
     arranged = order_for_export(materialize(rows, layout.name), layout) if ordered else rows

@@ -125,6 +125,12 @@ class _Weights(_PairKeyedCells):
         return F.when(value == 0, "0").when(value == 1, "1").otherwise(super()._spell(value))
 
 
+class _ModelScores(_PairKeyedCells):
+    """Scores that a run stored for itself, and must rank even where they overflowed."""
+
+    may_overflow = True
+
+
 class _Lists(_Cells):
     """Users in byte order of their id text; the order of a user's lines is the rank."""
 
@@ -140,6 +146,7 @@ COOCCURRENCE = _PairKeyedCells("cooccurrence", ("item_a", "item_b", "cnt"), (":"
 WEIGHTS = _Weights("weights", ("item_a", "item_b", "weight"), (":", "\t"), "float", ":")
 PARTIALS = _PairKeyedCells("partials", ("user_id", "item_id", "contribution"), ("\t", ","), "double", ",")
 SCORES = _PairKeyedCells("scores", ("user_id", "item_id", "score"), ("\t", ","), "double", ",")
+MODEL_SCORES = _ModelScores(**vars(SCORES))
 RECOMMENDATIONS = _Lists("recommendations", ("user_id", "item_id", "score"), ("\t", ","), "float")
 
 LAYOUTS = {

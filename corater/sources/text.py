@@ -1,18 +1,14 @@
 """Ratings files, catalog files and stage folders as DataFrames, and back."""
 
-from collections.abc import Iterator
 from typing import Literal
 
-import numpy as np
-import pyarrow as pa
-from pyarrow import csv
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corater.functions.arithmetic import is_finite
 from corater.functions.parsing import parse_integer, parse_number, parsed_once
 from corater.sources.folders import file_size, replace_folder
-from corater.sources.layouts import LAYOUTS, RECOMMENDATIONS, Layout
+from corater.sources.layouts import LAYOUTS, Layout
 from corater.sources.workspace import materialize
 
 OnMalformed = Literal["fail", "drop"]
@@ -28,9 +24,6 @@ _AS_LINES = {"sep": "|", "lineSep": "\n", "maxRecordsPerFile": "0", **_FAST_GZIP
 
 _FEW_FILES = 64
 _LARGE_GZIP_BYTES = 1 << 20
-_WHOLE_FILE_BYTES = 1 << 23
-
-_LIST_ENTRY = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float32()})
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -130,70 +123,41 @@ def write_stage(
     compression: str = "gzip",
     single_file: bool = False,
     verify: bool = False,
-) -> None:
+) -> DataFrame | None:
     """Replace the folder at `path` with the rows as lines, in the order in which they come.
 
     `single_file` serves readers that take only one file. It makes one task write everything, so it is
     for small results only. `verify` reads the folder back, and fails unless it parses to exactly these rows.
+    The rows that passed that check are returned from a stored table, so using them parses nothing again.
     """
-    layout, spark, written = _layout(layout), rows.sparkSession, Observation()
-    row_hash = F.hash(*layout.values())
-    if verify:
-        rows = rows.withColumn("row_hash", row_hash).observe(written, F.sum("row_hash").alias("digest"))
-    lines = rows.select(layout.line())
+    layout, spark, written, parsed = _layout(layout), rows.sparkSession, Observation(), Observation()
+    lines = (_with_digest(rows, layout, written) if verify else rows).select(layout.line())
     replace_folder(lines.coalesce(1) if single_file else lines, path, "csv", compression=compression, **_AS_LINES)
-    if verify:
-        read_back = read_lists(spark, path) if layout is RECOMMENDATIONS else read_stage(spark, path, layout, "drop")
-        if read_back.agg(F.sum(row_hash)).first()[0] != written.get["digest"]:
-            raise RuntimeError(f"The files in {path} do not read back as the rows that were written.")
+    if not verify:
+        return None
+    checked = materialize(_with_digest(read_stage(spark, path, layout, "drop"), layout, parsed), layout.name)
+    check_read_back(path, written, parsed)
+    return checked
 
 
-def write_lists(
-    lists: DataFrame, path: str, *, ordered: bool = False, single_file: bool = False, verify: bool = False
-) -> DataFrame:
-    """Write the lists of `rank_unseen`, and return their rows from storage so that nothing is scored twice.
+def write_lines(
+    lines: DataFrame, path: str, compression: str = "gzip", single_file: bool = False, file_rows: int = 0
+) -> None:
+    """Replace the folder at `path` with the one string column of `lines`, at most `file_rows` to a file unless 0."""
+    options = {"compression": compression, "maxRecordsPerFile": str(file_rows), **_FAST_GZIP}
+    replace_folder(lines.coalesce(1) if single_file else lines, path, "text", **options)
 
-    `ordered` and `single_file` sort the users, which takes a stored copy. Otherwise the text is the only copy.
-    """
-    if ordered or single_file:
-        lists = materialize(lists, "lists")
-        write_stage(order_for_export(lists, RECOMMENDATIONS), path, RECOMMENDATIONS, "gzip", single_file, verify)
-        return lists
-    # Lines do not spell the rank. If nothing used it, the optimizer would drop the sort behind it.
-    write_stage(lists.where("rnk > 0"), path, RECOMMENDATIONS, verify=verify)
-    return read_lists(lists.sparkSession, path)
 
+def check_read_back(path: str, written: Observation, parsed: Observation) -> None:
+    """Fail unless the digests agree that were taken while a folder was written and while it was parsed."""
+    if parsed.get != written.get:
+        raise RuntimeError(f"The files in {path} do not read back as the rows that were written.")
 
-def read_lists(spark: SparkSession, path: str) -> DataFrame:
-    """The lists that `write_lists` wrote without sorting the users, with their `rnk`. Nothing is shuffled.
 
-    Such a list lies in one gzip file, which one task reads from its start, so the order of its lines is the rank.
-    A few small files are handed to the parser whole, which is much quicker than line by line.
-    """
-    files = spark.read.text(path).inputFiles()
-    are_small = len(files) <= _FEW_FILES and all(file_size(spark, file) <= _WHOLE_FILE_BYTES for file in files)
-    texts = spark.read.text(path, wholetext=are_small)
-    return texts.mapInArrow(_list_entries, "user_id bigint, item_id bigint, score double, rnk bigint")
-
-
-def write_lines(lines: DataFrame, path: str, compression: str = "gzip", single_file: bool = False) -> None:
-    """Replace the folder at `path` with the one string column of `lines`."""
-    replace_folder(lines.coalesce(1) if single_file else lines, path, "text", compression=compression, **_FAST_GZIP)
-
-
-def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parse and rank texts of one or more lines. They were written here, so a failing cast is check enough."""
-    reading = csv.ReadOptions(column_names=_LIST_ENTRY.names, use_threads=False)
-    converting = csv.ConvertOptions(column_types=_LIST_ENTRY, null_values=[])
-    last_user, last_rank = 0, 0
-    for text in filter(None, ("\n".join(batch["value"].to_numpy(zero_copy_only=False)).strip() for batch in batches)):
-        lines = pa.BufferReader(text.encode().replace(b"\t", b","))
-        for entries in csv.read_csv(lines, reading, convert_options=converting).to_batches():
-            (users, items, scores), place = (column.to_numpy() for column in entries.columns), np.arange(len(entries))
-            list_start = np.maximum.accumulate(np.where(users != np.append(last_user, users[:-1]), place, -last_rank))
-            ranks = place - list_start + 1
-            last_user, last_rank = users[-1], ranks[-1]
-            yield pa.record_batch({"user_id": users, "item_id": items, "score": scores.astype(float), "rnk": ranks})
+def _with_digest(rows: DataFrame, layout: Layout, digest: Observation) -> DataFrame:
+    """The same rows, whose hashes are added up as they pass."""
+    hashed = rows.withColumn("row_hash", F.hash(*layout.values()))
+    return hashed.observe(digest, F.sum("row_hash").alias("digest")).drop("row_hash")
 
 
 def _layout(layout: Layout | str) -> Layout:

@@ -4,6 +4,7 @@ import gzip
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 # User 4 has a tie, item 104 shares no rater, and user 10 sorts differently as text.
@@ -39,6 +40,11 @@ def as_lists(recommendations: DataFrame) -> dict[int, list[tuple[int, float]]]:
     return lists
 
 
+def counted(frame: DataFrame, n_rows: Accumulator) -> DataFrame:
+    """The same rows, which add to the accumulator every time that they are computed."""
+    return frame.mapInArrow(lambda batches: (n_rows.add(len(batch)) or batch for batch in batches), frame.schema)
+
+
 def write_file(path: Path, lines) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines))

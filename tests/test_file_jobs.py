@@ -13,7 +13,7 @@ from corater.sources.layouts import ITEM_RATINGS, SCORES
 from corater.sources.stored import LogTable
 from corater.sources.text import read_numbered_lines, read_stage
 from tests.comparison import rows
-from tests.examples import CATALOG, RATING_LINES, files_in, lines_in, write_file
+from tests.examples import CATALOG, RATING_LINES, counted, files_in, lines_in, write_file
 
 CANDIDATE_LINES = ["1\t103,5.035534", "3\t102,3.4142137", "4\t102,1.0606601", "4\t103,1.0606601"]
 
@@ -106,13 +106,34 @@ def test_a_restart_keeps_finished_stages_and_redoes_a_half_written_one(spark, tm
     assert restart.run_stages(spark, ratings_path, str(work)) == []
 
 
-@pytest.mark.parametrize("policy", ["legacy", "standard"])
-def test_a_restarted_run_with_a_catalog_equals_the_unstaged_job(spark, tmp_path, policy):
-    ratings = write_file(tmp_path / "ratings.csv", [*RATING_LINES, "1,101,1.0", "2,10,3"])
+def test_a_staged_run_ranks_the_scores_that_it_stored(either_spark, tmp_path, ratings_path):
+    work = tmp_path / "work"
+    restart.run_stages(either_spark, ratings_path, str(work), keep_scores=True, stop_after="scores")
+    write_file(work / "scores" / "part-99999", ["10\t101,7.0"])
+    assert restart.run_stages(either_spark, ratings_path, str(work), keep_scores=True) == ["recommendations"]
+    assert sorted(lines_in(work / "recommendations")) == sorted([*CANDIDATE_LINES, "10\t101,7.0"])
+    assert "4\t101,1.5" in lines_in(work / "scores")
+
+
+@pytest.mark.parametrize("ordered", [False, True])
+def test_partial_products_are_joined_once(spark, tmp_path, monkeypatch, ordered):
+    n_joined, multiply = spark.sparkContext.accumulator(0), stages.partial_products
+    monkeypatch.setattr(stages, "partial_products", lambda *inputs: counted(multiply(*inputs), n_joined))
+    ratings = write_file(tmp_path / "by_item", ["1\t7:2.0", "1\t8:3.0"])
+    weights = write_file(tmp_path / "weights", ["1:1\t1", "1:2\t0.5"])
+    partials = stages.write_partial_products(spark, ratings, weights, str(tmp_path / "out"), ordered=ordered)
+    assert rows(partials) == [(7, 1, 1, 2.0), (7, 1, 2, 1.0), (8, 1, 1, 3.0), (8, 1, 2, 1.5)]
+    assert len(lines_in(tmp_path / "out")) == n_joined.value == 4
+
+
+@pytest.mark.parametrize(("policy", "keep_scores"), [("legacy", False), ("standard", False), ("legacy", True)])
+def test_a_restarted_run_with_a_catalog_equals_the_unstaged_job(spark, tmp_path, policy, keep_scores):
+    ratings = write_file(tmp_path / "ratings.csv", [*RATING_LINES, "1,101,1.0", "2,10,3", "5,101,1e39"])
     catalog, work = write_file(tmp_path / "catalog.csv", [101, 102, 102, 104, 105, 10]), str(tmp_path / "work")
     options = {"policy": policy, "ordered": True}
     for stop_after in ("cooccurrence", None):
-        restart.run_stages(spark, ratings, work, catalog_path=catalog, stop_after=stop_after, **options)
+        staging = {"catalog_path": catalog, "keep_scores": keep_scores, "stop_after": stop_after}
+        restart.run_stages(spark, ratings, work, **staging, **options)
     batch.write_recommendations(spark, ratings, catalog, str(tmp_path / "out"), **options)
     assert lines_in(tmp_path / "work" / "recommendations") == lines_in(tmp_path / "out") != []
 

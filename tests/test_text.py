@@ -2,13 +2,13 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from corater import rank_items
 from corater.sources import text
 from corater.sources.layouts import SCORES
 from tests.comparison import rows
-from tests.examples import lines_in, write_file
+from tests.examples import counted, lines_in, write_file
 
 ACCEPTED = {
     "1\t102\t3.0": (1, 102, 3.0),
@@ -116,12 +116,13 @@ def test_verification_notices_a_value_that_the_layout_cannot_read(spark, tmp_pat
         text.write_stage(scores, str(tmp_path), SCORES, verify=True)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
-def test_lists_read_back_with_their_ranks(large_scale_spark, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(text, "_WHOLE_FILE_BYTES", whole_file_bytes)
-    score = "double(float(CASE id WHEN 0 THEN 1e39 WHEN 1 THEN -1e39 ELSE power(id % 7 - 3, 21) / 3e5 END)) AS score"
-    lists = rank_items(large_scale_spark.range(1000).selectExpr("id DIV 150 AS user_id", "id AS item_id", score))
-    assert rows(text.write_lists(lists, str(tmp_path), verify=True)) == rows(lists)
+@pytest.mark.parametrize("layout", [SCORES, "recommendations"])
+def test_a_verified_write_reads_each_line_once_however_its_rows_are_used(spark, tmp_path, monkeypatch, layout):
+    n_read, read = spark.sparkContext.accumulator(0), DataFrameReader.text
+    monkeypatch.setattr(DataFrameReader, "text", lambda reader, path: counted(read(reader, path), n_read))
+    scores = spark.range(30).selectExpr("id AS user_id", "5L AS item_id", "1.5D AS score")
+    checked = text.write_stage(scores, str(tmp_path), layout, verify=True)
+    assert rows(checked, *scores.columns) == rows(scores) and checked.count() == n_read.value == 30
 
 
 def test_unknown_options_are_refused(spark, tmp_path):
