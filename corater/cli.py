@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corater.plans import (
     audits,
+    backfill,
     batch,
+    campaigns,
     estimates,
     evaluation,
     exchange,
@@ -35,7 +37,8 @@ from corater.streaming import models, outcomes, ratings, sessions, trends
 
 _JOB_MODULES = (
     *(batch, restart, stages, ingestion, exchange, summaries, item_models, purchases, lists, audits, migration),
-    *(maintenance, evaluation, graphs, estimates, training, ratings, models, trends, sessions, outcomes),
+    *(campaigns, maintenance, backfill, evaluation, graphs, estimates, training),
+    *(ratings, models, trends, sessions, outcomes),
 )
 
 _STREAMS = {

@@ -50,6 +50,12 @@ def cosine_model(ratings: DataFrame, by: Sequence[str] = USER) -> DataFrame:
     return cosine_similarity(cooccurrence(ratings, by=by), item_raters(ratings))
 
 
+def cosines_towards(ratings: DataFrame, targets: DataFrame) -> DataFrame:
+    """The part of the `cosine_model` whose `item_b` is among the `item_id`s of `targets`. No other pair is kept."""
+    outward = cosine_similarity(cooccurrence(ratings, targets), item_raters(ratings))
+    return outward.selectExpr("item_b AS item_a", "item_a AS item_b", "cnt", "weight")
+
+
 def dense_similarity(counts: DataFrame, catalog: DataFrame, policy: Policy = "standard") -> DataFrame:
     """The weight matrix completed over all items that are counted or listed.
 

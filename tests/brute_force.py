@@ -3,12 +3,13 @@
 `check_<job>` takes the job's result as a pandas DataFrame and the folder of the tables it ran on.
 """
 
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from corater.plans import batch_sql
+from corater.plans import batch_sql, inputs_sql
 from corater.plans.inputs_sql import EVENT_RATINGS, TEST_FROM, statement
 from tests.comparison import run_sql
 
@@ -325,3 +326,21 @@ def check_learn_suspect_raters(result, data_dir):
     assert np.isfinite(result.score).all()
     assert result.is_suspect.mean() <= 0.03
     return result.is_suspect.mean()
+
+
+def serial_allocation(offers, quota):
+    """The offers of user, item and score that one pass from the best to the worst makes."""
+    made, n_made = {}, Counter()
+    for user, item, score in sorted(offers, key=lambda offer: (-offer[2], *offer[:2])):
+        if user not in made and n_made[item] < quota:
+            made[user] = (user, item, score, quota)
+            n_made[item] += 1
+    return sorted(made.values())
+
+
+def check_allocate_offers(result, data_dir):
+    possible = "SELECT user_id, item_id, score FROM lists JOIN titles USING (item_id) WHERE featured AND score > 0"
+    lists = EVENT_RATINGS, inputs_sql.cosines(), inputs_sql.ranked()
+    offers = run_sql(statement(*lists, possible), data_dir).to_pandas()
+    quota = -(-offers.user_id.nunique() // offers.item_id.nunique())
+    assert sorted(result.itertuples(index=False)) == serial_allocation(offers.itertuples(index=False), quota)

@@ -64,6 +64,22 @@ GRADES = {1: (1, 2, 3), 2: (1, 3, 2), 3: (5, 5, 5), 4: (9, 1)}
 COUNTS = ["1:1\t2", "2:2\t3", "2:2\t3", "1:2\t3", "2:1\t3", "2:1\t1", "1:3\t0", "cut"]
 
 CASES = {
+    # W(1, 3) is R, and the unrated item 20 has weight 1 with both. As text, 10 precedes 2 and 20 precedes 3.
+    "build_stage_folders": Case(
+        [
+            *(("cooccurrence", 1, 1, 2, 3), ("cooccurrence", 3, 3, 2, 2)),
+            *(("item_ratings", 1, 1, 2, 6), ("item_ratings", 3, 3, 1, 1)),
+            *(("recommendations", 2, 2, 2, 4 + 4 * R), ("recommendations", 10, 1, 1, 3)),
+            *(("scores", 2, 4, 3, 8 + 4 * R), ("scores", 10, 1, 3, 6 + 3 * R)),
+            *(("user_vectors", 2, 1, 1, 4), ("user_vectors", 10, 2, 1, 3)),
+            *(("weights", 1, 1, 3, 2 + R), ("weights", 3, 6, 3, 2 + R), ("weights", 20, 4, 2, 2)),
+        ],
+        tables={
+            "rating_lines": lines("ratings", ["2,1,4", "10,1,2", "10,3,1"]),
+            "catalog_lines": list(enumerate(["1", "3", "20"])),
+        },
+    ),
+    "choose_starter_titles": Case([(1, 101, 4, 4, 0.8), (2, 104, 1, 1, 1.0)]),
     "pearson_similarity": Case(
         [(1, 2, 3, 0.5), (1, 3, 3, None), (2, 3, 3, None)],
         tables=events((1, [(user, item, float(grade)) for item in GRADES for user, grade in enumerate(GRADES[item])])),
