@@ -48,7 +48,8 @@ def cut_into_pieces(turns: DataFrame, order: Sequence[str], piece_turns: int) ->
     """
     if piece_turns < 1:
         raise ValueError("A piece must hold at least one turn.")
-    uncut = {"piece": F.lit(0).cast("bigint")}
+    # The optimizer would fold a literal out of some partition keys but not others, and shuffle again for each.
+    uncut = {"piece": F.col("conv_id").bitwiseAND(0)}
     long = store(turns.groupBy("conv_id").count().where(F.col("count") >= piece_turns).drop("count"), "long-ids")
     if long.isEmpty():
         return Pieces(turns.withColumns(uncut), None)
