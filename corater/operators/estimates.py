@@ -29,16 +29,22 @@ def rater_estimates(sketches: DataFrame) -> DataFrame:
     return sketches.unionByName(overall).select("item_id", "period", F.theta_sketch_estimate("sketch").alias("raters"))
 
 
-def sketched_cosines(ratings: DataFrame, sketch_bits: int = _SKETCH_BITS, n_hashes: int = 96) -> DataFrame:
+def sketched_cosines(
+    ratings: DataFrame, sketch_bits: int = _SKETCH_BITS, n_hashes: int = 96, skipped_share: float = 0.02
+) -> DataFrame:
     """An estimated cosine `weight` for the pairs `item_a` < `item_b` that look similar, without pairing any history.
 
     Each item gets two signatures of a fixed size. Items are compared if they agree in one of `n_hashes` MinHash
     values, which at a cosine of 0.25 fails for one pair in fifty at the very worst. Their common raters are then
     estimated from sketches of all their raters, which keep the `2 ** sketch_bits` smallest hashes.
+
+    A history of the whole catalog would make all items agree. So the raters with the longest histories get no MinHash
+    values as long as they are under `skipped_share` of an item's, too few to make it similar to any other. At 0,
+    everybody does.
     """
     sketch = F.theta_sketch_agg("user_id", sketch_bits).alias("sketch")
     items = materialize(ratings.groupBy("item_id").agg(F.count("*").alias("n_raters"), sketch), "sketches")
-    buckets = materialize(_min_hashes(ratings, n_hashes), "buckets")
+    buckets = materialize(_min_hashes(ratings, n_hashes, skipped_share), "buckets")
     pairs = spread(cooccurrence(buckets, by=["bucket"]).where("item_a < item_b"), *ITEM_PAIR)
     hashes = items.select(each_number_below(F.length("sketch") / 8))
     for own, other in ("ab", "ba"):
@@ -48,20 +54,16 @@ def sketched_cosines(ratings: DataFrame, sketch_bits: int = _SKETCH_BITS, n_hash
     return pairs.select(*ITEM_PAIR, (common / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("weight"))
 
 
-def _min_hashes(ratings: DataFrame, n_hashes: int) -> DataFrame:
-    """Each item's MinHash values as `bucket`s.
-
-    A history of the whole catalog would bring all items into one bucket. So the raters with the longest histories
-    do not take part as long as they are under 2% of an item's, too few to make it similar to any other.
-    """
+def _min_hashes(ratings: DataFrame, n_hashes: int, skipped_share: float) -> DataFrame:
+    """Each item's MinHash values as `bucket`s."""
     sized = ratings.join(history_sizes(ratings), "user_id")
     minima = F.expr(f"array({', '.join(f'min(xxhash64({seed}, user_id))' for seed in range(n_hashes))})")
     classes = sized.groupBy("item_id", F.floor(F.log2("n_items")).alias("length_class"))
     classes = classes.agg(F.count("*").alias("n"), minima.alias("minima"))
     item = Window.partitionBy("item_id")
     share = F.sum("n").over(item.orderBy(F.desc("length_class"))) / F.sum("n").over(item)
-    telling = classes.withColumn("share", share).where("share >= 0.02").select("item_id", F.posexplode("minima"))
-    return telling.groupBy("item_id", "pos").agg(F.min("col").alias("bucket"))
+    telling = classes.withColumn("share", share).where(F.col("share") >= skipped_share)
+    return telling.select("item_id", F.posexplode("minima")).groupBy("item_id", "pos").agg(F.min("col").alias("bucket"))
 
 
 def heavy_pairs(ratings: DataFrame, min_share: float) -> DataFrame:

@@ -23,13 +23,16 @@ def approx_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return rater_estimates(sketches)
 
 
-def approx_similarity(spark: SparkSession, data_dir: str, min_weight: float = 0.15) -> DataFrame:
+def approx_similarity(
+    spark: SparkSession, data_dir: str, min_weight: float = 0.15, skipped_share: float = 0.02
+) -> DataFrame:
     """The strongly similar item pairs, with cosines estimated from small signatures of each item's raters.
 
     Rows: `item_a` < `item_b`, `weight`. The signatures depend on the user ids alone, so a rerun gives the same
-    rows.
+    rows. `skipped_share` is that of `sketched_cosines`.
     """
-    return sketched_cosines(event_ratings(spark, data_dir)).where(F.col("weight") >= min_weight)
+    cosines = sketched_cosines(event_ratings(spark, data_dir), skipped_share=skipped_share)
+    return cosines.where(F.col("weight") >= min_weight)
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str, min_share: float = 0.00025) -> DataFrame:
