@@ -137,9 +137,11 @@ def _unpack(batches: Batches) -> Batches:
 
 def _digest(entries: pa.RecordBatch) -> int:
     """The sum of a signed 32-bit hash of each entry, which does not depend on how the entries are cut into blocks."""
-    score_bits = entries["score"].cast(pa.float32()).view(pa.uint32())
+    scores = entries["score"].to_numpy().astype(np.float32)
+    # Text does not keep the sign of a NaN.
+    scores[np.isnan(scores)] = np.nan
     hashes = np.zeros(len(entries), np.uint64)
-    for column in (entries["user_id"], entries["rnk"], entries["item_id"], score_bits):
-        hashes = (hashes ^ column.to_numpy().astype(np.uint64)) * _MULTIPLIER
+    for column in (entries["user_id"], entries["rnk"], entries["item_id"], scores.view(np.uint32)):
+        hashes = (hashes ^ np.asarray(column).astype(np.uint64)) * _MULTIPLIER
         hashes ^= hashes >> 32
     return int(((hashes * _MULTIPLIER).view(np.int64) >> 32).sum())

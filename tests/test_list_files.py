@@ -1,7 +1,9 @@
 """Writing ranked lists and reading them back. The corrupted lines are made up for the tests."""
 
 import gzip
+import math
 
+import pyarrow as pa
 import pytest
 
 from corater import rank_items, read_stage
@@ -38,6 +40,14 @@ def test_files_are_bounded_and_in_order_but_cut_no_list(spark, tmp_path, small_f
     assert users == [[user] * 150 for user in (10, 11, 12, 13, 8, 9)]
 
 
+def test_scores_without_a_plain_spelling_keep_their_digest():
+    scores = [-math.nan, 2.0**100, 2.0**-140, -0.0]
+    entries = pa.record_batch({"user_id": [-1] * 4, "item_id": [5, 6, 7, 8], "score": scores, "rnk": [1, 2, 3, 4]})
+    (block,) = lists._spell([entries])
+    (parsed,) = lists._parse([pa.record_batch({"path": ["part-0"], "content": block["line"].cast(pa.binary())})])
+    assert block["line"][0].as_py().startswith("-1\t5,NaN\n") and lists._digest(parsed) == block["digest"][0].as_py()
+
+
 def test_verified_lists_are_parsed_once_however_they_are_used(spark, tmp_path, monkeypatch):
     n_fetched, files = spark.sparkContext.accumulator(0), lists._files
     monkeypatch.setattr(lists, "_files", lambda *arguments: counted(files(*arguments), n_fetched))
