@@ -95,9 +95,17 @@ def pack_histories(rows: DataFrame, by: Sequence[str], value: Column, partitions
     Rows are shuffled before they are collected, since partial lists would be no smaller. They go by the
     first column of `by` alone, so that a preceding join on it makes the shuffle unnecessary.
     """
-    entry = F.struct("item_id", value.cast("double").alias("value"))
     by_owner = rows.repartition(partitions, by[0]) if partitions else rows.repartition(by[0])
-    return by_owner.groupBy(*by).agg(F.collect_list(entry).alias("entries"))
+    return by_owner.groupBy(*by).agg(_entries(value))
+
+
+def pack_in_order(rows: DataFrame, by: Sequence[str], value: Column, key: Column, partitions: int) -> DataFrame:
+    """`pack_histories` with the owners ascending by `key` through all partitions, still in one shuffle.
+
+    Finding the ranges reads `rows` a second time, so they should be stored.
+    """
+    ranged = rows.withColumn("owner_key", key).repartitionByRange(partitions, "owner_key")
+    return ranged.groupBy("owner_key", *by).agg(_entries(value)).sortWithinPartitions("owner_key").drop("owner_key")
 
 
 def history_blocks(batches: Iterable[pa.RecordBatch], items: np.ndarray) -> Iterator[HistoryBlock]:
@@ -113,3 +121,7 @@ def history_blocks(batches: Iterable[pa.RecordBatch], items: np.ndarray) -> Iter
             yield HistoryBlock(
                 histories.drop_columns("entries"), *np.divmod(cells, len(items)), np.bincount(cell_of_entry, values)
             )
+
+
+def _entries(value: Column) -> Column:
+    return F.collect_list(F.struct("item_id", value.cast("double").alias("value"))).alias("entries")

@@ -5,10 +5,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.operators.dense import HistoryBlock, ItemMatrix, history_blocks, is_among, pack_histories
+from corater.operators.dense import HistoryBlock, ItemMatrix, history_blocks, is_among, pack_histories, pack_in_order
 from corater.operators.partitioning import lookup_join, parallelism
 from corater.operators.ranking import falling_keys
 from corater.sources.workspace import materialize
@@ -79,19 +79,25 @@ def map_scores(
     blocked: DataFrame | None = None,
     keep_rated: bool = False,
     long_output: bool = False,
+    owner_order: Column | None = None,
 ) -> DataFrame:
     """Score every owner's history and return the rows that `emit` makes of each task's blocks.
 
-    The ratings are shuffled once, by owner. `long_output` says that `emit` makes far more rows than that.
+    The ratings are shuffled once, by owner. `long_output` says that `emit` makes far more rows than that. Given an
+    `owner_order`, that shuffle sorts the owners by it, so what is emitted is in order without being shuffled itself.
     """
     known = ratings.where(is_among(model.items))
-    histories = pack_histories(known, by, F.col("rating"), parallelism(known) if long_output else None)
+    if owner_order is None:
+        histories = pack_histories(known, by, F.col("rating"), parallelism(known) if long_output else None)
+    else:
+        histories = pack_in_order(known, by, F.col("rating"), owner_order, parallelism(known))
     if blocked is not None:
         key = [name for name in blocked.columns if name != "item_id"]
         blocked = materialize(blocked.where(is_among(model.items)), "blocked")
         lists = blocked.groupBy(*key).agg(F.collect_set("item_id").alias("blocked"))
         histories = lookup_join(histories, lists, key, by, "left", size_of=blocked)
         histories = histories.select(*by, "entries", F.coalesce("blocked", F.array()).alias("blocked"))
+        histories = histories if owner_order is None else histories.orderBy(owner_order)
     shared = ratings.sparkSession.sparkContext.broadcast(tuple(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,7 +85,7 @@ def rank_unseen(
         scores = scores.join(blocked, blocked.columns, "left_anti").select(*scores.columns)
     lists = rank_items(scores, top_k, by)
     lists = lists.where(F.col("rnk") <= F.col(depth)) if depth else lists
-    return lists.mapInArrow(*finish) if finish else lists
+    return finish.on(lists, "rnk") if finish else lists
 
 
 def rank_by_matrix(
@@ -106,26 +106,34 @@ def rank_by_matrix(
             wanted = place < block.owners[depth].to_numpy()[row] if depth else slice(None)
             yield block.rows(row[wanted], column[wanted], rnk=place[wanted] + 1)
 
-    apply, schema = finish or BatchStep(iter, cell_schema(ratings, by, "rnk bigint"))
-    return map_scores(
-        ratings, model, by, lambda blocks: apply(emit(blocks)), schema, blocked=blocked, long_output=top_k is None
-    )
+    apply, schema, order = finish or BatchStep(iter, cell_schema(ratings, by, "rnk bigint"))
+    options = {"blocked": blocked, "long_output": top_k is None, "owner_order": order}
+    return map_scores(ratings, model, by, lambda blocks: apply(emit(blocks)), schema, **options)
 
 
-def candidate_scores(ratings: DataFrame, weights: DataFrame, *, keep_rated: bool = False) -> DataFrame:
+def candidate_scores(
+    ratings: DataFrame, weights: DataFrame, *, keep_rated: bool = False, finish: BatchStep | None = None
+) -> DataFrame:
     """The users' candidates of `rank_unseen` with their `score`, for callers that need no ranks.
 
-    `keep_rated` also scores a user's own items, where a weight leads to them.
+    `keep_rated` also scores a user's own items, where a weight leads to them. `finish` is that of `rank_unseen`; if it
+    orders the users, each one's items follow in the order of their id text.
     """
     model = small_matrix(weights, ratings)
     if model is None:
         scores = score_items(partial_products(weights, ratings)).withColumn("score", single_precision(F.col("score")))
-        return scores if keep_rated else exclude_seen(scores, ratings)
+        scores = scores if keep_rated else exclude_seen(scores, ratings)
+        return finish.on(scores, F.col("item_id").cast("string")) if finish else scores
+    apply, schema, order = finish or BatchStep(iter, cell_schema(ratings, USER))
+    columns = np.argsort(model.items if order is None else model.items.astype(str))
 
     def emit(blocks: Iterator[ScoreBlock]) -> Iterator[pa.RecordBatch]:
-        return (block.rows(*np.nonzero(block.offered)) for block in blocks)
+        for block in blocks:
+            row, place = np.nonzero(block.offered[:, columns])
+            yield block.rows(row, columns[place])
 
-    return map_scores(ratings, model, USER, emit, cell_schema(ratings, USER), keep_rated=keep_rated, long_output=True)
+    options = {"keep_rated": keep_rated, "long_output": True, "owner_order": order}
+    return map_scores(ratings, model, USER, lambda blocks: apply(emit(blocks)), schema, **options)
 
 
 def rank_of_target(ratings: DataFrame, weights: DataFrame) -> DataFrame:

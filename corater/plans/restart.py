@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corater.concurrency import for_each
 from corater.operators.ratings import tagged_union
-from corater.operators.scoring import exclude_seen, rank_items, rank_unseen
+from corater.operators.score_runs import rank_runs
+from corater.operators.scoring import rank_unseen
 from corater.operators.similarity import Policy
 from corater.plans.exchange import index_stage
 from corater.plans.inputs import load_item_ratings, load_scoring_inputs
@@ -24,20 +25,19 @@ from corater.sources.folders import is_complete
 from corater.sources.layouts import (
     COOCCURRENCE,
     ITEM_RATINGS,
-    LAYOUTS,
     MODEL_SCORES,
     RECOMMENDATIONS,
     SCORES,
     USER_VECTORS,
     WEIGHTS,
 )
-from corater.sources.lists import read_lists, write_lists
-from corater.sources.text import read_stage
+from corater.sources.lists import read_lists, read_score_runs, write_lists
 from corater.sources.workspace import scratch_path
 
 logger = logging.getLogger(__name__)
 
-STAGES = tuple(layout.name for layout in (USER_VECTORS, COOCCURRENCE, ITEM_RATINGS, WEIGHTS, SCORES, RECOMMENDATIONS))
+_LAYOUTS = (USER_VECTORS, COOCCURRENCE, ITEM_RATINGS, WEIGHTS, MODEL_SCORES, RECOMMENDATIONS)
+STAGES = tuple(layout.name for layout in _LAYOUTS)
 
 
 def run_stages(
@@ -67,10 +67,10 @@ def run_stages(
 
     def rank() -> None:
         if keep_scores:
-            unseen = exclude_seen(read_stage(spark, scores, MODEL_SCORES), load_item_ratings(spark, ratings))
-            write_lists(rank_items(unseen), lists, ordered=ordered)
+            ranking = partial(rank_runs, read_score_runs(spark, scores), load_item_ratings(spark, ratings))
         else:
-            write_lists(partial(rank_unseen, *load_scoring_inputs(spark, ratings, weights)), lists, ordered=ordered)
+            ranking = partial(rank_unseen, *load_scoring_inputs(spark, ratings, weights))
+        write_lists(ranking, lists, ordered=ordered)
 
     steps: dict[str, Callable[[], object]] = {
         vectors: lambda: write_user_vectors(spark, ratings_path, vectors, dedupe=policy == "standard"),
@@ -115,5 +115,5 @@ def build_stage_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     options = {"catalog_path": catalog_path, "policy": "legacy", "ordered": True, "keep_scores": True}
     run_stages(spark, ratings_path, work_path, **options, stop_after=WEIGHTS.name)
     run_stages(spark, ratings_path, work_path, **options)
-    indexes = for_each(spark, lambda stage: index_stage(spark, f"{work_path}/{stage}", LAYOUTS[stage]), STAGES)
+    indexes = for_each(spark, lambda layout: index_stage(spark, f"{work_path}/{layout.name}", layout), _LAYOUTS)
     return tagged_union(dict(zip(STAGES, indexes, strict=True)), "folder")

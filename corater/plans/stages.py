@@ -4,10 +4,11 @@ Every `write_*` function skips malformed lines, replaces its output folder and r
 that do not always write in the order of their layout's key do so if `ordered`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.concurrency import together
 from corater.functions.arithmetic import single_precision
 from corater.operators.cooccurrence import vector_cooccurrence
 from corater.operators.ratings import PAIR, dedupe_ratings, item_ratings, user_vectors
@@ -33,6 +34,7 @@ from corater.sources.layouts import (
     WEIGHTS,
     Layout,
 )
+from corater.sources.lists import write_score_blocks
 from corater.sources.text import order_for_export, read_catalog, read_ratings, read_stage, write_stage
 from corater.sources.workspace import materialize, scratch_path
 
@@ -113,8 +115,8 @@ def write_model_scores(
     spark: SparkSession, ratings_path: str, weights_path: str, output_path: str, *, ordered: bool = False
 ) -> DataFrame:
     """Score stored item ratings with stored weights in one step, so that the partial products are never stored."""
-    scores = candidate_scores(*load_scoring_inputs(spark, ratings_path, weights_path), keep_rated=True)
-    _write(scores, output_path, MODEL_SCORES, ordered)
+    scores = partial(candidate_scores, *load_scoring_inputs(spark, ratings_path, weights_path), keep_rated=True)
+    write_score_blocks(scores, output_path, ordered=ordered)
     return read_stage(spark, output_path, MODEL_SCORES)
 
 

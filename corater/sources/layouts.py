@@ -126,7 +126,7 @@ class _Weights(_PairKeyedCells):
 
 
 class _ModelScores(_PairKeyedCells):
-    """Scores that a run stored for itself, and must rank even where they overflowed."""
+    """Scores that a run stored for itself in single precision, and must rank even where they overflowed."""
 
     may_overflow = True
 
@@ -146,7 +146,7 @@ COOCCURRENCE = _PairKeyedCells("cooccurrence", ("item_a", "item_b", "cnt"), (":"
 WEIGHTS = _Weights("weights", ("item_a", "item_b", "weight"), (":", "\t"), "float", ":")
 PARTIALS = _PairKeyedCells("partials", ("user_id", "item_id", "contribution"), ("\t", ","), "double", ",")
 SCORES = _PairKeyedCells("scores", ("user_id", "item_id", "score"), ("\t", ","), "double", ",")
-MODEL_SCORES = _ModelScores(**vars(SCORES))
+MODEL_SCORES = _ModelScores(**vars(SCORES) | {"value_type": "float"})
 RECOMMENDATIONS = _Lists("recommendations", ("user_id", "item_id", "score"), ("\t", ","), "float")
 
 LAYOUTS = {

@@ -1,4 +1,4 @@
-"""Ranked lists as gzip lines `user<TAB>item,score`, and back.
+"""Ranked lists, and the scores that they are made from, as gzip lines `user<TAB>item,score`, and back.
 
 Lists have a line for every user and item, so they are spelled and parsed a block at a time, and Spark moves blocks
 instead of rows. A block holds whole lists, and a file a bounded number of blocks. Any file can therefore be ranked on
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from corater.sources.layouts import RECOMMENDATIONS
@@ -24,6 +24,9 @@ from corater.sources.workspace import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
+# How an item and its score are packed into the `cells` of a run.
+CELL = np.dtype([("item_id", "<i8"), ("score", "<f4")])
+
 # A file has about four million lines, or 35 MB.
 _BLOCK_LINES = 1 << 15
 _FILE_BLOCKS = 1 << 7
@@ -39,6 +42,14 @@ class BatchStep(NamedTuple):
 
     apply: Callable[[Batches], Batches]
     schema: str
+    # The key by which the owners must ascend through all tasks. An operator can sort its input by it, not its output.
+    owner_order: Column | None = None
+
+    def on(self, rows: DataFrame, within: Column | str) -> DataFrame:
+        """Apply the step to finished rows. Sorting them, `within` each owner too, takes a stored copy."""
+        if (key := self.owner_order) is not None:
+            rows = materialize(rows, "unsorted").repartitionByRange(key).sortWithinPartitions(key, within)
+        return rows.mapInArrow(self.apply, self.schema)
 
 
 def write_lists(
@@ -52,15 +63,13 @@ def write_lists(
     """Replace the folder at `path` with the lists, and return the rows of the written text. Nothing is scored twice.
 
     `lists` is a result of `rank_unseen` or, better, that function bound to its arguments, so that its own tasks can
-    spell the lists. `ordered` sorts the users by their id text, which takes a stored copy. So does `single_file`, which
-    is for small results only. `verify` parses the text once, fails unless it holds the users, items, scores and ranks
-    that were computed, and serves the returned rows from that same pass.
+    spell the lists. `ordered` sorts the users by their id text. So does `single_file`, which is for small results only.
+    `verify` parses the text once, fails unless it holds the users, items, scores and ranks that were computed, and
+    serves the returned rows from that same pass.
     """
-    spelling, written, parsed = BatchStep(_spell, "digest bigint, line string"), Observation(), Observation()
-    if ordered or single_file:
-        user, stored = RECOMMENDATIONS.key_text(), materialize(lists() if callable(lists) else lists, "lists")
-        lists = stored.repartitionByRange(user).sortWithinPartitions(user, "rnk")
-    blocks = lists(finish=spelling) if callable(lists) else lists.mapInArrow(*spelling)
+    order = RECOMMENDATIONS.key_text() if ordered or single_file else None
+    spelling, written, parsed = BatchStep(_spell, "digest bigint, line string", order), Observation(), Observation()
+    blocks = lists(finish=spelling) if callable(lists) else spelling.on(lists, "rnk")
     spark, total = blocks.sparkSession, F.sum("digest").alias("digest")
     blocks = blocks.observe(written, total) if verify else blocks
     write_lines(blocks.select("line"), path, single_file=single_file, file_rows=0 if single_file else _FILE_BLOCKS)
@@ -77,33 +86,56 @@ def read_lists(spark: SparkSession, path: str) -> DataFrame:
     return _files(spark, path).mapInArrow(_parse, _ROWS)
 
 
-def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path).select("path", "content")
+def write_score_blocks(scores: Callable[..., DataFrame], path: str, *, ordered: bool = False) -> None:
+    """Like `write_lists`, for `candidate_scores` bound to its arguments. `ordered` sorts by the text `user,item`."""
 
+    def spell(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, len(batch), _BLOCK_LINES):
+                yield pa.record_batch({"line": _text(batch.slice(start, _BLOCK_LINES))})
 
-def _spell(batches: Batches) -> Batches:
-    for entries in _whole_lists(batches):
-        user, item, score = (entries[field.name].cast(field.type).cast(pa.string()) for field in _FIELDS)
-        if not pc.all(pc.is_finite(entries["score"])).as_py():
-            score = pc.replace_substring(pc.replace_substring(score, "inf", "Infinity"), "nan", "NaN")
-        fraction = pc.if_else(pc.ascii_is_decimal(pc.ascii_ltrim(score, "-")), ".0", "")
-        lines = pc.binary_join_element_wise(user, "\t", item, ",", score, fraction, "")
-        text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")
-        yield pa.record_batch({"digest": [_digest(entries)], "line": text})
-
-
-def _whole_lists(batches: Batches) -> Batches:
-    """The same entries in blocks of about `_BLOCK_LINES`, cut only where a list starts."""
+    spelling = BatchStep(spell, "line string", RECOMMENDATIONS.key_text() if ordered else None)
+    write_lines(scores(finish=spelling), path, file_rows=_FILE_BLOCKS)
+
+
+def read_score_runs(spark: SparkSession, path: str) -> DataFrame:
+    """What `write_score_blocks` wrote, with a row for each run of one user's lines: `user_id` and packed `cells`."""
+    return _files(spark, path).mapInArrow(_parse_runs, "user_id bigint, cells binary")
+
+
+def whole_users(batches: Batches, sizes: Callable[[pa.RecordBatch], np.ndarray] | None = None) -> Batches:
+    """The same rows in blocks of about `_BLOCK_LINES`, cut only where `user_id` changes. `sizes` weighs the rows."""
     unfinished = []
     for batch in batches:
-        entries = pa.concat_batches([*unfinished, batch])
-        starts = np.flatnonzero(entries["rnk"].to_numpy() == 1)
-        cuts = [0, *starts[np.diff(starts // _BLOCK_LINES, prepend=0) > 0]]
-        yield from (entries[start:stop] for start, stop in pairwise(cuts))
-        unfinished = [entries[cuts[-1] :]]
+        rows = pa.concat_batches([*unfinished, batch])
+        users = rows["user_id"].to_numpy()
+        starts = np.flatnonzero(users[1:] != users[:-1]) + 1
+        before = np.cumsum(sizes(rows))[starts - 1] if sizes else starts
+        cuts = [0, *starts[np.diff(before // _BLOCK_LINES, prepend=0) > 0]]
+        yield from (rows[start:stop] for start, stop in pairwise(cuts))
+        unfinished = [rows[cuts[-1] :]]
     yield from filter(len, unfinished)
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).select("path", "content")
+
+
+def _spell(batches: Batches) -> Batches:
+    for entries in whole_users(batches):
+        yield pa.record_batch({"digest": [_digest(entries)], "line": _text(entries)})
+
+
+def _text(entries: pa.RecordBatch) -> pa.Array:
+    """The entries' lines as a single string."""
+    user, item, score = (entries[field.name].cast(field.type).cast(pa.string()) for field in _FIELDS)
+    if not pc.all(pc.is_finite(entries["score"])).as_py():
+        score = pc.replace_substring(pc.replace_substring(score, "inf", "Infinity"), "nan", "NaN")
+    fraction = pc.if_else(pc.ascii_is_decimal(pc.ascii_ltrim(score, "-")), ".0", "")
+    lines = pc.binary_join_element_wise(user, "\t", item, ",", score, fraction, "")
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")
+
+
 def _parse(batches: Batches) -> Batches:
     """Unpack, parse and rank files a block at a time. They were written here, so a failing cast is check enough."""
     reading = csv.ReadOptions(column_names=_FIELDS.names, use_threads=False)
@@ -120,6 +152,16 @@ def _parse(batches: Batches) -> Batches:
             yield pa.record_batch({"user_id": users, "item_id": items, "score": scores.astype(float), "rnk": ranks})
 
 
+def _parse_runs(batches: Batches) -> Batches:
+    for entries in _parse(batches):
+        cells = np.rec.fromarrays([entries[name].to_numpy() for name in CELL.names], CELL)
+        # A block may begin in the middle of a user's lines.
+        starts = np.union1d(0, np.flatnonzero(entries["rnk"].to_numpy() == 1))
+        offsets = (np.append(starts, len(cells)) * CELL.itemsize).astype(np.int32)
+        runs = pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, (offsets, cells.tobytes()))])
+        yield pa.record_batch({"user_id": entries["user_id"].take(starts), "cells": runs})
+
+
 def _parse_and_pack(batches: Batches) -> Batches:
     """Each parsed block's digest, and its entries in Arrow's own format."""
     options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
