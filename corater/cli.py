@@ -14,6 +14,7 @@ from corater.plans import (
     backfill,
     batch,
     campaigns,
+    erasure,
     estimates,
     evaluation,
     exchange,
@@ -37,7 +38,7 @@ from corater.streaming import models, outcomes, ratings, sessions, trends
 
 _JOB_MODULES = (
     *(batch, restart, stages, ingestion, exchange, summaries, item_models, purchases, lists, audits, migration),
-    *(campaigns, maintenance, backfill, evaluation, graphs, estimates, training),
+    *(campaigns, maintenance, erasure, backfill, evaluation, graphs, estimates, training),
     *(ratings, models, trends, sessions, outcomes),
 )
 
@@ -88,6 +89,7 @@ COMMANDS: dict[str, Callable] = {
     "load-catalog": ingestion.load_catalog,
     "load-stages": exchange.import_stages,
     "sort-stages": exchange.sort_stages,
+    "erase": erasure.erase_accounts,
     "watch": watch,
     "watch-lists": watch_lists,
     "show": show,

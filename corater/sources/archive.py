@@ -5,14 +5,16 @@ Their lines can be parsed where they lie, or restored as files for the jobs that
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.concurrency import for_each
+from corater.functions.parsing import matches
+from corater.sources.datasets import write_datasets
 from corater.sources.layouts import COOCCURRENCE, WEIGHTS, Layout
 from corater.sources.tables import read_table
 from corater.sources.text import catalog_of, ratings_of, write_lines
-from corater.sources.workspace import scratch_path
+from corater.sources.workspace import materialize, scratch_path
 
 InputFile = Literal["ratings", "catalog"]
 
@@ -46,15 +48,31 @@ def restore(spark: SparkSession, data_dir: str, *datasets: Layout | InputFile, p
     Ratings and the catalog come as plain text and stages as gzip. The default `parent` is new scratch space.
     """
     parent = parent or scratch_path(spark, "restored")
-    # A reader would split a row at a line break and skip a leading byte order mark, and so change its meaning.
-    one_line = F.regexp_replace("line", "[\r\n\N{BYTE ORDER MARK}]", "\N{REPLACEMENT CHARACTER}")
 
     def write(dataset: Layout | InputFile) -> str:
         if isinstance(dataset, Layout):
             name, lines, compression = dataset.name, archived_lines(spark, data_dir, dataset), "gzip"
         else:
             name, lines, compression = dataset, read_table(spark, data_dir, _INPUT_TABLES[dataset]), "none"
-        write_lines(lines.select(one_line), f"{parent}/{name}", compression)
+        write_lines(lines.select(_one_line()), f"{parent}/{name}", compression)
         return f"{parent}/{name}"
 
     return for_each(spark, write, datasets)
+
+
+def restore_datasets(lines: DataFrame, column: str, path: str, compression: str) -> DataFrame:
+    """Write a dataset for each value of `column`. Returns each `archived_name` with its dataset's `name`.
+
+    The two are equal, except that a hash stands in for a name that some file system might refuse or confuse.
+    """
+    is_plain = matches(F.col(column), "[a-z0-9][a-z0-9_.-]{0,62}")
+    name = F.when(is_plain, F.col(column)).otherwise(F.sha2(column, 256)).alias("name")
+    names = materialize(lines.select(column).distinct().select(F.col(column).alias("archived_name"), name), "names")
+    listed = [row.name for row in names.collect()]
+    write_datasets(lines.select(name, "line_no", _one_line()), ["line_no"], listed, path, compression)
+    return names
+
+
+def _one_line() -> Column:
+    """A reader would split a row at a line break and skip a leading byte order mark, and so change its meaning."""
+    return F.regexp_replace("line", "[\r\n\N{BYTE ORDER MARK}]", "\N{REPLACEMENT CHARACTER}").alias("line")

@@ -27,8 +27,13 @@ def replace_folder(rows: DataFrame, folder: str, file_format: str, **options: st
     rows.write.save(folder, file_format, "overwrite", **options)
     # A committer can be configured to leave no marker.
     if not is_complete(spark, folder):
-        file_system, marker = _resolve(spark, f"{folder}/{_MARKER}")
-        file_system.create(marker).close()
+        mark_complete(spark, folder)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Record that a folder holds all its files, creating it if there are none."""
+    file_system, marker = _resolve(spark, f"{folder}/{_MARKER}")
+    file_system.create(marker).close()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -51,6 +56,12 @@ def children(spark: SparkSession, parent: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def depth(spark: SparkSession, folder: str) -> int:
+    """The number of names in a folder's absolute path."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.makeQualified(path).depth()
+
+
 def file_size(spark: SparkSession, file: str) -> int:
     """The length in bytes of a file, given by its URI."""
     file_system, path = _resolve(spark, unquote(file))
