@@ -8,6 +8,7 @@ from corater.llm.packing import assemble_sequences, pack_documents
 from corater.llm.personal_data import Trust, find_personal_data
 from corater.llm.prefix_trie import build_prefix_trie
 from corater.llm.quality import filter_quality, judge_quality, learn_quality_rules
+from corater.llm.redaction import redact_personal_data
 from corater.llm.repair import repair_conversations, repaired_messages, summarise_repairs
 from corater.llm.repeats import find_repeats, remove_repeats
 from corater.llm.simhash import drop_near_duplicates, near_duplicates
@@ -39,6 +40,7 @@ __all__ = [
     "near_duplicates",
     "pack_documents",
     "read_tokenizer",
+    "redact_personal_data",
     "remove_repeats",
     "repair_conversations",
     "repaired_messages",
