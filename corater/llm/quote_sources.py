@@ -60,26 +60,24 @@ def _said(passages: DataFrame) -> DataFrame:
 def _found(passages: DataFrame) -> DataFrame:
     """What each layer quotes from each message that was first to say it.
 
-    That is `n_found` passages: the `length` of those said only once, and a list of the `repeated` ones.
+    A row stands for `n_found` passages of some total `length`. Those said only once share a row without a `hash`, and
+    one whose `n_said` is greater has its own.
     """
     first = F.min("parent_id").alias("parent_id"), F.min_by("parent_turn", "parent_id").alias("parent_turn")
     originals = _said(passages).groupBy(*_PASSAGE).agg(*first, F.count("*").alias("n_said"))
     quotes = passages.where("level > 0").drop("turn")
     matched = salted_join(quotes, originals, _PASSAGE, ["message_id"]).where("parent_id < message_id")
-    is_repeated = F.col("n_said") > 1
-    found = matched.groupBy("row_id", "segment", *_CANDIDATE).agg(
-        F.count("*").alias("n_found"),
-        F.sum(F.when(is_repeated, 0).otherwise(F.col("length"))).alias("length"),
-        F.collect_list(F.when(is_repeated, F.struct(*_PASSAGE, "n_said", "length"))).alias("repeated"),
-    )
-    return store(found, "found")
+    matched = matched.withColumn("hash", F.when(F.col("n_said") > 1, F.col("hash")))
+    found = matched.groupBy("row_id", "segment", *_CANDIDATE, *_PASSAGE, "n_said")
+    return store(found.agg(F.count("*").alias("n_found"), F.sum("length").alias("length")), "found")
 
 
 def _most_quoted(found: DataFrame, said: DataFrame) -> DataFrame:
     votes = found.withColumn("shallowest", F.min("level").over(Window.partitionBy("message_id")))
     votes = store(votes.where("level = shallowest"), "votes")
-    scores = votes.groupBy(*_CANDIDATE).agg(F.sum("length").alias("length"), F.lit(True).alias("is_original"))
-    repeated = votes.select("message_id", "level", F.inline("repeated"))
+    said_once = F.expr("sum(if(n_said = 1, length, 0)) AS length")
+    scores = votes.groupBy(*_CANDIDATE).agg(said_once, F.lit(True).alias("is_original"))
+    repeated = votes.where("n_said > 1")
     if not repeated.isEmpty():
         scores = _credit_repeated(scores, repeated, said)
     vote = F.struct("length", "is_original", F.struct("parent_id", "parent_turn").alias("quoted"), "level")
@@ -94,7 +92,7 @@ def _credit_repeated(originals: DataFrame, repeated: DataFrame, said: DataFrame)
     """
     repeated = repeated.groupBy("message_id", "level", *_PASSAGE, "n_said").agg(F.sum("length").alias("length"))
     repeated = store(repeated, "repeated")
-    sayers = salted_join(said, repeated.select(*_PASSAGE).distinct(), _PASSAGE, ["parent_id"], "left_semi")
+    sayers = lookup_join(said, repeated.select(*_PASSAGE).distinct(), _PASSAGE, ["parent_id"], "left_semi")
     sayers = store(sayers.distinct(), "sayers")
     wanted = originals.drop("length").join(repeated, ["message_id", "level"])
     held = wanted.join(sayers, [*_PASSAGE, "parent_id"], "left_semi").select(*originals.columns)
