@@ -27,12 +27,12 @@ _LARGE_GZIP_BYTES = 1 << 20
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per `line` of a file or folder; compressed files are recognised by their extension.
+    """One row per `line` of a file, or of a folder and its subfolders; the extension tells if a file is packed.
 
     A gzip file cannot be split, but unpacking it is far quicker than parsing it. So if there are too few
     large ones to keep the cluster busy, their lines are dealt out to all tasks, and lose their order.
     """
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    lines = _scan(spark, path).select(F.col("value").alias("line"))
     n_tasks = spark.sparkContext.defaultParallelism
     packed = [file for file in lines.inputFiles() if file.endswith(".gz")]
     if len(packed) > _FEW_FILES:
@@ -44,7 +44,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_name` as a full URI, `line_no` from 1 within the file, and `line`; a large file is read by many tasks."""
     origin = ["_metadata.file_path AS file_name", "_metadata.file_block_start AS split"]
-    lines = spark.read.text(path).selectExpr(*origin, "monotonically_increasing_id() AS place", "value AS line")
+    lines = _scan(spark, path).selectExpr(*origin, "monotonically_increasing_id() AS place", "value AS line")
     lines = materialize(lines, "lines")
     splits = lines.groupBy("file_name", "split").agg(F.max("place").alias("last_place"), F.count("*").alias("n_lines"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
@@ -154,6 +154,11 @@ def check_read_back(path: str, written: Observation, parsed: Observation) -> Non
         raise RuntimeError(f"The files in {path} do not read back as the rows that were written.")
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """By default Spark passes over a subfolder, such as the clean copy that has taken the place of a ratings file."""
+    return spark.read.option("recursiveFileLookup", True).text(path)
+
+
 def _with_digest(rows: DataFrame, layout: Layout, digest: Observation) -> DataFrame:
     """The same rows, whose hashes are added up as they pass."""
     hashed = rows.withColumn("row_hash", F.hash(*layout.values()))

@@ -1,8 +1,11 @@
 """What an erasure copies, keeps and leaves alone. The accounts and the corrupted lines are made up."""
 
+import shutil
+
 import pytest
 
 from corater.plans import erasure
+from corater.sources.text import read_numbered_lines, read_ratings
 from tests.comparison import rows
 from tests.examples import files_in, lines_in, write_file
 
@@ -46,6 +49,15 @@ def test_only_affected_datasets_are_copied_with_their_text_and_order(either_spar
     assert originals.items() <= files_in(tmp_path).items()
 
 
+def test_later_runs_read_a_copy_that_has_taken_the_place_of_a_file(spark, tmp_path):
+    write_file(tmp_path / "in" / "a.csv", ["1,5,3", "2,5,4"])
+    erasure.write_clean_copies({"ratings": str(tmp_path / "in")}, members(spark, 1), str(tmp_path / "out"))
+    write_file(tmp_path / "swapped" / "b.csv", ["1,6,2"])
+    shutil.copytree(tmp_path / "out" / "ratings" / "a.csv", tmp_path / "swapped" / "a.csv")
+    assert rows(read_ratings(spark, str(tmp_path / "swapped"))) == [(1, 5, 3.0), (1, 6, 2.0)]
+    assert rows(read_numbered_lines(spark, str(tmp_path / "swapped")), "line") == [("1,5,3",), ("1,6,2",)]
+
+
 def test_a_faulty_copy_is_not_published_and_a_rerun_finishes(many_tasks, tmp_path, monkeypatch):
     lines = [f"{number % 3},{-number},1" for number in range(90)]
     write_file(tmp_path / "in" / "ratings.csv", lines)
