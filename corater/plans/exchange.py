@@ -22,6 +22,7 @@ from corater.sources.layouts import (
     WEIGHTS,
     Layout,
 )
+from corater.sources.lists import measure_runs
 from corater.sources.stored import write_table
 from corater.sources.text import (
     order_for_export,
@@ -102,11 +103,12 @@ def index_stage(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     parts = rows.groupBy("file_name", F.col(lead).alias("lead_id")).agg(
         F.min("place").alias("place"), F.count("*").alias("n_lines"), F.expr(f"sum(double({size}))").alias("total")
     )
-    parts = materialize(parts, "index")
-    files = parts.groupBy("file_name").agg(F.min("place").alias("start"), F.sum("n_lines").alias("size"))
-    shifts = files.selectExpr("file_name", "sum(size) OVER (ORDER BY file_name) - size - start + 1 AS shift")
-    totals = (F.sum(name).alias(name) for name in ("n_lines", "total"))
-    return parts.join(shifts, "file_name").groupBy("lead_id").agg(F.expr("min(place + shift) AS first_line"), *totals)
+    return _index(parts)
+
+
+def index_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """`index_stage` for what `write_lists` or `write_score_blocks` wrote, without making a row of each line."""
+    return _index(measure_runs(spark, path))
 
 
 def read_tagged(spark: SparkSession, ratings_path: str, scores_path: str) -> DataFrame:
@@ -145,6 +147,15 @@ def tag_ratings_and_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tagged(spark, *restore(spark, data_dir, "ratings", SCORES))
 
 
+def _index(parts: DataFrame) -> DataFrame:
+    """Add up the parts of each `lead_id`, and count their places through all files."""
+    parts = materialize(parts, "index")
+    files = parts.groupBy("file_name").agg(F.min("place").alias("start"), F.sum("n_lines").alias("size"))
+    shifts = files.selectExpr("file_name", "sum(size) OVER (ORDER BY file_name) - size - start + 1 AS shift")
+    totals = (F.sum(name).alias(name) for name in ("n_lines", "total"))
+    return parts.join(shifts, "file_name").groupBy("lead_id").agg(F.expr("min(place + shift) AS first_line"), *totals)
+
+
 def _in_common_columns(table: DataFrame) -> DataFrame:
     cells = item_ratings(table) if "prefs" in table.columns else table
     *ids, value = cells.columns

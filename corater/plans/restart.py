@@ -11,7 +11,7 @@ from corater.operators.ratings import tagged_union
 from corater.operators.score_runs import rank_runs
 from corater.operators.scoring import rank_unseen
 from corater.operators.similarity import Policy
-from corater.plans.exchange import index_stage
+from corater.plans.exchange import index_blocks, index_stage
 from corater.plans.inputs import load_item_ratings, load_scoring_inputs
 from corater.plans.stages import (
     write_cooccurrence,
@@ -30,6 +30,7 @@ from corater.sources.layouts import (
     SCORES,
     USER_VECTORS,
     WEIGHTS,
+    Layout,
 )
 from corater.sources.lists import read_lists, read_score_runs, write_lists
 from corater.sources.workspace import scratch_path
@@ -49,6 +50,7 @@ def run_stages(
     policy: Policy = "standard",
     ordered: bool = False,
     keep_scores: bool = False,
+    verify: bool = False,
     stop_after: str | None = None,
 ) -> list[str]:
     """Compute the stages that `work_path` still lacks, one subfolder each, and return their names.
@@ -57,27 +59,30 @@ def run_stages(
     `ordered` writes every stage in key order. With `keep_scores`, the scores of all items, rated ones too, are a stage
     of their own and the lists are ranked from it. Either way, ratings and weights are multiplied once.
 
-    A finished stage is read, never recomputed; a half-written one is replaced, never read. An error in
-    a stage ends the run. A work folder belongs to one input and one set of options: take a new one for others.
+    A finished stage is read, never recomputed; a half-written one is replaced, never read. With `verify`, a stage is
+    finished only once its files have read back as the computed rows. An error in a stage ends the run.
+
+    A work folder belongs to one input and one set of options: take a new one for others.
     """
     stages = [stage for stage in STAGES if keep_scores or stage != SCORES.name]
     if stop_after not in (None, *stages):
         raise ValueError(f"Unknown stage {stop_after!r}; choose from {', '.join(stages)}.")
     vectors, counts, ratings, weights, scores, lists = (f"{work_path}/{stage}" for stage in STAGES)
+    writing = {"ordered": ordered, "verify": verify}
 
     def rank() -> None:
         if keep_scores:
             ranking = partial(rank_runs, read_score_runs(spark, scores), load_item_ratings(spark, ratings))
         else:
             ranking = partial(rank_unseen, *load_scoring_inputs(spark, ratings, weights))
-        write_lists(ranking, lists, ordered=ordered)
+        write_lists(ranking, lists, **writing)
 
     steps: dict[str, Callable[[], object]] = {
-        vectors: lambda: write_user_vectors(spark, ratings_path, vectors, dedupe=policy == "standard"),
-        counts: lambda: write_cooccurrence(spark, vectors, counts, ordered=ordered),
-        ratings: lambda: write_item_ratings(spark, vectors, ratings),
-        weights: lambda: write_cosine_weights(spark, counts, catalog_path, weights, policy=policy, ordered=ordered),
-        scores: lambda: write_model_scores(spark, ratings, weights, scores, ordered=ordered),
+        vectors: lambda: write_user_vectors(spark, ratings_path, vectors, dedupe=policy == "standard", verify=verify),
+        counts: lambda: write_cooccurrence(spark, vectors, counts, **writing),
+        ratings: lambda: write_item_ratings(spark, vectors, ratings, verify=verify),
+        weights: lambda: write_cosine_weights(spark, counts, catalog_path, weights, policy=policy, **writing),
+        scores: lambda: write_model_scores(spark, ratings, weights, scores, **writing),
         lists: rank,
     }
     computed = []
@@ -115,5 +120,9 @@ def build_stage_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     options = {"catalog_path": catalog_path, "policy": "legacy", "ordered": True, "keep_scores": True}
     run_stages(spark, ratings_path, work_path, **options, stop_after=WEIGHTS.name)
     run_stages(spark, ratings_path, work_path, **options)
-    indexes = for_each(spark, lambda layout: index_stage(spark, f"{work_path}/{layout.name}", layout), _LAYOUTS)
-    return tagged_union(dict(zip(STAGES, indexes, strict=True)), "folder")
+
+    def index(layout: Layout) -> DataFrame:
+        folder, is_in_blocks = f"{work_path}/{layout.name}", layout in (MODEL_SCORES, RECOMMENDATIONS)
+        return index_blocks(spark, folder) if is_in_blocks else index_stage(spark, folder, layout)
+
+    return tagged_union(dict(zip(STAGES, for_each(spark, index, _LAYOUTS), strict=True)), "folder")

@@ -1,7 +1,8 @@
 """The main job's stages as jobs of their own, each from text folders to a text folder.
 
 Every `write_*` function skips malformed lines, replaces its output folder and returns the rows it wrote. Those
-that do not always write in the order of their layout's key do so if `ordered`.
+that do not always write in the order of their layout's key do so if `ordered`. With `verify`, the folder is parsed
+once, and counts as finished only if that gives the rows that were computed.
 """
 
 from functools import partial
@@ -39,33 +40,39 @@ from corater.sources.text import order_for_export, read_catalog, read_ratings, r
 from corater.sources.workspace import materialize, scratch_path
 
 
-def write_user_vectors(spark: SparkSession, ratings_path: str, output_path: str, *, dedupe: bool = False) -> DataFrame:
+def write_user_vectors(
+    spark: SparkSession, ratings_path: str, output_path: str, *, dedupe: bool = False, verify: bool = False
+) -> DataFrame:
     """Group ratings into one history per user, in numeric user order; `dedupe` keeps only an item's highest rating."""
     ratings = read_ratings(spark, ratings_path, "drop")
     vectors = materialize(user_vectors(dedupe_ratings(ratings) if dedupe else ratings), "vectors")
-    write_stage(order_for_export(vectors, USER_VECTORS), output_path, USER_VECTORS)
+    write_stage(order_for_export(vectors, USER_VECTORS), output_path, USER_VECTORS, verify=verify)
     return vectors
 
 
-def write_cooccurrence(spark: SparkSession, vectors_path: str, output_path: str, *, ordered: bool = False) -> DataFrame:
+def write_cooccurrence(
+    spark: SparkSession, vectors_path: str, output_path: str, *, ordered: bool = False, verify: bool = False
+) -> DataFrame:
     """Count item pairs in stored histories."""
     counts = vector_cooccurrence(read_stage(spark, vectors_path, USER_VECTORS, "drop"))
-    _write(counts, output_path, COOCCURRENCE, ordered)
-    return read_stage(spark, output_path, COOCCURRENCE)
+    return _write(counts, output_path, COOCCURRENCE, ordered, verify)
 
 
-def write_item_ratings(spark: SparkSession, vectors_path: str, output_path: str) -> DataFrame:
+def write_item_ratings(spark: SparkSession, vectors_path: str, output_path: str, *, verify: bool = False) -> DataFrame:
     """Turn stored histories into single ratings, in numeric item order."""
     ratings = materialize(item_ratings(read_stage(spark, vectors_path, USER_VECTORS, "drop")), "item-ratings")
     # Breaking ties lets a hit title, and even the copies of one rating, span several files.
-    write_stage(order_for_export(ratings, ITEM_RATINGS, "user_id", "_metadata.row_index"), output_path, ITEM_RATINGS)
+    in_order = order_for_export(ratings, ITEM_RATINGS, "user_id", "_metadata.row_index")
+    write_stage(in_order, output_path, ITEM_RATINGS, verify=verify)
     return ratings
 
 
-def write_count_weights(spark: SparkSession, counts_path: str, output_path: str, *, ordered: bool = False) -> DataFrame:
+def write_count_weights(
+    spark: SparkSession, counts_path: str, output_path: str, *, ordered: bool = False, verify: bool = False
+) -> DataFrame:
     """Republish stored counts, line for line and uncompressed, as an unnormalised weight matrix."""
     counts = read_stage(spark, counts_path, COOCCURRENCE, "drop")
-    _write(counts, output_path, COOCCURRENCE, ordered, compression="none")
+    _write(counts, output_path, COOCCURRENCE, ordered, verify, compression="none")
     return count_weights(counts)
 
 
@@ -77,6 +84,7 @@ def write_cosine_weights(
     *,
     policy: Policy = "standard",
     ordered: bool = False,
+    verify: bool = False,
 ) -> DataFrame:
     """Normalise stored counts: into the full matrix given a catalog, else into weights for the counted pairs."""
     counts = highest_per_pair(read_stage(spark, counts_path, COOCCURRENCE, "drop").where("cnt > 0"), "cnt")
@@ -87,12 +95,17 @@ def write_cosine_weights(
         weights = cosine_similarity(counts, item_support(counts))
     else:
         raise ValueError("Only the standard policy can do without a catalog.")
-    _write(weights, output_path, WEIGHTS, ordered)
-    return read_stage(spark, output_path, WEIGHTS)
+    return _write(weights, output_path, WEIGHTS, ordered, verify)
 
 
 def write_partial_products(
-    spark: SparkSession, ratings_path: str, weights_path: str, output_path: str, *, ordered: bool = False
+    spark: SparkSession,
+    ratings_path: str,
+    weights_path: str,
+    output_path: str,
+    *,
+    ordered: bool = False,
+    verify: bool = False,
 ) -> DataFrame:
     """Multiply every stored item rating by every stored weight that leaves its item.
 
@@ -100,33 +113,43 @@ def write_partial_products(
     """
     ratings, weights = load_scoring_inputs(spark, ratings_path, weights_path)
     partials = materialize(partial_products(weights, ratings), "partials")
-    write_stage(order_for_export(partials, PARTIALS) if ordered else partials, output_path, PARTIALS)
+    write_stage(order_for_export(partials, PARTIALS) if ordered else partials, output_path, PARTIALS, verify=verify)
     return partials
 
 
-def write_scores(spark: SparkSession, partials_path: str, output_path: str, *, ordered: bool = False) -> DataFrame:
+def write_scores(
+    spark: SparkSession, partials_path: str, output_path: str, *, ordered: bool = False, verify: bool = False
+) -> DataFrame:
     """Add stored partial products up to one score per user and item."""
     scores = materialize(score_items(read_stage(spark, partials_path, PARTIALS, "drop")), "scores")
-    write_stage(order_for_export(scores, SCORES) if ordered else scores, output_path, SCORES)
+    write_stage(order_for_export(scores, SCORES) if ordered else scores, output_path, SCORES, verify=verify)
     return scores
 
 
 def write_model_scores(
-    spark: SparkSession, ratings_path: str, weights_path: str, output_path: str, *, ordered: bool = False
+    spark: SparkSession,
+    ratings_path: str,
+    weights_path: str,
+    output_path: str,
+    *,
+    ordered: bool = False,
+    verify: bool = False,
 ) -> DataFrame:
     """Score stored item ratings with stored weights in one step, so that the partial products are never stored."""
     scores = partial(candidate_scores, *load_scoring_inputs(spark, ratings_path, weights_path), keep_rated=True)
-    write_score_blocks(scores, output_path, ordered=ordered)
+    write_score_blocks(scores, output_path, ordered=ordered, verify=verify)
     return read_stage(spark, output_path, MODEL_SCORES)
 
 
-def write_ranked_scores(spark: SparkSession, scores_path: str, ratings_path: str, output_path: str) -> DataFrame:
+def write_ranked_scores(
+    spark: SparkSession, scores_path: str, ratings_path: str, output_path: str, *, verify: bool = False
+) -> DataFrame:
     """Drop rated items from stored scores and rank the rest; users follow in byte order of their id text."""
     scores = read_stage(spark, scores_path, SCORES, "drop")
     scores = scores.groupBy(*PAIR).agg(single_precision(F.max("score")).alias("score"))
     seen = read_ratings(spark, ratings_path, "drop").select(*PAIR).distinct()
     lists = materialize(rank_items(exclude_seen(scores, seen)), "lists")
-    write_stage(order_for_export(lists, RECOMMENDATIONS), output_path, RECOMMENDATIONS)
+    write_stage(order_for_export(lists, RECOMMENDATIONS), output_path, RECOMMENDATIONS, verify=verify)
     return lists
 
 
@@ -200,7 +223,10 @@ def filter_and_rank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_ranked_scores(spark, scores_path, ratings_path, scratch_path(spark, "lists"))
 
 
-def _write(rows: DataFrame, path: str, layout: Layout, ordered: bool, compression: str = "gzip") -> None:
-    """A range sort reads its input twice, so rows to be ordered are stored first."""
+def _write(
+    rows: DataFrame, path: str, layout: Layout, ordered: bool, verify: bool, compression: str = "gzip"
+) -> DataFrame:
+    """Returns the rows of the written text. A range sort reads its input twice, so rows to be ordered are stored."""
     arranged = order_for_export(materialize(rows, layout.name), layout) if ordered else rows
-    write_stage(arranged, path, layout, compression)
+    checked = write_stage(arranged, path, layout, compression, verify=verify)
+    return checked if verify else read_stage(rows.sparkSession, path, layout)

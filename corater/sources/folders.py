@@ -10,23 +10,25 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_SUCCESS"
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # How the names of data files, and of a committer's own files, begin.
 _OUTPUT_PREFIXES = ("part-", "_", ".part-", "._")
 
 
-def replace_folder(rows: DataFrame, folder: str, file_format: str, **options: str) -> None:
+def replace_folder(rows: DataFrame, folder: str, file_format: str, *, mark: bool = True, **options: str) -> None:
     """Write rows in place of an earlier output, and mark the folder complete once every task has committed.
 
     A path that holds other files and was never marked is refused, so that a mistyped argument cannot cost data.
+    A caller that has yet to check the files turns `mark` off, and marks the folder itself.
     """
     spark = rows.sparkSession
     unmarked = [] if is_complete(spark, folder) else children(spark, folder)
     if foreign := [name for name in unmarked if not name.startswith(_OUTPUT_PREFIXES)]:
         raise FileExistsError(f"Will not replace {folder}: {foreign[0]} is not the output of a job.")
-    rows.write.save(folder, file_format, "overwrite", **options)
+    rows.write.save(folder, file_format, "overwrite", **(options if mark else options | _NO_MARKER))
     # A committer can be configured to leave no marker.
-    if not is_complete(spark, folder):
+    if mark and not is_complete(spark, folder):
         mark_complete(spark, folder)
 
 

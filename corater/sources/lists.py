@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from corater.sources.layouts import RECOMMENDATIONS
-from corater.sources.text import check_read_back, write_lines
+from corater.sources.text import confirm_read_back, write_lines
 from corater.sources.workspace import materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -34,6 +34,7 @@ _PARSED_BYTES = 1 << 20
 
 _FIELDS = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float32()})
 _ROWS = "user_id bigint, item_id bigint, score double, rnk bigint"
+_BLOCKS = "digest bigint, line string"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,20 +66,14 @@ def write_lists(
     `lists` is a result of `rank_unseen` or, better, that function bound to its arguments, so that its own tasks can
     spell the lists. `ordered` sorts the users by their id text. So does `single_file`, which is for small results only.
     `verify` parses the text once, fails unless it holds the users, items, scores and ranks that were computed, and
-    serves the returned rows from that same pass.
+    serves the returned rows from that same pass. Only then is the folder marked complete.
     """
     order = RECOMMENDATIONS.key_text() if ordered or single_file else None
-    spelling, written, parsed = BatchStep(_spell, "digest bigint, line string", order), Observation(), Observation()
+    spelling = BatchStep(_spell, _BLOCKS, order)
     blocks = lists(finish=spelling) if callable(lists) else spelling.on(lists, "rnk")
-    spark, total = blocks.sparkSession, F.sum("digest").alias("digest")
-    blocks = blocks.observe(written, total) if verify else blocks
-    write_lines(blocks.select("line"), path, single_file=single_file, file_rows=0 if single_file else _FILE_BLOCKS)
-    if not verify:
-        return read_lists(spark, path)
-    packed = _files(spark, path).mapInArrow(_parse_and_pack, "digest bigint, entries binary")
-    checked = materialize(packed.observe(parsed, total).select("entries"), "lists")
-    check_read_back(path, written, parsed)
-    return checked.mapInArrow(_unpack, _ROWS)
+    read_back = BatchStep(_parse_and_pack, "digest bigint, entries binary") if verify else None
+    checked = _write_blocks(blocks, path, read_back, single_file)
+    return checked.select("entries").mapInArrow(_unpack, _ROWS) if verify else read_lists(blocks.sparkSession, path)
 
 
 def read_lists(spark: SparkSession, path: str) -> DataFrame:
@@ -86,16 +81,21 @@ def read_lists(spark: SparkSession, path: str) -> DataFrame:
     return _files(spark, path).mapInArrow(_parse, _ROWS)
 
 
-def write_score_blocks(scores: Callable[..., DataFrame], path: str, *, ordered: bool = False) -> None:
+def write_score_blocks(
+    scores: Callable[..., DataFrame], path: str, *, ordered: bool = False, verify: bool = False
+) -> None:
     """Like `write_lists`, for `candidate_scores` bound to its arguments. `ordered` sorts by the text `user,item`."""
 
     def spell(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, len(batch), _BLOCK_LINES):
-                yield pa.record_batch({"line": _text(batch.slice(start, _BLOCK_LINES))})
+                yield _block(batch.slice(start, _BLOCK_LINES))
 
-    spelling = BatchStep(spell, "line string", RECOMMENDATIONS.key_text() if ordered else None)
-    write_lines(scores(finish=spelling), path, file_rows=_FILE_BLOCKS)
+    def digests(batches: Batches) -> Batches:
+        return (pa.record_batch({"digest": [_digest(entries.drop_columns("rnk"))]}) for entries in _parse(batches))
+
+    spelling = BatchStep(spell, _BLOCKS, RECOMMENDATIONS.key_text() if ordered else None)
+    _write_blocks(scores(finish=spelling), path, BatchStep(digests, "digest bigint") if verify else None)
 
 
 def read_score_runs(spark: SparkSession, path: str) -> DataFrame:
@@ -103,6 +103,15 @@ def read_score_runs(spark: SparkSession, path: str) -> DataFrame:
     return _files(spark, path).mapInArrow(_parse_runs, "user_id bigint, cells binary")
 
 
+def measure_runs(spark: SparkSession, path: str) -> DataFrame:
+    """A row for each run of one user's lines in a folder of lists or scores; a long run may have several.
+
+    It has the `file_name`, the run's `place` there from 0, the user as `lead_id`, `n_lines` and their absolute `total`.
+    """
+    schema = "file_name string, lead_id bigint, place bigint, n_lines bigint, total double"
+    return _files(spark, path).mapInArrow(_measure_runs, schema)
+
+
 def whole_users(batches: Batches, sizes: Callable[[pa.RecordBatch], np.ndarray] | None = None) -> Batches:
     """The same rows in blocks of about `_BLOCK_LINES`, cut only where `user_id` changes. `sizes` weighs the rows."""
     unfinished = []
@@ -121,9 +130,27 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content")
 
 
+def _write_blocks(
+    blocks: DataFrame, path: str, read_back: BatchStep | None, single_file: bool = False
+) -> DataFrame | None:
+    """Write the blocks' lines. What `read_back` makes of the files must have the same digest, and is returned."""
+    spark, total, written, parsed = blocks.sparkSession, F.sum("digest").alias("digest"), Observation(), Observation()
+    lines = (blocks.observe(written, total) if read_back else blocks).select("line")
+    write_lines(lines, path, single_file=single_file, file_rows=0 if single_file else _FILE_BLOCKS, mark=not read_back)
+    if not read_back:
+        return None
+    found = _files(spark, path).mapInArrow(read_back.apply, read_back.schema)
+    checked = materialize(found.observe(parsed, total), "read-back")
+    confirm_read_back(spark, path, written, parsed)
+    return checked
+
+
 def _spell(batches: Batches) -> Batches:
-    for entries in whole_users(batches):
-        yield pa.record_batch({"digest": [_digest(entries)], "line": _text(entries)})
+    return map(_block, whole_users(batches))
+
+
+def _block(entries: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.record_batch({"digest": [_digest(entries)], "line": _text(entries)})
 
 
 def _text(entries: pa.RecordBatch) -> pa.Array:
@@ -155,13 +182,34 @@ def _parse(batches: Batches) -> Batches:
 def _parse_runs(batches: Batches) -> Batches:
     for entries in _parse(batches):
         cells = np.rec.fromarrays([entries[name].to_numpy() for name in CELL.names], CELL)
-        # A block may begin in the middle of a user's lines.
-        starts = np.union1d(0, np.flatnonzero(entries["rnk"].to_numpy() == 1))
+        starts = _run_starts(entries)
         offsets = (np.append(starts, len(cells)) * CELL.itemsize).astype(np.int32)
         runs = pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, (offsets, cells.tobytes()))])
         yield pa.record_batch({"user_id": entries["user_id"].take(starts), "cells": runs})
 
 
+def _measure_runs(batches: Batches) -> Batches:
+    for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        n_before = 0
+        for entries in _parse([file]):
+            starts = _run_starts(entries)
+            yield pa.record_batch(
+                {
+                    "file_name": pa.repeat(file["path"][0], len(starts)),
+                    "lead_id": entries["user_id"].take(starts),
+                    "place": n_before + starts,
+                    "n_lines": np.diff(starts, append=len(entries)),
+                    "total": np.add.reduceat(np.abs(entries["score"].to_numpy()), starts),
+                }
+            )
+            n_before += len(entries)
+
+
+def _run_starts(entries: pa.RecordBatch) -> np.ndarray:
+    """Where each user's lines start in a parsed block, which may itself begin in the middle of them."""
+    return np.union1d(0, np.flatnonzero(entries["rnk"].to_numpy() == 1))
+
+
 def _parse_and_pack(batches: Batches) -> Batches:
     """Each parsed block's digest, and its entries in Arrow's own format."""
     options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
@@ -183,7 +231,8 @@ def _digest(entries: pa.RecordBatch) -> int:
     # Text does not keep the sign of a NaN.
     scores[np.isnan(scores)] = np.nan
     hashes = np.zeros(len(entries), np.uint64)
-    for column in (entries["user_id"], entries["rnk"], entries["item_id"], scores.view(np.uint32)):
+    integers = (entries[name] for name in ("user_id", "rnk", "item_id") if name in entries.column_names)
+    for column in (*integers, scores.view(np.uint32)):
         hashes = (hashes ^ np.asarray(column).astype(np.uint64)) * _MULTIPLIER
         hashes ^= hashes >> 32
     return int(((hashes * _MULTIPLIER).view(np.int64) >> 32).sum())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.arithmetic import is_finite
 from corater.functions.parsing import parse_integer, parse_number, parsed_once
-from corater.sources.folders import file_size, replace_folder
+from corater.sources.folders import file_size, mark_complete, replace_folder
 from corater.sources.layouts import LAYOUTS, Layout
 from corater.sources.workspace import materialize
 
@@ -127,31 +127,38 @@ def write_stage(
     """Replace the folder at `path` with the rows as lines, in the order in which they come.
 
     `single_file` serves readers that take only one file. It makes one task write everything, so it is
-    for small results only. `verify` reads the folder back, and fails unless it parses to exactly these rows.
-    The rows that passed that check are returned from a stored table, so using them parses nothing again.
+    for small results only. `verify` reads the folder back, and fails without marking it complete unless it parses to
+    exactly these rows. Those are then returned from a stored table, so using them parses nothing again.
     """
     layout, spark, written, parsed = _layout(layout), rows.sparkSession, Observation(), Observation()
     lines = (_with_digest(rows, layout, written) if verify else rows).select(layout.line())
-    replace_folder(lines.coalesce(1) if single_file else lines, path, "csv", compression=compression, **_AS_LINES)
+    options = {"compression": compression, **_AS_LINES}
+    replace_folder(lines.coalesce(1) if single_file else lines, path, "csv", mark=not verify, **options)
     if not verify:
         return None
     checked = materialize(_with_digest(read_stage(spark, path, layout, "drop"), layout, parsed), layout.name)
-    check_read_back(path, written, parsed)
+    confirm_read_back(spark, path, written, parsed)
     return checked
 
 
 def write_lines(
-    lines: DataFrame, path: str, compression: str = "gzip", single_file: bool = False, file_rows: int = 0
+    lines: DataFrame,
+    path: str,
+    compression: str = "gzip",
+    single_file: bool = False,
+    file_rows: int = 0,
+    mark: bool = True,
 ) -> None:
     """Replace the folder at `path` with the one string column of `lines`, at most `file_rows` to a file unless 0."""
     options = {"compression": compression, "maxRecordsPerFile": str(file_rows), **_FAST_GZIP}
-    replace_folder(lines.coalesce(1) if single_file else lines, path, "text", **options)
+    replace_folder(lines.coalesce(1) if single_file else lines, path, "text", mark=mark, **options)
 
 
-def check_read_back(path: str, written: Observation, parsed: Observation) -> None:
-    """Fail unless the digests agree that were taken while a folder was written and while it was parsed."""
+def confirm_read_back(spark: SparkSession, path: str, written: Observation, parsed: Observation) -> None:
+    """Mark a folder complete if the digests agree that were taken while it was written and parsed, and else fail."""
     if parsed.get != written.get:
         raise RuntimeError(f"The files in {path} do not read back as the rows that were written.")
+    mark_complete(spark, path)
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
