@@ -34,6 +34,9 @@ _INSERTED = {"turn": None, "role": None, "text": "", "fault": None, "illegal": F
 
 _BATCH_BYTES = 1 << 22
 
+# While a tie stays open the decoder holds its turns, so a turn counts once more for every so many bytes of its text.
+_TURN_BYTES = 1 << 13
+
 _EDIT_SCHEMA = pa.schema(
     {
         **dict.fromkeys([*PIECE, "step"], pa.int64()),
@@ -59,13 +62,15 @@ def repair_conversations(messages: DataFrame, costs: EditCosts = EditCosts(), *,
     that applies of `blank`, `duplicate` (the role and text came before) and `truncated` (no stop at the end); the first
     two force a delete. A turn is `illegal` if its role may not follow that of the turn before. An insert has an empty
     text and no turn or role. Of equally cheap repairs, that whose actions come first in the alphabet is taken.
-    `piece_turns` bounds what one task gets of a conversation, and does not change the edits.
+    A task gets at most `piece_turns` turns of a conversation, with 8 KiB of text for each and one text more: about
+    64 MiB by default. That bound does not change the edits.
 
     Null turns come first, and equal turn numbers are ordered by role and text. A null role or text is empty, and a text
     of any length is kept and compared whole. A repeated row is a duplicate. Rows without a `conv_id` and other columns
     are ignored. An empty table has no edits.
     """
-    whole, cut = cut_into_pieces(conversation_turns(messages), TURN_ORDER, piece_turns)
+    weight = F.expr(f"1 + octet_length(text) div {_TURN_BYTES}")
+    whole, cut = cut_into_pieces(conversation_turns(messages), TURN_ORDER, piece_turns, weight)
     turns = whole.withColumns({"seen": F.lit(False), **{name: F.lit(None).cast("string") for name in _ROUTE}})
     if cut is not None:
         turns = turns.unionByName(_with_routes(_with_seen(cut), costs))

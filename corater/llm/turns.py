@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.llm.corpus import whole_text
-from corater.llm.frames import store, store_numbered
+from corater.llm.frames import store, store_numbered, with_running_total
 from corater.operators.partitioning import lookup_join
 from corater.operators.ranking import number_rows
 
@@ -40,9 +40,11 @@ def turn_digest() -> Column:
     return F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
 
 
-def cut_into_pieces(turns: DataFrame, order: Sequence[str], piece_turns: int) -> Pieces:
+def cut_into_pieces(turns: DataFrame, order: Sequence[str], piece_turns: int, weight: Column | None = None) -> Pieces:
     """Cut each conversation, taken in ascending `order`, after every `piece_turns` turns.
 
+    With a positive `weight`, a turn counts as that many, and belongs to the piece in which it begins.
+
     Only the conversations that need cutting are shuffled. They are numbered by a range sort, which shares even the
     copies of a single row among tasks.
     """
@@ -50,11 +52,18 @@ def cut_into_pieces(turns: DataFrame, order: Sequence[str], piece_turns: int) ->
         raise ValueError("A piece must hold at least one turn.")
     # The optimizer would fold a literal out of some partition keys but not others, and shuffle again for each.
     uncut = {"piece": F.col("conv_id").bitwiseAND(0)}
-    long = store(turns.groupBy("conv_id").count().where(F.col("count") >= piece_turns).drop("count"), "long-ids")
+    # No turn weighs more than a piece, so that no piece stays empty.
+    size = F.lit(1) if weight is None else F.least(weight, F.lit(piece_turns))
+    sizes = turns.groupBy("conv_id").agg(F.sum(size).alias("size"))
+    long = store(sizes.where(F.col("size") >= piece_turns).drop("size"), "long-ids")
     if long.isEmpty():
         return Pieces(turns.withColumns(uncut), None)
     numbered = store_numbered(lookup_join(turns, long, ["conv_id"], order, "left_semi"), "long-turns")
-    numbered = number_rows(numbered, ["conv_id", *order, "row_id"], "number")
+    total_order = ["conv_id", *order, "row_id"]
+    if weight is None:
+        numbered = number_rows(numbered, total_order, "number")
+    else:
+        numbered = with_running_total(numbered, total_order, size, "number")
     starts = store(numbered.groupBy("conv_id").agg(F.min("number").alias("start")), "starts")
     piece = F.expr(f"(number - start) div {piece_turns} AS piece")
     cut = lookup_join(numbered, starts, ["conv_id"], ["number"]).select(*turns.columns, piece)

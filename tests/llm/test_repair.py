@@ -113,6 +113,22 @@ def test_edits_and_summaries_match_the_search(request, session, piece_turns):
     assert max(size for (size,) in rows(given, "count")) <= piece_turns
 
 
+def test_few_long_turns_in_an_open_tie_are_cut_by_their_size(many_tasks):
+    draw, piece_turns = random.Random(7), 16
+    lengths = [300_000, *(draw.choice([10, 9_000, 60_000]) for _ in range(12))]
+    draw.shuffle(lengths)
+    messages = [(1, turn // 2, "user", f"{'é' * (length // 2)} {turn}.") for turn, length in enumerate(lengths)]
+    edits = repair_conversations(conversations(many_tasks, messages), piece_turns=piece_turns).checkpoint()
+    *summary, repaired = plain_repair([row[1:] for row in messages])
+    assert rows(summarise_repairs(edits)) == [(1, *summary)]
+    assert [row[3:] for row in rows(repaired_messages(edits))] == repaired
+    pieces = {}
+    for piece, _, text in rows(edits.where("action != 'insert'"), "piece", "step", "text"):
+        pieces.setdefault(piece, []).append(len(text.encode()))
+    assert list(pieces) == list(range(len(pieces))) and len(pieces) > 2
+    assert all(sum(sizes[:-1]) < piece_turns * 8192 for sizes in pieces.values())
+
+
 def test_odd_rows(large_scale_spark):
     long = "word " * 200_000
     messages = [
