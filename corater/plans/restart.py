@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corater.concurrency import for_each
+from corater.concurrency import for_each, together
 from corater.operators.ratings import tagged_union
 from corater.operators.score_runs import rank_runs
 from corater.operators.scoring import rank_unseen
@@ -33,6 +33,7 @@ from corater.sources.layouts import (
     Layout,
 )
 from corater.sources.lists import read_lists, read_score_runs, write_lists
+from corater.sources.origins import Origin, fingerprint, record_origin, recorded_origin, require_origin
 from corater.sources.workspace import scratch_path
 
 logger = logging.getLogger(__name__)
@@ -40,6 +41,13 @@ logger = logging.getLogger(__name__)
 _LAYOUTS = (USER_VECTORS, COOCCURRENCE, ITEM_RATINGS, WEIGHTS, MODEL_SCORES, RECOMMENDATIONS)
 STAGES = tuple(layout.name for layout in _LAYOUTS)
 
+# What has no bearing on an early stage, and so may still change once that is finished.
+_INDIFFERENT = {
+    USER_VECTORS.name: ("catalog", "ordered"),
+    COOCCURRENCE.name: ("catalog",),
+    ITEM_RATINGS.name: ("catalog", "ordered"),
+}
+
 
 def run_stages(
     spark: SparkSession,
@@ -51,6 +59,7 @@ def run_stages(
     ordered: bool = False,
     keep_scores: bool = False,
     verify: bool = False,
+    check_origin: bool = True,
     stop_after: str | None = None,
 ) -> list[str]:
     """Compute the stages that `work_path` still lacks, one subfolder each, and return their names.
@@ -62,7 +71,9 @@ def run_stages(
     A finished stage is read, never recomputed; a half-written one is replaced, never read. With `verify`, a stage is
     finished only once its files have read back as the computed rows. An error in a stage ends the run.
 
-    A work folder belongs to one input and one set of options: take a new one for others.
+    Each stage records the input files and options that shaped it. A run that would mix it with others fails before it
+    writes anything; turn `check_origin` off if the files were only copied or touched. Nothing is compared for an input
+    that is gone, or for a folder without a record.
     """
     stages = [stage for stage in STAGES if keep_scores or stage != SCORES.name]
     if stop_after not in (None, *stages):
@@ -85,12 +96,17 @@ def run_stages(
         scores: lambda: write_model_scores(spark, ratings, weights, scores, **writing),
         lists: rank,
     }
-    computed = []
+    origins, computed = _origins(spark, ratings_path, catalog_path, vectors, policy=policy, ordered=ordered), []
+    if check_origin:
+        for stage in stages:
+            if is_complete(spark, folder := f"{work_path}/{stage}"):
+                require_origin(spark, folder, origins[stage])
     for stage in stages:
         if is_complete(spark, folder := f"{work_path}/{stage}"):
             logger.info("Stage %s is already finished.", stage)
         else:
             steps[folder]()
+            record_origin(spark, folder, origins[stage])
             computed.append(stage)
         if stage == stop_after:
             break
@@ -126,3 +142,18 @@ def build_stage_folders(spark: SparkSession, data_dir: str) -> DataFrame:
         return index_blocks(spark, folder) if is_in_blocks else index_stage(spark, folder, layout)
 
     return tagged_union(dict(zip(STAGES, for_each(spark, index, _LAYOUTS), strict=True)), "folder")
+
+
+def _origins(
+    spark: SparkSession, ratings_path: str, catalog_path: str | None, vectors_path: str, **options: str | bool
+) -> dict[str, Origin]:
+    """The origin that each stage would have in this run."""
+    # User vectors from elsewhere, such as a copy without closed accounts, take the place of the ratings files.
+    is_adopted = is_complete(spark, vectors_path) and not recorded_origin(spark, vectors_path)
+    ratings, catalog = together(
+        spark,
+        lambda: None if is_adopted else fingerprint(spark, ratings_path),
+        lambda: "none" if catalog_path is None else fingerprint(spark, catalog_path),
+    )
+    known = {name: value for name, value in {"ratings": ratings, "catalog": catalog}.items() if value} | options
+    return {stage: {name: known[name] for name in known if name not in _INDIFFERENT.get(stage, ())} for stage in STAGES}

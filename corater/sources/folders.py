@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -44,6 +44,22 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def write_note(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small file with this text."""
+    file_system, path = _resolve(spark, file)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, file: str) -> str:
+    """The text of a small file; empty if there is none."""
+    file_system, path = _resolve(spark, file)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def complete_numbers(spark: SparkSession, parent: str, prefix: str) -> Iterator[int]:
     """The numbers N, highest first, for which `parent/prefix=N` is complete; checked lazily."""
     names = (name for name in children(spark, parent) if re.fullmatch(rf"{prefix}=-?[0-9]+", name))
