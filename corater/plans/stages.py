@@ -106,13 +106,18 @@ def write_partial_products(
     *,
     ordered: bool = False,
     verify: bool = False,
+    keep_sources: bool = True,
 ) -> DataFrame:
     """Multiply every stored item rating by every stored weight that leaves its item.
 
     A line does not name its `source_item`, so the join runs once into a table that serves both text and result.
+    Without `keep_sources` the result lacks that column, and the products go from the join straight into the text.
     """
     ratings, weights = load_scoring_inputs(spark, ratings_path, weights_path)
-    partials = materialize(partial_products(weights, ratings), "partials")
+    products = partial_products(weights, ratings)
+    if not keep_sources:
+        return _write(products.drop("source_item"), output_path, PARTIALS, ordered, verify)
+    partials = materialize(products, "partials")
     write_stage(order_for_export(partials, PARTIALS) if ordered else partials, output_path, PARTIALS, verify=verify)
     return partials
 

@@ -126,6 +126,17 @@ def test_partial_products_are_joined_once(spark, tmp_path, monkeypatch, ordered)
     assert len(lines_in(tmp_path / "out")) == n_joined.value == 4
 
 
+def test_partial_products_without_their_sources_are_stored_only_as_text(spark, tmp_path, monkeypatch):
+    n_joined, multiply = spark.sparkContext.accumulator(0), stages.partial_products
+    monkeypatch.setattr(stages, "partial_products", lambda *inputs: counted(multiply(*inputs), n_joined))
+    monkeypatch.delattr(stages, "materialize")
+    ratings = write_file(tmp_path / "by_item", ["1\t7:2.0", "2\t7:4.0"])
+    weights = write_file(tmp_path / "weights", ["1:3\t1", "2:3\t0.5"])
+    partials = stages.write_partial_products(spark, ratings, weights, str(tmp_path / "out"), keep_sources=False)
+    assert rows(partials) == [(7, 3, 2.0)] * 2 and lines_in(tmp_path / "out") == ["7\t3,2.0"] * 2
+    assert n_joined.value == 2
+
+
 @pytest.mark.parametrize(("policy", "keep_scores"), [("legacy", False), ("standard", False), ("legacy", True)])
 def test_a_restarted_run_with_a_catalog_equals_the_unstaged_job(spark, tmp_path, policy, keep_scores):
     ratings = write_file(tmp_path / "ratings.csv", [*RATING_LINES, "1,101,1.0", "2,10,3", "5,101,1e39"])
