@@ -1,11 +1,14 @@
 """Each item's nearest neighbours by cosine."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.arithmetic import cosine, hash_bucket
@@ -13,7 +16,7 @@ from corater.functions.vectors import from_vectors
 from corater.operators.cooccurrence import ITEM_PAIR
 from corater.operators.dense import small_catalog
 from corater.operators.partitioning import lookup_join, parallelism, salted_join
-from corater.operators.ranking import rank_within
+from corater.operators.ranking import number_rows, rank_within
 from corater.operators.ratings import USER, history_sizes
 from corater.operators.similarity import cosine_model
 from corater.operators.stripes import among_best
@@ -27,13 +30,28 @@ _GIANT_TILES = 4
 _GIANT_SHARE = 1 / 1024
 _MAX_GIANT_BITS = 4096
 
-# A task counts about this many pairs at a time.
+# Work on more pairs than this, such as those of a hit title, is shared among tasks.
 _BLOCK_TERMS = 1 << 22
 
+# A task is sent about this many bytes of histories to sort, and counts about this many of their pairs at a time.
+_TASK_BYTES = 1 << 28
+_TERMS_AT_ONCE = 1 << 19
+
 # Below this many raters, one rater more always changes a cosine by more than its rounding.
 _RESOLVED_RATERS = 1 << 21
 
 
+class _Popularity(NamedTuple):
+    """For items numbered by rising `n_raters`, the last number with each count."""
+
+    last_numbers: np.ndarray
+    n_raters: np.ndarray
+
+    def of(self, numbers: np.ndarray) -> np.ndarray:
+        """The raters of the items with these numbers."""
+        return self.n_raters[np.searchsorted(self.last_numbers, numbers)]
+
+
 def strongest_neighbours(weights: DataFrame, top_k: int) -> DataFrame:
     """Keep each `item_a`'s `top_k` other items of highest positive weight, numbered in `rnk`; ties to the lower id."""
     others = weights.where((F.col("item_a") != F.col("item_b")) & (F.col("weight") > 0))
@@ -57,20 +75,29 @@ def nearest_items(ratings: DataFrame, top_k: int, by: Sequence[str] = USER) -> D
 
     marked = ratings.select(*by, "item_id").join(giants, list(by), "left")
     masks = (F.expr(f"bit_or(if(giant DIV 64 = {n}, 1L << giant, 0)) AS {word}") for n, word in enumerate(words))
-    items = materialize(marked.groupBy("item_id").agg(F.count("*").alias("n_raters"), *masks), "items")
+    items = marked.groupBy("item_id").agg(F.count("*").alias("n_raters"), *masks)
+    # Pairs are counted by these numbers, which are shorter than ids and tell an item's raters too.
+    items = number_rows(items, ["n_raters", "item_id"], "number")
     ordinary = lookup_join(marked.where("giant IS NULL"), items, ["item_id"], by, size_of=_per_word(items, words))
     long = sizes.where(F.col("n_items") > side).join(giants, list(by), "left_anti")
     long = long.select(*by, F.ceil(F.col("n_items") / side).alias("blocks"))
-    shares = _leading_counts(group_tiles(ordinary, by, F.struct(*items.columns), long), by, n_terms, top_k)
+    tiles = group_tiles(ordinary, by, F.struct("number", "n_raters", *words), long)
+    shares = _leading_counts(tiles, by, n_terms, top_k, _popularity(items), words)
     if words:
-        shares = shares.union(_pairs_through_giants(items, top_k, words))
+        shares = shares.union(_pairs_through_giants(items.withColumn("item_id", F.col("number")), top_k, words))
 
-    facts = items.select("item_id", F.struct("n_raters", *words))
+    facts = items.select("number", F.struct("item_id", "n_raters", *words))
     counts = shares.groupBy(*ITEM_PAIR).agg(F.sum("cnt").alias("cnt"))
     counts = counts.join(facts.toDF("item_b", "b"), "item_b").join(facts.toDF("item_a", "a"), "item_a")
     count = F.expr(" + ".join(["cnt", *(f"bit_count(a.{word} & b.{word})" for word in words)]))
-    weight = cosine(count, F.col("a.n_raters"), F.col("b.n_raters"))
-    return strongest_neighbours(counts.select(*ITEM_PAIR, count.alias("cnt"), weight.alias("weight")), top_k)
+    weights = counts.select("a.item_id", "b.item_id", count, cosine(count, F.col("a.n_raters"), F.col("b.n_raters")))
+    return strongest_neighbours(weights.toDF(*ITEM_PAIR, "cnt", "weight"), top_k)
+
+
+def _popularity(items: DataFrame) -> _Popularity:
+    """Few rows are collected: n ratings allow fewer than sqrt(2n) different counts."""
+    counts = items.groupBy("n_raters").agg(F.max("number").alias("last")).toArrow().sort_by("n_raters")
+    return _Popularity(counts["last"].to_numpy(), counts["n_raters"].to_numpy())
 
 
 def _per_word(items: DataFrame, words: list[str]) -> DataFrame:
@@ -87,44 +114,61 @@ def _giant_histories(sizes: DataFrame, by: Sequence[str], min_items: int) -> tup
     return numbered, in_all - sum(size**2 for size in giants["n_items"].to_pylist())
 
 
-def _leading_counts(tiles: DataFrame, by: Sequence[str], n_terms: float, top_k: int) -> DataFrame:
-    """What ordinary histories add to the `cnt` of the pairs that can be among an item's `top_k`.
+def _leading_counts(
+    tiles: DataFrame, by: Sequence[str], n_terms: float, top_k: int, popularity: _Popularity, words: list[str]
+) -> DataFrame:
+    """What ordinary histories add to the `cnt` of the pairs of numbers that can be among an item's `top_k`.
 
-    Items are dealt into blocks, and a tile travels once to each block that owns some of its items. An item with
-    more raters than one block should take is split among several by history.
+    Each item on a tile's left is the `owner` of a stripe with the `others` on its right. Spark sorts the stripes by
+    owner, so a task holds only a few at a time. An item with too many raters for one task is split by history.
     """
+    is_short = popularity.last_numbers.max(initial=0) <= np.iinfo(np.int32).max
     n_tasks, most_raters = parallelism(tiles), _BLOCK_TERMS // TILE_ROWS.of(tiles)
-    n_blocks = n_tasks * block_count(n_terms, n_tasks * _BLOCK_TERMS)
-
-    def block_of(item: Column) -> Column:
-        return hash_bucket(n_blocks, item.item_id, hash_bucket(F.ceil(item.n_raters / most_raters), *by))
-
-    routed = tiles.withColumn("blocks", F.transform("left", block_of))
-    routed = routed.withColumn("block", F.explode_outer(F.array_distinct("blocks")))
-    parcels = routed.selectExpr("block", "filter(left, (item, place) -> blocks[place] = block) AS left", "right")
-    blocks = parcels.repartitionById(n_tasks, "block").groupBy("block")
-    schema = "item_a bigint, item_b bigint, cnt bigint"
-    return blocks.applyInArrow(lambda block: _count_block(block, top_k, most_raters), schema)
-
-
-def _count_block(tiles: pa.Table, top_k: int, most_raters: int) -> pa.Table:
-    left, right = (tiles[side].combine_chunks() for side in ("left", "right"))
-    entries = pa.concat_arrays([right.flatten(), left.flatten()])
-    item = entries.field("item_id").dictionary_encode().indices.to_numpy()
-    entry_of_item = np.zeros(item.max() + 1, np.int64)
-    entry_of_item[item] = np.arange(len(item))
-    ids, raters, *masks = (field.to_numpy() for field in entries.take(entry_of_item).flatten())
-
-    others = pa.ListArray.from_arrays(np.append(0, np.cumsum(right.value_lengths())), item)
-    others = others.take(left.value_parent_indices())
-    owners = item[len(item) - len(others) :].astype(np.int64)
-    terms = np.repeat(owners << 32, others.value_lengths()) | others.flatten().to_numpy()
-    cells, counts = np.unique(terms, return_counts=True)
-    a, b = cells >> 32, cells.astype(np.int32)
-    common = counts + sum(np.bitwise_count((mask[a] & mask[b]).view(np.uint64)).astype(np.int64) for mask in masks)
-    cosines = common / np.sqrt(raters[a].astype(np.float64) * raters[b])
-    kept = (a != b) & ((raters[a] > most_raters) | among_best(a, cosines, a != b, top_k))
-    return pa.table({"item_a": ids[a[kept]], "item_b": ids[b[kept]], "cnt": counts[kept]})
+    n_tasks *= block_count(n_terms * ((4 if is_short else 8) + 8 * len(words)), n_tasks * _TASK_BYTES)
+    others = F.col("right.number").cast("array<int>" if is_short else "array<bigint>").alias("others")
+    sides = tiles.select(*by, "left", others, *(F.col(f"right.{word}").alias(word) for word in words))
+    stripes = sides.select(*by, F.explode("left").alias("owner"), "others", *words)
+    task = hash_bucket(n_tasks, "owner.number", hash_bucket(F.ceil(F.col("owner.n_raters") / most_raters), *by))
+    stripes = stripes.withColumn("task", task).drop(*by).repartitionById(n_tasks, "task").drop("task")
+    count = partial(_count_stripes, top_k=top_k, most_raters=most_raters, popularity=popularity, words=words)
+    return stripes.sortWithinPartitions("owner.number").mapInArrow(count, "item_a bigint, item_b bigint, cnt bigint")
+
+
+def _count_stripes(
+    batches: Iterator[pa.RecordBatch], top_k: int, most_raters: int, popularity: _Popularity, words: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """An owner that is split, or whose stripes may go on in another slice, keeps all its pairs."""
+    for stripes in _slices(batches):
+        numbers = stripes["owner"].field("number")
+        owners, first_stripes, owner = np.unique(numbers, return_index=True, return_inverse=True)
+        others, lengths = stripes["others"].flatten().to_numpy(), stripes["others"].value_lengths().to_numpy()
+        bits = int(others.max()).bit_length()
+        terms = np.repeat(owner << bits, lengths) | others
+        cells, *first_terms, counts = np.unique(terms, return_index=bool(words), return_counts=True)
+        a, b, common = cells >> bits, cells & ((1 << bits) - 1), counts
+        for word in words:
+            own, other = stripes["owner"].field(word).to_numpy(), stripes[word].flatten().to_numpy()
+            common = common + np.bitwise_count((own[first_stripes][a] & other[first_terms[0]]).view(np.uint64))
+        raters = popularity.of(owners)
+        unfinished = raters > most_raters
+        unfinished[[0, -1]] = True
+
+        # With a single common rater, an item loses to the owner's first `top_k` others, unless rounding ties them.
+        is_early = np.arange(len(a)) <= (np.searchsorted(a, np.arange(len(owners))) + top_k)[a]
+        may_tie = b > popularity.last_numbers[popularity.n_raters < _RESOLVED_RATERS].max(initial=0)
+        hopeful = np.flatnonzero((owners[a] != b) & (unfinished[a] | (common > 1) | is_early | may_tie))
+        a, b, common, counts = a[hopeful], b[hopeful], common[hopeful], counts[hopeful]
+        cosines = common / np.sqrt(raters[a].astype(np.float64) * popularity.of(b))
+        kept = unfinished[a] | among_best(a, cosines, np.ones(len(a), bool), top_k)
+        yield pa.record_batch({"item_a": owners[a[kept]], "item_b": b[kept], "cnt": counts[kept]})
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stripes, cut into slices of about `_TERMS_AT_ONCE` pairs."""
+    for batch in batches:
+        slice_of_row = np.cumsum(batch["others"].value_lengths().to_numpy()) // _TERMS_AT_ONCE
+        starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
+        yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
 
 
 def _pairs_through_giants(items: DataFrame, top_k: int, words: list[str]) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -133,6 +135,35 @@ def test_nearest_items_are_exact_despite_giant_histories(large_scale_spark, n_gi
     assert rows(neighbours.nearest_items(ratings, 3), "item_a", "item_b", "weight") == expected
 
 
+def test_nearest_items_are_exact_without_holding_a_group_of_histories(spark, plan_of):
+    session, draw = spark.newSession(), np.random.default_rng(0)
+    session.conf.set(MAX_DENSE_ITEMS.key, 0)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    # Most pairs have one common rater, so that ties abound. The hit title's raters fill several batches.
+    rated, ids = draw.random((300, 400)) < 0.015, (np.arange(300) - 150) * 2**55
+    rated[7] = True
+    weights = cosines(rated.astype(float)) * (1 - np.eye(300))
+    best = np.argsort(-weights, axis=1, kind="stable")[:, :5]
+    expected = [(ids[a], ids[b], weights[a, b]) for a in range(300) for b in sorted(best[a]) if weights[a, b] > 0]
+
+    ratings = ratings_frame(session, [(user, int(ids[item]), 1.0) for item, user in np.argwhere(rated).tolist()])
+    found = neighbours.nearest_items(ratings, 5)
+    assert "FlatMapGroups" not in plan_of(found)
+    assert rows(found, "item_a", "item_b", "weight") == expected
+
+
+def test_ten_million_pairs_are_counted_in_little_memory():
+    others = pa.ListArray.from_arrays(np.arange(0, 10**7 + 1, 250), np.arange(10**7, dtype=np.int32))
+    owners = pa.StructArray.from_arrays([np.arange(len(others)) // 4], ["number"])
+    stripes = pa.record_batch({"owner": owners, "others": others})
+    popularity = neighbours._Popularity(np.array([10**7]), np.array([4]))
+    tracemalloc.start()
+    n_kept = sum(map(len, neighbours._count_stripes([stripes], 3, 100, popularity, [])))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert 30_000 <= n_kept < 70_000 and peak < 50 << 20
+
+
 def test_a_giant_history_is_not_paired_up(spark):
     # Its five billion pairs would take far longer than the whole test suite.
     giant = spark.range(70_000).selectExpr("0L AS user_id", "id AS item_id")
