@@ -1,9 +1,9 @@
 """What the cosine model would have said on a past day, from only the ratings that were known by then.
 
 The model is not rebuilt for each day. A user's two items count as a pair from the day on which the later of them is
-known, so one pass over the histories gives the daily increments of all counts. For a small catalog, a task walks
-through a stretch of days, adds each day's increments to one matrix and scores that day's viewers with it. For a large
-one, only the rows of the model that a day's viewers need are summed up and joined.
+known, so one pass over the histories gives the daily increments of all counts. For a small catalog, a day's increments
+are packed into one row. A task walks through a stretch of days, adds each day's to one matrix and scores that day's
+viewers with it. For a large one, only the rows of the model that a day's viewers need are summed up and joined.
 """
 
 from collections.abc import Iterator
@@ -12,6 +12,7 @@ from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from corater.functions.arithmetic import cosine, each_number_below, hash_bucket,
 from corater.operators.cooccurrence import ITEM_PAIR
 from corater.operators.dense import cosine_matrix, history_blocks, is_among, pack_histories, small_catalog
 from corater.operators.dense_scoring import best_cells, score_block
-from corater.operators.partitioning import lookup_join, parallelism, salted_join
+from corater.operators.partitioning import lookup_join, parallelism, salted_join, spread, spread_groups
 from corater.operators.ratings import PAIR, USER, names_pair, union_all
 from corater.operators.scoring import exclude_seen, rank_items, score_items
 from corater.operators.tiles import group_tiles, tile_cells
@@ -29,6 +30,9 @@ from corater.sources.workspace import materialize
 _VISIT = ["user_id", "day"]
 _SHOWING = [*_VISIT, "item_id"]
 
+# What to add, from a day on, to some cells in the upper triangle of a small catalog's flattened matrix.
+_PACKED = "day bigint, cells array<int>, counts array<bigint>"
+
 # Every stretch starts from a sum of all earlier increments, so more of them would repeat more work than they save.
 _STRETCHES = 16
 
@@ -43,18 +47,18 @@ def standings(showings: DataFrame, ratings: DataFrame) -> DataFrame:
     spark, named = showings.sparkSession, showings.where(names_pair())
     versions = materialize(_versions(ratings), "versions")
     firsts = versions.where("is_first").select(*PAIR, "known_from")
-    items, increments, debuts = together(
+    items, debuts = together(
         spark,
         lambda: small_catalog(firsts),
-        lambda: materialize(_increments(firsts), "increments"),
         lambda: materialize(firsts.groupBy("item_id").agg(F.min("known_from").alias("item_from")), "debuts"),
     )
     histories = salted_join(versions, named.select(*_VISIT).distinct(), USER, ["item_id"])
     histories = histories.where("known_from <= day AND (day < known_until OR known_until IS NULL)")
     histories = histories.select(*_SHOWING, "rating")
     if items is None:
-        places = _places_by_joins(histories, increments)
+        places = _places_by_joins(histories, materialize(_increments(firsts), "increments"))
     else:
+        increments = materialize(_packed_increments(firsts, items), "increments")
         places = _places_by_matrix(histories, increments, named, items)
 
     arrivals = firsts.groupBy("user_id").agg(F.min("known_from").alias("user_from"))
@@ -90,6 +94,51 @@ def _increments(firsts: DataFrame) -> DataFrame:
     return pairs.toDF(*ITEM_PAIR, "known_from").groupBy(*ITEM_PAIR, "known_from").agg(F.count("*").alias("cnt"))
 
 
+def _packed_increments(firsts: DataFrame, items: np.ndarray) -> DataFrame:
+    """The `_increments` of a small catalog with a row per day. A day too busy for one task has several."""
+    histories = pack_histories(firsts, USER, F.col("known_from"), parallelism(firsts))
+    parts = histories.mapInArrow(partial(_pair_up, items=items), _PACKED)
+    sizes = firsts.selectExpr("known_from AS day", "1 AS n_rows")
+    return _daily_sums(spread_groups(parts, ["day"], ["cells"], sizes), items)
+
+
+def _pair_up(batches: Iterator[pa.RecordBatch], items: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The packed increments of each block of histories, whose values are days."""
+    n_cells = len(items) ** 2
+    for block in history_blocks(batches, items):
+        terms = []
+        for _, columns, known_from in block.by_length():
+            a, b = np.triu_indices(columns.shape[1])
+            both_from = np.maximum(known_from[:, a], known_from[:, b]).astype(np.int64)
+            terms.append((both_from * n_cells + columns[:, a] * len(items) + columns[:, b]).ravel())
+        dated_cells, counts = np.unique(np.concatenate(terms), return_counts=True)
+        day_of_cell, cells = np.divmod(dated_cells, n_cells)
+        yield _packed(*np.unique(day_of_cell, return_index=True), cells, counts)
+
+
+def _daily_sums(parts: DataFrame, items: np.ndarray) -> DataFrame:
+    """Add up the packed increments of each day within each task."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for day, runs in groupby(_runs(batches, "day"), lambda run: run["day"][0].as_py()):
+            totals = np.zeros(len(items) ** 2, np.int64)
+            for run in runs:
+                _add_increments(totals, run)
+            cells = np.flatnonzero(totals)
+            yield _packed([day], [0], cells, totals[cells])
+
+    return parts.sortWithinPartitions("day").mapInArrow(add_up, _PACKED)
+
+
+def _packed(days: ArrayLike, starts: ArrayLike, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    by_day = partial(pa.ListArray.from_arrays, np.append(starts, len(cells)))
+    return pa.record_batch({"day": days, "cells": by_day(cells.astype(np.int32)), "counts": by_day(counts)})
+
+
+def _add_increments(totals: np.ndarray, rows: pa.RecordBatch) -> None:
+    np.add.at(totals.ravel(), rows["cells"].flatten().to_numpy(), rows["counts"].flatten().to_numpy())
+
+
 def _places_by_joins(histories: DataFrame, increments: DataFrame) -> DataFrame:
     """`score` and `rnk` of all candidates of each visit."""
     histories = materialize(histories, "histories")
@@ -120,14 +169,17 @@ def _places_by_matrix(histories: DataFrame, increments: DataFrame, showings: Dat
     visits = pack_histories(histories, _VISIT, F.col("rating")).join(shown, _VISIT).select("*", own_stretch)
     visits = visits.withColumn("task", F.col("first_task") + hash_bucket(F.col("n_tasks"), "user_id"))
 
-    dated = increments.select("*", F.inline(stretches)).where("known_from <= last_day")
-    dated = dated.withColumn("day", F.greatest("known_from", "first_day"))
-    counts = dated.groupBy("first_task", "n_tasks", "day", *ITEM_PAIR).agg(F.sum("cnt").alias("cnt"))
+    # A task gets the days of its own stretch one by one, and each earlier stretch as a single sum.
+    daily = increments.select("*", own_stretch)
+    sums = _daily_sums(spread(daily.selectExpr("last_day AS day", "cells", "counts"), "day"), items)
+    counts = daily.union(sums.select("*", F.inline(stretches)).where("day < first_day"))
     counts = counts.withColumn("task", each_number_below(F.col("n_tasks")))
-    counts = counts.selectExpr("first_task + task AS task", "day", *ITEM_PAIR, "cnt")
+    counts = counts.selectExpr("first_task + task AS task", *increments.columns)
 
     steps = union_all([counts, visits.select("task", *_VISIT, "shown", "entries")])
-    ordered = steps.repartitionById(n_tasks, "task").sortWithinPartitions("task", "day", F.isnull("cnt"))
+    # Handing Python a long run of null arrays takes the square of its length; empty ones cost nothing.
+    steps = steps.withColumns({name: F.coalesce(name, F.array()) for name in ("cells", "counts", "shown", "entries")})
+    ordered = steps.repartitionById(n_tasks, "task").sortWithinPartitions("task", "day", F.isnotnull("user_id"))
     schema = "user_id bigint, day bigint, item_id bigint, score double, rnk bigint"
     return ordered.mapInArrow(partial(_walk, items=items), schema)
 
@@ -152,13 +204,12 @@ def _plan_stretches(visits: DataFrame) -> tuple[Column, int]:
 def _walk(batches: Iterator[pa.RecordBatch], items: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Follow each task's increments and visits day by day. A day's increments come before its visits."""
     for _, days in groupby(_runs(batches, "task", "day"), lambda run: run["task"][0].as_py()):
-        upper = np.zeros((len(items), len(items)))
+        upper = np.zeros((len(items), len(items)), np.int64)
         for rows in days:
-            item_a, item_b, added = (column.to_numpy() for column in rows.select([*ITEM_PAIR, "cnt"]).drop_null())
-            upper[np.searchsorted(items, item_a), np.searchsorted(items, item_b)] += added
-            if not len(visits := rows.slice(len(added)).select([*_VISIT, "shown", "entries"])):
+            _add_increments(upper, rows)
+            if not len(visits := rows.slice(rows["user_id"].null_count).select([*_VISIT, "shown", "entries"])):
                 continue
-            model = cosine_matrix(items, np.maximum(upper, upper.T))
+            model = cosine_matrix(items, np.maximum(upper, upper.T).astype(np.float64))
             for block in history_blocks([visits], items):
                 shown = block.owners["shown"]
                 scored = score_block(model, block._replace(owners=block.owners.drop_columns("shown")))

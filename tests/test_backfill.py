@@ -1,10 +1,13 @@
-"""Replayed impressions, worked out by hand."""
+"""Replayed impressions, worked out by hand and by rebuilding the model for each day."""
 
 from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 
+from corater.operators import replay
 from corater.plans.backfill import backfill_impressions
+from corater.sources.workspace import materialize
+from tests.brute_force import cosines
 from tests.comparison import rows
 
 
@@ -36,3 +39,25 @@ def test_each_day_sees_only_the_ratings_received_before_it(either_spark):
         either_spark.createDataFrame(events * 2, "user_id long, item_id long, rating double, received_at timestamp"),
     )
     assert rows(replayed) == [(number, date(2024, 3, on), *rest) for number, (_, _, on, *rest) in enumerate(cases)]
+
+
+def test_a_small_catalog_moves_its_counts_by_day_and_not_by_pair(many_tasks, monkeypatch):
+    stored, draw = {}, np.random.default_rng(0)
+    monkeypatch.setattr(replay, "materialize", lambda table, label: stored.setdefault(label, materialize(table, label)))
+    # A third of the ratings arrive on the first day, and the last come too late. Every other day has no showing.
+    rated, known_from = draw.random((200, 30)) < 0.3, draw.integers(-30, 30, (200, 30)).clip(min=-10)
+    expected = []
+    for on in range(-9, 25, 2):
+        known = (rated & (known_from <= on)).astype(float)
+        scores = (known @ cosines(known.T)).astype(np.float32) * (1 - known)
+        for user in draw.choice(200, 3, replace=False).tolist():
+            best = [item for item in np.argsort(-scores[user], kind="stable").tolist() if scores[user, item]]
+            expected += [(user, on, item, "candidate", scores[user, item], n + 1) for n, item in enumerate(best)]
+
+    ratings = [(user, item, 1.0, int(known_from[user, item])) for user, item in np.argwhere(rated).tolist()]
+    judged = replay.standings(
+        many_tasks.createDataFrame([row[:3] for row in expected], "user_id long, day long, item_id long"),
+        many_tasks.createDataFrame(ratings, "user_id long, item_id long, rating double, known_from long"),
+    )
+    assert rows(judged) == sorted(expected)
+    assert stored["increments"].count() < 60
