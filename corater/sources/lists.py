@@ -2,13 +2,15 @@
 
 Lists have a line for every user and item, so they are spelled and parsed a block at a time, and Spark moves blocks
 instead of rows. A block holds whole lists, and a file a bounded number of blocks. Any file can therefore be ranked on
-its own by the order of its lines, and is small enough to be fetched in one piece, however large the folder.
+its own by the order of its lines, and is small enough to be fetched whole, however large the folder. Python is handed
+it in short pieces, and holds only a few megabytes of it at a time.
 """
 
 import gzip
 import io
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +34,9 @@ _BLOCK_LINES = 1 << 15
 _FILE_BLOCKS = 1 << 7
 _PARSED_BYTES = 1 << 20
 
+# Spark's default batch of 10,000 rows holds 5 MB of such pieces.
+_PIECE_BYTES = 1 << 9
+
 _FIELDS = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float32()})
 _ROWS = "user_id bigint, item_id bigint, score double, rnk bigint"
 _BLOCKS = "digest bigint, line string"
@@ -78,7 +83,7 @@ def write_lists(
 
 def read_lists(spark: SparkSession, path: str) -> DataFrame:
     """The lists that `write_lists` wrote, with their `rnk`. Nothing is shuffled."""
-    return _files(spark, path).mapInArrow(_parse, _ROWS)
+    return _pieces(spark, path).mapInArrow(_parse, _ROWS)
 
 
 def write_score_blocks(
@@ -100,7 +105,7 @@ def write_score_blocks(
 
 def read_score_runs(spark: SparkSession, path: str) -> DataFrame:
     """What `write_score_blocks` wrote, with a row for each run of one user's lines: `user_id` and packed `cells`."""
-    return _files(spark, path).mapInArrow(_parse_runs, "user_id bigint, cells binary")
+    return _pieces(spark, path).mapInArrow(_parse_runs, "user_id bigint, cells binary")
 
 
 def measure_runs(spark: SparkSession, path: str) -> DataFrame:
@@ -109,7 +114,7 @@ def measure_runs(spark: SparkSession, path: str) -> DataFrame:
     It has the `file_name`, the run's `place` there from 0, the user as `lead_id`, `n_lines` and their absolute `total`.
     """
     schema = "file_name string, lead_id bigint, place bigint, n_lines bigint, total double"
-    return _files(spark, path).mapInArrow(_measure_runs, schema)
+    return _pieces(spark, path).mapInArrow(_measure_runs, schema)
 
 
 def whole_users(batches: Batches, sizes: Callable[[pa.RecordBatch], np.ndarray] | None = None) -> Batches:
@@ -130,6 +135,45 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content")
 
 
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's `content` in consecutive short rows, since a batch of whole files grows with the task's input."""
+
+    def cut(content: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.length(content), F.lit(_PIECE_BYTES))
+        return F.transform(starts, lambda start: F.substring(content, start + 1, _PIECE_BYTES))
+
+    # As a lambda's argument, the content is taken from its row once and not once for every piece.
+    return _files(spark, path).select("path", F.explode(F.transform(F.array("content"), cut)[0]).alias("content"))
+
+
+class _JoinedParts(io.RawIOBase):
+    """Reads byte strings as one file, fetching each when it is needed."""
+
+    def __init__(self, parts: Iterator[bytes]):
+        self._parts, self._part = filter(None, parts), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if n_read := self._part.readinto(buffer):
+            return n_read
+        self._part = io.BytesIO(next(self._parts, b""))
+        return self._part.readinto(buffer)
+
+
+def _open_files(batches: Batches) -> Iterator[tuple[str, io.BufferedIOBase]]:
+    """The path and unpacked text of each file in some `_pieces`. A file must be read before the next is asked for."""
+    parts = (
+        (path, b"".join(content for _, content in pieces))
+        for batch in batches
+        for path, pieces in groupby(zip(*(column.to_numpy(False) for column in batch.columns)), itemgetter(0))
+    )
+    for path, own_parts in groupby(parts, itemgetter(0)):
+        raw = io.BufferedReader(_JoinedParts(part for _, part in own_parts))
+        yield path, gzip.open(raw) if path.endswith(".gz") else raw
+
+
 def _write_blocks(
     blocks: DataFrame, path: str, read_back: BatchStep | None, single_file: bool = False
 ) -> DataFrame | None:
@@ -139,7 +183,7 @@ def _write_blocks(
     write_lines(lines, path, single_file=single_file, file_rows=0 if single_file else _FILE_BLOCKS, mark=not read_back)
     if not read_back:
         return None
-    found = _files(spark, path).mapInArrow(read_back.apply, read_back.schema)
+    found = _pieces(spark, path).mapInArrow(read_back.apply, read_back.schema)
     checked = materialize(found.observe(parsed, total), "read-back")
     confirm_read_back(spark, path, written, parsed)
     return checked
@@ -164,19 +208,21 @@ def _text(entries: pa.RecordBatch) -> pa.Array:
 
 
 def _parse(batches: Batches) -> Batches:
-    """Unpack, parse and rank files a block at a time. They were written here, so a failing cast is check enough."""
+    return (entries for _, text in _open_files(batches) for entries in _parse_file(text))
+
+
+def _parse_file(text: io.BufferedIOBase) -> Batches:
+    """Parse and rank a file a block at a time. It was written here, so a failing cast is check enough."""
     reading = csv.ReadOptions(column_names=_FIELDS.names, use_threads=False)
     converting = csv.ConvertOptions(column_types=_FIELDS, null_values=[])
-    for path, content in (file for batch in batches for file in zip(*batch.columns)):
-        raw, last_user, last_rank = io.BytesIO(content.as_py()), 0, 0
-        text = gzip.open(raw) if path.as_py().endswith(".gz") else raw
-        while block := text.read(_PARSED_BYTES) + text.readline():
-            fields = csv.read_csv(pa.BufferReader(block.replace(b"\t", b",")), reading, None, converting)
-            (users, items, scores), place = (column.to_numpy() for column in fields.columns), np.arange(len(fields))
-            list_start = np.maximum.accumulate(np.where(users != np.append(last_user, users[:-1]), place, -last_rank))
-            ranks = place - list_start + 1
-            last_user, last_rank = users[-1], ranks[-1]
-            yield pa.record_batch({"user_id": users, "item_id": items, "score": scores.astype(float), "rnk": ranks})
+    last_user, last_rank = 0, 0
+    while block := text.read(_PARSED_BYTES) + text.readline():
+        fields = csv.read_csv(pa.BufferReader(block.replace(b"\t", b",")), reading, None, converting)
+        (users, items, scores), place = (column.to_numpy() for column in fields.columns), np.arange(len(fields))
+        list_start = np.maximum.accumulate(np.where(users != np.append(last_user, users[:-1]), place, -last_rank))
+        ranks = place - list_start + 1
+        last_user, last_rank = users[-1], ranks[-1]
+        yield pa.record_batch({"user_id": users, "item_id": items, "score": scores.astype(float), "rnk": ranks})
 
 
 def _parse_runs(batches: Batches) -> Batches:
@@ -189,13 +235,13 @@ def _parse_runs(batches: Batches) -> Batches:
 
 
 def _measure_runs(batches: Batches) -> Batches:
-    for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+    for path, text in _open_files(batches):
         n_before = 0
-        for entries in _parse([file]):
+        for entries in _parse_file(text):
             starts = _run_starts(entries)
             yield pa.record_batch(
                 {
-                    "file_name": pa.repeat(file["path"][0], len(starts)),
+                    "file_name": pa.repeat(path, len(starts)),
                     "lead_id": entries["user_id"].take(starts),
                     "place": n_before + starts,
                     "n_lines": np.diff(starts, append=len(entries)),

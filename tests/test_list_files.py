@@ -3,6 +3,7 @@
 import gzip
 import math
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -40,6 +41,22 @@ def test_files_are_bounded_and_in_order_but_cut_no_list(spark, tmp_path, small_f
     assert users == [[user] * 150 for user in (10, 11, 12, 13, 8, 9)]
 
 
+def test_a_long_file_reaches_python_a_part_at_a_time(large_scale_spark, tmp_path, monkeypatch):
+    def parse_small_batches(batches):
+        batches = list(batches)
+        assert max(batch.nbytes for batch in batches) < 100_000
+        return parse(batches)
+
+    parse, scores = lists._parse, np.random.default_rng(0).integers(10**6, size=50_000).tolist()
+    expected = [(n // 20_000, n, float(score), n % 20_000 + 1) for n, score in enumerate(scores)]
+    text = "".join(f"{user}\t{item},{score}\n" for user, item, score, _ in expected)
+    for name, content in {"part-0.gz": "", "part-1.gz": text, "part-2.gz": "9\t1,0.5\n"}.items():
+        (tmp_path / name).write_bytes(gzip.compress(content.encode()))
+    monkeypatch.setattr(lists, "_parse", parse_small_batches)
+    found = lists.read_lists(large_scale_spark, str(tmp_path))
+    assert rows(found) == [*expected, (9, 1, 0.5, 1)]
+
+
 def test_scores_without_a_plain_spelling_keep_their_digest():
     scores = [-math.nan, 2.0**100, 2.0**-140, -0.0]
     entries = pa.record_batch({"user_id": [-1] * 4, "item_id": [5, 6, 7, 8], "score": scores, "rnk": [1, 2, 3, 4]})
