@@ -1,5 +1,7 @@
 """Ranking stored scores that are packed into runs, so that Spark moves a row per user and not one per score."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,19 +10,23 @@ from pyspark.sql import functions as F
 
 from corater.operators.partitioning import parallelism, spread
 from corater.operators.ranking import falling_keys
-from corater.sources.lists import CELL, Batches, BatchStep, whole_users
+from corater.sources.layouts import RECOMMENDATIONS
+from corater.sources.lists import CELL, Batches, BatchStep, Section, whole_users
 from corater.sources.workspace import materialize
 
 
-def rank_runs(runs: DataFrame, ratings: DataFrame, *, finish: BatchStep | None = None) -> DataFrame:
+def rank_runs(runs: DataFrame | Sequence[Section], ratings: DataFrame, *, finish: BatchStep | None = None) -> DataFrame:
     """`rank_items` after `exclude_seen`, for a result of `read_score_runs`. `finish` is that of `rank_unseen`.
 
     A user may have any number of runs, but only one score and one rating per item, so the catalog bounds what a task
     holds at a time. A single shuffle brings scores and ratings together and, if `finish` asks for it, sorts the users.
+    Given `read_score_sections` instead, only the ratings are shuffled, and the users keep the order of their id text.
     """
     apply, schema, order = finish or BatchStep(iter, "user_id bigint, item_id bigint, score double, rnk bigint")
     rated = ratings.select("user_id", F.lit(b"").alias("cells"), F.col("item_id").alias("rated"))
-    if order is None:
+    if isinstance(runs, Sequence):
+        gathered = _gather_in_place(runs, rated)
+    elif order is None:
         gathered = spread(rated.unionByName(runs, allowMissingColumns=True), "user_id").sortWithinPartitions("user_id")
     else:
         # Finding the ranges reads the runs a second time, which must not parse their text again.
@@ -33,6 +39,27 @@ def rank_runs(runs: DataFrame, ratings: DataFrame, *, finish: BatchStep | None =
     return gathered.mapInArrow(rank, schema)
 
 
+def _gather_in_place(sections: Sequence[Section], rated: DataFrame) -> DataFrame:
+    """A task for each section, which reads its runs and that range of the sorted ratings."""
+    key, stored_key = RECOMMENDATIONS.key_text(), F.col("key")
+    stored = materialize(rated.withColumn("key", key).orderBy("key"), "rated")
+
+    def gather(section: Section) -> DataFrame:
+        own = stored.where(stored_key >= section.start)
+        own = own if section.stop is None else own.where(stored_key < section.stop)
+        return own.drop("key").unionByName(section.runs, allowMissingColumns=True).coalesce(1)
+
+    # Without a member that is partitioned otherwise, Spark would run a union of single partitions as one task.
+    nothing = rated.sparkSession.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in rated.dtypes))
+    return _one_after_another([*map(gather, sections), nothing]).sortWithinPartitions(key)
+
+
+def _one_after_another(parts: Sequence[DataFrame]) -> DataFrame:
+    """The union, built by halves so that planning it does not take the square of the parts."""
+    half = len(parts) // 2
+    return _one_after_another(parts[:half]).union(_one_after_another(parts[half:])) if half else parts[0]
+
+
 def _n_cells(rows: pa.RecordBatch) -> np.ndarray:
     return pc.binary_length(rows["cells"]).to_numpy() // CELL.itemsize
 

@@ -32,7 +32,7 @@ from corater.sources.layouts import (
     WEIGHTS,
     Layout,
 )
-from corater.sources.lists import read_lists, read_score_runs, write_lists
+from corater.sources.lists import read_lists, read_score_runs, read_score_sections, write_lists
 from corater.sources.origins import Origin, fingerprint, record_origin, recorded_origin, require_origin
 from corater.sources.workspace import scratch_path
 
@@ -83,7 +83,8 @@ def run_stages(
 
     def rank() -> None:
         if keep_scores:
-            ranking = partial(rank_runs, read_score_runs(spark, scores), load_item_ratings(spark, ratings))
+            runs = read_score_sections(spark, scores) or read_score_runs(spark, scores)
+            ranking = partial(rank_runs, runs, load_item_ratings(spark, ratings))
         else:
             ranking = partial(rank_unseen, *load_scoring_inputs(spark, ratings, weights))
         write_lists(ranking, lists, **writing)

@@ -8,6 +8,7 @@ it in short pieces, and holds only a few megabytes of it at a time.
 
 import gzip
 import io
+import math
 from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -20,6 +21,8 @@ from pyarrow import csv
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from corater.concurrency import for_each
+from corater.sources.folders import children, write_note
 from corater.sources.layouts import RECOMMENDATIONS
 from corater.sources.text import confirm_read_back, write_lines
 from corater.sources.workspace import materialize
@@ -37,6 +40,13 @@ _PARSED_BYTES = 1 << 20
 # Spark's default batch of 10,000 rows holds 5 MB of such pieces.
 _PIECE_BYTES = 1 << 9
 
+# A section has a few files, so that one task sorts it in memory. Only in a huge folder has it more, to bound the plan.
+_SECTION_FILES = 4
+_MAX_SECTIONS = 512
+
+# Marks a folder of scores whose files hold whole users, ascending by their id text.
+_SORTED_MARKER = "_SORTED"
+
 _FIELDS = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float32()})
 _ROWS = "user_id bigint, item_id bigint, score double, rnk bigint"
 _BLOCKS = "digest bigint, line string"
@@ -58,6 +68,14 @@ class BatchStep(NamedTuple):
         return rows.mapInArrow(self.apply, self.schema)
 
 
+class Section(NamedTuple):
+    """All `runs` of the users whose id text is from `start` up to, but without, `stop`. None leaves the end open."""
+
+    runs: DataFrame
+    start: str
+    stop: str | None
+
+
 def write_lists(
     lists: DataFrame | Callable[..., DataFrame],
     path: str,
@@ -91,23 +109,38 @@ def write_score_blocks(
 ) -> None:
     """Like `write_lists`, for `candidate_scores` bound to its arguments. `ordered` sorts by the text `user,item`."""
 
-    def spell(batches: Batches) -> Batches:
-        for batch in batches:
-            for start in range(0, len(batch), _BLOCK_LINES):
-                yield _block(batch.slice(start, _BLOCK_LINES))
-
     def digests(batches: Batches) -> Batches:
         return (pa.record_batch({"digest": [_digest(entries.drop_columns("rnk"))]}) for entries in _parse(batches))
 
-    spelling = BatchStep(spell, _BLOCKS, RECOMMENDATIONS.key_text() if ordered else None)
-    _write_blocks(scores(finish=spelling), path, BatchStep(digests, "digest bigint") if verify else None)
+    spelling = BatchStep(_spell, _BLOCKS, RECOMMENDATIONS.key_text() if ordered else None)
+    blocks = scores(finish=spelling)
+    _write_blocks(blocks, path, BatchStep(digests, "digest bigint") if verify else None)
+    if ordered:
+        write_note(blocks.sparkSession, f"{path}/{_SORTED_MARKER}", "")
 
 
-def read_score_runs(spark: SparkSession, path: str) -> DataFrame:
+def read_score_runs(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """What `write_score_blocks` wrote, with a row for each run of one user's lines: `user_id` and packed `cells`."""
     return _pieces(spark, path).mapInArrow(_parse_runs, "user_id bigint, cells binary")
 
 
+def read_score_sections(spark: SparkSession, path: str) -> list[Section]:
+    """`read_score_runs` cut into ascending ranges of users; none unless `write_score_blocks` sorted the folder."""
+    names = children(spark, path)
+    files = [f"{path}/{name}" for name in names if not name.startswith(("_", "."))]
+    if _SORTED_MARKER not in names or not files:
+        return []
+    wanted = max(math.ceil(len(files) / _SECTION_FILES), spark.sparkContext.defaultParallelism)
+    n_sections = min(wanted, len(files), _MAX_SECTIONS)
+    cuts = [len(files) * number // n_sections for number in range(1, n_sections)]
+    first_lines = for_each(spark, lambda cut: spark.read.text(files[cut]).first(), cuts)
+    bounds = [(cut, line.value.partition("\t")[0]) for cut, line in zip(cuts, first_lines) if line]
+    return [
+        Section(read_score_runs(spark, files[first:end]), start, stop)
+        for (first, start), (end, stop) in pairwise([(0, ""), *bounds, (len(files), None)])
+    ]
+
+
 def measure_runs(spark: SparkSession, path: str) -> DataFrame:
     """A row for each run of one user's lines in a folder of lists or scores; a long run may have several.
 
@@ -131,11 +164,11 @@ def whole_users(batches: Batches, sizes: Callable[[pa.RecordBatch], np.ndarray]
     yield from filter(len, unfinished)
 
 
-def _files(spark: SparkSession, path: str) -> DataFrame:
+def _files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content")
 
 
-def _pieces(spark: SparkSession, path: str) -> DataFrame:
+def _pieces(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each file's `content` in consecutive short rows, since a batch of whole files grows with the task's input."""
 
     def cut(content: Column) -> Column:

@@ -1,13 +1,17 @@
 """Scores and lists in key order, and ranking from stored scores, against plain sorting."""
 
+import gzip
 import math
 import random
+import re
 from functools import partial
 
 import pytest
 
 from corater.operators.score_runs import rank_runs
 from corater.operators.scoring import candidate_scores, rank_unseen
+from corater.plans import restart
+from corater.sources import lists
 from corater.sources.layouts import RECOMMENDATIONS
 from corater.sources.lists import BatchStep, read_score_runs, write_lists, write_score_blocks
 from tests.examples import counted, lines_in, ratings_frame, write_file
@@ -74,3 +78,35 @@ def test_scattered_runs_are_parsed_once_and_ranked(large_scale_spark, tmp_path,
     by_user = written if ordered else sorted(written, key=lambda line: line.split("\t")[0])
     assert by_user == spelled(plain_lists(scored, rated))
     assert n_runs.value == 2 * (len(USERS[1:]) + 1)
+
+
+def test_a_sorted_run_ranks_its_stored_scores_without_moving_them(spark, tmp_path, monkeypatch, capsys):
+    def explain_and_write(ranking, *arguments, **options):
+        ranking(finish=BatchStep(iter, "user_id bigint", RECOMMENDATIONS.key_text())).explain("formatted")
+        write_lists(ranking, *arguments, **options)
+
+    monkeypatch.setattr(restart, "write_lists", explain_and_write)
+    ratings = write_file(tmp_path / "ratings", ["1,5,2", "2,5,4", "10,5,6", "3,5,1", "3,6,1"])
+    restart.run_stages(spark, ratings, str(tmp_path / "work"), ordered=True, keep_scores=True)
+    plan = capsys.readouterr().out
+    assert "Scan binaryFile" in plan and not re.search(r"\) Exchange", plan)
+    assert lines_in(tmp_path / "work" / "recommendations") == ["1\t6,1.0", "10\t6,3.0", "2\t6,2.0"]
+
+
+def test_sections_hold_whole_users_and_have_a_task_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lists, "_FILE_BLOCKS", 1)
+    # Each of three tasks writes two files, whose length is no multiple of a user's six lines.
+    rated = [(user, ITEMS[user % 6], float(user % 7 + 1)) for user in range(-5000, 19_000)]
+    scored = [(user, b, WEIGHTS[a, b] * rating) for user, a, rating in rated for b in ITEMS]
+    ratings, scores = ratings_frame(spark, rated), tmp_path / "scores"
+    scoring = partial(candidate_scores, ratings, weights_frame(spark), keep_rated=True)
+    write_score_blocks(scoring, str(scores), ordered=True)
+    (scores / "part-00000-.gz").write_bytes(gzip.compress(b""))
+
+    sections = lists.read_score_sections(spark, str(scores))
+    write_lists(partial(rank_runs, sections, ratings), str(tmp_path / "lists"), ordered=True)
+
+    assert lines_in(tmp_path / "lists") == spelled(plain_lists(scored, rated))
+    assert len(list(scores.glob("part-*"))) > len(sections) == rank_runs(sections, ratings).rdd.getNumPartitions() == 3
+    write_score_blocks(scoring, str(scores))
+    assert lists.read_score_sections(spark, str(scores)) == []
