@@ -1,18 +1,23 @@
 """Statistics whose cost is bounded by giving up what does not matter: exactness, or the rare pairs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corater.functions.arithmetic import each_number_below
+from corater.functions.arithmetic import hash_bucket
 from corater.functions.instants import utc_day
 from corater.operators.cooccurrence import ITEM_PAIR, cooccurrence
 from corater.operators.partitioning import lookup_join, spread
-from corater.operators.ratings import USER, history_sizes, item_raters
+from corater.operators.ratings import USER, history_sizes, item_raters, union_all
+from corater.operators.tiles import block_count
+from corater.settings import TILE_ROWS
 from corater.sources.workspace import materialize
 
 # A sketch keeps the 2 ** 13 smallest user hashes: at most 64 KiB, for a standard error of 1.1%.
 _SKETCH_BITS = 13
 
+# Items are compared in blocks whose sketches take about this many bytes at most.
+_BLOCK_BYTES = 1 << 22
+
 
 def monthly_rater_sketches(events: DataFrame) -> DataFrame:
     """A mergeable `sketch` of the distinct users per item and UTC month, the month being `period`."""
@@ -45,13 +50,32 @@ def sketched_cosines(
     sketch = F.theta_sketch_agg("user_id", sketch_bits).alias("sketch")
     items = materialize(ratings.groupBy("item_id").agg(F.count("*").alias("n_raters"), sketch), "sketches")
     buckets = materialize(_min_hashes(ratings, n_hashes, skipped_share), "buckets")
-    pairs = spread(cooccurrence(buckets, by=["bucket"]).where("item_a < item_b"), *ITEM_PAIR)
-    hashes = items.select(each_number_below(F.length("sketch") / 8))
-    for own, other in ("ab", "ba"):
-        side = items.toDF(f"item_{own}", f"n_{own}", f"sketch_{own}")
-        pairs = lookup_join(pairs, side, [f"item_{own}"], [f"item_{other}"], size_of=hashes)
-    common = F.least(F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")), "n_a", "n_b")
-    return pairs.select(*ITEM_PAIR, (common / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("weight"))
+    pairs = cooccurrence(buckets, by=["bucket"]).where("item_a < item_b").select(*ITEM_PAIR)
+    return _compare_sketches(materialize(pairs, "candidates"), items)
+
+
+def _compare_sketches(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """The estimated `weight` of each pair.
+
+    The pairs between two blocks of items make a tile, in one row with the sketches that they need. A sketch thus
+    travels once to a tile, and not with each of its pairs.
+    """
+    n_items, n_bytes = items.agg(F.count("*"), F.sum(F.length("sketch"))).first()
+    n_blocks = max(block_count(n_items, TILE_ROWS.of(items)), block_count(n_bytes or 0, _BLOCK_BYTES))
+    tile = F.sort_array(F.array(*(hash_bucket(n_blocks, item) for item in ITEM_PAIR))).alias("tile")
+    needed = pairs.select(tile, F.explode(F.array(*ITEM_PAIR)).alias("item_id")).distinct()
+    copies = needed.join(items, "item_id").selectExpr("tile", "struct(item_id, struct(n_raters, sketch)) AS item")
+    parts = spread(union_all([pairs.select(tile, F.struct(*ITEM_PAIR).alias("pair")), copies]), "tile")
+    tiles = parts.groupBy("tile").agg(
+        F.collect_list("pair").alias("pairs"), F.map_from_entries(F.collect_list("item")).alias("items")
+    )
+
+    def compared(pair: Column) -> Column:
+        a, b = (F.col("items")[pair[item]] for item in ITEM_PAIR)
+        common = F.least(F.theta_sketch_estimate(F.theta_intersection(a.sketch, b.sketch)), a.n_raters, b.n_raters)
+        return pair.withField("weight", common / F.sqrt(a.n_raters.cast("double") * b.n_raters))
+
+    return tiles.select(F.inline(F.transform("pairs", compared)))
 
 
 def _min_hashes(ratings: DataFrame, n_hashes: int, skipped_share: float) -> DataFrame:

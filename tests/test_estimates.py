@@ -8,7 +8,7 @@ from corater.operators.audiences import best_users
 from corater.operators.estimates import heavy_pairs, monthly_rater_sketches, rater_estimates, sketched_cosines
 from corater.operators.quantiles import score_cutoffs
 from corater.operators.similar_users import nearest_users, twin_users
-from corater.settings import TILE_ROWS
+from corater.settings import MAX_BROADCAST_ROWS, TILE_ROWS
 from tests.brute_force import cosines
 from tests.comparison import rows
 from tests.examples import ratings_frame
@@ -39,6 +39,14 @@ def one_weight(spark):
     return spark.createDataFrame([(1, 2, 1.0)], "item_a bigint, item_b bigint, weight double")
 
 
+def shuffled_bytes(plan):
+    """What the exchanges of an executed plan moved, before compression."""
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
 def test_sketches_stay_small_and_merge_across_months(spark):
     months = "explode(array(timestamp'2024-01-15 00:00:00Z', timestamp'2024-02-15 00:00:00Z')) AS rated_at"
     sketches = monthly_rater_sketches(spark.range(100_000).selectExpr("id AS user_id", "1L AS item_id", months))
@@ -54,6 +62,16 @@ def test_cosines_from_signatures_of_raters(spark, rated):
     assert {pair: estimates[pair] for pair in strong} == pytest.approx(strong, rel=0.2)
 
 
+def test_a_sketch_is_not_shuffled_with_each_of_its_pairs(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_ROWS.key, 0)
+    # All 60 items have the same 2,000 raters. Their sketches take 1 MB, and one for each of the 1,770 pairs 28 MB.
+    compared = sketched_cosines(session.range(60 * 2000).selectExpr("id DIV 60 AS user_id", "id % 60 AS item_id"))
+    assert rows(compared) == [(a, b, 1.0) for a in range(60) for b in range(a + 1, 60)]
+    plan = compared._jdf.queryExecution().executedPlan().finalPhysicalPlan()
+    assert 0 < shuffled_bytes(plan) < 4_000_000
+
+
 def test_a_history_of_the_whole_catalog_is_not_paired_up(spark):
     # Items 2k and 2k + 1 share 150 raters. One more user holds all 2,500 items, which makes three million pairs.
     couples = spark.range(2500 * 150).selectExpr("id DIV 300 * 150 + id % 150 AS user_id", "id DIV 150 AS item_id")
