@@ -28,3 +28,6 @@ MAX_BROADCAST_ROWS = Setting("spark.corater.maxBroadcastRows", 1_000_000)
 
 # The side of the square tiles into which quadratic work is cut.
 TILE_ROWS = Setting("spark.corater.tileRows", 256)
+
+# Up to this many bytes of files, verified lists are also kept in parsed form, which spares parsing them again.
+MAX_COPIED_BYTES = Setting("spark.corater.maxCopiedBytes", 1 << 26)

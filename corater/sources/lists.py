@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from corater.concurrency import for_each
+from corater.settings import MAX_COPIED_BYTES
 from corater.sources.folders import children, write_note
 from corater.sources.layouts import RECOMMENDATIONS
 from corater.sources.text import confirm_read_back, write_lines
@@ -88,15 +89,21 @@ def write_lists(
 
     `lists` is a result of `rank_unseen` or, better, that function bound to its arguments, so that its own tasks can
     spell the lists. `ordered` sorts the users by their id text. So does `single_file`, which is for small results only.
-    `verify` parses the text once, fails unless it holds the users, items, scores and ranks that were computed, and
-    serves the returned rows from that same pass. Only then is the folder marked complete.
+    `verify` parses the text and fails unless it holds the users, items, scores and ranks that were computed. Only then
+    is the folder marked complete. Up to `MAX_COPIED_BYTES` of files, that same pass serves the returned rows; larger
+    lists are stored only as their text.
     """
     order = RECOMMENDATIONS.key_text() if ordered or single_file else None
     spelling = BatchStep(_spell, _BLOCKS, order)
     blocks = lists(finish=spelling) if callable(lists) else spelling.on(lists, "rnk")
-    read_back = BatchStep(_parse_and_pack, "digest bigint, entries binary") if verify else None
-    checked = _write_blocks(blocks, path, read_back, single_file)
-    return checked.select("entries").mapInArrow(_unpack, _ROWS) if verify else read_lists(blocks.sparkSession, path)
+    spark, written = blocks.sparkSession, _write_blocks(blocks, path, verify, single_file)
+    if not verify:
+        return read_lists(spark, path)
+    if _folder_bytes(spark, path) > MAX_COPIED_BYTES.of(blocks):
+        _read_back(spark, path, written, BatchStep(_parse_to_digests, "digest bigint"))
+        return read_lists(spark, path)
+    checked = _read_back(spark, path, written, BatchStep(_parse_and_pack, "digest bigint, entries binary"))
+    return checked.select("entries").mapInArrow(_unpack, _ROWS)
 
 
 def read_lists(spark: SparkSession, path: str) -> DataFrame:
@@ -114,9 +121,11 @@ def write_score_blocks(
 
     spelling = BatchStep(_spell, _BLOCKS, RECOMMENDATIONS.key_text() if ordered else None)
     blocks = scores(finish=spelling)
-    _write_blocks(blocks, path, BatchStep(digests, "digest bigint") if verify else None)
+    spark, written = blocks.sparkSession, _write_blocks(blocks, path, verify)
+    if verify:
+        _read_back(spark, path, written, BatchStep(digests, "digest bigint"))
     if ordered:
-        write_note(blocks.sparkSession, f"{path}/{_SORTED_MARKER}", "")
+        write_note(spark, f"{path}/{_SORTED_MARKER}", "")
 
 
 def read_score_runs(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -207,15 +216,21 @@ def _open_files(batches: Batches) -> Iterator[tuple[str, io.BufferedIOBase]]:
         yield path, gzip.open(raw) if path.endswith(".gz") else raw
 
 
-def _write_blocks(
-    blocks: DataFrame, path: str, read_back: BatchStep | None, single_file: bool = False
-) -> DataFrame | None:
-    """Write the blocks' lines. What `read_back` makes of the files must have the same digest, and is returned."""
-    spark, total, written, parsed = blocks.sparkSession, F.sum("digest").alias("digest"), Observation(), Observation()
-    lines = (blocks.observe(written, total) if read_back else blocks).select("line")
-    write_lines(lines, path, single_file=single_file, file_rows=0 if single_file else _FILE_BLOCKS, mark=not read_back)
-    if not read_back:
-        return None
+def _folder_bytes(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0] or 0
+
+
+def _write_blocks(blocks: DataFrame, path: str, verify: bool, single_file: bool = False) -> Observation:
+    """Write the blocks' lines. For `verify`, their digest is observed and the folder is left unmarked."""
+    written = Observation()
+    lines = (blocks.observe(written, F.sum("digest").alias("digest")) if verify else blocks).select("line")
+    write_lines(lines, path, single_file=single_file, file_rows=0 if single_file else _FILE_BLOCKS, mark=not verify)
+    return written
+
+
+def _read_back(spark: SparkSession, path: str, written: Observation, read_back: BatchStep) -> DataFrame:
+    """Store and return what `read_back` makes of the files, which must have the digest that was written."""
+    total, parsed = F.sum("digest").alias("digest"), Observation()
     found = _pieces(spark, path).mapInArrow(read_back.apply, read_back.schema)
     checked = materialize(found.observe(parsed, total), "read-back")
     confirm_read_back(spark, path, written, parsed)
@@ -289,6 +304,10 @@ def _run_starts(entries: pa.RecordBatch) -> np.ndarray:
     return np.union1d(0, np.flatnonzero(entries["rnk"].to_numpy() == 1))
 
 
+def _parse_to_digests(batches: Batches) -> Batches:
+    return (pa.record_batch({"digest": [_digest(entries)]}) for entries in _parse(batches))
+
+
 def _parse_and_pack(batches: Batches) -> Batches:
     """Each parsed block's digest, and its entries in Arrow's own format."""
     options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)

@@ -8,7 +8,10 @@ import pyarrow as pa
 import pytest
 
 from corater import rank_items, read_stage
+from corater.settings import MAX_COPIED_BYTES
 from corater.sources import lists
+from corater.sources.folders import is_complete
+from corater.sources.workspace import materialize
 from tests.comparison import rows
 from tests.examples import counted, lines_in, write_file
 
@@ -91,3 +94,21 @@ def test_verification_notices_any_change_to_the_lines(spark, tmp_path, monkeypat
     monkeypatch.setattr(lists, "_files", tampered_copy)
     with pytest.raises(RuntimeError, match="do not read back"):
         lists.write_lists(ranked(spark), str(tmp_path / "out"), verify=True)
+
+
+def test_large_verified_lists_are_stored_only_as_text(spark, tmp_path, monkeypatch):
+    def store_and_note(table, label):
+        stored.append(table.columns)
+        return materialize(table, label)
+
+    session, stored, out, files = spark.newSession(), [], str(tmp_path / "out"), lists._files
+    session.conf.set(MAX_COPIED_BYTES.key, 100)
+    monkeypatch.setattr(lists, "materialize", store_and_note)
+    assert rows(lists.write_lists(ranked(session), out, verify=True)) == rows(ranked(session))
+    assert stored == [["digest"]] and is_complete(session, out)
+
+    shortened = write_file(tmp_path / "copy" / "part-0", lines_in(tmp_path / "out")[:-1])
+    monkeypatch.setattr(lists, "_files", lambda *_: files(session, shortened))
+    with pytest.raises(RuntimeError, match="do not read back"):
+        lists.write_lists(ranked(session), out, verify=True)
+    assert not is_complete(session, out)
